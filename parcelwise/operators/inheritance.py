@@ -1,0 +1,167 @@
+"""Passing items down a graph in which every node inherits from nodes with lower numbers.
+
+A row `(node, item, ...)` is settled once all offers to it are merged; it is then offered to the node's heirs.
+Items never interact, so Spark partitions the rows by item and each task takes its items through a broadcast window
+of edges, however long the chains in it are. A graph with more edges than one window takes several passes. Each
+settles the lowest window and, by joins, every other node whose sources are all settled; so there are no more passes
+than the graph has windows, nor than its longest chain has hops.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelwise.operators.partitioning import task_count
+from parcelwise.operators.ranking import top_per_group
+from parcelwise.workspace import materialise
+
+WINDOW_EDGES = 1_000_000
+MAX_PASSES = 1_000
+
+# A task takes so few items at a time that it holds at most this many rows, even if they reach every node.
+MAX_ROWS_IN_FLIGHT = 50_000_000
+
+_MERGES = {"sum": (F.sum, np.add), "max": (F.max, np.maximum), "bit_or": (F.bit_or, np.bitwise_or)}
+
+
+class NotSettledError(RuntimeError):
+    """Some rows were still waiting for offers when the allowed passes ran out."""
+
+
+@dataclass(frozen=True)
+class Rule:
+    """How the integer values of a row are merged and handed on.
+
+    `merge` maps each value column to `sum`, `max` or `bit_or`. `hand_on(lib, *values)` gives the values that a
+    settled row offers; `lib` is NumPy or Spark's functions module, matching the values. With `lowest`, a node
+    keeps only that many of its lowest items, which is all that its heirs need to find theirs.
+    """
+
+    merge: Mapping[str, str]
+    hand_on: Callable[..., tuple] = lambda lib, *values: values
+    lowest: int | None = None
+
+
+def pass_down(
+    offers: DataFrame, edges: DataFrame, rule: Rule, window_edges: int = WINDOW_EDGES, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Settle `offers` (`node`, `item` and the rule's values) along `edges` (`heir`, `source` < `heir`)."""
+    settled = []
+    while (remaining := edges.count()) > window_edges:
+        if len(settled) + 1 >= max_passes:
+            raise NotSettledError(f"Inheritance has not settled after {max_passes} passes: {remaining} edges are left")
+        share = window_edges / remaining * 0.8
+        cut = edges.agg(F.percentile_approx("heir", share, math.ceil(5 / share))).first()[0]
+        later = edges.where(F.col("heir") >= cut)
+        waiting = later.select(F.col("heir").alias("node"), F.lit(True).alias("waiting")).distinct()
+        rows = _through_window(offers, edges.where(F.col("heir") < cut), rule)
+        rows = materialise(rows.join(waiting, "node", "left"))
+        done = rows.where(F.col("waiting").isNull()).drop("waiting")
+        settled.append(done)
+        offers = rows.where("waiting").drop("waiting").unionByName(_offered(done, later, rule))
+        edges = materialise(later.join(waiting.select(F.col("node").alias("source")), "source", "left_semi"))
+    return reduce(DataFrame.unionByName, settled, _through_window(offers, edges, rule))
+
+
+def _offered(done: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
+    values = rule.hand_on(F, *map(F.col, rule.merge))
+    return done.join(edges.withColumnRenamed("source", "node"), "node").select(
+        F.col("heir").alias("node"),
+        "item",
+        *(F.lit(value).cast("long").alias(name) for name, value in zip(rule.merge, values)),
+    )
+
+
+def _through_window(offers: DataFrame, window: DataFrame, rule: Rule) -> DataFrame:
+    spark = offers.sparkSession
+    totals = [_MERGES[how][0](name).cast("long").alias(name) for name, how in rule.merge.items()]
+    rows = offers.groupBy("node", "item").agg(*totals) if totals else offers.select("node", "item").distinct()
+    edges = window.select("source", "heir").toArrow()
+    if edges.num_rows:
+        pairs = np.column_stack([column.to_numpy() for column in edges.columns])
+        nodes = F.broadcast(spark.createDataFrame(pa.table({"node": np.unique(pairs)})))
+        by_item = (
+            rows.join(nodes, "node", "left_semi")
+            .repartition(task_count(spark), "item")
+            .groupBy("item")
+            .agg(F.collect_list(F.struct("node", "item", *rule.merge)).alias("rows"))
+        )
+        schema = ", ".join(f"{name} long" for name in rows.columns)
+        linked = by_item.select("rows").mapInArrow(partial(_settle_items, pairs, rule), schema)
+        rows = linked.unionByName(rows.join(nodes, "node", "left_anti"))
+    return rows if rule.lowest is None else top_per_group(rows, ["node"], ["item"], rule.lowest).drop("rank")
+
+
+def _settle_items(pairs: np.ndarray, rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    window = _Window(pairs, rule)
+    step = max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            columns = batch["rows"].slice(start, step).flatten().flatten()
+            for rows in window.settle(np.column_stack([column.to_numpy() for column in columns])):
+                yield pa.record_batch(list(rows.T), names=["node", "item", *rule.merge])
+
+
+class _Window:
+    """A window of edges inside a task. Rows are matrices with the columns node, item and the rule's values."""
+
+    def __init__(self, pairs: np.ndarray, rule: Rule):
+        self._rule = rule
+        self.nodes = np.unique(pairs)
+        sources, self._heirs = np.searchsorted(self.nodes, pairs[np.argsort(pairs[:, 0])]).T
+        self._first_heir = np.searchsorted(sources, np.arange(len(self.nodes) + 1))
+        depth = [0] * len(self.nodes)
+        for source, heir in zip(sources.tolist(), self._heirs.tolist()):
+            depth[heir] = max(depth[heir], depth[source] + 1)
+        self._depth = np.array(depth)
+
+    def settle(self, offers: np.ndarray) -> Iterator[np.ndarray]:
+        """Settled rows, one depth at a time: a node's offers all come from shallower nodes."""
+        offers[:, 0] = np.searchsorted(self.nodes, offers[:, 0])
+        waiting, depths = {}, []
+        while True:
+            for depth, rows in self._by_depth(offers):
+                if depth not in waiting:
+                    heapq.heappush(depths, depth)
+                waiting.setdefault(depth, []).append(rows)
+            if not depths:
+                return
+            settled = self._merged(np.concatenate(waiting.pop(heapq.heappop(depths))))
+            offers = self._offered(settled)
+            settled[:, 0] = self.nodes[settled[:, 0]]
+            yield settled
+
+    def _by_depth(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        depth = self._depth[rows[:, 0]]
+        order = np.argsort(depth)
+        present, starts = np.unique(depth[order], return_index=True)
+        return zip(present.tolist(), np.split(rows[order], starts[1:]))
+
+    def _merged(self, rows: np.ndarray) -> np.ndarray:
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        starts = np.flatnonzero(np.r_[True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])
+        merged = rows[starts]
+        for column, how in enumerate(self._rule.merge.values(), start=2):
+            merged[:, column] = _MERGES[how][1].reduceat(rows[:, column], starts)
+        if self._rule.lowest is None:
+            return merged
+        return merged[np.arange(len(merged)) - np.searchsorted(merged[:, 0], merged[:, 0]) < self._rule.lowest]
+
+    def _offered(self, settled: np.ndarray) -> np.ndarray:
+        handed = settled.copy()
+        for column, values in enumerate(self._rule.hand_on(np, *settled[:, 2:].T), start=2):
+            handed[:, column] = values
+        first = self._first_heir[settled[:, 0]]
+        heirs = self._first_heir[settled[:, 0] + 1] - first
+        offers = np.repeat(handed, heirs, axis=0)
+        offers[:, 0] = self._heirs[np.repeat(first - (np.cumsum(heirs) - heirs), heirs) + np.arange(len(offers))]
+        return offers
