@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,3 +24,8 @@ def upsert(table: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
         "state", F.when(F.col("state"), "updated").otherwise("inserted")
     )
     return unchanged.unionByName(changed, allowMissingColumns=True)
+
+
+def literal_rows(spark: SparkSession, column: str, values: Iterable[str | int]) -> DataFrame:
+    """One row per value, to give a report a row even for the cases that nothing falls under."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -11,6 +11,8 @@ import pyarrow as pa
 
 NO_CODE = 0
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Block(NamedTuple):
     """Some rows of a vector table (see `vectors.vector_table`), one array per column."""
@@ -19,12 +21,11 @@ class Block(NamedTuple):
     scope: np.ndarray
     dense: np.ndarray
     codes: np.ndarray
+    copies: np.ndarray
 
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch) -> Block:
-        return cls(
-            batch["id"].to_numpy(), batch["scope"].to_numpy(), _matrix(batch["dense"]), _matrix(batch["codes"])
-        )
+        return cls(*(_to_numpy(batch[name]) for name in cls._fields))
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Block:
@@ -44,6 +45,11 @@ class Block(NamedTuple):
     def split(self, max_rows: int) -> Iterator[Block]:
         return (self.take(rows) for rows in even_slices(self.size, max_rows))
 
+    def grouped(self) -> Block:
+        """Sorted by scope, gaps, categories and numbers, which gives narrow zones and tiles without gaps."""
+        keys = [self.scope, np.isnan(self.dense).sum(axis=1), *self.codes.T, *self.dense.T, self.id]
+        return self.take(np.lexsort(keys[::-1]))
+
 
 def even_slices(length: int, max_rows: int) -> list[slice]:
     """Cut `range(length)` into as few slices of at most `max_rows` as possible, all about equally long."""
@@ -51,6 +57,8 @@ def even_slices(length: int, max_rows: int) -> list[slice]:
     return [slice(length * piece // pieces, length * (piece + 1) // pieces) for piece in range(pieces)]
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    if not pa.types.is_list(column.type):
+        return column.to_numpy()
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))

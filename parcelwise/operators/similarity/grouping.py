@@ -1,0 +1,72 @@
+"""Splitting vectors into groups within which no two clash, and no two of which could be merged.
+
+This is first-fit colouring: a vector joins the lowest group in which it clashes with nobody, so it does clash with
+somebody in every lower one. A bounded wave of vectors is placed one by one, which opens the groups. All others then
+propose their first open group at once, and are accepted unless two proposers clash (Gebremedhin and Manne,
+"Scalable parallel graph coloring algorithms", 2000). The rejected ones supply the next wave.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelwise.operators.similarity.blocks import Batches, Block
+from parcelwise.operators.similarity.metrics import Metric
+from parcelwise.operators.similarity.search import any_match
+from parcelwise.operators.similarity.vectors import COLUMNS, delegates_of, distinct_vectors
+from parcelwise.workspace import materialise
+
+WAVE_ROWS = 2048
+
+
+def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, wave_rows: int = WAVE_ROWS) -> DataFrame:
+    """`id` and `group` of every vector. Two vectors clash if they score strictly above `above`; copies must not."""
+
+    def without_clashes(hopefuls: DataFrame, members: DataFrame) -> DataFrame:
+        return materialise(hopefuls.join(any_match(hopefuls, members, metric, above), ["scope", "id"], "left_anti"))
+
+    # A vector's `scope` is its group. `options` has a row for each group that a waiting vector could still join.
+    distinct = waiting = materialise(distinct_vectors(vectors).select(*COLUMNS))
+    placed, options, groups = distinct.limit(0), distinct.limit(0), 0
+    while not waiting.isEmpty():
+        wave = materialise(_place_wave(waiting, options, wave_rows, partial(_first_fit, metric, above, groups)))
+        placed = placed.unionByName(wave)
+        waiting = materialise(waiting.join(wave, "id", "left_anti"))
+        if waiting.isEmpty():
+            break
+        opened = list(range(groups, wave.agg(F.max("scope")).first()[0] + 1))
+        groups += len(opened)
+        new_options = waiting.withColumn("scope", F.explode(F.lit(opened).cast("array<long>")))
+        options = without_clashes(options.join(wave, "id", "left_anti").unionByName(new_options), wave)
+        first_open = options.groupBy("id").agg(F.min("scope").alias("scope"))
+        proposals = materialise(waiting.drop("scope").join(first_open, "id"))
+        accepted = without_clashes(proposals, proposals)
+        placed = placed.unionByName(accepted)
+        waiting = materialise(waiting.join(accepted, "id", "left_anti"))
+        options = without_clashes(options.join(accepted, "id", "left_anti"), accepted)
+    labels = placed.select(F.col("id").alias("delegate"), F.col("scope").alias("group"))
+    return delegates_of(vectors, distinct).join(labels, "delegate").select("id", "group")
+
+
+def _place_wave(waiting: DataFrame, options: DataFrame, wave_rows: int, first_fit) -> DataFrame:
+    wave = materialise(waiting.orderBy(F.xxhash64("id"), "id").limit(wave_rows))
+    open_groups = options.join(wave, "id", "left_semi").groupBy("id").agg(F.collect_list("scope").alias("open"))
+    chosen = wave.join(open_groups, "id", "left").repartition(1).mapInArrow(first_fit, "id long, scope long")
+    return wave.drop("scope").join(chosen, "id")
+
+
+def _first_fit(metric: Metric, above: float, first_new_group: int, batches: Batches) -> Batches:
+    (wave,) = pa.Table.from_batches(batches).sort_by("id").combine_chunks().to_batches()
+    block = Block.from_arrow(wave)
+    clashes = np.vstack([metric.scores(part, block) > above for part in block.split(64)])
+    group = np.empty(block.size, dtype=np.int64)
+    for row, still_open in enumerate(wave["open"].to_pylist()):
+        closed = set(group[:row][clashes[row, :row]].tolist())
+        new_groups = range(first_new_group, first_new_group + len(closed) + 1)
+        group[row] = min({*(still_open or ()), *new_groups} - closed)
+    yield pa.record_batch({"id": block.id, "scope": group})

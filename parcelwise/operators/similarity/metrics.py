@@ -25,23 +25,25 @@ Profile = dict[str, np.ndarray]
 
 
 class Zones(NamedTuple):
-    """Least and greatest profile values and the category codes seen, with one row per zone."""
+    """Least and greatest profile values, any sums a metric keeps, and the category codes seen; a row per zone."""
 
     low: Profile
     high: Profile
+    sums: Profile
     seen: np.ndarray
 
     @classmethod
     def concat(cls, parts: Sequence[tuple]) -> Zones:
-        lows, highs, seen = zip(*parts)
-        low, high = ({name: np.concatenate([one[name] for one in side]) for name in side[0]} for side in (lows, highs))
-        return cls(low, high, np.concatenate(seen))
+        *profiles, seen = zip(*parts)
+        stacked = ({name: np.concatenate([one[name] for one in each]) for name in each[0]} for each in profiles)
+        return cls(*stacked, np.concatenate(seen))
 
     def merged(self) -> Zones:
-        """The single zone that covers all of these. NaN marks an unusable value and is ignored."""
+        """The single zone that covers all of these. NaN marks an unusable value and sets no minimum or maximum."""
         return Zones(
             {name: np.fmin.reduce(values, keepdims=True) for name, values in self.low.items()},
             {name: np.fmax.reduce(values, keepdims=True) for name, values in self.high.items()},
+            {name: np.add.reduce(values, keepdims=True) for name, values in self.sums.items()},
             self.seen.any(axis=0, keepdims=True),
         )
 
@@ -65,7 +67,7 @@ class Metric(ABC):
             profile = {"scope": block.scope, **self._profile(block)}
         seen = np.zeros((1, CODE_BITS), dtype=bool)
         seen[0, block.codes[block.codes != NO_CODE] % CODE_BITS] = True
-        return Zones(profile, profile, seen).merged()
+        return Zones(profile, profile, self._sums(block, profile), seen).merged()
 
     def ceiling(self, queries: Block, zones: Zones) -> np.ndarray:
         """For each query and zone, a score that no vector of the zone exceeds; NaN if none can be defined."""
@@ -75,6 +77,9 @@ class Metric(ABC):
         ceiling[(scope < zones.low["scope"]) | (scope > zones.high["scope"])] = np.nan
         return ceiling + 1e-8
 
+    def _sums(self, block: Block, profile: Profile) -> Profile:
+        return {}
+
     @abstractmethod
     def _scores(self, left: Block, right: Block) -> np.ndarray: ...
 

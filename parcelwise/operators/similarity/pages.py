@@ -1,11 +1,10 @@
-"""The work of one task in a search: a block of queries against one page of candidates."""
+"""Pages of candidates, and what queries come to do in them."""
 
 from __future__ import annotations
 
-import math
 import pickle
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,12 @@ import pyarrow as pa
 from parcelwise.operators.similarity.blocks import Block, even_slices
 from parcelwise.operators.similarity.metrics import Metric, Zones
 
-MATCH_SCHEMA = "scope long, id long, match_id long, score double"
-
 # Scores are computed in tiles of about this many pairs, which stay in the processor's cache.
 TILE_PAIRS = 32_768
 
 
 class Page(NamedTuple):
-    """Candidates that lie together in sort order, cut into parts that each have a zone."""
+    """Candidates that lie together in sort order, cut into parts that each have a zone and are sorted by id."""
 
     parts: list[Block]
     zones: Zones
@@ -39,65 +36,32 @@ class Page(NamedTuple):
         return pickle.dumps(([tuple(part) for part in self.parts], tuple(self.zones)))
 
 
-@dataclass(frozen=True)
-class Goal:
-    """What each query is after: its `k` best scores of at least `floor`, or with `any_will_do` just one such."""
+class Errand(Protocol):
+    """A question that queries put to the candidates. A query's floor is the lowest score that still matters to it."""
 
     metric: Metric
-    k: int = 1
-    floor: float = -math.inf
-    any_will_do: bool = False
+    schema: pa.Schema
+    # Whether a query first searches the page that it was sorted into, to raise its floor before it travels.
+    starts_at_home: bool
 
     def floors(self, queries: Block) -> np.ndarray:
-        return np.full(queries.size, self.floor)
-
-
-def search_page(goal: Goal, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
-    """The best matches in the page that reach each query's floor. Raises `floors` in place as matches are found.
-
-    Every query first tries its most promising part, which usually lifts its floor above most other parts' zones.
-    """
-    ceiling = np.fmax(goal.metric.ceiling(queries, page.zones), -np.inf)
-    first_choice = np.arange(len(page.parts)) == ceiling.argmax(axis=1)[:, None]
-    reachable = ceiling > -np.inf
-    shortlist = _Shortlist(goal, floors)
-    for turn in (reachable & first_choice, reachable & ~first_choice):
-        for index, part in enumerate(page.parts):
-            visitors = np.flatnonzero(turn[:, index] & (ceiling[:, index] >= floors))
-            for tile in even_slices(len(visitors), max(TILE_PAIRS // part.size, 1)):
-                shortlist.offer(visitors[tile], part.id, goal.metric.scores(queries.take(visitors[tile]), part))
-    rows, match_ids, scores = shortlist.best()
-    return pa.record_batch(
-        {"scope": queries.scope[rows], "id": queries.id[rows], "match_id": match_ids, "score": scores}
-    )
-
-
-class _Shortlist:
-    """The best matches seen so far for each query of a block."""
-
-    def __init__(self, goal: Goal, floors: np.ndarray):
-        self._goal = goal
-        self._floors = floors
-        self._top_scores = np.full((len(floors), goal.k), -np.inf)
-        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-
-    def offer(self, rows: np.ndarray, ascending_ids: np.ndarray, scores: np.ndarray) -> None:
-        improved = (scores >= self._floors[rows, None]).any(axis=1)
-        if not improved.any():
-            return
-        k, rows, scores = self._goal.k, rows[improved], scores[improved]
-        together = np.hstack([self._top_scores[rows], np.fmax(scores, -np.inf)])
-        self._top_scores[rows] = np.partition(together, -k, axis=1)[:, -k:]
-        floors = np.maximum(self._floors[rows], self._top_scores[rows, 0])
-        tied = scores == floors[:, None]
-        row, column = np.nonzero((scores > floors[:, None]) | (tied & (tied.cumsum(axis=1) <= k)))
-        self._found.append((rows[row], ascending_ids[column], scores[row, column]))
-        self._floors[rows] = np.inf if self._goal.any_will_do else floors
-
-    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, match id and score of at most k matches per query, ties going to the lower id."""
-        rows, ids, scores = map(np.concatenate, zip(*self._found))
-        current = np.flatnonzero(scores >= self._top_scores[rows, 0])
-        order = current[np.lexsort((ids[current], -scores[current], rows[current]))]
-        kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < self._goal.k]
-        return rows[kept], ids[kept], scores[kept]
+        """The floors before any page is seen."""
+
+    def route(
+        self, queries: Block, floors: np.ndarray, zones: Zones, examples: Block
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
+        """Which zones each query must visit, and what is answered without a visit. Each zone has one example."""
+
+    def search(self, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
+        """The answers from one page. May raise `floors` in place."""
+
+
+def tiles(metric: Metric, queries: Block, visitors: np.ndarray, part: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the `visitors` among the queries and their scores against a part, a few rows at a time."""
+    rows = np.flatnonzero(visitors)
+    for tile in even_slices(len(rows), max(TILE_PAIRS // part.size, 1)):
+        yield rows[tile], metric.scores(queries.take(rows[tile]), part)
+
+
+def no_answers(errand: Errand) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([], errand.schema)

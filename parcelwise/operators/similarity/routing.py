@@ -1,9 +1,9 @@
-"""Bringing each query to the few pages of candidates that could hold a match for it.
+"""Bringing each query to the few pages of candidates that matter to it.
 
-Queries and candidates are sorted together and cut into runs. A run's candidates form a page, and its queries
-search that page at once, which gives each of them a floor: a score that its final matches must reach. A query then
-travels only to the other pages whose zone could beat that floor. While the pages' zones are too many to broadcast,
-they are gathered into branches, and the queries descend through these by joins.
+If either table is short it is broadcast, and the other is read once. Otherwise both are sorted together and cut
+into runs. A run's candidates form a page, and its queries search that page at once, which gives each of them a
+floor. A query then travels only to the other pages whose zone could reach that floor. While the pages' zones are
+too many to broadcast they are gathered into branches, and the queries descend through these by joins.
 """
 
 from __future__ import annotations
@@ -18,19 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelwise.operators.partitioning import task_count
-from parcelwise.operators.similarity.blocks import Block, even_slices
+from parcelwise.operators.similarity.blocks import Batches, Block, even_slices
 from parcelwise.operators.similarity.metrics import Zones
-from parcelwise.operators.similarity.pages import MATCH_SCHEMA, Goal, Page, search_page
+from parcelwise.operators.similarity.pages import Errand, Page, no_answers
 from parcelwise.operators.similarity.vectors import COLUMNS
 from parcelwise.workspace import materialise
 
-Batches = Iterator[pa.RecordBatch]
+# A node is a page or a branch. Its summary is its zone and one of its vectors.
+_NODE = pa.schema({"content": pa.binary(), "summary": pa.binary(), "page_bytes": pa.int64()})
 
-_NODE_SCHEMA = "content binary, summary binary, page_bytes long"
-_RUN_SCHEMA = f"{_NODE_SCHEMA}, queries binary, floors binary, matches array<struct<{MATCH_SCHEMA}>>"
-_VISIT_SCHEMA = "node long, home long, queries binary, floors binary"
+# A visit takes a block of queries to a node. A row with answers instead only passes through to the result.
+_VISIT = pa.schema(
+    {"node": pa.int64(), "home": pa.int64(), "queries": pa.binary(), "floors": pa.binary(), "answers": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,6 @@ class Sizes:
 
 
 class _Branch(NamedTuple):
-    """Some nodes (pages, or branches of them), each with its zone and one of its vectors."""
-
     nodes: Sequence[int]
     zones: Zones
     examples: Block
@@ -58,37 +59,55 @@ class _Branch(NamedTuple):
         return cls(nodes, Zones.concat(zones), Block(*map(np.concatenate, zip(*examples))))
 
 
-def routed_matches(
-    goal: Goal, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes, favourites: Page | None
-) -> DataFrame:
-    """Rows of `MATCH_SCHEMA` among which are the matches that `goal` asks for.
+def broadcast_queries(errand: Errand, queries: Block, candidates: DataFrame, sizes: Sizes) -> DataFrame:
+    def search(batches: Batches) -> Batches:
+        floors = errand.floors(queries)
+        for batch in batches:
+            page = Page.of(Block.from_arrow(batch).grouped(), errand.metric, sizes.zone_rows)
+            yield errand.search(queries, floors, page)
+
+    streamed = candidates if queries.size else candidates.limit(0)
+    return streamed.select(*COLUMNS).mapInArrow(search, from_arrow_schema(errand.schema))
+
+
+def broadcast_candidates(errand: Errand, queries: DataFrame, candidates: Block, sizes: Sizes) -> DataFrame:
+    def search(batches: Batches) -> Batches:
+        page = None
+        for batch in batches:
+            page = page or Page.of(candidates, errand.metric, sizes.zone_rows)
+            block = Block.from_arrow(batch).grouped()
+            yield errand.search(block, errand.floors(block), page)
+
+    streamed = queries if candidates.size else queries.limit(0)
+    return streamed.select(*COLUMNS).mapInArrow(search, from_arrow_schema(errand.schema))
+
 
-    `favourites` are candidates likely to score well with any query. They only serve to raise the first floors.
-    """
-    runs = _sorted_runs(goal, queries, candidates, layout, sizes, favourites)
-    at_home = runs.select(F.inline("matches"))
-    levels = [runs.where(F.col("content").isNotNull()).select("node", "content", "summary", "page_bytes")]
-    while len(top := levels[-1].drop("content").limit(sizes.root_nodes + 1).collect()) > sizes.root_nodes:
+def route(errand: Errand, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes) -> DataFrame:
+    """The errand's answers for two tables of any length, sorted by `layout`."""
+    runs = _sorted_runs(errand, queries, candidates, layout, sizes)
+    at_home = runs.select(F.inline("answers"))
+    levels = [runs.where(F.col("content").isNotNull()).select("node", *_NODE.names)]
+    while levels[-1].count() > sizes.root_nodes:
         levels.append(_branches(levels[-1], sizes))
+    top = levels[-1].drop("content").collect()
     if not top:
         return at_home
     root = _Branch.of([row.node for row in top], [row.summary for row in top])
 
     travellers = runs.where(F.col("queries").isNotNull()).select(F.col("node").alias("home"), "queries", "floors")
-    visits = travellers.mapInArrow(partial(_descend, goal, root), _VISIT_SCHEMA)
+    visits = travellers.mapInArrow(partial(_descend, errand, root), from_arrow_schema(_VISIT))
     for branches in reversed(levels[1:]):
-        arrived = visits.join(branches.select("node", "content").hint("merge"), "node")
-        visits = arrived.mapInArrow(partial(_descend, goal, None), _VISIT_SCHEMA)
+        arrived = visits.join(branches.select("node", "content").hint("merge"), "node", "left")
+        visits = arrived.mapInArrow(partial(_descend, errand, None), from_arrow_schema(_VISIT))
 
+    if errand.starts_at_home:
+        visits = visits.where(F.col("node") != F.col("home"))
     small = sum(row.page_bytes for row in top) <= sizes.broadcast_bytes
-    pages = levels[0].select("node", "content").hint("broadcast" if small else "merge")
-    away = visits.where(F.col("node") != F.col("home")).join(pages, "node")
-    return at_home.unionByName(away.mapInArrow(partial(_search_visited_pages, goal), MATCH_SCHEMA))
+    arrived = visits.join(levels[0].select("node", "content").hint("broadcast" if small else "merge"), "node", "left")
+    return at_home.unionByName(arrived.mapInArrow(partial(_search_pages, errand), from_arrow_schema(errand.schema)))
 
 
-def _sorted_runs(
-    goal: Goal, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes, favourites: Page | None
-) -> DataFrame:
+def _sorted_runs(errand: Errand, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes) -> DataFrame:
     both = queries.select(*COLUMNS, F.lit(True).alias("is_query")).unionByName(
         candidates.select(*COLUMNS, F.lit(False).alias("is_query"))
     )
@@ -99,97 +118,90 @@ def _sorted_runs(
         .sortWithinPartitions(*order)
         .drop("layout")
     )
-    runs = in_order.mapInArrow(partial(_pack_runs, goal, sizes, favourites), _RUN_SCHEMA)
+    runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
     return materialise(runs.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _branches(nodes: DataFrame, sizes: Sizes) -> DataFrame:
-    """The level above `nodes`, whose ids rise in sort order."""
-    tasks = -(-nodes.count() // sizes.branch_nodes**2)
-    in_order = nodes.drop("content").repartitionByRange(tasks, "node").sortWithinPartitions("node")
-    branches = in_order.mapInArrow(partial(_pack_branches, sizes), _NODE_SCHEMA)
-    return materialise(branches.withColumn("node", F.monotonically_increasing_id()))
+def _run_schema(errand: Errand) -> pa.Schema:
+    answers = pa.field("answers", pa.list_(pa.struct(errand.schema)))
+    return pa.schema([*_NODE, _VISIT.field("queries"), _VISIT.field("floors"), answers])
 
 
-def _pack_runs(goal: Goal, sizes: Sizes, favourites: Page | None, batches: Batches) -> Batches:
+def _pack_runs(errand: Errand, sizes: Sizes, batches: Batches) -> Batches:
     for batch in batches:
         block, is_query = Block.from_arrow(batch), batch["is_query"].to_numpy(zero_copy_only=False)
         for rows in even_slices(block.size, sizes.run_rows):
             run = block.take(rows)
-            yield _pack_run(goal, sizes, favourites, run.take(is_query[rows]), run.take(~is_query[rows]))
+            yield _pack_run(errand, sizes, run.take(is_query[rows]), run.take(~is_query[rows]))
 
 
-def _pack_run(goal: Goal, sizes: Sizes, favourites: Page | None, queries: Block, candidates: Block) -> pa.RecordBatch:
-    row = dict.fromkeys(["content", "summary", "queries", "floors"])
-    matches = _NO_MATCHES
+def _pack_run(errand: Errand, sizes: Sizes, queries: Block, candidates: Block) -> pa.RecordBatch:
+    node, travellers, answers = [None] * 3, [None] * 2, no_answers(errand)
     if candidates.size:
-        page = Page.of(candidates, goal.metric, sizes.zone_rows)
-        row.update(content=page.to_bytes(), summary=_summary(page.zones, candidates))
+        page = Page.of(candidates, errand.metric, sizes.zone_rows)
+        content = page.to_bytes()
+        node = [content, _summary(page.zones, candidates), len(content)]
     if queries.size:
-        floors = goal.floors(queries)
-        if favourites is not None:
-            search_page(goal, queries, floors, favourites)
-            # The favourites must be found again in their own pages, where a score may round the other way.
-            floors -= 2e-9
-        if candidates.size:
-            matches = search_page(goal, queries, floors, page)
-        row.update(queries=queries.to_bytes(), floors=floors.tobytes())
-    cells = {name: pa.array([value], pa.binary()) for name, value in row.items()}
-    cells["page_bytes"] = pa.array([len(row["content"] or b"")])
-    cells["matches"] = pa.ListArray.from_arrays([0, matches.num_rows], matches.to_struct_array())
-    return pa.record_batch(cells).select(["content", "summary", "page_bytes", "queries", "floors", "matches"])
-
-
-_NO_MATCHES = pa.record_batch(
-    {**dict.fromkeys(["scope", "id", "match_id"], np.empty(0, np.int64)), "score": np.empty(0)}
-)
+        floors = errand.floors(queries)
+        if candidates.size and errand.starts_at_home:
+            answers = errand.search(queries, floors, page)
+        travellers = [queries.to_bytes(), floors.tobytes()]
+    nested = pa.ListArray.from_arrays([0, answers.num_rows], answers.to_struct_array())
+    return pa.record_batch([*([cell] for cell in node + travellers), nested], schema=_run_schema(errand))
 
 
-def _pack_branches(sizes: Sizes, batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in even_slices(batch.num_rows, sizes.branch_nodes):
-            children = batch[rows].to_pydict()
-            branch = _Branch.of(children["node"], children["summary"])
-            yield pa.record_batch(
-                {
-                    "content": [pickle.dumps((children["node"], children["summary"]))],
-                    "summary": [_summary(branch.zones, branch.examples)],
-                    "page_bytes": [sum(children["page_bytes"])],
-                }
-            )
+def _branches(nodes: DataFrame, sizes: Sizes) -> DataFrame:
+    """The level above `nodes`. Ids rise in sort order, and a branch takes the id of its first child."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in even_slices(batch.num_rows, sizes.branch_nodes):
+                ids, summaries, page_bytes = batch[rows].to_pydict().values()
+                branch = _Branch.of(ids, summaries)
+                cells = [ids[0], pickle.dumps((ids, summaries)), _summary(branch.zones, branch.examples)]
+                yield pa.record_batch([[cell] for cell in [*cells, sum(page_bytes)]], names=["node", *_NODE.names])
+
+    tasks = -(-nodes.count() // sizes.branch_nodes**2)
+    in_order = nodes.drop("content").repartitionByRange(tasks, "node").sortWithinPartitions("node")
+    return materialise(in_order.mapInArrow(pack, nodes.schema))
 
 
 def _summary(zones: Zones, members: Block) -> bytes:
     return pickle.dumps((tuple(zones.merged()), tuple(members.take([members.size // 2]))))
 
 
-def _descend(goal: Goal, root: _Branch | None, batches: Batches) -> Batches:
+def _descend(errand: Errand, root: _Branch | None, batches: Batches) -> Batches:
     """Split each block of queries among the children of its branch: `root`, or else the one it was joined to."""
-    for row, queries, floors in _visits(batches):
-        branch = root or _Branch.of(*pickle.loads(row["content"]))
-        wanted = goal.metric.ceiling(queries, branch.zones) >= floors[:, None]
-        if goal.any_will_do:
-            proven = goal.metric.scores(queries, branch.examples) >= floors[:, None]
-            settled = proven.any(axis=1)
-            wanted[settled] = np.arange(len(branch.nodes)) == proven[settled].argmax(axis=1)[:, None]
-        for child in np.flatnonzero(wanted.any(axis=0)):
-            going = wanted[:, child]
-            yield pa.record_batch(
-                {
-                    "node": [branch.nodes[child]],
-                    "home": [row["home"]],
-                    "queries": [queries.take(going).to_bytes()],
-                    "floors": [floors[going].tobytes()],
-                }
-            )
-
-
-def _search_visited_pages(goal: Goal, batches: Batches) -> Batches:
-    for row, queries, floors in _visits(batches):
-        yield search_page(goal, queries, floors, Page.from_bytes(row["content"]))
-
-
-def _visits(batches: Batches) -> Iterator[tuple[dict, Block, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row, Block.from_bytes(row["queries"]), np.frombuffer(row["floors"]).copy()
+    for visit in _rows(batches):
+        onward = [visit]
+        if visit["queries"] is not None:
+            onward = _onward(errand, visit, root or _Branch.of(*pickle.loads(visit["content"])))
+        yield from (pa.RecordBatch.from_pylist([row], _VISIT) for row in onward)
+
+
+def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
+    queries, floors = _unpack(visit)
+    wanted, answers = errand.route(queries, floors, branch.zones, branch.examples)
+    if answers.num_rows:
+        # No node has a negative id, and these differ enough to spread the rows over the following joins.
+        yield {"node": -1 - visit["home"], "home": visit["home"], "answers": pickle.dumps(answers)}
+    for node, going in zip(branch.nodes, wanted.T):
+        if going.any():
+            packed = {"queries": queries.take(going).to_bytes(), "floors": floors[going].tobytes()}
+            yield {"node": node, "home": visit["home"], **packed}
+
+
+def _search_pages(errand: Errand, batches: Batches) -> Batches:
+    for visit in _rows(batches):
+        if visit["queries"] is not None:
+            yield errand.search(*_unpack(visit), Page.from_bytes(visit["content"]))
+        else:
+            yield pickle.loads(visit["answers"])
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _unpack(visit: dict) -> tuple[Block, np.ndarray]:
+    return Block.from_bytes(visit["queries"]), np.frombuffer(visit["floors"]).copy()

@@ -1,26 +1,31 @@
 """Best-match and any-match searches between two vector tables. Both are exact.
 
-If one table is short it is broadcast and the other is read once. Otherwise identical vectors are collapsed, so
-that a large group of copies costs no more than a small one, and the rest are routed (see `routing`).
+The tables are read more than once, so they should be stored ones. Unless one of them is short, identical vectors
+are collapsed first, and a large group of copies costs no more than a small one.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
+from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.operators.ranking import top_per_group
-from parcelwise.operators.similarity.blocks import Block
+from parcelwise.operators.similarity.goals import AnyMatch, BestMatches
 from parcelwise.operators.similarity.metrics import Metric
-from parcelwise.operators.similarity.pages import MATCH_SCHEMA, Goal, Page, search_page
-from parcelwise.operators.similarity.routing import Batches, Sizes, routed_matches
-from parcelwise.operators.similarity.vectors import COLUMNS, VECTOR, by_categories
-
-# Queries whose best matches are found first, when the same few candidates tend to win for everybody.
+from parcelwise.operators.similarity.pages import Page
+from parcelwise.operators.similarity.routing import Sizes, broadcast_candidates, broadcast_queries, route
+from parcelwise.operators.similarity.vectors import (
+    VECTOR,
+    by_categories,
+    collect_block,
+    delegates_of,
+    distinct_vectors,
+    short_block,
+)
+
+# How many queries have their best matches found first, where the same few candidates tend to win for everybody.
 SCOUTS = 64
 
 
@@ -35,103 +40,43 @@ def best_matches(
 ) -> DataFrame:
     """`id`, `match_id`, `rank` and `score` of each query's `k` best candidates, ties going to the lower id.
 
-    Undefined scores never match. `layout` is a sort order from `vectors` and affects only the speed.
-    Both tables are read more than once, so they should be stored ones.
+    An undefined score never matches. `layout` is a sort order from `vectors`, and affects only the speed.
     """
-    goal = Goal(metric, k + exclude_self)
-    found = _broadcast_matches(goal, queries, candidates, sizes)
-    if found is not None:
-        return _ranked(_best_lists(found, goal.k), k, exclude_self)
-    delegates, members = _delegates(queries)
-    favourites = _favourites(goal, queries, candidates, sizes) if metric.favours_outliers else None
-    found = routed_matches(goal, delegates, _first_copies(candidates, goal.k), _or_default(layout), sizes, favourites)
+    goal = BestMatches(metric, k + exclude_self)
+    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
+        return _ranked(_best_lists(broadcast_queries(goal, block, candidates, sizes), goal.k), k, exclude_self)
+    if (block := short_block(candidates, sizes.broadcast_rows)) is not None:
+        return _ranked(_best_lists(broadcast_candidates(goal, queries, block, sizes), goal.k), k, exclude_self)
+    if metric.favours_outliers:
+        goal = replace(goal, favourites=_favourites(goal, queries, candidates, sizes))
+    distinct = distinct_vectors(queries)
+    # Identical candidates tie, so only the first few ids among them can ever be picked.
+    first_copies = top_per_group(candidates, VECTOR, ["id"], goal.k)
+    found = route(goal, distinct, first_copies, by_categories() if layout is None else layout, sizes)
     lists = _best_lists(found, goal.k).withColumnRenamed("id", "delegate")
-    return _ranked(members.join(lists, "delegate"), k, exclude_self)
+    return _ranked(delegates_of(queries, distinct).join(lists, "delegate"), k, exclude_self)
 
 
 def any_match(
-    queries: DataFrame,
-    candidates: DataFrame,
-    metric: Metric,
-    above: float,
-    layout: Column | None = None,
-    sizes: Sizes = Sizes(),
+    queries: DataFrame, candidates: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """`scope` and `id` of the queries that score strictly above `above` with some candidate of their scope."""
-    goal = Goal(metric, floor=math.nextafter(above, math.inf), any_will_do=True)
-    found = _broadcast_matches(goal, queries, candidates, sizes)
-    if found is not None:
-        return found.select("scope", "id").distinct()
-    delegates, members = _delegates(queries)
-    found = routed_matches(goal, delegates, _first_copies(candidates, 1), _or_default(layout), sizes, None)
-    matched = found.select("scope", F.col("id").alias("delegate"))
-    return members.join(matched, ["scope", "delegate"], "left_semi").select("scope", "id")
-
-
-def short_block(vectors: DataFrame, max_rows: int) -> Block | None:
-    """The whole vector table as one block, like rows together, or None if it has more than `max_rows` rows."""
-    if vectors.count() > max_rows:
-        return None
-    batches = vectors.select(*COLUMNS).toArrow().combine_chunks().to_batches()
-    return _grouped(Block.from_arrow(batches[0])) if batches else Block(*[np.empty(0)] * len(COLUMNS))
-
-
-def _or_default(layout: Column | None) -> Column:
-    return by_categories() if layout is None else layout
-
-
-def _broadcast_matches(goal: Goal, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> DataFrame | None:
-    """Search with the short table broadcast; None if neither is short."""
-    sides = [(queries, candidates, _search_for), (candidates, queries, _search_among)]
-    for short, long, search in sides[::-1] if goal.any_will_do else sides:
-        block = short_block(short, sizes.broadcast_rows)
-        if block is not None:
-            streamed = long.select(*COLUMNS) if block.size else long.limit(0)
-            return streamed.mapInArrow(partial(search, goal, sizes, block), MATCH_SCHEMA)
-    return None
-
-
-def _search_for(goal: Goal, sizes: Sizes, queries: Block, candidates: Batches) -> Batches:
-    floors = goal.floors(queries)
-    for batch in candidates:
-        page = Page.of(_grouped(Block.from_arrow(batch)), goal.metric, sizes.zone_rows)
-        yield search_page(goal, queries, floors, page)
-
-
-def _search_among(goal: Goal, sizes: Sizes, candidates: Block, queries: Batches) -> Batches:
-    page = None
-    for batch in queries:
-        page = page or Page.of(candidates, goal.metric, sizes.zone_rows)
-        block = _grouped(Block.from_arrow(batch))
-        yield search_page(goal, block, goal.floors(block), page)
-
-
-def _grouped(block: Block) -> Block:
-    """Sorted by scope, gaps, categories and numbers, which gives narrow zones and tiles without gaps."""
-    keys = [block.scope, np.isnan(block.dense).sum(axis=1), *block.codes.T, *block.dense.T, block.id]
-    return block.take(np.lexsort(keys[::-1]))
-
-
-def _delegates(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One query per distinct vector, and every query's `scope`, `id` and `delegate`."""
-    delegates = queries.groupBy(*VECTOR).agg(F.min("id").alias("id"))
-    members = queries.join(delegates.withColumnRenamed("id", "delegate"), list(VECTOR))
-    return delegates, members.select("scope", "id", "delegate")
-
-
-def _first_copies(candidates: DataFrame, copies: int) -> DataFrame:
-    """Identical candidates tie and ties go to the lower id, so later copies can never be picked."""
-    return top_per_group(candidates, VECTOR, ["id"], copies)
-
-
-def _favourites(goal: Goal, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> Page | None:
-    scouts = queries.orderBy(F.xxhash64("id")).limit(SCOUTS)
-    found = candidates.mapInArrow(partial(_search_for, goal, sizes, short_block(scouts, SCOUTS)), MATCH_SCHEMA)
-    winners = _best_rows(found, goal.k).select(F.col("match_id").alias("id"))
-    chosen = candidates.join(winners, "id", "left_semi").limit(sizes.run_rows).select(*COLUMNS).toArrow()
-    if not chosen.num_rows:
-        return None
-    return Page.of(_grouped(Block.from_arrow(chosen.combine_chunks().to_batches()[0])), goal.metric, sizes.zone_rows)
+    goal = AnyMatch(metric, above)
+    if (block := short_block(candidates, sizes.broadcast_rows)) is not None:
+        return broadcast_candidates(goal, queries, block, sizes)
+    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
+        return broadcast_queries(goal, block, candidates, sizes).distinct()
+    distinct = distinct_vectors(queries)
+    found = route(goal, distinct, distinct_vectors(candidates), by_categories(), sizes).toDF("scope", "delegate")
+    return delegates_of(queries, distinct).join(found, ["scope", "delegate"], "left_semi").select("scope", "id")
+
+
+def _favourites(goal: BestMatches, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> Page | None:
+    scouts = collect_block(queries.orderBy(F.xxhash64("id")).limit(SCOUTS))
+    winners = _best_rows(broadcast_queries(goal, scouts, candidates, sizes), goal.k)
+    chosen = candidates.join(winners.select(F.col("match_id").alias("id")), "id", "left_semi")
+    block = collect_block(chosen.limit(sizes.run_rows))
+    return Page.of(block, goal.metric, sizes.zone_rows) if block.size else None
 
 
 def _best_rows(found: DataFrame, k: int) -> DataFrame:

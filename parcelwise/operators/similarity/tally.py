@@ -1,0 +1,97 @@
+"""Counting and summing each query's correlations with a whole table, mostly without computing them.
+
+Correlation is linear in a standardised vector. So where the vectors of a zone share their gaps and categories,
+their correlations with a query sum to a multiple of the query's correlation with their weighted centre. If the
+zone's bounds also put all of them on one side of the threshold, the zone is tallied without being opened.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelwise.operators.similarity.blocks import Block
+from parcelwise.operators.similarity.metrics import Contrast, Correlation, Profile, Zones
+from parcelwise.operators.similarity.pages import Page, tiles
+from parcelwise.operators.similarity.routing import Sizes, broadcast_queries, route
+from parcelwise.operators.similarity.vectors import by_categories, delegates_of, distinct_vectors, short_block
+
+TOTALS = ("defined", "below", "total")
+
+
+def tally_correlations(
+    queries: DataFrame, candidates: DataFrame, indicators: int, threshold: float, sizes: Sizes = Sizes()
+) -> DataFrame:
+    """Per query `id`: its `defined` correlations, those strictly `below` the threshold, and their `total`.
+
+    A query that is also a candidate counts itself. One without any defined correlation has no row.
+    """
+    errand = _Tally(_SummedCorrelation(indicators), threshold)
+    sums = [F.sum(name).alias(name) for name in TOTALS]
+    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
+        return broadcast_queries(errand, block, candidates, sizes).groupBy("id").agg(*sums)
+    distinct = distinct_vectors(queries)
+    found = route(errand, distinct, distinct_vectors(candidates), by_categories(), sizes)
+    totals = found.groupBy(F.col("id").alias("delegate")).agg(*sums)
+    return delegates_of(queries, distinct).join(totals, "delegate").select("id", *TOTALS)
+
+
+@dataclass(frozen=True)
+class _SummedCorrelation(Correlation):
+    def _sums(self, block: Block, profile: Profile) -> Profile:
+        weight = np.nan_to_num(profile["scale"]) * block.copies
+        return {"varying": block.copies * (weight > 0), "weight": weight, "dense": block.dense * weight[:, None]}
+
+    def zone_totals(self, queries: Block, zones: Zones) -> np.ndarray:
+        """The summed correlations of each query without gaps with each uniform zone; NaN if they are undefined."""
+        with np.errstate(all="ignore"):
+            dense = zones.sums["dense"] / zones.sums["weight"][:, None]
+            centres = Block(np.arange(len(dense)), zones.low["scope"], dense, zones.low["codes"], zones.sums["varying"])
+            return self.scores(queries, centres) * zones.sums["weight"] / self._profile(centres)["scale"]
+
+
+@dataclass(frozen=True)
+class _Tally:
+    metric: _SummedCorrelation
+    threshold: float
+
+    schema = pa.schema({"id": pa.int64(), "defined": pa.int64(), "below": pa.int64(), "total": pa.float64()})
+    starts_at_home = False
+
+    def floors(self, queries: Block) -> np.ndarray:
+        return np.full(queries.size, -np.inf)
+
+    def route(
+        self, queries: Block, floors: np.ndarray, zones: Zones, examples: Block
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
+        to_open, totals = self._without_opening(queries, zones)
+        return to_open, self._answers(queries, *totals)
+
+    def search(self, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
+        to_open, (defined, below, total) = self._without_opening(queries, page.zones)
+        for part, visitors in zip(page.parts, to_open.T):
+            for rows, scores in tiles(self.metric, queries, visitors, part):
+                known = ~np.isnan(scores)
+                defined[rows] += known @ part.copies
+                below[rows] += (scores < self.threshold) @ part.copies
+                total[rows] += np.where(known, scores, 0) @ part.copies
+        return self._answers(queries, defined, below, total)
+
+    def _without_opening(self, queries: Block, zones: Zones) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The zones that each query must still open, and its tallies of the others."""
+        highest = self.metric.ceiling(queries, zones)
+        lowest = -Contrast(self.metric.indicators).ceiling(queries, zones)
+        totals = self.metric.zone_totals(queries, zones)
+        differences = np.column_stack([zones.low[name] != zones.high[name] for name in ("scope", "missing", "codes")])
+        summable = np.outer(~np.isnan(queries.dense).any(axis=1), ~differences.any(axis=1)) & ~np.isnan(totals)
+        all_below = summable & (highest < self.threshold)
+        whole = all_below | (summable & (lowest >= self.threshold))
+        members = zones.sums["varying"]
+        return ~whole & ~np.isnan(highest), (whole @ members, all_below @ members, totals.sum(axis=1, where=whole))
+
+    def _answers(self, queries: Block, defined: np.ndarray, below: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([queries.id, defined, below, total], schema=self.schema).filter(defined > 0)

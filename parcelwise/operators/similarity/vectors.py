@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
-from parcelwise.operators.similarity.blocks import NO_CODE
+from parcelwise.operators.similarity.blocks import NO_CODE, Block
 
-COLUMNS = ("id", "scope", "dense", "codes")
+COLUMNS = Block._fields
 VECTOR = ("scope", "dense", "codes")
 
 
@@ -24,6 +25,7 @@ def vector_table(
     - `scope`: 0. Set it to confine a search: vectors are only compared within one scope.
     - `dense`: the numbers (named columns, or one array column), with NaN for null.
     - `codes`: a 64-bit hash per category column, standing for its one-hot indicators; 0 for a null category.
+    - `copies`: how many identical vectors the row stands for, at first 1.
     """
     if isinstance(numbers, Column):
         dense = F.transform(numbers.cast("array<double>"), lambda value: F.coalesce(value, F.lit(math.nan)))
@@ -38,10 +40,31 @@ def vector_table(
         F.lit(0).cast("long").alias("scope"),
         dense.alias("dense"),
         _array(codes, "long").alias("codes"),
+        F.lit(1).cast("long").alias("copies"),
     )
 
 
-def _array(elements, element_type: str) -> Column:
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """One row for each set of identical vectors, under the lowest of their ids."""
+    return vectors.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
+
+
+def delegates_of(vectors: DataFrame, distinct: DataFrame) -> DataFrame:
+    """`scope` and `id` of every vector, and as `delegate` the id that stands for it among the `distinct` ones."""
+    return vectors.join(distinct.withColumnRenamed("id", "delegate"), list(VECTOR)).select("scope", "id", "delegate")
+
+
+def short_block(vectors: DataFrame, max_rows: int) -> Block | None:
+    """The whole vector table as one block to broadcast, or None if it has more than `max_rows` rows."""
+    return collect_block(vectors) if vectors.count() <= max_rows else None
+
+
+def collect_block(bounded: DataFrame) -> Block:
+    table = bounded.select(*COLUMNS).toArrow()
+    return Block.from_arrow(pa.record_batch({name: table[name].combine_chunks() for name in COLUMNS})).grouped()
+
+
+def _array(elements: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.encoding import fit_vocabulary
+from parcelwise.operators.joins import literal_rows
 from parcelwise.operators.ranking import number_rows
 from parcelwise.operators.scaling import bounds_table
 from parcelwise.plans.features import deals, opportunities, properties
@@ -50,7 +51,7 @@ def _deal_bounds(links: DataFrame, deal_rows: DataFrame) -> DataFrame:
     """Includes the categories of deals that no property is linked to, whose counts are 0 everywhere."""
     profile = materialise(deals.profile_of(links, deal_rows))
     linked_properties = profile.where(F.col("feature") == deals.LINKS).count()
-    always = links.sparkSession.range(1).select(F.explode(F.lit(list(deals.ALWAYS_PRESENT))).alias("feature"))
+    always = literal_rows(links.sparkSession, "feature", deals.ALWAYS_PRESENT)
     features = fit_vocabulary(deal_rows, opportunities.CATEGORIES).select("feature").unionByName(always)
     bounds = features.join(deals.profile_bounds(profile), "feature", "left").fillna({"value_count": linked_properties})
     return bounds.fillna(0.0) if linked_properties else bounds

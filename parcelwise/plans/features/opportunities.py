@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions import dates
+from parcelwise.functions import dates, free_form_dates
 from parcelwise.operators import cleaning, encoding, scaling
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
@@ -57,3 +57,33 @@ def deal_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         dates.scaled_day(date).alias("day_scaled"),
         dates.scaled_month(date).alias("month_scaled"),
     )
+
+
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the three dates of each deal in whatever style or language they are written.
+
+    `status` is `missing`, `fixed_format`, `free_form` or `unreadable`. A vague text such as "early 2021" gives the
+    first day of its period, and `precision` names the period. `ambiguous` marks a free-form date whose day and month
+    could be swapped.
+    """
+    text, fixed = F.col("text"), F.col("fixed")
+    leftover = F.when(fixed.isNull(), free_form_dates.normalised(text))
+    clues = free_form_dates.clues(F.col("leftover"), free_form_dates.month_names(spark))
+    read = (
+        date_texts(Tables(spark, data_dir).read("opportunities"))
+        .withColumn("fixed", dates.parse_date(text))
+        .withColumn("leftover", leftover)
+        .withColumn("clues", F.when(F.col("leftover").isNotNull(), clues))
+        .withColumn("free", free_form_dates.reading(F.col("clues")))
+    )
+    is_free_form = F.col("free.date").isNotNull()
+    status = F.when(text.isNull(), "missing").when(fixed.isNotNull(), "fixed_format").when(is_free_form, "free_form")
+    return read.select(
+        "id_deals",
+        "date_column",
+        text,
+        status.otherwise("unreadable").alias("status"),
+        F.coalesce(fixed, "free.date").alias("parsed_date"),
+        F.when(fixed.isNotNull(), "day").when(is_free_form, F.col("free.precision")).alias("precision"),
+        F.col("free.ambiguous").eqNullSafe(True).alias("ambiguous"),
+    )

@@ -11,8 +11,10 @@ from parcelwise.operators.components import connected_components
 from parcelwise.operators.inheritance import Rule, pass_down
 from parcelwise.operators.joins import flag_members
 from parcelwise.operators.partitioning import task_count
+from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
+from parcelwise.operators.similarity.tally import tally_correlations
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
@@ -77,6 +79,45 @@ def dissimilar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_members(unlike, targets.select(F.col("id").alias("id_accs")), "is_target")
 
 
+def account_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each target compares with all other accounts, and how many of them fall under the veto threshold."""
+    tables = Tables(spark, data_dir)
+    space = AccountSpace(tables)
+    targets = space.vectors_of(tables.read("targets"))
+    tallies = tally_correlations(targets, space.vectors, space.indicators, THRESHOLD)
+    highest = space.neighbours(targets, 1).select("id_accs", F.col("similarity").alias("max_similarity"))
+    # A tally includes the target itself, at similarity 1.
+    compared = F.coalesce(F.col("defined") - 1, F.lit(0))
+    return (
+        targets.join(tallies, "id", "left")
+        .withColumnRenamed("id", "id_accs")
+        .join(space.lowest_similarity(targets, space.vectors), "id_accs", "left")
+        .join(highest, "id_accs", "left")
+        .select(
+            "id_accs",
+            compared.alias("compared"),
+            (space.vectors.count() - 1 - compared).alias("undefined"),
+            F.coalesce("below", F.lit(0)).alias("dissimilar"),
+            F.col("similarity").alias("min_similarity"),
+            F.try_divide(F.col("total") - 1, compared).alias("mean_similarity"),
+            "max_similarity",
+        )
+    )
+
+
+def split_targets_into_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the accounts of all campaigns into batches of like accounts, so that a batch's veto leaves something.
+
+    No two accounts of a batch are unlike each other, and no two batches could be merged without breaking that.
+    """
+    tables = Tables(spark, data_dir)
+    space = AccountSpace(tables)
+    listed = space.vectors_of(tables.read("campaign_targets"))
+    members = materialise(clash_free_groups(listed, Contrast(space.indicators), -THRESHOLD))
+    batches = members.groupBy("group").agg(F.min("id").alias("batch_id"), F.count("*").alias("batch_size"))
+    return members.join(batches, "group").select(F.col("id").alias("id_accs"), "batch_id", "batch_size")
+
+
 def account_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten most similar accounts for every account, and mark the pairs that choose each other."""
     space = AccountSpace(Tables(spark, data_dir))

@@ -61,12 +61,16 @@ class Book:
         known = self.accounts.accounts.select("id_accs")
         return counted.join(self.catalogue.select("id_props"), "id_props").join(known, "id_accs")
 
+    def popular_ids(self, count: int) -> Column:
+        """The `count` most popular properties in order, as one array."""
+        in_order = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "id_props")))
+        return most_popular(self.catalogue, count).agg(in_order["id_props"]).scalar()
+
     def offer_popular(self, accounts: DataFrame, count: int) -> DataFrame:
         """Each row of `accounts` once for each of the `count` most popular properties, with `id_props` and `rank`."""
-        in_order = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "id_props")))
-        popular = most_popular(self.catalogue, count).agg(in_order["id_props"]).scalar()
-        offered = accounts.withColumn("popular", popular).select("*", F.posexplode("popular").alias("rank", "id_props"))
-        return offered.drop("popular").withColumn("rank", F.col("rank") + 1)
+        listed = accounts.withColumn("popular", self.popular_ids(count))
+        offered = listed.select(*accounts.columns, F.posexplode("popular").alias("rank", "id_props"))
+        return offered.withColumn("rank", F.col("rank") + 1)
 
 
 class Recommender:
@@ -136,10 +140,18 @@ class Recommender:
             return self.book.catalogue
         return self.book.catalogue.join(self.vetoed, "id_props", "left_anti")
 
+    @cached_property
+    def neighbour_holdings(self) -> DataFrame:
+        """Per batch: the `weight` of each property that a neighbour holds and the global veto leaves."""
+        holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select("batch", "neighbour_id").distinct()
+        weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
+        held = weights.join(holders, "neighbour_id")
+        return held.join(self.vetoed, ["batch", "id_props"], "left_anti") if self.settings.veto == "global" else held
+
     @cached_property
     def offers(self) -> DataFrame:
-        """Each row of `neighbours` with each `id_props` that the neighbour holds and the global veto leaves."""
-        return self._offers(self._neighbour_holdings())
+        """Each row of `neighbours` with each of that neighbour's `neighbour_holdings`."""
+        return self._offers(self.neighbour_holdings)
 
     @cached_property
     def neighbour_scores(self) -> DataFrame:
@@ -165,7 +177,7 @@ class Recommender:
         if self.settings.veto == "per_target":
             return top_per_group(self.candidates.select(*TARGET, "id_props"), TARGET, ["id_props"], length)
         # The lowest ids of a union are among the lowest ids of its parts, so even a huge holder offers only a few.
-        lowest = top_per_group(self._neighbour_holdings(), ["batch", "neighbour_id"], ["id_props"], length)
+        lowest = top_per_group(self.neighbour_holdings, ["batch", "neighbour_id"], ["id_props"], length)
         offers = self._offers(lowest.drop("rank"))
         if self.settings.inherit:
             pairs = self._inherit(offers, Rule({}, lowest=length))
@@ -173,6 +185,10 @@ class Recommender:
             pairs = offers.select(*TARGET, "id_props").distinct()
         return top_per_group(pairs, TARGET, ["id_props"], length)
 
+    def fallback_length(self) -> int:
+        """How many properties the fallback really has, as the catalogue may be shorter than the setting."""
+        return self.book.catalogue.limit(self.settings.fallback_length).count()
+
     def with_fallback(self, shortlist: DataFrame) -> DataFrame:
         """Add the most popular properties for the targets that have no row. `source` tells the two kinds apart."""
         shortlist = materialise(shortlist)
@@ -188,12 +204,6 @@ class Recommender:
         suggestions = self.with_fallback(self.shortlist(self.settings.order, self.settings.list_length))
         return self._widened(suggestions) if self.settings.similar_per_suggestion else suggestions
 
-    def _neighbour_holdings(self) -> DataFrame:
-        holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select("batch", "neighbour_id").distinct()
-        weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
-        held = weights.join(holders, "neighbour_id")
-        return held.join(self.vetoed, ["batch", "id_props"], "left_anti") if self.settings.veto == "global" else held
-
     def _offers(self, neighbour_holdings: DataFrame) -> DataFrame:
         return neighbour_holdings.join(self.neighbours, ["batch", "neighbour_id"])
 

@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.storage import Folder
-from parcelwise.workspace import output_folder
+from parcelwise.workspace import new_folder
 
 
 class Outputs:
-    """The named results in one output folder, which has one writer at a time.
+    """The named results in one output folder, which has one writer at a time. By default it is a new shared folder.
 
     A result is written under `_staging` and moved to `<folder>/<name>` once it is whole. The version it replaces
     moves to `_superseded/<name>/<time>`, where it stays: how long to keep it is the folder owner's decision.
@@ -23,7 +23,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, output_folder(spark, output_dir))
+        self.folder = Folder(spark, output_dir or new_folder(spark))
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as stored. `frame` may read the version it replaces."""

@@ -21,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder a job writes to: the one asked for, or else a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
