@@ -152,6 +152,20 @@ class Correlation(Metric):
         return 1 - apart / 2
 
 
+@dataclass(frozen=True)
+class RoughCorrelation(Correlation):
+    """Correlation for an approximate search, which treats every zone as `stretch` times as far off as it may be.
+
+    Scores stay exact, and 1 - score of the n-th match is at most `stretch` times that of the true n-th match
+    (Arya, Mount, Netanyahu, Silverman and Wu, "An optimal algorithm for approximate nearest neighbor searching").
+    """
+
+    stretch: float = 1.0
+
+    def _ceiling(self, query: Profile, matches: np.ndarray, low: Profile, high: Profile) -> np.ndarray:
+        return 1 - (1 - super()._ceiling(query, matches, low, high)) * self.stretch
+
+
 @dataclass(frozen=True)
 class Contrast(Correlation):
     """Minus the correlation, so that the least similar vector is the best match."""

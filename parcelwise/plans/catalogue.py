@@ -51,6 +51,11 @@ def property_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_members(marked, most_popular(catalogue).select("id_props"), "is_fallback")
 
 
+def fallback_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two most dealt catalogue properties, which a target without candidates is offered."""
+    return most_popular(catalogue_of(Tables(spark, data_dir))).select("id_props", "freq")
+
+
 def top_popular_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two most dealt catalogue properties of each market, as a local fallback."""
     tables = Tables(spark, data_dir)

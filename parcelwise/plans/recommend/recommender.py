@@ -33,6 +33,11 @@ def by_score() -> list[Column]:
     return [F.desc("score"), F.desc("holders"), F.asc("id_props")]
 
 
+def other_accounts(tables: Tables) -> DataFrame:
+    """The ids of the accounts that are not in the target list."""
+    return tables.read("accounts", ["id_accs"]).join(tables.read("targets"), "id_accs", "left_anti")
+
+
 class Book:
     """What runs on the same tables have in common, whoever their targets are."""
 

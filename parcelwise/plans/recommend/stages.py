@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.matching.properties import PropertySpace
-from parcelwise.plans.recommend.recommender import PAIR, Recommender
+from parcelwise.plans.recommend.recommender import PAIR, Recommender, other_accounts
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
 
@@ -18,6 +18,17 @@ def default_run(spark: SparkSession, data_dir: str) -> Recommender:
     return Recommender.for_targets(Tables(spark, data_dir))
 
 
+def known_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that a run serves: unknown and null ids of the target list drop out, and repeats count once."""
+    return default_run(spark, data_dir).targets.select("id_accs")
+
+
+def training_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that a run may learn from: those of known accounts that are not targets, repeats included."""
+    tables = Tables(spark, data_dir)
+    return tables.read("account_properties", PAIR).join(other_accounts(tables), "id_accs")
+
+
 def interaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn holdings into account and property weights, withholding what the targets hold."""
     return default_run(spark, data_dir).weights.select(*PAIR, "holdings", "weight")
@@ -30,6 +41,11 @@ def surviving_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.surviving_catalogue.join(holders, "id_props", "left").fillna(0).select("id_props", "freq", "holders")
 
 
+def neighbour_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each target with the surviving properties that each of its neighbours holds, and their weights."""
+    return default_run(spark, data_dir).offers.select("id_accs", "neighbour_id", "id_props", "weight")
+
+
 def neighbour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every surviving property that a target's neighbours hold."""
     return default_run(spark, data_dir).neighbour_scores.drop("batch")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.plans.catalogue import catalogue_of
-from parcelwise.plans.recommend.recommender import PAIR
+from parcelwise.plans.recommend.recommender import PAIR, other_accounts
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
@@ -23,7 +23,7 @@ def stream_interaction_weights(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     catalogue = materialise(catalogue_of(tables).select("id_props"))
-    holders = materialise(tables.read("accounts", ["id_accs"]).join(tables.read("targets"), "id_accs", "left_anti"))
+    holders = materialise(other_accounts(tables))
     weights = (
         tables.stream("account_properties", files_per_batch)
         .dropna(subset=PAIR)
