@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from parcelwise.workspace import materialise
+MIN_ROWS_PER_TASK = 1_000
+MAX_ROWS_PER_TASK = 200_000
 
-MAX_BROADCAST_CELLS = 2_000_000
 
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """Tasks for a step that computes much per byte, and that adaptive execution would merge into too few.
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a step that computes much per byte, which adaptive execution would otherwise merge into few."""
-    return max(spark.sparkContext.defaultParallelism, 1)
-
-
-def broadcast_if_small(frame: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
-    """Compute a lookup table and mark it for broadcast if it proves small; a large one joins by shuffle."""
-    stored = materialise(frame)
-    return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_cells else stored
+    That is one per core, unless a known number of `rows` would make the tasks very short or very long.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if rows is None else max(min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)

@@ -22,16 +22,12 @@ class Bounds(NamedTuple):
 
 def bounds_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`feature`, `min_value`, `max_value` and `value_count` for each column, from one aggregate."""
-    entries = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(f"double(min({quoted(name)})) AS min_value"),
-            F.expr(f"double(max({quoted(name)})) AS max_value"),
-            F.expr(f"count({quoted(name)}) AS value_count"),
-        )
-        for name in columns
+    ranges = ", ".join(
+        f"struct(double(min({name})) AS min_value, double(max({name})) AS max_value, count({name}) AS value_count)"
+        for name in map(quoted, columns)
     )
-    return frame.agg(F.array(*entries).alias("bounds")).select(F.inline("bounds"))
+    by_feature = frame.agg(F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({ranges})")).alias("bounds"))
+    return by_feature.select(F.explode("bounds").alias("feature", "range")).select("feature", "range.*")
 
 
 def collect_bounds(table: DataFrame) -> dict[str, Bounds]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,14 @@ class Block(NamedTuple):
 
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch) -> Block:
-        return cls(*(_to_numpy(batch[name]) for name in cls._fields))
+        return cls(*(to_numpy(batch[name]) for name in cls._fields))
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Block:
-        return cls(*pickle.loads(packed))
+        return cls(*unpack(packed))
 
     def to_bytes(self) -> bytes:
-        """Pack the block into one binary cell, which a shuffle moves far faster than separate rows."""
-        return pickle.dumps(tuple(self))
+        return pack(tuple(self))
 
     @property
     def size(self) -> int:
@@ -51,13 +50,24 @@ class Block(NamedTuple):
         return self.take(np.lexsort(keys[::-1]))
 
 
+def pack(arrays: Any) -> bytes:
+    """Arrays as one binary cell, which Spark moves far faster than the rows they hold."""
+    pickled = pickle.dumps(arrays)
+    return len(pickled).to_bytes(8, "big") + pa.compress(pickled, "lz4", asbytes=True)
+
+
+def unpack(packed: bytes) -> Any:
+    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "lz4"))
+
+
 def even_slices(length: int, max_rows: int) -> list[slice]:
     """Cut `range(length)` into as few slices of at most `max_rows` as possible, all about equally long."""
     pieces = -(-length // max_rows)
     return [slice(length * piece // pieces, length * (piece + 1) // pieces) for piece in range(pieces)]
 
 
-def _to_numpy(column: pa.Array) -> np.ndarray:
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """A plain column as a vector, and a column of equally long lists as a matrix."""
     if not pa.types.is_list(column.type):
         return column.to_numpy()
     values = column.flatten().to_numpy(zero_copy_only=False)

@@ -192,10 +192,16 @@ class Closeness(Metric):
     """Minus the Euclidean distance over the features that both vectors have."""
 
     def _scores(self, left: Block, right: Block) -> np.ndarray:
-        apart = _codes_set(left)[:, None] + _codes_set(right) - 2.0 * _equal_codes(left.codes, right.codes)
-        # Differences are squared one feature at a time: expanding the square would lose near-zero distances.
-        for x, y in zip(left.dense.T, right.dense.T):
-            apart += np.fmax(np.subtract.outer(x, y) ** 2, 0)
+        x, x_has = _filled(left)
+        y, y_has = _filled(right)
+        apart = x @ y.T
+        apart += _equal_codes(left.codes, right.codes)
+        apart *= -2
+        apart += x**2 @ y_has.T + _codes_set(left)[:, None]
+        apart += x_has @ (y**2).T + _codes_set(right)
+        # Expanding the square loses the digits of a distance near zero, where all categories must agree.
+        row, column = np.nonzero(apart < 1e-3)
+        apart[row, column] = np.nansum((left.dense[row] - right.dense[column]) ** 2, axis=1)
         return -np.sqrt(apart)
 
     def _profile(self, block: Block) -> Profile:
@@ -248,10 +254,15 @@ def _codes_set(block: Block) -> np.ndarray:
 
 
 def _equal_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    matches = np.zeros((len(left), len(right)), dtype=np.int16)
-    for x, y in zip(left.T, np.ascontiguousarray(right.T)):
-        matches += (x[:, None] == y) & (y != NO_CODE)
-    return matches
+    """How many codes each left row shares with each right row. No code occurs in two different columns."""
+    if not left.shape[1]:
+        return np.zeros((1, 1))
+    codes, position = np.unique(right, return_inverse=True)
+    has_code = np.zeros((len(codes) + 1, len(right)), dtype=np.min_scalar_type(left.shape[1]))
+    has_code[position, np.arange(len(right))[:, None]] = right != NO_CODE
+    wanted = np.searchsorted(codes, left.T)
+    wanted[codes.take(wanted, mode="clip") != left.T] = len(codes)
+    return has_code[wanted].sum(axis=0, dtype=has_code.dtype)
 
 
 def _most_matches(queries: Block, zones: Zones) -> np.ndarray:

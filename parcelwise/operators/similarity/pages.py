@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 
-from parcelwise.operators.similarity.blocks import Block, even_slices
+from parcelwise.operators.similarity.blocks import Block, even_slices, pack, unpack
 from parcelwise.operators.similarity.metrics import Metric, Zones
 
 # Scores are computed in tiles of about this many pairs, which stay in the processor's cache.
@@ -29,11 +28,11 @@ class Page(NamedTuple):
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Page:
-        parts, zones = pickle.loads(packed)
+        parts, zones = unpack(packed)
         return cls([Block(*part) for part in parts], Zones(*zones))
 
     def to_bytes(self) -> bytes:
-        return pickle.dumps(([tuple(part) for part in self.parts], tuple(self.zones)))
+        return pack(([tuple(part) for part in self.parts], tuple(self.zones)))
 
 
 class Errand(Protocol):

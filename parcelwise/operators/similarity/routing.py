@@ -8,7 +8,6 @@ too many to broadcast they are gathered into branches, and the queries descend t
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelwise.operators.partitioning import task_count
-from parcelwise.operators.similarity.blocks import Batches, Block, even_slices
+from parcelwise.operators.similarity.blocks import Batches, Block, even_slices, pack, unpack
+from parcelwise.operators.similarity.layouts import Layout, sort_key
 from parcelwise.operators.similarity.metrics import Zones
 from parcelwise.operators.similarity.pages import Errand, Page, no_answers
 from parcelwise.operators.similarity.vectors import COLUMNS
@@ -55,7 +55,7 @@ class _Branch(NamedTuple):
 
     @classmethod
     def of(cls, nodes: Sequence[int], summaries: Sequence[bytes]) -> _Branch:
-        zones, examples = zip(*map(pickle.loads, summaries))
+        zones, examples = zip(*map(unpack, summaries))
         return cls(nodes, Zones.concat(zones), Block(*map(np.concatenate, zip(*examples))))
 
 
@@ -82,11 +82,15 @@ def broadcast_candidates(errand: Errand, queries: DataFrame, candidates: Block,
     return streamed.select(*COLUMNS).mapInArrow(search, from_arrow_schema(errand.schema))
 
 
-def route(errand: Errand, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes) -> DataFrame:
-    """The errand's answers for two tables of any length, sorted by `layout`."""
-    runs = _sorted_runs(errand, queries, candidates, layout, sizes)
+def route(
+    errand: Errand, queries: DataFrame, candidates: DataFrame, rows: int, layout: Layout, sizes: Sizes
+) -> DataFrame:
+    """The errand's answers for two tables of any length, which have up to `rows` rows between them."""
+    in_order = _sorted_together(queries, candidates, layout, task_count(queries.sparkSession, rows))
+    runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
+    runs = materialise(runs.withColumn("node", F.monotonically_increasing_id()))
     at_home = runs.select(F.inline("answers"))
-    levels = [runs.where(F.col("content").isNotNull()).select("node", *_NODE.names)]
+    levels = [runs.where(F.col("page_bytes").isNotNull()).select("node", *_NODE.names)]
     while levels[-1].count() > sizes.root_nodes:
         levels.append(_branches(levels[-1], sizes))
     top = levels[-1].drop("content").collect()
@@ -107,19 +111,13 @@ def route(errand: Errand, queries: DataFrame, candidates: DataFrame, layout: Col
     return at_home.unionByName(arrived.mapInArrow(partial(_search_pages, errand), from_arrow_schema(errand.schema)))
 
 
-def _sorted_runs(errand: Errand, queries: DataFrame, candidates: DataFrame, layout: Column, sizes: Sizes) -> DataFrame:
+def _sorted_together(queries: DataFrame, candidates: DataFrame, layout: Layout, tasks: int) -> DataFrame:
     both = queries.select(*COLUMNS, F.lit(True).alias("is_query")).unionByName(
         candidates.select(*COLUMNS, F.lit(False).alias("is_query"))
     )
     order = ("scope", "layout", "id", "is_query")
-    in_order = (
-        both.withColumn("layout", layout)
-        .repartitionByRange(task_count(both.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .drop("layout")
-    )
-    runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
-    return materialise(runs.withColumn("node", F.monotonically_increasing_id()))
+    keyed = both.withColumn("layout", sort_key(layout))
+    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("layout")
 
 
 def _run_schema(errand: Errand) -> pa.Schema:
@@ -153,21 +151,21 @@ def _pack_run(errand: Errand, sizes: Sizes, queries: Block, candidates: Block) -
 def _branches(nodes: DataFrame, sizes: Sizes) -> DataFrame:
     """The level above `nodes`. Ids rise in sort order, and a branch takes the id of its first child."""
 
-    def pack(batches: Batches) -> Batches:
+    def gather(batches: Batches) -> Batches:
         for batch in batches:
             for rows in even_slices(batch.num_rows, sizes.branch_nodes):
                 ids, summaries, page_bytes = batch[rows].to_pydict().values()
                 branch = _Branch.of(ids, summaries)
-                cells = [ids[0], pickle.dumps((ids, summaries)), _summary(branch.zones, branch.examples)]
+                cells = [ids[0], pack((ids, summaries)), _summary(branch.zones, branch.examples)]
                 yield pa.record_batch([[cell] for cell in [*cells, sum(page_bytes)]], names=["node", *_NODE.names])
 
     tasks = -(-nodes.count() // sizes.branch_nodes**2)
     in_order = nodes.drop("content").repartitionByRange(tasks, "node").sortWithinPartitions("node")
-    return materialise(in_order.mapInArrow(pack, nodes.schema))
+    return materialise(in_order.mapInArrow(gather, nodes.schema))
 
 
 def _summary(zones: Zones, members: Block) -> bytes:
-    return pickle.dumps((tuple(zones.merged()), tuple(members.take([members.size // 2]))))
+    return pack((tuple(zones.merged()), tuple(members.take([members.size // 2]))))
 
 
 def _descend(errand: Errand, root: _Branch | None, batches: Batches) -> Batches:
@@ -175,16 +173,16 @@ def _descend(errand: Errand, root: _Branch | None, batches: Batches) -> Batches:
     for visit in _rows(batches):
         onward = [visit]
         if visit["queries"] is not None:
-            onward = _onward(errand, visit, root or _Branch.of(*pickle.loads(visit["content"])))
+            onward = _onward(errand, visit, root or _Branch.of(*unpack(visit["content"])))
         yield from (pa.RecordBatch.from_pylist([row], _VISIT) for row in onward)
 
 
 def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
-    queries, floors = _unpack(visit)
+    queries, floors = _travellers(visit)
     wanted, answers = errand.route(queries, floors, branch.zones, branch.examples)
     if answers.num_rows:
         # No node has a negative id, and these differ enough to spread the rows over the following joins.
-        yield {"node": -1 - visit["home"], "home": visit["home"], "answers": pickle.dumps(answers)}
+        yield {"node": -1 - visit["home"], "home": visit["home"], "answers": pack(answers)}
     for node, going in zip(branch.nodes, wanted.T):
         if going.any():
             packed = {"queries": queries.take(going).to_bytes(), "floors": floors[going].tobytes()}
@@ -194,14 +192,14 @@ def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
 def _search_pages(errand: Errand, batches: Batches) -> Batches:
     for visit in _rows(batches):
         if visit["queries"] is not None:
-            yield errand.search(*_unpack(visit), Page.from_bytes(visit["content"]))
+            yield errand.search(*_travellers(visit), Page.from_bytes(visit["content"]))
         else:
-            yield pickle.loads(visit["answers"])
+            yield unpack(visit["answers"])
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _unpack(visit: dict) -> tuple[Block, np.ndarray]:
+def _travellers(visit: dict) -> tuple[Block, np.ndarray]:
     return Block.from_bytes(visit["queries"]), np.frombuffer(visit["floors"]).copy()

@@ -8,22 +8,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.operators.similarity.goals import AnyMatch, BestMatches
+from parcelwise.operators.similarity.layouts import Layout, by_categories
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, broadcast_candidates, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import (
-    VECTOR,
-    by_categories,
-    collect_block,
-    delegates_of,
-    distinct_vectors,
-    short_block,
-)
+from parcelwise.operators.similarity.vectors import VECTOR, collect_block, delegates_of, distinct_vectors
 
 # How many queries have their best matches found first, where the same few candidates tend to win for everybody.
 SCOUTS = 64
@@ -34,25 +28,25 @@ def best_matches(
     candidates: DataFrame,
     metric: Metric,
     k: int,
-    layout: Column | None = None,
+    layout: Layout = by_categories,
     exclude_self: bool = True,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
     """`id`, `match_id`, `rank` and `score` of each query's `k` best candidates, ties going to the lower id.
 
-    An undefined score never matches. `layout` is a sort order from `vectors`, and affects only the speed.
+    An undefined score never matches. With `exclude_self`, neither does a candidate with the id of the query.
     """
     goal = BestMatches(metric, k + exclude_self)
-    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
-        return _ranked(_best_lists(broadcast_queries(goal, block, candidates, sizes), goal.k), k, exclude_self)
-    if (block := short_block(candidates, sizes.broadcast_rows)) is not None:
-        return _ranked(_best_lists(broadcast_candidates(goal, queries, block, sizes), goal.k), k, exclude_self)
+    if (query_rows := queries.count()) <= sizes.broadcast_rows:
+        found = broadcast_queries(goal, collect_block(queries), candidates, sizes)
+        return _ranked(_best_lists(found, goal.k), k, exclude_self)
+    if (candidate_rows := candidates.count()) <= sizes.broadcast_rows:
+        found = broadcast_candidates(goal, queries, collect_block(candidates), sizes)
+        return _ranked(_best_lists(found, goal.k), k, exclude_self)
     if metric.favours_outliers:
         goal = replace(goal, favourites=_favourites(goal, queries, candidates, sizes))
     distinct = distinct_vectors(queries)
-    # Identical candidates tie, so only the first few ids among them can ever be picked.
-    first_copies = top_per_group(candidates, VECTOR, ["id"], goal.k)
-    found = route(goal, distinct, first_copies, by_categories() if layout is None else layout, sizes)
+    found = route(goal, distinct, _first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
     lists = _best_lists(found, goal.k).withColumnRenamed("id", "delegate")
     return _ranked(delegates_of(queries, distinct).join(lists, "delegate"), k, exclude_self)
 
@@ -62,13 +56,19 @@ def any_match(
 ) -> DataFrame:
     """`scope` and `id` of the queries that score strictly above `above` with some candidate of their scope."""
     goal = AnyMatch(metric, above)
-    if (block := short_block(candidates, sizes.broadcast_rows)) is not None:
-        return broadcast_candidates(goal, queries, block, sizes)
-    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
-        return broadcast_queries(goal, block, candidates, sizes).distinct()
+    if (candidate_rows := candidates.count()) <= sizes.broadcast_rows:
+        return broadcast_candidates(goal, queries, collect_block(candidates), sizes)
+    if (query_rows := queries.count()) <= sizes.broadcast_rows:
+        return broadcast_queries(goal, collect_block(queries), candidates, sizes).distinct()
     distinct = distinct_vectors(queries)
-    found = route(goal, distinct, distinct_vectors(candidates), by_categories(), sizes).toDF("scope", "delegate")
-    return delegates_of(queries, distinct).join(found, ["scope", "delegate"], "left_semi").select("scope", "id")
+    found = route(goal, distinct, distinct_vectors(candidates), query_rows + candidate_rows, by_categories, sizes)
+    matched = found.toDF("scope", "delegate")
+    return delegates_of(queries, distinct).join(matched, matched.columns, "left_semi").select("scope", "id")
+
+
+def _first_copies(candidates: DataFrame, copies: int) -> DataFrame:
+    """Identical candidates tie, so only the lowest few ids among them can be picked. The hash speeds up the sort."""
+    return top_per_group(candidates.withColumn("hash", F.xxhash64(*VECTOR)), ["hash", *VECTOR], ["id"], copies)
 
 
 def _favourites(goal: BestMatches, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> Page | None:

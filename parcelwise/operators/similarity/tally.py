@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.operators.similarity.blocks import Block
+from parcelwise.operators.similarity.layouts import by_categories
 from parcelwise.operators.similarity.metrics import Contrast, Correlation, Profile, Zones
 from parcelwise.operators.similarity.pages import Page, tiles
 from parcelwise.operators.similarity.routing import Sizes, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import by_categories, delegates_of, distinct_vectors, short_block
+from parcelwise.operators.similarity.vectors import collect_block, delegates_of, distinct_vectors
 
 TOTALS = ("defined", "below", "total")
 
@@ -32,10 +33,10 @@ def tally_correlations(
     """
     errand = _Tally(_SummedCorrelation(indicators), threshold)
     sums = [F.sum(name).alias(name) for name in TOTALS]
-    if (block := short_block(queries, sizes.broadcast_rows)) is not None:
-        return broadcast_queries(errand, block, candidates, sizes).groupBy("id").agg(*sums)
+    if (query_rows := queries.count()) <= sizes.broadcast_rows:
+        return broadcast_queries(errand, collect_block(queries), candidates, sizes).groupBy("id").agg(*sums)
     distinct = distinct_vectors(queries)
-    found = route(errand, distinct, distinct_vectors(candidates), by_categories(), sizes)
+    found = route(errand, distinct, distinct_vectors(candidates), query_rows + candidates.count(), by_categories, sizes)
     totals = found.groupBy(F.col("id").alias("delegate")).agg(*sums)
     return delegates_of(queries, distinct).join(totals, "delegate").select("id", *TOTALS)
 

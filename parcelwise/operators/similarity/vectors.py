@@ -1,4 +1,4 @@
-"""Vector tables, and the sort orders that put like vectors next to each other."""
+"""Vector tables: the form in which a search takes its queries and its candidates."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
+from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.similarity.blocks import NO_CODE, Block
+from parcelwise.workspace import materialise
 
 COLUMNS = Block._fields
 VECTOR = ("scope", "dense", "codes")
@@ -44,6 +46,11 @@ def vector_table(
     )
 
 
+def stored(vectors: DataFrame) -> DataFrame:
+    """Store a vector table in enough pieces that a search which only reads through it keeps every core busy."""
+    return materialise(vectors.repartition(task_count(vectors.sparkSession), "id"))
+
+
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
     """One row for each set of identical vectors, under the lowest of their ids."""
     return vectors.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
@@ -54,47 +61,11 @@ def delegates_of(vectors: DataFrame, distinct: DataFrame) -> DataFrame:
     return vectors.join(distinct.withColumnRenamed("id", "delegate"), list(VECTOR)).select("scope", "id", "delegate")
 
 
-def short_block(vectors: DataFrame, max_rows: int) -> Block | None:
-    """The whole vector table as one block to broadcast, or None if it has more than `max_rows` rows."""
-    return collect_block(vectors) if vectors.count() <= max_rows else None
-
-
 def collect_block(bounded: DataFrame) -> Block:
+    """A vector table whose length has been checked or limited, as one block to broadcast."""
     table = bounded.select(*COLUMNS).toArrow()
     return Block.from_arrow(pa.record_batch({name: table[name].combine_chunks() for name in COLUMNS})).grouped()
 
 
 def _array(elements: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")
-
-
-def _bits(test: str) -> str:
-    return f"aggregate(dense, 0L, (bits, x) -> shiftleft(bits, 1) | int({test}))"
-
-
-_GAPS = f"array(bigint(size(filter(dense, x -> isnan(x)))), {_bits('isnan(x)')})"
-
-# Z-order: the leading bit of every number, then the second bit of every number, and so on.
-_CELL = "int(greatest(least(x, 0.999), 0) * 256)"
-_Z_ORDER = f"transform(sequence(7, 0), place -> {_bits(f'getbit({_CELL}, place)')})"
-
-
-def by_categories() -> Column:
-    """For nearest matches: by what is missing, by each category in turn, then by numbers scaled to [0, 1]."""
-    return F.expr(f"concat({_GAPS}, codes, {_Z_ORDER})")
-
-
-def by_numbers() -> Column:
-    """For contrasts, where the best matches share no category and only the numbers tell them apart."""
-    return F.expr(f"concat({_GAPS}, {_Z_ORDER})")
-
-
-def by_leading_features(count: int = 8) -> Column:
-    """For sparse counts, where direction matters and size does not: by which features are the largest."""
-    falling = "sort_array(transform(dense, (x, position) -> struct(-x AS value, bigint(position) AS position)))"
-    return F.expr(f"slice({falling}.position, 1, {count})")
-
-
-def by_length() -> Column:
-    """For inner products, which short vectors cannot win."""
-    return F.expr("aggregate(dense, 0D, (squares, x) -> squares + x * x)")

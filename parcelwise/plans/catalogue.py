@@ -11,6 +11,7 @@ from parcelwise.plans.features import deals
 from parcelwise.plans.features.properties import NUMBERS, is_usable, market_code, scaled_properties
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 FALLBACK_LENGTH = 2
@@ -29,6 +30,10 @@ def catalogue_of(tables: Tables) -> DataFrame:
     return link_counts(tables).where(F.col("matched_links") > 0).join(usable, "id_props")
 
 
+def stored_catalogue(tables: Tables) -> DataFrame:
+    return materialise(catalogue_of(tables))
+
+
 def by_popularity() -> list[Column]:
     return [F.desc("freq"), F.asc("id_props")]
 
@@ -45,7 +50,7 @@ def property_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the deal links of every property, and mark the catalogue and the two offered as the fallback."""
     tables = Tables(spark, data_dir)
-    catalogue = materialise(catalogue_of(tables))
+    catalogue = stored_catalogue(tables)
     counts = deals.read_links(tables).groupBy("id_props").agg(F.count("*").alias("freq"))
     marked = flag_members(counts, catalogue.select("id_props"), "in_catalogue")
     return flag_members(marked, most_popular(catalogue).select("id_props"), "is_fallback")
@@ -69,16 +74,20 @@ def top_popular_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one table with the attribute features and the deal features of every catalogue property."""
     tables = Tables(spark, data_dir)
+    attributes, profile, catalogue = side_by_side(
+        spark,
+        lambda: scaled_properties(tables.read("properties")),
+        lambda: deals.scaled_profile(tables),
+        lambda: stored_catalogue(tables),
+    )
     columns = dict(zip(deals.ALWAYS_PRESENT, ("deal_links", "deal_bid", "deal_updates")))
     history = (
-        deals.scaled_profile(tables)
-        .where(F.col("feature").isin(*columns))
+        profile.where(F.col("feature").isin(*columns))
         .groupBy("id_props")
         .agg(*(F.max(F.when(F.col("feature") == name, F.col("value"))).alias(to) for name, to in columns.items()))
     )
     table = (
-        scaled_properties(tables.read("properties"))
-        .join(catalogue_of(tables), "id_props")
+        attributes.join(catalogue, "id_props")
         .join(history, "id_props")
         .select("id_props", "market", "freq", *NUMBERS, *columns.values())
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from parcelwise.operators.similarity.vectors import vector_table
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import ACCOUNT_COUNTS, ACCOUNT_FLAGS, SERVICE_ROLES
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import stage
 
 # Derived from the raw counts, before those are transformed.
 DIFFERENCES = {
@@ -72,11 +71,11 @@ class AccountFit:
         vocabulary = outputs.write_table("account_vocabulary", self.vocabulary)
         return AccountFit(vocabulary, outputs.write_table("account_bounds", self.bounds))
 
-    @cached_property
+    @stage
     def indicators(self) -> list[str]:
         return sorted(entry.feature for entry in encoding.collect_vocabulary(self.vocabulary))
 
-    @cached_property
+    @stage
     def _bounds(self) -> dict[str, scaling.Bounds]:
         return scaling.collect_bounds(self.bounds)
 

@@ -16,6 +16,7 @@ from parcelwise.plans.features.accounts import AccountFit
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import PROPERTY_MEASURES
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 
@@ -37,11 +38,16 @@ def scaling_bounds(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fit and store the minimum and maximum of every scaled feature, by the job that scales it."""
     tables = Tables(spark, data_dir)
     deal_rows = tables.read("opportunities")
+    unscaled_properties, deal_bounds = side_by_side(
+        spark,
+        lambda: properties.unscaled_properties(tables.read("properties")),
+        lambda: _deal_bounds(deals.read_links(tables), deal_rows),
+    )
     by_job = {
         "account_features": AccountFit.of(tables.read("accounts")).bounds,
         "opportunity_features": bounds_table(opportunities.unscaled_deals(deal_rows), opportunities.SCALED),
-        "property_features": bounds_table(properties.unscaled_properties(tables.read("properties")), PROPERTY_MEASURES),
-        "deal_features": _deal_bounds(deals.read_links(tables), deal_rows),
+        "property_features": bounds_table(unscaled_properties, PROPERTY_MEASURES),
+        "deal_features": deal_bounds,
     }
     labelled = (bounds.select(F.lit(job).alias("job"), "*") for job, bounds in by_job.items())
     return Outputs(spark, output_dir).write_table("scaling_bounds", reduce(DataFrame.unionByName, labelled))

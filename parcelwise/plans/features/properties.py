@@ -76,10 +76,8 @@ def fill_from_donor_type(frame: DataFrame) -> DataFrame:
 
 
 def imputed_properties(properties: DataFrame) -> DataFrame:
-    usable = usable_properties(properties)
-    return fill_from_donor_type(
-        materialise(imputation.impute_hierarchical(usable, PROPERTY_MEASURES, [FINE_GROUP, COARSE_GROUP]))
-    )
+    usable = materialise(usable_properties(properties))
+    return fill_from_donor_type(imputation.impute_hierarchical(usable, PROPERTY_MEASURES, [FINE_GROUP, COARSE_GROUP]))
 
 
 def unscaled_properties(properties: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import number_rows, top_per_group
+from parcelwise.operators.similarity.layouts import by_length
 from parcelwise.operators.similarity.metrics import DotProduct
 from parcelwise.operators.similarity.search import best_matches
-from parcelwise.operators.similarity.vectors import by_length, vector_table
+from parcelwise.operators.similarity.vectors import vector_table
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
 from parcelwise.plans.recommend.recommender import PAIR, Book
 from parcelwise.plans.recommend.settings import Settings
@@ -62,7 +63,7 @@ def best_not_held(accounts: DataFrame, properties: DataFrame, held: DataFrame, l
     """
     done, wanted = [], length * WIDENING
     while not done or not accounts.isEmpty():
-        matches = best_matches(accounts, properties, DotProduct(), wanted, by_length(), exclude_self=False)
+        matches = best_matches(accounts, properties, DotProduct(), wanted, by_length, exclude_self=False)
         eligible = matches.toDF(*PAIR, "rank", "score").join(held, PAIR, "left_anti")
         best = materialise(top_per_group(eligible, ["id_accs"], ["rank"], length))
         if wanted >= properties.count():

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
 from parcelwise.operators.inheritance import Rule, pass_down
 from parcelwise.operators.joins import flag_members
-from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.tally import tally_correlations
+from parcelwise.operators.similarity.vectors import stored
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
 
 NEIGHBOURS = 10
@@ -29,20 +28,21 @@ class AccountSpace:
     """The vectors of all accounts, and the questions that can be asked of them."""
 
     def __init__(self, tables: Tables):
+        self._spark = tables.spark
         self.accounts = tables.read("accounts", ["id_accs", *RAW_COLUMNS])
 
-    @cached_property
+    @stage
     def fit(self) -> AccountFit:
         return AccountFit.of(self.accounts)
 
-    @cached_property
+    @stage
     def indicators(self) -> int:
         return self.fit.vocabulary.count()
 
-    @cached_property
+    @stage
     def vectors(self) -> DataFrame:
-        vectors = account_vectors(self.fit.scale(self.accounts))
-        return materialise(vectors.repartition(task_count(vectors.sparkSession), "id"))
+        scaled, _ = side_by_side(self._spark, lambda: self.fit.scale(self.accounts), lambda: self.indicators)
+        return stored(account_vectors(scaled))
 
     def vectors_of(self, listed: DataFrame) -> DataFrame:
         """The vectors of the accounts that occur in `listed.id_accs`."""
@@ -84,14 +84,18 @@ def account_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     space = AccountSpace(tables)
     targets = space.vectors_of(tables.read("targets"))
-    tallies = tally_correlations(targets, space.vectors, space.indicators, THRESHOLD)
-    highest = space.neighbours(targets, 1).select("id_accs", F.col("similarity").alias("max_similarity"))
+    tallies, lowest, highest = side_by_side(
+        spark,
+        lambda: tally_correlations(targets, space.vectors, space.indicators, THRESHOLD),
+        lambda: space.lowest_similarity(targets, space.vectors),
+        lambda: space.neighbours(targets, 1).select("id_accs", F.col("similarity").alias("max_similarity")),
+    )
     # A tally includes the target itself, at similarity 1.
     compared = F.coalesce(F.col("defined") - 1, F.lit(0))
     return (
         targets.join(tallies, "id", "left")
         .withColumnRenamed("id", "id_accs")
-        .join(space.lowest_similarity(targets, space.vectors), "id_accs", "left")
+        .join(lowest, "id_accs", "left")
         .join(highest, "id_accs", "left")
         .select(
             "id_accs",

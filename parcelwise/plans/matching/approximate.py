@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.operators.similarity.metrics import RoughCorrelation
 from parcelwise.operators.similarity.search import best_matches
-from parcelwise.plans.catalogue import catalogue_of
+from parcelwise.plans.catalogue import stored_catalogue
 from parcelwise.plans.matching.accounts import NEIGHBOURS, AccountSpace
 from parcelwise.plans.matching.properties import MATCHES, PropertySpace
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 
 # A match may be this many times as far from a perfect score as the true one. Nearly all turn out to be the true one.
 STRETCH = 1.8
@@ -25,7 +26,7 @@ def approx_account_neighbours(spark: SparkSession, data_dir: str, stretch: float
 def approx_similar_properties(spark: SparkSession, data_dir: str, stretch: float = STRETCH) -> DataFrame:
     """Find nearly the three most similar properties within the whole catalogue. The similarities shown are exact."""
     tables = Tables(spark, data_dir)
-    space = PropertySpace(tables)
-    vectors = space.vectors_of(catalogue_of(tables))
+    space, catalogue = side_by_side(spark, lambda: PropertySpace(tables), lambda: stored_catalogue(tables))
+    vectors = space.vectors_of(catalogue)
     matches = best_matches(vectors, vectors, RoughCorrelation(space.indicators, stretch), MATCHES)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
 from parcelwise.operators.encoding import collect_vocabulary, fit_vocabulary
-from parcelwise.operators.partitioning import task_count
+from parcelwise.operators.similarity.layouts import by_leading_features, by_numbers
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.search import best_matches
-from parcelwise.operators.similarity.vectors import by_leading_features, by_numbers, vector_table
-from parcelwise.plans.catalogue import catalogue_of
+from parcelwise.operators.similarity.vectors import stored, vector_table
+from parcelwise.plans.catalogue import stored_catalogue
 from parcelwise.plans.features import deals
-from parcelwise.plans.features.properties import CATEGORIES, NUMBERS, scaled_properties
+from parcelwise.plans.features.properties import CATEGORIES, NUMBERS, scaled_properties, usable_properties
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 MATCHES = 3
@@ -30,23 +29,24 @@ class PropertySpace:
     """
 
     def __init__(self, tables: Tables):
-        self._scaled = scaled_properties(tables.read("properties"))
-
-    @cached_property
-    def indicators(self) -> int:
-        return fit_vocabulary(self._scaled, CATEGORIES).count()
+        properties = tables.read("properties")
+        self._scaled, self.indicators = side_by_side(
+            tables.spark,
+            lambda: scaled_properties(properties),
+            lambda: fit_vocabulary(usable_properties(properties), CATEGORIES).count(),
+        )
 
     def vectors_of(self, listed: DataFrame) -> DataFrame:
         """The vectors of the properties that occur in `listed.id_props`."""
         chosen = self._scaled.join(listed.select("id_props"), "id_props", "left_semi")
-        return _stored(vector_table(chosen, "id_props", NUMBERS, CATEGORIES))
+        return stored(vector_table(chosen, "id_props", NUMBERS, CATEGORIES))
 
     def most_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
         matches = best_matches(vectors, among, Correlation(self.indicators), count)
         return matches.toDF("id_props", "similar_id", "rank", "similarity")
 
     def least_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
-        matches = best_matches(vectors, among, Contrast(self.indicators), count, by_numbers())
+        matches = best_matches(vectors, among, Contrast(self.indicators), count, by_numbers)
         return matches.withColumn("score", 0.0 - F.col("score")).toDF("id_props", "other_id", "rank", "similarity")
 
     def closest(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
@@ -54,19 +54,16 @@ class PropertySpace:
         return matches.withColumn("score", 0.0 - F.col("score")).toDF("id_props", "similar_id", "rank", "distance")
 
 
-def _stored(vectors: DataFrame) -> DataFrame:
-    return materialise(vectors.repartition(task_count(vectors.sparkSession), "id"))
-
-
 def similar_properties_by_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every catalogue property, find the three with the most similar deal history."""
     tables = Tables(spark, data_dir)
-    features = deals.scaled_profile(tables)
+    features, catalogue = side_by_side(spark, lambda: deals.scaled_profile(tables), lambda: stored_catalogue(tables))
     names = sorted(row.feature for row in collect_vocabulary(features.select("feature").distinct()))
-    listed = deals.feature_maps(features.join(catalogue_of(tables), "id_props", "left_semi"))
-    dense = F.array(*(F.coalesce(F.col("features")[name], F.lit(0.0)) for name in names))
-    vectors = _stored(vector_table(listed, "id_props", dense))
-    matches = best_matches(vectors, vectors, Correlation(), MATCHES, by_leading_features())
+    columns = {f"feature_{position}": name for position, name in enumerate(names)}
+    values = (F.max(F.when(F.col("feature") == name, F.col("value"))).alias(column) for column, name in columns.items())
+    wide = features.join(catalogue, "id_props", "left_semi").groupBy("id_props").agg(F.count("*"), *values)
+    vectors = stored(vector_table(wide.fillna(0.0), "id_props", list(columns)))
+    matches = best_matches(vectors, vectors, Correlation(), MATCHES, by_leading_features)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")
 
 

@@ -12,6 +12,7 @@ from parcelwise.plans.recommend.recommender import PAIR, Book, by_score
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 # A hub holds more properties than this and is also the neighbour of more accounts than this. Offering each of its
@@ -24,8 +25,12 @@ SUGGESTION_TABLE = "all_suggestions"
 def suggestions_for_everyone(book: Book, settings: Settings = Settings(), hub_size: int = HUB_SIZE) -> DataFrame:
     """`id_accs`, `id_prop`, `rank`, `score` and `holders`. All holdings count; there is no veto or inheritance."""
     space = book.accounts
-    links = materialise(space.neighbours(space.vectors, settings.neighbours).select("id_accs", "neighbour_id"))
-    weights = book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", settings.weight())
+    links, holdings = side_by_side(
+        book.tables.spark,
+        lambda: materialise(space.neighbours(space.vectors, settings.neighbours).select("id_accs", "neighbour_id")),
+        lambda: book.holdings,
+    )
+    weights = holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", settings.weight())
     hubs = _frequent(weights, hub_size).join(_frequent(links, hub_size), "neighbour_id")
     to_hubs = materialise(links.join(hubs, "neighbour_id"))
 
@@ -36,7 +41,7 @@ def suggestions_for_everyone(book: Book, settings: Settings = Settings(), hub_si
     shortlist = materialise(top_per_group(_scored(totals), ["id_accs"], by_score(), settings.list_length))
 
     unserved = space.accounts.select("id_accs").join(shortlist, "id_accs", "left_anti")
-    popular = book.offer_popular(unserved, settings.fallback_length).join(book.holdings, PAIR, "left_anti")
+    popular = book.offer_popular(unserved, settings.fallback_length).join(holdings, PAIR, "left_anti")
     fallback = top_per_group(popular, ["id_accs"], ["rank"], settings.fallback_length)
     both = shortlist.unionByName(fallback, allowMissingColumns=True)
     return as_published(both).select(*SUGGESTION, "rank", "score", "holders")

@@ -7,7 +7,8 @@ Each stage is built on first use, and those that several others read are compute
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.inheritance import Rule, pass_down
 from parcelwise.operators.ranking import top_per_group
-from parcelwise.plans.catalogue import catalogue_of, most_popular
+from parcelwise.plans.catalogue import most_popular, stored_catalogue
 from parcelwise.plans.matching.accounts import AccountSpace
 from parcelwise.plans.matching.properties import PropertySpace
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
 
 TARGET = ["batch", "id_accs"]
@@ -44,19 +46,19 @@ class Book:
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    @cached_property
+    @stage
     def accounts(self) -> AccountSpace:
         return AccountSpace(self.tables)
 
-    @cached_property
+    @stage
     def properties(self) -> PropertySpace:
         return PropertySpace(self.tables)
 
-    @cached_property
+    @stage
     def catalogue(self) -> DataFrame:
-        return materialise(catalogue_of(self.tables))
+        return stored_catalogue(self.tables)
 
-    @cached_property
+    @stage
     def holdings(self) -> DataFrame:
         """`id_accs`, `id_props` and the number of purchases, `holdings`, of every known account in the catalogue."""
         return materialise(self.count_holdings(self.tables.read("account_properties", PAIR)))
@@ -97,7 +99,12 @@ class Recommender:
     def for_targets(cls, tables: Tables, settings: Settings = Settings()) -> Recommender:
         return cls(Book(tables), tables.read("targets"), settings)
 
-    @cached_property
+    def prepare(self, *stages: str) -> Recommender:
+        """Build the named stages, such as `neighbours` or `book.holdings`, side by side."""
+        side_by_side(self.book.tables.spark, *(partial(attrgetter(name), self) for name in stages))
+        return self
+
+    @stage
     def targets(self) -> DataFrame:
         """The known accounts among the requests, once per batch. `seat` numbers them in order of inheritance."""
         known = self._requests.select(*TARGET).distinct().join(self.book.accounts.accounts.select("id_accs"), "id_accs")
@@ -105,30 +112,33 @@ class Recommender:
             return materialise(known.withColumn("seat", F.col("id_accs")))
         return materialise(known.orderBy(*TARGET).withColumn("seat", F.monotonically_increasing_id()))
 
-    @cached_property
+    @stage
     def target_vectors(self) -> DataFrame:
         return self.book.accounts.vectors_of(self._requests)
 
-    @cached_property
+    @stage
     def neighbours(self) -> DataFrame:
         """Each target's neighbours. `neighbour_seat` is null unless the neighbour is a target of the same batch."""
+        self.prepare("targets", "target_vectors")
         nearest = self.book.accounts.neighbours(self.target_vectors, self.settings.neighbours)
         seats = self.targets.withColumnsRenamed({"id_accs": "neighbour_id", "seat": "neighbour_seat"})
         return materialise(self.targets.join(nearest, "id_accs").join(seats, ["batch", "neighbour_id"], "left"))
 
-    @cached_property
+    @stage
     def weights(self) -> DataFrame:
         """The holdings, with their `weight`, of the accounts that are not targets."""
+        self.prepare("book.holdings", "targets")
         return self.book.holdings.join(self.targets, "id_accs", "left_anti").select("*", self.settings.weight())
 
-    @cached_property
+    @stage
     def withheld(self) -> DataFrame:
         """The pairs that the targets hold themselves. No stage sees them, so they can test the suggestions."""
         return self.book.holdings.join(self.targets, "id_accs", "left_semi").select(*PAIR)
 
-    @cached_property
+    @stage
     def vetoed(self) -> DataFrame:
         """`batch` and `id_props` of what the global veto removes: anything held by an account unlike some target."""
+        self.prepare("book.holdings", "target_vectors")
         space = self.book.accounts
         everyone, targets = space.vectors, self.target_vectors
         if self._batches > 1:
@@ -138,27 +148,28 @@ class Recommender:
         held = unlike.join(self.targets, TARGET, "left_anti").join(self.book.holdings, "id_accs")
         return materialise(held.select("batch", "id_props").distinct())
 
-    @cached_property
+    @stage
     def surviving_catalogue(self) -> DataFrame:
         """What the global veto of a single run leaves of the catalogue."""
         if self.settings.veto != "global":
             return self.book.catalogue
         return self.book.catalogue.join(self.vetoed, "id_props", "left_anti")
 
-    @cached_property
+    @stage
     def neighbour_holdings(self) -> DataFrame:
         """Per batch: the `weight` of each property that a neighbour holds and the global veto leaves."""
+        self.prepare("neighbours", "vetoed" if self.settings.veto == "global" else "book.holdings")
         holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select("batch", "neighbour_id").distinct()
         weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
         held = weights.join(holders, "neighbour_id")
         return held.join(self.vetoed, ["batch", "id_props"], "left_anti") if self.settings.veto == "global" else held
 
-    @cached_property
+    @stage
     def offers(self) -> DataFrame:
         """Each row of `neighbours` with each of that neighbour's `neighbour_holdings`."""
         return self._offers(self.neighbour_holdings)
 
-    @cached_property
+    @stage
     def neighbour_scores(self) -> DataFrame:
         """Per target and property: how many neighbours hold it, and the rounded mean of their weights."""
         totals = self.offers.groupBy(*TARGET, "id_props").agg(
@@ -166,7 +177,7 @@ class Recommender:
         )
         return _scored(totals)
 
-    @cached_property
+    @stage
     def candidates(self) -> DataFrame:
         """All that a target could be offered: `neighbour_scores` after any inheritance and per-target veto."""
         scores = self.neighbour_scores
@@ -203,9 +214,11 @@ class Recommender:
             popular.withColumn("source", F.lit("popular")), allowMissingColumns=True
         )
 
-    @cached_property
+    @stage
     def suggestions(self) -> DataFrame:
         """The result: target, `id_props`, `rank` and `source`; in score order also `score` and `holders`."""
+        if self.settings.similar_per_suggestion:
+            self.prepare("neighbour_holdings", "book.properties")
         suggestions = self.with_fallback(self.shortlist(self.settings.order, self.settings.list_length))
         return self._widened(suggestions) if self.settings.similar_per_suggestion else suggestions
 
@@ -224,11 +237,12 @@ class Recommender:
         """Compare the targets offered a property with its holders, each property being a scope of its own."""
         space, scores = self.book.accounts, materialise(scores)
         holders = self.weights.join(scores, "id_props", "left_semi")
-        blocked = space.unlike_any(
-            materialise(_in_scope(self.target_vectors, scores, "id_props")),
-            materialise(_in_scope(space.vectors, holders, "id_props")),
-            self.settings.threshold,
+        offered, holding = side_by_side(
+            scores.sparkSession,
+            lambda: materialise(_in_scope(self.target_vectors, scores, "id_props")),
+            lambda: materialise(_in_scope(space.vectors, holders, "id_props")),
         )
+        blocked = space.unlike_any(offered, holding, self.settings.threshold)
         return scores.join(blocked.toDF("id_props", "id_accs"), PAIR, "left_anti")
 
     def _widened(self, suggestions: DataFrame) -> DataFrame:

@@ -84,5 +84,5 @@ def nearest_properties_by_distance(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _surviving_vectors(spark: SparkSession, data_dir: str) -> tuple[PropertySpace, DataFrame]:
-    run = default_run(spark, data_dir)
+    run = default_run(spark, data_dir).prepare("surviving_catalogue", "book.properties")
     return run.book.properties, run.book.properties.vectors_of(run.surviving_catalogue)

@@ -13,6 +13,7 @@ from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.upkeep.accounts import merged_accounts
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 
@@ -41,10 +42,11 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     old_book, new_book = Book(tables), Book(tables.replacing(accounts=materialise(merged_accounts(tables))))
     new_book.catalogue = old_book.catalogue
-    old, new = (
-        materialise(as_published(Recommender(book, tables.read("targets")).suggestions).select(*SUGGESTION))
-        for book in (old_book, new_book)
-    )
+
+    def suggestions(book: Book) -> DataFrame:
+        return materialise(as_published(Recommender(book, tables.read("targets")).suggestions).select(*SUGGESTION))
+
+    old, new = side_by_side(spark, lambda: suggestions(old_book), lambda: suggestions(new_book))
     both = old.withColumn("was", F.lit(True)).join(new.withColumn("is", F.lit(True)), SUGGESTION, "full")
     action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "withdrawn").otherwise("kept")
     actions = both.select(*SUGGESTION, action.alias("action"))
@@ -56,7 +58,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
 
 def recommend_from_own_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each target the catalogue properties most like those it already holds."""
-    run = Recommender.for_targets(Tables(spark, data_dir))
+    run = Recommender.for_targets(Tables(spark, data_dir)).prepare("withheld", "book.properties")
     space, seeds = run.book.properties, materialise(run.withheld)
     matches = space.most_similar(space.vectors_of(seeds), space.vectors_of(run.book.catalogue))
     candidates = (

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwise.functions.names import quoted
 from parcelwise.sources.csv_files import read_csv
 from parcelwise.sources.errors import InputError, require_columns
 from parcelwise.sources.schemas import SCHEMAS, TEXT
@@ -29,11 +29,11 @@ class Tables:
         """The named columns of a table, or all declared ones. Raises `InputError` if any of them is absent."""
         declared = SCHEMAS[name]
         schema = T.StructType([declared[column] for column in columns or declared.names])
-        if name in self._frames:
-            return _conform(self._frames[name], name, schema)
         parquet, csv = f"{self.location}/{name}.parquet", f"{self.location}/{name}.csv"
-        if Folder(self.spark, parquet).exists():
-            return _conform(self.spark.read.parquet(parquet), parquet, schema)
+        if name not in self._frames and Folder(self.spark, parquet).exists():
+            self._frames[name] = self.spark.read.parquet(parquet)
+        if name in self._frames:
+            return _conform(self._frames[name], parquet, schema)
         if Folder(self.spark, csv).exists():
             return read_csv(self.spark, csv, schema, multi_line=any(field.dataType == TEXT for field in declared))
         raise InputError(f"The input {name} is missing: found neither {parquet} nor {csv}")
@@ -48,11 +48,6 @@ class Tables:
 
 
 def _conform(frame: DataFrame, origin: str, schema: T.StructType) -> DataFrame:
-    stored = {field.name: field.dataType for field in frame.schema}
-    require_columns(origin, stored, schema.names)
-    return frame.select(
-        *(
-            field.name if stored[field.name] == field.dataType else F.col(field.name).cast(field.dataType)
-            for field in schema
-        )
-    )
+    require_columns(origin, frame.columns, schema.names)
+    columns = (f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
+    return frame.selectExpr(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from parcelwise.operators.ranking import latest_per_key
 from parcelwise.sources.outputs import Outputs
-from parcelwise.workspace import new_folder
+from parcelwise.workspace import materialise
 
 FILES_PER_BATCH = 1000
 BATCHES_PER_SNAPSHOT = 32
@@ -24,9 +24,7 @@ def drain(stream: DataFrame, outputs: Outputs, name: str, write_batch: Callable[
     """
 
     def store_and_write(rows: DataFrame, batch: int) -> None:
-        folder = new_folder(outputs.spark)
-        rows.write.parquet(folder)
-        write_batch(outputs.spark.read.schema(rows.schema).parquet(folder), batch)
+        write_batch(materialise(rows, outputs.spark), batch)
 
     query = (
         stream.writeStream.outputMode("update")

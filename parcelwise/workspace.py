@@ -26,7 +26,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into the shared folder, which cuts its lineage, and read it back in `spark`.
+
+    It is stored as Parquet rather than checkpointed: later steps then read only the columns they need, and Spark
+    knows its true size, so it joins by broadcast exactly when it proves small.
+    """
+    spark = spark or frame.sparkSession
+    folder = new_folder(spark)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
