@@ -86,7 +86,8 @@ def route(
     errand: Errand, queries: DataFrame, candidates: DataFrame, rows: int, layout: Layout, sizes: Sizes
 ) -> DataFrame:
     """The errand's answers for two tables of any length, which have up to `rows` rows between them."""
-    in_order = _sorted_together(queries, candidates, layout, task_count(queries.sparkSession, rows))
+    tasks = task_count(queries.sparkSession, rows)
+    in_order = _sorted_together(queries, candidates, layout, tasks)
     runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
     runs = materialise(runs.withColumn("node", F.monotonically_increasing_id()))
     at_home = runs.select(F.inline("answers"))
@@ -99,6 +100,8 @@ def route(
     root = _Branch.of([row.node for row in top], [row.summary for row in top])
 
     travellers = runs.where(F.col("queries").isNotNull()).select(F.col("node").alias("home"), "queries", "floors")
+    # An id holds a run's partition and its place in it. Their sum deals neighbouring runs out to different tasks.
+    travellers = travellers.repartitionById(tasks, F.expr("int(shiftright(home, 33) + home % shiftleft(1L, 33))"))
     visits = travellers.mapInArrow(partial(_descend, errand, root), from_arrow_schema(_VISIT))
     for branches in reversed(levels[1:]):
         arrived = visits.join(branches.select("node", "content").hint("merge"), "node", "left")

@@ -24,6 +24,7 @@ from parcelwise.plans.recommend.recommender import PAIR, Book
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 TRAINING_ENDS = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -33,8 +34,9 @@ ITERATIONS = 8
 REGULARISATION = 1.0
 SEED = 1
 
-# How many times more matches than suggestions are looked up at first, and again for accounts left short.
-WIDENING = 8
+# Matches looked up per suggestion at first, and how many times more each further try takes for accounts left short.
+FIRST_MATCHES = 2
+WIDENING = 16
 
 
 def factor_recommendations(
@@ -61,7 +63,7 @@ def best_not_held(accounts: DataFrame, properties: DataFrame, held: DataFrame, l
 
     An account is done once enough of its matches are not held, or it has run out of properties to match.
     """
-    done, wanted = [], length * WIDENING
+    done, wanted = [], length * FIRST_MATCHES
     while not done or not accounts.isEmpty():
         matches = best_matches(accounts, properties, DotProduct(), wanted, by_length, exclude_self=False)
         eligible = matches.toDF(*PAIR, "rank", "score").join(held, PAIR, "left_anti")
@@ -77,8 +79,11 @@ def best_not_held(accounts: DataFrame, properties: DataFrame, held: DataFrame, l
 
 def _learn_factors(held: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """ALS takes 32-bit ids, so accounts and properties are numbered for it and get their own ids back after."""
-    users = materialise(number_rows(held.select("id_accs").distinct(), [], ["id_accs"], "user"))
-    items = materialise(number_rows(held.select("id_props").distinct(), [], ["id_props"], "item"))
+    users, items = side_by_side(
+        held.sparkSession,
+        lambda: materialise(number_rows(held.select("id_accs").distinct(), [], ["id_accs"], "user")),
+        lambda: materialise(number_rows(held.select("id_props").distinct(), [], ["id_props"], "item")),
+    )
     blocks = task_count(held.sparkSession)
     als = ALS(
         rank=FACTORS,

@@ -26,6 +26,7 @@ from parcelwise.workspace import materialise
 
 TARGET = ["batch", "id_accs"]
 PAIR = ["id_accs", "id_props"]
+MAX_BATCHES = 64
 
 # A target hands on its rounded score as the weight of a single holder.
 MEAN_OF_OFFERS = Rule({"total": "sum", "holders": "sum"}, lambda lib, total, holders: (lib.rint(total / holders), 1))
@@ -90,6 +91,8 @@ class Recommender:
     def __init__(self, book: Book, requests: DataFrame, settings: Settings = Settings(), batches: int = 1):
         if batches > 1 and (settings.veto == "per_target" or settings.similar_per_suggestion):
             raise ValueError("The per-target veto and similar properties serve one batch at a time")
+        if batches > MAX_BATCHES:
+            raise ValueError(f"At most {MAX_BATCHES} batches can run together, not {batches}")
         self.book = book
         self.settings = settings
         self._batches = batches
@@ -137,7 +140,10 @@ class Recommender:
 
     @stage
     def vetoed(self) -> DataFrame:
-        """`batch` and `id_props` of what the global veto removes: anything held by an account unlike some target."""
+        """What the global veto removes: each `id_props` held by an account unlike some target of a batch.
+
+        `batches` has a bit for each batch that loses the property, so the holdings are read once for all of them.
+        """
         self.prepare("book.holdings", "target_vectors")
         space = self.book.accounts
         everyone, targets = space.vectors, self.target_vectors
@@ -145,8 +151,13 @@ class Recommender:
             everyone = everyone.withColumn("scope", F.explode(F.expr(f"sequence(0L, {self._batches - 1}L)")))
             targets = materialise(_in_scope(targets, self.targets, "batch"))
         unlike = space.unlike_any(everyone, targets, self.settings.threshold).toDF(*TARGET)
-        held = unlike.join(self.targets, TARGET, "left_anti").join(self.book.holdings, "id_accs")
-        return materialise(held.select("batch", "id_props").distinct())
+        vetoing = (
+            unlike.join(self.targets, TARGET, "left_anti")
+            .groupBy("id_accs")
+            .agg(F.expr("bit_or(shiftleft(1L, int(batch))) AS batches"))
+        )
+        held = self.book.holdings.join(vetoing, "id_accs")
+        return materialise(held.groupBy("id_props").agg(F.bit_or("batches").alias("batches")))
 
     @stage
     def surviving_catalogue(self) -> DataFrame:
@@ -162,7 +173,9 @@ class Recommender:
         holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select("batch", "neighbour_id").distinct()
         weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
         held = weights.join(holders, "neighbour_id")
-        return held.join(self.vetoed, ["batch", "id_props"], "left_anti") if self.settings.veto == "global" else held
+        if self.settings.veto != "global":
+            return held
+        return held.join(self.vetoed, "id_props", "left").where("NOT getbit(batches, int(batch)) <=> 1").drop("batches")
 
     @stage
     def offers(self) -> DataFrame:

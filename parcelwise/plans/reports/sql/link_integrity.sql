@@ -20,5 +20,10 @@ SELECT reference,
        count(uses.id) FILTER (parents.id IS NULL) AS orphan_keys,
        count(parents.id) FILTER (uses.id IS NULL) AS unused_keys,
        coalesce(max(n) FILTER (uses.id IS NOT NULL), 0) AS top_key_rows
-FROM uses FULL JOIN parents USING (reference, id)
+FROM uses
+FULL JOIN parents USING (reference, id)
+RIGHT JOIN unnest([
+    'account_properties.id_accs', 'targets.id_accs', 'account_properties.id_props', 'deal_properties.id_props',
+    'deal_properties.id_deals'
+]) checked(reference) USING (reference)
 GROUP BY reference

@@ -1,4 +1,4 @@
--- uses: account_numbers, filled_measures, transformed_measures
+-- uses: account_numbers, filled_measures, transformed_measures, scaled_feature_names
 WITH counts AS (
     SELECT feature, value::DOUBLE AS value
     FROM accounts UNPIVOT INCLUDE NULLS (value FOR feature IN (
@@ -13,6 +13,7 @@ WITH counts AS (
         UNION ALL SELECT 'after', feature, value FROM transformed_measures
         UNION ALL SELECT 'after', feature, value FROM account_numbers SEMI JOIN counts USING (feature)
         WHERE origin = 'exported'
+        UNION ALL SELECT unnest(['before', 'after']), feature, NULL FROM scaled_feature_names WHERE transformed
     )
 )
 SELECT feature, stage, count(value) AS value_count, avg(value) AS mean,

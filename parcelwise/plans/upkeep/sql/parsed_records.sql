@@ -1,6 +1,7 @@
 -- Each delivered record that is not a header, with its status and, if that is ok, its fields `f` as text.
 WITH records AS (
-    SELECT 'opportunities' AS kind, record_no, csv_text, (SELECT list(column_type) FROM (DESCRIBE opportunities)) AS types
+    SELECT 'opportunities' AS kind, record_no, csv_text,
+           (SELECT list(column_type) FROM (DESCRIBE opportunities)) AS types
     FROM opportunity_csv WHERE NOT starts_with(csv_text, 'id_deals,')
     UNION ALL
     SELECT 'properties', record_no, csv_text, (SELECT list(column_type) FROM (DESCRIBE properties))
@@ -17,12 +18,12 @@ WITH records AS (
     SELECT *, CASE
         WHEN len(raw) <> len(types) OR array_to_string(raw, ',') <> csv_text THEN 'malformed'
         WHEN texts[1] IS NULL OR NOT list_bool_and([
-            CASE types[i]
-                WHEN 'BIGINT' THEN text ~ '[+-]?\d+' AND (text IS NULL OR try_cast(text AS BIGINT) IS NOT NULL)
-                WHEN 'INTEGER' THEN text ~ '[+-]?\d+' AND (text IS NULL OR try_cast(text AS INTEGER) IS NOT NULL)
-                WHEN 'DOUBLE' THEN text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
-                    AND (text IS NULL OR isfinite(try_cast(text AS DOUBLE)) IS TRUE)
-                WHEN 'BOOLEAN' THEN lower(text) IN ('true', 'false')
+            CASE WHEN text IS NULL OR types[i] = 'VARCHAR' THEN true
+                WHEN types[i] = 'BOOLEAN' THEN lower(text) IN ('true', 'false')
+                WHEN types[i] = 'DOUBLE' THEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    AND isfinite(try_cast(text AS DOUBLE)) IS TRUE
+                ELSE regexp_full_match(text, '[+-]?\d+')
+                    AND if(types[i] = 'BIGINT', try_cast(text AS BIGINT), try_cast(text AS INTEGER)) IS NOT NULL
             END FOR text, i IN texts
         ]) THEN 'bad_value'
         ELSE 'ok' END AS status
