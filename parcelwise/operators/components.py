@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     Edges may repeat and have no direction. A node that is only its own `other` is a component of one.
     """
     merges = []
-    edges = materialise(edges.select("node", "other"))
+    edges = materialise(edges.select("node", "other").distinct())
     while not merges or edges.count() > max_edges_in_task:
         merges.append(materialise(_leaders(edges, seed=len(merges))))
         edges = materialise(_between_leaders(edges, merges[-1]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
 from parcelwise.operators.cleaning import fill_constants
-from parcelwise.workspace import materialise
+from parcelwise.operators.joins import broadcast_if_small
 
 ROWS = "row_count"
 
@@ -24,7 +24,7 @@ def fill_from_means(frame: DataFrame, means: DataFrame, keys: Sequence[str], col
     """Fill nulls from a table of `group_means`. Rows with a null key or without a mean keep their nulls."""
     lookup = means.select(*keys, F.struct(*map(quoted, columns)).alias("_mean"))
     filled = {name: F.expr(f"coalesce({quoted(name)}, _mean.{quoted(name)})") for name in columns}
-    joined = frame.join(materialise(lookup), list(keys), "left")
+    joined = frame.join(broadcast_if_small(lookup), list(keys), "left")
     return joined.withColumns(filled).select(*map(quoted, frame.columns))
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.workspace import materialise
@@ -64,11 +65,11 @@ def pass_down(
         later = edges.where(F.col("heir") >= cut)
         waiting = later.select(F.col("heir").alias("node"), F.lit(True).alias("waiting")).distinct()
         rows = _through_window(offers, edges.where(F.col("heir") < cut), rule)
-        rows = materialise(rows.join(waiting, "node", "left"))
+        rows = materialise(skewed_join(rows, waiting, "node", "left"))
         done = rows.where(F.col("waiting").isNull()).drop("waiting")
         settled.append(done)
         offers = rows.where("waiting").drop("waiting").unionByName(_offered(done, later, rule))
-        edges = materialise(later.join(waiting.select(F.col("node").alias("source")), "source", "left_semi"))
+        edges = materialise(skewed_join(later, waiting.select(F.col("node").alias("source")), "source", "left_semi"))
     return reduce(DataFrame.unionByName, settled, _through_window(offers, edges, rule))
 
 

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.workspace import materialise
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows, and mark it for broadcast if they prove few. Otherwise it joins by shuffle."""
+    stored = materialise(lookup)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
 
 def flag_members(frame: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean `flag`: whether the row matches one of `members`, which are distinct, on all their columns."""
@@ -14,6 +24,27 @@ def flag_members(frame: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return joined.select(*frame.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def skewed_join(frame: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be very common to a `summary` that was just aggregated or joined by that key.
+
+    Adaptive execution splits a hot partition only if both sides are shuffled for the join itself. The summary is
+    already partitioned by the key, so it has to give that up first.
+    """
+    return frame.join(summary.hint("rebalance"), keys, how)
+
+
+def with_group_totals(frame: DataFrame, keys: Sequence[str], member: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without taking a huge group to one task.
+
+    Rows are salted 64 ways by their `member` column. A group notes in one word which salts it has, and its totals
+    are copied for just those. The keys must not be null, though they may hold nulls inside a struct or array.
+    """
+    salted = frame.withColumn("_salt", F.pmod(F.hash(member), F.lit(64)))
+    groups = salted.groupBy(*keys).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+    salts = F.expr("filter(sequence(0, 63), salt -> getbit(_salts, salt) = 1)")
+    return salted.join(groups.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]).drop("_salt", "_salts")
+
+
 def upsert(table: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
     """Replace whole rows by key and add rows with new keys. `state` says `unchanged`, `updated` or `inserted`.
 

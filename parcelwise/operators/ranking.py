@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.workspace import materialise
 
 
@@ -29,15 +30,14 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
     """Number all rows of each group from 1, however large it is. No `keys` numbers the whole table.
 
-    The rows are cut into ranges, each range is numbered on its own, and the sizes of earlier ranges are added.
+    The rows are sorted into ranges. Only one small row per group and range is then needed to tell where each
+    range's part of a group starts, and how many rows of the group come before it.
     """
-    ranged = materialise(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(F.lit(0), *keys).orderBy("_range")
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .count()
-        .select(*keys, "_range", (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
+    in_order = frame.orderBy(*keys, *order)
+    placed = materialise(
+        in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    numbered = ranged.withColumn(number, within).join(offsets, [*keys, "_range"])
-    return numbered.select(*frame.columns, (F.col(number) + F.col("_offset")).alias(number))
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
+    offsets = placed.groupBy(*keys, "_range").agg((rows_so_far - F.max("_place")).alias("_offset"))
+    numbered = placed.join(broadcast_if_small(offsets), [*keys, "_range"])
+    return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(number))

@@ -31,8 +31,8 @@ def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, wave_row
         return materialise(hopefuls.join(any_match(hopefuls, members, metric, above), ["scope", "id"], "left_anti"))
 
     # A vector's `scope` is its group. `options` has a row for each group that a waiting vector could still join.
-    distinct = waiting = materialise(distinct_vectors(vectors).select(*COLUMNS))
-    placed, options, groups = distinct.limit(0), distinct.limit(0), 0
+    waiting = materialise(distinct_vectors(vectors).select(*COLUMNS))
+    placed, options, groups = waiting.limit(0), waiting.limit(0), 0
     while not waiting.isEmpty():
         wave = materialise(_place_wave(waiting, options, wave_rows, partial(_first_fit, metric, above, groups)))
         placed = placed.unionByName(wave)
@@ -50,7 +50,7 @@ def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, wave_row
         waiting = materialise(waiting.join(accepted, "id", "left_anti"))
         options = without_clashes(options.join(accepted, "id", "left_anti"), accepted)
     labels = placed.select(F.col("id").alias("delegate"), F.col("scope").alias("group"))
-    return delegates_of(vectors, distinct).join(labels, "delegate").select("id", "group")
+    return delegates_of(vectors).join(labels, "delegate").select("id", "group")
 
 
 def _place_wave(waiting: DataFrame, options: DataFrame, wave_rows: int, first_fit) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.operators.similarity.goals import AnyMatch, BestMatches
 from parcelwise.operators.similarity.layouts import Layout, by_categories
@@ -48,7 +49,7 @@ def best_matches(
     distinct = distinct_vectors(queries)
     found = route(goal, distinct, _first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
     lists = _best_lists(found, goal.k).withColumnRenamed("id", "delegate")
-    return _ranked(delegates_of(queries, distinct).join(lists, "delegate"), k, exclude_self)
+    return _ranked(skewed_join(delegates_of(queries), lists, "delegate"), k, exclude_self)
 
 
 def any_match(
@@ -63,7 +64,7 @@ def any_match(
     distinct = distinct_vectors(queries)
     found = route(goal, distinct, distinct_vectors(candidates), query_rows + candidate_rows, by_categories, sizes)
     matched = found.toDF("scope", "delegate")
-    return delegates_of(queries, distinct).join(matched, matched.columns, "left_semi").select("scope", "id")
+    return delegates_of(queries).join(matched, matched.columns, "left_semi").select("scope", "id")
 
 
 def _first_copies(candidates: DataFrame, copies: int) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.layouts import by_categories
 from parcelwise.operators.similarity.metrics import Contrast, Correlation, Profile, Zones
@@ -38,7 +39,7 @@ def tally_correlations(
     distinct = distinct_vectors(queries)
     found = route(errand, distinct, distinct_vectors(candidates), query_rows + candidates.count(), by_categories, sizes)
     totals = found.groupBy(F.col("id").alias("delegate")).agg(*sums)
-    return delegates_of(queries, distinct).join(totals, "delegate").select("id", *TOTALS)
+    return skewed_join(delegates_of(queries), totals, "delegate").select("id", *TOTALS)
 
 
 @dataclass(frozen=True)

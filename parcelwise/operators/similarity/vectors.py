@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
+from parcelwise.operators.joins import with_group_totals
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.similarity.blocks import NO_CODE, Block
 from parcelwise.workspace import materialise
@@ -56,9 +57,9 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
 
 
-def delegates_of(vectors: DataFrame, distinct: DataFrame) -> DataFrame:
-    """`scope` and `id` of every vector, and as `delegate` the id that stands for it among the `distinct` ones."""
-    return vectors.join(distinct.withColumnRenamed("id", "delegate"), list(VECTOR)).select("scope", "id", "delegate")
+def delegates_of(vectors: DataFrame) -> DataFrame:
+    """`scope` and `id` of every vector, and as `delegate` the id that stands for it among the `distinct_vectors`."""
+    return with_group_totals(vectors, VECTOR, "id", F.min("id").alias("delegate")).select("scope", "id", "delegate")
 
 
 def collect_block(bounded: DataFrame) -> Block:

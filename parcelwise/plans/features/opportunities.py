@@ -11,6 +11,7 @@ from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
 
 CATEGORIES = ("fiscalquarter", "deal_type", "platform", "property_group")
+RAW_COLUMNS = ("id_deals", "closedate", "best_initial_bid", "deal_update_flag", *CATEGORIES)
 DATE_COLUMNS = ("closedate", "date_closed", "accounting_date")
 NUMBERS = ("closedate_day", "closedate_month", "closedate_year", "best_initial_bid", "deal_update_flag")
 SCALED = ("closedate_year",)
@@ -19,7 +20,7 @@ SCALED = ("closedate_year",)
 def unscaled_deals(opportunities: DataFrame) -> DataFrame:
     """`id_deals`, the `NUMBERS` with the year still unscaled, and `indicators`. A missing bid counts as 0."""
     return (
-        opportunities.select("id_deals", "closedate", "best_initial_bid", "deal_update_flag", *CATEGORIES)
+        opportunities.select(*RAW_COLUMNS)
         .transform(cleaning.parse_dates, ["closedate"])
         .transform(cleaning.split_dates, ["closedate"], scaled=True)
         .transform(cleaning.null_non_finite)

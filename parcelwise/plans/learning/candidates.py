@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelwise.operators.joins import flag_members
+from parcelwise.operators.joins import flag_members, skewed_join
 from parcelwise.operators.ranking import number_rows, top_per_group
 from parcelwise.plans.recommend.recommender import PAIR, Recommender
 from parcelwise.plans.recommend.stages import default_run
@@ -68,6 +68,7 @@ def best_list_lengths(judged: DataFrame, longest: int = LONGEST_LIST) -> DataFra
 
 def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
     """The pairs of `run.neighbour_scores` with their `holders` and a `probability`."""
+    run.prepare("neighbours", "vetoed")
     space, weights = run.book.accounts, materialise(run.weights)
     stand_ins = run.neighbours.where(F.col("neighbour_seat").isNull()).select(F.col("neighbour_id").alias("id_accs"))
     links = run.neighbours.unionByName(space.neighbours(space.vectors_of(stand_ins)), allowMissingColumns=True)
@@ -86,12 +87,13 @@ def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
 
 def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per account of `links` and candidate, with the `SIGNALS` and as `label` whether it holds it."""
-    books = weights.groupBy("id_accs").agg(F.count("*").alias("book"))
+    books = weights.groupBy(F.col("id_accs").alias("neighbour_id")).agg(F.count("*").alias("book"))
+    links = materialise(skewed_join(links, books, "neighbour_id"))
     surviving = weights.join(run.surviving_catalogue.select("id_props", "freq"), "id_props")
     reach = surviving.groupBy("id_props", "freq").agg(F.count("*").alias("all_holders"))
     stated = run.book.accounts.accounts.select("id_accs", F.col("number_of_properties").alias("stated_properties"))
     pairs = (
-        links.join(surviving.join(books, "id_accs").withColumnRenamed("id_accs", "neighbour_id"), "neighbour_id")
+        links.join(surviving.withColumnRenamed("id_accs", "neighbour_id"), "neighbour_id")
         .groupBy(*PAIR, "is_target")
         .agg(
             F.count("*").alias("holders"),
@@ -101,8 +103,7 @@ def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFra
         )
     )
     return (
-        flag_members(pairs, weights.select(*PAIR), "held")
-        .join(reach, "id_props")
+        skewed_join(flag_members(pairs, weights.select(*PAIR), "held"), reach, "id_props")
         .join(stated, "id_accs")
         .withColumn("label", F.col("held").cast("double"))
         # A stand-in's own holding is left out of the count, or the count would give the answer away.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
 from parcelwise.operators.inheritance import Rule, pass_down
-from parcelwise.operators.joins import flag_members
+from parcelwise.operators.joins import flag_members, with_group_totals
 from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
@@ -118,8 +118,8 @@ def split_targets_into_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     space = AccountSpace(tables)
     listed = space.vectors_of(tables.read("campaign_targets"))
     members = materialise(clash_free_groups(listed, Contrast(space.indicators), -THRESHOLD))
-    batches = members.groupBy("group").agg(F.min("id").alias("batch_id"), F.count("*").alias("batch_size"))
-    return members.join(batches, "group").select(F.col("id").alias("id_accs"), "batch_id", "batch_size")
+    totals = F.min("id").alias("batch_id"), F.count("*").alias("batch_size")
+    return with_group_totals(members, ["group"], "id", *totals).drop("group").withColumnRenamed("id", "id_accs")
 
 
 def account_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,16 +134,16 @@ def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     mutual = account_neighbour_graph(spark, data_dir).where("mutual AND id_accs < neighbour_id")
     alone = Tables(spark, data_dir).read("accounts").select("id_accs", "id_accs")
     edges = mutual.select("id_accs", "neighbour_id").union(alone).toDF("node", "other")
-    members = materialise(connected_components(edges))
-    cohorts = members.groupBy("component").agg(F.min("node").alias("cohort_id"), F.count("*").alias("cohort_size"))
-    return members.join(cohorts, "component").select(F.col("node").alias("id_accs"), "cohort_id", "cohort_size")
+    members = materialise(connected_components(edges)).withColumnRenamed("node", "id_accs")
+    totals = F.min("id_accs").alias("cohort_id"), F.count("*").alias("cohort_size")
+    return with_group_totals(members, ["component"], "id_accs", *totals).drop("component")
 
 
 def twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that the features cannot tell apart, whose neighbours are decided by ties alone."""
     accounts = Tables(spark, data_dir).read("accounts").select("id_accs", F.struct(*RAW_COLUMNS).alias("profile"))
-    groups = accounts.groupBy("profile").agg(F.min("id_accs").alias("group_id"), F.count("*").alias("group_size"))
-    return accounts.join(groups.where(F.col("group_size") > 1), "profile").drop("profile")
+    totals = F.min("id_accs").alias("group_id"), F.count("*").alias("group_size")
+    return with_group_totals(accounts, ["profile"], "id_accs", *totals).where(F.col("group_size") > 1).drop("profile")
 
 
 def inheritance_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
 from parcelwise.operators.encoding import collect_vocabulary, fit_vocabulary
+from parcelwise.operators.joins import with_group_totals
 from parcelwise.operators.similarity.layouts import by_leading_features, by_numbers
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.search import best_matches
@@ -70,14 +71,12 @@ def similar_properties_by_deals(spark: SparkSession, data_dir: str) -> DataFrame
 def deal_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group properties that are tied together by chains of shared deals."""
     tables = Tables(spark, data_dir)
-    links = deals.read_links(tables).join(tables.read("opportunities", ["id_deals"]), "id_deals", "left_semi")
+    links = deals.read_links(tables)
     # Tying each property to its deal's lowest one connects a deal with one edge per link instead of one per pair.
-    anchors = materialise(links.groupBy("id_deals").agg(F.min("id_props").alias("node")))
+    lowest = links.groupBy("id_deals").agg(F.min("id_props").alias("node"))
+    anchors = materialise(lowest.join(tables.read("opportunities", ["id_deals"]), "id_deals"))
     edges = links.join(anchors, "id_deals").select("node", F.col("id_props").alias("other"))
-    members = materialise(connected_components(edges))
-    portfolios = (
-        members.join(anchors.groupBy("node").count(), "node", "left")
-        .groupBy("component")
-        .agg(F.min("node").alias("portfolio_id"), F.count("*").alias("properties"), F.sum("count").alias("deals"))
-    )
-    return members.join(portfolios, "component").drop("component").withColumnRenamed("node", "id_props")
+    members = materialise(connected_components(edges).join(anchors.groupBy("node").count(), "node", "left"))
+    totals = F.min("node").alias("portfolio_id"), F.count("*").alias("properties"), F.sum("count").alias("deals")
+    portfolios = with_group_totals(members, ["component"], "node", *totals)
+    return portfolios.drop("component", "count").withColumnRenamed("node", "id_props")

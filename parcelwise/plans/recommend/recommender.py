@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.inheritance import Rule, pass_down
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.catalogue import most_popular, stored_catalogue
 from parcelwise.plans.matching.accounts import AccountSpace
@@ -25,6 +26,7 @@ from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
 
 TARGET = ["batch", "id_accs"]
+NEIGHBOUR = ["batch", "neighbour_id"]
 PAIR = ["id_accs", "id_props"]
 MAX_BATCHES = 64
 
@@ -125,7 +127,7 @@ class Recommender:
         self.prepare("targets", "target_vectors")
         nearest = self.book.accounts.neighbours(self.target_vectors, self.settings.neighbours)
         seats = self.targets.withColumnsRenamed({"id_accs": "neighbour_id", "seat": "neighbour_seat"})
-        return materialise(self.targets.join(nearest, "id_accs").join(seats, ["batch", "neighbour_id"], "left"))
+        return materialise(self.targets.join(nearest, "id_accs").join(seats, NEIGHBOUR, "left"))
 
     @stage
     def weights(self) -> DataFrame:
@@ -156,7 +158,7 @@ class Recommender:
             .groupBy("id_accs")
             .agg(F.expr("bit_or(shiftleft(1L, int(batch))) AS batches"))
         )
-        held = self.book.holdings.join(vetoing, "id_accs")
+        held = skewed_join(self.book.holdings, vetoing, "id_accs")
         return materialise(held.groupBy("id_props").agg(F.bit_or("batches").alias("batches")))
 
     @stage
@@ -170,7 +172,7 @@ class Recommender:
     def neighbour_holdings(self) -> DataFrame:
         """Per batch: the `weight` of each property that a neighbour holds and the global veto leaves."""
         self.prepare("neighbours", "vetoed" if self.settings.veto == "global" else "book.holdings")
-        holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select("batch", "neighbour_id").distinct()
+        holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select(*NEIGHBOUR).distinct()
         weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
         held = weights.join(holders, "neighbour_id")
         if self.settings.veto != "global":
@@ -180,7 +182,7 @@ class Recommender:
     @stage
     def offers(self) -> DataFrame:
         """Each row of `neighbours` with each of that neighbour's `neighbour_holdings`."""
-        return self._offers(self.neighbour_holdings)
+        return self.neighbours.join(self.neighbour_holdings, NEIGHBOUR)
 
     @stage
     def neighbour_scores(self) -> DataFrame:
@@ -206,8 +208,8 @@ class Recommender:
         if self.settings.veto == "per_target":
             return top_per_group(self.candidates.select(*TARGET, "id_props"), TARGET, ["id_props"], length)
         # The lowest ids of a union are among the lowest ids of its parts, so even a huge holder offers only a few.
-        lowest = top_per_group(self.neighbour_holdings, ["batch", "neighbour_id"], ["id_props"], length)
-        offers = self._offers(lowest.drop("rank"))
+        lowest = top_per_group(self.neighbour_holdings, NEIGHBOUR, ["id_props"], length)
+        offers = skewed_join(self.neighbours, lowest.drop("rank"), NEIGHBOUR)
         if self.settings.inherit:
             pairs = self._inherit(offers, Rule({}, lowest=length))
         else:
@@ -218,9 +220,9 @@ class Recommender:
         """How many properties the fallback really has, as the catalogue may be shorter than the setting."""
         return self.book.catalogue.limit(self.settings.fallback_length).count()
 
-    def with_fallback(self, shortlist: DataFrame) -> DataFrame:
-        """Add the most popular properties for the targets that have no row. `source` tells the two kinds apart."""
-        shortlist = materialise(shortlist)
+    def lists(self, order: str, length: int) -> DataFrame:
+        """The `shortlist`, and the most popular properties for targets without one. `source` tells the two apart."""
+        shortlist = materialise(self.shortlist(order, length))
         unserved = self.targets.select(*TARGET).join(shortlist, TARGET, "left_anti")
         popular = self.book.offer_popular(unserved, self.settings.fallback_length)
         return shortlist.withColumn("source", F.lit("neighbour")).unionByName(
@@ -232,12 +234,9 @@ class Recommender:
         """The result: target, `id_props`, `rank` and `source`; in score order also `score` and `holders`."""
         if self.settings.similar_per_suggestion:
             self.prepare("neighbour_holdings", "book.properties")
-        suggestions = self.with_fallback(self.shortlist(self.settings.order, self.settings.list_length))
+        suggestions = self.lists(self.settings.order, self.settings.list_length)
         return self._widened(suggestions) if self.settings.similar_per_suggestion else suggestions
 
-    def _offers(self, neighbour_holdings: DataFrame) -> DataFrame:
-        return neighbour_holdings.join(self.neighbours, ["batch", "neighbour_id"])
-
     def _inherit(self, offers: DataFrame, rule: Rule) -> DataFrame:
         edges = self.neighbours.select(F.col("seat").alias("heir"), F.col("neighbour_seat").alias("source"))
         seated = offers.select(F.col("seat").alias("node"), F.col("id_props").alias("item"), *rule.merge)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.matching.properties import PropertySpace
 from parcelwise.plans.recommend.recommender import PAIR, Recommender, other_accounts
@@ -26,7 +27,7 @@ def known_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that a run may learn from: those of known accounts that are not targets, repeats included."""
     tables = Tables(spark, data_dir)
-    return tables.read("account_properties", PAIR).join(other_accounts(tables), "id_accs")
+    return skewed_join(tables.read("account_properties", PAIR), other_accounts(tables), "id_accs")
 
 
 def interaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,19 @@ Each sweep computes its most generous setting once and notes the setting at whic
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import total
-from parcelwise.operators.joins import flag_members
+from parcelwise.operators.joins import flag_members, skewed_join
 from parcelwise.plans.recommend.recommender import PAIR, Recommender
 from parcelwise.plans.recommend.settings import ORDERS, Settings
 from parcelwise.plans.recommend.stages import default_run
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 LIST_LENGTHS = range(1, 21)
@@ -27,12 +28,9 @@ THRESHOLD_PERCENTS = (0, 10, 20, 30, 40, 50, 53, 60, 70, 80, 90)
 def holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall of the suggestions in both orders, beside a popularity baseline."""
     run = default_run(spark, data_dir)
-    methods = {
-        "default": run.suggestions,
-        "by_score": run.with_fallback(run.shortlist("score", run.settings.list_length)),
-        "popular": run.book.offer_popular(run.targets, run.settings.fallback_length),
-    }
-    truth = materialise(run.withheld)
+    lists, truth = _lists_and_truth(run, run.settings.list_length)
+    popular = run.book.offer_popular(run.targets, run.settings.fallback_length)
+    methods = {"default": lists["catalogue"], "by_score": lists["score"], "popular": popular}
     counts = (
         flag_members(suggestions, truth, "hit").agg(
             F.lit(method).alias("method"),
@@ -57,23 +55,18 @@ def holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggestion_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare list lengths from 1 to 20, in both orders, to choose how many suggestions to make."""
-    run = default_run(spark, data_dir)
-    lists = {order: run.with_fallback(run.shortlist(order, max(LIST_LENGTHS))) for order in ORDERS}
-    truth = materialise(run.withheld)
+    lists, truth = _lists_and_truth(default_run(spark, data_dir), max(LIST_LENGTHS))
 
     def counts(k: int) -> list[Column]:
         offered = (F.col("rank") <= k) | (F.col("source") == "popular")
         return [_rows_where(offered).alias("suggestions"), _rows_where(offered & F.col("hit")).alias("hits")]
 
-    by_rank = {
-        order: flag_members(rows, truth, "hit").groupBy("source", "rank", "hit").count() for order, rows in lists.items()
-    }
-    swept = (
-        _sweep(counted, "k", LIST_LENGTHS, counts).select(F.lit(order).alias("ordering"), "*")
-        for order, counted in by_rank.items()
-    )
+    def swept(order: str) -> DataFrame:
+        by_rank = flag_members(lists[order], truth, "hit").groupBy("source", "rank", "hit").count()
+        return _sweep(by_rank, "k", LIST_LENGTHS, counts).select(F.lit(order).alias("ordering"), "*")
+
     return (
-        reduce(DataFrame.unionByName, swept)
+        reduce(DataFrame.unionByName, map(swept, ORDERS))
         .withColumn("f1", F.coalesce(_f1(F.lit(truth.count())), F.lit(0.0)))
         .withColumn("is_best", F.row_number().over(Window.partitionBy("ordering").orderBy(F.desc("f1"), "k")) == 1)
     )
@@ -112,10 +105,15 @@ def veto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Recommender.for_targets(Tables(spark, data_dir), Settings(veto="none"))
     space = run.book.accounts
-    accounts = materialise(space.lowest_similarity(space.vectors, run.target_vectors).toDF("id_accs", "limit"))
-    held = run.weights.join(accounts, "id_accs").groupBy("id_props").agg(F.min("limit").alias("limit"))
+    accounts, offers = side_by_side(
+        spark,
+        lambda: materialise(space.lowest_similarity(space.vectors, run.target_vectors).toDF("id_accs", "limit")),
+        lambda: run.offers,
+    )
+    vetoing = accounts.join(run.targets, "id_accs", "left_anti")
+    held = skewed_join(run.book.holdings, vetoing, "id_accs").groupBy("id_props").agg(F.min("limit").alias("limit"))
     properties = materialise(run.book.catalogue.join(held, "id_props", "left").fillna(1.0, "limit"))
-    candidates = materialise(run.offers.select(*PAIR).distinct().join(properties, "id_props"))
+    candidates = materialise(offers.select(*PAIR).distinct().join(properties, "id_props"))
     targets = candidates.groupBy("id_accs").agg(F.max("limit").alias("limit"))
     kinds = {"account": accounts, "property": properties, "candidate": candidates, "target": targets}
     limits = (frame.select(F.lit(kind).alias("kind"), "limit") for kind, frame in kinds.items())
@@ -136,7 +134,17 @@ def veto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sweep(reduce(DataFrame.union, limits), "threshold_pct", THRESHOLD_PERCENTS, counts)
 
 
-def _sweep(frame: DataFrame, setting: str, values: Sequence[int], aggregates) -> DataFrame:
+def _lists_and_truth(run: Recommender, length: int) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The suggestions of the given length in each order, and the pairs that they ought to find."""
+    truth, *lists = side_by_side(
+        run.book.tables.spark,
+        lambda: materialise(run.withheld),
+        *(partial(run.lists, order, length) for order in ORDERS),
+    )
+    return dict(zip(ORDERS, lists)), truth
+
+
+def _sweep(frame: DataFrame, setting: str, values: Sequence[int], aggregates: Callable[[int], list]) -> DataFrame:
     """One row per value of a setting with its `aggregates(value)`, from a single pass and even without input."""
     rows = (F.struct(F.lit(value).alias(setting), *aggregates(value)) for value in values)
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

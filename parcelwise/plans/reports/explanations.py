@@ -58,7 +58,8 @@ def unserved_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     run = default_run(spark, data_dir)
     listed = run.book.tables.read("targets").dropna().distinct()
     unserved = listed.join(run.shortlist("catalogue", 1), "id_accs", "left_anti")
-    holders = run.weights.select(F.col("id_accs").alias("neighbour_id")).distinct()
+    holders = run.book.holdings.select("id_accs").distinct().join(run.targets, "id_accs", "left_anti")
+    holders = materialise(holders.toDF("neighbour_id"))
     neighbourhoods = flag_members(run.neighbours, holders, "holds").groupBy("id_accs").agg(F.max("holds").alias("held"))
     described = flag_members(unserved, run.targets.select("id_accs"), "known").join(neighbourhoods, "id_accs", "left")
     reason = (

@@ -10,11 +10,12 @@ from parcelwise.functions import csv_text
 from parcelwise.operators.cleaning import null_non_finite
 from parcelwise.operators.joins import upsert
 from parcelwise.operators.ranking import latest_per_key
-from parcelwise.plans.features import deals
+from parcelwise.plans.features import deals, opportunities
 from parcelwise.plans.features.properties import is_usable
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 RAW_TABLES = {"opportunities": "opportunity_csv", "properties": "property_csv"}
@@ -87,7 +88,8 @@ def merge_property_deliveries(spark: SparkSession, data_dir: str, output_dir: st
 def merge_into_profile(profile: DataFrame, links: DataFrame, known: DataFrame, delivered: DataFrame) -> DataFrame:
     """A deal profile with only the properties recomputed that are linked to a `delivered` deal."""
     affected = materialise(links.join(delivered, "id_deals", "left_semi").select("id_props").distinct())
-    recomputed = deals.profile_of(links.join(affected, "id_props"), upsert(known, delivered, "id_deals"))
+    merged = materialise(upsert(known, delivered, "id_deals").select(*opportunities.RAW_COLUMNS))
+    recomputed = deals.profile_of(links.join(affected, "id_props"), merged)
     return profile.join(affected, "id_props", "left_anti").unionByName(recomputed)
 
 
@@ -95,7 +97,10 @@ def merge_deal_profile(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Bring the stored deal profile up to date after deals are revised or arrive later than their links."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     links, known = deals.read_links(tables), tables.read("opportunities")
-    before = outputs.write_table("original_deal_profile", deals.profile_of(links, known))
-    delivered = latest_versions(tables, outputs, "opportunities")
+    before, delivered = side_by_side(
+        spark,
+        lambda: outputs.write_table("original_deal_profile", deals.profile_of(links, known)),
+        lambda: latest_versions(tables, outputs, "opportunities"),
+    )
     after = outputs.write_table("deal_profile", merge_into_profile(before, links, known, delivered))
     return after.join(before.withColumnRenamed("value", "old_value"), ["id_props", "feature"], "left")
