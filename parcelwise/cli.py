@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise import plans, streaming
 from parcelwise.plans.recommend.jobs import recommend_properties
+from parcelwise.plans.recommend.renumbering import ID_ORDERS
 from parcelwise.plans.recommend.settings import ORDERS, VETOES, Settings
 from parcelwise.session import build_session
 from parcelwise.sources.errors import InputError
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "recommend":
             settings = _settings(parser, options)
-            recommend_properties(build_session(options.master), options.input, options.output, settings)
+            spark = build_session(options.master)
+            recommend_properties(spark, options.input, options.output, settings, options.id_order)
             print(f"Wrote {options.output}/suggestions")
         else:
             _run(build_session(options.master), jobs[options.job], options.input, options.output)
@@ -94,5 +96,11 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     recommend.add_argument("--veto", choices=VETOES, help="whom unlike accounts veto for (default: %(default)s)")
     recommend.add_argument("--order", choices=ORDERS, help="which candidates come first (default: %(default)s)")
     recommend.add_argument("--inherit", action=argparse.BooleanOptionalAction, help="pass candidates between targets")
+    recommend.add_argument(
+        "--id-order",
+        choices=ID_ORDERS,
+        default=ID_ORDERS[0],
+        help="what makes one account or property come before another; text and file accept ids of any kind",
+    )
     recommend.set_defaults(**dataclasses.asdict(Settings()))
     return parser

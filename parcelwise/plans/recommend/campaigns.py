@@ -22,7 +22,7 @@ CAMPAIGNS_AT_ONCE = 16
 
 COMPLETED = "completed_campaigns"
 _COMPLETED_SCHEMA = pa.schema({"campaign": pa.string(), "folder": pa.string()})
-_FOLDER_SCHEMA = "id_accs long, id_prop long, source string, folder string"
+_CSV_SCHEMA = "id_accs long, id_prop long, source string"
 
 
 def folder_name(campaign: str) -> str:
@@ -50,8 +50,8 @@ def recommend_by_campaign(
         served = _serve(book, requests, [row.campaign for row in pending], outputs)
         completed = outputs.write_table(COMPLETED, completed.unionByName(served))
     if completed.isEmpty():
-        return spark.createDataFrame([], _FOLDER_SCHEMA).select(F.col("folder").alias("campaign"), *SUGGESTION, "source")
-    published = spark.read.csv(str(outputs.folder / "campaigns"), _FOLDER_SCHEMA, header=True)
+        return spark.createDataFrame([], f"campaign string, {_CSV_SCHEMA}")
+    published = spark.read.csv(str(outputs.folder / "campaigns"), f"{_CSV_SCHEMA}, folder string", header=True)
     return published.join(completed, "folder").select("campaign", *SUGGESTION, "source")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.plans.recommend.recommender import Book, Recommender
+from parcelwise.plans.recommend.renumbering import Renumbering
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
@@ -19,23 +20,40 @@ def as_published(suggestions: DataFrame) -> DataFrame:
 
 
 def recommend(
-    tables: Tables, output_dir: str | None = None, settings: Settings = Settings(), requests: str = "targets"
+    tables: Tables,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    requests: str = "targets",
+    id_order: str = "number",
 ) -> DataFrame:
     """Serve the accounts listed in the table `requests`, and publish the CSV folder `suggestions`."""
-    run = Recommender(Book(tables), tables.read(requests, ["id_accs"]), settings)
-    suggestions = materialise(as_published(run.suggestions))
+
+    def serve(inputs: Tables) -> DataFrame:
+        return Recommender(Book(inputs), inputs.read(requests, ["id_accs"]), settings).suggestions
+
+    if id_order == "number":
+        suggestions = serve(tables)
+    else:
+        renumbering = Renumbering(tables, id_order, requests)
+        suggestions = renumbering.restore(serve(renumbering.tables))
+    suggestions = materialise(as_published(suggestions))
     Outputs(tables.spark, output_dir).write_csv("suggestions", suggestions.select(*SUGGESTION))
     return suggestions
 
 
 def recommend_properties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    id_order: str = "number",
 ) -> DataFrame:
     """Suggest to every target the properties that accounts like it hold, or else the most popular ones.
 
-    The six inputs may be Parquet tables or CSV files. A rerun replaces the output as a whole.
+    The six inputs may be Parquet tables or CSV files. A rerun replaces the output as a whole. Ids are integers and
+    set the order of targets and properties, unless `id_order` says to take them as `text` or to go by `file` order.
     """
-    return recommend(Tables(spark, data_dir), output_dir, settings).select(*SUGGESTION)
+    return recommend(Tables(spark, data_dir), output_dir, settings, id_order=id_order).select(*SUGGESTION)
 
 
 def recommend_by_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

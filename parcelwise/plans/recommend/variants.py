@@ -50,7 +50,8 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     both = old.withColumn("was", F.lit(True)).join(new.withColumn("is", F.lit(True)), SUGGESTION, "full")
     action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "withdrawn").otherwise("kept")
     actions = both.select(*SUGGESTION, action.alias("action"))
-    outputs.write_table("suggestion_list", old)
+    if outputs.current("suggestion_list") is None:
+        outputs.write_table("suggestion_list", old)
     outputs.write_table("suggestion_changes", actions.where(F.col("action") != "kept"))
     outputs.write_table("suggestion_list", new)
     return actions

@@ -23,7 +23,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, output_dir or new_folder(spark))
+        self.folder = Folder(spark, output_dir) if output_dir else new_folder(spark, "output")
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as stored. `frame` may read the version it replaces."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 ID = COUNT = T.LongType()
-TEXT, FLAG, MEASURE, SMALL, INSTANT = (
-    T.StringType(),
-    T.BooleanType(),
-    T.DoubleType(),
-    T.IntegerType(),
-    T.TimestampType(),
-)
+SMALL = T.IntegerType()
+MEASURE = T.DoubleType()
+TEXT = T.StringType()
+FLAG = T.BooleanType()
+INSTANT = T.TimestampType()
+
+ID_COLUMNS = ("id", "id_accs", "id_props", "id_deals", "id_deals_1")
 
 ACCOUNT_COUNTS = (
     "active_deals",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,19 +13,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._text = path.rstrip("/")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, child: str) -> Folder:
         return Folder(self._spark, f"{self}/{child}")
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -36,3 +34,15 @@ class Folder:
         self._files.mkdirs(destination._path.getParent())
         if destination.exists() or not self._files.rename(self._path, destination._path):
             raise OSError(f"Could not move {self} to {destination}")
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has just created."""
+        self._files.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,30 +11,35 @@ from pyspark.sql import types as T
 from parcelwise.functions.names import quoted
 from parcelwise.sources.csv_files import read_csv
 from parcelwise.sources.errors import InputError, require_columns
-from parcelwise.sources.schemas import SCHEMAS, TEXT
+from parcelwise.sources.schemas import ID_COLUMNS, SCHEMAS, TEXT
 from parcelwise.sources.storage import Folder
 
 
+@dataclasses.dataclass(frozen=True)
 class Tables:
     """Reads input tables under their declared schemas. `frames` stand in for the stored tables of those names."""
 
-    def __init__(self, spark: SparkSession, location: str, frames: Mapping[str, DataFrame] | None = None):
-        self.spark = spark
-        self.location = location
-        self._frames = dict(frames or {})
+    spark: SparkSession
+    location: str
+    frames: dict[str, DataFrame] = dataclasses.field(default_factory=dict)
+    text_ids: bool = False
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        return Tables(self.spark, self.location, {**self._frames, **frames})
+        return dataclasses.replace(self, frames=self.frames | frames)
+
+    def with_text_ids(self) -> Tables:
+        return dataclasses.replace(self, text_ids=True)
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The named columns of a table, or all declared ones. Raises `InputError` if any of them is absent."""
         declared = SCHEMAS[name]
-        schema = T.StructType([declared[column] for column in columns or declared.names])
+        as_text = {column: T.StructField(column, TEXT) for column in ID_COLUMNS if self.text_ids}
+        schema = T.StructType([as_text.get(column, declared[column]) for column in columns or declared.names])
         parquet, csv = f"{self.location}/{name}.parquet", f"{self.location}/{name}.csv"
-        if name not in self._frames and Folder(self.spark, parquet).exists():
-            self._frames[name] = self.spark.read.parquet(parquet)
-        if name in self._frames:
-            return _conform(self._frames[name], parquet, schema)
+        if name not in self.frames and Folder(self.spark, parquet).exists():
+            self.frames[name] = self.spark.read.parquet(parquet)
+        if name in self.frames:
+            return _conform(self.frames[name], parquet, schema)
         if Folder(self.spark, csv).exists():
             return read_csv(self.spark, csv, schema, multi_line=any(field.dataType == TEXT for field in declared))
         raise InputError(f"The input {name} is missing: found neither {parquet} nor {csv}")

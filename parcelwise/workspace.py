@@ -7,32 +7,37 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelwise.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="parcelwise-"))
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelwise-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A path in this application's part of the shared folder that nothing else uses."""
+    application = spark.sparkContext.applicationId
+    return Folder(spark, f"{shared_folder(spark)}/parcelwise-{application}/{purpose}-{uuid.uuid4().hex}")
 
 
 def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once into the shared folder, which cuts its lineage, and read it back in `spark`.
 
     It is stored as Parquet rather than checkpointed: later steps then read only the columns they need, and Spark
-    knows its true size, so it joins by broadcast exactly when it proves small.
+    knows its true size, so it joins by broadcast exactly when it proves small. The folder written here is removed
+    when the application ends.
     """
     spark = spark or frame.sparkSession
-    folder = new_folder(spark)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = new_folder(spark, "stage")
+    frame.write.mode("errorifexists").parquet(str(folder))
+    folder.remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(str(folder))

@@ -16,6 +16,7 @@ CODES = ["County 1", "county 2", "County  +02 ", "County -3", "County 4b", "Coun
 DATES = ["2016-02-15", " 2020-02-29 ", "2021-02-29", "4/9/2023", "13/1/2020", "2023-04-09T23:59:59", "0001-01-01"]
 DATES += ["2023-04-09 24:00:00", "1582-10-10", "0000-01-01", "2023-04-09\n", "tbd", "", None]
 MEASURES = [0.0, -0.0, -1.0, -0.5, -20.0, math.nan, math.inf, -math.inf, None]
+CAMPAIGNS = ["a/b", "A/B", "..", "", "x" * 300, "100% _new_", "nobody", None]
 BROKEN_RECORDS = ["", ",", '1,"open', '1,a"b', "1,a\nb"]
 BROKEN_FIELDS = ["yes", " 7", "1e999", "1d", "Infinity", "99999999999999999999", "+5", "1E2", "TRUE", "", "N/A"]
 
@@ -37,7 +38,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {name: value for name, value in row.items() if name == "id_accs" or chance.random() > 0.03}
 
     def estate(key: int) -> dict:
-        row = {name: pick(CODES) for name in ("market", "county")} | {"city": pick(["City 7", "City 007", "City", None])}
+        row = {"market": pick(CODES), "county": pick(CODES), "city": pick(["City 7", "City 007", "City", None])}
         row |= {name: pick(TEXTS) for name in ("region__c", "class", "sale_status")}
         row |= {"building_status": pick(["Up", "NotDefined", None]), "portfolio": pick([True, False, None])}
         row |= {name: pick(MEASURES + [chance.uniform(1, 500)] * 15) for name in PROPERTY_MEASURES}
@@ -76,11 +77,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return row | {"change_id": number, "changed_at": instant(), "deleted": deleted}
 
     estates = [estate(key) for key in property_ids[:-8]]
-    links = [stamped({"id": n, "id_deals": some(deal_ids), "id_props": some(property_ids)}, "linked_at") for n in range(250)]
-    purchases = [stamped({"id_accs": some(account_ids), "id_props": some(property_ids)}, "acquired_at") for _ in range(200)]
+    links = [
+        stamped({"id": number, "id_deals": some(deal_ids), "id_props": some(property_ids)}, "linked_at")
+        for number in range(250)
+    ]
+    purchases = [
+        stamped({"id_accs": some(account_ids), "id_props": some(property_ids)}, "acquired_at") for _ in range(200)
+    ]
     changes = [change(number) for number in range(70)]
-    campaigns = ["a/b", "A/B", "..", "", "x" * 300, "100% _new_", "nobody", None]
-    requests = [{"id_accs": some(account_ids), "campaign": pick(campaigns), "requested_at": instant()} for _ in range(50)]
+    requests = [
+        {"id_accs": some(account_ids), "campaign": pick(CAMPAIGNS), "requested_at": instant()} for _ in range(50)
+    ]
     return {
         "accounts": [account(key) for key in account_ids] + [{"id_accs": 2**62}],
         "properties": estates + [estates[5] | {"id_props": key} for key in property_ids[-8:]],

@@ -45,7 +45,8 @@ def test_market_reach(spark, data_dir):
 
 def test_measure_quantiles(spark, data_dir):
     properties = expected(data_dir, "finite_properties").to_pandas().fillna({"property_type_1": "NotDefined"})
-    values = properties.melt("property_type_1", list(PROPERTY_MEASURES)).dropna().groupby(["property_type_1", "variable"])
+    measures = properties.melt("property_type_1", list(PROPERTY_MEASURES)).dropna()
+    values = measures.groupby(["property_type_1", "variable"])
     rows = approx_measure_quantiles(spark, data_dir).collect()
     assert len(rows) == 5 * values.ngroups
     for row in rows:

@@ -22,6 +22,7 @@ SAME_DAY = [
     "2023-04-09T13:30:00.250Z",
     "2023/4/9 1:30 p.m.",
 ]
+NO_DATES = ["", "tbd", "2023-02-30", "31 June 2020", "April 9", "12", "1/2/3/4", "9" * 40]
 READINGS = {
     **{text: ("free_form", APRIL_NINTH, "day", False) for text in SAME_DAY},
     " 4/9/2023": ("fixed_format", APRIL_NINTH, "day", False),
@@ -35,9 +36,7 @@ READINGS = {
     "late 2020": ("free_form", date(2020, 9, 1), "part_of_year", False),
     "2020": ("free_form", date(2020, 1, 1), "year", False),
     None: ("missing", None, None, False),
-    **dict.fromkeys(
-        ["", "tbd", "2023-02-30", "31 June 2020", "April 9", "12", "1/2/3/4", "9" * 40], ("unreadable", None, None, False)
-    ),
+    **dict.fromkeys(NO_DATES, ("unreadable", None, None, False)),
 }
 
 

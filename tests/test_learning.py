@@ -56,12 +56,10 @@ def test_sale_amounts_beat_the_mean_of_the_type(spark, data_dir, tmp_path):
 
 def test_sale_amounts_ignore_test_amounts_and_columns_derived_from_the_price(spark, tmp_path):
     rows = awkward_tables(seed=2)["properties"]
-    altered = [row | {"price_per_unit": (row["price_per_unit"] or 0) and row["price_per_unit"] * 7} for row in rows]
-    altered = [changed if row["price_per_unit"] is not None else row for row, changed in zip(rows, altered)]
-    altered = [
-        row | {"sale_amount__c": row["sale_amount__c"] * 9} if row["id_props"] % 5 == 0 and row["sale_amount__c"] else row
-        for row in altered
-    ]
+    altered = [dict(row) for row in rows]
+    for row in altered:
+        for name in ["price_per_unit", "sale_amount__c"] if row["id_props"] % 5 == 0 else ["price_per_unit"]:
+            row[name] = row[name] and row[name] * 9
     one, other = (
         learned_sale_amount(spark, write_tables(tmp_path / name, properties=table)).orderBy("id_props").toPandas()
         for name, table in (("original", rows), ("altered", altered))
@@ -117,8 +115,11 @@ def test_the_targets_holdings_influence_no_probability(spark, tmp_path):
     tables = awkward_tables(seed=6)
     targets = {row["id_accs"] for row in tables["targets"]}
     without = [row for row in tables["account_properties"] if row["id_accs"] not in targets]
-    folders = write_tables(tmp_path / "a", **tables), write_tables(tmp_path / "b", **tables | {"account_properties": without})
-    one, other = (learned_candidate_ranking(spark, folder).orderBy("id_accs", "id_props").toPandas() for folder in folders)
+    folders = [
+        write_tables(tmp_path / "with", **tables),
+        write_tables(tmp_path / "without", **tables | {"account_properties": without}),
+    ]
+    one, other = (learned_candidate_ranking(spark, path).orderBy("id_accs", "id_props").toPandas() for path in folders)
     candidates = expected(folders[0], "neighbour_scores").to_pandas().sort_values(["id_accs", "id_props"])
     assert one.iloc[:, :3].to_numpy().tolist() == candidates.iloc[:, :3].to_numpy().tolist()
     np.testing.assert_allclose(one.probability, other.probability, atol=1e-6)

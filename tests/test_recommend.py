@@ -12,12 +12,13 @@ from parcelwise.definitions import definition
 from parcelwise.plans.matching.accounts import split_targets_into_batches
 from parcelwise.plans.recommend import campaigns
 from parcelwise.plans.recommend.everyone import suggestions_for_everyone
+from parcelwise.plans.recommend.jobs import recommend_properties
 from parcelwise.plans.recommend.recommender import Book, Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.recommend.variants import refresh_recommendations
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.outputs import Outputs
-from parcelwise.sources.schemas import ACCOUNT_FLAGS, JOB_INPUTS, PROPERTY_MEASURES
+from parcelwise.sources.schemas import ACCOUNT_FLAGS, ID_COLUMNS, JOB_INPUTS, PROPERTY_MEASURES
 from parcelwise.sources.tables import Tables
 from tests.support import assert_same_table, database, expected, rows_of, write_tables
 
@@ -31,12 +32,11 @@ LINKED = [101, 102, 102, 103, 103, 104]
 @pytest.fixture(scope="module")
 def worked_dir(tmp_path_factory) -> str:
     described = dict.fromkeys(PROPERTY_MEASURES, 1.0) | dict.fromkeys(["market", "county", "city", "class"], "?")
+    described |= dict.fromkeys(["id_deals", "size_units", "year_built"], 1)
     return write_tables(
         tmp_path_factory.mktemp("worked"),
-        accounts=[
-            {"id_accs": key} | {name: bit == "1" for name, bit in zip(ACCOUNT_FLAGS, bits)} for key, bits in FLAGS.items()
-        ],
-        properties=[described | {"id_props": key, "id_deals": 1, "size_units": 1, "year_built": 1} for key in set(LINKED)],
+        accounts=[dict(zip(ACCOUNT_FLAGS, (bit == "1" for bit in bits)), id_accs=key) for key, bits in FLAGS.items()],
+        properties=[described | {"id_props": key} for key in set(LINKED)],
         opportunities=[{"id_deals": 1}],
         account_properties=[{"id_accs": account, "id_props": held} for account, held in HOLDINGS],
         deal_properties=[{"id": number, "id_deals": 1, "id_props": key} for number, key in enumerate(LINKED)],
@@ -100,6 +100,20 @@ def test_the_command_line_reads_csv_and_a_rerun_replaces_the_output(spark, worke
     ]
 
 
+@pytest.mark.parametrize("id_order, name", [("text", "id {:04}".format), ("file", lambda key: f"id {999 - key}")])
+def test_text_ids_are_served_in_text_order_or_in_file_order(spark, worked_dir, tmp_path, id_order, name):
+    for table in JOB_INPUTS:
+        rows = database(worked_dir).sql(f"FROM {table} ORDER BY 1").to_arrow_table().to_pylist()
+        with (tmp_path / f"{table}.csv").open("w", newline="") as file:
+            writer = csv.DictWriter(file, list(rows[0]))
+            writer.writeheader()
+            writer.writerows(row | {key: name(row[key]) for key in ID_COLUMNS if row.get(key)} for row in rows)
+    settings = Settings(neighbours=2, veto="none", list_length=2, fallback_length=1)
+    found = recommend_properties(spark, str(tmp_path), settings=settings, id_order=id_order)
+    wanted = [(1, 101), (1, 102), (2, 101), (2, 102), (3, 102)]
+    assert rows_of(found) == sorted((name(account), name(offered)) for account, offered in wanted)
+
+
 def test_the_command_line_lists_and_runs_jobs_and_reports_missing_input(spark, worked_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
     assert "known_targets" in capsys.readouterr().out

@@ -22,7 +22,8 @@ def schema(ddl: str) -> T.StructType:
 
 
 def test_every_value_survives_csv(spark, tmp_path):
-    texts = [" a ", 'say "hi", twice', '"', "back\\slash\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", "#no", "😀é", " NA"]
+    texts = [" a ", 'say "hi", twice', '"', "back\\slash\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r"]
+    texts += ["#no", "😀é", " NA"]
     instant = datetime(2021, 3, 28, 1, 2, 3, 456789, timezone.utc)
     rows = [(text, -(2**63), 0.1 + 0.2, True, instant) for text in texts] + [(None,) * 5] * 2
     frame = spark.createDataFrame(rows, "t string, n long, x double, b boolean, at timestamp")
