@@ -11,6 +11,9 @@ import pyarrow as pa
 
 NO_CODE = 0
 
+# Matrices are computed in tiles of about this many cells, which stay in the processor's cache.
+TILE_CELLS = 32_768
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -66,6 +69,10 @@ def even_slices(length: int, max_rows: int) -> list[slice]:
     return [slice(length * piece // pieces, length * (piece + 1) // pieces) for piece in range(pieces)]
 
 
+def tile_rows(rows: int, columns: int) -> list[slice]:
+    return even_slices(rows, max(TILE_CELLS // columns, 1))
+
+
 def to_numpy(column: pa.Array) -> np.ndarray:
     """A plain column as a vector, and a column of equally long lists as a matrix."""
     if not pa.types.is_list(column.type):

@@ -8,6 +8,7 @@ propose their first open group at once, and are accepted unless two proposers cl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -53,7 +54,7 @@ def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, wave_row
     return delegates_of(vectors).join(labels, "delegate").select("id", "group")
 
 
-def _place_wave(waiting: DataFrame, options: DataFrame, wave_rows: int, first_fit) -> DataFrame:
+def _place_wave(waiting: DataFrame, options: DataFrame, wave_rows: int, first_fit: Callable) -> DataFrame:
     wave = materialise(waiting.orderBy(F.xxhash64("id"), "id").limit(wave_rows))
     open_groups = options.join(wave, "id", "left_semi").groupBy("id").agg(F.collect_list("scope").alias("open"))
     chosen = wave.join(open_groups, "id", "left").repartition(1).mapInArrow(first_fit, "id long, scope long")

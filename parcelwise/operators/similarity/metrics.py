@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from parcelwise.operators.similarity.blocks import NO_CODE, Block
+from parcelwise.operators.similarity.blocks import NO_CODE, Block, tile_rows
 
 # Category codes are hashed into this many presence bits per zone. A collision only loosens a bound.
 CODE_BITS = 4096
@@ -38,6 +38,10 @@ class Zones(NamedTuple):
         stacked = ({name: np.concatenate([one[name] for one in each]) for name in each[0]} for each in profiles)
         return cls(*stacked, np.concatenate(seen))
 
+    def take(self, rows: np.ndarray) -> Zones:
+        *profiles, seen = self
+        return Zones(*({name: values[rows] for name, values in each.items()} for each in profiles), seen[rows])
+
     def merged(self) -> Zones:
         """The single zone that covers all of these. NaN marks an unusable value and sets no minimum or maximum."""
         return Zones(
@@ -71,8 +75,11 @@ class Metric(ABC):
 
     def ceiling(self, queries: Block, zones: Zones) -> np.ndarray:
         """For each query and zone, a score that no vector of the zone exceeds; NaN if none can be defined."""
+        ceiling = np.empty((queries.size, len(zones.seen)))
         with np.errstate(all="ignore"):
-            ceiling = self._ceiling(self._profile(queries), _most_matches(queries, zones), zones.low, zones.high)
+            for rows in tile_rows(*ceiling.shape):
+                some = queries.take(rows)
+                ceiling[rows] = self._ceiling(self._profile(some), _most_matches(some, zones), zones.low, zones.high)
         scope = queries.scope[:, None]
         ceiling[(scope < zones.low["scope"]) | (scope > zones.high["scope"])] = np.nan
         return ceiling + 1e-8

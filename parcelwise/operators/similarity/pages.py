@@ -8,12 +8,9 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from parcelwise.operators.similarity.blocks import Block, even_slices, pack, unpack
+from parcelwise.operators.similarity.blocks import Block, pack, tile_rows, unpack
 from parcelwise.operators.similarity.metrics import Metric, Zones
 
-# Scores are computed in tiles of about this many pairs, which stay in the processor's cache.
-TILE_PAIRS = 32_768
-
 
 class Page(NamedTuple):
     """Candidates that lie together in sort order, cut into parts that each have a zone and are sorted by id."""
@@ -58,7 +55,7 @@ class Errand(Protocol):
 def tiles(metric: Metric, queries: Block, visitors: np.ndarray, part: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of the `visitors` among the queries and their scores against a part, a few rows at a time."""
     rows = np.flatnonzero(visitors)
-    for tile in even_slices(len(rows), max(TILE_PAIRS // part.size, 1)):
+    for tile in tile_rows(len(rows), part.size):
         yield rows[tile], metric.scores(queries.take(rows[tile]), part)
 
 

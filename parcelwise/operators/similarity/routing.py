@@ -8,9 +8,11 @@ too many to broadcast they are gathered into branches, and the queries descend t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,17 +51,25 @@ class Sizes:
 
 
 class _Branch(NamedTuple):
-    nodes: Sequence[int]
+    """The ids and summaries of some nodes."""
+
+    nodes: np.ndarray
     zones: Zones
     examples: Block
 
     @classmethod
     def of(cls, nodes: Sequence[int], summaries: Sequence[bytes]) -> _Branch:
         zones, examples = zip(*map(unpack, summaries))
-        return cls(nodes, Zones.concat(zones), Block(*map(np.concatenate, zip(*examples))))
+        return cls(np.array(nodes), Zones.concat(zones), Block(*map(np.concatenate, zip(*examples))))
+
+    def in_scopes_of(self, queries: Block) -> _Branch:
+        rows = (self.zones.low["scope"] <= queries.scope.max()) & (self.zones.high["scope"] >= queries.scope.min())
+        return _Branch(self.nodes[rows], self.zones.take(rows), self.examples.take(rows))
 
 
 def broadcast_queries(errand: Errand, queries: Block, candidates: DataFrame, sizes: Sizes) -> DataFrame:
+    """The answers for a few queries, which every task carries through its share of the candidates."""
+
     def search(batches: Batches) -> Batches:
         floors = errand.floors(queries)
         for batch in batches:
@@ -71,6 +81,8 @@ def broadcast_queries(errand: Errand, queries: Block, candidates: DataFrame, siz
 
 
 def broadcast_candidates(errand: Errand, queries: DataFrame, candidates: Block, sizes: Sizes) -> DataFrame:
+    """The answers among a few candidates, which every task holds as one page."""
+
     def search(batches: Batches) -> Batches:
         page = None
         for batch in batches:
@@ -91,27 +103,33 @@ def route(
     runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
     runs = materialise(runs.withColumn("node", F.monotonically_increasing_id()))
     at_home = runs.select(F.inline("answers"))
-    levels = [runs.where(F.col("page_bytes").isNotNull()).select("node", *_NODE.names)]
+    pages = runs.where(F.col("page_bytes").isNotNull()).select("node", *_NODE.names)
+    levels = [pages]
     while levels[-1].count() > sizes.root_nodes:
         levels.append(_branches(levels[-1], sizes))
     top = levels[-1].drop("content").collect()
     if not top:
         return at_home
     root = _Branch.of([row.node for row in top], [row.summary for row in top])
+    visits = _visits(errand, _travellers(runs, tasks), root, levels[:0:-1])
+    small = sum(row.page_bytes for row in top) <= sizes.broadcast_bytes
+    arrived = visits.join(pages.select("node", "content").hint("broadcast" if small else "merge"), "node", "left")
+    return at_home.unionByName(arrived.mapInArrow(partial(_search, errand, sizes), from_arrow_schema(errand.schema)))
 
-    travellers = runs.where(F.col("queries").isNotNull()).select(F.col("node").alias("home"), "queries", "floors")
-    # An id holds a run's partition and its place in it. Their sum deals neighbouring runs out to different tasks.
-    travellers = travellers.repartitionById(tasks, F.expr("int(shiftright(home, 33) + home % shiftleft(1L, 33))"))
+
+def _travellers(runs: DataFrame, tasks: int) -> DataFrame:
+    """The query blocks of the runs. A run's id holds its partition and its place there; their sum spreads the load."""
+    blocks = runs.where(F.col("queries").isNotNull()).select(F.col("node").alias("home"), "queries", "floors")
+    return blocks.repartitionById(tasks, F.expr("int(shiftright(home, 33) + home % shiftleft(1L, 33))"))
+
+
+def _visits(errand: Errand, travellers: DataFrame, root: _Branch, levels: Sequence[DataFrame]) -> DataFrame:
+    """Take the queries from the root down through the `levels` of branches, to the ids of the pages they need."""
     visits = travellers.mapInArrow(partial(_descend, errand, root), from_arrow_schema(_VISIT))
-    for branches in reversed(levels[1:]):
+    for branches in levels:
         arrived = visits.join(branches.select("node", "content").hint("merge"), "node", "left")
         visits = arrived.mapInArrow(partial(_descend, errand, None), from_arrow_schema(_VISIT))
-
-    if errand.starts_at_home:
-        visits = visits.where(F.col("node") != F.col("home"))
-    small = sum(row.page_bytes for row in top) <= sizes.broadcast_bytes
-    arrived = visits.join(levels[0].select("node", "content").hint("broadcast" if small else "merge"), "node", "left")
-    return at_home.unionByName(arrived.mapInArrow(partial(_search_pages, errand), from_arrow_schema(errand.schema)))
+    return visits.where(F.col("node") != F.col("home")) if errand.starts_at_home else visits
 
 
 def _sorted_together(queries: DataFrame, candidates: DataFrame, layout: Layout, tasks: int) -> DataFrame:
@@ -181,7 +199,9 @@ def _descend(errand: Errand, root: _Branch | None, batches: Batches) -> Batches:
 
 
 def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
-    queries, floors = _travellers(visit)
+    queries, floors = _open_queries(visit)
+    if not queries.size or not (branch := branch.in_scopes_of(queries)).nodes.size:
+        return
     wanted, answers = errand.route(queries, floors, branch.zones, branch.examples)
     if answers.num_rows:
         # No node has a negative id, and these differ enough to spread the rows over the following joins.
@@ -192,17 +212,39 @@ def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
             yield {"node": node, "home": visit["home"], **packed}
 
 
-def _search_pages(errand: Errand, batches: Batches) -> Batches:
-    for visit in _rows(batches):
-        if visit["queries"] is not None:
-            yield errand.search(*_travellers(visit), Page.from_bytes(visit["content"]))
+def _search(errand: Errand, sizes: Sizes, batches: Batches) -> Batches:
+    """Search the visited pages. A shuffle delivers a page's visits together, and small ones are searched as one."""
+    for content, visits in groupby(_rows(batches), itemgetter("content")):
+        if content is None:
+            yield from (unpack(visit["answers"]) for visit in visits)
         else:
-            yield unpack(visit["answers"])
+            page = Page.from_bytes(content)
+            yield from (errand.search(*party, page) for party in _parties(visits, sizes.run_rows))
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _parties(visits: Iterable[dict], rows: int) -> Iterator[tuple[Block, np.ndarray]]:
+    """The queries of the visits and their floors, gathered until there are `rows` of them."""
+    waiting, size = [], 0
+    for queries, floors in map(_open_queries, visits):
+        waiting.append((*queries, floors))
+        size += queries.size
+        if size >= rows:
+            yield _as_one(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _as_one(waiting)
+
 
+def _as_one(parts: Sequence[tuple]) -> tuple[Block, np.ndarray]:
+    *columns, floors = map(np.concatenate, zip(*parts))
+    return Block(*columns), floors
 
-def _travellers(visit: dict) -> tuple[Block, np.ndarray]:
-    return Block.from_bytes(visit["queries"]), np.frombuffer(visit["floors"]).copy()
+
+def _open_queries(visit: dict) -> tuple[Block, np.ndarray]:
+    """The queries of a visit and their floors, without those to which no score matters any more."""
+    floors = np.frombuffer(visit["floors"])
+    return Block.from_bytes(visit["queries"]).take(floors < np.inf), floors[floors < np.inf]
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))

@@ -18,7 +18,7 @@ from parcelwise.operators.similarity.layouts import Layout, by_categories
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, broadcast_candidates, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import VECTOR, collect_block, delegates_of, distinct_vectors
+from parcelwise.operators.similarity.vectors import collect_block, delegates_of, distinct_vectors, first_copies
 
 # How many queries have their best matches found first, where the same few candidates tend to win for everybody.
 SCOUTS = 64
@@ -47,7 +47,7 @@ def best_matches(
     if metric.favours_outliers:
         goal = replace(goal, favourites=_favourites(goal, queries, candidates, sizes))
     distinct = distinct_vectors(queries)
-    found = route(goal, distinct, _first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
+    found = route(goal, distinct, first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
     lists = _best_lists(found, goal.k).withColumnRenamed("id", "delegate")
     return _ranked(skewed_join(delegates_of(queries), lists, "delegate"), k, exclude_self)
 
@@ -67,11 +67,6 @@ def any_match(
     return delegates_of(queries).join(matched, matched.columns, "left_semi").select("scope", "id")
 
 
-def _first_copies(candidates: DataFrame, copies: int) -> DataFrame:
-    """Identical candidates tie, so only the lowest few ids among them can be picked. The hash speeds up the sort."""
-    return top_per_group(candidates.withColumn("hash", F.xxhash64(*VECTOR)), ["hash", *VECTOR], ["id"], copies)
-
-
 def _favourites(goal: BestMatches, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> Page | None:
     scouts = collect_block(queries.orderBy(F.xxhash64("id")).limit(SCOUTS))
     winners = _best_rows(broadcast_queries(goal, scouts, candidates, sizes), goal.k)

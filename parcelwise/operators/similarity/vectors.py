@@ -59,7 +59,18 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 def delegates_of(vectors: DataFrame) -> DataFrame:
     """`scope` and `id` of every vector, and as `delegate` the id that stands for it among the `distinct_vectors`."""
-    return with_group_totals(vectors, VECTOR, "id", F.min("id").alias("delegate")).select("scope", "id", "delegate")
+    grouped = with_group_totals(_hashed(vectors), ["hash", *VECTOR], "id", F.min("id").alias("delegate"))
+    return grouped.select("scope", "id", "delegate")
+
+
+def first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The `count` lowest ids of each set of identical vectors. As they all tie, no later one can make a top list."""
+    return top_per_group(_hashed(vectors), ["hash", *VECTOR], ["id"], count)
+
+
+def _hashed(vectors: DataFrame) -> DataFrame:
+    """Sorting by a hash first spares Spark nearly all comparisons of whole arrays."""
+    return vectors.withColumn("hash", F.xxhash64(*VECTOR))
 
 
 def collect_block(bounded: DataFrame) -> Block:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.joins import flag_members, skewed_join
 from parcelwise.operators.ranking import number_rows, top_per_group
-from parcelwise.plans.recommend.recommender import PAIR, Recommender
+from parcelwise.plans.recommend.book import PAIR
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.stages import default_run
 from parcelwise.sources.outputs import Outputs
 from parcelwise.workspace import materialise
@@ -91,7 +92,7 @@ def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFra
     links = materialise(skewed_join(links, books, "neighbour_id"))
     surviving = weights.join(run.surviving_catalogue.select("id_props", "freq"), "id_props")
     reach = surviving.groupBy("id_props", "freq").agg(F.count("*").alias("all_holders"))
-    stated = run.book.accounts.accounts.select("id_accs", F.col("number_of_properties").alias("stated_properties"))
+    stated = run.book.accounts.table.select("id_accs", F.col("number_of_properties").alias("stated_properties"))
     pairs = (
         links.join(surviving.withColumnRenamed("id_accs", "neighbour_id"), "neighbour_id")
         .groupBy(*PAIR, "is_target")

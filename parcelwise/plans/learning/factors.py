@@ -19,8 +19,8 @@ from parcelwise.operators.similarity.layouts import by_length
 from parcelwise.operators.similarity.metrics import DotProduct
 from parcelwise.operators.similarity.search import best_matches
 from parcelwise.operators.similarity.vectors import vector_table
+from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import PAIR, Book
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables

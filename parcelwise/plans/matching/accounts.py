@@ -29,11 +29,12 @@ class AccountSpace:
 
     def __init__(self, tables: Tables):
         self._spark = tables.spark
-        self.accounts = tables.read("accounts", ["id_accs", *RAW_COLUMNS])
+        self.table = tables.read("accounts", ["id_accs", *RAW_COLUMNS])
+        self.ids = self.table.select("id_accs")
 
     @stage
     def fit(self) -> AccountFit:
-        return AccountFit.of(self.accounts)
+        return AccountFit.of(self.table)
 
     @stage
     def indicators(self) -> int:
@@ -41,7 +42,7 @@ class AccountSpace:
 
     @stage
     def vectors(self) -> DataFrame:
-        scaled, _ = side_by_side(self._spark, lambda: self.fit.scale(self.accounts), lambda: self.indicators)
+        scaled, _ = side_by_side(self._spark, lambda: self.fit.scale(self.table), lambda: self.indicators)
         return stored(account_vectors(scaled))
 
     def vectors_of(self, listed: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import Book, Recommender
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
+from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
+from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import PAIR, Book, by_score
+from parcelwise.plans.recommend.recommender import by_score
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
-# A hub holds more properties than this and is also the neighbour of more accounts than this. Offering each of its
-# holdings to each of those accounts would take their product in rows, so hubs are pooled (see `_with_hubs`).
-HUB_SIZE = 128
+# A hub holds more than HEAD_SIZE properties, and is the neighbour of so many accounts that offering each holding to
+# each of them would take more than HUB_ROWS rows. Hubs are pooled instead (see `_with_hubs`).
+HUB_ROWS = 500_000
+HEAD_SIZE = 128
 
 SUGGESTION_TABLE = "all_suggestions"
 
 
-def suggestions_for_everyone(book: Book, settings: Settings = Settings(), hub_size: int = HUB_SIZE) -> DataFrame:
+def suggestions_for_everyone(
+    book: Book, settings: Settings = Settings(), hub_rows: int = HUB_ROWS, head_size: int = HEAD_SIZE
+) -> DataFrame:
     """`id_accs`, `id_prop`, `rank`, `score` and `holders`. All holdings count; there is no veto or inheritance."""
     space = book.accounts
     links, holdings = side_by_side(
@@ -31,16 +36,15 @@ def suggestions_for_everyone(book: Book, settings: Settings = Settings(), hub_si
         lambda: book.holdings,
     )
     weights = holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", settings.weight())
-    hubs = _frequent(weights, hub_size).join(_frequent(links, hub_size), "neighbour_id")
-    to_hubs = materialise(links.join(hubs, "neighbour_id"))
+    to_hubs = materialise(skewed_join(links, _hubs(links, weights, hub_rows, head_size), "neighbour_id"))
 
     plain_links = links.join(to_hubs, "id_accs", "left_anti")
     totals = _totals(plain_links, plain_links, weights).where(~F.col("owned")).drop("owned")
     if not to_hubs.isEmpty():
-        totals = totals.unionByName(_with_hubs(links, to_hubs, weights, settings.list_length, hub_size))
+        totals = totals.unionByName(_with_hubs(links, to_hubs, weights, settings.list_length, head_size))
     shortlist = materialise(top_per_group(_scored(totals), ["id_accs"], by_score(), settings.list_length))
 
-    unserved = space.accounts.select("id_accs").join(shortlist, "id_accs", "left_anti")
+    unserved = space.ids.join(shortlist, "id_accs", "left_anti")
     popular = book.offer_popular(unserved, settings.fallback_length).join(holdings, PAIR, "left_anti")
     fallback = top_per_group(popular, ["id_accs"], ["rank"], settings.fallback_length)
     both = shortlist.unionByName(fallback, allowMissingColumns=True)
@@ -53,8 +57,10 @@ def recommend_all_accounts(spark: SparkSession, data_dir: str, output_dir: str |
     return Outputs(spark, output_dir).write_table(SUGGESTION_TABLE, suggestions)
 
 
-def _frequent(frame: DataFrame, more_than: int) -> DataFrame:
-    return frame.groupBy("neighbour_id").count().where(F.col("count") > more_than).drop("count")
+def _hubs(links: DataFrame, weights: DataFrame, hub_rows: int, head_size: int) -> DataFrame:
+    sizes = weights.groupBy("neighbour_id").agg(F.count("*").alias("size")).where(F.col("size") > head_size)
+    reach = links.groupBy("neighbour_id").count().join(sizes, "neighbour_id")
+    return reach.where(F.col("size") * F.col("count") > hub_rows).select("neighbour_id")
 
 
 def _scored(totals: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def _with_hubs(links: DataFrame, to_hubs: DataFrame, weights: DataFrame, length:
         .where(~F.col("owned"))
     )
     heads = top_per_group(_scored(pooled), ["pool"], by_score(), head_size)
-    from_heads = materialise(pools.join(heads, "pool").join(touched, PAIR, "left_anti"))
+    from_heads = materialise(skewed_join(pools, heads, "pool").join(touched, PAIR, "left_anti"))
     satisfied = from_heads.groupBy("id_accs").count().where(F.col("count") >= length)
     from_pools = pools.join(satisfied, "id_accs", "left_anti").join(pooled, "pool").join(touched, PAIR, "left_anti")
     columns = [*PAIR, "total", "holders"]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.plans.recommend.recommender import Book, Recommender
+from parcelwise.plans.recommend.book import Book
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.renumbering import Renumbering
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs

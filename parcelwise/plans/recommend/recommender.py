@@ -17,9 +17,7 @@ from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.inheritance import Rule, pass_down
 from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
-from parcelwise.plans.catalogue import most_popular, stored_catalogue
-from parcelwise.plans.matching.accounts import AccountSpace
-from parcelwise.plans.matching.properties import PropertySpace
+from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side, stage
@@ -27,7 +25,6 @@ from parcelwise.workspace import materialise
 
 TARGET = ["batch", "id_accs"]
 NEIGHBOUR = ["batch", "neighbour_id"]
-PAIR = ["id_accs", "id_props"]
 MAX_BATCHES = 64
 
 # A target hands on its rounded score as the weight of a single holder.
@@ -38,51 +35,6 @@ def by_score() -> list[Column]:
     return [F.desc("score"), F.desc("holders"), F.asc("id_props")]
 
 
-def other_accounts(tables: Tables) -> DataFrame:
-    """The ids of the accounts that are not in the target list."""
-    return tables.read("accounts", ["id_accs"]).join(tables.read("targets"), "id_accs", "left_anti")
-
-
-class Book:
-    """What runs on the same tables have in common, whoever their targets are."""
-
-    def __init__(self, tables: Tables):
-        self.tables = tables
-
-    @stage
-    def accounts(self) -> AccountSpace:
-        return AccountSpace(self.tables)
-
-    @stage
-    def properties(self) -> PropertySpace:
-        return PropertySpace(self.tables)
-
-    @stage
-    def catalogue(self) -> DataFrame:
-        return stored_catalogue(self.tables)
-
-    @stage
-    def holdings(self) -> DataFrame:
-        """`id_accs`, `id_props` and the number of purchases, `holdings`, of every known account in the catalogue."""
-        return materialise(self.count_holdings(self.tables.read("account_properties", PAIR)))
-
-    def count_holdings(self, purchases: DataFrame) -> DataFrame:
-        counted = purchases.groupBy(*PAIR).agg(F.count("*").alias("holdings"))
-        known = self.accounts.accounts.select("id_accs")
-        return counted.join(self.catalogue.select("id_props"), "id_props").join(known, "id_accs")
-
-    def popular_ids(self, count: int) -> Column:
-        """The `count` most popular properties in order, as one array."""
-        in_order = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "id_props")))
-        return most_popular(self.catalogue, count).agg(in_order["id_props"]).scalar()
-
-    def offer_popular(self, accounts: DataFrame, count: int) -> DataFrame:
-        """Each row of `accounts` once for each of the `count` most popular properties, with `id_props` and `rank`."""
-        listed = accounts.withColumn("popular", self.popular_ids(count))
-        offered = listed.select(*accounts.columns, F.posexplode("popular").alias("rank", "id_props"))
-        return offered.withColumn("rank", F.col("rank") + 1)
-
-
 class Recommender:
     """One run for the accounts in `requests.id_accs`.
 
@@ -112,7 +64,7 @@ class Recommender:
     @stage
     def targets(self) -> DataFrame:
         """The known accounts among the requests, once per batch. `seat` numbers them in order of inheritance."""
-        known = self._requests.select(*TARGET).distinct().join(self.book.accounts.accounts.select("id_accs"), "id_accs")
+        known = self._requests.select(*TARGET).distinct().join(self.book.accounts.ids, "id_accs")
         if self._batches == 1:
             return materialise(known.withColumn("seat", F.col("id_accs")))
         return materialise(known.orderBy(*TARGET).withColumn("seat", F.monotonically_increasing_id()))

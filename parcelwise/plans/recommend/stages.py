@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.matching.properties import PropertySpace
-from parcelwise.plans.recommend.recommender import PAIR, Recommender, other_accounts
+from parcelwise.plans.recommend.book import PAIR, other_accounts
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.features.accounts import account_vectors
+from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import PAIR, Book, Recommender
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.upkeep.accounts import merged_accounts
 from parcelwise.sources.outputs import Outputs

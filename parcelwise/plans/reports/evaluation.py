@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import total
 from parcelwise.operators.joins import flag_members, skewed_join
-from parcelwise.plans.recommend.recommender import PAIR, Recommender
+from parcelwise.plans.recommend.book import PAIR
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import ORDERS, Settings
 from parcelwise.plans.recommend.stages import default_run
 from parcelwise.sources.tables import Tables

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.joins import flag_members
 from parcelwise.plans.features.properties import is_usable, property_type
+from parcelwise.plans.recommend.book import PAIR
 from parcelwise.plans.recommend.jobs import as_published
-from parcelwise.plans.recommend.recommender import PAIR
 from parcelwise.plans.recommend.stages import default_run
 from parcelwise.workspace import materialise
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.plans.catalogue import catalogue_of
-from parcelwise.plans.recommend.recommender import PAIR, other_accounts
+from parcelwise.plans.recommend.book import PAIR, other_accounts
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables

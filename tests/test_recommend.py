@@ -11,9 +11,10 @@ from parcelwise import cli
 from parcelwise.definitions import definition
 from parcelwise.plans.matching.accounts import split_targets_into_batches
 from parcelwise.plans.recommend import campaigns
+from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.everyone import suggestions_for_everyone
 from parcelwise.plans.recommend.jobs import recommend_properties
-from parcelwise.plans.recommend.recommender import Book, Recommender
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.recommend.variants import refresh_recommendations
 from parcelwise.sources.csv_files import write_csv
@@ -123,10 +124,10 @@ def test_the_command_line_lists_and_runs_jobs_and_reports_missing_input(spark, w
     assert "is missing" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("hub_size", [2, 7])
-def test_pooling_hubs_changes_no_suggestion(spark, data_root, hub_size):
+@pytest.mark.parametrize("hub_rows, head_size", [(0, 2), (200, 12)])
+def test_pooling_hubs_changes_no_suggestion(spark, data_root, hub_rows, head_size):
     data_dir = str(data_root / "sf0.001")
-    pooled = suggestions_for_everyone(Book(Tables(spark, data_dir)), hub_size=hub_size)
+    pooled = suggestions_for_everyone(Book(Tables(spark, data_dir)), hub_rows=hub_rows, head_size=head_size)
     assert_same_table(pooled, expected(data_dir, "recommend_all_accounts"))
 
 
