@@ -26,6 +26,7 @@ from parcelwise.workspace import materialise
 TARGET = ["batch", "id_accs"]
 NEIGHBOUR = ["batch", "neighbour_id"]
 MAX_BATCHES = 64
+FIRST_TRIES_PER_SUGGESTION = 32
 
 # A target hands on its rounded score as the weight of a single holder.
 MEAN_OF_OFFERS = Rule({"total": "sum", "holders": "sum"}, lambda lib, total, holders: (lib.rint(total / holders), 1))
@@ -146,27 +147,26 @@ class Recommender:
 
     @stage
     def candidates(self) -> DataFrame:
-        """All that a target could be offered: `neighbour_scores` after any inheritance and per-target veto."""
-        scores = self.neighbour_scores
-        if self.settings.inherit:
-            offers = self.offers.withColumns({"total": F.col("weight"), "holders": F.lit(1)})
-            scores = _scored(self._inherit(offers, MEAN_OF_OFFERS))
-        return self._veto_per_target(scores) if self.settings.veto == "per_target" else scores
+        """All that a target could be offered: `neighbour_scores`, with what it inherits if the settings say so."""
+        if not self.settings.inherit:
+            return self.neighbour_scores
+        offers = self.offers.withColumns({"total": F.col("weight"), "holders": F.lit(1)})
+        return _scored(self._inherit(offers, MEAN_OF_OFFERS))
 
     def shortlist(self, order: str, length: int) -> DataFrame:
-        """Each target's first `length` candidates in the given order, with their `rank`."""
-        if order == "score":
-            return top_per_group(self.candidates, TARGET, by_score(), length)
-        if self.settings.veto == "per_target":
-            return top_per_group(self.candidates.select(*TARGET, "id_props"), TARGET, ["id_props"], length)
-        # The lowest ids of a union are among the lowest ids of its parts, so even a huge holder offers only a few.
-        lowest = top_per_group(self.neighbour_holdings, NEIGHBOUR, ["id_props"], length)
-        offers = skewed_join(self.neighbours, lowest.drop("rank"), NEIGHBOUR)
-        if self.settings.inherit:
-            pairs = self._inherit(offers, Rule({}, lowest=length))
-        else:
-            pairs = offers.select(*TARGET, "id_props").distinct()
-        return top_per_group(pairs, TARGET, ["id_props"], length)
+        """Each target's first `length` candidates in the given order that its own veto leaves, with their `rank`."""
+        if self.settings.veto != "per_target":
+            return self._first_candidates(order, length)
+        # Most lists fill up from their first candidates. Only the others need all of theirs put to the veto.
+        tried = length * FIRST_TRIES_PER_SUGGESTION
+        first = materialise(self._first_candidates(order, tried))
+        kept = materialise(top_per_group(self._veto_per_target(first), TARGET, ["rank"], length))
+        short = first.where(F.col("rank") == tried).join(kept.where(F.col("rank") == length), TARGET, "left_anti")
+        if short.isEmpty():
+            return kept
+        rest = self._veto_per_target(materialise(self.candidates.join(short, TARGET, "left_semi")))
+        redone = top_per_group(rest, TARGET, by_score() if order == "score" else ["id_props"], length)
+        return kept.join(short, TARGET, "left_anti").unionByName(redone.select(*kept.columns))
 
     def fallback_length(self) -> int:
         """How many properties the fallback really has, as the catalogue may be shorter than the setting."""
@@ -189,6 +189,18 @@ class Recommender:
         suggestions = self.lists(self.settings.order, self.settings.list_length)
         return self._widened(suggestions) if self.settings.similar_per_suggestion else suggestions
 
+    def _first_candidates(self, order: str, count: int) -> DataFrame:
+        if order == "score":
+            return top_per_group(self.candidates, TARGET, by_score(), count)
+        # The lowest ids of a union are among the lowest ids of its parts, so even a huge holder offers only a few.
+        lowest = top_per_group(self.neighbour_holdings, NEIGHBOUR, ["id_props"], count)
+        offers = skewed_join(self.neighbours, lowest.drop("rank"), NEIGHBOUR)
+        if self.settings.inherit:
+            pairs = self._inherit(offers, Rule({}, lowest=count))
+        else:
+            pairs = offers.select(*TARGET, "id_props").distinct()
+        return top_per_group(pairs, TARGET, ["id_props"], count)
+
     def _inherit(self, offers: DataFrame, rule: Rule) -> DataFrame:
         edges = self.neighbours.select(F.col("seat").alias("heir"), F.col("neighbour_seat").alias("source"))
         seated = offers.select(F.col("seat").alias("node"), F.col("id_props").alias("item"), *rule.merge)
@@ -197,17 +209,17 @@ class Recommender:
             return settled.withColumnRenamed("seat", "id_accs").withColumn("batch", F.lit(0).cast("long"))
         return settled.join(self.targets, "seat").drop("seat")
 
-    def _veto_per_target(self, scores: DataFrame) -> DataFrame:
+    def _veto_per_target(self, pairs: DataFrame) -> DataFrame:
         """Compare the targets offered a property with its holders, each property being a scope of its own."""
-        space, scores = self.book.accounts, materialise(scores)
-        holders = self.weights.join(scores, "id_props", "left_semi")
+        space = self.book.accounts
+        holders = self.weights.join(pairs, "id_props", "left_semi")
         offered, holding = side_by_side(
-            scores.sparkSession,
-            lambda: materialise(_in_scope(self.target_vectors, scores, "id_props")),
+            pairs.sparkSession,
+            lambda: materialise(_in_scope(self.target_vectors, pairs, "id_props")),
             lambda: materialise(_in_scope(space.vectors, holders, "id_props")),
         )
         blocked = space.unlike_any(offered, holding, self.settings.threshold)
-        return scores.join(blocked.toDF("id_props", "id_accs"), PAIR, "left_anti")
+        return pairs.join(blocked.toDF("id_props", "id_accs"), PAIR, "left_anti")
 
     def _widened(self, suggestions: DataFrame) -> DataFrame:
         space = self.book.properties

@@ -10,10 +10,10 @@ import pytest
 from parcelwise import cli
 from parcelwise.definitions import definition
 from parcelwise.plans.matching.accounts import split_targets_into_batches
-from parcelwise.plans.recommend import campaigns
+from parcelwise.plans.recommend import campaigns, recommender
 from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.everyone import suggestions_for_everyone
-from parcelwise.plans.recommend.jobs import recommend_properties
+from parcelwise.plans.recommend.jobs import recommend_per_target_veto, recommend_properties
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.recommend.variants import refresh_recommendations
@@ -65,6 +65,7 @@ def csv_rows(folder: Path) -> list[dict]:
         ({"veto": "none"}, [101, 102, 103], [101, 102, 103]),
         ({"veto": "none", "inherit": False}, [101, 102, 103], [101, 103]),
         ({"veto": "per_target"}, [101, 102, 103], [101]),
+        ({"veto": "per_target", "order": "score"}, [103, 101, 102], [101]),
         ({"veto": "none", "list_length": 2}, [101, 102], [101, 102]),
         ({"veto": "none", "list_length": 2, "order": "score"}, [103, 101], [103, 101]),
     ],
@@ -131,6 +132,12 @@ def test_pooling_hubs_changes_no_suggestion(spark, data_root, hub_rows, head_siz
     assert_same_table(pooled, expected(data_dir, "recommend_all_accounts"))
 
 
+def test_the_per_target_veto_looks_beyond_its_first_tries(spark, data_root, monkeypatch):
+    data_dir = str(data_root / "sf0.001")
+    monkeypatch.setattr(recommender, "FIRST_TRIES_PER_SUGGESTION", 1)
+    assert_same_table(recommend_per_target_veto(spark, data_dir), expected(data_dir, "recommend_per_target_veto"))
+
+
 def test_campaigns_resume_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     publish, published = Outputs.publish, []
 
