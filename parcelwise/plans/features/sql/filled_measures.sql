@@ -13,8 +13,14 @@ WITH raw AS (
     SELECT *, coalesce(after_fine, avg(after_fine) OVER (PARTITION BY measure, building_status, property_type_1))
                AS after_coarse
     FROM fine
+), donated AS (
+    SELECT *, coalesce(after_coarse, avg(after_coarse)
+                  FILTER (property_type_1 = 'Other' AND measure IN ('occupancy_rate', 'sale_amount__c'))
+                  OVER (PARTITION BY measure)) AS after_other
+    FROM coarse
 )
-SELECT *, coalesce(after_coarse, avg(after_coarse)
-              FILTER (property_type_1 = 'Other' AND measure IN ('occupancy_rate', 'sale_amount__c'))
-              OVER (PARTITION BY measure)) AS filled
-FROM coarse
+-- The mean of equal values is that value, whatever rounding made of their sum.
+SELECT *, if(after_other IS NOT NULL AND min(given) OVER w = max(given) OVER w, min(given) OVER w, after_other)
+           AS filled
+FROM donated
+WINDOW w AS (PARTITION BY measure)

@@ -22,8 +22,18 @@ from parcelwise.plans.recommend.stages import default_run
 from parcelwise.sources.outputs import Outputs
 from parcelwise.workspace import materialise
 
-# Counts that describe a candidate; the model sees their logarithms.
-SIGNALS = ("holders", "mean_weight", "best_rank", "smallest_book", "other_holders", "freq", "stated_properties")
+# What describes a candidate of an account. The model sees the logarithm of each.
+SIGNALS = (
+    "holders",  # neighbours that hold the property
+    "mean_weight",  # how often they bought it
+    "best_rank",  # the place of the nearest of them
+    "closest_gap",  # and its distance from a similarity of 1, in ten-thousandths
+    "smallest_book",  # the fewest properties that any of them holds
+    "other_holders",  # all its holders besides the account
+    "freq",  # its deal links
+    "stated_properties",  # the account's own count of its properties
+    "twins",  # neighbours that cannot be told from the account, and so were picked by id alone
+)
 
 REGULARISATION = 1e-4
 MAX_ITERATIONS = 30
@@ -89,10 +99,11 @@ def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
 def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per account of `links` and candidate, with the `SIGNALS` and as `label` whether it holds it."""
     books = weights.groupBy(F.col("id_accs").alias("neighbour_id")).agg(F.count("*").alias("book"))
-    links = materialise(skewed_join(links, books, "neighbour_id"))
+    links = materialise(skewed_join(links, books, "neighbour_id", "left"))
     surviving = weights.join(run.surviving_catalogue.select("id_props", "freq"), "id_props")
     reach = surviving.groupBy("id_props", "freq").agg(F.count("*").alias("all_holders"))
     stated = run.book.accounts.table.select("id_accs", F.col("number_of_properties").alias("stated_properties"))
+    twins = links.groupBy("id_accs").agg(F.count_if(F.col("similarity") >= 1).alias("twins"))
     pairs = (
         links.join(surviving.withColumnRenamed("id_accs", "neighbour_id"), "neighbour_id")
         .groupBy(*PAIR, "is_target")
@@ -100,12 +111,13 @@ def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFra
             F.count("*").alias("holders"),
             F.avg("weight").alias("mean_weight"),
             F.min("rank").alias("best_rank"),
+            ((1 - F.max("similarity")) * 10_000).alias("closest_gap"),
             F.min("book").alias("smallest_book"),
         )
     )
     return (
         skewed_join(flag_members(pairs, weights.select(*PAIR), "held"), reach, "id_props")
-        .join(stated, "id_accs")
+        .join(twins.join(stated, "id_accs"), "id_accs")
         .withColumn("label", F.col("held").cast("double"))
         # A stand-in's own holding is left out of the count, or the count would give the answer away.
         .withColumn("other_holders", F.col("all_holders") - F.col("label"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,11 +17,14 @@ from parcelwise.plans.features.accounts import NUMBERS, AccountFit
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import ACCOUNT_FLAGS
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 SEGMENTS = 8
 MAX_ITERATIONS = 50
-SEED = 1
+
+# One start of k-means can end in a poor local optimum, so the best of several is taken.
+SEEDS = (1, 2, 3)
 
 
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,14 +38,8 @@ def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     wide = one_hot(filled, ["investor_type"], fit.vocabulary)
     names = [name for name in wide.columns if name != "id_accs"]
     values = F.array(*map(quoted, names)).cast("array<double>")
-    points = materialise(wide.select("id_accs", values.alias("values"))).withColumn(
-        "features", array_to_vector("values")
-    )
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        kmeans = KMeans(k=SEGMENTS, maxIter=MAX_ITERATIONS, tol=1e-3, seed=SEED, predictionCol="segment")
-        assigned = kmeans.fit(points).transform(points)
+    points = materialise(wide.select("id_accs", values.alias("values")))
+    assigned = _assign_segments(points.withColumn("features", array_to_vector("values")))
     means = assigned.groupBy("segment").agg(
         F.count("*").alias("accounts"),
         F.lit(names).alias("feature_names"),
@@ -49,4 +48,14 @@ def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     stored = Outputs(spark, output_dir).write_table("segment_means", means)
     squares = F.zip_with("values", "mean", lambda value, mean: (value - mean) * (value - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There are at most SEGMENTS means.
     return assigned.join(F.broadcast(stored), "segment").select("id_accs", "segment", distance.alias("distance"))
+
+
+def _assign_segments(points: DataFrame) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumn("segment", F.lit(0))
+    # The block solver fails where there are fewer distinct points than segments.
+    kmeans = KMeans(k=SEGMENTS, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row", predictionCol="segment")
+    models = side_by_side(points.sparkSession, *(partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in SEEDS))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

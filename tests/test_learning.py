@@ -106,7 +106,7 @@ def test_learned_probabilities_separate_held_candidates_and_are_calibrated(spark
     held = found.hit.notna()
     area_under_curve = (found.probability.rank()[held].mean() - (held.sum() + 1) / 2) / (~held).sum()
     in_order = found.sort_values(["probability", "id_props"], ascending=[False, True])
-    assert area_under_curve >= 0.7
+    assert area_under_curve >= 0.8
     assert found.probability.mean() == pytest.approx(held.mean(), rel=0.25)
     assert (in_order.groupby("id_accs").cumcount() + 1 == in_order["rank"]).all()
 
@@ -147,3 +147,9 @@ def test_chosen_lists_beat_six_by_score(spark, data_dir):
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
+
+
+@pytest.mark.parametrize("accounts", [1, 3])
+def test_fewer_accounts_than_segments(spark, tmp_path, accounts):
+    data_dir = write_tables(tmp_path, accounts=awkward_tables(seed=6)["accounts"][1 : 1 + accounts])
+    assert [row.distance for row in account_segments(spark, data_dir).collect()] == [0] * accounts
