@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
+from parcelwise.operators.joins import broadcast_if_small
 
 UNIT_RANGE = (0.0, 1.0)
 
@@ -35,11 +36,6 @@ def collect_bounds(table: DataFrame) -> dict[str, Bounds]:
     return {row.feature: Bounds(row.min_value, row.max_value) for row in table.collect()}
 
 
-def scaled(value: Column, min_value: Column, max_value: Column) -> Column:
-    """(x - min) / (max - min). A constant feature is only shifted, which takes its own values to 0."""
-    return (value - min_value) / F.when(max_value > min_value, max_value - min_value).otherwise(1.0)
-
-
 def apply_bounds(
     frame: DataFrame, bounds: Mapping[str, Bounds], feature_range: tuple[float, float] = UNIT_RANGE
 ) -> DataFrame:
@@ -47,7 +43,7 @@ def apply_bounds(
     low, high = feature_range
     if not low < high:
         raise ValueError(f"The feature range must rise, not run from {low} to {high}")
-    columns = {name: scaled(F.col(quoted(name)), *map(_double, pair)) for name, pair in bounds.items()}
+    columns = {name: _scaled(name, pair) for name, pair in bounds.items()}
     if feature_range != UNIT_RANGE:
         columns = {name: unit * (high - low) + low for name, unit in columns.items()}
     return frame.withColumns(columns)
@@ -60,5 +56,15 @@ def minmax_scale(
     return apply_bounds(frame, collect_bounds(bounds_table(frame, columns)), feature_range)
 
 
-def _double(value: float | None) -> Column:
-    return F.lit(None).cast("double") if value is None else F.lit(float(value))
+def scale_feature_rows(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Scale the `value` of each row by the `min_value` and `max_value` of its `feature`, however many there are."""
+    span = F.when(F.col("max_value") > F.col("min_value"), F.col("max_value") - F.col("min_value")).otherwise(1.0)
+    with_bounds = rows.join(broadcast_if_small(bounds), "feature")
+    return with_bounds.withColumn("value", (F.col("value") - F.col("min_value")) / span).select(*rows.columns)
+
+
+def _scaled(name: str, bounds: Bounds) -> Column:
+    """(x - min) / (max - min). A constant feature is only shifted, which takes its own values to 0."""
+    if bounds.min_value is None:
+        return F.lit(None).cast("double")
+    return (F.col(quoted(name)) - float(bounds.min_value)) / (bounds.max_value - bounds.min_value or 1.0)

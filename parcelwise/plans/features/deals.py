@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators import encoding, scaling
-from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.plans.features.opportunities import unscaled_deals
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
@@ -52,12 +51,8 @@ def profile_bounds(profile: DataFrame) -> DataFrame:
 def scaled_profile(tables: Tables) -> DataFrame:
     """`id_props`, `feature` and scaled `value`, leaving out category counts that scale to 0."""
     profile = materialise(profile_of(read_links(tables), tables.read("opportunities")))
-    value = scaling.scaled(F.col("value"), F.col("min_value"), F.col("max_value"))
-    return (
-        profile.join(broadcast_if_small(profile_bounds(profile)), "feature")
-        .select("id_props", "feature", value.alias("value"))
-        .where(F.col("feature").isin(*ALWAYS_PRESENT) | (F.col("value") > 0))
-    )
+    scaled = scaling.scale_feature_rows(profile, profile_bounds(profile))
+    return scaled.where(F.col("feature").isin(*ALWAYS_PRESENT) | (F.col("value") > 0))
 
 
 def feature_maps(features: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ class AccountSpace:
 
     @stage
     def vectors(self) -> DataFrame:
+        """Stored once. Every search also needs `indicators`, so these are counted while the bounds are fitted."""
         scaled, _ = side_by_side(self._spark, lambda: self.fit.scale(self.table), lambda: self.indicators)
         return stored(account_vectors(scaled))
 

@@ -59,10 +59,10 @@ def similar_properties_by_deals(spark: SparkSession, data_dir: str) -> DataFrame
     """For every catalogue property, find the three with the most similar deal history."""
     tables = Tables(spark, data_dir)
     features, catalogue = side_by_side(spark, lambda: deals.scaled_profile(tables), lambda: stored_catalogue(tables))
-    names = sorted(row.feature for row in collect_vocabulary(features.select("feature").distinct()))
-    columns = {f"feature_{position}": name for position, name in enumerate(names)}
+    names = {*deals.ALWAYS_PRESENT, *(row.feature for row in collect_vocabulary(features.select("feature").distinct()))}
+    columns = {f"feature_{position}": name for position, name in enumerate(sorted(names))}
     values = (F.max(F.when(F.col("feature") == name, F.col("value"))).alias(column) for column, name in columns.items())
-    wide = features.join(catalogue, "id_props", "left_semi").groupBy("id_props").agg(F.count("*"), *values)
+    wide = features.join(catalogue, "id_props", "left_semi").groupBy("id_props").agg(*values)
     vectors = stored(vector_table(wide.fillna(0.0), "id_props", list(columns)))
     matches = best_matches(vectors, vectors, Correlation(), MATCHES, by_leading_features)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")

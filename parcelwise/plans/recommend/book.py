@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.plans.catalogue import most_popular, stored_catalogue
+from parcelwise.plans.features.accounts import RAW_COLUMNS
 from parcelwise.plans.matching.accounts import AccountSpace
 from parcelwise.plans.matching.properties import PropertySpace
 from parcelwise.sources.tables import Tables
-from parcelwise.stages import stage
+from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
 
 PAIR = ["id_accs", "id_props"]
 
+# What a run reads of each table; None stands for every column.
+COLUMNS_READ = {
+    "accounts": ["id_accs", *RAW_COLUMNS],
+    "properties": None,
+    "opportunities": ["id_deals"],
+    "account_properties": PAIR,
+    "deal_properties": ["id_deals", "id_props"],
+}
+
 
 def other_accounts(tables: Tables) -> DataFrame:
     """The ids of the accounts that are not in the target list."""
@@ -25,6 +37,8 @@ class Book:
 
     def __init__(self, tables: Tables):
         self.tables = tables
+        # A missing table or column should stop a run before it has computed anything.
+        side_by_side(tables.spark, *(partial(tables.read, name, columns) for name, columns in COLUMNS_READ.items()))
 
     @stage
     def accounts(self) -> AccountSpace:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.plans.features import accounts
+from parcelwise.plans.recommend.book import COLUMNS_READ
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
 
@@ -17,15 +17,6 @@ ID_ORDERS = ("number", "text", "file")
 
 _KEYS = {"accounts": "id_accs", "properties": "id_props", "opportunities": "id_deals"}
 
-# What a run reads of each table; None stands for every column.
-_COLUMNS_READ = {
-    "accounts": ["id_accs", *accounts.RAW_COLUMNS],
-    "properties": None,
-    "opportunities": ["id_deals"],
-    "account_properties": ["id_accs", "id_props"],
-    "deal_properties": ["id_deals", "id_props"],
-}
-
 
 class Renumbering:
     """The inputs of a run as `tables`, numbered by id `text` or by position in their `file`s."""
@@ -35,7 +26,7 @@ class Renumbering:
             raise ValueError(f"id_order must be one of {', '.join(ID_ORDERS)}, not {order!r}")
         as_text = source.with_text_ids()
         self._numbers = {key: _numbered(as_text.read(table, [key]), order) for table, key in _KEYS.items()}
-        columns = _COLUMNS_READ | {requests: ["id_accs"]}
+        columns = COLUMNS_READ | {requests: ["id_accs"]}
         self.tables = source.replacing(**{name: self._encode(as_text.read(name, columns[name])) for name in columns})
 
     def restore(self, frame: DataFrame) -> DataFrame:
