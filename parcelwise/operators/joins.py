@@ -28,9 +28,10 @@ def skewed_join(frame: DataFrame, summary: DataFrame, keys: str | list[str], how
     """Join rows in which one key may be very common to a `summary` that was just aggregated or joined by that key.
 
     Adaptive execution splits a hot partition only if both sides are shuffled for the join itself. The summary is
-    already partitioned by the key, so it has to give that up first.
+    already partitioned by the key, so it is first spread by a hash of the key, which a retried task repeats exactly.
     """
-    return frame.join(summary.hint("rebalance"), keys, how)
+    names = [keys] if isinstance(keys, str) else keys
+    return frame.join(summary.repartition(F.xxhash64(*names)), names, how)
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], member: str, *aggregates: Column) -> DataFrame:

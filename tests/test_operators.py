@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.dates import utc_date
 from parcelwise.functions.numbers import log1p, log1p_abs, power
 from parcelwise.operators import cleaning, encoding, imputation, scaling
-from parcelwise.operators.joins import upsert
+from parcelwise.operators.joins import skewed_join, upsert, with_group_totals
 from parcelwise.operators.ranking import number_rows, top_per_group
 from parcelwise.plans.features.steps import deal_indicator_columns
 from tests.support import expected, rows_of
@@ -150,3 +150,22 @@ def test_a_group_is_cut_before_it_is_shuffled(spark, capsys):
     top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3).explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange") < plan.index("3, Partial")
+
+
+def test_group_totals_reach_every_member_of_a_hot_group(spark):
+    frame = spark.range(1000).withColumn("group", F.greatest("id", F.lit(997)))
+    totals = with_group_totals(frame, ["group"], "id", F.count("*").alias("x"))
+    assert values_of(totals.orderBy("id")) == [998] * 998 + [1, 1]
+
+
+def test_a_join_to_a_summary_splits_its_hot_key(spark, capsys):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    strict.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    strict.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    strict.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    frame = strict.range(20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(500)))
+    joined = skewed_join(frame, frame.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
