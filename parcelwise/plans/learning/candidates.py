@@ -79,7 +79,7 @@ def best_list_lengths(judged: DataFrame, longest: int = LONGEST_LIST) -> DataFra
 
 def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
     """The pairs of `run.neighbour_scores` with their `holders` and a `probability`."""
-    run.prepare("neighbours", "vetoed")
+    run.prepare("neighbours", "vetoed", "weights")
     space, weights = run.book.accounts, materialise(run.weights)
     stand_ins = run.neighbours.where(F.col("neighbour_seat").isNull()).select(F.col("neighbour_id").alias("id_accs"))
     links = run.neighbours.unionByName(space.neighbours(space.vectors_of(stand_ins)), allowMissingColumns=True)

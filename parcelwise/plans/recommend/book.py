@@ -52,10 +52,15 @@ class Book:
     def catalogue(self) -> DataFrame:
         return stored_catalogue(self.tables)
 
+    @stage
+    def purchases(self) -> DataFrame:
+        """The raw pairs, repeats included. This is the largest input, so stages narrow it down before they count."""
+        return self.tables.read("account_properties", PAIR)
+
     @stage
     def holdings(self) -> DataFrame:
         """`id_accs`, `id_props` and the number of purchases, `holdings`, for known accounts and the catalogue."""
-        return materialise(self.count_holdings(self.tables.read("account_properties", PAIR)))
+        return materialise(self.count_holdings(self.purchases))
 
     def count_holdings(self, purchases: DataFrame) -> DataFrame:
         counted = purchases.groupBy(*PAIR).agg(F.count("*").alias("holdings"))

@@ -91,27 +91,28 @@ class Recommender:
     @stage
     def withheld(self) -> DataFrame:
         """The pairs that the targets hold themselves. No stage sees them, so they can test the suggestions."""
-        return self.book.holdings.join(self.targets, "id_accs", "left_semi").select(*PAIR)
+        own = self.book.purchases.join(self.targets, "id_accs", "left_semi").distinct()
+        return materialise(own.join(self.book.catalogue, "id_props", "left_semi").select(*PAIR))
 
     @stage
     def vetoed(self) -> DataFrame:
         """What the global veto removes: each `id_props` held by an account unlike some target of a batch.
 
-        `batches` has a bit for each batch that loses the property, so the holdings are read once for all of them.
+        `batches` has a bit for each batch that loses the property, so the purchases are read once for all of them.
         """
-        self.prepare("book.holdings", "target_vectors")
+        self.prepare("targets", "target_vectors")
         space = self.book.accounts
         everyone, targets = space.vectors, self.target_vectors
         if self._batches > 1:
             everyone = everyone.withColumn("scope", F.explode(F.expr(f"sequence(0L, {self._batches - 1}L)")))
             targets = materialise(_in_scope(targets, self.targets, "batch"))
         unlike = space.unlike_any(everyone, targets, self.settings.threshold).toDF(*TARGET)
-        vetoing = (
+        vetoing = materialise(
             unlike.join(self.targets, TARGET, "left_anti")
             .groupBy("id_accs")
             .agg(F.expr("bit_or(shiftleft(1L, int(batch))) AS batches"))
         )
-        held = skewed_join(self.book.holdings, vetoing, "id_accs")
+        held = self.book.purchases.join(vetoing, "id_accs")
         return materialise(held.groupBy("id_props").agg(F.bit_or("batches").alias("batches")))
 
     @stage
@@ -119,15 +120,22 @@ class Recommender:
         """What the global veto of a single run leaves of the catalogue."""
         if self.settings.veto != "global":
             return self.book.catalogue
+        self.prepare("vetoed", "book.catalogue")
         return self.book.catalogue.join(self.vetoed, "id_props", "left_anti")
 
     @stage
     def neighbour_holdings(self) -> DataFrame:
         """Per batch: the `weight` of each property that a neighbour holds and the global veto leaves."""
-        self.prepare("neighbours", "vetoed" if self.settings.veto == "global" else "book.holdings")
+        self.prepare("neighbours", "surviving_catalogue")
         holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select(*NEIGHBOUR).distinct()
-        weights = self.book.holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", self.settings.weight())
-        held = weights.join(holders, "neighbour_id")
+        held = (
+            self.book.purchases.withColumnRenamed("id_accs", "neighbour_id")
+            .join(holders, "neighbour_id")
+            .groupBy(*NEIGHBOUR, "id_props")
+            .agg(F.count("*").alias("holdings"))
+            .join(self.book.catalogue, "id_props")
+            .select(*NEIGHBOUR, "id_props", self.settings.weight())
+        )
         if self.settings.veto != "global":
             return held
         return held.join(self.vetoed, "id_props", "left").where("NOT getbit(batches, int(batch)) <=> 1").drop("batches")

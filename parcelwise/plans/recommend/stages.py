@@ -38,7 +38,7 @@ def interaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surviving_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the veto: remove from the catalogue every property that an account unlike some target holds."""
-    run = default_run(spark, data_dir)
+    run = default_run(spark, data_dir).prepare("weights", "vetoed")
     holders = run.weights.groupBy("id_props").agg(F.count("*").alias("holders"))
     return run.surviving_catalogue.join(holders, "id_props", "left").fillna(0).select("id_props", "freq", "holders")
 
@@ -60,7 +60,7 @@ def propagated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospects_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scores around: for each property, the ten targets to market it to first, its holders aside."""
-    run = default_run(spark, data_dir)
+    run = default_run(spark, data_dir).prepare("neighbour_scores", "withheld")
     open_pairs = materialise(run.neighbour_scores.join(run.withheld, PAIR, "left_anti"))
     counts = open_pairs.groupBy("id_props").agg(F.count("*").alias("prospects"))
     best = top_per_group(open_pairs, ["id_props"], [F.desc("score"), F.desc("holders"), "id_accs"], PROSPECTS)

@@ -61,7 +61,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
 def recommend_from_own_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each target the catalogue properties most like those it already holds."""
     run = Recommender.for_targets(Tables(spark, data_dir)).prepare("withheld", "book.properties")
-    space, seeds = run.book.properties, materialise(run.withheld)
+    space, seeds = run.book.properties, run.withheld
     matches = space.most_similar(space.vectors_of(seeds), space.vectors_of(run.book.catalogue))
     candidates = (
         seeds.join(matches, "id_props")

@@ -76,6 +76,7 @@ def suggestion_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the number of neighbours changes the supply and quality of candidates."""
     run = Recommender.for_targets(Tables(spark, data_dir), Settings(neighbours=max(NEIGHBOUR_COUNTS)))
+    run.prepare("offers", "withheld")
     pairs = run.offers.groupBy(*PAIR).agg(F.min("rank").alias("first_rank"))
 
     def counts(n: int) -> list[Column]:
@@ -112,7 +113,7 @@ def veto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: run.offers,
     )
     vetoing = accounts.join(run.targets, "id_accs", "left_anti")
-    held = skewed_join(run.book.holdings, vetoing, "id_accs").groupBy("id_props").agg(F.min("limit").alias("limit"))
+    held = skewed_join(run.book.purchases, vetoing, "id_accs").groupBy("id_props").agg(F.min("limit").alias("limit"))
     properties = materialise(run.book.catalogue.join(held, "id_props", "left").fillna(1.0, "limit"))
     candidates = materialise(offers.select(*PAIR).distinct().join(properties, "id_props"))
     targets = candidates.groupBy("id_accs").agg(F.max("limit").alias("limit"))
@@ -139,7 +140,7 @@ def _lists_and_truth(run: Recommender, length: int) -> tuple[dict[str, DataFrame
     """The suggestions of the given length in each order, and the pairs that they ought to find."""
     truth, *lists = side_by_side(
         run.book.tables.spark,
-        lambda: materialise(run.withheld),
+        lambda: run.withheld,
         *(partial(run.lists, order, length) for order in ORDERS),
     )
     return dict(zip(ORDERS, lists)), truth

@@ -34,7 +34,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     run = default_run(spark, data_dir)
     personal = run.suggestions.where(FROM_NEIGHBOURS).select(*PAIR)
     asked = personal.join(run.neighbours, "id_accs")
-    holds = run.book.holdings.select(*PAIR).toDF("neighbour_id", "id_props")
+    holds = run.neighbour_holdings.select("neighbour_id", "id_props")
     # A target has all candidates of those it inherits from, so what is among its lowest ids is among theirs too.
     hands_down = personal.toDF("neighbour_id", "id_props")
     holding = asked.where(F.col("neighbour_seat").isNull()).join(holds, holds.columns, "left_semi")
@@ -58,8 +58,8 @@ def unserved_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     run = default_run(spark, data_dir)
     listed = run.book.tables.read("targets").dropna().distinct()
     unserved = listed.join(run.shortlist("catalogue", 1), "id_accs", "left_anti")
-    holders = run.book.holdings.select("id_accs").distinct().join(run.targets, "id_accs", "left_anti")
-    holders = materialise(holders.toDF("neighbour_id"))
+    buyers = run.book.purchases.join(run.book.catalogue, "id_props").select("id_accs").distinct()
+    holders = materialise(buyers.join(run.targets, "id_accs", "left_anti").toDF("neighbour_id"))
     neighbourhoods = flag_members(run.neighbours, holders, "holds").groupBy("id_accs").agg(F.max("holds").alias("held"))
     described = flag_members(unserved, run.targets.select("id_accs"), "known").join(neighbourhoods, "id_accs", "left")
     reason = (
@@ -77,7 +77,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     run = default_run(spark, data_dir)
     suggestions = materialise(run.suggestions)
     exposure = (
-        flag_members(suggestions, run.book.holdings.select(*PAIR), "held")
+        flag_members(suggestions, run.withheld, "held")
         .groupBy("id_props")
         .agg(
             F.count_if(F.expr(FROM_NEIGHBOURS)).alias("as_candidate"),
