@@ -21,6 +21,14 @@ class Folder:
     def __truediv__(self, child: str) -> Folder:
         return Folder(self._spark, f"{self}/{child}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave that unset."""
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave that to its warehouse folder."""
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelwise-"))
-    return context.getCheckpointDir()
+    return spark.conf.get(WAREHOUSE_SETTING)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -41,3 +43,14 @@ def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     frame.write.mode("errorifexists").parquet(str(folder))
     folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(str(folder))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have Spark free a query's shuffle files as soon as it ends. For large steps that store their result."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
