@@ -5,11 +5,23 @@ Where an operator returns texts or token ids, its report holds their SHA-256, so
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.llm.bpe import Tokenizer
+from parcelwise.llm.decontamination import find_contamination
+from parcelwise.llm.kneser_ney import NgramModel, score_documents
+from parcelwise.llm.language_id import identify_languages, train_language_model
+from parcelwise.llm.pseudonyms import pseudonymise, session_secret
+from parcelwise.llm.simhash import near_duplicate_groups
 from parcelwise.llm.substring_dedup import remove_repeated_passages
 from parcelwise.llm.suffix_dedup import remove_later_copies
+from parcelwise.llm.tasks import array_function
+from parcelwise.llm.vector_search import VectorIndex
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,5 +46,73 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _digest(single_spaced).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the third of them that is marked `held_out`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(3))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "n_words", F.size("segments").alias("n_segments")
+    )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded into token ids, and those ids decoded again."""
+    tokenizer = Tokenizer.load(spark, folder=tokenizer_dir)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        array_function(_digest_ids, "string")("ids").alias("ids_sha256"),
+        _digest(tokenizer.decode("ids")).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner products."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, under a trigram model that has not seen the fifth that is marked `held_out`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5))
+    model = NgramModel.train(docs.where(~F.col("held_out")), order=3)
+    scored = score_documents(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document, and the smallest id that it reaches by steps of up to 4 bits."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=4, radius=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat 13 words of a benchmark item, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs.select("doc_id", "text"), benchmark, window=13, one_in=20).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _digest(F.array_join("item_ids", ",")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced under the session's secret, and how much there was by kind."""
+    return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), session_secret(spark))
+
+
+def _held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1).alias("held_out")
+
+
+def _digest_ids(ids: pa.ListArray) -> Iterator[pa.Array]:
+    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    yield pa.array([sha256(values[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
