@@ -27,8 +27,8 @@ def _email(text: str, move: Move) -> str:
     """The top-level domain stays. Addresses at one host stay at one host."""
     user, _, domain = text.rpartition("@")
     host, _, top = domain.rpartition(".")
-    new_user = _respell(user, _moved(_symbols(user), f"user at {domain.lower()}", move))
-    return f"{new_user}@{_respell(host, _moved(_symbols(host), 'host', move))}.{top}"
+    user, host = (_respell(part, _moved(_symbols(part), role, move)) for role, part in (("user", user), ("host", host)))
+    return f"{user}@{host}.{top}"
 
 
 def _iban(text: str, move: Move) -> str | None:
