@@ -3,6 +3,9 @@
 A text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash resolves, for a whole batch
 at once, those that are in the vocabulary as they stand. Each of the others is merged from a linked list of its bytes,
 with a heap that yields the adjacent pair of lowest rank, so even a very long pre-token takes n log n steps.
+
+What counts as a letter or a digit follows the Unicode version of the `regex` package. A tokenizer built on an older
+version splits differently around the characters that were added since.
 """
 
 from __future__ import annotations
