@@ -5,8 +5,9 @@ sorted apart. A window is the `length` bytes from some position, and its anchor
 a third of that length (a minimizer: Roberts et al., 2004). Equal windows have equal anchors, and so:
 
 1. Windows whose anchor occurs once in the corpus have no match and are left where they are.
-2. Each run of the other windows is sent, as one piece of text, to the block that its anchor picks. Pieces of a very
-   common anchor are first reduced to their distinct windows, which are then spread over all blocks.
+2. Each run of the other windows is sent, as one piece of text, to the block that its anchor picks. Pieces of a
+   very common anchor are first made distinct. If they would still crowd their block, they are cut into single
+   windows, which are spread over all blocks.
 3. A block sorts the suffixes of its distinct pieces. Those whose longest previous factor is shorter than `length`
    are first occurrences, and only these are reported back.
 4. Every window of step 2 that was not reported is a later copy, and is cut out.
@@ -35,13 +36,13 @@ from parcelwise.llm.shards import (
 )
 from parcelwise.llm.suffix_array import longest_previous_factors
 from parcelwise.llm.texts import SPANS, Texts
+from parcelwise.operators.joins import with_group_totals
 
 BLOCKS_PER_SHARD = 16
 COMMON_ANCHOR = 1_000
 
 # Consecutive windows of a shard that have one anchor.
-_RUN = np.dtype([("start", "<i4"), ("windows", "<i4"), ("block", "<i4")])
-_ALL_BLOCKS = -1
+_RUN = np.dtype([("start", "<i4"), ("windows", "<i2"), ("block", "<i4"), ("common", "?")])
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64(0xFFFF)
 
@@ -69,8 +70,8 @@ def remove_later_copies(
     runs = corpus.deal(corpus.visit(anchors, choose, PACKED))
 
     schema = "target long, piece binary, doc_id long, shard long, start long"
-    rare, common = (corpus.visit(runs, partial(_pieces, length, spread), schema) for spread in (False, True))
-    pieces = corpus.deal(rare.unionByName(_spread_windows(common, length, blocks)))
+    rare, common = (corpus.visit(runs, partial(_pieces, length, kind), schema) for kind in (False, True))
+    pieces = corpus.deal(rare.unionByName(_thinned(common, length, blocks, common_anchor)))
     firsts = pieces.groupBy("target").applyInArrow(lambda block: _first_occurrences(length, block), PACKED)
 
     notes = runs.withColumn("sign", F.lit(1)).unionByName(firsts.withColumn("sign", F.lit(-1)))
@@ -109,50 +110,54 @@ def _anchor_keys(length: int, shard: Shard, _: None) -> tuple[np.ndarray, np.nda
 def _repeated_runs(length: int, blocks: int, common_anchor: int, shard: Shard, repeats: pa.Table) -> pa.Table:
     starts, windows, anchors = _anchored_runs(shard.texts, length)
     counts = occurrences(repeats, anchors)
-    block = np.where(counts >= common_anchor, _ALL_BLOCKS, range_of(anchors, blocks))
-    runs = records_of(_RUN, starts, windows, block)[counts > 1]
+    runs = records_of(_RUN, starts, windows, range_of(anchors, blocks), counts >= common_anchor)[counts > 1]
     return pack(np.full(len(runs), shard.number), runs)
 
 
-def _pieces(length: int, spread: bool, shard: Shard, notes: pa.Table) -> pa.Table:
+def _pieces(length: int, common: bool, shard: Shard, notes: pa.Table) -> pa.Table:
     runs, _ = unpack(notes, _RUN)
-    runs = runs[(runs["block"] == _ALL_BLOCKS) == spread]
+    runs = runs[runs["common"] == common]
     starts = runs["start"].astype(np.int64)
-    return pa.table(
-        {
-            "target": runs["block"].astype(np.int64),
-            "piece": shard.texts.excerpts(starts, runs["windows"] + length - 1).to_arrow(),
-            "doc_id": shard.doc_ids.take(np.searchsorted(shard.texts.offsets, starts, side="right") - 1),
-            "shard": np.full(len(runs), shard.number),
-            "start": starts,
-        }
-    )
+    pieces = {
+        "target": runs["block"].astype(np.int64),
+        "piece": shard.texts.excerpts(starts, runs["windows"] + length - 1).to_arrow(),
+        "doc_id": shard.doc_ids.take(np.searchsorted(shard.texts.offsets, starts, side="right") - 1),
+        "shard": np.full(len(runs), shard.number),
+        "start": starts,
+    }
+    return _first_of_each(pa.table(pieces))
+
+
+def _first_of_each(pieces: pa.Table) -> pa.Table:
+    _, first = np.unique(pieces["piece"].combine_chunks().dictionary_encode().indices.to_numpy(), return_index=True)
+    return pieces.take(np.sort(first))
 
 
-def _spread_windows(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
-    """The distinct windows of the pieces, each at its earliest place and in a block picked by its own hash."""
+def _thinned(pieces: DataFrame, length: int, blocks: int, crowd: int) -> DataFrame:
+    """The distinct pieces at their earliest places. More than `crowd` for one block become windows for any block."""
 
     def earliest(rows: DataFrame) -> DataFrame:
         place = F.min(F.struct(F.isnull("doc_id"), "doc_id", "shard", "start")).alias("place")
-        return rows.groupBy("piece").agg(place).select("piece", "place.doc_id", "place.shard", "place.start")
+        distinct = rows.groupBy("target", "piece").agg(place)
+        return distinct.select("target", "piece", "place.doc_id", "place.shard", "place.start")
 
-    windows = earliest(pieces).withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("piece") - length)))
-    skipped = F.col("skipped")
-    windows = windows.withColumns({"piece": F.substring("piece", skipped + 1, length), "start": skipped + windows.start})
-    return earliest(windows).withColumn("target", F.pmod(F.xxhash64("piece"), F.lit(blocks)))
+    counted = with_group_totals(earliest(pieces), ["target"], "piece", (F.count("*") > crowd).alias("crowded"))
+    size = F.when(F.col("crowded"), length).otherwise(F.length("piece"))
+    cuts = counted.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("piece") - size)))
+    cuts = cuts.withColumns({"piece": F.substring("piece", cuts.skipped + 1, size), "start": cuts.start + cuts.skipped})
+    target = F.when(F.col("crowded"), F.pmod(F.xxhash64("piece"), F.lit(blocks))).otherwise(F.col("target"))
+    return earliest(cuts.withColumn("target", target))
 
 
 def _first_occurrences(length: int, block: pa.Table) -> pa.Table:
-    block = block.sort_by([(name, "ascending") for name in ("doc_id", "shard", "start")])
-    _, earliest = np.unique(block["piece"].combine_chunks().dictionary_encode().indices.to_numpy(), return_index=True)
-    block = block.take(np.sort(earliest))
+    block = _first_of_each(block.sort_by([(name, "ascending") for name in ("doc_id", "shard", "start")]))
     pieces = Texts.of(block["piece"])
     starts = expand(pieces.offsets[:-1], pieces.sizes - length + 1)
     starts = starts[longest_previous_factors(pieces, starts, length) < length]
     starts, ends = merge_ranges(starts, starts + 1, pieces.offsets)
     owners = np.searchsorted(pieces.offsets, starts, side="right") - 1
     in_shard = block["start"].to_numpy()[owners] + starts - pieces.offsets[owners]
-    return pack(block["shard"].to_numpy()[owners], records_of(_RUN, in_shard, ends - starts, 0))
+    return pack(block["shard"].to_numpy()[owners], records_of(_RUN, in_shard, ends - starts, 0, False))
 
 
 def _cut(length: int, shard: Shard, notes: pa.Table) -> pa.Table:
