@@ -15,6 +15,7 @@ NULL_SPELLINGS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INFINITE = r"\A[+-]?(?i:inf|infinity)\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 
@@ -34,6 +35,10 @@ def null_if_spelled_so(text: Column) -> Column:
     return F.when(~text.isin(*NULL_SPELLINGS), text)
 
 
+def is_number(text: Column) -> Column:
+    return text.rlike(_DECIMAL) | text.rlike(_INFINITE)
+
+
 def typed(text: Column, data_type: T.DataType) -> Column:
     """The text as `data_type`, or null if it does not fit. Unlike a cast, this accepts no `yes`, `1d` or ` 7`."""
     value = text.try_cast(data_type)

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelwise.functions.csv_text import null_if_spelled_so
+from parcelwise.functions.csv_text import is_number, null_if_spelled_so, typed
+from parcelwise.functions.names import quoted
 from parcelwise.operators.cleaning import null_non_finite
-from parcelwise.sources.errors import require_columns
+from parcelwise.sources.errors import InputError, require_columns
 
 # RFC 4180: quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
+# Spark counts a record's fields only if it may not skip those that a query leaves unread.
+_STRICT = {"mode": "FAILFAST", "columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files. Null is spelled out, since a row of one empty field is a blank line."""
@@ -24,28 +29,52 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.csv(path, header=True, nullValue="NULL", timestampFormat=TIMESTAMP_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read the columns of `schema`, by name, from a CSV file or a folder of files that share one header.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the columns of `schema`, by name, from a CSV file or a folder of them. See `CsvFiles`."""
+    return CsvFiles(spark, path).read(schema)
+
 
-    A name that the header repeats is numbered, so a second `id_deals` is `id_deals_1`. Every spelling of null,
-    NaN and the infinities load as null. A missing column or a value that does not fit its type stops the job.
-    Pass `multi_line=False` where no field can hold a line break: Spark can then split large files among tasks.
+class CsvFiles:
+    """A CSV file, or a folder of files that all start with the same header. No record is ever lost or mended.
+
+    Opening them takes one pass, which raises `InputError` for a file with another header or an unclosed quote. A
+    record with too few or too many fields, or a value that does not fit its type, stops the job that reads it. Every
+    such message names the file. A name that the header repeats is numbered, so a second `id_deals` is `id_deals_1`.
     """
-    header = _header(spark, path)
-    names = _numbered(header)
-    require_columns(path, names, schema.names)
-    positions = [f"_c{index}" for index in range(len(header))]
-    as_text = T.StructType([T.StructField(position, T.StringType()) for position in positions])
-    records = spark.read.options(**DIALECT).csv(path, as_text, multiLine=multi_line)
-    position_of = dict(zip(names, positions))
-    # Only a copy of the first header is skipped. A file with another header fails on its types, as it should.
-    is_header = F.array(*(position_of[name] for name in schema.names)).eqNullSafe(
-        F.lit([header[names.index(name)] for name in schema.names])
-    )
-    texts = records.where(~is_header).select(
-        *(null_if_spelled_so(F.col(position_of[name])).alias(name) for name in schema.names)
-    )
-    return null_non_finite(texts.select(*(_checked_cast(field, path) for field in schema)))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        header = _header(spark, path)
+        self.columns = _numbered(header)
+        as_text = T.StructType([T.StructField(name, T.StringType()) for name in self.columns])
+        # Unless some field holds a line break, Spark can split large files among tasks.
+        reader = spark.read.options(**DIALECT, **_STRICT, multiLine=_check_files(spark, path, header))
+        self._records = reader.csv(path, as_text, header=True)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The columns of `schema`. Every spelling of null, NaN and the infinities load as null."""
+        require_columns(self._path, self.columns, schema.names)
+        return null_non_finite(self._records.select(*map(self._checked_cast, schema)))
+
+    def types_of(self, columns: Sequence[str]) -> list[T.DataType]:
+        """Double, boolean or string: the first that fits all of a column's values, in every file."""
+        fits = (
+            F.when(F.count_if(~is_number(text)) == 0, "double")
+            .when(F.count(text) == F.count(typed(text, T.BooleanType())), "boolean")
+            .otherwise("string")
+            for text in map(_text, columns)
+        )
+        return [T.DataType.fromDDL(name) for name in self._records.agg(*fits).first()]
+
+    def _checked_cast(self, field: T.StructField) -> Column:
+        text, file = _text(field.name), self._records.metadataColumn("_metadata")["file_path"]
+        problem = F.lit(f": column {field.name} must be {field.dataType.simpleString()} but holds ")
+        refusal = F.when(text.isNotNull(), F.raise_error(F.concat(file, problem, text)))
+        return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+
+
+def _text(column: str) -> Column:
+    return null_if_spelled_so(F.col(quoted(column)))
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -54,16 +83,35 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _numbered(header: Sequence[str]) -> list[str]:
-    earlier = Counter()
-    names = []
+    names, earlier = [], Counter()
     for name in header:
-        names.append(f"{name}_{earlier[name]}" if earlier[name] else name)
-        earlier[name] += 1
+        numbered = name = name or "unnamed"
+        while numbered.lower() in map(str.lower, names):
+            earlier[name] += 1
+            numbered = f"{name}_{earlier[name]}"
+        names.append(numbered)
     return names
 
 
-def _checked_cast(field: T.StructField, path: str) -> Column:
-    text = F.col(field.name)
-    problem = f"{path}: column {field.name} must be {field.dataType.simpleString()} but holds "
-    refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(problem), text)))
-    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+def _check_files(spark: SparkSession, path: str, header: Sequence[str]) -> bool:
+    """Refuse a file that starts with another header or leaves a quote open. Says whether any field spans lines."""
+    line = F.col("value")
+    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    is_header = F.replace(line, F.lit('"')) == ",".join(header).replace('"', "")
+    early = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = spark.read.text(path).where(F.trim(line) != "").select("_metadata.file_path", line, early.alias("place"))
+    files = lines.groupBy("file_path").agg(
+        F.count_if(odd).alias("odd_lines"), F.min("place").eqNullSafe(F.min(F.when(is_header, lines.place))).alias("ok")
+    )
+    other_header, unclosed, odd_lines = files.agg(
+        F.min(F.when(~files.ok, files.file_path)),
+        F.min(F.when(files.odd_lines % 2 == 1, files.file_path)),
+        F.sum("odd_lines"),
+    ).first()
+    if other_header:
+        found = _header(spark, unquote(other_header))
+        require_columns(other_header, found, header)
+        raise InputError(f"{other_header} has the header {','.join(found)}, but others have {','.join(header)}")
+    if unclosed:
+        raise InputError(f"{unclosed} has a quote that is never closed")
+    return bool(odd_lines)

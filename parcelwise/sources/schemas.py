@@ -13,6 +13,9 @@ INSTANT = T.TimestampType()
 
 ID_COLUMNS = ("id", "id_accs", "id_props", "id_deals", "id_deals_1")
 
+# The struct in which a table's other columns come along, where a job asks for them.
+UNDECLARED = "undeclared"
+
 ACCOUNT_COUNTS = (
     "active_deals",
     "activity_count",
@@ -100,6 +103,7 @@ _COLUMNS = {
     "opportunity_csv": _CSV_RECORD,
     "property_csv": _CSV_RECORD,
 }
+_COLUMNS["branch_opportunities"] = _COLUMNS["opportunities"]
 
 SCHEMAS = {
     table: T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])

@@ -43,6 +43,11 @@ class Folder:
         if destination.exists() or not self._files.rename(self._path, destination._path):
             raise OSError(f"Could not move {self} to {destination}")
 
+    def remove(self) -> None:
+        """Remove the folder now. Only for one that this run has created."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run has just created."""
         self._files.deleteOnExit(self._path)

@@ -1,59 +1,111 @@
-"""The input tables of one folder, each kept as `<name>.parquet` or `<name>.csv` (a file or a folder of files)."""
+"""The input tables of a run, each a Parquet table or CSV files with a header."""
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelwise.functions.names import quoted
-from parcelwise.sources.csv_files import read_csv
+from parcelwise.sources.csv_files import CsvFiles
 from parcelwise.sources.errors import InputError, require_columns
-from parcelwise.sources.schemas import ID_COLUMNS, SCHEMAS, TEXT
+from parcelwise.sources.outputs import Outputs
+from parcelwise.sources.schemas import ID_COLUMNS, SCHEMAS, TEXT, UNDECLARED
 from parcelwise.sources.storage import Folder
 
 
 @dataclasses.dataclass(frozen=True)
 class Tables:
-    """Reads input tables under their declared schemas. `frames` stand in for the stored tables of those names."""
+    """Reads input tables under their declared schemas.
+
+    `location` is a folder that holds each table as `<name>.parquet` or `<name>.csv`, or else a path per table, which
+    is read as CSV unless it ends in `.parquet`. Either way a table is one file or a folder of files. With `text_ids`,
+    ids may be any text. With `undeclared`, the columns that no schema names come along as one struct, `UNDECLARED`.
+    """
 
     spark: SparkSession
-    location: str
-    frames: dict[str, DataFrame] = dataclasses.field(default_factory=dict)
+    location: str | Mapping[str, str]
     text_ids: bool = False
+    undeclared: bool = False
+    _opened: dict[str, CsvFiles | _TypedTable] = dataclasses.field(default_factory=dict)
+    _further_fields: dict[str, list[T.StructField]] = dataclasses.field(default_factory=dict, init=False)
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        return dataclasses.replace(self, frames=self.frames | frames)
+        """The same inputs, with `frames` standing in for the tables of those names."""
+        replaced = {name: _TypedTable(_unnested(frame), name) for name, frame in frames.items()}
+        return dataclasses.replace(self, _opened=self._opened | replaced)
 
     def with_text_ids(self) -> Tables:
         return dataclasses.replace(self, text_ids=True)
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The named columns of a table, or all declared ones. Raises `InputError` if any of them is absent."""
+        """The named columns of a table, or all. Raises `InputError` if any is absent, except for `UNDECLARED`."""
         declared = SCHEMAS[name]
+        columns = columns or [*declared.names, UNDECLARED]
         as_text = {column: T.StructField(column, TEXT) for column in ID_COLUMNS if self.text_ids}
-        schema = T.StructType([as_text.get(column, declared[column]) for column in columns or declared.names])
-        parquet, csv = f"{self.location}/{name}.parquet", f"{self.location}/{name}.csv"
-        if name not in self.frames and Folder(self.spark, parquet).exists():
-            self.frames[name] = self.spark.read.parquet(parquet)
-        if name in self.frames:
-            return _conform(self.frames[name], parquet, schema)
-        if Folder(self.spark, csv).exists():
-            return read_csv(self.spark, csv, schema, multi_line=any(field.dataType == TEXT for field in declared))
-        raise InputError(f"The input {name} is missing: found neither {parquet} nor {csv}")
+        fields = [as_text.get(column, declared[column]) for column in columns if column != UNDECLARED]
+        further = self._undeclared_fields(name) if self.undeclared and UNDECLARED in columns else []
+        table = self._open(name).read(T.StructType(fields + further))
+        if not further:
+            return table
+        nested = F.struct(*(quoted(field.name) for field in further)).alias(UNDECLARED)
+        return table.select(*(field.name for field in fields), nested)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of the files that arrive in it."""
-        if not Folder(self.spark, f"{self.location}/{name}.parquet").exists():
-            raise InputError(f"The input {name} is missing: found no {self.location}/{name}.parquet")
+        path, is_parquet = self._find(name)
+        if not is_parquet:
+            raise InputError(f"Only a Parquet table can be read as a stream, which {path} is not")
+        folder, slash, table = path.rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a glob, which a file stream accepts for a single file as well as for a folder.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}{slash}{{{table}}}")
+
+    def _open(self, name: str) -> CsvFiles | _TypedTable:
+        if name not in self._opened:
+            path, is_parquet = self._find(name)
+            opened = _TypedTable(self.spark.read.parquet(path), path) if is_parquet else CsvFiles(self.spark, path)
+            self._opened[name] = opened
+        return self._opened[name]
+
+    def _find(self, name: str) -> tuple[str, bool]:
+        """A table's path, and whether it is Parquet. One that is being replaced is found in its last version."""
+        if isinstance(self.location, str):
+            for kind in ("parquet", "csv"):
+                if found := Outputs(self.spark, self.location).current(f"{name}.{kind}"):
+                    return str(found), kind == "parquet"
+            raise InputError(f"The input {name} is missing: found no {self.location}/{name}.parquet or .csv")
+        if name not in self.location or not (found := Folder(self.spark, self.location[name])).exists():
+            raise InputError(f"The input {name} is missing: found no {self.location.get(name, 'path for it')}")
+        return str(found), str(found).endswith(".parquet")
+
+    def _undeclared_fields(self, name: str) -> list[T.StructField]:
+        if name not in self._further_fields:
+            table = self._open(name)
+            columns = [column for column in table.columns if column not in SCHEMAS[name].names]
+            self._further_fields[name] = list(map(T.StructField, columns, table.types_of(columns))) if columns else []
+        return self._further_fields[name]
+
+
+class _TypedTable:
+    """A table that already has types, to be read in the same way as `CsvFiles`."""
+
+    def __init__(self, frame: DataFrame, origin: str):
+        self._frame, self._origin, self.columns = frame, origin, frame.columns
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        require_columns(self._origin, self.columns, schema.names)
+        casts = (f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
+        return self._frame.selectExpr(*casts)
+
+    def types_of(self, columns: Sequence[str]) -> list[T.DataType]:
+        return [self._frame.schema[column].dataType for column in columns]
 
 
-def _conform(frame: DataFrame, origin: str, schema: T.StructType) -> DataFrame:
-    require_columns(origin, frame.columns, schema.names)
-    columns = (f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
-    return frame.selectExpr(*columns)
+def _unnested(frame: DataFrame) -> DataFrame:
+    if UNDECLARED not in frame.columns:
+        return frame
+    return frame.select(*(name for name in frame.columns if name != UNDECLARED), f"{UNDECLARED}.*")

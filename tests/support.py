@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelwise.definitions import definition
-from parcelwise.sources.schemas import SCHEMAS
+from parcelwise.sources.schemas import PROPERTY_MEASURES, SCHEMAS
+
+NOON = datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
+
+# With an id, this lacks nine values: as many as a usable property may.
+DESCRIBED_PROPERTY = {
+    **dict.fromkeys(PROPERTY_MEASURES, 1.0),
+    **dict.fromkeys(["market", "county", "city", "class"], "?"),
+    **dict.fromkeys(["id_deals", "size_units", "year_built"], 1),
+}
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:

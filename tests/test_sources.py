@@ -30,7 +30,7 @@ def test_every_value_survives_csv(spark, tmp_path):
     write_csv(frame, f"{tmp_path}/all")
     write_csv(frame.select("n"), f"{tmp_path}/one")
     assert rows_of(read_csv(spark, f"{tmp_path}/all", frame.schema)) == rows_of(frame)
-    assert rows_of(read_csv(spark, f"{tmp_path}/one", schema("n long"), multi_line=False)) == rows_of(frame.select("n"))
+    assert rows_of(read_csv(spark, f"{tmp_path}/one", schema("n long"))) == rows_of(frame.select("n"))
 
 
 def test_columns_are_found_by_name_and_a_repeated_name_is_numbered(spark, tmp_path):
@@ -41,10 +41,39 @@ def test_columns_are_found_by_name_and_a_repeated_name_is_numbered(spark, tmp_pa
 
 def test_a_value_of_the_wrong_type_stops_the_load(spark, tmp_path):
     (tmp_path / "targets.csv").write_text("id_accs\n1\nabc\n")
-    with pytest.raises(Exception, match="column id_accs must be bigint but holds abc"):
+    with pytest.raises(Exception, match="targets.csv: column id_accs must be bigint but holds abc"):
         Tables(spark, str(tmp_path)).read("targets").collect()
 
 
+# Deliberately corrupted files, made up for the test.
+@pytest.mark.parametrize("text_ids", [False, True])
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        pytest.param('id_accs,id_props\n1,"101\n2,102\n3,103\n', "never closed", id="unclosed quote"),
+        pytest.param('id_accs,id_props\n1,"101\n2,102\n3,"103\n', "", id="two unclosed quotes"),
+        pytest.param("id_accs,id_props\n1,101,999\n", "", id="long record"),
+        pytest.param("id_accs,id_props\n1\n", "", id="short record"),
+        pytest.param("id_accs\n1\n", "lacks the column.* id_props", id="missing column"),
+        pytest.param("id_props,id_accs\n101,1\n", "has the header id_props,id_accs", id="other order"),
+        pytest.param("1,101\nid_accs,id_props\n", "lacks the column", id="header not first"),
+    ],
+)
+def test_a_damaged_later_file_stops_the_load_and_is_named(spark, tmp_path, content, complaint, text_ids):
+    (tmp_path / "a.csv").write_text("id_accs,id_props\n" + "7,107\n" * 20)
+    (tmp_path / "b.csv").write_text(content)
+    tables = Tables(spark, {"account_properties": str(tmp_path)}, text_ids)
+    with pytest.raises(Exception, match=rf"/b\.csv.*{complaint}"):
+        tables.read("account_properties", ["id_accs"]).collect()
+
+
+def test_headers_may_differ_in_quoting_and_a_record_may_look_like_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id_accs\nid_accs\n")
+    (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbf"id_accs"\r\nx\r\n')
+    (tmp_path / "c.csv").write_text("")
+    assert rows_of(Tables(spark, {"targets": str(tmp_path)}, text_ids=True).read("targets")) == [("id_accs",), ("x",)]
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     (tmp_path / "targets.csv").write_text("account\n1\n")
     spark.range(1).write.parquet(f"{tmp_path}/deal_properties.parquet")
@@ -112,6 +141,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
 
 def test_a_stop_between_the_two_moves_leaves_the_earlier_table_readable(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
-    outputs.write_table("numbers", spark.range(2))
-    Folder(spark, f"{tmp_path}/numbers").move_to(Folder(spark, f"{tmp_path}/_superseded/numbers/1"))
-    assert rows_of(outputs.read_table("numbers")) == [(0,), (1,)]
+    outputs.write_table("targets.parquet", spark.range(2).toDF("id_accs"))
+    Folder(spark, f"{tmp_path}/targets.parquet").move_to(Folder(spark, f"{tmp_path}/_superseded/targets.parquet/1"))
+    assert rows_of(outputs.read_table("targets.parquet")) == [(0,), (1,)]
+    assert rows_of(Tables(spark, str(tmp_path)).read("targets")) == [(0,), (1,)]
