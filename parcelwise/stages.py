@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STEPS_AT_ONCE = 8
+
 
 class stage(cached_property):
     """A cached property that threads can share: one of them computes it, and the others wait for that result."""
@@ -24,6 +26,6 @@ class stage(cached_property):
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that their Spark jobs share the executors. Returns their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

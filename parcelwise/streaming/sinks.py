@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from parcelwise.operators.ranking import latest_per_key
 from parcelwise.sources.outputs import Outputs
-from parcelwise.workspace import materialise
+from parcelwise.workspace import materialised
 
 FILES_PER_BATCH = 1000
 BATCHES_PER_SNAPSHOT = 32
@@ -24,7 +24,8 @@ def drain(stream: DataFrame, outputs: Outputs, name: str, write_batch: Callable[
     """
 
     def store_and_write(rows: DataFrame, batch: int) -> None:
-        write_batch(materialise(rows, outputs.spark), batch)
+        with materialised(rows, outputs.spark) as stored:
+            write_batch(stored, batch)
 
     query = (
         stream.writeStream.outputMode("update")

@@ -26,31 +26,51 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A path in this application's part of the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return Folder(spark, f"{shared_folder(spark)}/parcelwise-{application}/{purpose}-{uuid.uuid4().hex}")
+    """A path in this application's part of the shared folder that nothing else uses.
+
+    In the warehouse, where nobody would look for it later, that part is removed when the application ends.
+    """
+    shared = shared_folder(spark)
+    own = Folder(spark, f"{shared}/parcelwise-{spark.sparkContext.applicationId}")
+    if shared == spark.conf.get(WAREHOUSE_SETTING) and not own.exists():
+        own.create()
+        own.remove_at_exit()
+    return own / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once into the shared folder, which cuts its lineage, and read it back in `spark`.
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, which cuts its lineage, and read it back.
 
     It is stored as Parquet rather than checkpointed: later steps then read only the columns they need, and Spark
     knows its true size, so it joins by broadcast exactly when it proves small. The folder written here is removed
     when the application ends.
     """
-    spark = spark or frame.sparkSession
-    folder = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").parquet(str(folder))
-    folder.remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(str(folder))
+    return _store(frame, frame.sparkSession)[0]
+
+
+@contextmanager
+def materialised(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """As `materialise`, but read back in `spark`, and the folder written here is removed when the block ends."""
+    stored, folder = _store(frame, spark)
+    try:
+        yield stored
+    finally:
+        folder.remove()
 
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, have Spark free a query's shuffle files as soon as it ends. For large steps that store their result."""
+    """Meanwhile, have Spark free a query's shuffle files when it ends. For large steps that store their result."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, Folder]:
+    folder = new_folder(spark, "stage")
+    frame.write.mode("errorifexists").parquet(str(folder))
+    folder.remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(str(folder)), folder

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
 from parcelwise.stages import side_by_side, stage
-from parcelwise.workspace import CHECKPOINT_SETTING, materialise, shared_folder
+from parcelwise.workspace import CHECKPOINT_SETTING, materialise, materialised, shared_folder
 
 
 def test_a_stored_frame_is_read_from_the_folder_that_the_session_names(spark):
@@ -15,6 +16,13 @@ def test_a_stored_frame_is_read_from_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_frame_stored_for_a_block_is_gone_after_it(spark):
+    with materialised(spark.range(5), spark) as stored:
+        file = Path(stored.inputFiles()[0].removeprefix("file:"))
+        assert stored.count() == 5 and file.exists()
+    assert not file.parent.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
