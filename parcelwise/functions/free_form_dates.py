@@ -1,19 +1,32 @@
 """Reading dates that people typed: any order of parts, month names in many languages, and vague periods.
 
-A text is reduced to its numbers and the one month, quarter or part of a year that its words name. How many numbers
-there are, and which of them has four digits, then decides what each stands for. Nothing is guessed from today's
-date, so the result for a text never changes.
+A text is reduced to its numbers and the one month or period that its words name. How many numbers there are, and
+which of them has four digits, then decides what each stands for. A word that has no place in a date makes the whole
+text unreadable. Nothing is guessed from today's date, so the result for a text never changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import unicodedata
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Where two languages use one name for different months, the earlier one wins.
-LANGUAGES = ("en", "es", "fr", "de", "pt", "it", "nl", "sv", "da", "fi", "pl", "cs", "ro", "hu", "tr", "ru", "uk", "el")
+LANGUAGES = (
+    *("en", "es", "fr", "de", "pt", "it", "nl", "no", "sv", "da", "fi"),
+    *("pl", "cs", "ro", "hu", "tr", "ru", "uk", "el", "ar", "hi"),
+)
+
+# Common spellings of months that the locale data may lack.
+FURTHER_MONTH_NAMES = {"सितम्बर": 9, "सितंबर": 9, "अक्टूबर": 10, "नवम्बर": 11, "नवंबर": 11, "दिसम्बर": 12, "दिसंबर": 12}
+
+# Ordinal endings, articles, prepositions and the words for day and month, as they stand around a day's number.
+DAY_WORDS = "st nd rd th er º o the on at le el il am den um à alle las 日 일".split()
+
+# Words that may stand beside a month or a year alone.
+LINKING_WORDS = "of in de del г года r roku 年 月 년 월".split()
 
 # The first month of each loosely named part of a year.
 PARTS_OF_YEAR = {"early": 1, "mid": 5, "late": 9}
@@ -23,73 +36,129 @@ CENTURY_PIVOT = 69
 
 # The zeros of the Arabic-Indic, Persian, Devanagari and full-width digits.
 _ZEROS = "٠۰०０"
-_TIME_OF_DAY = r"t?(?<!\d)\d{1,2}:\d\d(:\d\d([.,]\d+)?)?\s*([ap]\.?m\b\.?)?\s*(z\b|utc|gmt)?\s*([+-]\d\d(:?\d\d)?)?"
-_QUARTER = r"(?<!\p{L})q([1-4])(?!\d)"
-
-
-def month_names(spark: SparkSession, languages: Sequence[str] = LANGUAGES) -> dict[str, int]:
-    """Full, inflected and short month names in lower case, from the locale data that comes with Spark."""
-    first_day = F.struct(F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1)))
-    spellings = [
-        F.lower(F.to_csv(first_day, {"dateFormat": "LLLL MMMM MMM", "locale": language})) for language in languages
-    ]
-    months = spark.range(1, 13, numPartitions=1).select("id", F.array(*spellings)).collect()
-    names = {}
+# Accents, Arabic vowel and hamza marks and the Devanagari nukta, which people often leave out.
+_OPTIONAL_MARKS = r"[̀-ًͯ-़ٟ]"
+_WORD = r"[\p{L}\p{M}]+"
+_TIME_OF_DAY = (
+    r"((?<=\d)t)?(?<!\d)\d{1,2}:\d\d(:\d\d([.,]\d+)?)?\s*([ap]\.?m\b\.?)?\s*(z\b|utc|gmt)?\s*([+-]\d\d(:?\d\d)?)?"
+)
+# Numbered periods of a year. The number is the first or the second group.
+_PERIODS = {
+    "half": r"(?<!\p{L})h([12])(?!\d)|(?<!\d)([12])(?:st|nd) half",
+    "quarter": r"(?<!\p{L})q([1-4])(?!\d)|(?<!\d)([1-4])(?:st|nd|rd|th) quarter",
+    "week": r"(?<!\p{L})(?:week|wk|[ck]?w) ?(\d\d?)(?!\d)|(?<!\d)(\d\d?)(?:st|nd|rd|th) week",
+}
+
+
+def calendar_words(spark: SparkSession, languages: Sequence[str] = LANGUAGES) -> tuple[dict[str, int], set[str]]:
+    """The names of the months with their numbers, and those of the weekdays, from Spark's locale data."""
+    day = F.struct(F.make_date(F.lit(2000), F.col("id").cast("int"), F.lit(1)))
+
+    def spellings(layout: str) -> Column:
+        written = (F.to_csv(day, {"dateFormat": layout, "locale": language}) for language in languages)
+        return F.transform(F.array(*written), lambda text: _words(normalised(text)))
+
+    # The first days of a year's months fall on all seven weekdays.
+    rows = spark.range(1, 13, numPartitions=1).select("id", spellings("LLLL MMMM MMM"), spellings("EEEE EEE")).collect()
+    months = dict(FURTHER_MONTH_NAMES)
     for language in range(len(languages)):
-        for number, spelled in months:
-            for name in spelled[language].replace(".", "").split():
-                names.setdefault(name, number)
-    return names
+        for number, names, _ in rows:
+            for name in names[language]:
+                months.setdefault(name, number)
+    return months, {name for _, _, weekdays in rows for names in weekdays for name in names}
 
 
 def normalised(text: Column) -> Column:
-    """The text in lower case with ASCII digits and without any time of day."""
-    digits = "".join(chr(ord(zero) + value) for zero in _ZEROS for value in range(10))
-    return F.regexp_replace(F.translate(F.lower(text), digits, "0123456789" * len(_ZEROS)), _TIME_OF_DAY, " ")
+    """The text in lower case, with ASCII digits and single spaces, and without accents or any time of day."""
+    plain = {chr(ord(zero) + value): str(value) for zero in _ZEROS for value in range(10)} | {"ı": "i"}
+    letters = (chr(code) for code in range(0xC0, 0x980) if chr(code) == chr(code).lower())
+    plain |= {letter: parts[0] for letter in letters if len(parts := unicodedata.normalize("NFD", letter)) > 1}
+    folded = F.regexp_replace(F.translate(F.lower(text), "".join(plain), "".join(plain.values())), _OPTIONAL_MARKS, "")
+    return F.regexp_replace(F.regexp_replace(folded, r"[\s\p{Z}]+", " "), _TIME_OF_DAY, " ")
+
+
+def clues(text: Column) -> Column:
+    """What a `normalised` text holds: any numbered period, its other `numbers` and `words`, and its layout."""
+    rest = F.regexp_replace(text, "|".join(_PERIODS.values()), " ")
+    periods = (
+        F.concat(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)).try_cast("int").alias(name)
+        for name, pattern in _PERIODS.items()
+    )
+    return F.struct(
+        *periods,
+        F.regexp_extract_all(rest, F.lit(r"\d+"), 0).alias("numbers"),
+        _words(rest).alias("words"),
+        text.rlike(r"\d\. ?\d+\.|\d\d-\d\d-\d{4}").alias("day_first"),
+    )
 
 
-def clues(text: Column, months: Mapping[str, int]) -> Column:
-    """What a `normalised` text holds: `numbers`, a named `month`, `quarter` or `part`, and whether it is `dotted`."""
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+def meanings(words: Column, months: Mapping[str, int], weekdays: Iterable[str]) -> Column:
+    """The `month` or `part` of a year that some words name, and whether they all `suit_day` and `suit_period`."""
+    part = _last_known(words, PARTS_OF_YEAR)
+    names = F.filter(words, lambda word: ~_among(word, LINKING_WORDS))
+    beside_day = F.filter(names, lambda word: ~_among(word, [*DAY_WORDS, *weekdays]))
+
+    def at_most_one(found: Column, known: Iterable[str]) -> Column:
+        return (F.size(found) <= 1) & F.forall(found, lambda word: _among(word, known))
+
     return F.struct(
-        F.regexp_extract_all(F.regexp_replace(text, _QUARTER, " "), F.lit(r"\d+"), 0).alias("numbers"),
-        _last_known(words, months).alias("month"),
-        F.regexp_extract(text, _QUARTER, 1).try_cast("int").alias("quarter"),
-        _last_known(words, PARTS_OF_YEAR).alias("part"),
-        text.rlike(r"\d\.\s*\d+\.").alias("dotted"),
+        F.coalesce(_last_known(beside_day, months), _last_known(words, months)).alias("month"),
+        part.alias("part"),
+        at_most_one(beside_day, months).alias("suit_day"),
+        at_most_one(names, [*months, *PARTS_OF_YEAR]).alias("suit_period"),
     )
 
 
-def reading(found: Column) -> Column:
-    """The `date` that some `clues` point to, or the first day of their period, its `precision`, and `ambiguous`.
+def reading(found: Column, meant: Column) -> Column:
+    """The `date` that `clues` and `meanings` point to, or the first day of their period, `precision` and `ambiguous`.
 
-    In an all-number date that ends with its year, the day comes first if dots separate the parts and the month
-    otherwise. The other order is used where only that gives a real date; if both do and differ, it is ambiguous.
+    In an all-number date that ends with its year, the day comes first if dots separate the parts or it is written like
+    09-04-2023, and the month otherwise. The other order is used where only that gives a real date; if both do and
+    differ, it is ambiguous. Years run from 1900 to 2099, and weeks are numbered as in ISO 8601.
     """
     first, second, third = (F.get(found["numbers"], position) for position in range(3))
-    count, month, one = F.size(found["numbers"]), found["month"], F.lit(1)
+    count, month, one = F.size(found["numbers"]), meant["month"], F.lit(1)
     year_first = F.length(first) == 4
     year_of_two, other_of_two = F.when(year_first, first).otherwise(second), F.when(year_first, second).otherwise(first)
     day_first, month_first = _date(third, second, first), _date(third, first, second)
-    year_last = F.coalesce(F.when(found["dotted"], day_first), month_first, day_first)
+    year_last = F.coalesce(F.when(found["day_first"], day_first), month_first, day_first)
     compact = _date(first.substr(1, 4), first.substr(5, 2), first.substr(7, 2))
-    return (
-        F.when(month.isNotNull() & (count == 2), _reading(_date(year_of_two, month, other_of_two), "day"))
-        .when(month.isNotNull(), F.when((count == 1) & year_first, _reading(_date(first, month, one), "month")))
+    day = (
+        F.when(month.isNotNull(), F.when(count == 2, _reading(_date(year_of_two, month, other_of_two), "day")))
         .when((count == 3) & year_first, _reading(_date(first, second, third), "day"))
         .when(count == 3, _reading(year_last, "day", day_first != month_first))
-        .when((count == 2) & (F.length(year_of_two) == 4), _reading(_date(year_of_two, other_of_two, one), "month"))
-        .when(count != 1, None)
-        .when(F.length(first) == 8, _reading(compact, "day"))
-        .when(found["quarter"].isNotNull(), _reading(_date(first, found["quarter"] * 3 - 2, one), "quarter"))
-        .when(year_first & found["part"].isNotNull(), _reading(_date(first, found["part"], one), "part_of_year"))
-        .when(year_first, _reading(_date(first, one, one), "year"))
+        .when((count == 1) & (F.length(first) == 8), _reading(compact, "day"))
     )
-
-
-def _last_known(words: Column, meanings: Mapping[str, int]) -> Column:
+    first_months = {
+        "month": month,
+        "quarter": found["quarter"] * 3 - 2,
+        "half": found["half"] * 6 - 5,
+        "part_of_year": meant["part"],
+    }
+    named = F.size(F.array_compact(F.array(found["week"], *first_months.values())))
+    numbered_month = (named == 0) & (count == 2) & (F.length(year_of_two) == 4)
+    period = F.when(numbered_month, _reading(_date(year_of_two, other_of_two, one), "month"))
+    period = period.when((named > 1) | (count != 1) | (~year_first & found["quarter"].isNull()), None)
+    for precision, first_month in first_months.items():
+        period = period.when(first_month.isNotNull(), _reading(_date(first, first_month, one), precision))
+    period = period.when(found["week"].isNotNull(), _reading(_monday(first, found["week"]), "week"))
+    period = period.otherwise(_reading(_date(first, one, one), "year"))
+    no_period = F.coalesce(*(found[name] for name in _PERIODS)).isNull()
+    return F.coalesce(F.when(meant["suit_day"] & no_period, day), F.when(meant["suit_period"], period))
+
+
+def _words(text: Column) -> Column:
+    """The words, with doubled letters made single so that a slip like `appril` is still understood."""
+    return F.regexp_extract_all(F.regexp_replace(text, r"(\p{L})\1+", "$1"), F.lit(_WORD), 0)
+
+
+def _among(word: Column, known: Iterable[str]) -> Column:
+    return F.array_contains(_words(normalised(F.lit(" ".join(known)))), word)
+
+
+def _last_known(words: Column, numbers: Mapping[str, int]) -> Column:
     """The last word counts, since a weekday comes before the month and may look like one, as `mar` does."""
-    lookup = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in meanings.items())))
+    lookup = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in numbers.items())))
     known = F.array_compact(F.transform(words, lambda word: F.try_element_at(lookup, word)))
     return F.try_element_at(known, F.lit(-1)).cast("int")
 
@@ -97,7 +166,13 @@ def _last_known(words: Column, meanings: Mapping[str, int]) -> Column:
 def _date(year: Column, month: Column, day: Column) -> Column:
     century = F.when(F.length(year) != 2, "").when(year < str(CENTURY_PIVOT), "20").otherwise("19")
     iso = F.concat(century, year, F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string"))
-    return F.when(F.length(year).isin(2, 4) & (year != "0000"), iso.try_cast("date"))
+    return F.when(year.rlike(r"^(19|20)?\d\d$"), iso.try_cast("date"))
+
+
+def _monday(year: Column, week: Column) -> Column:
+    in_first_week = _date(year, F.lit(1), F.lit(4))
+    monday = F.date_add(F.trunc(in_first_week, "week"), 7 * (week - 1))
+    return F.when(F.weekofyear(monday) == week, monday)
 
 
 def _reading(date: Column, precision: str, ambiguous: Column | bool = False) -> Column:

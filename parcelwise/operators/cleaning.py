@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelwise.functions import dates
+from parcelwise.functions import dates, free_form_dates
 from parcelwise.functions.codes import prefixed_code
 from parcelwise.functions.names import quoted
 from parcelwise.functions.numbers import Transform, difference, finite
@@ -27,19 +27,24 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
 
 
 def missing_count(frame: DataFrame) -> Column:
-    """How many of a row's values are null, NaN or infinite."""
-    return F.expr(" + ".join(f"int({_is_missing(field)})" for field in frame.schema))
+    """How many of a row's values are null, NaN or infinite. Each field of a struct is a value."""
+    return F.expr(" + ".join(f"int({test})" for _, test in _missing_tests(frame.schema)))
 
 
 def missing_names(frame: DataFrame) -> Column:
     """The names of a row's missing values in column order, joined by commas."""
-    return F.concat_ws(",", *(F.when(F.expr(_is_missing(field)), field.name) for field in frame.schema))
+    return F.concat_ws(",", *(F.when(F.expr(test), name) for name, test in _missing_tests(frame.schema)))
 
 
-def _is_missing(field: T.StructField) -> str:
-    if isinstance(field.dataType, _FLOATING):
-        return f"(abs({quoted(field.name)}) < double('inf')) IS NOT TRUE"
-    return f"{quoted(field.name)} IS NULL"
+def _missing_tests(schema: T.StructType, parent: str = "") -> Iterator[tuple[str, str]]:
+    for field in schema:
+        value = parent + quoted(field.name)
+        if isinstance(field.dataType, T.StructType):
+            yield from _missing_tests(field.dataType, f"{value}.")
+        elif isinstance(field.dataType, _FLOATING):
+            yield field.name, f"(abs({value}) < double('inf')) IS NOT TRUE"
+        else:
+            yield field.name, f"{value} IS NULL"
 
 
 def drop_sparse_rows(frame: DataFrame, max_missing: int) -> DataFrame:
@@ -75,6 +80,33 @@ def parse_dates(frame: DataFrame, columns: Iterable[str], layouts: Sequence[str]
     return frame.withColumns({name: dates.parse_date(F.col(quoted(name)), layouts) for name in columns})
 
 
+def read_free_form_dates(frame: DataFrame, column: str) -> DataFrame:
+    """Add `status`, `parsed_date`, `precision` and `ambiguous` for a column of dates in any style or language.
+
+    `status` is `missing`, `fixed_format`, `free_form` or `unreadable`. A vague text such as "early 2021" gives the
+    first day of its period, and `precision` names the period. `ambiguous` marks a free-form date whose day and month
+    could be swapped.
+    """
+    text, fixed, found = F.col(quoted(column)), F.col("_fixed"), F.col("_clues")
+    meanings = free_form_dates.meanings(found["words"], *free_form_dates.calendar_words(frame.sparkSession))
+    read = (
+        frame.withColumn("_fixed", dates.parse_date(text))
+        .withColumn("_leftover", F.when(fixed.isNull(), free_form_dates.normalised(text)))
+        .withColumn("_clues", F.when(F.col("_leftover").isNotNull(), free_form_dates.clues(F.col("_leftover"))))
+        .withColumn("_meanings", F.when(found.isNotNull(), meanings))
+        .withColumn("_free", free_form_dates.reading(found, F.col("_meanings")))
+    )
+    is_free_form = F.col("_free.date").isNotNull()
+    status = F.when(text.isNull(), "missing").when(fixed.isNotNull(), "fixed_format").when(is_free_form, "free_form")
+    return read.select(
+        *map(quoted, frame.columns),
+        status.otherwise("unreadable").alias("status"),
+        F.coalesce(fixed, "_free.date").alias("parsed_date"),
+        F.when(fixed.isNotNull(), "day").when(is_free_form, F.col("_free.precision")).alias("precision"),
+        F.col("_free.ambiguous").eqNullSafe(True).alias("ambiguous"),
+    )
+
+
 def split_dates(frame: DataFrame, columns: Sequence[str], scaled: bool = False) -> DataFrame:
     """Replace each date with `<name>_day`, `<name>_month` and `<name>_year`; `scaled` puts the first two in [0, 1]."""
     day, month = (dates.scaled_day, dates.scaled_month) if scaled else (F.dayofmonth, F.month)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions import dates, free_form_dates
+from parcelwise.functions import dates
 from parcelwise.operators import cleaning, encoding, scaling
+from parcelwise.plans.features.undeclared import select_with_undeclared, undeclared_entries
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
+from parcelwise.workspace import materialise
 
 CATEGORIES = ("fiscalquarter", "deal_type", "platform", "property_group")
 RAW_COLUMNS = ("id_deals", "closedate", "best_initial_bid", "deal_update_flag", *CATEGORIES)
@@ -20,7 +22,7 @@ SCALED = ("closedate_year",)
 def unscaled_deals(opportunities: DataFrame) -> DataFrame:
     """`id_deals`, the `NUMBERS` with the year still unscaled, and `indicators`. A missing bid counts as 0."""
     return (
-        opportunities.select(*RAW_COLUMNS)
+        select_with_undeclared(opportunities, RAW_COLUMNS)
         .transform(cleaning.parse_dates, ["closedate"])
         .transform(cleaning.split_dates, ["closedate"], scaled=True)
         .transform(cleaning.null_non_finite)
@@ -35,11 +37,22 @@ def date_texts(opportunities: DataFrame) -> DataFrame:
     return opportunities.unpivot("id_deals", list(DATE_COLUMNS), "date_column", "text")
 
 
+def with_tidy_close_dates(opportunities: DataFrame) -> DataFrame:
+    """The feature columns of deals whose `closedate` was typed by hand, with that rewritten as an ISO date or null."""
+    read = cleaning.read_free_form_dates(opportunities, "closedate")
+    tidy = read.withColumn("closedate", F.col("parsed_date").cast("string"))
+    return materialise(select_with_undeclared(tidy, RAW_COLUMNS))
+
+
+def publish_opportunity_features(opportunities: DataFrame, outputs: Outputs) -> DataFrame:
+    stored = outputs.write_table("opportunity_features", scaling.minmax_scale(unscaled_deals(opportunities), SCALED))
+    more = F.concat(encoding.set_indicators(), undeclared_entries(stored, NUMBERS))
+    return encoding.feature_rows(stored, "id_deals", NUMBERS, more)
+
+
 def opportunity_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every deal. Stores one row per deal, and returns one per deal and feature, leaving out 0 indicators."""
-    encoded = scaling.minmax_scale(unscaled_deals(Tables(spark, data_dir).read("opportunities")), SCALED)
-    stored = Outputs(spark, output_dir).write_table("opportunity_features", encoded)
-    return encoding.feature_rows(stored, "id_deals", NUMBERS, encoding.set_indicators())
+    return publish_opportunity_features(Tables(spark, data_dir).read("opportunities"), Outputs(spark, output_dir))
 
 
 def deal_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,31 +73,9 @@ def deal_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_free_form_dates(spark: SparkSession, data_dir: str, table: str = "opportunities") -> DataFrame:
     """Read the three dates of each deal in whatever style or language they are written.
 
-    `status` is `missing`, `fixed_format`, `free_form` or `unreadable`. A vague text such as "early 2021" gives the
-    first day of its period, and `precision` names the period. `ambiguous` marks a free-form date whose day and month
-    could be swapped.
+    `table` may also be `branch_opportunities`. The columns are explained at `cleaning.read_free_form_dates`.
     """
-    text, fixed = F.col("text"), F.col("fixed")
-    leftover = F.when(fixed.isNull(), free_form_dates.normalised(text))
-    clues = free_form_dates.clues(F.col("leftover"), free_form_dates.month_names(spark))
-    read = (
-        date_texts(Tables(spark, data_dir).read("opportunities"))
-        .withColumn("fixed", dates.parse_date(text))
-        .withColumn("leftover", leftover)
-        .withColumn("clues", F.when(F.col("leftover").isNotNull(), clues))
-        .withColumn("free", free_form_dates.reading(F.col("clues")))
-    )
-    is_free_form = F.col("free.date").isNotNull()
-    status = F.when(text.isNull(), "missing").when(fixed.isNotNull(), "fixed_format").when(is_free_form, "free_form")
-    return read.select(
-        "id_deals",
-        "date_column",
-        text,
-        status.otherwise("unreadable").alias("status"),
-        F.coalesce(fixed, "free.date").alias("parsed_date"),
-        F.when(fixed.isNotNull(), "day").when(is_free_form, F.col("free.precision")).alias("precision"),
-        F.col("free.ambiguous").eqNullSafe(True).alias("ambiguous"),
-    )
+    return cleaning.read_free_form_dates(date_texts(Tables(spark, data_dir).read(table)), "text")

@@ -21,8 +21,18 @@ SAME_DAY = [
     "20230409",
     "2023-04-09T13:30:00.250Z",
     "2023/4/9 1:30 p.m.",
+    "9 أبريل 2023",
+    "9 अप्रैल 2023",
+    "2023년 4월 9일",
+    "Sunday,\u00a0 APRIL 9, 2023 at 1:51 AM",
+    "9 de abr. de 2023",
+    "9 NİSAN 2023",
+    "2023. a\u0301prilis 9.",
+    "9 Appril 2023",
 ]
 NO_DATES = ["", "tbd", "2023-02-30", "31 June 2020", "April 9", "12", "1/2/3/4", "9" * 40]
+NO_DATES += ["9 Aprl 2023", "not set 2021", "ref 4711", "4711", "lot 4 2023", "may slip 2023", "3 days ago"]
+NO_DATES += ["week 53 2021", "Q1 May 2021", "April May 2021", "next Sunday", "Monday 2021", "未定"]
 READINGS = {
     **{text: ("free_form", APRIL_NINTH, "day", False) for text in SAME_DAY},
     " 4/9/2023": ("fixed_format", APRIL_NINTH, "day", False),
@@ -33,6 +43,14 @@ READINGS = {
     "März 2021": ("free_form", date(2021, 3, 1), "month", False),
     "2021-03": ("free_form", date(2021, 3, 1), "month", False),
     "2023 Q3": ("free_form", date(2023, 7, 1), "quarter", False),
+    "3. desember 2023": ("free_form", date(2023, 12, 3), "day", False),
+    "le 1er février 2023": ("free_form", date(2023, 2, 1), "day", False),
+    "Mar 5 2023": ("free_form", date(2023, 3, 5), "day", False),
+    "09-04-2023": ("free_form", APRIL_NINTH, "day", True),
+    "2023年4月": ("free_form", date(2023, 4, 1), "month", False),
+    "2nd quarter 2021": ("free_form", date(2021, 4, 1), "quarter", False),
+    "H2 2021": ("free_form", date(2021, 7, 1), "half", False),
+    "week 12 2021": ("free_form", date(2021, 3, 22), "week", False),
     "late 2020": ("free_form", date(2020, 9, 1), "part_of_year", False),
     "2020": ("free_form", date(2020, 1, 1), "year", False),
     None: ("missing", None, None, False),
