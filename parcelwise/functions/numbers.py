@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelwise.functions.names import quoted
+
 Transform = Callable[[Column], Column]
 
 
@@ -44,3 +46,9 @@ def rounded_mean(total: Column, count: Column) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def steady_mean(name: str) -> Column:
+    """A mean held within the range of its values: summing noise would otherwise make a constant column vary."""
+    column = quoted(name)
+    return F.expr(f"greatest(min({column}), least(avg({column}), max({column})))")

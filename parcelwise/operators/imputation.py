@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.names import quoted
+from parcelwise.functions.numbers import steady_mean
 from parcelwise.operators.cleaning import fill_constants
 from parcelwise.operators.joins import broadcast_if_small
 
@@ -42,6 +43,4 @@ def impute_from_group(frame: DataFrame, columns: Sequence[str], donors: Column)
 
 
 def _mean(name: str) -> Column:
-    """Held within the range of its values: summing noise would otherwise make a constant column vary."""
-    column = quoted(name)
-    return F.expr(f"greatest(min({column}), least(avg({column}), max({column}))) AS {column}")
+    return steady_mean(name).alias(name)

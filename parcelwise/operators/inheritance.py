@@ -1,8 +1,8 @@
 """Passing items down a graph in which every node inherits from nodes with lower numbers.
 
 A row `(node, item, ...)` is settled once all offers to it are merged; it is then offered to the node's heirs.
-Items never interact, so Spark partitions the rows by item and each task takes its items through a broadcast window
-of edges, however long the chains in it are. A graph with more edges than one window takes several passes. Each
+Items never interact, so Spark partitions the rows by item and each task takes its items through its own copy of a
+window of edges, however long the chains in it are. A graph with more edges than one window takes several passes. Each
 settles the lowest window and, by joins, every other node whose sources are all settled; so there are no more passes
 than the graph has windows, nor than its longest chain has hops.
 """
@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from parcelwise.operators.ranking import top_per_group
 from parcelwise.workspace import materialise
 
 WINDOW_EDGES = 1_000_000
-MAX_PASSES = 1_000
 
 # A task takes so few items at a time that it holds at most this many rows, even if they reach every node.
 MAX_ROWS_IN_FLIGHT = 50_000_000
@@ -35,7 +35,7 @@ _MERGES = {"sum": (F.sum, np.add), "max": (F.max, np.maximum), "bit_or": (F.bit_
 
 
 class NotSettledError(RuntimeError):
-    """Some rows were still waiting for offers when the allowed passes ran out."""
+    """A pass settled nothing, which happens only if the edges form a cycle."""
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,13 @@ class Rule:
     lowest: int | None = None
 
 
-def pass_down(
-    offers: DataFrame, edges: DataFrame, rule: Rule, window_edges: int = WINDOW_EDGES, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def pass_down(offers: DataFrame, edges: DataFrame, rule: Rule, window_edges: int = WINDOW_EDGES) -> DataFrame:
     """Settle `offers` (`node`, `item` and the rule's values) along `edges` (`heir`, `source` < `heir`)."""
-    settled = []
+    settled, before = [], math.inf
     while (remaining := edges.count()) > window_edges:
-        if len(settled) + 1 >= max_passes:
-            raise NotSettledError(f"Inheritance has not settled after {max_passes} passes: {remaining} edges are left")
+        if remaining == before:
+            raise NotSettledError(f"Inheritance cannot settle: {remaining} edges wait on each other")
+        before = remaining
         share = window_edges / remaining * 0.8
         cut = edges.agg(F.percentile_approx("heir", share, math.ceil(5 / share))).first()[0]
         later = edges.where(F.col("heir") >= cut)
@@ -83,33 +82,42 @@ def _offered(done: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _through_window(offers: DataFrame, window: DataFrame, rule: Rule) -> DataFrame:
-    spark = offers.sparkSession
+    """The merged offers, settled along a `window` whose size is known to be bounded."""
     totals = [_MERGES[how][0](name).cast("long").alias(name) for name, how in rule.merge.items()]
     rows = offers.groupBy("node", "item").agg(*totals) if totals else offers.select("node", "item").distinct()
-    edges = window.select("source", "heir").toArrow()
-    if edges.num_rows:
-        pairs = np.column_stack([column.to_numpy() for column in edges.columns])
-        nodes = F.broadcast(spark.createDataFrame(pa.table({"node": np.unique(pairs)})))
-        by_item = (
-            rows.join(nodes, "node", "left_semi")
-            .repartition(task_count(spark), "item")
-            .groupBy("item")
-            .agg(F.collect_list(F.struct("node", "item", *rule.merge)).alias("rows"))
-        )
-        schema = ", ".join(f"{name} long" for name in rows.columns)
-        linked = by_item.select("rows").mapInArrow(partial(_settle_items, pairs, rule), schema)
-        rows = linked.unionByName(rows.join(nodes, "node", "left_anti"))
+    rows = materialise(rows)
+    tasks = task_count(rows.sparkSession, rows.count())
+    nodes = F.broadcast(window.select(F.explode(F.array("source", "heir")).alias("node")))
+    dealt = rows.join(nodes, "node", "left_semi").withColumn("task", F.pmod(F.hash("item"), F.lit(tasks)))
+    # An edge travels as a row without an item, so every task reads its copy of the window before its first item.
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task")
+    both = dealt.unionByName(window.select(F.col("source").alias("node"), "heir", every_task), allowMissingColumns=True)
+    schema = ", ".join(f"{name} long" for name in rows.columns)
+    in_order = both.repartitionById(tasks, "task").sortWithinPartitions("item")
+    rows = in_order.mapInArrow(partial(_settle_items, rule), schema).unionByName(rows.join(nodes, "node", "left_anti"))
     return rows if rule.lowest is None else top_per_group(rows, ["node"], ["item"], rule.lowest).drop("rank")
 
 
-def _settle_items(pairs: np.ndarray, rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    window = _Window(pairs, rule)
-    step = max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            columns = batch["rows"].slice(start, step).flatten().flatten()
-            for rows in window.settle(np.column_stack([column.to_numpy() for column in columns])):
-                yield pa.record_batch(list(rows.T), names=["node", "item", *rule.merge])
+def _settle_items(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["node", "item", *rule.merge]
+    edges, window, waiting = [], None, np.empty((0, len(names)), np.int64)
+    for batch in chain(batches, [None]):
+        whole = waiting
+        if batch is not None:
+            edge_rows = batch["item"].null_count
+            edges.append(_matrix(batch[:edge_rows], ["node", "heir"]))
+            rows = np.concatenate([waiting, _matrix(batch[edge_rows:], names)])
+            # The last item may have more rows in the next batch.
+            whole, waiting = np.split(rows, [np.searchsorted(rows[:, 1], rows[-1, 1]) if len(rows) else 0])
+        if len(whole):
+            window = window or _Window(np.concatenate(edges), rule)
+            step = max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
+            for offers in np.split(whole, np.unique(whole[:, 1], return_index=True)[1][step::step]):
+                yield from (pa.record_batch(list(settled.T), names=names) for settled in window.settle(offers))
+
+
+def _matrix(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.column_stack([batch[name].to_numpy() for name in names]).astype(np.int64)
 
 
 class _Window:

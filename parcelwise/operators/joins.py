@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from parcelwise.workspace import materialise
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_SALT = 1_000_000
+ROWS_PER_LOT = 1_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -34,6 +36,33 @@ def skewed_join(frame: DataFrame, summary: DataFrame, keys: str | list[str], how
     return frame.join(summary.repartition(F.xxhash64(*names)), names, how)
 
 
+def salted_join(frame: DataFrame, lookup: DataFrame, key: str, member: str) -> DataFrame:
+    """Inner join of rows in which one `key` may be very common to a `lookup` that is cheap to count.
+
+    A short lookup is broadcast. Otherwise the rows of each common key are salted by their `member` column, as many
+    ways as their number calls for. Unlike adaptive splitting, this holds whatever the settings and the next step.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return frame.join(F.broadcast(lookup), key)
+    counted = frame.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    common, salts = broadcast_if_small(counted.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+    salted = frame.join(common, key, "left").withColumn("_salt", F.pmod(F.xxhash64(member), salts))
+    copied = lookup.join(common, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
+def each_with_all(frame: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row once for every row of a stored table of `labels`, for results that are defined to be that large.
+
+    Few labels are broadcast. Many are dealt into lots, and the rows are shuffled to each lot.
+    """
+    count = labels.count()
+    lots = count // ROWS_PER_LOT + 1
+    dealt = labels.withColumn("_lot", F.pmod(F.hash(*labels.columns), F.lit(lots)))
+    copied = frame.withColumn("_lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    return copied.join(F.broadcast(dealt) if count <= MAX_BROADCAST_ROWS else dealt, "_lot").drop("_lot")
+
+
 def with_group_totals(frame: DataFrame, keys: Sequence[str], member: str, *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without taking a huge group to one task.
 

@@ -8,10 +8,10 @@ MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 200_000
 
 
-def task_count(spark: SparkSession, rows: int | None = None) -> int:
+def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for a step that computes much per byte, and that adaptive execution would merge into too few.
 
-    That is one per core, unless a known number of `rows` would make the tasks very short or very long.
+    That is one per core, unless the number of `rows` would make the tasks very short or very long.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores if rows is None else max(min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)
+    return max(min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)

@@ -33,11 +33,24 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], num
     The rows are sorted into ranges. Only one small row per group and range is then needed to tell where each
     range's part of a group starts, and how many rows of the group come before it.
     """
-    in_order = frame.orderBy(*keys, *order)
-    placed = materialise(
-        in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    placed = _in_ranges(frame, keys, order)
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = placed.groupBy(*keys, "_range").agg((rows_so_far - F.max("_place")).alias("_offset"))
     numbered = placed.join(broadcast_if_small(offsets), [*keys, "_range"])
     return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(number))
+
+
+def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **terms: Column) -> DataFrame:
+    """Add, under each name, the sum of its term over a group's rows up to this one, however large the group is."""
+    placed = _in_ranges(frame, keys, order)
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(F.sum(term)).over(earlier_ranges).alias(name) for name, term in terms.items()))
+    offsets = placed.groupBy(*keys, "_range").agg(carried.alias("_before"))
+    in_range = Window.partitionBy(*keys, "_range").orderBy("_place")
+    totals = {name: F.zeroifnull(f"_before.{name}") + F.sum(term).over(in_range) for name, term in terms.items()}
+    return placed.join(offsets, [*keys, "_range"]).withColumns(totals).select(*frame.columns, *totals)
+
+
+def _in_ranges(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialise(frame.orderBy(*keys, *order).withColumns(places))

@@ -47,6 +47,15 @@ class BestMatches:
             for index, part in enumerate(page.parts):
                 for rows, scores in tiles(self.metric, queries, turn[:, index] & (ceiling[:, index] >= floors), part):
                     shortlist.offer(rows, part.id, scores)
+        return self._answers(queries, shortlist)
+
+    def within(self, block: Block) -> pa.RecordBatch:
+        """The best matches of a few vectors among themselves."""
+        block, shortlist = block.take(np.argsort(block.id)), _Shortlist(self.k, self.floors(block))
+        shortlist.offer(np.arange(block.size), block.id, self.metric.scores(block, block))
+        return self._answers(block, shortlist)
+
+    def _answers(self, queries: Block, shortlist: _Shortlist) -> pa.RecordBatch:
         rows, match_ids, scores = shortlist.best()
         return pa.record_batch([queries.id[rows], match_ids, scores], schema=self.schema)
 

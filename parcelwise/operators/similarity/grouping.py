@@ -1,73 +1,83 @@
 """Splitting vectors into groups within which no two clash, and no two of which could be merged.
 
-This is first-fit colouring: a vector joins the lowest group in which it clashes with nobody, so it does clash with
-somebody in every lower one. A bounded wave of vectors is placed one by one, which opens the groups. All others then
-propose their first open group at once, and are accepted unless two proposers clash (Gebremedhin and Manne,
-"Scalable parallel graph coloring algorithms", 2000). The rejected ones supply the next wave.
+First all vectors are one group, and every group that holds a clash is halved around two clashing members, until none
+does. Then groups without a clash between them are merged in pairs, until no such two are left. Both loops work on all
+groups at once by searches and joins, and every choice goes by scores and ids, so only the vectors decide the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.operators.similarity.blocks import Batches, Block
+from parcelwise.operators.joins import broadcast_if_small, each_with_all
 from parcelwise.operators.similarity.metrics import Metric
-from parcelwise.operators.similarity.search import any_match
+from parcelwise.operators.similarity.routing import Sizes
+from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import COLUMNS, delegates_of, distinct_vectors
 from parcelwise.workspace import materialise
 
-WAVE_ROWS = 2048
 
-
-def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, wave_rows: int = WAVE_ROWS) -> DataFrame:
+def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()) -> DataFrame:
     """`id` and `group` of every vector. Two vectors clash if they score strictly above `above`; copies must not."""
+    # A vector's `scope` is its part: the group that it has after the halving.
+    parts = materialise(_halve_until_clash_free(distinct_vectors(vectors).select(*COLUMNS), metric, above, sizes))
+    members = parts.select("id", F.col("scope").alias("part"))
+    names = materialise(parts.select("scope").distinct())
+    visitors = each_with_all(parts.withColumnRenamed("scope", "part"), names).where("part < scope")
+    clashing = any_match(materialise(visitors), parts, metric, above, sizes).join(members, "id")
+    pairs = each_with_all(names.toDF("part"), names).where("part < scope")
+    peaceful = pairs.join(clashing.select("part", "scope").distinct(), ["part", "scope"], "left_anti")
+    groups = _merge_in_pairs(names.select("scope", "scope").toDF("part", "group"), peaceful.toDF("one", "other"))
+    labels = members.join(broadcast_if_small(groups), "part").withColumnRenamed("id", "delegate")
+    return delegates_of(vectors).join(labels, "delegate").select("id", "group")
 
-    def without_clashes(hopefuls: DataFrame, members: DataFrame) -> DataFrame:
-        return materialise(hopefuls.join(any_match(hopefuls, members, metric, above), ["scope", "id"], "left_anti"))
 
-    # A vector's `scope` is its group. `options` has a row for each group that a waiting vector could still join.
-    waiting = materialise(distinct_vectors(vectors).select(*COLUMNS))
-    placed, options, groups = waiting.limit(0), waiting.limit(0), 0
-    while not waiting.isEmpty():
-        wave = materialise(_place_wave(waiting, options, wave_rows, partial(_first_fit, metric, above, groups)))
-        placed = placed.unionByName(wave)
-        waiting = materialise(waiting.join(wave, "id", "left_anti"))
-        if waiting.isEmpty():
-            break
-        opened = list(range(groups, wave.agg(F.max("scope")).first()[0] + 1))
-        groups += len(opened)
-        new_options = waiting.withColumn("scope", F.explode(F.lit(opened).cast("array<long>")))
-        options = without_clashes(options.join(wave, "id", "left_anti").unionByName(new_options), wave)
-        first_open = options.groupBy("id").agg(F.min("scope").alias("scope"))
-        proposals = materialise(waiting.drop("scope").join(first_open, "id"))
-        accepted = without_clashes(proposals, proposals)
-        placed = placed.unionByName(accepted)
-        waiting = materialise(waiting.join(accepted, "id", "left_anti"))
-        options = without_clashes(options.join(accepted, "id", "left_anti"), accepted)
-    labels = placed.select(F.col("id").alias("delegate"), F.col("scope").alias("group"))
-    return delegates_of(vectors).join(labels, "delegate").select("id", "group")
+def _halve_until_clash_free(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes) -> DataFrame:
+    """A group's first pole is its lowest id with a clash, and its second the member that clashes worst with that."""
+    finished = []
+    while True:
+        vectors = materialise(vectors)
+        first = any_match(vectors, vectors, metric, above, sizes).groupBy("scope").agg(F.min("id").alias("id"))
+        first = materialise(vectors.join(first, ["scope", "id"], "left_semi"))
+        finished.append(vectors.join(first, "scope", "left_anti"))
+        if first.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        worst = best_matches(first, vectors, metric, 1, exclude_self=False, sizes=sizes)
+        both = worst.select(F.expr("stack(2, id, match_id, match_id, id) AS (id, opposite)"))
+        poles = materialise(vectors.join(both, "id"))
+        # A member joins the opposite of the pole that it clashes with more, and a half is named after its pole.
+        shunned = best_matches(vectors, poles, metric, 1, exclude_self=False, sizes=sizes).select("id", "match_id")
+        halves = poles.where("id < opposite").select("scope", F.col("id").alias("pole"), "opposite")
+        placed = vectors.join(shunned, "id", "left").join(halves, "scope")
+        half = F.when(F.col("match_id") == F.col("pole"), F.col("opposite")).otherwise(F.col("pole"))
+        vectors = placed.withColumn("scope", half).select(*COLUMNS)
 
 
-def _place_wave(waiting: DataFrame, options: DataFrame, wave_rows: int, first_fit: Callable) -> DataFrame:
-    wave = materialise(waiting.orderBy(F.xxhash64("id"), "id").limit(wave_rows))
-    open_groups = options.join(wave, "id", "left_semi").groupBy("id").agg(F.collect_list("scope").alias("open"))
-    chosen = wave.join(open_groups, "id", "left").repartition(1).mapInArrow(first_fit, "id long, scope long")
-    return wave.drop("scope").join(chosen, "id")
+def _merge_in_pairs(groups: DataFrame, peaceful: DataFrame) -> DataFrame:
+    """Each `part` with its final `group`, given the pairs of groups, `one` below the `other`, that do not clash."""
+    while not (peaceful := materialise(peaceful)).isEmpty():
+        # A pair merges if it has the least hash among the pairs of both its groups.
+        pair = F.struct(F.xxhash64("one", "other"), "one", "other").alias("pair")
+        ends = peaceful.select(F.explode(F.array("one", "other")).alias("group"), pair)
+        chosen = ends.groupBy("group").agg(F.min("pair").alias("pair")).groupBy("pair").count().where("count = 2")
+        merged = materialise(chosen.select(F.explode(F.array("pair.one", "pair.other")), "pair.one"))
+        groups = _renamed(groups, "group", merged).select("part", "group")
+        between = _renamed(_renamed(peaceful, "one", merged), "other", merged).where("one <> other")
+        # Two groups are still at peace if every pair of what they were merged from was.
+        peaceful = (
+            between.groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+            .agg((F.count("*") == F.max(F.col("one_pieces") * F.col("other_pieces"))).alias("whole"))
+            .where("whole")
+            .drop("whole")
+        )
+    return groups
 
 
-def _first_fit(metric: Metric, above: float, first_new_group: int, batches: Batches) -> Batches:
-    (wave,) = pa.Table.from_batches(batches).sort_by("id").combine_chunks().to_batches()
-    block = Block.from_arrow(wave)
-    clashes = np.vstack([metric.scores(part, block) > above for part in block.split(64)])
-    group = np.empty(block.size, dtype=np.int64)
-    for row, still_open in enumerate(wave["open"].to_pylist()):
-        closed = set(group[:row][clashes[row, :row]].tolist())
-        new_groups = range(first_new_group, first_new_group + len(closed) + 1)
-        group[row] = min({*(still_open or ()), *new_groups} - closed)
-    yield pa.record_batch({"id": block.id, "scope": group})
+def _renamed(frame: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """A column of groups under their names after merging, and as `<column>_pieces` how many each was merged from."""
+    pieces = F.when(F.col("into").isNull(), 1).otherwise(2)
+    joined = frame.join(merged.toDF(column, "into"), column, "left")
+    return joined.withColumns({column: F.coalesce("into", column), f"{column}_pieces": pieces}).drop("into")

@@ -1,11 +1,11 @@
-"""Sort orders that put like vectors next to each other. The choice affects a search's speed, never its result.
+"""Sort orders that put like vectors next to each other. They never affect the result of an exact search.
 
 A layout turns the numbers and category codes of some vectors into one row of bytes each, which Spark sorts by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,14 @@ def by_leading_features(dense: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return _bytes(np.argsort(-dense, axis=1, kind="stable")[:, :LEADING_FEATURES], ">u2")
 
 
-def by_length(dense: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For inner products, which short vectors cannot win."""
-    return _bytes(np.linalg.norm(dense, axis=1), ">f4")
+def by_chance(seeds: Iterable[int], dense: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each seed in turn, a Z-order on a randomly shifted grid, with the categories and numbers in random order."""
+    keys = []
+    for chance in map(np.random.default_rng, seeds):
+        shifted = (np.clip(np.nan_to_num(dense), 0, 1) + chance.random(dense.shape[1])) / 2
+        leading = np.hstack([codes, shifted >= 0.5])
+        keys += [_bytes(chance.permutation(leading, axis=1), ">u2"), _z(chance.permutation(shifted, axis=1))]
+    return np.hstack(keys)
 
 
 def sort_key(layout: Layout) -> Column:

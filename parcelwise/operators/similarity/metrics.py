@@ -159,20 +159,6 @@ class Correlation(Metric):
         return 1 - apart / 2
 
 
-@dataclass(frozen=True)
-class RoughCorrelation(Correlation):
-    """Correlation for an approximate search, which treats every zone as `stretch` times as far off as it may be.
-
-    Scores stay exact, and 1 - score of the n-th match is at most `stretch` times that of the true n-th match
-    (Arya, Mount, Netanyahu, Silverman and Wu, "An optimal algorithm for approximate nearest neighbor searching").
-    """
-
-    stretch: float = 1.0
-
-    def _ceiling(self, query: Profile, matches: np.ndarray, low: Profile, high: Profile) -> np.ndarray:
-        return 1 - (1 - super()._ceiling(query, matches, low, high)) * self.stretch
-
-
 @dataclass(frozen=True)
 class Contrast(Correlation):
     """Minus the correlation, so that the least similar vector is the best match."""
@@ -201,14 +187,13 @@ class Closeness(Metric):
     def _scores(self, left: Block, right: Block) -> np.ndarray:
         x, x_has = _filled(left)
         y, y_has = _filled(right)
-        apart = x @ y.T
-        apart += _equal_codes(left.codes, right.codes)
-        apart *= -2
-        apart += x**2 @ y_has.T + _codes_set(left)[:, None]
-        apart += x_has @ (y**2).T + _codes_set(right)
-        # Expanding the square loses the digits of a distance near zero, where all categories must agree.
-        row, column = np.nonzero(apart < 1e-3)
-        apart[row, column] = np.nansum((left.dense[row] - right.dense[column]) ** 2, axis=1)
+        other_codes = _codes_set(left)[:, None] + _codes_set(right) - 2.0 * _equal_codes(left.codes, right.codes)
+        squares = x**2 @ y_has.T + x_has @ (y**2).T
+        apart = squares + other_codes - 2 * x @ y.T
+        # Expanding the square loses the digits of a distance that is small beside the values themselves.
+        row, column = np.nonzero(apart < 1e-4 * np.maximum(squares, 3) ** 2)
+        exact = np.nansum((left.dense[row] - right.dense[column]) ** 2, axis=1)
+        apart[row, column] = exact + other_codes[row, column]
         return -np.sqrt(apart)
 
     def _profile(self, block: Block) -> Profile:
@@ -226,23 +211,6 @@ class Closeness(Metric):
         return -np.sqrt(apart)
 
 
-@dataclass(frozen=True)
-class DotProduct(Metric):
-    """The inner product of complete dense vectors, such as learned factors."""
-
-    favours_outliers = True
-
-    def _scores(self, left: Block, right: Block) -> np.ndarray:
-        return left.dense @ right.dense.T
-
-    def _profile(self, block: Block) -> Profile:
-        return {"dense": block.dense, "length": np.linalg.norm(block.dense, axis=1)}
-
-    def _ceiling(self, query: Profile, matches: np.ndarray, low: Profile, high: Profile) -> np.ndarray:
-        by_corner = _greatest_product(query["dense"], low["dense"], high["dense"])
-        return np.minimum(by_corner, np.outer(query["length"], high["length"]))
-
-
 def _filled(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Values with 0 for the missing ones, and a 0/1 presence matrix that is one row if all rows agree."""
     present = ~np.isnan(block.dense)

@@ -3,16 +3,15 @@
 If either table is short it is broadcast, and the other is read once. Otherwise both are sorted together and cut
 into runs. A run's candidates form a page, and its queries search that page at once, which gives each of them a
 floor. A query then travels only to the other pages whose zone could reach that floor. While the pages' zones are
-too many to broadcast they are gathered into branches, and the queries descend through these by joins.
+too many to broadcast they are gathered into branches, and the queries descend through these. A page or branch is
+sent to Python once for each bounded party of its visitors, so one that many queries need is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.similarity.blocks import Batches, Block, even_slices, pack, unpack
 from parcelwise.operators.similarity.layouts import Layout, sort_key
@@ -30,11 +30,14 @@ from parcelwise.operators.similarity.vectors import COLUMNS
 from parcelwise.workspace import materialise
 
 # A node is a page or a branch. Its summary is its zone and one of its vectors.
-_NODE = pa.schema({"content": pa.binary(), "summary": pa.binary(), "page_bytes": pa.int64()})
+_NODE = pa.schema({"content": pa.binary(), "summary": pa.binary()})
 
-# A visit takes a block of queries to a node. A row with answers instead only passes through to the result.
+# A visit takes a block of `size` queries to a node. A row without a node carries answers to the result instead.
 _VISIT = pa.schema(
-    {"node": pa.int64(), "home": pa.int64(), "queries": pa.binary(), "floors": pa.binary(), "answers": pa.binary()}
+    {
+        **dict.fromkeys(["node", "home", "size"], pa.int64()),
+        **dict.fromkeys(["queries", "floors", "answers"], pa.binary()),
+    }
 )
 
 
@@ -43,8 +46,8 @@ class Sizes:
     """Bounds on what a search broadcasts or holds in one task. They change its speed, never its result."""
 
     broadcast_rows: int = 4096
-    broadcast_bytes: int = 64 * 2**20
     run_rows: int = 10_000
+    party_rows: int = 10_000
     zone_rows: int = 128
     root_nodes: int = 1024
     branch_nodes: int = 128
@@ -102,19 +105,24 @@ def route(
     in_order = _sorted_together(queries, candidates, layout, tasks)
     runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
     runs = materialise(runs.withColumn("node", F.monotonically_increasing_id()))
-    at_home = runs.select(F.inline("answers"))
-    pages = runs.where(F.col("page_bytes").isNotNull()).select("node", *_NODE.names)
-    levels = [pages]
+    answers = runs.select(F.inline("answers"))
+    levels = [runs.where(F.col("summary").isNotNull()).select("node", *_NODE.names)]
     while levels[-1].count() > sizes.root_nodes:
         levels.append(_branches(levels[-1], sizes))
     top = levels[-1].drop("content").collect()
     if not top:
-        return at_home
+        return answers
     root = _Branch.of([row.node for row in top], [row.summary for row in top])
-    visits = _visits(errand, _travellers(runs, tasks), root, levels[:0:-1])
-    small = sum(row.page_bytes for row in top) <= sizes.broadcast_bytes
-    arrived = visits.join(pages.select("node", "content").hint("broadcast" if small else "merge"), "node", "left")
-    return at_home.unionByName(arrived.mapInArrow(partial(_search, errand, sizes), from_arrow_schema(errand.schema)))
+    visits = _travellers(runs, tasks).mapInArrow(partial(_set_out, errand, root), from_arrow_schema(_VISIT))
+    while True:
+        visits, nodes = materialise(visits), levels.pop()
+        on_the_way = visits.where(F.col("node").isNull()).select("answers")
+        answers = answers.unionByName(on_the_way.mapInArrow(_unpacked, from_arrow_schema(errand.schema)))
+        visits = visits.where(F.col("node").isNotNull())
+        if not levels:
+            visits = visits.where(F.col("node") != F.col("home")) if errand.starts_at_home else visits
+            return answers.unionByName(_meet(visits, nodes, partial(_search, errand), errand.schema, tasks, sizes))
+        visits = _meet(visits, nodes, partial(_descend, errand), _VISIT, tasks, sizes)
 
 
 def _travellers(runs: DataFrame, tasks: int) -> DataFrame:
@@ -123,13 +131,21 @@ def _travellers(runs: DataFrame, tasks: int) -> DataFrame:
     return blocks.repartitionById(tasks, F.expr("int(shiftright(home, 33) + home % shiftleft(1L, 33))"))
 
 
-def _visits(errand: Errand, travellers: DataFrame, root: _Branch, levels: Sequence[DataFrame]) -> DataFrame:
-    """Take the queries from the root down through the `levels` of branches, to the ids of the pages they need."""
-    visits = travellers.mapInArrow(partial(_descend, errand, root), from_arrow_schema(_VISIT))
-    for branches in levels:
-        arrived = visits.join(branches.select("node", "content").hint("merge"), "node", "left")
-        visits = arrived.mapInArrow(partial(_descend, errand, None), from_arrow_schema(_VISIT))
-    return visits.where(F.col("node") != F.col("home")) if errand.starts_at_home else visits
+def _meet(
+    visits: DataFrame, nodes: DataFrame, receive: Callable, schema: pa.Schema, tasks: int, sizes: Sizes
+) -> DataFrame:
+    """Deal each node's visits into parties of about `party_rows` queries, and `receive` each with its content."""
+    sized = visits.groupBy("node").agg(F.ceil(F.sum("size") / sizes.party_rows).alias("parties"))
+    parties, key = broadcast_if_small(sized), ["node", "party"]
+    arriving = visits.join(parties, "node").withColumn("party", F.pmod(F.xxhash64("node", "home"), "parties"))
+    copies = nodes.select("node", "content").join(parties, "node")
+    copies = copies.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+    arriving, copies = (side.drop("parties").repartition(tasks, *key).groupBy(*key) for side in (arriving, copies))
+
+    def host(party: pa.Table, node: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(receive(party, node["content"][0].as_py()) if party.num_rows else [], schema)
+
+    return arriving.cogroup(copies).applyInArrow(host, from_arrow_schema(schema))
 
 
 def _sorted_together(queries: DataFrame, candidates: DataFrame, layout: Layout, tasks: int) -> DataFrame:
@@ -155,11 +171,10 @@ def _pack_runs(errand: Errand, sizes: Sizes, batches: Batches) -> Batches:
 
 
 def _pack_run(errand: Errand, sizes: Sizes, queries: Block, candidates: Block) -> pa.RecordBatch:
-    node, travellers, answers = [None] * 3, [None] * 2, no_answers(errand)
+    node, travellers, answers = [None] * 2, [None] * 2, no_answers(errand)
     if candidates.size:
         page = Page.of(candidates, errand.metric, sizes.zone_rows)
-        content = page.to_bytes()
-        node = [content, _summary(page.zones, candidates), len(content)]
+        node = [page.to_bytes(), _summary(page.zones, candidates)]
     if queries.size:
         floors = errand.floors(queries)
         if candidates.size and errand.starts_at_home:
@@ -175,10 +190,10 @@ def _branches(nodes: DataFrame, sizes: Sizes) -> DataFrame:
     def gather(batches: Batches) -> Batches:
         for batch in batches:
             for rows in even_slices(batch.num_rows, sizes.branch_nodes):
-                ids, summaries, page_bytes = batch[rows].to_pydict().values()
+                ids, summaries = batch[rows].to_pydict().values()
                 branch = _Branch.of(ids, summaries)
                 cells = [ids[0], pack((ids, summaries)), _summary(branch.zones, branch.examples)]
-                yield pa.record_batch([[cell] for cell in [*cells, sum(page_bytes)]], names=["node", *_NODE.names])
+                yield pa.record_batch([[cell] for cell in cells], names=["node", *_NODE.names])
 
     tasks = -(-nodes.count() // sizes.branch_nodes**2)
     in_order = nodes.drop("content").repartitionByRange(tasks, "node").sortWithinPartitions("node")
@@ -189,55 +204,36 @@ def _summary(zones: Zones, members: Block) -> bytes:
     return pack((tuple(zones.merged()), tuple(members.take([members.size // 2]))))
 
 
-def _descend(errand: Errand, root: _Branch | None, batches: Batches) -> Batches:
-    """Split each block of queries among the children of its branch: `root`, or else the one it was joined to."""
-    for visit in _rows(batches):
-        onward = [visit]
-        if visit["queries"] is not None:
-            onward = _onward(errand, visit, root or _Branch.of(*unpack(visit["content"])))
-        yield from (pa.RecordBatch.from_pylist([row], _VISIT) for row in onward)
+def _set_out(errand: Errand, root: _Branch, batches: Batches) -> Batches:
+    return (onward for visit in _rows(batches) for onward in _onward(errand, visit, root))
+
+
+def _descend(errand: Errand, party: pa.Table, branch: bytes) -> Batches:
+    return _set_out(errand, _Branch.of(*unpack(branch)), party.to_batches())
 
 
-def _onward(errand: Errand, visit: dict, branch: _Branch) -> Iterator[dict]:
+def _onward(errand: Errand, visit: dict, branch: _Branch) -> Batches:
+    """Split a block of queries among the children of a branch."""
     queries, floors = _open_queries(visit)
     if not queries.size or not (branch := branch.in_scopes_of(queries)).nodes.size:
         return
     wanted, answers = errand.route(queries, floors, branch.zones, branch.examples)
     if answers.num_rows:
-        # No node has a negative id, and these differ enough to spread the rows over the following joins.
-        yield {"node": -1 - visit["home"], "home": visit["home"], "answers": pack(answers)}
+        yield pa.RecordBatch.from_pylist([{"answers": pack(answers)}], _VISIT)
     for node, going in zip(branch.nodes, wanted.T):
         if going.any():
-            packed = {"queries": queries.take(going).to_bytes(), "floors": floors[going].tobytes()}
-            yield {"node": node, "home": visit["home"], **packed}
-
-
-def _search(errand: Errand, sizes: Sizes, batches: Batches) -> Batches:
-    """Search the visited pages. A shuffle delivers a page's visits together, and small ones are searched as one."""
-    for content, visits in groupby(_rows(batches), itemgetter("content")):
-        if content is None:
-            yield from (unpack(visit["answers"]) for visit in visits)
-        else:
-            page = Page.from_bytes(content)
-            yield from (errand.search(*party, page) for party in _parties(visits, sizes.run_rows))
-
-
-def _parties(visits: Iterable[dict], rows: int) -> Iterator[tuple[Block, np.ndarray]]:
-    """The queries of the visits and their floors, gathered until there are `rows` of them."""
-    waiting, size = [], 0
-    for queries, floors in map(_open_queries, visits):
-        waiting.append((*queries, floors))
-        size += queries.size
-        if size >= rows:
-            yield _as_one(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield _as_one(waiting)
-
-
-def _as_one(parts: Sequence[tuple]) -> tuple[Block, np.ndarray]:
-    *columns, floors = map(np.concatenate, zip(*parts))
-    return Block(*columns), floors
+            packed = {"size": going.sum(), "queries": queries.take(going).to_bytes(), "floors": floors[going].tobytes()}
+            yield pa.RecordBatch.from_pylist([{"node": node, "home": visit["home"], **packed}], _VISIT)
+
+
+def _search(errand: Errand, party: pa.Table, page: bytes) -> Batches:
+    opened = ((*queries, floors) for queries, floors in map(_open_queries, _rows(party.to_batches())))
+    *columns, floors = map(np.concatenate, zip(*opened))
+    yield errand.search(Block(*columns), floors, Page.from_bytes(page))
+
+
+def _unpacked(batches: Batches) -> Batches:
+    return (unpack(row["answers"]) for row in _rows(batches))
 
 
 def _open_queries(visit: dict) -> tuple[Block, np.ndarray]:

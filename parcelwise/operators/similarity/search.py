@@ -1,4 +1,4 @@
-"""Best-match and any-match searches between two vector tables. Both are exact.
+"""Best-match and any-match searches between two vector tables, which are exact, and an approximate one within a table.
 
 The tables are read more than once, so they should be stored ones. Unless one of them is short, identical vectors
 are collapsed first, and a large group of copies costs no more than a small one.
@@ -7,21 +7,28 @@ are collapsed first, and a large group of copies costs no more than a small one.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelwise.operators.joins import skewed_join
-from parcelwise.operators.ranking import top_per_group
+from parcelwise.operators.partitioning import task_count
+from parcelwise.operators.ranking import number_rows, top_per_group
+from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.goals import AnyMatch, BestMatches
-from parcelwise.operators.similarity.layouts import Layout, by_categories
+from parcelwise.operators.similarity.layouts import Layout, by_categories, by_chance, sort_key
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, broadcast_candidates, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import collect_block, delegates_of, distinct_vectors, first_copies
+from parcelwise.operators.similarity.vectors import COLUMNS, collect_block, delegates_of, distinct_vectors, first_copies
+from parcelwise.workspace import materialise
 
 # How many queries have their best matches found first, where the same few candidates tend to win for everybody.
 SCOUTS = 64
+RUNS_PER_GROUP = 64
 
 
 def best_matches(
@@ -48,8 +55,31 @@ def best_matches(
         goal = replace(goal, favourites=_favourites(goal, queries, candidates, sizes))
     distinct = distinct_vectors(queries)
     found = route(goal, distinct, first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
-    lists = _best_lists(found, goal.k).withColumnRenamed("id", "delegate")
-    return _ranked(skewed_join(delegates_of(queries), lists, "delegate"), k, exclude_self)
+    return _for_all_copies(found, queries, k, exclude_self)
+
+
+def likely_matches(vectors: DataFrame, metric: Metric, k: int, orders: int, run_rows: int) -> DataFrame:
+    """Nearly the `best_matches` of a table with itself, from at most `orders * run_rows` comparisons per vector.
+
+    The table is sorted in several random `orders` that each keep like vectors close, and cut into runs. Only vectors
+    that share a run are compared. The scores are exact, and the result does not depend on the partitioning.
+    """
+    goal = BestMatches(metric, k + 1)
+    keys = sort_key(partial(by_chance, range(orders))).alias("keys")
+    keyed = materialise(first_copies(vectors, goal.k).select(*COLUMNS, keys))
+    width = (F.length("keys") / orders).cast("int")
+    copies = keyed.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
+    copies = copies.withColumn("keys", F.substring("keys", F.col("order") * width + 1, width))
+    placed = number_rows(copies, ["order"], ["keys", "id"], "place").drop("keys")
+    grouped = placed.withColumn("group", F.floor((F.col("place") - 1) / (run_rows * RUNS_PER_GROUP)))
+
+    def search(rows: pa.Table) -> pa.Table:
+        (batch,) = rows.sort_by("place").combine_chunks().to_batches()
+        return pa.Table.from_batches(map(goal.within, Block.from_arrow(batch).split(run_rows))).combine_chunks()
+
+    dealt = grouped.repartition(task_count(vectors.sparkSession, keyed.count() * orders), "order", "group")
+    found = dealt.groupBy("order", "group").applyInArrow(search, from_arrow_schema(goal.schema))
+    return _for_all_copies(found.groupBy("id", "match_id").agg(F.max("score").alias("score")), vectors, k, True)
 
 
 def any_match(
@@ -84,6 +114,12 @@ def _best_lists(found: DataFrame, k: int) -> DataFrame:
     return _best_rows(found, k).groupBy("id").agg(in_order.alias("matches"))
 
 
+def _for_all_copies(found: DataFrame, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """Give every query the best of what was found for the lowest id with the same vector."""
+    lists = _best_lists(found, k + exclude_self).withColumnRenamed("id", "delegate")
+    return _ranked(skewed_join(delegates_of(queries), lists, "delegate"), k, exclude_self)
+
+
 def _ranked(lists: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     matches = F.filter("matches", lambda match: match["match_id"] != F.col("id")) if exclude_self else "matches"
     listed = lists.select("id", F.posexplode(F.slice(matches, 1, k)).alias("position", "match"))

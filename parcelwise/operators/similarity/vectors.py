@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,17 @@ VECTOR = ("scope", "dense", "codes")
 
 
 def vector_table(
-    frame: DataFrame, key: str, numbers: Sequence[str] | Column, categories: Sequence[str] = ()
+    frame: DataFrame,
+    key: str,
+    numbers: Sequence[str] | Column,
+    categories: Sequence[str] = (),
+    further: Collection[Column] = (),
 ) -> DataFrame:
     """Pack features for a search.
 
     - `id`: the key, an integer.
     - `scope`: 0. Set it to confine a search: vectors are only compared within one scope.
-    - `dense`: the numbers (named columns, or one array column), with NaN for null.
+    - `dense`: the numbers (named columns, or one array column) and then the `further` ones, with NaN for null.
     - `codes`: a 64-bit hash per category column, standing for its one-hot indicators; 0 for a null category.
     - `copies`: how many identical vectors the row stands for, at first 1.
     """
@@ -35,6 +39,8 @@ def vector_table(
         dense = F.transform(numbers.cast("array<double>"), lambda value: F.coalesce(value, F.lit(math.nan)))
     else:
         dense = _array((f"coalesce(double({quoted(name)}), double('nan'))" for name in numbers), "double")
+    if further:
+        dense = F.concat(dense, F.array(*(F.coalesce(value, F.lit(math.nan)) for value in further)))
     codes = (
         f"if({name} IS NULL, {NO_CODE}, xxhash64({position}, {name}))"
         for position, name in enumerate(map(quoted, categories))
@@ -48,9 +54,9 @@ def vector_table(
     )
 
 
-def stored(vectors: DataFrame) -> DataFrame:
-    """Store a vector table in enough pieces that a search which only reads through it keeps every core busy."""
-    return materialise(vectors.repartition(task_count(vectors.sparkSession), "id"))
+def stored(vectors: DataFrame, rows: int) -> DataFrame:
+    """Store up to `rows` vectors in enough pieces that a search which only reads through them keeps every core busy."""
+    return materialise(vectors.repartition(task_count(vectors.sparkSession, rows), "id"))
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.names import indicator_name
 from parcelwise.functions.numbers import log1p, power
 from parcelwise.operators import cleaning, encoding, scaling
+from parcelwise.operators.joins import broadcast_if_small, each_with_all
 from parcelwise.operators.similarity.vectors import vector_table
+from parcelwise.plans.features.undeclared import select_with_undeclared, undeclared_entries, undeclared_features
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import ACCOUNT_COUNTS, ACCOUNT_FLAGS, SERVICE_ROLES
 from parcelwise.sources.tables import Tables
-from parcelwise.stages import stage
+from parcelwise.stages import side_by_side, stage
 
 # Derived from the raw counts, before those are transformed.
 DIFFERENCES = {
@@ -48,7 +49,7 @@ def unscaled_accounts(accounts: DataFrame) -> DataFrame:
 
 
 class AccountFit:
-    """The investor types and scaling bounds of one table of accounts. Encodes any account rows, streams included."""
+    """The investor types and scaling bounds of one table of accounts. Encodes any account rows."""
 
     def __init__(self, vocabulary: DataFrame, bounds: DataFrame):
         self.vocabulary = vocabulary
@@ -60,20 +61,18 @@ class AccountFit:
         return cls(vocabulary, scaling.bounds_table(unscaled_accounts(accounts), NUMBERS))
 
     @classmethod
-    def load(cls, outputs: Outputs) -> AccountFit | None:
-        """The fit stored in an output folder, if there is one."""
+    def stored(cls, tables: Tables, outputs: Outputs) -> AccountFit:
+        """The fit in an output folder. Only if there is none yet are the accounts read, and their fit stored."""
         if outputs.current("account_bounds") is None:
-            return None
+            fit = cls.of(tables.read("accounts"))
+            outputs.write_table("account_vocabulary", fit.vocabulary)
+            outputs.write_table("account_bounds", fit.bounds)
         return cls(outputs.read_table("account_vocabulary"), outputs.read_table("account_bounds"))
 
-    def save(self, outputs: Outputs) -> AccountFit:
-        """Store the fit, and return it as stored."""
-        vocabulary = outputs.write_table("account_vocabulary", self.vocabulary)
-        return AccountFit(vocabulary, outputs.write_table("account_bounds", self.bounds))
-
     @stage
-    def indicators(self) -> list[str]:
-        return sorted(entry.feature for entry in encoding.collect_vocabulary(self.vocabulary))
+    def indicators(self) -> DataFrame:
+        """Each known `investor_type` and its `indicator`, however many there are."""
+        return broadcast_if_small(self.vocabulary.select("value", "feature").toDF("investor_type", "indicator"))
 
     @stage
     def _bounds(self) -> dict[str, scaling.Bounds]:
@@ -85,10 +84,10 @@ class AccountFit:
 
     def encode(self, accounts: DataFrame) -> DataFrame:
         """As `scale`, plus `indicator` and `unseen_type`. A type that the fit lacks becomes null."""
-        seen = indicator_name("investor_type").isin(self.indicators)
-        return self.scale(accounts).withColumns(
+        scaled, indicators = side_by_side(accounts.sparkSession, lambda: self.scale(accounts), lambda: self.indicators)
+        seen = F.col("indicator").isNotNull()
+        return scaled.join(indicators, "investor_type", "left").withColumns(
             {
-                "indicator": F.when(seen, indicator_name("investor_type")),
                 "unseen_type": F.col("investor_type").isNotNull() & ~seen,
                 "investor_type": F.when(seen, F.col("investor_type")),
             }
@@ -96,30 +95,37 @@ class AccountFit:
 
     def feature_rows(self, encoded: DataFrame) -> DataFrame:
         """One row per account and feature, with every indicator spelled out as 1 or 0."""
-        indicators = F.transform(
-            F.lit(self.indicators).cast("array<string>"),
-            lambda name: encoding.feature_entry(name, name.eqNullSafe(F.col("indicator"))),
-        )
-        return encoding.feature_rows(encoded, "id_accs", (*ACCOUNT_FLAGS, *NUMBERS), indicators)
+        numbers = (*ACCOUNT_FLAGS, *NUMBERS)
+        names = self.indicators.select(F.col("indicator").alias("feature"))
+        spelled_out = each_with_all(encoded, names).selectExpr("id_accs", "feature", "double(feature <=> indicator)")
+        further = undeclared_entries(encoded, numbers)
+        return encoding.feature_rows(encoded, "id_accs", numbers, further).union(spelled_out)
 
 
 def account_vectors(scaled: DataFrame) -> DataFrame:
     """Flags come first: they weigh most in a correlation, and a search sorts by the columns in this order."""
-    return vector_table(scaled, "id_accs", (*ACCOUNT_FLAGS, *NUMBERS), ["investor_type"])
+    further = undeclared_features(scaled, NUMBERS).values()
+    return vector_table(scaled, "id_accs", (*ACCOUNT_FLAGS, *NUMBERS), ["investor_type"], further)
+
+
+def publish_account_features(accounts: DataFrame, outputs: Outputs) -> DataFrame:
+    fit = AccountFit.of(accounts)
+    encoded = select_with_undeclared(fit.encode(accounts), ["id_accs", *ENCODED_COLUMNS])
+    return fit.feature_rows(outputs.write_table("account_features", encoded))
 
 
 def account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every account. Stores one row per account, and returns one per account and feature."""
-    accounts = Tables(spark, data_dir).read("accounts")
-    fit = AccountFit.of(accounts)
-    encoded = fit.encode(accounts).select("id_accs", *ENCODED_COLUMNS)
-    return fit.feature_rows(Outputs(spark, output_dir).write_table("account_features", encoded))
+    return publish_account_features(Tables(spark, data_dir).read("accounts"), Outputs(spark, output_dir))
 
 
 def apply_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode each new or changed version of an account with the stored fit, without refitting or clipping."""
+    """Encode each new or changed version of an account with the stored fit, without refitting or clipping.
+
+    The first run into an output folder makes the fit. To refit, take a new folder.
+    """
     tables = Tables(spark, data_dir)
-    fit = AccountFit.of(tables.read("accounts")).save(Outputs(spark, output_dir))
+    fit = AccountFit.stored(tables, Outputs(spark, output_dir))
     versions = tables.read("account_changes").where(~F.col("deleted")).distinct()
     return fit.encode(versions).select("change_id", "id_accs", "unseen_type", *ENCODED_COLUMNS)
 

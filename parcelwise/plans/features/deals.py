@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.functions.numbers import steady_mean
 from parcelwise.operators import encoding, scaling
 from parcelwise.plans.features.opportunities import unscaled_deals
 from parcelwise.sources.outputs import Outputs
@@ -30,7 +31,7 @@ def profile_of(links: DataFrame, opportunities: DataFrame) -> DataFrame:
     """`id_props`, `feature` and unscaled `value`. A category that a property never met has no row."""
     per_link = linked_deals(links, opportunities).withColumn(LINKS, F.lit(1)).fillna({UPDATES: 0})
     entries = encoding.feature_rows(per_link, "id_props", ALWAYS_PRESENT, encoding.set_indicators())
-    value = F.when(F.col("feature") == MEAN_BID, F.avg("value")).otherwise(F.sum("value"))
+    value = F.when(F.col("feature") == MEAN_BID, steady_mean("value")).otherwise(F.sum("value"))
     return entries.groupBy("id_props", "feature").agg(value.alias("value"))
 
 
@@ -67,8 +68,11 @@ def deal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(read_links(tables), tables.read("opportunities"))
 
 
+def publish_deal_features(tables: Tables, outputs: Outputs) -> DataFrame:
+    stored = outputs.write_table("deal_features", feature_maps(scaled_profile(tables)))
+    return stored.select("id_props", F.explode("features").alias("feature", "value"))
+
+
 def deal_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale the deal profile to [0, 1]. Stores one row per property, and returns one per property and feature."""
-    table = feature_maps(scaled_profile(Tables(spark, data_dir)))
-    stored = Outputs(spark, output_dir).write_table("deal_features", table)
-    return stored.select("id_props", F.explode("features").alias("feature", "value"))
+    return publish_deal_features(Tables(spark, data_dir), Outputs(spark, output_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.codes import prefixed_code
 from parcelwise.functions.numbers import log1p, log1p_abs, power
 from parcelwise.operators import cleaning, encoding, imputation, scaling
+from parcelwise.plans.features.undeclared import select_with_undeclared, undeclared_entries
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import PROPERTY_MEASURES
 from parcelwise.sources.tables import Tables
@@ -64,7 +65,7 @@ def usable_properties(properties: DataFrame) -> DataFrame:
     """The feature columns of the usable properties, with integer place codes and their gaps still open."""
     return (
         cleaning.drop_sparse_rows(properties, MAX_MISSING)
-        .select("id_props", *CATEGORIES, *NUMBERS)
+        .transform(select_with_undeclared, ["id_props", *CATEGORIES, *NUMBERS])
         .transform(cleaning.null_non_finite)
         .transform(cleaning.extract_codes, PREFIX_LENGTHS)
         .transform(cleaning.fill_constants, {**NOT_DEFINED, "market": UNKNOWN_MARKET})
@@ -77,7 +78,8 @@ def fill_from_donor_type(frame: DataFrame) -> DataFrame:
 
 def imputed_properties(properties: DataFrame) -> DataFrame:
     usable = materialise(usable_properties(properties))
-    return fill_from_donor_type(imputation.impute_hierarchical(usable, PROPERTY_MEASURES, [FINE_GROUP, COARSE_GROUP]))
+    filled = materialise(imputation.impute_hierarchical(usable, PROPERTY_MEASURES, [FINE_GROUP, COARSE_GROUP]))
+    return fill_from_donor_type(filled)
 
 
 def unscaled_properties(properties: DataFrame) -> DataFrame:
@@ -89,11 +91,16 @@ def scaled_properties(properties: DataFrame) -> DataFrame:
     return scaling.minmax_scale(unscaled_properties(properties), PROPERTY_MEASURES)
 
 
+def publish_property_features(properties: DataFrame, outputs: Outputs) -> DataFrame:
+    encoded = encoding.sparse_one_hot(scaled_properties(properties), CATEGORIES)
+    stored = outputs.write_table("property_features", encoded)
+    more = F.concat(encoding.set_indicators(), undeclared_entries(stored, NUMBERS))
+    return encoding.feature_rows(stored, "id_props", NUMBERS, more)
+
+
 def property_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every usable property. Stores one row each, and returns one per feature, leaving out 0 indicators."""
-    encoded = encoding.sparse_one_hot(scaled_properties(Tables(spark, data_dir).read("properties")), CATEGORIES)
-    stored = Outputs(spark, output_dir).write_table("property_features", encoded)
-    return encoding.feature_rows(stored, "id_props", NUMBERS, encoding.set_indicators())
+    return publish_property_features(Tables(spark, data_dir).read("properties"), Outputs(spark, output_dir))
 
 
 def screen_sparse_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.operators.joins import flag_members, skewed_join
-from parcelwise.operators.ranking import number_rows, top_per_group
+from parcelwise.operators.joins import flag_members, skewed_join, with_group_totals
+from parcelwise.operators.ranking import number_rows, running_totals
 from parcelwise.plans.recommend.book import PAIR
+from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.stages import default_run
 from parcelwise.sources.outputs import Outputs
@@ -37,7 +38,6 @@ SIGNALS = (
 
 REGULARISATION = 1e-4
 MAX_ITERATIONS = 30
-LONGEST_LIST = 20
 
 
 def learned_candidate_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,33 +48,34 @@ def learned_candidate_ranking(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def choose_list_length_per_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each target the list length, from 1 to 20, with the best expected F1 under the learned probabilities.
+    """Give each target the list length, however great, with the best expected F1 under the learned probabilities.
 
-    Returns `list_length`, the `suggested` properties in order, their `expected_hits` and `expected_f1`, and the
-    number of `candidates`. A target without candidates gets the fallback, for which nothing is expected.
+    Returns each target's `list_length`, the list's `expected_hits` and `expected_f1`, and its number of `candidates`.
+    A target without candidates gets the fallback, for which nothing is expected. Stores the lists as `chosen_lists`.
     """
-    run = default_run(spark, data_dir)
-    chosen = best_list_lengths(materialise(candidate_probabilities(run, Outputs(spark, output_dir))))
-    everyone = run.targets.select("id_accs").join(chosen, "id_accs", "left").fillna(0, "candidates")
-    fallback = run.book.popular_ids(run.settings.fallback_length)
-    return everyone.withColumn("suggested", F.coalesce("suggested", fallback)).select(
-        "id_accs", F.size("suggested").alias("list_length"), "suggested", "candidates", "expected_hits", "expected_f1"
+    run, outputs = default_run(spark, data_dir), Outputs(spark, output_dir)
+    chosen = materialise(best_lists(materialise(candidate_probabilities(run, outputs))))
+    unserved = run.targets.join(chosen, "id_accs", "left_anti")
+    lists = chosen.unionByName(run.book.offer_popular(unserved, run.settings.fallback_length), allowMissingColumns=True)
+    outputs.write_table("chosen_lists", as_published(lists).select(*SUGGESTION, "rank", "probability"))
+    last = run.targets.join(chosen.where(F.col("rank") == F.col("list_length")), "id_accs", "left")
+    return last.fillna({"candidates": 0, "list_length": run.fallback_length()}).select(
+        "id_accs", F.col("list_length").cast("int"), "candidates", "expected_hits", "expected_f1"
     )
 
 
-def best_list_lengths(judged: DataFrame, longest: int = LONGEST_LIST) -> DataFrame:
-    """Per account, the likeliest k candidates for the k that maximises 2 * hits / (k + holdings), both expected."""
-    totals = judged.groupBy("id_accs").agg(F.count("*").alias("candidates"), F.sum("probability").alias("holdings"))
-    so_far = Window.partitionBy("id_accs").orderBy("rank")
-    lists = (
-        top_per_group(judged, ["id_accs"], [F.desc("probability"), "id_props"], longest)
-        .withColumn("suggested", F.collect_list("id_props").over(so_far))
-        .withColumn("expected_hits", F.sum("probability").over(so_far))
-        .join(totals, "id_accs")
-        .withColumn("expected_f1", 2 * F.col("expected_hits") / (F.col("rank") + F.col("holdings")))
-    )
-    best = top_per_group(lists, ["id_accs"], [F.desc("expected_f1"), "rank"], 1)
-    return best.select("id_accs", "suggested", "candidates", "expected_hits", "expected_f1")
+def best_lists(judged: DataFrame) -> DataFrame:
+    """Each account's likeliest k candidates, for the k that maximises 2 * hits / (k + holdings), both expected.
+
+    A row has its `rank`, the `expected_hits` and `expected_f1` of the list that ends with it, and k as `list_length`.
+    """
+    order, totals = [F.desc("probability"), "id_props"], {"rank": F.lit(1), "expected_hits": F.col("probability")}
+    ranked = materialise(running_totals(judged, ["id_accs"], order, **totals))
+    whole = F.max("rank").alias("candidates"), F.max("expected_hits").alias("holdings")
+    expected_f1 = 2 * F.col("expected_hits") / (F.col("rank") + F.col("holdings"))
+    scored = with_group_totals(ranked, ["id_accs"], "id_props", *whole).withColumn("expected_f1", expected_f1)
+    best = F.min(F.struct(-F.col("expected_f1"), "rank"))["rank"].alias("list_length")
+    return with_group_totals(scored, ["id_accs"], "id_props", best).where(F.col("rank") <= F.col("list_length"))
 
 
 def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
@@ -85,10 +86,9 @@ def candidate_probabilities(run: Recommender, outputs: Outputs) -> DataFrame:
     links = run.neighbours.unionByName(space.neighbours(space.vectors_of(stand_ins)), allowMissingColumns=True)
     described = materialise(_describe(run, links.withColumn("is_target", F.col("seat").isNotNull()), weights))
     training, wanted = described.where(~F.col("is_target")), described.where("is_target")
-    rate = training.agg(F.avg("label")).first()[0] or 0.0
-    if rate in (0.0, 1.0):
-        return wanted.select(*PAIR, "holders", F.lit(rate).alias("probability"))
-    learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+    if training.isEmpty():
+        return wanted.select(*PAIR, "holders", F.lit(0.0).alias("probability"))
+    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
     assembler = VectorAssembler(inputCols=[f"log_{name}" for name in SIGNALS], outputCol="features")
     model = Pipeline(stages=[assembler, learner]).fit(training)
     outputs.write_model("candidate_model", model)

@@ -7,18 +7,14 @@ the holding weight as the confidence.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.operators.inner_products import best_products
 from parcelwise.operators.partitioning import task_count
-from parcelwise.operators.ranking import number_rows, top_per_group
-from parcelwise.operators.similarity.layouts import by_length
-from parcelwise.operators.similarity.metrics import DotProduct
-from parcelwise.operators.similarity.search import best_matches
-from parcelwise.operators.similarity.vectors import vector_table
+from parcelwise.operators.ranking import number_rows
 from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
 from parcelwise.plans.recommend.settings import Settings
@@ -34,10 +30,6 @@ ITERATIONS = 8
 REGULARISATION = 1.0
 SEED = 1
 
-# Matches looked up per suggestion at first, and how many times more each further try takes for accounts left short.
-FIRST_MATCHES = 2
-WIDENING = 16
-
 
 def factor_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: datetime = TRAINING_ENDS
@@ -52,29 +44,10 @@ def factor_recommendations(
     if held.isEmpty():
         return as_published(held).select(*SUGGESTION, F.lit(1).alias("rank"), F.lit(0.0).alias("score"))
     account_factors, property_factors = _learn_factors(held, settings)
-    accounts = vector_table(outputs.write_table("account_factors", account_factors), "id_accs", F.col("factors"))
-    properties = vector_table(outputs.write_table("property_factors", property_factors), "id_props", F.col("factors"))
-    best = best_not_held(accounts, properties, held, settings.list_length)
-    return as_published(best).select(*SUGGESTION, "rank", "score")
-
-
-def best_not_held(accounts: DataFrame, properties: DataFrame, held: DataFrame, length: int) -> DataFrame:
-    """Each account's `length` properties of highest inner product among those that it does not hold.
-
-    An account is done once enough of its matches are not held, or it has run out of properties to match.
-    """
-    done, wanted = [], length * FIRST_MATCHES
-    while not done or not accounts.isEmpty():
-        matches = best_matches(accounts, properties, DotProduct(), wanted, by_length, exclude_self=False)
-        eligible = matches.toDF(*PAIR, "rank", "score").join(held, PAIR, "left_anti")
-        best = materialise(top_per_group(eligible, ["id_accs"], ["rank"], length))
-        if wanted >= properties.count():
-            return reduce(DataFrame.unionByName, done, best)
-        full = best.where(F.col("rank") == length).select("id_accs")
-        done.append(best.join(full, "id_accs"))
-        accounts = materialise(accounts.join(full.toDF("id"), "id", "left_anti"))
-        wanted *= WIDENING
-    return reduce(DataFrame.unionByName, done)
+    accounts = outputs.write_table("account_factors", account_factors).toDF("id", "vector")
+    properties = outputs.write_table("property_factors", property_factors).toDF("id", "vector")
+    best = best_products(accounts, properties, held.select(*PAIR).toDF("id", "match_id"), settings.list_length)
+    return best.toDF(*SUGGESTION, "score", "rank").select(*SUGGESTION, "rank", "score")
 
 
 def _learn_factors(held: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +57,7 @@ def _learn_factors(held: DataFrame, settings: Settings) -> tuple[DataFrame, Data
         lambda: materialise(number_rows(held.select("id_accs").distinct(), [], ["id_accs"], "user")),
         lambda: materialise(number_rows(held.select("id_props").distinct(), [], ["id_props"], "item")),
     )
-    blocks = task_count(held.sparkSession)
+    blocks = task_count(held.sparkSession, held.count())
     als = ALS(
         rank=FACTORS,
         maxIter=ITERATIONS,

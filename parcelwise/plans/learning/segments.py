@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.names import quoted
-from parcelwise.operators.encoding import one_hot
 from parcelwise.operators.imputation import impute_from_group
+from parcelwise.operators.joins import broadcast_if_small
+from parcelwise.operators.ranking import number_rows
 from parcelwise.plans.features.accounts import NUMBERS, AccountFit
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import ACCOUNT_FLAGS
@@ -20,6 +21,7 @@ from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
+FEATURES = (*NUMBERS, *ACCOUNT_FLAGS)
 SEGMENTS = 8
 MAX_ITERATIONS = 50
 
@@ -30,26 +32,38 @@ SEEDS = (1, 2, 3)
 def account_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn eight segments of similar accounts, and give each account its segment and its distance from the mean.
 
-    A missing feature counts as that feature's mean. The segments' means are stored as `segment_means`.
+    A missing feature counts as that feature's mean. The investor type is encoded sparsely, so it may have any number
+    of values. `segment_means` is stored with a row per segment and feature.
     """
     accounts = Tables(spark, data_dir).read("accounts")
     fit = AccountFit.of(accounts)
-    filled = impute_from_group(fit.scale(accounts), (*NUMBERS, *ACCOUNT_FLAGS), F.lit(True)).fillna(0)
-    wide = one_hot(filled, ["investor_type"], fit.vocabulary)
-    names = [name for name in wide.columns if name != "id_accs"]
-    values = F.array(*map(quoted, names)).cast("array<double>")
-    points = materialise(wide.select("id_accs", values.alias("values")))
-    assigned = _assign_segments(points.withColumn("features", array_to_vector("values")))
-    means = assigned.groupBy("segment").agg(
-        F.count("*").alias("accounts"),
-        F.lit(names).alias("feature_names"),
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"),
-    )
-    stored = Outputs(spark, output_dir).write_table("segment_means", means)
-    squares = F.zip_with("values", "mean", lambda value, mean: (value - mean) * (value - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    numbered = number_rows(fit.vocabulary, [], ["value"], "place").select("value", "feature", F.col("place") - 1)
+    types = broadcast_if_small(numbered.toDF("investor_type", "indicator", "place"))
+    filled = impute_from_group(fit.scale(accounts), FEATURES, F.lit(True)).fillna(0)
+    # An account without a type gets a place past the last, which sets no indicator.
+    places = max(types.count(), 2)
+    placed = materialise(filled.join(types, "investor_type", "left").fillna({"place": places}))
+    encoder = OneHotEncoder(inputCol="place", outputCol="type", handleInvalid="keep")
+    encoded = encoder.fit(spark.range(places).toDF("place")).transform(placed)
+    assembler = VectorAssembler(inputCols=[*FEATURES, "type"], outputCol="features")
+    assigned = _assign_segments(assembler.transform(encoded))
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+    means = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), mean)
+    shares = F.slice("mean", len(FEATURES) + 1, places)
+    means = materialise(means.withColumn("squares", F.aggregate(shares, F.lit(0.0), lambda total, x: total + x * x)))
+    Outputs(spark, output_dir).write_table("segment_means", _by_feature(means, types))
+    own_share = F.get("mean", F.col("place").cast("int") + len(FEATURES))
+    by_type = F.greatest(F.col("squares") + F.zeroifnull(1 - 2 * own_share), F.lit(0))
+    distance = F.sqrt(sum(((F.col(name) - F.col("mean")[at]) ** 2 for at, name in enumerate(FEATURES)), by_type))
     # There are at most SEGMENTS means.
-    return assigned.join(F.broadcast(stored), "segment").select("id_accs", "segment", distance.alias("distance"))
+    return assigned.join(F.broadcast(means), "segment").select("id_accs", "segment", distance.alias("distance"))
+
+
+def _by_feature(means: DataFrame, types: DataFrame) -> DataFrame:
+    rows = means.select("segment", "accounts", F.posexplode("mean").alias("position", "mean"))
+    rows = rows.join(types, F.col("position") - len(FEATURES) == F.col("place"), "left")
+    feature = F.coalesce(F.get(F.lit(list(FEATURES)), "position"), "indicator").alias("feature")
+    return rows.select("segment", "accounts", feature, "mean").where(F.col("feature").isNotNull())
 
 
 def _assign_segments(points: DataFrame) -> DataFrame:

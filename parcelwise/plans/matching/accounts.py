@@ -14,6 +14,7 @@ from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.tally import tally_correlations
 from parcelwise.operators.similarity.vectors import stored
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
+from parcelwise.sources.schemas import UNDECLARED
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
@@ -29,7 +30,7 @@ class AccountSpace:
 
     def __init__(self, tables: Tables):
         self._spark = tables.spark
-        self.table = tables.read("accounts", ["id_accs", *RAW_COLUMNS])
+        self.table = tables.read("accounts", ["id_accs", *RAW_COLUMNS, UNDECLARED])
         self.ids = self.table.select("id_accs")
 
     @stage
@@ -43,8 +44,9 @@ class AccountSpace:
     @stage
     def vectors(self) -> DataFrame:
         """Stored once. Every search also needs `indicators`, so these are counted while the bounds are fitted."""
-        scaled, _ = side_by_side(self._spark, lambda: self.fit.scale(self.table), lambda: self.indicators)
-        return stored(account_vectors(scaled))
+        steps = lambda: self.fit.scale(self.table), self.table.count, lambda: self.indicators
+        scaled, rows, _ = side_by_side(self._spark, *steps)
+        return stored(account_vectors(scaled), rows)
 
     def vectors_of(self, listed: DataFrame) -> DataFrame:
         """The vectors of the accounts that occur in `listed.id_accs`."""

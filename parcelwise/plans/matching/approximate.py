@@ -1,32 +1,33 @@
-"""Nearly the best matches for whole tables, at a fraction of the comparisons that the exact searches make."""
+"""Nearly the best matches for whole tables, from a fixed number of comparisons per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.operators.similarity.metrics import RoughCorrelation
-from parcelwise.operators.similarity.search import best_matches
+from parcelwise.operators.similarity.metrics import Correlation
+from parcelwise.operators.similarity.search import likely_matches
 from parcelwise.plans.catalogue import stored_catalogue
 from parcelwise.plans.matching.accounts import NEIGHBOURS, AccountSpace
 from parcelwise.plans.matching.properties import MATCHES, PropertySpace
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
 
-# A match may be this many times as far from a perfect score as the true one. Nearly all turn out to be the true one.
-STRETCH = 1.8
+# Each row meets RUN_ROWS others in each of ORDERS sort orders. More orders find more of the true matches.
+ORDERS = 12
+RUN_ROWS = 64
 
 
-def approx_account_neighbours(spark: SparkSession, data_dir: str, stretch: float = STRETCH) -> DataFrame:
+def approx_account_neighbours(spark: SparkSession, data_dir: str, orders: int = ORDERS) -> DataFrame:
     """Find nearly the ten most similar accounts for every account. The similarities shown are exact."""
     space = AccountSpace(Tables(spark, data_dir))
-    matches = best_matches(space.vectors, space.vectors, RoughCorrelation(space.indicators, stretch), NEIGHBOURS)
+    matches = likely_matches(space.vectors, Correlation(space.indicators), NEIGHBOURS, orders, RUN_ROWS)
     return matches.toDF("id_accs", "neighbour_id", "rank", "similarity")
 
 
-def approx_similar_properties(spark: SparkSession, data_dir: str, stretch: float = STRETCH) -> DataFrame:
+def approx_similar_properties(spark: SparkSession, data_dir: str, orders: int = ORDERS) -> DataFrame:
     """Find nearly the three most similar properties within the whole catalogue. The similarities shown are exact."""
     tables = Tables(spark, data_dir)
     space, catalogue = side_by_side(spark, lambda: PropertySpace(tables), lambda: stored_catalogue(tables))
     vectors = space.vectors_of(catalogue)
-    matches = best_matches(vectors, vectors, RoughCorrelation(space.indicators, stretch), MATCHES)
+    matches = likely_matches(vectors, Correlation(space.indicators), MATCHES, orders, RUN_ROWS)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")

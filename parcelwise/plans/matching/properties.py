@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
-from parcelwise.operators.encoding import collect_vocabulary, fit_vocabulary
-from parcelwise.operators.joins import with_group_totals
+from parcelwise.operators.encoding import fit_vocabulary
+from parcelwise.operators.joins import broadcast_if_small, with_group_totals
+from parcelwise.operators.ranking import number_rows
 from parcelwise.operators.similarity.layouts import by_leading_features, by_numbers
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.search import best_matches
@@ -15,6 +16,7 @@ from parcelwise.operators.similarity.vectors import stored, vector_table
 from parcelwise.plans.catalogue import stored_catalogue
 from parcelwise.plans.features import deals
 from parcelwise.plans.features.properties import CATEGORIES, NUMBERS, scaled_properties, usable_properties
+from parcelwise.plans.features.undeclared import undeclared_features
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
@@ -40,7 +42,8 @@ class PropertySpace:
     def vectors_of(self, listed: DataFrame) -> DataFrame:
         """The vectors of the properties that occur in `listed.id_props`."""
         chosen = self._scaled.join(listed.select("id_props"), "id_props", "left_semi")
-        return stored(vector_table(chosen, "id_props", NUMBERS, CATEGORIES))
+        further = undeclared_features(chosen, NUMBERS).values()
+        return stored(vector_table(chosen, "id_props", NUMBERS, CATEGORIES, further), listed.count())
 
     def most_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
         matches = best_matches(vectors, among, Correlation(self.indicators), count)
@@ -59,11 +62,12 @@ def similar_properties_by_deals(spark: SparkSession, data_dir: str) -> DataFrame
     """For every catalogue property, find the three with the most similar deal history."""
     tables = Tables(spark, data_dir)
     features, catalogue = side_by_side(spark, lambda: deals.scaled_profile(tables), lambda: stored_catalogue(tables))
-    names = {*deals.ALWAYS_PRESENT, *(row.feature for row in collect_vocabulary(features.select("feature").distinct()))}
-    columns = {f"feature_{position}": name for position, name in enumerate(sorted(names))}
-    values = (F.max(F.when(F.col("feature") == name, F.col("value"))).alias(column) for column, name in columns.items())
-    wide = features.join(catalogue, "id_props", "left_semi").groupBy("id_props").agg(*values)
-    vectors = stored(vector_table(wide.fillna(0.0), "id_props", list(columns)))
+    places = broadcast_if_small(number_rows(features.select("feature").distinct(), [], ["feature"], "place"))
+    placed = features.join(catalogue, "id_props", "left_semi").join(places, "feature")
+    values = placed.groupBy("id_props").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("at"))
+    every_place = F.sequence(F.lit(1).cast("long"), F.lit(places.count()))
+    numbers = F.transform(every_place, lambda place: F.coalesce(F.try_element_at("at", place), F.lit(0.0)))
+    vectors = stored(vector_table(values, "id_props", numbers), catalogue.count())
     matches = best_matches(vectors, vectors, Correlation(), MATCHES, by_leading_features)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")
 

@@ -11,6 +11,7 @@ from parcelwise.plans.catalogue import most_popular, stored_catalogue
 from parcelwise.plans.features.accounts import RAW_COLUMNS
 from parcelwise.plans.matching.accounts import AccountSpace
 from parcelwise.plans.matching.properties import PropertySpace
+from parcelwise.sources.schemas import UNDECLARED
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
@@ -19,7 +20,7 @@ PAIR = ["id_accs", "id_props"]
 
 # What a run reads of each table; None stands for every column.
 COLUMNS_READ = {
-    "accounts": ["id_accs", *RAW_COLUMNS],
+    "accounts": ["id_accs", *RAW_COLUMNS, UNDECLARED],
     "properties": None,
     "opportunities": ["id_deals"],
     "account_properties": PAIR,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import Recommender
+from parcelwise.plans.recommend.recommender import MAX_BATCHES, Recommender
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
@@ -47,7 +47,8 @@ def recommend_by_campaign(
     completed = spark.createDataFrame(_COMPLETED_SCHEMA.empty_table())
     if outputs.current(COMPLETED):
         completed = outputs.read_table(COMPLETED)
-    while pending := campaigns.join(completed, "campaign", "left_anti").orderBy("campaign").take(campaigns_at_once):
+    at_once = min(campaigns_at_once, MAX_BATCHES)
+    while pending := campaigns.join(completed, "campaign", "left_anti").orderBy("campaign").take(at_once):
         served = _serve(book, requests, [row.campaign for row in pending], outputs)
         completed = outputs.write_table(COMPLETED, completed.unionByName(served))
     if completed.isEmpty():

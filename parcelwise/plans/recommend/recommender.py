@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.inheritance import Rule, pass_down
-from parcelwise.operators.joins import skewed_join
+from parcelwise.operators.joins import salted_join, skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.settings import Settings
@@ -57,6 +57,15 @@ class Recommender:
     def for_targets(cls, tables: Tables, settings: Settings = Settings()) -> Recommender:
         return cls(Book(tables), tables.read("targets"), settings)
 
+    def with_links(self, account_properties: DataFrame, deal_properties: DataFrame) -> Recommender:
+        """This run on other purchases and deal links. All that follows from the accounts alone is shared."""
+        book = Book(self.book.tables.replacing(account_properties=account_properties, deal_properties=deal_properties))
+        book.accounts = self.book.accounts
+        run = Recommender(book, self._requests, self.settings, self._batches)
+        for name in ("targets", "target_vectors", "neighbours", "vetoing"):
+            setattr(run, name, getattr(self, name))
+        return run
+
     def prepare(self, *stages: str) -> Recommender:
         """Build the named stages, such as `neighbours` or `book.holdings`, side by side."""
         side_by_side(self.book.tables.spark, *(partial(attrgetter(name), self) for name in stages))
@@ -95,11 +104,8 @@ class Recommender:
         return materialise(own.join(self.book.catalogue, "id_props", "left_semi").select(*PAIR))
 
     @stage
-    def vetoed(self) -> DataFrame:
-        """What the global veto removes: each `id_props` held by an account unlike some target of a batch.
-
-        `batches` has a bit for each batch that loses the property, so the purchases are read once for all of them.
-        """
+    def vetoing(self) -> DataFrame:
+        """Each `id_accs` that is unlike some target of a batch without being one, with a bit in `batches` for it."""
         self.prepare("targets", "target_vectors")
         space = self.book.accounts
         everyone, targets = space.vectors, self.target_vectors
@@ -107,12 +113,16 @@ class Recommender:
             everyone = everyone.withColumn("scope", F.explode(F.expr(f"sequence(0L, {self._batches - 1}L)")))
             targets = materialise(_in_scope(targets, self.targets, "batch"))
         unlike = space.unlike_any(everyone, targets, self.settings.threshold).toDF(*TARGET)
-        vetoing = materialise(
+        return materialise(
             unlike.join(self.targets, TARGET, "left_anti")
             .groupBy("id_accs")
             .agg(F.expr("bit_or(shiftleft(1L, int(batch))) AS batches"))
         )
-        held = self.book.purchases.join(vetoing, "id_accs")
+
+    @stage
+    def vetoed(self) -> DataFrame:
+        """What the global veto removes: each `id_props` that a `vetoing` account holds, and from which `batches`."""
+        held = salted_join(self.book.purchases, self.vetoing, "id_accs", "id_props")
         return materialise(held.groupBy("id_props").agg(F.bit_or("batches").alias("batches")))
 
     @stage
@@ -128,9 +138,9 @@ class Recommender:
         """Per batch: the `weight` of each property that a neighbour holds and the global veto leaves."""
         self.prepare("neighbours", "surviving_catalogue")
         holders = self.neighbours.where(F.col("neighbour_seat").isNull()).select(*NEIGHBOUR).distinct()
+        purchases = self.book.purchases.withColumnRenamed("id_accs", "neighbour_id")
         held = (
-            self.book.purchases.withColumnRenamed("id_accs", "neighbour_id")
-            .join(holders, "neighbour_id")
+            salted_join(purchases, holders, "neighbour_id", "id_props")
             .groupBy(*NEIGHBOUR, "id_props")
             .agg(F.count("*").alias("holdings"))
             .join(self.book.catalogue, "id_props")
@@ -232,7 +242,8 @@ class Recommender:
     def _widened(self, suggestions: DataFrame) -> DataFrame:
         space = self.book.properties
         seeds = suggestions.where(F.col("source") == "neighbour")
-        matches = space.most_similar(
+        search = space.closest if self.settings.similar_by == "distance" else space.most_similar
+        matches = search(
             space.vectors_of(seeds), space.vectors_of(self.surviving_catalogue), self.settings.similar_per_suggestion
         )
         added = (

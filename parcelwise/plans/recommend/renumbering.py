@@ -6,11 +6,14 @@ that rise in the wanted order, and the suggestions get the original ids back at
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.plans.recommend.book import COLUMNS_READ
 from parcelwise.sources.tables import Tables
+from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 ID_ORDERS = ("number", "text", "file")
@@ -24,10 +27,13 @@ class Renumbering:
     def __init__(self, source: Tables, order: str, requests: str):
         if order not in ID_ORDERS[1:]:
             raise ValueError(f"id_order must be one of {', '.join(ID_ORDERS)}, not {order!r}")
-        as_text = source.with_text_ids()
-        self._numbers = {key: _numbered(as_text.read(table, [key]), order) for table, key in _KEYS.items()}
-        columns = COLUMNS_READ | {requests: ["id_accs"]}
-        self.tables = source.replacing(**{name: self._encode(as_text.read(name, columns[name])) for name in columns})
+        as_text, columns = source.with_text_ids(), COLUMNS_READ | {requests: ["id_accs"]}
+        readers = (partial(as_text.read, name, wanted) for name, wanted in columns.items())
+        read = dict(zip(columns, side_by_side(source.spark, *readers)))
+        keys = (partial(_numbered, read[table].select(key), order) for table, key in _KEYS.items())
+        self._numbers = dict(zip(_KEYS.values(), side_by_side(source.spark, *keys)))
+        encoded = side_by_side(source.spark, *(partial(self._encode, frame) for frame in read.values()))
+        self.tables = source.replacing(**dict(zip(read, encoded)))
 
     def restore(self, frame: DataFrame) -> DataFrame:
         """Give a result its original ids."""

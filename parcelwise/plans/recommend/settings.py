@@ -12,6 +12,7 @@ from parcelwise.plans.matching.accounts import NEIGHBOURS, THRESHOLD
 
 VETOES = ("global", "per_target", "none")
 ORDERS = ("catalogue", "score")
+LIKENESSES = ("correlation", "distance")
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,7 @@ class Settings:
     - `order`: `catalogue` suggests the candidates with the lowest ids, `score` those with the best scores.
     - `inherit`: whether a target also gets the candidates of neighbours that are targets with a lower id.
     - `similar_per_suggestion`: how many similar properties to add for each suggestion that is not a fallback.
+    - `similar_by`: whether those are the properties of highest `correlation` or of least Euclidean `distance`.
     """
 
     neighbours: int = NEIGHBOURS
@@ -39,9 +41,10 @@ class Settings:
     order: str = "catalogue"
     inherit: bool = True
     similar_per_suggestion: int = 0
+    similar_by: str = "correlation"
 
     def __post_init__(self) -> None:
-        for name, choices in (("veto", VETOES), ("order", ORDERS)):
+        for name, choices in (("veto", VETOES), ("order", ORDERS), ("similar_by", LIKENESSES)):
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}, not {getattr(self, name)!r}")
         least = {"neighbours": 1, "list_length": 1, "fallback_length": 0, "similar_per_suggestion": 0}

@@ -19,6 +19,7 @@ from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 RAW_TABLES = {"opportunities": "opportunity_csv", "properties": "property_csv"}
+ORIGINAL_PROFILE = "original_deal_profile"
 
 
 def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -94,13 +95,19 @@ def merge_into_profile(profile: DataFrame, links: DataFrame, known: DataFrame, d
 
 
 def merge_deal_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored deal profile up to date after deals are revised or arrive later than their links."""
+    """Bring the stored deal profile up to date after deals are revised or arrive later than their links.
+
+    The first run into an output folder stores the profile of the original tables. Later runs start from that, and
+    recompute only the properties that the deliveries touch.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     links, known = deals.read_links(tables), tables.read("opportunities")
-    before, delivered = side_by_side(
-        spark,
-        lambda: outputs.write_table("original_deal_profile", deals.profile_of(links, known)),
-        lambda: latest_versions(tables, outputs, "opportunities"),
-    )
+
+    def original() -> DataFrame:
+        if outputs.current(ORIGINAL_PROFILE):
+            return outputs.read_table(ORIGINAL_PROFILE)
+        return outputs.write_table(ORIGINAL_PROFILE, deals.profile_of(links, known))
+
+    before, delivered = side_by_side(spark, original, lambda: latest_versions(tables, outputs, "opportunities"))
     after = outputs.write_table("deal_profile", merge_into_profile(before, links, known, delivered))
     return after.join(before.withColumnRenamed("value", "old_value"), ["id_props", "feature"], "left")

@@ -20,7 +20,7 @@ def stream_account_features(
     The state keeps each account's winning change, removals too, so an older change that arrives later loses.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    fit = AccountFit.load(outputs) or AccountFit.of(tables.read("accounts")).save(outputs)
+    fit = AccountFit.stored(tables, outputs)
     winners = (
         tables.stream("account_changes", files_per_batch)
         .dropDuplicates(["change_id"])
@@ -28,7 +28,10 @@ def stream_account_features(
         .agg(F.max(F.struct(*CHANGE_ORDER, "deleted", *RAW_COLUMNS)).alias("winner"), F.count("*").alias("versions"))
         .select("id_accs", "versions", "winner.*")
     )
-    encoded = fit.encode(winners).select("id_accs", "change_id", "versions", *ENCODED_COLUMNS, "deleted")
-    table = KeyedTable(outputs, "current_account_features", encoded.schema, ["id_accs"])
-    drain(encoded, outputs, "current_account_features", table.upsert)
+
+    def encode(changed: DataFrame) -> DataFrame:
+        return fit.encode(changed).select("id_accs", "change_id", "versions", *ENCODED_COLUMNS, "deleted")
+
+    table = KeyedTable(outputs, "current_account_features", encode(winners).schema, ["id_accs"])
+    drain(winners, outputs, "current_account_features", lambda changed, batch: table.upsert(encode(changed), batch))
     return table.read().drop("deleted")

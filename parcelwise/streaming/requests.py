@@ -26,19 +26,18 @@ def stream_campaign_recommendations(
         recommend_all_accounts(spark, data_dir, str(outputs.folder))
     suggestions = outputs.read_table(SUGGESTION_TABLE)
     arriving = tables.stream("campaign_targets", files_per_batch)
-    requests = (
-        flag_members(arriving, tables.read("accounts", ["id_accs"]), "known")
-        .withColumn("valid", F.col("known") & F.col("campaign").isNotNull())
-        # Invalid requests made at different times are all worth keeping, while a valid pair counts only once.
-        .withColumn("requested_at", F.when(~F.col("valid"), F.col("requested_at")))
-        .dropDuplicates(["campaign", "id_accs", "requested_at"])
-    )
+    accounts = tables.read("accounts", ["id_accs"])
+    # A pair counts only once, while incomplete requests made at different times are all worth keeping.
+    complete = F.col("campaign").isNotNull() & F.col("id_accs").isNotNull()
+    requests = arriving.withColumn("occasion", F.when(~complete, F.col("requested_at")))
+    requests = requests.dropDuplicates(["campaign", "id_accs", "occasion"])
     answers = AppendTable(outputs, "answers", arriving.join(suggestions, "id_accs").select(*ANSWER).schema)
     quarantine = AppendTable(outputs, "quarantined_requests", arriving.schema)
 
     def write_batch(new_requests: DataFrame, batch: int) -> None:
-        answers.write(new_requests.where("valid").join(suggestions, "id_accs"), batch)
-        quarantine.write(new_requests.where("NOT valid"), batch)
+        judged, valid = flag_members(new_requests, accounts, "known"), complete & F.col("known")
+        answers.write(judged.where(valid).join(suggestions, "id_accs"), batch)
+        quarantine.write(judged.where(~valid), batch)
 
     drain(requests, outputs, "answers", write_batch)
     return answers.read()

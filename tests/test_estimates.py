@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 
 from parcelwise.definitions import definition
+from parcelwise.plans.catalogue import stored_catalogue
+from parcelwise.plans.matching.accounts import account_neighbour_graph
 from parcelwise.plans.matching.approximate import approx_account_neighbours, approx_similar_properties
+from parcelwise.plans.matching.properties import PropertySpace
 from parcelwise.plans.reports.estimates import approx_market_reach, approx_measure_quantiles, approx_popular_properties
 from parcelwise.sources.schemas import PROPERTY_MEASURES
-from tests.support import assert_same_table, database, expected
+from parcelwise.sources.tables import Tables
+from tests.support import database, expected
 
 
 @pytest.fixture(params=["generated", "awkward"])
@@ -56,17 +60,24 @@ def test_measure_quantiles(spark, data_dir):
         assert (own < row.estimate).sum() - slack <= row.pct / 100 * len(own) <= (own <= row.estimate).sum() + slack
 
 
-@pytest.mark.parametrize("job", [approx_account_neighbours, approx_similar_properties])
-def test_approximate_matches_are_nearly_all_true_ones(spark, data_root, job):
-    data_dir = str(data_root / "sf0.1")
-    found, exact = job(spark, data_dir).toPandas(), job(spark, data_dir, stretch=1).toPandas()
+def exact_property_matches(spark, data_dir):
+    space = PropertySpace(Tables(spark, data_dir))
+    vectors = space.vectors_of(stored_catalogue(Tables(spark, data_dir)))
+    return space.most_similar(vectors, vectors)
+
+
+@pytest.mark.parametrize(
+    "job, exact_job",
+    [(approx_account_neighbours, account_neighbour_graph), (approx_similar_properties, exact_property_matches)],
+)
+def test_approximate_matches_are_nearly_all_true_ones(spark, data_dir, job, exact_job):
+    found, exact = job(spark, data_dir).toPandas(), exact_job(spark, data_dir).toPandas()
     key = found.columns[0]
     good = found.similarity >= found[key].map(exact.groupby(key).similarity.min()) - 1e-9
     assert set(found[key]) == set(exact[key])
     assert good.sum() >= 0.95 * len(exact)
 
 
-def test_without_stretch_the_matches_are_exact(spark, awkward_dir):
-    neighbours = expected(awkward_dir, "account_neighbour_graph").drop_columns("mutual")
-    assert_same_table(approx_account_neighbours(spark, awkward_dir, stretch=1), neighbours)
-    assert_same_table(approx_similar_properties(spark, awkward_dir, 1), expected(awkward_dir, "catalogue_matches"))
+@pytest.mark.parametrize("job", [approx_account_neighbours, approx_similar_properties])
+def test_no_rows_have_no_approximate_matches(spark, empty_dir, job):
+    assert job(spark, empty_dir).count() == 0

@@ -60,12 +60,23 @@ def test_keeping_only_the_lowest_items_loses_none_of_them(spark, window_edges):
 
 def test_a_long_chain_settles_in_one_pass(spark):
     edges = [(heir, heir - 1) for heir in range(1, 3000)]
-    assert settle(spark, [(0, 5, 11, 1)], edges, max_passes=1) == [(node, 5, 11, 1) for node in range(3000)]
+    assert settle(spark, [(0, 5, 11, 1)], edges) == [(node, 5, 11, 1) for node in range(3000)]
+
+
+def test_a_chain_settles_however_many_windows_it_needs(spark):
+    edges = [(heir, heir - 1) for heir in range(1, 8)]
+    assert settle(spark, [(0, 5, 11, 1)], edges, window_edges=1) == [(node, 5, 11, 1) for node in range(8)]
+
+
+def test_items_and_edges_may_span_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    assert settle(session, *tangle(50)) == settle_one_by_one(*tangle(50))
 
 
 def test_unsettled_scores_are_never_returned(spark):
     with pytest.raises(NotSettledError):
-        settle(spark, *tangle(50), window_edges=5, max_passes=2)
+        settle(spark, [(1, 5, 11, 1)], [(1, 2), (2, 1)], window_edges=1)
 
 
 @pytest.mark.parametrize("max_edges_in_task", [10_000, 20])

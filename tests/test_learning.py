@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
 from parcelwise.definitions import definition
-from parcelwise.plans.learning.candidates import (
-    best_list_lengths,
-    choose_list_length_per_account,
-    learned_candidate_ranking,
-)
-from parcelwise.plans.learning.factors import factor_recommendations
+from parcelwise.plans.learning.candidates import best_lists, choose_list_length_per_account, learned_candidate_ranking
+from parcelwise.plans.learning.factors import TRAINING_ENDS, factor_recommendations
 from parcelwise.plans.learning.sale_amount import learned_sale_amount
 from parcelwise.plans.learning.segments import account_segments
 from tests.awkward_tables import awkward_tables
-from tests.support import database, expected, write_tables
+from tests.support import database, expected, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +32,9 @@ def test_segments_are_tighter_than_investor_types(spark, data_dir, tmp_path):
     types = database(data_dir).sql("FROM accounts").df().set_index("id_accs").investor_type
     by_type = features.groupby(types.where(types.isin(types.value_counts().index[:7]), "rest")).transform("mean")
 
-    assert len(means) == spark.read.parquet(f"{tmp_path}/segment_means").count() == 8
+    stored = pd.read_parquet(f"{tmp_path}/segment_means").pivot(index="segment", columns="feature")["mean"]
+    assert len(means) == 8 and list(stored.columns) == list(means.columns)
+    np.testing.assert_allclose(stored, means, atol=1e-9)
     np.testing.assert_allclose(found.distance, distances[np.arange(len(found)), found.segment], atol=1e-9)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.99
     assert (found.distance**2).sum() <= 1.1 * ((features - by_type) ** 2).to_numpy().sum()
@@ -58,7 +58,7 @@ def test_sale_amounts_ignore_test_amounts_and_columns_derived_from_the_price(spa
     rows = awkward_tables(seed=2)["properties"]
     altered = [dict(row) for row in rows]
     for row in altered:
-        for name in ["price_per_unit", "sale_amount__c"] if row["id_props"] % 5 == 0 else ["price_per_unit"]:
+        for name in ["price_per_unit", "building_tax_expenses", *["sale_amount__c"] * (row["id_props"] % 5 == 0)]:
             row[name] = row[name] and row[name] * 9
     one, other = (
         learned_sale_amount(spark, write_tables(tmp_path / name, properties=table)).orderBy("id_props").toPandas()
@@ -99,6 +99,21 @@ def test_factors_suggest_their_best_products_and_beat_popularity(spark, data_dir
     assert hits("FROM found") >= 2 * hits(best_by("holders"))
 
 
+def test_later_purchases_do_not_move_the_factors(spark, tmp_path):
+    tables = awkward_tables(seed=6)
+    early = [row for row in tables["account_properties"] if row["received_at"] < TRAINING_ENDS]
+    later = [
+        row | {"id_props": other["id_props"], "received_at": TRAINING_ENDS} for row, other in zip(early, early[1:])
+    ]
+    for name, purchases in (("with", early + later), ("without", early)):
+        data_dir = write_tables(tmp_path / name, **tables | {"account_properties": purchases})
+        factor_recommendations(spark, data_dir, data_dir)
+    for table in ("account_factors", "property_factors"):
+        one, other = (rows_of(spark.read.parquet(f"{tmp_path}/{name}/{table}")) for name in ("with", "without"))
+        assert one and [key for key, _ in one] == [key for key, _ in other]
+        np.testing.assert_allclose([factors for _, factors in one], [factors for _, factors in other], atol=1e-5)
+
+
 def test_learned_probabilities_separate_held_candidates_and_are_calibrated(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = learned_candidate_ranking(spark, data_dir).toPandas()
@@ -128,16 +143,17 @@ def test_the_targets_holdings_influence_no_probability(spark, tmp_path):
 def test_a_list_ends_where_the_probabilities_fall_off(spark):
     chances = {1: [0.9, 0.8, 0.05, 0.01], 2: [0.5] * 30, 3: [0.001]}
     rows = [(account, key, chance) for account, own in chances.items() for key, chance in enumerate(own)]
-    lists = best_list_lengths(spark.createDataFrame(rows, "id_accs long, id_props long, probability double"))
-    assert {row.id_accs: row.suggested for row in lists.collect()} == {1: [0, 1], 2: list(range(20)), 3: [0]}
+    lists = best_lists(spark.createDataFrame(rows, "id_accs long, id_props long, probability double"))
+    wanted = [(account, key + 1, key, length) for account, length in ((1, 2), (2, 30), (3, 1)) for key in range(length)]
+    assert rows_of(lists.select("id_accs", "rank", "id_props", "list_length")) == wanted
 
 
-def test_chosen_lists_beat_six_by_score(spark, data_dir):
-    lists = choose_list_length_per_account(spark, data_dir).collect()
+def test_chosen_lists_beat_six_by_score(spark, data_dir, tmp_path):
+    lengths = choose_list_length_per_account(spark, data_dir, str(tmp_path)).collect()
     truth = {(row["id_accs"], row["id_props"]) for row in expected(data_dir, "withheld_holdings").to_pylist()}
-    offered = {(row.id_accs, key) for row in lists for key in row.suggested}
-    assert len(lists) == len(expected(data_dir, "known_targets"))
-    assert all(row.list_length == len(row.suggested) > 0 for row in lists)
+    offered = {(row.id_accs, row.id_prop) for row in spark.read.parquet(f"{tmp_path}/chosen_lists").collect()}
+    assert len(lengths) == len(expected(data_dir, "known_targets"))
+    assert {row.id_accs: row.list_length for row in lengths} == Counter(account for account, _ in offered)
     f1 = 2 * len(offered & truth) / (len(offered) + len(truth))
     assert f1 > max(expected(data_dir, "holdout_quality")["f1"].to_pylist())
 

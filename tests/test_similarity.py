@@ -17,19 +17,19 @@ from parcelwise.operators.similarity import layouts
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.goals import BestMatches
 from parcelwise.operators.similarity.grouping import clash_free_groups
-from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation, DotProduct, RoughCorrelation
+from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.pages import Page
-from parcelwise.operators.similarity.routing import Sizes
-from parcelwise.operators.similarity.search import any_match, best_matches
+from parcelwise.operators.similarity.routing import Sizes, route
+from parcelwise.operators.similarity.search import any_match, best_matches, likely_matches
 from parcelwise.operators.similarity.tally import tally_correlations
 from tests import brute_force
 from tests.support import rows_of
 
-ROUTED = Sizes(broadcast_rows=0, run_rows=40, zone_rows=6)
+ROUTED = Sizes(broadcast_rows=0, run_rows=40, party_rows=60, zone_rows=6)
 PATHS = {
     "broadcast": Sizes(zone_rows=6),
     "routed": ROUTED,
-    "through_branches": replace(ROUTED, run_rows=12, root_nodes=3, branch_nodes=4, broadcast_bytes=0),
+    "through_branches": replace(ROUTED, run_rows=12, root_nodes=3, branch_nodes=4),
 }
 FEATURES = brute_force.odd_features(300)
 INDICATORS = brute_force.indicator_count(FEATURES)
@@ -58,6 +58,11 @@ def test_distance_keeps_its_digits_near_zero():
     assert scores[0].tolist() == [0, -3e-9, -0.5]
 
 
+def test_distance_keeps_its_digits_beside_a_huge_feature():
+    left, right = block_of([[1e9, 0.5]], np.array([[1]])), block_of([[1e9, 0.25], [1e9 + 1, 1.5]], np.array([[1], [2]]))
+    assert Closeness().scores(left, right)[0].tolist() == [-0.25, -2]
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
     dense=arrays(float, (9, 5), elements=st.sampled_from([0, 1, 1, 0.25, 0.3, 1e-4, -2, 7, np.nan]), fill=st.nothing()),
@@ -68,7 +73,7 @@ def test_distance_keeps_its_digits_near_zero():
 def test_no_score_exceeds_its_zone_ceiling(dense, choices, unused_indicators, zone_rows):
     block, indicators = block_of(dense, choices * np.array([1, 10])), 4 + unused_indicators
     members = block.take(slice(zone_rows))
-    for metric in (Correlation(indicators), Contrast(indicators), Closeness(), DotProduct()):
+    for metric in (Correlation(indicators), Contrast(indicators), Closeness()):
         best = np.fmax.reduce(metric.scores(block, members), axis=1)
         assert (np.isnan(best) | (best <= metric.ceiling(block, metric.zone(members))[:, 0])).all()
 
@@ -97,21 +102,52 @@ def test_best_matches(vectors, path, metric, layout, scores):
 
 
 @pytest.mark.parametrize("sizes", [Sizes(broadcast_rows=60), ROUTED])
-def test_best_inner_products_of_many_queries_among_few_candidates(spark, sizes):
+def test_best_matches_of_many_queries_among_few_candidates(spark, sizes):
     left, right = brute_force.odd_features(200, 1, gaps=0), brute_force.odd_features(50, 2, gaps=0)
     queries, candidates = (brute_force.as_vectors(spark, side, categories=[]) for side in (left, right))
-    products = (left[brute_force.NUMBERS] @ right[brute_force.NUMBERS].T).round(9)
-    found = best_matches(queries, candidates, DotProduct(), 3, layouts.by_length, exclude_self=False, sizes=sizes)
-    assert rows_of(found) == brute_force.best_of(products, 3, exclude_self=False)
+    gaps = left[brute_force.NUMBERS].to_numpy()[:, None] - right[brute_force.NUMBERS].to_numpy()
+    closeness = pd.DataFrame(-np.linalg.norm(gaps, axis=2), left.index, right.index).round(9)
+    found = best_matches(queries, candidates, Closeness(), 3, exclude_self=False, sizes=sizes)
+    assert rows_of(found) == brute_force.best_of(closeness, 3, exclude_self=False)
+
+
+def test_a_page_is_opened_once_per_party_and_a_popular_one_by_several(spark, vectors):
+    def parties(party_rows: int) -> int:
+        opened = spark.sparkContext.accumulator(0)
+
+        class Counting(BestMatches):
+            starts_at_home = False
+
+            def search(self, queries, floors, page):
+                opened.add(1)
+                return BestMatches.search(self, queries, floors, page)
+
+        sizes = replace(ROUTED, party_rows=party_rows)
+        route(Counting(Closeness(), 4), vectors, vectors, 600, layouts.by_categories, sizes).collect()
+        return opened.value
 
+    pages = 600 // ROUTED.run_rows
+    assert parties(1_000) == pages
+    assert 2 * pages < parties(100) <= 3 * pages
 
-def test_rough_search_keeps_its_promise(vectors):
-    found = best_matches(vectors, vectors, RoughCorrelation(INDICATORS, stretch=3), 4, sizes=ROUTED).collect()
-    true_scores = {(key, rank): score for key, _, rank, score in brute_force.best_of(CORRELATIONS, 4)}
-    assert len(found) == len(true_scores)
-    for row in found:
-        assert row.score == CORRELATIONS.loc[row.id, row.match_id]
-        assert 1 - row.score <= 3 * (1 - true_scores[row.id, row["rank"]]) + 1e-7
+
+def test_an_approximate_search_scores_a_bounded_number_of_pairs_exactly(spark, vectors):
+    pairs = spark.sparkContext.accumulator(0)
+
+    class Counting(Correlation):
+        def scores(self, left, right):
+            pairs.add(left.size * right.size)
+            return Correlation.scores(self, left, right)
+
+    found = rows_of(likely_matches(vectors, Counting(INDICATORS), 4, orders=3, run_rows=16))
+    assert 0 < pairs.value <= len(FEATURES) * 3 * 16
+    assert all(score == CORRELATIONS.loc[key, match] and key != match for key, match, _, score in found)
+    assert found == rows_of(likely_matches(vectors.repartition(7), Correlation(INDICATORS), 4, orders=3, run_rows=16))
+
+
+def test_an_approximate_search_in_one_run_is_exact(vectors):
+    found = likely_matches(vectors, Correlation(INDICATORS), 4, orders=1, run_rows=len(FEATURES))
+    assert rows_of(found) == brute_force.best_of(CORRELATIONS, 4)
 
 
 @pytest.mark.parametrize("sizes", [*PATHS.values(), Sizes(broadcast_rows=200)])
@@ -140,11 +176,18 @@ def test_tally(vectors, path):
     np.testing.assert_allclose(found["total"], defined.sum(axis=1), atol=1e-6)
 
 
-@pytest.mark.parametrize("wave_rows", [1000, 40])
-def test_groups_are_free_of_clashes_and_cannot_be_merged(vectors, wave_rows):
-    placed = clash_free_groups(vectors, Contrast(INDICATORS), -0.6, wave_rows).toPandas()
+def test_groups_are_free_of_clashes_and_cannot_be_merged(vectors):
+    placed = clash_free_groups(vectors, Contrast(INDICATORS), -0.6).toPandas()
     groups = [members.tolist() for _, members in placed.groupby("group")["id"]]
     clashes = CORRELATIONS < 0.6
     assert sorted(placed["id"]) == sorted(FEATURES.index)
     assert not any(clashes.loc[group, group].any(axis=None) for group in groups)
     assert all(clashes.loc[one, other].any(axis=None) for one, other in combinations(groups, 2))
+
+
+def test_neither_partitioning_nor_the_way_of_searching_changes_the_groups(vectors):
+    some = vectors.where("NOT exists(dense, value -> isnan(value))")
+    one = clash_free_groups(some.coalesce(1), Contrast(INDICATORS), -0.1)
+    sizes = replace(ROUTED, broadcast_rows=60)
+    other = clash_free_groups(some.repartition(5, "dense"), Contrast(INDICATORS), -0.1, sizes)
+    assert rows_of(one) == rows_of(other) and one.select("group").distinct().count() > 1

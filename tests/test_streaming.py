@@ -14,7 +14,7 @@ from parcelwise.streaming.holdings import stream_interaction_weights
 from parcelwise.streaming.requests import stream_campaign_recommendations
 from parcelwise.streaming.sinks import AppendTable, KeyedTable
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, expected, rows_of, write_rows, write_tables
+from tests.support import NOON, assert_same_table, expected, rows_of, write_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -61,6 +61,24 @@ def test_a_later_run_takes_in_only_what_has_arrived_since(spark, tmp_path):
     assert_same_table(result, expected(data_dir, "stream_account_features"))
 
 
+def test_bad_links_and_requests_are_kept_in_quarantines(spark, tmp_path):
+    link = {"id_props": 5, "linked_at": NOON, "received_at": NOON}
+    requests = [(1, "spring"), (1, "spring"), (1, None), (None, "spring"), (9, "spring")]
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[{"id_accs": 1}],
+        opportunities=[{"id_deals": 1}],
+        deal_properties=[link | {"id": key, "id_deals": deal} for key, deal in enumerate([1, 2, None])],
+        campaign_targets=[{"id_accs": key, "campaign": name, "requested_at": NOON} for key, name in requests],
+    )
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    for job in (stream_clean_deal_links, stream_campaign_recommendations):
+        job(spark, data_dir, str(outputs.folder))
+    links = outputs.read_table("quarantined_links").select("id", "status")
+    assert rows_of(links) == [(1, "unknown_deal"), (2, "incomplete")]
+    assert set(rows_of(outputs.read_table("quarantined_requests").select("id_accs", "campaign"))) == set(requests[2:])
+
+
 def test_a_keyed_table_keeps_its_rows_across_snapshots(spark, tmp_path):
     batches = [
         [(1, "a", False), (2, "a", False), (3, "a", False)],
