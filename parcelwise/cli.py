@@ -1,4 +1,4 @@
-"""The command line: `recommend` runs the main job with any settings, `run` any job by name, and `jobs` lists them."""
+"""The command line: `recommend` runs the main job, `features` prepares exports, and `run` starts one of the `jobs`."""
 
 from __future__ import annotations
 
@@ -13,12 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise import plans, streaming
-from parcelwise.plans.recommend.jobs import recommend_properties
+from parcelwise.plans.exports import prepare_features
+from parcelwise.plans.recommend.jobs import recommend
 from parcelwise.plans.recommend.renumbering import ID_ORDERS
-from parcelwise.plans.recommend.settings import ORDERS, VETOES, Settings
+from parcelwise.plans.recommend.settings import LIKENESSES, ORDERS, VETOES, Settings
 from parcelwise.session import build_session
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.outputs import Outputs
+from parcelwise.sources.tables import Tables
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,9 +47,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "recommend":
             settings = _settings(parser, options)
-            spark = build_session(options.master)
-            recommend_properties(spark, options.input, options.output, settings, options.id_order)
+            tables = Tables(build_session(options.master), _location(options), undeclared=options.undeclared_features)
+            recommend(tables, options.output, settings, id_order=options.id_order)
             print(f"Wrote {options.output}/suggestions")
+        elif options.command == "features":
+            prepare_features(build_session(options.master), _location(options), options.output)
+            print(f"Wrote the four feature tables in {options.output}")
         else:
             _run(build_session(options.master), jobs[options.job], options.input, options.output)
     except InputError as problem:
@@ -63,6 +68,10 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, outp
     print(f"Wrote {output_dir}/results/{job.__name__}")
 
 
+def _location(options: argparse.Namespace) -> str | dict[str, str]:
+    return options.input or dict(entry.partition("=")[::2] for entry in options.table)
+
+
 def _settings(parser: argparse.ArgumentParser, options: argparse.Namespace) -> Settings:
     try:
         return Settings(**{field.name: getattr(options, field.name) for field in dataclasses.fields(Settings)})
@@ -72,17 +81,23 @@ def _settings(parser: argparse.ArgumentParser, options: argparse.Namespace) -> S
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--input", required=True, help="folder with the tables, each <name>.parquet or <name>.csv")
     places.add_argument("--output", required=True, help="folder to publish the results in")
     places.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    folder_help = "folder with the tables, each <name>.parquet or <name>.csv"
+    exports = argparse.ArgumentParser(add_help=False, parents=[places])
+    inputs = exports.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--input", help=folder_help)
+    inputs.add_argument("--table", action="append", metavar="NAME=PATH", help="where one table is; give one for each")
 
     parser = argparse.ArgumentParser(prog="parcelwise", description="Suggest commercial properties to investors.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list all jobs")
     run = commands.add_parser("run", parents=[places], help="run a job and store its result as Parquet")
     run.add_argument("job", choices=job_names, metavar="JOB", help="a name that the jobs command lists")
+    run.add_argument("--input", required=True, help=folder_help)
+    commands.add_parser("features", parents=[exports], help="write the four feature tables of exports as they come")
 
-    recommend = commands.add_parser("recommend", parents=[places], help="write suggestions for the targets as CSV")
+    recommend = commands.add_parser("recommend", parents=[exports], help="write suggestions for the targets as CSV")
     for flag, kind, meaning in (
         ("--neighbours", int, "similar accounts consulted for each target"),
         ("--threshold", float, "accounts less similar than this are unlike each other"),
@@ -96,6 +111,8 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     recommend.add_argument("--veto", choices=VETOES, help="whom unlike accounts veto for (default: %(default)s)")
     recommend.add_argument("--order", choices=ORDERS, help="which candidates come first (default: %(default)s)")
     recommend.add_argument("--inherit", action=argparse.BooleanOptionalAction, help="pass candidates between targets")
+    recommend.add_argument("--similar-by", choices=LIKENESSES, help="what makes them similar (default: %(default)s)")
+    recommend.add_argument("--undeclared-features", action="store_true", help="make further flags and numbers features")
     recommend.add_argument(
         "--id-order",
         choices=ID_ORDERS,

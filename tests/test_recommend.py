@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from parcelwise import cli
 from parcelwise.definitions import definition
+from parcelwise.operators import joins
+from parcelwise.plans.learning.candidates import learned_candidate_ranking
 from parcelwise.plans.matching.accounts import split_targets_into_batches
 from parcelwise.plans.recommend import campaigns, recommender
 from parcelwise.plans.recommend.book import Book
@@ -17,11 +21,13 @@ from parcelwise.plans.recommend.jobs import recommend_per_target_veto, recommend
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.recommend.variants import refresh_recommendations
+from parcelwise.plans.reports.backtest import backtest_recommendations
+from parcelwise.plans.reports.evaluation import neighbour_count_sweep, suggestion_count_sweep, veto_threshold_sweep
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.outputs import Outputs
-from parcelwise.sources.schemas import ACCOUNT_FLAGS, ID_COLUMNS, JOB_INPUTS, PROPERTY_MEASURES
+from parcelwise.sources.schemas import ACCOUNT_FLAGS, ID_COLUMNS, JOB_INPUTS
 from parcelwise.sources.tables import Tables
-from tests.support import assert_same_table, database, expected, rows_of, write_tables
+from tests.support import DESCRIBED_PROPERTY, assert_same_table, database, expected, rows_of, write_tables
 
 # With two neighbours each, target 1 has accounts 10 and 20 (similarity 1 and 0.82), and target 2 has target 1 and
 # account 10 (0.65). Below 0.6 there is only account 20 with target 2. Target 3 resembles nobody, and 4 is unknown.
@@ -32,12 +38,10 @@ LINKED = [101, 102, 102, 103, 103, 104]
 
 @pytest.fixture(scope="module")
 def worked_dir(tmp_path_factory) -> str:
-    described = dict.fromkeys(PROPERTY_MEASURES, 1.0) | dict.fromkeys(["market", "county", "city", "class"], "?")
-    described |= dict.fromkeys(["id_deals", "size_units", "year_built"], 1)
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         accounts=[dict(zip(ACCOUNT_FLAGS, (bit == "1" for bit in bits)), id_accs=key) for key, bits in FLAGS.items()],
-        properties=[described | {"id_props": key} for key in set(LINKED)],
+        properties=[DESCRIBED_PROPERTY | {"id_props": key} for key in set(LINKED)],
         opportunities=[{"id_deals": 1}],
         account_properties=[{"id_accs": account, "id_props": held} for account, held in HOLDINGS],
         deal_properties=[{"id": number, "id_deals": 1, "id_props": key} for number, key in enumerate(LINKED)],
@@ -82,6 +86,65 @@ def test_scores_are_inherited_as_rounded_weights(book):
     assert scores[3:] == [(2, 101, 2, 11), (2, 102, 1, 11), (2, 103, 2, 18)]
 
 
+def test_an_account_with_many_purchases_is_split_without_adaptive_help(spark, worked_dir, book, monkeypatch, capsys):
+    session, wanted = spark.newSession(), rows_of(run(book).neighbour_holdings)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    held = run(Book(Tables(session, worked_dir))).neighbour_holdings
+    held.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[neighbour_id#\w+, _salt", plan)
+    assert not re.search(r"hashpartitioning\(neighbour_id#\w+, \d+\)", plan)
+    assert rows_of(held) == wanted
+
+
+def test_sweeps_by_hand(spark, worked_dir):
+    """Target 1 holds 101 and 104. Both served targets have the candidates 101 to 103, of which 103 scores best."""
+    by_length = suggestion_count_sweep(spark, worked_dir).where("k <= 2").select("ordering", "k", "suggestions", "hits")
+    assert rows_of(by_length.where("ordering = 'catalogue'")) == [("catalogue", 1, 4, 1), ("catalogue", 2, 6, 1)]
+    assert rows_of(by_length.where("ordering = 'score'")) == [("score", 1, 4, 0), ("score", 2, 6, 1)]
+    by_count = neighbour_count_sweep(spark, worked_dir).where("n <= 5").select("n", "candidates", "hits", "served")
+    assert rows_of(by_count) == [(1, 2, 1, 1), (2, 5, 1, 2), (5, 6, 1, 2)]
+    by_threshold = veto_threshold_sweep(spark, worked_dir).where("threshold_pct BETWEEN 53 AND 70")
+    assert rows_of(by_threshold) == [(53, 0, 0, 4, 6, 2), (60, 1, 2, 2, 2, 2), (70, 4, 3, 1, 0, 0)]
+
+
+def test_a_model_is_stored_even_if_its_labels_are_all_alike(spark, worked_dir, tmp_path):
+    tables = {name: database(worked_dir).sql(f"FROM {name}").to_arrow_table().to_pylist() for name in JOB_INPUTS}
+    tables["account_properties"] = [{"id_accs": 10, "id_props": 101}, {"id_accs": 20, "id_props": 102}]
+    ranked = learned_candidate_ranking(spark, write_tables(tmp_path, **tables), f"{tmp_path}/out")
+    assert rows_of(ranked.select("probability").distinct()) == [(0,)]
+    assert PipelineModel.load(f"{tmp_path}/out/candidate_model").stages
+
+
+def test_a_backtest_equals_whole_runs_on_each_past(spark, data_root, empty_dir, tmp_path):
+    data_dir, wanted, suggested = str(data_root / "sf0.001"), [], []
+    purchases = database(data_dir).sql("FROM account_properties").df()
+    purchases["year"] = purchases.received_at.dt.tz_convert("UTC").dt.year
+    first_years = purchases.groupby(["id_accs", "id_props"]).year.min().to_dict()
+    for year in sorted(set(purchases.year))[1:]:
+        connection = database(data_dir)
+        for table in ("account_properties", "deal_properties"):
+            past = connection.sql(f"FROM {table} WHERE received_at < '{year}-01-01 00:00:00+00'").to_arrow_table()
+            connection.from_arrow(past).create_view(table)
+        names = "known_targets", "property_catalogue", "surviving_catalogue", "propagated_scores", "fallback_properties"
+        keys = ({row[0] for row in connection.sql(definition(name)).fetchall()} for name in names)
+        targets, catalogue, surviving, served, popular = keys
+        offered = set(connection.sql(definition("recommend_properties")).fetchall())
+        bought = (pair for pair, first in first_years.items() if first == year)
+        truth = {(account, key) for account, key in bought if account in targets and key in catalogue}
+        held, hits = sum(first_years.get(pair, year) < year for pair in offered), len(offered & truth)
+        counts = *map(len, (catalogue, surviving, served, offered)), held, len(truth), hits
+        ratios = (hits / len(whole) if whole else None for whole in (offered, truth))
+        wanted.append((year, *counts, sum(key in popular for _, key in truth), *ratios))
+        suggested += [(year, *pair) for pair in offered]
+    assert rows_of(backtest_recommendations(spark, data_dir, str(tmp_path))) == wanted
+    assert rows_of(spark.read.parquet(f"{tmp_path}/backtest_suggestions").drop("source")) == sorted(suggested)
+    assert rows_of(backtest_recommendations(spark, empty_dir, str(tmp_path))) == []
+
+
 @pytest.mark.parametrize("settings", [{"veto": "some"}, {"neighbours": 0}, {"threshold": 53}, {"fallback_length": -1}])
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
