@@ -115,7 +115,7 @@ class Vocabulary:
 
 
 def merge_bytes(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
-    """The ranks of the parts left when the adjacent pair of lowest rank, leftmost first, is merged until none has one."""
+    """Merge the adjacent pair of lowest rank, leftmost first, while any has a rank. Returns the ranks of the parts."""
     size = len(piece)
     # A part is known by the offset of its first byte. One that has been absorbed is followed by the end.
     following, preceding = list(range(1, size + 2)), list(range(-1, size))

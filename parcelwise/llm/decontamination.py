@@ -94,7 +94,7 @@ def _overlap(
 
 
 def _passages(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items as rows of bounded length: a long item is cut into passages that overlap by all but a word of a window."""
+    """The items as rows of bounded length. A long item is cut into overlapping passages, so no window is lost."""
     words = F.regexp_extract_all("text", F.lit(rf"[A-Z{WORD_CHARACTER}]+"), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(WINDOWS_PER_PASSAGE))

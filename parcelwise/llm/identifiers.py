@@ -87,7 +87,7 @@ def _ip_address(text: str, move: Move) -> str | None:
 
 
 def _date(text: str, move: Move) -> str | None:
-    """Another day from 1900 to 2099, in the same layout. The month is first between slashes, and second between dots."""
+    """Another day from 1900 to 2099, in the same layout. Slashes put the month first, and dots the day."""
     pieces = re.split(r"([-/., ]+)", text)
     month_first = pieces[0] in MONTHS or pieces[1] == "/"
     order = "ymd" if re.match("[0-9]{4}", text) else "mdy" if month_first else "dmy"

@@ -42,17 +42,17 @@ _PASSAGE = r"(?s).{1,200}(?:\s|$)|.{200}"
 _RESULT = "lang_pred string, score double, n_words long, segments array<struct<start: long, end: long, lang: string>>"
 
 
-def train_language_model(docs: DataFrame, documents_per_language: int = 500, passages_each: int = 4) -> LanguageModel:
+def train_language_tagger(docs: DataFrame, texts_per_language: int = 500, passages_each: int = 4) -> LanguageTagger:
     """Learn the languages in `lang` from `text`. Rows with a null `lang` or without a letter teach nothing.
 
-    The fit uses a bounded sample: `documents_per_language` distinct texts, and `passages_each` passages of up to 200
+    The fit uses a bounded sample: `texts_per_language` distinct texts, and `passages_each` passages of up to 200
     characters from anywhere in each. Both are picked by hashes of the text, so ids, row order and repeated rows have
     no effect. With nothing to learn from, the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     distinct = labelled.select("lang", "hash").distinct()
-    chosen = materialise(top_per_group(distinct, ["lang"], ["hash"], documents_per_language))
+    chosen = materialise(top_per_group(distinct, ["lang"], ["hash"], texts_per_language))
     if chosen.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it is hardly a language label")
     passages = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
@@ -63,12 +63,12 @@ def train_language_model(docs: DataFrame, documents_per_language: int = 500, pas
     return _fit(sorted(map(tuple, sample.collect())))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageTagger) -> DataFrame:
     """Add the fields of `language_of(text)` to every row. They replace any columns of the same names."""
     return with_fields(docs, language_of("text", model))
 
 
-def language_of(text: Column | str, model: LanguageModel) -> Column:
+def language_of(text: Column | str, model: LanguageTagger) -> Column:
     """A struct that describes the languages of each whole text, however long.
 
     `lang_pred` is the language expected to have most of the `n_words` words, the first by name in a tie, and `score`
@@ -82,7 +82,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageTagger:
     """`weights` has a row per language: the hashed features, then one for each of the `lexicons` of word hashes."""
 
     languages: Sequence[str]
@@ -144,13 +144,13 @@ def _words(texts: pa.Array) -> tuple[Spans, pa.Array, np.ndarray]:
     return runs.texts.spans(runs.starts[is_word], runs.ends[is_word]), forms, form_of[is_word]
 
 
-def _fit(sample: Sequence[tuple[str, str]]) -> LanguageModel:
+def _fit(sample: Sequence[tuple[str, str]]) -> LanguageTagger:
     """Maximise the conditional likelihood of randomly spliced passages, by AdaGrad."""
     languages = sorted({lang for lang, _ in sample})
     labels = np.array([languages.index(lang) for lang, _ in sample])
     passages, size = pa.array([passage for _, passage in sample], pa.string()), len(languages)
     lexicons = [_lexicon(passages.filter(labels == label)) for label in range(size)]
-    model = LanguageModel(languages, lexicons, np.zeros((size, 2**FEATURE_BITS + size)), np.zeros((size, size)))
+    model = LanguageTagger(languages, lexicons, np.zeros((size, 2**FEATURE_BITS + size)), np.zeros((size, size)))
     weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     random = np.random.default_rng(0)
     steps = -(-len(sample) // PASSAGES_PER_STEP)
@@ -171,7 +171,7 @@ def _lexicon(passages: pa.Array) -> np.ndarray:
     return hashes[counts > 1]
 
 
-def _gradient(model: LanguageModel, passages: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+def _gradient(model: LanguageTagger, passages: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The features that occur, and observed minus expected counts for their weights and for the transitions."""
     words, forms, form_of = _words(passages)
     holders, features = model.features(forms)

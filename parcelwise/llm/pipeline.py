@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.bpe import Tokenizer
 from parcelwise.llm.decontamination import drop_contaminated
-from parcelwise.llm.language_id import language_of, train_language_model
+from parcelwise.llm.language_id import language_of, train_language_tagger
 from parcelwise.llm.pseudonyms import pseudonyms, session_secret
 from parcelwise.llm.queries import read_table
 from parcelwise.llm.simhash import drop_near_duplicates
@@ -44,7 +44,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
     The languages are learned from the documents' own labels. If none has a label, only the first rule applies.
     """
-    model = train_language_model(docs)
+    model = train_language_tagger(docs)
     judged = docs.select(F.struct("*").alias("row"), language_of("text", model).alias("found"))
     least_score = LEAST_LANGUAGE_SHARE if model.languages else 0
     return judged.where((F.col("found.n_words") > 0) & (F.col("found.score") >= least_score)).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelwise.llm.bpe import Tokenizer
 from parcelwise.llm.decontamination import find_contamination
 from parcelwise.llm.kneser_ney import NgramModel, score_documents
-from parcelwise.llm.language_id import identify_languages, train_language_model
+from parcelwise.llm.language_id import identify_languages, train_language_tagger
 from parcelwise.llm.pseudonyms import pseudonymise, session_secret
 from parcelwise.llm.simhash import near_duplicate_groups
 from parcelwise.llm.substring_dedup import remove_repeated_passages
@@ -49,7 +49,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the third of them that is marked `held_out`."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(3))
-    model = train_language_model(docs.where(~F.col("held_out")))
+    model = train_language_tagger(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", "n_words", F.size("segments").alias("n_segments")
     )
@@ -78,7 +78,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5))
     model = NgramModel.train(docs.where(~F.col("held_out")), order=3)
     scored = score_documents(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def array_function(compute: Callable[[pa.Array], Iterator[pa.Array]], result_typ
             yield from compute(batch)
 
     bound_batches(SparkSession.active())
-    # The results are repeatable. The mark keeps Catalyst from copying the call into every filter and field that uses it.
+    # Results are repeatable. The mark only keeps Catalyst from copying the call into each filter that uses it.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()
 
 

@@ -118,7 +118,9 @@ class Quantiser:
         norm = np.sqrt(squares + along**2)
         return np.packbits(rotated > 0, axis=1), np.column_stack([scale, along, deviation, norm])
 
-    def upper_bounds(self, codes: np.ndarray, scalars: np.ndarray, queries: np.ndarray, confidence: float) -> np.ndarray:
+    def upper_bounds(
+        self, codes: np.ndarray, scalars: np.ndarray, queries: np.ndarray, confidence: float
+    ) -> np.ndarray:
         """Query by vector, the estimated inner product plus `confidence` standard deviations of its error."""
         along, rotated = self._split(queries)
         norms = np.linalg.norm(queries, axis=1)

@@ -70,7 +70,8 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, library):
 
 
 def test_ids_that_name_no_token_decode_to_null(spark):
-    ids = spark.createDataFrame(list(enumerate([[64, 65], None, [64, None], [64, 50_256], [-1], []])), "n int, ids array<int>")
+    rows = list(enumerate([[64, 65], None, [64, None], [64, 50_256], [-1], []]))
+    ids = spark.createDataFrame(rows, "n int, ids array<int>")
     decoded = ids.coalesce(1).select("n", Tokenizer.load(spark).decode("ids"))
     assert [text for _, text in sorted(decoded.collect())] == [b"ab", None, None, None, None, b""]
 

@@ -1,8 +1,5 @@
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from math import log10
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -11,52 +8,10 @@ from hypothesis import strategies as st
 from parcelwise.llm.hash_arrays import HashArrays
 from parcelwise.llm.kneser_ney import FALLBACK_DISCOUNTS, NgramModel, discounts, score_documents
 from parcelwise.llm.varints import decode_varints, encode_varints
+from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 
-class Textbook:
-    """The model by its definition, with dictionaries."""
-
-    def __init__(self, texts, order):
-        sizes = range(1, order + 1)
-        self.counts = Counter(
-            tokens[at : at + n] for tokens in map(self.tokens, texts) for n in sizes for at in range(len(tokens) - n + 1)
-        )
-        del self.counts[("begin",)]
-        self.order, self.followers = order, defaultdict(dict)
-        preceded, spectrum = Counter(gram[1:] for gram in self.counts), Counter()
-        for gram, count in self.counts.items():
-            adjusted = count if len(gram) == order or gram[0] == "begin" else preceded[gram]
-            self.followers[gram[:-1]][gram[-1]] = adjusted
-            spectrum[len(gram), adjusted] += 1
-        self.discounts = {n: [0, *discounts({f"n{k}": spectrum[n, k] for k in range(1, 5)})] for n in sizes}
-        self.totals = {context: sum(seen.values()) for context, seen in self.followers.items()}
-        self.freed = {
-            context: sum(self.discounts[len(context) + 1][min(count, 3)] for count in seen.values())
-            for context, seen in self.followers.items()
-        }
-
-    @staticmethod
-    def tokens(text):
-        return "begin", *(text or "").encode().lower().split(), "end"
-
-    def probability(self, context, token):
-        lower = self.probability(context[1:], token) if context else 1 / (len(self.followers[()]) + 1)
-        if context not in self.totals:
-            return lower
-        count = self.followers[context].get(token, 0)
-        kept = count - self.discounts[len(context) + 1][min(count, 3)]
-        return (kept + self.freed[context] * lower) / self.totals[context]
-
-    def figures(self, text):
-        tokens, types = self.tokens(text), self.followers[()]
-        counts, total = [self.counts[(token,)] for token in tokens[1:]], sum(self.counts[(token,)] for token in types)
-        base = sum(log10((count + 0.5) / (total + 0.5 * (len(types) + 1))) for count in counts)
-        contexts = (tokens[max(at - self.order + 1, 0) : at] for at in range(1, len(tokens)))
-        score = sum(log10(self.probability(context, token)) for context, token in zip(contexts, tokens[1:]))
-        return len(counts), sum(map(bool, counts)), base, score, 10 ** (-score / len(counts))
-
-
 def chatter(seed: int, words: int) -> str:
     """Words of very uneven frequency, of which every second one follows from the one before."""
     draws = np.random.default_rng(seed).zipf(1.4, words // 2)
@@ -91,7 +46,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_the_definition_gives_distributions():
-    textbook = Textbook(TRAINING, 3)
+    textbook = KneserNey(TRAINING, 3)
     for context in [("begin",), (b"w1", b"after1"), (b"never", b"after2"), (b"never", b"seen")]:
         assert sum(textbook.probability(context, token) for token in [*textbook.followers[()], "?"]) == pytest.approx(1)
 
@@ -99,10 +54,10 @@ def test_the_definition_gives_distributions():
 @pytest.mark.parametrize(("order", "text_bytes_per_file"), [(1, 1 << 20), (3, 10_000), (4, 1 << 20)])
 def test_scores_equal_the_definition(spark, order, text_bytes_per_file):
     docs = with_clashes(documents(spark, [(None, text) for text in TRAINING]), "file", "rows")
-    model, textbook = NgramModel.train(docs, order, text_bytes_per_file=text_bytes_per_file), Textbook(TRAINING, order)
+    model, textbook = NgramModel.train(docs, order, text_bytes_per_file=text_bytes_per_file), KneserNey(TRAINING, order)
     texts = [*TRAINING[-12:], chatter(100, 500), "never seen w1 after1 unheard"]
     rows = sorted(documents(spark, enumerate(texts)).select("doc_id", model.scores("text")).collect())
-    assert np.array([figures for _, figures in rows]) == pytest.approx(np.array(list(map(textbook.figures, texts))), 1e-9)
+    np.testing.assert_allclose([figures for _, figures in rows], list(map(textbook.figures, texts)), rtol=1e-9)
 
 
 def test_a_stored_model_scores_alike_when_shipped_and_beats_plain_counts(spark, tmp_path):

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.llm.crf import Posterior
-from parcelwise.llm.language_id import identify_languages, train_language_model
+from parcelwise.llm.language_id import identify_languages, train_language_tagger
 from tests.llm.corpora import documents, with_clashes
 
 # Three made-up languages. All of them use the word "xx".
-SYLLABLES = {"ka": ["ka", "ri", "to", "mu", "na"], "el": ["λα", "μο", "κι", "τε"], "sh": ["sch", "ü", "ung", "na", "er"]}
+SYLLABLES = {"ka": "ka ri to mu na".split(), "el": "λα μο κι τε".split(), "sh": "sch ü ung na er".split()}
 
 
 def speak(lang: str, words: int, seed: int = 0) -> str:
@@ -30,7 +30,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return train_language_model(labelled)
+    return train_language_tagger(labelled)
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
@@ -79,10 +79,10 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 
 def test_the_fit_ignores_row_order_and_repeats(labelled, model):
-    again = train_language_model(labelled.union(labelled).repartition(5).orderBy(F.desc("text")))
+    again = train_language_tagger(labelled.union(labelled).repartition(5).orderBy(F.desc("text")))
     assert np.array_equal(again.weights, model.weights)
 
 
 def test_without_labels_everything_is_undetermined(labelled):
-    found = identify_languages(labelled, train_language_model(labelled.limit(0)))
+    found = identify_languages(labelled, train_language_tagger(labelled.limit(0)))
     assert found.select("lang_pred", "score").distinct().collect() == [("und", 0)]

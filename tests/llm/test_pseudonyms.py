@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -32,7 +33,8 @@ VALUES = [
 
 
 def shape(text: str) -> str:
-    return "".join("9" if each.isdigit() else "A" if each.isupper() else "a" if each.islower() else each for each in text)
+    kinds = {"Nd": "9", "Lu": "A", "Ll": "a"}
+    return "".join(kinds.get(unicodedata.category(each), each) for each in text)
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1_000])
@@ -68,11 +70,13 @@ def test_spellings_of_one_value_stay_linked(spellings):
 def test_spellings_of_one_day_stay_linked():
     year, month, day = FORWARD.replace("2023-04-09T13:30")[0].removesuffix("T13:30").split("-")
     assert FORWARD.replace("4/9/2023 09.04.2023")[0] == f"{int(month)}/{int(day)}/{year} {day}.{month}.{year}"
-    assert re.fullmatch(rf"(\w+) {int(day)}, {year}; {int(day)} \1 {year}", FORWARD.replace("April 9, 2023; 9 April 2023")[0])
+    named, _ = FORWARD.replace("April 9, 2023; 9 April 2023")
+    assert re.fullmatch(rf"(\w+) {int(day)}, {year}; {int(day)} \1 {year}", named)
 
 
 def test_what_fails_its_check_is_left_alone():
-    text = "4111111111111112 2021-02-29 666-12-3456 1.2.3.256 1.2.3.4.5 0.4111111111111111 DE00370400440532013000 a@b 2.0."
+    text = "4111111111111112 2021-02-29 666-12-3456 1.2.3.256 1.2.3.4.5 0.4111111111111111"
+    text += " DE00370400440532013000 a@b 2.0."
     assert FORWARD.replace(text) == (text, {})
 
 
@@ -89,7 +93,8 @@ def test_rows_are_replaced_alike_and_can_be_restored(spark):
     replaced = pseudonymise(with_clashes(documents(spark, [(None, text) for text in texts]), "n_card", "row"), SECRET)
     rows = replaced.withColumn("restored", pseudonyms("text", SECRET, restore=True)["text"]).collect()
     assert [row.text for row in rows] == [text and text.replace(card, FORWARD.replace(card)[0]) for text in texts]
-    assert [(row.restored, row.n_card, row.row) for row in rows] == [(text, card in (text or ""), "clash") for text in texts]
+    wanted = [(text, card in (text or ""), "clash") for text in texts]
+    assert [(row.restored, row.n_card, row.row) for row in rows] == wanted
     assert pseudonymise(documents(spark, []), SECRET).collect() == []
 
 

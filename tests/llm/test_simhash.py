@@ -5,28 +5,13 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from parcelwise.llm.bit_slices import bit_planes, lanes_within
 from parcelwise.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups, table_masks
+from tests.llm.brute_force import leaders, simhash
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
-def simhash(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-
-
-def leaders(fingerprints: list[int], radius: int) -> list[int]:
-    values = np.array(fingerprints, np.uint64)
-    close, labels = np.bitwise_count(values[:, None] ^ values) <= radius, np.arange(len(values))
-    while ((lower := np.where(close, labels, len(values)).min(axis=1)) != labels).any():
-        labels = lower
-    return labels.tolist()
-
-
 def drifting(seed: int, count: int) -> list[int]:
     """Fingerprints that each differ from an earlier one in a few bits, so that they form chains and clusters."""
     pick = random.Random(seed)
@@ -56,21 +41,23 @@ def test_some_table_keys_on_none_of_any_four_bits(fingerprints, tables):
 def test_groups_match_brute_force_also_when_buckets_are_cut_up(spark, tile_size):
     values = drifting(2, 900) + [5] * 450
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    groups = group_fingerprints(spark.createDataFrame(list(enumerate(signed)), "member long, fingerprint long"), 4, tile_size)
+    members = spark.createDataFrame(list(enumerate(signed)), "member long, fingerprint long")
+    groups = group_fingerprints(members, 4, tile_size)
     assert [row.leader for row in sorted(groups.collect())] == leaders(values, 4)
 
 
 def test_documents_match_brute_force(spark):
     text = prose(1, 900)
     texts = [*ODD_TEXTS, "a b c", "A\tB  C", "a b c d e", text, f"{text} more", text.upper(), prose(2, 30_000)]
-    rows = sorted(near_duplicate_groups(with_clashes(documents(spark, enumerate(texts)), "fingerprint", "salt")).collect())
+    docs = with_clashes(documents(spark, enumerate(texts)), "fingerprint", "salt")
+    rows = sorted(near_duplicate_groups(docs).collect())
     assert [row.fingerprint % 2**64 for row in rows] == list(map(simhash, texts))
     assert [row.component_id for row in rows] == leaders(list(map(simhash, texts)), 4)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 900) for seed in range(3))
-    rows = [(None, one), (5, one), (4, f"{one} more"), (4, two), (4, two), (None, three), (None, three), (9, None), (8, "")]
+    rows = [(None, one), (5, one), (4, f"{one} more"), *[(4, two), (None, three)] * 2, (9, None), (8, "")]
     docs = with_clashes(documents(spark, rows), "member", "row", "leader")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +11,10 @@ from hypothesis import strategies as st
 from parcelwise.llm.suffix_array import longest_previous_factors
 from parcelwise.llm.suffix_dedup import remove_later_copies
 from parcelwise.llm.texts import Texts
+from tests.llm.brute_force import later_copies
 from tests.llm.corpora import ODD_TEXTS, documents, patchwork, prose, with_clashes
 
 
-def brute_force(rows, length):
-    seen, results = set(), {}
-    for doc_id, text in sorted(rows):
-        data = (text or "").encode()
-        gone = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                gone[start : start + length] = b"x" * length
-            seen.add(data[start : start + length])
-        kept = bytes(byte for byte, lost in zip(data, gone) if not lost)
-        results[doc_id] = (len(data), [run.span() for run in re.finditer(b"x+", gone)], kept)
-    return results
-
-
 def results_of(cut):
     return {row.doc_id: (row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in cut.collect()}
 
@@ -53,13 +39,13 @@ def test_matches_brute_force_however_the_work_is_divided(spark, length, division
     long = prose(1, 15_000)
     texts = [*patchwork(2, 120), *ODD_TEXTS, "a" * 100, "a" * 101, "b" * 101, "\x00" * 300, long, long[777:] + long]
     rows = [(50 - 3 * place, text) for place, text in enumerate(texts)]
-    assert results_of(remove_later_copies(documents(spark, rows), length, **division)) == brute_force(rows, length)
+    assert results_of(remove_later_copies(documents(spark, rows), length, **division)) == later_copies(rows, length)
 
 
 def test_a_match_needs_the_full_length_within_one_document(spark):
     text = prose(3, 60)[:200]
     rows = [(1, text[:60]), (2, text[60:120]), (3, text), (4, text[:99] + "!"), (5, "!" + text[:100] + "!")]
-    removed = {doc_id: spans for doc_id, (_, spans, _) in results_of(remove_later_copies(documents(spark, rows))).items()}
+    removed = dict(remove_later_copies(documents(spark, rows)).select("doc_id", "removed").collect())
     assert removed == {1: [], 2: [], 3: [], 4: [], 5: [(1, 101)]}
 
 

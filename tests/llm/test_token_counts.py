@@ -30,7 +30,8 @@ def test_a_batch_counts_once_even_after_a_failure_and_a_restart(spark, tmp_path)
     batch = inserted(counts(spark, (1, "web", "en", "a b")))
     with pytest.raises(PySparkException, match="lost"):
         TokenTotals(spark, str(tmp_path)).commit(batch.where(F.raise_error("lost").isNull()), "day-1")
-    assert [TokenTotals(spark, str(tmp_path)).commit(batch, name) for name in ("day-1", "1", "day-1")] == [True, True, False]
+    applied = [TokenTotals(spark, str(tmp_path)).commit(batch, name) for name in ("day-1", "1", "day-1")]
+    assert applied == [True, True, False]
     assert TokenTotals(spark, str(tmp_path)).batch_ids() == ["day-1", "1"]
     assert rows_of(TokenTotals(spark, str(tmp_path)).read()) == [("web", "en", "v1", 2, 6, 4)]
 
