@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm.bpe import Tokenizer
+from parcelwise.llm.bpe import DEFAULT_VOCABULARY, Tokenizer
 from parcelwise.llm.decontamination import find_contamination
 from parcelwise.llm.kneser_ney import NgramModel, score_documents
 from parcelwise.llm.language_id import identify_languages, train_language_tagger
@@ -21,6 +21,7 @@ from parcelwise.llm.simhash import near_duplicate_groups
 from parcelwise.llm.substring_dedup import remove_repeated_passages
 from parcelwise.llm.suffix_dedup import remove_later_copies
 from parcelwise.llm.tasks import array_function
+from parcelwise.llm.token_counts import TokenTotals, count_tokens, inserted
 from parcelwise.llm.vector_search import VectorIndex
 
 
@@ -67,6 +68,16 @@ def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def add_to_token_totals(
+    spark: SparkSession, data_dir: str, totals_dir: str, batch_id: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Add these documents to the totals kept in `totals_dir`, once per `batch_id`, and return the totals."""
+    tokenizers = {DEFAULT_VOCABULARY: Tokenizer.load(spark, folder=tokenizer_dir).count}
+    totals = TokenTotals(spark, totals_dir)
+    totals.commit(inserted(count_tokens(read_table(spark, data_dir, "documents"), tokenizers)), batch_id)
+    return totals.read()
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the largest inner products."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -74,6 +74,12 @@ def test_token_round_trips(spark, data_dir, docs):
     ]
 
 
+def test_a_delivery_is_added_to_the_totals_once(spark, data_dir, docs, tmp_path):
+    for _ in range(2):
+        totals = queries.add_to_token_totals(spark, data_dir, str(tmp_path), "first").collect()
+        assert {(row.source, row.lang): row.n_docs for row in totals} == Counter(zip(docs["source"], docs["lang"]))
+
+
 def test_held_out_languages_are_right(spark, data_dir, docs):
     rows = sorted(queries.document_languages(spark, data_dir).collect())
     assert [row.held_out for row in rows] == held_out(docs, 3)
