@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from parcelwise.llm.arrays import GOLDEN, expand, mix, offsets_of
+from parcelwise.llm.arrays import GOLDEN, bounded_slices, expand, mix, offsets_of
 
 # A character of a word, wherever words are what lies between ASCII white space.
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SPANS = "array<struct<start: long, end: long>>"
 
+_LANES_AT_ONCE = 1 << 16
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -94,9 +95,10 @@ class Texts:
         sums += sizes.astype(np.uint64) * GOLDEN
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) >> 3
-        skipped, owners = 8 * expand(1, further), np.repeat(long, further)
-        rest = lanes[starts[owners] + skipped] & _LOW_BYTES.take(sizes[owners] - skipped, mode="clip")
-        np.add.at(sums, owners, mix(rest + (skipped + seed).astype(np.uint64) * GOLDEN))
+        for part in bounded_slices(further, _LANES_AT_ONCE):
+            skipped, owners = 8 * expand(1, further[part]), np.repeat(long[part], further[part])
+            rest = lanes[starts[owners] + skipped] & _LOW_BYTES.take(sizes[owners] - skipped, mode="clip")
+            np.add.at(sums, owners, mix(rest + (skipped + seed).astype(np.uint64) * GOLDEN))
         return mix(sums)
 
 

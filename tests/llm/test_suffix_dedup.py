@@ -49,6 +49,11 @@ def test_a_match_needs_the_full_length_within_one_document(spark):
     assert removed == {1: [], 2: [], 3: [], 4: [], 5: [(1, 101)]}
 
 
+def test_millions_of_one_letter_leave_the_first(spark):
+    cut = remove_later_copies(documents(spark, [(1, "a" * 3_000_000)]))
+    assert results_of(cut) == {1: (3_000_000, [(1, 3_000_000)], b"a")}
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(4, 50)
     docs = with_clashes(documents(spark, [(None, text), (7, text), (7, text)]), "kept", "target", "hash")
