@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelwise.operators.similarity.blocks import to_numpy
+from parcelwise.operators.similarity.blocks import NO_CODE, to_numpy
 
 Layout = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -20,9 +20,10 @@ LEADING_FEATURES = 8
 
 
 def by_categories(dense: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For nearest matches: by number of gaps, first category, place of gaps, other categories, then numbers."""
+    """For nearest matches: by number of gaps, first category, what is missing, other categories, then numbers."""
     gaps = np.isnan(dense)
-    return np.hstack([_bytes(gaps.sum(axis=1), "u1"), _tags(codes[:, :1]), _bits(gaps), _tags(codes[:, 1:]), _z(dense)])
+    missing = _bits(np.hstack([gaps, codes == NO_CODE]))
+    return np.hstack([_bytes(gaps.sum(axis=1), "u1"), _tags(codes[:, :1]), missing, _tags(codes[:, 1:]), _z(dense)])
 
 
 def by_numbers(dense: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -41,7 +41,6 @@ TRANSFORMS = {
     "size_sf": log1p_abs,
 }
 
-# Places come first, as a search sorts by these columns in order and a county all but fixes the market and region.
 CATEGORIES = ("county", "market", "region__c", "city", "building_status", "property_type_1", "class", "sale_status")
 NUMBERS = ("portfolio", *PROPERTY_MEASURES)
 

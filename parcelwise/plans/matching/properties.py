@@ -23,6 +23,9 @@ from parcelwise.workspace import materialise
 
 MATCHES = 3
 
+# The categories as a search sorts by them. Nested places come first, so that a page holds few regions and markets.
+SEARCH_ORDER = ("region__c", "market", "county", "property_type_1", "class", "sale_status", "building_status", "city")
+
 
 class PropertySpace:
     """The attribute vectors of all usable properties.
@@ -43,7 +46,7 @@ class PropertySpace:
         """The vectors of the properties that occur in `listed.id_props`."""
         chosen = self._scaled.join(listed.select("id_props"), "id_props", "left_semi")
         further = undeclared_features(chosen, NUMBERS).values()
-        return stored(vector_table(chosen, "id_props", NUMBERS, CATEGORIES, further), listed.count())
+        return stored(vector_table(chosen, "id_props", NUMBERS, SEARCH_ORDER, further), listed.count())
 
     def most_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
         matches = best_matches(vectors, among, Correlation(self.indicators), count)
