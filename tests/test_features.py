@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 
+import pytest
+
 from parcelwise import cli
 from parcelwise.plans.exports import prepare_features
 from parcelwise.plans.features.accounts import account_features, apply_account_features, enrich_targets
@@ -11,6 +13,7 @@ from parcelwise.plans.features.deals import deal_features
 from parcelwise.plans.features.properties import screen_sparse_properties
 from parcelwise.plans.learning.segments import account_segments
 from parcelwise.plans.matching.properties import similar_properties_by_deals
+from parcelwise.plans.reports.inputs import imputation_report, link_integrity, transform_skewness
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.streaming.accounts import stream_account_features
@@ -79,6 +82,29 @@ def test_screened_properties_are_stored_apart(spark, tmp_path):
         assert stored.columns == SCHEMAS["properties"].names and [row.id_props for row in stored.collect()] == [key]
 
 
+def test_input_reports_by_hand(spark, tmp_path):
+    rates = [("Office", 1, 10.0), ("Office", 1, None), ("Office", 2, 40.0), ("Office", 3, None), ("Land", 1, None)]
+    properties = [
+        DESCRIBED_PROPERTY | {"property_type_1": kind, "county": f"County {county}", "occupancy_rate": rate}
+        for kind, county, rate in [*rates, ("Other", 1, 70.0)]
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[{"id_accs": key, "activity_count": count} for key, count in enumerate([0, 0, 27, None])],
+        properties=[row | {"id_props": key} for key, row in enumerate(properties)],
+        targets=[{"id_accs": key} for key in (0, 0, None, 9, 9, 9, 8)],
+    )
+    assert rows_of(link_integrity(spark, data_dir))[-1] == ("targets.id_accs", 7, 1, 4, 2, 3, 3)
+    assert rows_of(imputation_report(spark, data_dir).where("measure = 'occupancy_rate'").drop("measure")) == [
+        ("Land", 0, 0, 0, 1, 0, None, 70),
+        ("Office", 2, 1, 1, 0, 0, 25, 20),
+        ("Other", 1, 0, 0, 0, 0, 70, 70),
+    ]
+    after, before = rows_of(transform_skewness(spark, data_dir).where("feature = 'activity_count'"))
+    assert before[2:] == pytest.approx((3, 9, 162**0.5, 0.5**0.5))
+    assert after[2:] == pytest.approx((3, 1, 2**0.5, 0.5**0.5))
+
+
 def test_exports_with_text_ids_undeclared_columns_and_a_path_each(spark, tmp_path):
     exports = {
         "accounts": [

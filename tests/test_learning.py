@@ -10,10 +10,21 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from parcelwise.definitions import definition
-from parcelwise.plans.learning.candidates import best_lists, choose_list_length_per_account, learned_candidate_ranking
+from parcelwise.operators.joins import flag_members
+from parcelwise.plans.learning.candidates import (
+    best_lists,
+    candidate_probabilities,
+    choose_list_length_per_account,
+    learned_candidate_ranking,
+)
 from parcelwise.plans.learning.factors import TRAINING_ENDS, factor_recommendations
 from parcelwise.plans.learning.sale_amount import learned_sale_amount
 from parcelwise.plans.learning.segments import account_segments
+from parcelwise.plans.recommend.book import Book
+from parcelwise.plans.recommend.recommender import Recommender
+from parcelwise.plans.recommend.settings import Settings
+from parcelwise.sources.outputs import Outputs
+from parcelwise.sources.tables import Tables
 from tests.awkward_tables import awkward_tables
 from tests.support import database, expected, rows_of, write_tables
 
@@ -23,6 +34,10 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+def area_under_curve(probabilities: pd.Series, held: pd.Series) -> float:
+    return (probabilities.rank()[held].mean() - (held.sum() + 1) / 2) / (~held).sum()
+
+
 def test_segments_are_tighter_than_investor_types(spark, data_dir, tmp_path):
     features = expected(data_dir, "account_features").to_pandas().pivot(index="id_accs", columns="feature")["value"]
     features = features.fillna(features.mean())
@@ -119,13 +134,20 @@ def test_learned_probabilities_separate_held_candidates_and_are_calibrated(spark
     found = learned_candidate_ranking(spark, data_dir).toPandas()
     found = found.merge(expected(data_dir, "withheld_holdings").to_pandas(), how="left")
     held = found.hit.notna()
-    area_under_curve = (found.probability.rank()[held].mean() - (held.sum() + 1) / 2) / (~held).sum()
     in_order = found.sort_values(["probability", "id_props"], ascending=[False, True])
-    assert area_under_curve >= 0.8
+    assert area_under_curve(found.probability, held) >= 0.8
     assert found.probability.mean() == pytest.approx(held.mean(), rel=0.25)
     assert (in_order.groupby("id_accs").cumcount() + 1 == in_order["rank"]).all()
 
 
+def test_probabilities_also_separate_for_accounts_that_guided_no_choice_of_signals(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    others = tables.read("campaign_targets").join(tables.read("targets"), "id_accs", "left_anti")
+    run = Recommender(Book(tables), others, Settings(veto="none"))
+    found = flag_members(candidate_probabilities(run, Outputs(spark)), run.withheld, "held").toPandas()
+    assert found.held.sum() >= 200 and area_under_curve(found.probability, found.held) >= 0.75
+
+
 def test_the_targets_holdings_influence_no_probability(spark, tmp_path):
     tables = awkward_tables(seed=6)
     targets = {row["id_accs"] for row in tables["targets"]}
