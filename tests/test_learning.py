@@ -70,11 +70,11 @@ def test_sale_amounts_beat_the_mean_of_the_type(spark, data_dir, tmp_path):
 
 
 def test_sale_amounts_ignore_test_amounts_and_columns_derived_from_the_price(spark, tmp_path):
-    rows = awkward_tables(seed=2)["properties"]
+    rows = [row | {"building_tax_expenses": row["id_props"] + 0.5} for row in awkward_tables(seed=2)["properties"]]
     altered = [dict(row) for row in rows]
     for row in altered:
         for name in ["price_per_unit", "building_tax_expenses", *["sale_amount__c"] * (row["id_props"] % 5 == 0)]:
-            row[name] = row[name] and row[name] * 9
+            row[name] = row[name] and row[name] * (2 + row["id_props"] % 9)
     one, other = (
         learned_sale_amount(spark, write_tables(tmp_path / name, properties=table)).orderBy("id_props").toPandas()
         for name, table in (("original", rows), ("altered", altered))
