@@ -36,6 +36,13 @@ class Shard(NamedTuple):
     doc_ids: pa.ChunkedArray
     texts: Texts
 
+    def ids_at(self, positions: np.ndarray) -> pa.ChunkedArray:
+        """The id of the document that holds each byte position."""
+        return self.doc_ids.take(np.searchsorted(self.texts.offsets, positions, side="right") - 1)
+
+
+Visitor = Callable[[Shard, pa.Table], pa.Table]
+
 
 class ShardedCorpus:
     """The `doc_id` and `text` of `docs` in `count` shards of about `shard_bytes`.
@@ -59,7 +66,7 @@ class ShardedCorpus:
         """Partition rows by `target` as the shards are. Passes that share the result share its shuffle."""
         return rows.repartition(self._tasks, "target")
 
-    def visit(self, notes: DataFrame | None, compute: Callable[[Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def visit(self, notes: DataFrame | None, compute: Visitor, schema: str) -> DataFrame:
         """Compute rows from each shard and the `notes`, if any, whose `target` it is."""
         shards = self._rows.groupBy("target")
         if notes is None:
@@ -67,6 +74,16 @@ class ShardedCorpus:
         noted = shards.cogroup(self.deal(notes).groupBy("target"))
         return noted.applyInArrow(lambda rows, own: compute(_shard_of(rows), own), schema)
 
+    def consult(self, notes: DataFrame | None, ask: Visitor, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Each shard packs questions for `count` groups. A group sees their `sender`s, and packs notes back to them."""
+
+        def send(shard: Shard, own: pa.Table) -> pa.Table:
+            packed = ask(shard, own)
+            return packed.append_column("sender", pa.array(np.full(len(packed), shard.number)))
+
+        sent = self.visit(notes, send, f"{PACKED}, sender long")
+        return self.deal(sent).groupBy("target").applyInArrow(answer, PACKED)
+
     def repeats(
         self, notes: DataFrame | None, keys_of: Callable[[Shard, pa.Table], tuple[np.ndarray, np.ndarray]]
     ) -> DataFrame:
@@ -77,16 +94,14 @@ class ShardedCorpus:
         """
         groups = self.count
 
-        def send(shard: Shard, own: pa.Table) -> pa.Table:
+        def ask(shard: Shard, own: pa.Table) -> pa.Table:
             keys, routes = keys_of(shard, own)
             order = np.argsort(keys)
             runs = run_offsets(keys[order])
             distinct = order[runs[:-1]]
-            packed = pack(range_of(routes[distinct], groups), _tallies(keys[distinct], np.diff(runs)))
-            return packed.append_column("sender", pa.array(np.full(len(packed), shard.number)))
+            return pack(range_of(routes[distinct], groups), _tallies(keys[distinct], np.diff(runs)))
 
-        sent = self.visit(notes, send, f"{PACKED}, sender long")
-        return self.deal(sent).groupBy("target").applyInArrow(_answer, PACKED)
+        return self.consult(notes, ask, _answer)
 
 
 def occurrences(repeats: pa.Table, keys: np.ndarray) -> np.ndarray:

@@ -5,11 +5,11 @@ sorted apart. A window is the `length` bytes from some position, and its anchor
 a third of that length (a minimizer: Roberts et al., 2004). Equal windows have equal anchors, and so:
 
 1. Windows whose anchor occurs once in the corpus have no match and are left where they are.
-2. Each run of the other windows is sent, as one piece of text, to the block that its anchor picks. Pieces of a
-   very common anchor are first made distinct. If they would still crowd their block, they are cut into single
-   windows, which are spread over all blocks.
-3. A block sorts the suffixes of its distinct pieces. Those whose longest previous factor is shorter than `length`
-   are first occurrences, and only these are reported back.
+2. Each run of the other windows is one piece of text. Of equal pieces, found by fingerprint, only the earliest
+   travels to the block that its anchor picks. If the pieces of a very common anchor would crowd their block, they
+   are cut into single windows, which are spread over all blocks.
+3. A block sorts the suffixes of its pieces. Those whose longest previous factor is shorter than `length` are first
+   occurrences, and only these are reported back.
 4. Every window of step 2 that was not reported is a later copy, and is cut out.
 """
 
@@ -43,6 +43,8 @@ COMMON_ANCHOR = 1_000
 
 # Consecutive windows of a shard that have one anchor.
 _RUN = np.dtype([("start", "<i4"), ("windows", "<i2"), ("block", "<i4"), ("common", "?")])
+# A run's claim to be the earliest with its piece of text. `last` stands for a null id.
+_CLAIM = np.dtype([("fingerprint", "<u8"), ("last", "?"), ("doc_id", "<i8"), ("run", _RUN)])
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64(0xFFFF)
 
@@ -59,7 +61,7 @@ def remove_later_copies(
     A null text is empty, and a text of any length is taken whole. A null id comes last. Rows that share an id are
     separate documents in an order fixed by their texts, so of two equal rows one is the later copy. No rows give no
     rows, and columns other than `doc_id` and `text` are ignored. `shard_bytes` and `common_anchor` change only how
-    the work is divided.
+    the work is divided. A piece is mistaken for another with a chance of about 1e-14, at any corpus size.
     """
     if not 8 <= length <= 1_000:
         raise ValueError("length must be from 8 to 1,000 bytes")
@@ -68,10 +70,11 @@ def remove_later_copies(
     anchors = corpus.repeats(None, partial(_anchor_keys, length))
     choose = partial(_repeated_runs, length, blocks, min(common_anchor, MAX_COUNT))
     runs = corpus.deal(corpus.visit(anchors, choose, PACKED))
+    earliest = corpus.deal(corpus.consult(runs, partial(_claims, length, corpus.count), _earliest_claims))
 
     schema = "target long, piece binary, doc_id long, shard long, start long"
-    rare, common = (corpus.visit(runs, partial(_pieces, length, kind), schema) for kind in (False, True))
-    pieces = corpus.deal(rare.unionByName(_thinned(common, length, blocks, common_anchor)))
+    rare, common = (corpus.visit(earliest, partial(_pieces, length, kind), schema) for kind in (False, True))
+    pieces = corpus.deal(rare.unionByName(_spread(common, length, blocks, common_anchor)))
     firsts = pieces.groupBy("target").applyInArrow(lambda block: _first_occurrences(length, block), PACKED)
 
     notes = runs.withColumn("sign", F.lit(1)).unionByName(firsts.withColumn("sign", F.lit(-1)))
@@ -89,6 +92,7 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
         for skipped in range(8, anchor_size, 8):
             hashes *= GOLDEN
             hashes += mixed[skipped : skipped + len(hashes)]
+        # With the position in its low bits, a sliding minimum, taken by doubling, also tells where the anchor lies.
         least = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
         while step := min(len(hashes) - len(least) + 1, len(least) - windows):
             least = np.minimum(least[:-step], least[step:])
@@ -96,6 +100,7 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, n
         places = (least[runs[:-1]] & _POSITION_BITS).astype(np.int64)
         found.append((first + runs[:-1], first + runs[1:], first + places, hashes[places]))
     starts, ends, places, anchors = map(np.concatenate, zip(*found))
+    # The texts were scanned as one, so each run is cut down to the windows inside its anchor's text.
     owners = np.searchsorted(texts.offsets, places, side="right") - 1
     starts = np.maximum(starts, texts.offsets[owners])
     windows = np.minimum(ends, texts.offsets[owners + 1] - length + 1) - starts
@@ -114,43 +119,56 @@ def _repeated_runs(length: int, blocks: int, common_anchor: int, shard: Shard, r
     return pack(np.full(len(runs), shard.number), runs)
 
 
-def _pieces(length: int, common: bool, shard: Shard, notes: pa.Table) -> pa.Table:
+def _claims(length: int, groups: int, shard: Shard, notes: pa.Table) -> pa.Table:
     runs, _ = unpack(notes, _RUN)
-    runs = runs[runs["common"] == common]
-    starts = runs["start"].astype(np.int64)
-    pieces = {
-        "target": runs["block"].astype(np.int64),
-        "piece": shard.texts.excerpts(starts, runs["windows"] + length - 1).to_arrow(),
-        "doc_id": shard.doc_ids.take(np.searchsorted(shard.texts.offsets, starts, side="right") - 1),
-        "shard": np.full(len(runs), shard.number),
-        "start": starts,
-    }
-    return _first_of_each(pa.table(pieces))
+    fingerprints, first = np.unique(shard.texts.range_hashes(*_extents(runs, length)), return_index=True)
+    runs = runs[first]
+    ids, routes = shard.ids_at(runs["start"]), shard.texts.range_hashes(*_extents(runs, length), seed=1)
+    return pack(range_of(routes, groups), records_of(_CLAIM, fingerprints, ids.is_null(), ids.fill_null(0), runs))
+
 
+def _earliest_claims(sent: pa.Table) -> pa.Table:
+    claims, sizes = unpack(sent, _CLAIM)
+    senders = np.repeat(sent["sender"].to_numpy(), sizes)
+    order = np.lexsort((senders, claims["doc_id"], claims["last"], claims["fingerprint"]))
+    won = order[run_offsets(claims["fingerprint"][order])[:-1]]
+    return pack(senders[won], claims["run"][won])
 
-def _first_of_each(pieces: pa.Table) -> pa.Table:
-    _, first = np.unique(pieces["piece"].combine_chunks().dictionary_encode().indices.to_numpy(), return_index=True)
-    return pieces.take(np.sort(first))
 
+def _extents(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run's piece."""
+    return runs["start"].astype(np.int64), runs["windows"].astype(np.int64) + length - 1
 
-def _thinned(pieces: DataFrame, length: int, blocks: int, crowd: int) -> DataFrame:
-    """The distinct pieces at their earliest places. More than `crowd` for one block become windows for any block."""
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        place = F.min(F.struct(F.isnull("doc_id"), "doc_id", "shard", "start")).alias("place")
-        distinct = rows.groupBy("target", "piece").agg(place)
-        return distinct.select("target", "piece", "place.doc_id", "place.shard", "place.start")
+def _pieces(length: int, common: bool, shard: Shard, notes: pa.Table) -> pa.Table:
+    runs, _ = unpack(notes, _RUN)
+    runs = runs[runs["common"] == common]
+    starts, sizes = _extents(runs, length)
+    return pa.table(
+        {
+            "target": runs["block"].astype(np.int64),
+            "piece": shard.texts.excerpts(starts, sizes).to_arrow(),
+            "doc_id": shard.ids_at(starts),
+            "shard": np.full(len(runs), shard.number),
+            "start": starts,
+        }
+    )
+
 
-    counted = with_group_totals(earliest(pieces), ["target"], "piece", (F.count("*") > crowd).alias("crowded"))
+def _spread(pieces: DataFrame, length: int, blocks: int, crowd: int) -> DataFrame:
+    """Where more than `crowd` pieces go to one block, their distinct windows instead, each to the block of its hash."""
+    counted = with_group_totals(pieces, ["target"], "piece", (F.count("*") > crowd).alias("crowded"))
     size = F.when(F.col("crowded"), length).otherwise(F.length("piece"))
     cuts = counted.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("piece") - size)))
     cuts = cuts.withColumns({"piece": F.substring("piece", cuts.skipped + 1, size), "start": cuts.start + cuts.skipped})
     target = F.when(F.col("crowded"), F.pmod(F.xxhash64("piece"), F.lit(blocks))).otherwise(F.col("target"))
-    return earliest(cuts.withColumn("target", target))
+    earliest = F.min(F.struct(F.isnull("doc_id"), "doc_id", "shard", "start")).alias("place")
+    distinct = cuts.groupBy(target.alias("target"), "piece").agg(earliest)
+    return distinct.select("target", "piece", "place.doc_id", "place.shard", "place.start")
 
 
 def _first_occurrences(length: int, block: pa.Table) -> pa.Table:
-    block = _first_of_each(block.sort_by([(name, "ascending") for name in ("doc_id", "shard", "start")]))
+    block = block.sort_by([(name, "ascending") for name in ("doc_id", "shard", "start")])
     pieces = Texts.of(block["piece"])
     starts = expand(pieces.offsets[:-1], pieces.sizes - length + 1)
     starts = starts[longest_previous_factors(pieces, starts, length) < length]
@@ -161,6 +179,7 @@ def _first_occurrences(length: int, block: pa.Table) -> pa.Table:
 
 
 def _cut(length: int, shard: Shard, notes: pa.Table) -> pa.Table:
+    """Remove the windows that are in a repeated run, of sign 1, but in no run of first occurrences, of sign -1."""
     runs, sizes = unpack(notes, _RUN)
     signs = np.repeat(notes["sign"].to_numpy(), sizes)
     edges, places = np.unique(np.append(runs["start"], runs["start"] + runs["windows"]), return_inverse=True)
