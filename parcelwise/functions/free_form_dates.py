@@ -37,7 +37,7 @@ CENTURY_PIVOT = 69
 # The zeros of the Arabic-Indic, Persian, Devanagari and full-width digits.
 _ZEROS = "٠۰०０"
 # Accents, Arabic vowel and hamza marks and the Devanagari nukta, which people often leave out.
-_OPTIONAL_MARKS = r"[̀-ًͯ-़ٟ]"
+_OPTIONAL_MARKS = r"[\x{300}-\x{36F}\x{64B}-\x{65F}\x{93C}]"
 _WORD = r"[\p{L}\p{M}]+"
 _TIME_OF_DAY = (
     r"((?<=\d)t)?(?<!\d)\d{1,2}:\d\d(:\d\d([.,]\d+)?)?\s*([ap]\.?m\b\.?)?\s*(z\b|utc|gmt)?\s*([+-]\d\d(:?\d\d)?)?"
@@ -153,7 +153,8 @@ def _words(text: Column) -> Column:
 
 
 def _among(word: Column, known: Iterable[str]) -> Column:
-    return F.array_contains(_words(normalised(F.lit(" ".join(known)))), word)
+    spellings = {unicodedata.normalize(form, each) for each in known for form in ("NFC", "NFD")}
+    return F.array_contains(_words(normalised(F.lit(" ".join(sorted(spellings))))), word)
 
 
 def _last_known(words: Column, numbers: Mapping[str, int]) -> Column:

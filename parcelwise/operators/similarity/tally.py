@@ -2,11 +2,14 @@
 
 Correlation is linear in a standardised vector. So where the vectors of a zone share their gaps and categories,
 their correlations with a query sum to a multiple of the query's correlation with their weighted centre. If the
-zone's bounds also put all of them on one side of the threshold, the zone is tallied without being opened.
+zone's bounds also put all of them on one side of the threshold, the zone is tallied without being opened. That
+needs a query with every feature that the zone has, so many queries with the same gaps get a copy of the table with
+those features blanked.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,19 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.operators.joins import skewed_join
+from parcelwise.operators.joins import broadcast_if_small, each_with_all, skewed_join
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.layouts import by_categories
 from parcelwise.operators.similarity.metrics import Contrast, Correlation, Profile, Zones
 from parcelwise.operators.similarity.pages import Page, tiles
-from parcelwise.operators.similarity.routing import Sizes, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import collect_block, delegates_of, distinct_vectors
+from parcelwise.operators.similarity.routing import Sizes, route
+from parcelwise.operators.similarity.vectors import delegates_of, distinct_vectors
+from parcelwise.workspace import materialise
 
 TOTALS = ("defined", "below", "total")
 
+# Smaller zones than a search uses, since fewer of those straddle the threshold.
+FINE_ZONES = Sizes(zone_rows=32)
+
+# From so many queries with the same gaps, copying the table is cheaper than opening all of it for each.
+QUERIES_PER_COPY = 256
+
 
 def tally_correlations(
-    queries: DataFrame, candidates: DataFrame, indicators: int, threshold: float, sizes: Sizes = Sizes()
+    queries: DataFrame, candidates: DataFrame, indicators: int, threshold: float, sizes: Sizes = FINE_ZONES
 ) -> DataFrame:
     """Per query `id`: its `defined` correlations, those strictly `below` the threshold, and their `total`.
 
@@ -34,14 +44,24 @@ def tally_correlations(
     """
     errand = _Tally(_SummedCorrelation(indicators), threshold)
     sums = [F.sum(name).alias(name) for name in TOTALS]
-    if (query_rows := queries.count()) <= sizes.broadcast_rows:
-        return broadcast_queries(errand, collect_block(queries), candidates, sizes).groupBy("id").agg(*sums)
-    distinct = distinct_vectors(queries)
-    found = route(errand, distinct, distinct_vectors(candidates), query_rows + candidates.count(), by_categories, sizes)
+    asking, answering = map(materialise, _by_common_gaps(distinct_vectors(queries), distinct_vectors(candidates)))
+    found = route(errand, asking, answering, asking.count() + answering.count(), by_categories, sizes)
     totals = found.groupBy(F.col("id").alias("delegate")).agg(*sums)
     return skewed_join(delegates_of(queries), totals, "delegate").select("id", *TOTALS)
 
 
+def _by_common_gaps(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move the queries of each common pattern of gaps to a scope of its own, with all candidates blanked to match."""
+    patterned = queries.withColumn("gaps", F.transform("dense", lambda value: F.isnan(value)))
+    counted = patterned.where(F.array_contains("gaps", True)).groupBy("gaps").count()
+    common = broadcast_if_small(counted.where(F.col("count") >= QUERIES_PER_COPY))
+    scope = F.when(F.col("count").isNull(), F.col("scope")).otherwise(F.shiftright(F.xxhash64("scope", "gaps"), 2))
+    blanked = F.zip_with("dense", "gaps", lambda value, gap: F.when(gap, math.nan).otherwise(value))
+    copies = each_with_all(candidates, common).withColumns({"scope": scope, "dense": blanked})
+    moved = patterned.join(common, "gaps", "left").withColumn("scope", scope)
+    return moved.select(*queries.columns), candidates.unionByName(copies.select(*candidates.columns))
+
+
 @dataclass(frozen=True)
 class _SummedCorrelation(Correlation):
     def _sums(self, block: Block, profile: Profile) -> Profile:
@@ -49,7 +69,7 @@ class _SummedCorrelation(Correlation):
         return {"varying": block.copies * (weight > 0), "weight": weight, "dense": block.dense * weight[:, None]}
 
     def zone_totals(self, queries: Block, zones: Zones) -> np.ndarray:
-        """The summed correlations of each query without gaps with each uniform zone; NaN if they are undefined."""
+        """The summed correlations of each query with each uniform zone that has its gaps; NaN if undefined."""
         with np.errstate(all="ignore"):
             dense = zones.sums["dense"] / zones.sums["weight"][:, None]
             centres = Block(np.arange(len(dense)), zones.low["scope"], dense, zones.low["codes"], zones.sums["varying"])
@@ -89,7 +109,8 @@ class _Tally:
         lowest = -Contrast(self.metric.indicators).ceiling(queries, zones)
         totals = self.metric.zone_totals(queries, zones)
         differences = np.column_stack([zones.low[name] != zones.high[name] for name in ("scope", "missing", "codes")])
-        summable = np.outer(~np.isnan(queries.dense).any(axis=1), ~differences.any(axis=1)) & ~np.isnan(totals)
+        lacks_more = np.isnan(queries.dense).astype(float) @ ~zones.low["missing"].T > 0
+        summable = ~lacks_more & ~differences.any(axis=1) & ~np.isnan(totals)
         all_below = summable & (highest < self.threshold)
         whole = all_below | (summable & (lowest >= self.threshold))
         members = zones.sums["varying"]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unicodedata import normalize
 
 from parcelwise.plans.features.opportunities import parse_free_form_dates
 from tests.support import expected, write_tables
@@ -24,6 +25,7 @@ SAME_DAY = [
     "9 أبريل 2023",
     "9 अप्रैल 2023",
     "2023년 4월 9일",
+    normalize("NFD", "2023년 4월 9일"),
     "Sunday,\u00a0 APRIL 9, 2023 at 1:51 AM",
     "9 de abr. de 2023",
     "9 NİSAN 2023",

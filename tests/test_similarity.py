@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from parcelwise.operators.similarity import layouts
+from parcelwise.operators.similarity import layouts, tally
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.goals import BestMatches
 from parcelwise.operators.similarity.grouping import clash_free_groups
@@ -168,7 +168,8 @@ def test_a_score_equal_to_the_bound_is_no_match(spark, threshold, matched):
 
 
 @pytest.mark.parametrize("path", PATHS)
-def test_tally(vectors, path):
+def test_tally(vectors, path, monkeypatch):
+    monkeypatch.setattr(tally, "QUERIES_PER_COPY", 6)
     found = tally_correlations(vectors, vectors, INDICATORS, 0.53, PATHS[path]).toPandas().set_index("id").sort_index()
     defined = CORRELATIONS.dropna(how="all").sort_index()
     assert found["defined"].to_dict() == defined.count(axis=1).to_dict()
