@@ -20,7 +20,6 @@ from parcelwise.llm.arrays import GOLDEN, expand, find, offsets_of, run_offsets
 from parcelwise.llm.crf import Posterior
 from parcelwise.llm.tasks import CHUNK_BYTES, map_texts, share, with_fields
 from parcelwise.llm.texts import Spans, Texts, struct_of
-from parcelwise.operators.ranking import top_per_group
 from parcelwise.workspace import materialise
 
 UNDETERMINED = "und"
@@ -45,15 +44,15 @@ _RESULT = "lang_pred string, score double, n_words long, segments array<struct<s
 def train_language_tagger(docs: DataFrame, texts_per_language: int = 500, passages_each: int = 4) -> LanguageTagger:
     """Learn the languages in `lang` from `text`. Rows with a null `lang` or without a letter teach nothing.
 
-    The fit uses a bounded sample: `texts_per_language` distinct texts, and `passages_each` passages of up to 200
+    The fit uses a bounded sample: up to `texts_per_language` distinct texts, and `passages_each` passages of up to 200
     characters from anywhere in each. Both are picked by hashes of the text, so ids, row order and repeated rows have
     no effect. With nothing to learn from, the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    distinct = labelled.select("lang", "hash").distinct()
-    chosen = materialise(top_per_group(distinct, ["lang"], ["hash"], texts_per_language))
-    if chosen.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
+    slots = labelled.groupBy("lang", F.pmod("hash", F.lit(texts_per_language)).alias("slot"))
+    chosen = materialise(slots.agg(F.min("hash").alias("hash")))
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it is hardly a language label")
     passages = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
     passages = F.filter(passages, lambda passage: passage.rlike(r"\p{L}"))
