@@ -32,6 +32,7 @@ SHINGLE_SEED = 42
 USUAL_BUCKET = 512
 TILE_SIZE = 2_048
 SALTS = 1_024
+LAST_ID = 2**63 - 1
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -53,11 +54,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
     A null id comes last, and a tie is decided by a hash of the text. Of repeated rows one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("hash")).alias("member")
-    groups = group_fingerprints(docs.select(identity, fingerprint("text", shingle).alias("fingerprint")), radius)
-    leaders = groups.where(F.col("member") == F.col("leader")).select("member")
-    rows = top_per_group(docs.select(identity, F.struct("*").alias("row")), ["member"], ["member"], 1)
-    return rows.join(leaders, "member", "left_semi").select("row.*")
+    keys = {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "hash": F.xxhash64("text")}
+    identity = [key.alias(name) for name, key in keys.items()]
+    members = docs.select(F.struct(*identity).alias("member"), fingerprint("text", shingle).alias("fingerprint"))
+    leaders = group_fingerprints(members, radius).where(F.col("member") == F.col("leader")).select("member.*")
+    rows = top_per_group(docs.select(*identity, F.struct("*").alias("row")), list(keys), list(keys), 1)
+    return rows.join(leaders, list(keys), "left_semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle: int = 4) -> Column:

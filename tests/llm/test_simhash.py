@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -65,5 +66,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(wanted, key=str)
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
