@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from parcelwise.llm.arrays import offsets_of
 from parcelwise.llm.perfect_hash import PerfectHash
 from parcelwise.llm.tasks import array_function, map_texts, share
-from parcelwise.llm.texts import Texts
+from parcelwise.llm.texts import Texts, struct_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k"
 # The pattern that splits text into pre-tokens for that vocabulary.
@@ -73,6 +73,16 @@ class Tokenizer:
 
         return array_function(decode_batch, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives and the bytes `decoded` from them, from a single Python worker."""
+        vocabulary = self._vocabulary
+
+        def there_and_back(chunk: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(chunk)
+            return struct_of(ids=ids, decoded=vocabulary.value.decode(ids))
+
+        return map_texts(text, there_and_back, "ids array<int>, decoded binary")
+
 
 class Vocabulary:
     """What a Python worker needs to encode and decode. It remembers a bounded number of merged pre-tokens."""

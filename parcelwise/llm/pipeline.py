@@ -71,7 +71,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and whether decoding `round_trips`, replacing any columns of those names."""
-    tokenizer = Tokenizer.load(spark)
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    round_trips = tokenizer.decode("token_ids") == F.coalesce(utf8("text"), F.lit(b""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    trip = F.col("token_ids")
+    return docs.withColumn("token_ids", Tokenizer.load(spark).round_trip("text")).withColumns(
+        {
+            "token_ids": trip["ids"],
+            "n_tokens": F.size(trip["ids"]).cast("long"),
+            "round_trips": trip["decoded"] == F.coalesce(utf8("text"), F.lit(b"")),
+        }
+    )
