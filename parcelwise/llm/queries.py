@@ -21,6 +21,7 @@ from parcelwise.llm.simhash import near_duplicate_groups
 from parcelwise.llm.substring_dedup import remove_repeated_passages
 from parcelwise.llm.suffix_dedup import remove_later_copies
 from parcelwise.llm.tasks import array_function
+from parcelwise.llm.texts import struct_of
 from parcelwise.llm.token_counts import TokenTotals, count_tokens, inserted
 from parcelwise.llm.vector_search import VectorIndex
 
@@ -58,14 +59,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into token ids, and those ids decoded again."""
-    tokenizer = Tokenizer.load(spark, folder=tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        array_function(_digest_ids, "string")("ids").alias("ids_sha256"),
-        _digest(tokenizer.decode("ids")).alias("decoded_sha256"),
-    )
+    trip = Tokenizer.load(spark, folder=tokenizer_dir).round_trip("text")
+    digests = array_function(_digest_trips, "n_tokens long, ids_sha256 string, decoded_sha256 string")(trip)
+    return read_table(spark, data_dir, "documents").select("doc_id", digests.alias("trip")).select("doc_id", "trip.*")
 
 
 def add_to_token_totals(
@@ -122,9 +118,13 @@ def _held_out(one_in: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1).alias("held_out")
 
 
-def _digest_ids(ids: pa.ListArray) -> Iterator[pa.Array]:
-    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-    yield pa.array([sha256(values[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
+def _digest_trips(trips: pa.StructArray) -> Iterator[pa.Array]:
+    ids, decoded = trips.flatten()
+    yield struct_of(
+        n_tokens=ids.value_lengths().cast(pa.int64()),
+        ids_sha256=pa.array([sha256(own.astype("<u4")).hexdigest() for own in ids.to_numpy(False)]),
+        decoded_sha256=pa.array([sha256(own).hexdigest() for own in decoded.to_pylist()]),
+    )
 
 
 def _digest(value: Column | str) -> Column:
