@@ -46,7 +46,7 @@ def train_language_tagger(docs: DataFrame, texts_per_language: int = 500, passag
 
     The fit uses a bounded sample: up to `texts_per_language` distinct texts, and `passages_each` passages of up to 200
     characters from anywhere in each. Both are picked by hashes of the text, so ids, row order and repeated rows have
-    no effect. With nothing to learn from, the model knows no language.
+    no effect. With nothing to learn from, the model knows no language; more than `MAX_LANGUAGES` are refused.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

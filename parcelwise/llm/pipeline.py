@@ -22,7 +22,8 @@ from parcelwise.sources.outputs import Outputs
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-LEAST_LANGUAGE_SHARE = 0.5
+# Below a half, so that a text written evenly in two languages stays.
+LEAST_LANGUAGE_SHARE = 0.4
 
 
 def run_stages(
@@ -40,7 +41,7 @@ def run_stages(
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no language has half of the words.
+    """Drop the documents without a letter, and those in which no language has two fifths of the words.
 
     The languages are learned from the documents' own labels. If none has a label, only the first rule applies.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.crf import Posterior
 from parcelwise.llm.language_id import identify_languages, train_language_tagger
+from parcelwise.llm.pipeline import keep_identified_languages
 from tests.llm.corpora import documents, with_clashes
 
 # Three made-up languages. All of them use the word "xx".
@@ -78,6 +79,13 @@ def test_odd_rows_and_clashing_columns(spark, model):
         assert {(row.lang, row.row) for row in rows} == {("clash", "clash")}
 
 
+def test_the_pipeline_keeps_a_text_in_two_languages_but_not_a_jumble(spark, labelled):
+    two, three = (" ".join(speak(lang, 40) for lang in list(SYLLABLES)[:count]) for count in (2, 3))
+    docs = labelled.union(spark.createDataFrame([(two, None), (three, None)], labelled.schema))
+    dropped = docs.exceptAll(keep_identified_languages(spark, docs, ""))
+    assert {row.text for row in dropped.collect()} == {None, "12 + 3", three}
+
+
 def test_the_fit_ignores_row_order_and_repeats(labelled, model):
     again = train_language_tagger(labelled.union(labelled).repartition(5).orderBy(F.desc("text")))
     assert np.array_equal(again.weights, model.weights)
