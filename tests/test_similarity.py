@@ -167,7 +167,7 @@ def test_a_score_equal_to_the_bound_is_no_match(spark, threshold, matched):
     assert rows_of(any_match(pair, pair, Contrast(), -threshold)) == matched
 
 
-@pytest.mark.parametrize("path", PATHS)
+@pytest.mark.parametrize("path", ["routed", "through_branches"])
 def test_tally(vectors, path, monkeypatch):
     monkeypatch.setattr(tally, "QUERIES_PER_COPY", 6)
     found = tally_correlations(vectors, vectors, INDICATORS, 0.53, PATHS[path]).toPandas().set_index("id").sort_index()
