@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.workspace import materialise
+from parcelwise.workspace import LoopTable, materialise
 
 MAX_EDGES_IN_TASK = 2_000_000
 
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
     Edges may repeat and have no direction. A node that is only its own `other` is a component of one.
     """
-    merges = []
-    edges = materialise(edges.select("node", "other").distinct())
+    merges, remaining = [], LoopTable()
+    edges = remaining.store(edges.select("node", "other").distinct())
     while not merges or edges.count() > max_edges_in_task:
         merges.append(materialise(_leaders(edges, seed=len(merges))))
-        edges = materialise(_between_leaders(edges, merges[-1]))
+        edges = remaining.store(_between_leaders(edges, merges[-1]))
     labels = edges.coalesce(1).mapInArrow(_join_up, "node long, component long")
     for leaders in reversed(merges):
         labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import top_per_group
-from parcelwise.workspace import materialise
+from parcelwise.workspace import LoopTable, materialise
 
 WINDOW_EDGES = 1_000_000
 
@@ -55,6 +55,8 @@ class Rule:
 def pass_down(offers: DataFrame, edges: DataFrame, rule: Rule, window_edges: int = WINDOW_EDGES) -> DataFrame:
     """Settle `offers` (`node`, `item` and the rule's values) along `edges` (`heir`, `source` < `heir`)."""
     settled, before = [], math.inf
+    # The next pass's offers are still to be computed from this pass's edges when the next edges are stored.
+    open_offers, open_edges = LoopTable(), LoopTable(versions=2)
     while (remaining := edges.count()) > window_edges:
         if remaining == before:
             raise NotSettledError(f"Inheritance cannot settle: {remaining} edges wait on each other")
@@ -63,13 +65,19 @@ def pass_down(offers: DataFrame, edges: DataFrame, rule: Rule, window_edges: int
         cut = edges.agg(F.percentile_approx("heir", share, math.ceil(5 / share))).first()[0]
         later = edges.where(F.col("heir") >= cut)
         waiting = later.select(F.col("heir").alias("node"), F.lit(True).alias("waiting")).distinct()
-        rows = _through_window(offers, edges.where(F.col("heir") < cut), rule)
+        rows = _through_window(open_offers.store(_merged(offers, rule)), edges.where(F.col("heir") < cut), rule)
         rows = materialise(skewed_join(rows, waiting, "node", "left"))
         done = rows.where(F.col("waiting").isNull()).drop("waiting")
         settled.append(done)
         offers = rows.where("waiting").drop("waiting").unionByName(_offered(done, later, rule))
         edges = materialise(skewed_join(later, waiting.select(F.col("node").alias("source")), "source", "left_semi"))
-    return reduce(DataFrame.unionByName, settled, _through_window(offers, edges, rule))
+    last = _through_window(open_offers.store(_merged(offers, rule)), edges, rule)
+    return reduce(DataFrame.unionByName, settled, last)
+
+
+def _merged(offers: DataFrame, rule: Rule) -> DataFrame:
+    totals = [_MERGES[how][0](name).cast("long").alias(name) for name, how in rule.merge.items()]
+    return offers.groupBy("node", "item").agg(*totals) if totals else offers.select("node", "item").distinct()
 
 
 def _offered(done: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
@@ -81,11 +89,8 @@ def _offered(done: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def _through_window(offers: DataFrame, window: DataFrame, rule: Rule) -> DataFrame:
-    """The merged offers, settled along a `window` whose size is known to be bounded."""
-    totals = [_MERGES[how][0](name).cast("long").alias(name) for name, how in rule.merge.items()]
-    rows = offers.groupBy("node", "item").agg(*totals) if totals else offers.select("node", "item").distinct()
-    rows = materialise(rows)
+def _through_window(rows: DataFrame, window: DataFrame, rule: Rule) -> DataFrame:
+    """The stored `rows` of merged offers, settled along a `window` whose size is known to be bounded."""
     tasks = task_count(rows.sparkSession, rows.count())
     nodes = F.broadcast(window.select(F.explode(F.array("source", "heir")).alias("node")))
     dealt = rows.join(nodes, "node", "left_semi").withColumn("task", F.pmod(F.hash("item"), F.lit(tasks)))

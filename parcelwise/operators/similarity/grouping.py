@@ -17,7 +17,7 @@ from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.routing import Sizes
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import COLUMNS, delegates_of, distinct_vectors
-from parcelwise.workspace import materialise
+from parcelwise.workspace import LoopTable, materialise
 
 
 def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()) -> DataFrame:
@@ -58,7 +58,8 @@ def _halve_until_clash_free(vectors: DataFrame, metric: Metric, above: float, si
 
 def _merge_in_pairs(groups: DataFrame, peaceful: DataFrame) -> DataFrame:
     """Each `part` with its final `group`, given the pairs of groups, `one` below the `other`, that do not clash."""
-    while not (peaceful := materialise(peaceful)).isEmpty():
+    remaining = LoopTable()
+    while not (peaceful := remaining.store(peaceful)).isEmpty():
         # A pair merges if it has the least hash among the pairs of both its groups.
         pair = F.struct(F.xxhash64("one", "other"), "one", "other").alias("pair")
         ends = peaceful.select(F.explode(F.array("one", "other")).alias("group"), pair)

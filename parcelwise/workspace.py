@@ -58,6 +58,22 @@ def materialised(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LoopTable:
+    """A table that a loop stores anew in each pass. Only the `versions` stored last can still be read."""
+
+    def __init__(self, versions: int = 1):
+        self._versions = versions
+        self._folders: list[Folder] = []
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """As `materialise`. Once the frame is whole, the folder of the version that it outdates is removed."""
+        stored, folder = _store(frame, frame.sparkSession)
+        self._folders.append(folder)
+        if len(self._folders) > self._versions:
+            self._folders.pop(0).remove()
+        return stored
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Meanwhile, have Spark free a query's shuffle files when it ends. For large steps that store their result."""

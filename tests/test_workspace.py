@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from parcelwise.stages import side_by_side, stage
-from parcelwise.workspace import CHECKPOINT_SETTING, materialise, materialised, shared_folder
+from parcelwise.workspace import CHECKPOINT_SETTING, LoopTable, materialise, materialised, shared_folder
 
 
 def test_a_stored_frame_is_read_from_the_folder_that_the_session_names(spark):
@@ -23,6 +23,16 @@ def test_a_frame_stored_for_a_block_is_gone_after_it(spark):
     assert not file.parent.exists()
 
 
+@pytest.mark.parametrize("versions", [1, 2])
+def test_a_loop_keeps_only_the_last_versions_of_its_table(spark, versions):
+    table, frame, files = LoopTable(versions), spark.range(1), []
+    for _ in range(4):
+        frame = table.store(frame.selectExpr("id + 1 AS id"))
+        files.append(Path(frame.inputFiles()[0].removeprefix("file:")))
+    assert frame.collect() == [(4,)]
+    assert [file for file in files if file.exists()] == files[-versions:]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
