@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelwise.llm.arrays import expand, find, merge_ranges, offsets_of, range_of, run_hashes
 from parcelwise.llm.tasks import map_texts, share, utf8, with_fields
 from parcelwise.llm.texts import SPANS, Spans, Texts, struct_of
-from parcelwise.workspace import materialise
+from parcelwise.workspace import LoopTable, materialise
 
 # Once A to Z are in lower case: letters, digits and everything beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -75,13 +75,13 @@ def _overlap(
     """`docs` with one more column, and the struct of results that follows from it."""
     if window < 1:
         raise ValueError("A window needs at least one word")
-    scanned, scan = None, F.col(_SCANNED)
+    scanned, scan, between_scans = None, F.col(_SCANNED), LoopTable()
     for part in _parts(materialise(_passages(benchmark, window)), max_bytes):
         found = _scan_for(part, window)
         if scanned is None:
             scanned = docs.withColumn(_SCANNED, found)
         else:
-            both = materialise(scanned).withColumn(_SCANNED, F.array(scan, found))
+            both = between_scans.store(scanned).withColumn(_SCANNED, F.array(scan, found))
             scanned = both.withColumn(_SCANNED, _combined(scan))
     n_hit = F.aggregate(scan["runs"], F.lit(0).cast("long"), lambda total, run: total + run["next"] - run["first"])
     return scanned, F.struct(
