@@ -1,72 +1,62 @@
 """Forward-backward inference in a linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001).
 
-Many sequences are laid end to end as one chain that forgets its label wherever a new sequence starts. The chain is
-folded into about as many lanes as steps, and all lanes advance together. This is exact, and a batch costs the same
-whether it holds many short sequences or one very long one.
+Many sequences are laid end to end, and the recursion sets out from many places at once: from the start of every
+sequence and, with a guess, from every so many positions within a long one. A pass runs on into the stretch ahead and
+corrects it, until it computes what is already there. The result is that of one pass per sequence, to within rounding,
+and a batch costs about the same whether it holds many short sequences or one very long one.
 """
 
 from __future__ import annotations
 
-from math import isqrt
-
 import numpy as np
 
+STRETCH = 256
+
 _LEAST_LOG_POTENTIAL = -50.0
+_ROUNDING = 1e-14
 
 
 class Posterior:
     """Label probabilities given `scores` (position by label), which positions are `first`, and `transitions` scores."""
 
     def __init__(self, scores: np.ndarray, first: np.ndarray, transitions: np.ndarray):
-        by_label = np.ascontiguousarray(scores.T)
-        self._potentials = np.exp(np.maximum(by_label - by_label.max(axis=0), _LEAST_LOG_POTENTIAL))
+        highest = np.asfortranarray(scores).max(axis=1, keepdims=True)
+        self._potentials = np.exp(np.maximum(scores - highest, _LEAST_LOG_POTENTIAL))
         self._moves, self._first = np.exp(transitions), first
         self._from_left = _messages(self._potentials, first, self._moves)
-        self._from_right = _messages(self._potentials[:, ::-1], np.roll(first, -1)[::-1], self._moves.T)[:, ::-1]
+        self._from_right = _messages(self._potentials[::-1].copy(), np.roll(first, -1)[::-1], self._moves.T)[::-1]
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each position."""
-        joint = self._from_left * self._potentials
-        joint *= self._from_right
-        joint /= joint.sum(axis=0)
-        return joint.T
+        return _normalised(self._from_left * self._potentials * self._from_right)
 
     def transition_counts(self) -> np.ndarray:
         """How often each label is expected to be followed by each other within a sequence."""
         later = np.flatnonzero(~self._first)
-        before = (self._from_left * self._potentials)[:, later - 1]
-        after = (self._from_right * self._potentials)[:, later]
-        return self._moves * ((before / (before * (self._moves @ after)).sum(axis=0)) @ after.T)
+        before = (self._from_left * self._potentials)[later - 1]
+        after = (self._from_right * self._potentials)[later]
+        return self._moves * (before.T @ (after / _row_sums(before @ self._moves * after)[:, None]))
 
 
 def _messages(potentials: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """What the positions before each one say about its label, up to a factor."""
-    labels, size = potentials.shape
-    steps = isqrt(size) + 1
-    lanes = size // steps + 1
-    padding = steps * lanes - size
-    grid = np.pad(potentials, ((0, 0), (0, padding)), constant_values=1).reshape(labels, lanes, steps)
-    grid = np.ascontiguousarray(grid.transpose(2, 0, 1))
-    restarts = [np.flatnonzero(row) for row in np.pad(first, (0, padding)).reshape(lanes, steps).T]
-
-    def move(beliefs: np.ndarray, step: int) -> np.ndarray:
-        moved = moves.T @ beliefs
-        if len(restarts[step]):
-            moved[..., restarts[step]] = beliefs[..., restarts[step]].sum(axis=-2, keepdims=True)
-        return moved
-
-    # First how each lane turns the label before it into its last label, then what really enters each lane.
-    across = np.repeat(np.eye(labels)[:, :, None], lanes, axis=2)
-    for step in range(steps):
-        across = move(across, step) * grid[step]
-        across /= across.sum(axis=(0, 1))
-    beliefs = np.ones((labels, lanes))
-    for lane in range(1, lanes):
-        entering = beliefs[:, lane - 1] @ across[:, :, lane - 1]
-        beliefs[:, lane] = entering / entering.sum()
-    messages = np.empty_like(grid)
-    for step in range(steps):
-        messages[step] = move(beliefs, step)
-        beliefs = messages[step] * grid[step]
-        beliefs /= beliefs.sum(axis=0)
-    return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :size]
+    """What the positions before each one say about its label, as probabilities."""
+    size, labels = potentials.shape
+    followed = np.append(~first[1:], False)
+    messages = np.zeros_like(potentials)
+    at = np.flatnonzero(first | (np.arange(size) % STRETCH == 0))
+    messages[at] = 1 / labels
+    while len(at := at[followed[at]]):
+        onward = _normalised((messages.take(at, axis=0) * potentials.take(at, axis=0)) @ moves)
+        change = _row_sums(np.abs(messages.take(at + 1, axis=0) / onward - 1))
+        messages[at + 1] = onward
+        at = at[change > labels * _ROUNDING] + 1
+    return messages
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / _row_sums(rows)[:, None]
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """As a product, which is several times faster than summing along a short axis."""
+    return rows @ np.ones(rows.shape[1])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.llm.crf import Posterior
+from parcelwise.llm.crf import STRETCH, Posterior
 from parcelwise.llm.language_id import identify_languages, train_language_tagger
 from parcelwise.llm.pipeline import keep_identified_languages
 from tests.llm.corpora import documents, with_clashes
@@ -50,6 +50,21 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert posterior.transition_counts() == pytest.approx(counts)
 
 
+@pytest.mark.parametrize(("labels", "evidence"), [(3, 2.0), (3, 0.001), (150, 2.0)])
+def test_a_long_sequence_equals_one_plain_pass_however_far_evidence_carries(labels, evidence):
+    scores = np.random.default_rng(1).normal(size=(5 * STRETCH + 7, labels)) * evidence
+    scores[0, 1], transitions = 8, 12 * np.eye(labels)
+    potentials, moves = np.exp(scores), np.exp(transitions)
+    left, right = np.ones_like(scores), np.ones_like(scores)
+    for messages, along in ((left, potentials), (right[::-1], potentials[::-1])):
+        for at in range(1, len(scores)):
+            messages[at] = messages[at - 1] * along[at - 1] @ moves
+            messages[at] /= messages[at].sum()
+    joint = left * potentials * right
+    found = Posterior(scores, np.arange(len(scores)) == 0, transitions).marginals()
+    assert np.allclose(found, joint / joint.sum(axis=1, keepdims=True), rtol=1e-9, atol=0)
+
+
 def test_staying_in_a_language_is_learned_to_be_likely(model):
     assert model.languages == ["el", "ka", "sh"]
     assert model.transitions.argmax(axis=1).tolist() == [0, 1, 2]
