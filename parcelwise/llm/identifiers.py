@@ -8,18 +8,24 @@ different spellings of one value get the same pseudonym.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from math import prod
 from string import ascii_lowercase, digits
 
 Move = Callable[[str, int, int], int]
 
-MONTHS = "January February March April May June July August September October November December".split()
+MONTHS = {
+    "English": "january february march april may june july august september october november december".split(),
+    "short": "jan feb mar apr may jun jul aug sep oct nov dec".split(),
+    "French": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "German": "januar februar märz april mai juni juli august september oktober november dezember".split(),
+    "Spanish": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet + alphabet.upper()}
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -86,37 +92,82 @@ def _ip_address(text: str, move: Move) -> str | None:
     return ".".join(map(str, _moved_among(octets, choices, "ip address", move)))
 
 
+def _ipv6_address(text: str, move: Move) -> str | None:
+    """The first group and groups of zero stay. Each other group keeps its number of significant digits."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    groups = text.split(":")
+    widths = {place: width for place, group in enumerate(groups) if place and (width := len(group.lstrip("0")))}
+    choices = [range(16 ** (width - 1), 16**width) for width in widths.values()]
+    for place, value in zip(widths, _moved_among([int(groups[place], 16) for place in widths], choices, "ipv6", move)):
+        groups[place] = f"{value:0{len(groups[place])}x}"
+    return _in_case_of(text, ":".join(groups).lower())
+
+
 def _date(text: str, move: Move) -> str | None:
-    """Another day from 1900 to 2099, in the same layout. Slashes put the month first, and dots the day."""
-    pieces = re.split(r"([-/., ]+)", text)
-    month_first = pieces[0] in MONTHS or pieces[1] == "/"
+    """Another day from 1900 to 2099, in the same layout and language.
+
+    Dots put the day first. Slashes put the month first, unless the first number is above 12.
+    """
+    pieces = re.split(r"( de | DE |[-/., ]+)", text)
+    slashed = pieces[1] == "/"
+    month_first = pieces[0].isalpha() or slashed and int(pieces[0]) <= 12
     order = "ymd" if re.match("[0-9]{4}", text) else "mdy" if month_first else "dmy"
     written = dict(zip(order, pieces[::2]))
-    named = written["m"] in MONTHS
+    # Of the languages that share a month's name, only German puts a dot after the day.
+    languages = [MONTHS["German"] * (order == "dmy" and "." in pieces[1]), *MONTHS.values()]
+    names = next((names for names in languages if written["m"].lower() in names), None)
     try:
-        day = date(int(written["y"]), MONTHS.index(written["m"]) + 1 if named else int(written["m"]), int(written["d"]))
+        month = names.index(written["m"].lower()) + 1 if names else int(written["m"])
+        day = date(int(written["y"]), month, int(written["d"]))
     except ValueError:
         return None
     day = date.fromordinal(FIRST_DAY + move("date", LAST_DAY - FIRST_DAY + 1, day.toordinal() - FIRST_DAY))
-    width = 1 if named else min(len(written["m"]), len(written["d"]))
-    month = MONTHS[day.month - 1] if named else f"{day.month:0{width}}"
+    if slashed and order == "dmy" and day.day <= 12:
+        order = "mdy"
+    width = 1 if names else min(len(written["m"]), len(written["d"]))
+    month = _in_case_of(written["m"], names[day.month - 1]) if names else f"{day.month:0{width}}"
     pieces[::2] = ({"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}[part] for part in order)
     return "".join(pieces)
 
 
+def _in_case_of(model: str, word: str) -> str:
+    return word.upper() if model.isupper() else word.capitalize() if model[0].isupper() else word
+
+
+def _folded(symbol: str) -> str:
+    """A symbol in lower case, if its upper case can be had back from that."""
+    lower = symbol.lower()
+    return lower if len(lower) == 1 and lower.upper() == symbol else symbol
+
+
+def _alphabet(symbol: str) -> str:
+    """What may replace a folded letter or digit: the like ones among the 128 code points of its part of Unicode."""
+
+    def likeness(other: str) -> tuple[str, bool]:
+        return unicodedata.category(other), other != other.upper() and other == _folded(other.upper())
+
+    if symbol.isascii():
+        return digits if symbol in digits else ascii_lowercase
+    near, own = map(chr, range(ord(symbol) & ~127, (ord(symbol) | 127) + 1)), likeness(symbol)
+    return "".join(other for other in near if other == _folded(other) and likeness(other) == own)
+
+
 def _symbols(text: str) -> str:
-    return "".join(symbol.lower() for symbol in text if symbol in _ALPHABET_OF)
+    return "".join(_folded(symbol) for symbol in text if symbol.isalnum())
 
 
 def _respell(text: str, symbols: Iterable[str]) -> str:
     """The text with other letters and digits in the places, and the case, of its own."""
     new = iter(symbols)
-    spelled = ((next(new) if old in _ALPHABET_OF else old, old.isupper()) for old in text)
+    spelled = ((next(new) if old.isalnum() else old, old != _folded(old)) for old in text)
     return "".join(symbol.upper() if upper else symbol for symbol, upper in spelled)
 
 
 def _moved(symbols: str, tweak: str, move: Move) -> str:
-    return "".join(_moved_among(symbols, [_ALPHABET_OF[symbol] for symbol in symbols], tweak, move))
+    return "".join(_moved_among(symbols, [_alphabet(symbol) for symbol in symbols], tweak, move))
 
 
 def _moved_among(values: Sequence, choices: Sequence[Sequence], tweak: str, move: Move) -> list:
@@ -131,27 +182,36 @@ def _moved_among(values: Sequence, choices: Sequence[Sequence], tweak: str, move
     return moved[::-1]
 
 
-_YEAR, _MONTH = "(?:19|20)[0-9]{2}", f"(?:{'|'.join(MONTHS)})"
+def _any_month(*languages: str) -> str:
+    return f"(?i:{'|'.join(name for language in languages for name in MONTHS[language])})"
+
+
+_YEAR, _HEX = "(?:19|20)[0-9]{2}", "[0-9A-Fa-f]"
 # Each kind of number with its rule and its spellings. Where two could match, the first is tried.
 _NUMBERS = {
-    "iban": (_iban, "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?<=[0-9]))"),
+    "iban": (_iban, "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"),
     "card": (_card, "[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
     "social_security": (_social_security, "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "phone": (
         _phone,
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}",
         r"\+1(?:[ .()-]{0,2}[0-9]){10}",
         r"\+[2-9](?:[ ()-]{0,2}[0-9]){8,14}",
     ),
     "ip_address": (_ip_address, r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
+    "ipv6_address": (_ipv6_address, rf"[23Ff]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}}"),
     "date": (
         _date,
         rf"{_YEAR}(?:-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}",
         rf"[0-9]{{1,2}}(?:/[0-9]{{1,2}}/|\.[0-9]{{1,2}}\.){_YEAR}",
-        rf"(?:{_MONTH} [0-9]{{1,2}},?|[0-9]{{1,2}} {_MONTH}) {_YEAR}",
+        rf"(?=[A-Z]){_any_month('English', 'short')}\.? [0-9]{{1,2}},? {_YEAR}",
+        rf"[0-9]{{1,2}}(?: de | DE |\.? |-){_any_month(*MONTHS)}(?: de | DE |[ -]){_YEAR}",
     ),
 }
-_EMAIL = r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,6}[A-Za-z]{2,24})"
+# Scripts written with spaces, and those without. A user name is in one of the two, so it does not run on into prose.
+_USER_SYMBOLS = r"[0-9A-Za-z_.+\-\u00B5\u00C0-\u0DFF\u1000-\u1FFF]", r"[\u0E00-\u0EFF\u3005-\u3007\u3021-\uD7FF]"
+_USER = "|".join(f"(?<!{symbol}){symbol}{{1,64}}" for symbol in _USER_SYMBOLS)
+_EMAIL = rf"(?P<email>(?:{_USER})@(?:[\w-]{{1,63}}\.){{1,6}}(?:[A-Za-z]{{2,24}}|[^\W\d_]{{2,24}}))"
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{'|'.join(spellings)})" for kind, (_, *spellings) in _NUMBERS.items())
 
 RULES = {"email": _email} | {kind: rule for kind, (rule, *_) in _NUMBERS.items()}

@@ -25,6 +25,8 @@ SECRET_SETTING = "spark.parcelwise.pseudonyms.secret"
 TRIAL_SECRET = "public, for trial runs only"
 COUNT_COLUMNS = tuple(f"n_{kind}" for kind in RULES)
 
+_KEEP_BYTES = "surrogateescape"
+
 
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Every row with the fields of `pseudonyms(text)`, which replace `text` and any other columns of their names."""
@@ -34,9 +36,10 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 def pseudonyms(text: Column | str, secret: str, restore: bool = False) -> Column:
     """A struct of each whole `text` with its personal data replaced, and a count `n_<kind>` for each kind.
 
-    The kinds are e-mail addresses, IBANs, payment cards, social security numbers, phone numbers, IPv4 addresses and
-    dates. Only values that pass their kind's check are replaced, always by a different value that passes it too.
-    `restore` maps pseudonyms back; a restored date is the same day, but may have gained or lost leading zeros.
+    The kinds are e-mail addresses, IBANs, payment cards, social security numbers, phone numbers, IP addresses and
+    dates. Only values that pass their kind's check are replaced, always by a different value that passes it too. All
+    other bytes stay, even if they are not UTF-8. `restore` maps pseudonyms back. A restored date is the same day, but
+    may be spelled differently, and a number amid further groups of digits may be read from another of those groups.
 
     A null text stays null, with counts of 0. Each row is handled on its own, so other columns, repeated rows and
     empty tables need no care.
@@ -63,14 +66,24 @@ class Pseudonymiser:
         self._places = -1 if restore else 1
 
     def replace(self, text: str) -> tuple[str, Counter]:
-        counts = Counter()
-
-        def replacement(match: re.Match) -> str:
-            pseudonym = RULES[match.lastgroup](match[0], self._move)
-            counts[match.lastgroup] += pseudonym is not None
-            return pseudonym or match[0]
-
-        return PATTERN.sub(replacement, text), +counts
+        pieces, counts, copied, start = [], Counter(), 0, 0
+        while match := PATTERN.search(text, start):
+            # What fails its check may overlap a true value, so the search goes on from just inside it.
+            start = match.start() + 1
+            if found := self._longest_valid(match):
+                match, pseudonym = found
+                pieces += text[copied : match.start()], pseudonym
+                counts[match.lastgroup] += 1
+                copied = start = match.end()
+        return "".join([*pieces, text[copied:]]), counts
+
+    def _longest_valid(self, match: re.Match | None) -> tuple[re.Match, str] | None:
+        """The match, less any last words that spoil its check, and its pseudonym."""
+        while match:
+            if pseudonym := RULES[match.lastgroup](match[0], self._move):
+                return match, pseudonym
+            match = PATTERN.match(match.string, match.start(), match.start() + max(match[0].rfind(" "), 0))
+        return None
 
     def _move(self, tweak: str, size: int, value: int) -> int:
         return Permutation(self._key, tweak, size).shift(value, self._places)
@@ -78,11 +91,12 @@ class Pseudonymiser:
 
 def _replace_all(pseudonymiser: Pseudonymiser, texts: pa.Array) -> pa.StructArray:
     suspect = pc.match_substring_regex(texts, "[0-9@]").fill_null(False)
-    results = [pseudonymiser.replace(text.decode(errors="replace")) for text in texts.filter(suspect).to_pylist()]
+    results = [pseudonymiser.replace(text.decode(errors=_KEEP_BYTES)) for text in texts.filter(suspect).to_pylist()]
 
     def merged(unchanged: pa.Array, values: list) -> pa.Array:
         return pc.replace_with_mask(unchanged, suspect, pa.array(values, unchanged.type))
 
-    replaced = merged(texts.cast(pa.binary()), [text for text, _ in results]).view(pa.string())
+    encoded = [text.encode(errors=_KEEP_BYTES) for text, _ in results]
+    replaced = merged(texts.cast(pa.binary()), encoded).view(pa.string())
     counts = {f"n_{kind}": merged(pa.repeat(0, len(texts)), [found[kind] for _, found in results]) for kind in RULES}
     return struct_of(text=replaced, **counts)

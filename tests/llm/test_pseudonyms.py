@@ -1,15 +1,19 @@
-"""Every address, number and secret here is made up for the test, or is a published example value."""
+"""Every address, number, secret and broken text here is made up for the test, or is a published example value."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from parcelwise.llm.feistel import Permutation
+from parcelwise.llm.identifiers import MONTHS
 from parcelwise.llm.pseudonyms import SECRET_SETTING, Pseudonymiser, pseudonymise, pseudonyms, session_secret
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -17,6 +21,9 @@ SECRET = "made up for the test"
 FORWARD, BACK = Pseudonymiser(SECRET), Pseudonymiser(SECRET, restore=True)
 VALUES = [
     ("email", "Jo.Doé+7@mail3.example.com"),
+    ("email", "Иван.Петров@пример.рф"),
+    ("email", "山田太郎@example.jp"),
+    ("iban", "SC18 SSCB 1101 0000 0000 0000 1497 USD"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
     ("card", "4111 1111 1111 1111"),
@@ -24,6 +31,7 @@ VALUES = [
     ("social_security", "123-45-6789"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202.555.0143"),
+    ("phone", "(202) 555 0143"),
     ("phone", "+44 20 7946 0958"),
     ("ip_address", "192.0.2.17"),
     ("date", "2020-02-29"),
@@ -33,7 +41,7 @@ VALUES = [
 
 
 def shape(text: str) -> str:
-    kinds = {"Nd": "9", "Lu": "A", "Ll": "a"}
+    kinds = {"Nd": "9", "Lu": "A", "Ll": "a", "Lo": "字"}
     return "".join(kinds.get(unicodedata.category(each), each) for each in text)
 
 
@@ -74,9 +82,62 @@ def test_spellings_of_one_day_stay_linked():
     assert re.fullmatch(rf"(\w+) {int(day)}, {year}; {int(day)} \1 {year}", named)
 
 
+@pytest.mark.parametrize(
+    ("layout", "language", "case"),
+    [
+        ("{day} {month} {year}", "English", str.upper),
+        ("{month}. {day}, {year}", "short", str.title),
+        ("{day}-{month}-{year}", "short", str.upper),
+        ("{day} {month} {year}", "French", str.lower),
+        ("{day}. {month} {year}", "German", str.title),
+        ("{day} de {month} de {year}", "Spanish", str.lower),
+    ],
+)
+def test_a_named_month_keeps_its_language_and_case(layout, language, case):
+    def spelled(day: date) -> str:
+        return layout.format(day=day.day, month=case(MONTHS[language][day.month - 1]), year=day.year)
+
+    for day in (date(1984, month, 9) for month in (2, 3, 4, 8, 12)):
+        assert FORWARD.replace(spelled(day))[0] == spelled(date.fromisoformat(FORWARD.replace(str(day))[0]))
+
+
+def test_a_day_before_its_month_stays_valid_that_way_round_and_is_restored():
+    for day in range(13, 32):
+        replaced, counts = FORWARD.replace(f"{day}/12/1999")
+        assert counts == {"date": 1} and datetime.strptime(replaced, "%d/%m/%Y")
+        assert BACK.replace(replaced)[0] in (f"{day}/12/1999", f"12/{day}/1999")
+
+
+@pytest.mark.parametrize("user", ["иванпетров", "Γιώργος", "łużyńska", "محمدعلي", "山田太郎"])
+def test_a_user_name_is_hidden_in_any_script(user):
+    hidden = FORWARD.replace(f"{user}@example.org")[0].partition("@")[0]
+    assert sum(old == new for old, new in zip(user, hidden, strict=True)) <= len(user) // 3
+
+
+def test_an_address_is_found_in_prose_without_spaces():
+    before, address, after = "請聯絡" * 30, "jo.doe@example.org", "謝謝"
+    assert FORWARD.replace(before + address + after)[0] == before + FORWARD.replace(address)[0] + after
+
+
+def test_spellings_of_one_ipv6_address_stay_linked():
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    short, full = replaced = [FORWARD.replace(text)[0] for text in spellings]
+    assert IPv6Address(short) == IPv6Address(full) != IPv6Address(spellings[0])
+    assert [BACK.replace(text) for text in replaced] == [(text, {"ipv6_address": 1}) for text in spellings]
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [("2021 ", "4111 1111 1111 1111", ""), ("AB12 ", "4111 1111 1111 1111", ""), ("", "BE68 5390 0754 7034", " 2021 A")],
+)
+def test_a_neighbour_that_spoils_the_check_does_not_hide_a_value(before, value, after):
+    pseudonym, counts = FORWARD.replace(value)
+    assert pseudonym != value and FORWARD.replace(before + value + after) == (before + pseudonym + after, counts)
+
+
 def test_what_fails_its_check_is_left_alone():
     text = "4111111111111112 2021-02-29 666-12-3456 1.2.3.256 1.2.3.4.5 0.4111111111111111"
-    text += " DE00370400440532013000 a@b 2.0."
+    text += " DE00370400440532013000 a@b 2.0. 2023:04:09 2001::1::2 31/13/1999 30 février 2020 1.000.000.000"
     assert FORWARD.replace(text) == (text, {})
 
 
@@ -98,6 +159,13 @@ def test_rows_are_replaced_alike_and_can_be_restored(spark):
     assert pseudonymise(documents(spark, []), SECRET).collect() == []
 
 
+def test_bytes_that_are_not_utf8_stay(spark):
+    card = "4111111111111111"
+    broken = spark.range(1).select(F.lit(b"\xff " + card.encode()).cast("string").alias("text"))
+    replaced = pseudonymise(broken, SECRET).select(F.col("text").cast("binary")).first()[0]
+    assert replaced == b"\xff " + FORWARD.replace(card)[0].encode()
+
+
 def test_a_missing_secret_is_not_passed_over_in_silence(spark):
     with pytest.raises(ValueError, match="secret"):
         pseudonyms("text", "")
