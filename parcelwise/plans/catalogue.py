@@ -74,21 +74,16 @@ def top_popular_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one table with the attribute features and the deal features of every catalogue property."""
     tables = Tables(spark, data_dir)
-    attributes, profile, catalogue = side_by_side(
+    attributes, history, catalogue = side_by_side(
         spark,
         lambda: scaled_properties(tables.read("properties")),
-        lambda: deals.scaled_profile(tables),
+        lambda: deals.scaled_totals(tables),
         lambda: stored_catalogue(tables),
     )
     columns = dict(zip(deals.ALWAYS_PRESENT, ("deal_links", "deal_bid", "deal_updates")))
-    history = (
-        profile.where(F.col("feature").isin(*columns))
-        .groupBy("id_props")
-        .agg(*(F.max(F.when(F.col("feature") == name, F.col("value"))).alias(to) for name, to in columns.items()))
-    )
     table = (
         attributes.join(catalogue, "id_props")
-        .join(history, "id_props")
+        .join(history.withColumnsRenamed(columns), "id_props")
         .select("id_props", "market", "freq", *NUMBERS, *columns.values())
     )
     return Outputs(spark, output_dir).write_table("catalogue_features", table)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.numbers import steady_mean
+from parcelwise.functions.numbers import steady_mean, total
 from parcelwise.operators import encoding, scaling
-from parcelwise.plans.features.opportunities import unscaled_deals
+from parcelwise.plans.features.opportunities import CATEGORIES, cleaned_deals, unscaled_deals
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
@@ -16,6 +16,9 @@ from parcelwise.workspace import materialise
 LINKS, MEAN_BID, UPDATES = "id_deals", "best_initial_bid", "deal_update_flag"
 ALWAYS_PRESENT = (LINKS, MEAN_BID, UPDATES)
 
+# So many category values can each be counted in a column, and Spark still compiles the aggregate as one stage.
+MAX_COUNT_COLUMNS = 90
+
 
 def read_links(tables: Tables) -> DataFrame:
     """The deal links that name a property, repeats included."""
@@ -56,10 +59,32 @@ def scaled_profile(tables: Tables) -> DataFrame:
     return scaled.where(F.col("feature").isin(*ALWAYS_PRESENT) | (F.col("value") > 0))
 
 
-def feature_maps(features: DataFrame) -> DataFrame:
-    """One row per property, with `features` as a map from name to value."""
-    entries = F.sort_array(F.collect_list(F.struct("feature", "value")))
-    return features.groupBy("id_props").agg(F.map_from_entries(entries).alias("features"))
+def scaled_totals(tables: Tables, **counted: Column) -> DataFrame:
+    """One row per linked property: `ALWAYS_PRESENT`, and its links that meet each `counted` condition, all scaled."""
+    totals = {LINKS: F.count("*"), MEAN_BID: steady_mean(MEAN_BID), UPDATES: total(UPDATES)}
+    totals |= {name: F.count_if(condition) for name, condition in counted.items()}
+    linked = read_links(tables).join(cleaned_deals(tables.read("opportunities")), "id_deals")
+    summed = linked.groupBy("id_props").agg(*(value.alias(name) for name, value in totals.items()))
+    return scaling.minmax_scale(materialise(summed), list(totals))
+
+
+def feature_maps(tables: Tables, max_count_columns: int = MAX_COUNT_COLUMNS) -> DataFrame:
+    """The `scaled_profile` as one row per property, with `features` as a map in order of name.
+
+    A property is summed up and scaled as a single row, which takes one shuffle. Only where the category values are too
+    many for that are they counted as rows, with the same result.
+    """
+    vocabulary = encoding.fit_vocabulary(tables.read("opportunities"), CATEGORIES).take(max_count_columns + 1)
+    if len(vocabulary) > max_count_columns:
+        entries = F.sort_array(F.collect_list(F.struct("feature", "value")))
+        return scaled_profile(tables).groupBy("id_props").agg(F.map_from_entries(entries).alias("features"))
+    # Columns are numbered, since values may differ only in case.
+    columns = {entry.feature: f"count_{number}" for number, entry in enumerate(vocabulary)}
+    counted = {columns[entry.feature]: F.col(entry.source_column) == entry.value for entry in vocabulary}
+    names = sorted([*ALWAYS_PRESENT, *columns])
+    features = F.map_from_arrays(F.lit(names), F.array(*(columns.get(name, name) for name in names)))
+    kept = F.map_filter(features, lambda name, value: (value > 0) | name.isin(*ALWAYS_PRESENT))
+    return scaled_totals(tables, **counted).select("id_props", kept.alias("features"))
 
 
 def deal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +94,7 @@ def deal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_deal_features(tables: Tables, outputs: Outputs) -> DataFrame:
-    stored = outputs.write_table("deal_features", feature_maps(scaled_profile(tables)))
+    stored = outputs.write_table("deal_features", feature_maps(tables))
     return stored.select("id_props", F.explode("features").alias("feature", "value"))
 
 

@@ -19,8 +19,8 @@ NUMBERS = ("closedate_day", "closedate_month", "closedate_year", "best_initial_b
 SCALED = ("closedate_year",)
 
 
-def unscaled_deals(opportunities: DataFrame) -> DataFrame:
-    """`id_deals`, the `NUMBERS` with the year still unscaled, and `indicators`. A missing bid counts as 0."""
+def cleaned_deals(opportunities: DataFrame) -> DataFrame:
+    """`id_deals`, the `NUMBERS` with the year still unscaled, and the `CATEGORIES`. A missing bid counts as 0."""
     return (
         select_with_undeclared(opportunities, RAW_COLUMNS)
         .transform(cleaning.parse_dates, ["closedate"])
@@ -28,10 +28,14 @@ def unscaled_deals(opportunities: DataFrame) -> DataFrame:
         .transform(cleaning.null_non_finite)
         .transform(cleaning.fill_constants, {"best_initial_bid": 0.0})
         .transform(encoding.encode_booleans)
-        .transform(encoding.sparse_one_hot, CATEGORIES)
     )
 
 
+def unscaled_deals(opportunities: DataFrame) -> DataFrame:
+    """The `cleaned_deals` with `indicators` for their categories."""
+    return encoding.sparse_one_hot(cleaned_deals(opportunities), CATEGORIES)
+
+
 def date_texts(opportunities: DataFrame) -> DataFrame:
     """Three rows per deal: `id_deals`, `date_column` and its `text`."""
     return opportunities.unpivot("id_deals", list(DATE_COLUMNS), "date_column", "text")

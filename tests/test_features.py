@@ -5,17 +5,19 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwise import cli
 from parcelwise.plans.exports import prepare_features
 from parcelwise.plans.features.accounts import account_features, apply_account_features, enrich_targets
-from parcelwise.plans.features.deals import deal_features
+from parcelwise.plans.features.deals import deal_features, feature_maps
 from parcelwise.plans.features.properties import screen_sparse_properties
 from parcelwise.plans.learning.segments import account_segments
 from parcelwise.plans.matching.properties import similar_properties_by_deals
 from parcelwise.plans.reports.inputs import imputation_report, link_integrity, transform_skewness
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.schemas import SCHEMAS
+from parcelwise.sources.tables import Tables
 from parcelwise.streaming.accounts import stream_account_features
 from tests.support import DESCRIBED_PROPERTY, NOON, rows_of, write_tables
 
@@ -46,6 +48,15 @@ def test_a_constant_bid_scales_to_zero_however_often_it_is_summed(spark, tmp_pat
     assert rows_of(features.where("feature = 'best_initial_bid'").select("value")) == [(0,), (0,)]
 
 
+def test_deal_categories_count_alike_as_columns_and_as_rows(spark, awkward_dir):
+    tables, entries = Tables(spark, awkward_dir), F.posexplode("features").alias("place", "feature", "value")
+    as_columns, as_rows = (
+        rows_of(feature_maps(tables, most).select("id_props", entries).withColumn("value", F.round("value", 12)))
+        for most in (1_000, 0)
+    )
+    assert as_columns == as_rows != []
+
+
 def test_any_number_of_investor_types(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
