@@ -47,8 +47,8 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(library, texts))
 
 
-def test_every_assigned_character_is_split_off_as_the_library_does(vocabulary, library):
-    characters = [chr(code) for code in range(0x34000) if unicodedata.category(chr(code)) not in ("Cs", "Cn")]
+def test_every_character_is_split_off_as_the_library_does(vocabulary, library):
+    characters = [chr(code) for code in range(0x40000) if unicodedata.category(chr(code)) != "Cs"]
     texts = ["".join(f"{each}'s {each}" for each in characters[at : at + 64]) for at in range(0, len(characters), 64)]
     found = vocabulary.encode(pa.array(texts, pa.binary())).to_pylist()
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != library(text)] == []
