@@ -14,17 +14,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import run_offsets
 from parcelwise.llm.tasks import bound_batches, share
 from parcelwise.llm.texts import Texts
 from parcelwise.operators.ranking import top_per_group
+from parcelwise.sources.errors import InputError
+from parcelwise.sources.outputs import Outputs
 
 LEAST_CODE_BITS = 128
 MAX_DIMENSIONS = 4_096
-NUMBERS_PER_BLOCK = 1 << 19
+# In numbers. Blocks grow once there are enough to keep tasks busy, as each side is copied once per block of the other.
+SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 19, 1 << 22
+ENOUGH_BLOCKS = 64
+# A task's bounds take room per vector however short it is, so none counts as fewer numbers than this.
+LEAST_VECTOR_NUMBERS = 64
 QUERIES_AT_ONCE = 32
 ROUNDING_MARGIN = 1e-5
 
@@ -59,7 +65,7 @@ class VectorIndex:
         usable = usable.where(F.size("vector") == dimensions)
         means = dict(usable.select(F.posexplode("vector")).groupBy("pos").avg("col").collect())
         mean = np.array([means.get(place, 0.0) for place in range(dimensions)])
-        quantiser = share(vectors.sparkSession, Quantiser(mean, seed))
+        quantiser = share(vectors.sparkSession, Quantiser.fit(mean, seed))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -70,18 +76,37 @@ class VectorIndex:
         schema = ", ".join([usable.schema.toDDL(), "code binary", *(f"{name} double" for name in _SCALARS)])
         return cls(usable.mapInArrow(encode, schema), count, dimensions, quantiser)
 
+    def save(self, index_dir: str) -> None:
+        """Publish the rows and their rotation together, so that later searches need not encode the vectors again."""
+        outputs = Outputs(self.rows.sparkSession, index_dir)
+        staged = outputs.staging_folder()
+        self.rows.write.parquet(str(staged / "rows"))
+        outputs.spark.createDataFrame(self.quantiser.value.to_arrow()).write.parquet(str(staged / "quantiser"))
+        outputs.publish("index", staged)
+
+    @classmethod
+    def load(cls, spark: SparkSession, index_dir: str) -> VectorIndex:
+        """The index that was last saved in `index_dir`."""
+        if not (folder := Outputs(spark, index_dir).current("index")):
+            raise InputError(f"No vector index has been saved in {index_dir}")
+        bound_batches(spark)
+        rows, axes = spark.read.parquet(str(folder / "rows")), spark.read.parquet(str(folder / "quantiser")).toArrow()
+        return cls(rows, rows.count(), len(axes), share(spark, Quantiser.from_arrow(axes)))
+
     def search(
-        self, queries: DataFrame, k: int, confidence: float = 2.5, block_numbers: int = NUMBERS_PER_BLOCK
+        self, queries: DataFrame, k: int, confidence: float = 2.5, block_numbers: int = LARGEST_BLOCK
     ) -> DataFrame:
         """For each usable row of `queries`, the `k` best found under other ids: `query_id`, `rank`, `vec_id`, `score`.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. An error bound is
         `confidence` standard deviations wide, so the default overlooks at most about one true neighbour in 160. Both
-        sides are dealt by id into blocks of about `block_numbers` numbers, and a task holds one block of each.
+        sides are dealt by id into blocks of up to about `block_numbers` numbers, and a task holds one block of each.
         An empty side gives no rows.
         """
         queries = _usable(queries).where(F.size("vector") == self.dimensions)
-        blocks, batches = (rows * self.dimensions // block_numbers + 1 for rows in (self.count, queries.count()))
+        width = max(self.dimensions, LEAST_VECTOR_NUMBERS)
+        size = min(max(self.count * width // ENOUGH_BLOCKS, SMALLEST_BLOCK), block_numbers)
+        blocks, batches = (rows * width // size + 1 for rows in (self.count, queries.count()))
         tasks = max(queries.sparkSession.sparkContext.defaultParallelism, blocks * batches // 4)
 
         def deal(rows: DataFrame, own: str, owns: int, other: str, others: int):
@@ -104,10 +129,24 @@ class VectorIndex:
 class Quantiser:
     """A random rotation into whole 64-bit words, and the direction that is split off exactly beforehand."""
 
-    def __init__(self, mean: np.ndarray, seed: int):
-        self._bits = max(LEAST_CODE_BITS, -(-len(mean) // 64) * 64)
-        self._rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((self._bits, len(mean))))[0].T
-        self._direction = mean / (np.linalg.norm(mean) or 1)
+    def __init__(self, direction: np.ndarray, rotation: np.ndarray):
+        self._direction, self._rotation, self._bits = direction, rotation, rotation.shape[1]
+
+    @classmethod
+    def fit(cls, mean: np.ndarray, seed: int) -> Quantiser:
+        bits = max(LEAST_CODE_BITS, -(-len(mean) // 64) * 64)
+        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(mean))))[0].T
+        return cls(mean / (np.linalg.norm(mean) or 1), rotation)
+
+    @classmethod
+    def from_arrow(cls, axes: pa.Table) -> Quantiser:
+        (batch,) = axes.sort_by("axis").combine_chunks().to_batches()
+        return cls(batch["direction"].to_numpy(), _matrix(batch["rotation"]))
+
+    def to_arrow(self) -> pa.Table:
+        """A row for each axis of the vectors."""
+        axes = np.arange(len(self._direction))
+        return pa.table({"axis": axes, "direction": self._direction, "rotation": list(self._rotation)})
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The packed signs of each vector, and its scalars in the order of `_SCALARS`."""

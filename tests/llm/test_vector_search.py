@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.llm.vector_search import Quantiser, VectorIndex
+from parcelwise.sources.errors import InputError
 from tests.llm.corpora import with_clashes
 from tests.support import rows_of
 
@@ -15,7 +16,7 @@ def embeddings(spark, rows):
 
 def test_estimates_are_unbiased_and_bounds_hold_yet_rule_out_most_vectors():
     vectors = np.random.default_rng(0).normal(size=(20_000, 64)) + 0.5
-    quantiser, queries = Quantiser(vectors.mean(axis=0), seed=0), vectors[:30]
+    quantiser, queries = Quantiser.fit(vectors.mean(axis=0), seed=0), vectors[:30]
     codes, scalars = quantiser.encode(vectors)
     exact = queries @ vectors.T
     errors = quantiser.upper_bounds(codes, scalars, queries, confidence=0) - exact
@@ -39,6 +40,17 @@ def test_recall_against_brute_force(spark, block_numbers):
     assert (scores >= np.sort(exact[::20], axis=1)[:, [-20]] - 1e-9).mean() >= 0.99
 
 
+def test_a_saved_index_finds_what_it_found_before(spark, tmp_path):
+    with pytest.raises(InputError, match="No vector index"):
+        VectorIndex.load(spark, str(tmp_path))
+    table = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(2_000, 70)).tolist()))
+    index, queries = VectorIndex.build(table, seed=5), table.where("vec_id < 30")
+    index.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    assert (loaded.count, loaded.dimensions) == (2_000, 70)
+    assert rows_of(loaded.search(queries, 3)) == rows_of(index.search(queries, 3))
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 16)) / 4
     vectors[::3] = 1.1
