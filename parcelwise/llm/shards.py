@@ -115,8 +115,8 @@ def occurrences(repeats: pa.Table, keys: np.ndarray) -> np.ndarray:
 
 
 def pack(targets: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One row per target, with the bytes of all its records."""
-    order = np.argsort(targets)
+    """One row per target, with the bytes of all its records in their given order."""
+    order = np.argsort(targets, kind="stable")
     runs = run_offsets(targets[order])
     blocks = Texts(records.take(order).view(np.uint8), runs * records.itemsize)
     return pa.table({"target": targets[order[runs[:-1]]], "records": blocks.to_arrow()})

@@ -120,6 +120,7 @@ def _repeated_runs(length: int, blocks: int, common_anchor: int, shard: Shard, r
 
 
 def _claims(length: int, groups: int, shard: Shard, notes: pa.Table) -> pa.Table:
+    """The shard's earliest run with each piece. Its runs come in one note, in order of position."""
     runs, _ = unpack(notes, _RUN)
     fingerprints, first = np.unique(shard.texts.range_hashes(*_extents(runs, length)), return_index=True)
     runs = runs[first]

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from parcelwise.llm.shards import pack, unpack
 from parcelwise.llm.suffix_array import longest_previous_factors
 from parcelwise.llm.suffix_dedup import remove_later_copies
 from parcelwise.llm.texts import Texts
@@ -42,6 +43,12 @@ def test_matches_brute_force_however_the_work_is_divided(spark, length, division
     assert results_of(remove_later_copies(documents(spark, rows), length, **division)) == later_copies(rows, length)
 
 
+def test_packing_keeps_the_order_of_each_targets_records():
+    records = np.arange(3_000)
+    unpacked, _ = unpack(pack(records % 3, records), records.dtype)
+    assert unpacked.tolist() == sorted(records.tolist(), key=lambda record: record % 3)
+
+
 def test_a_match_needs_the_full_length_within_one_document(spark):
     text = prose(3, 60)[:200]
     rows = [(1, text[:60]), (2, text[60:120]), (3, text), (4, text[:99] + "!"), (5, "!" + text[:100] + "!")]
