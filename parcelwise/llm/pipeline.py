@@ -31,11 +31,13 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages to `documents`, publishing each result as a Parquet table that the next stage reads.
 
-    A run that is given the `output_dir` of an earlier one resumes after the last stage published there.
+    A run that is given the `output_dir` of an earlier one resumes at the first stage that is not published there.
+    All stages after that one are run again, since what they published came from other input.
     """
     outputs, docs = Outputs(spark, output_dir), read_table(spark, data_dir, "documents")
+    done = True
     for name, stage in stages:
-        done = outputs.current(name)
+        done = done and outputs.current(name) is not None
         docs = outputs.read_table(name) if done else outputs.write_table(name, stage(spark, docs, data_dir))
     return docs
 

@@ -61,3 +61,11 @@ def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path):
     with pytest.raises(RuntimeError, match="stopped"):
         run_stages(spark, [("first", keep), ("second", fail)], folder, f"{tmp_path}/out")
     assert run_stages(spark, [("first", fail), ("second", keep)], folder, f"{tmp_path}/out").count() == 2
+
+
+def test_a_new_stage_is_not_followed_by_stale_results(spark, data_root, tmp_path):
+    even = ("even", lambda spark, docs, data_dir: docs.where("doc_id % 2 = 0"))
+    parities = ("parities", lambda spark, docs, data_dir: docs.selectExpr("doc_id % 2 AS parity").distinct())
+    folders = str(data_root / "sf0.001"), str(tmp_path)
+    assert run_stages(spark, [parities], *folders).count() == 2
+    assert run_stages(spark, [even, parities], *folders).collect() == [(0,)]

@@ -137,7 +137,8 @@ def test_a_neighbour_that_spoils_the_check_does_not_hide_a_value(before, value,
 
 def test_what_fails_its_check_is_left_alone():
     text = "4111111111111112 2021-02-29 666-12-3456 1.2.3.256 1.2.3.4.5 0.4111111111111111"
-    text += " DE00370400440532013000 a@b 2.0. 2023:04:09 2001::1::2 31/13/1999 30 février 2020 1.000.000.000"
+    text += " DE00370400440532013000 a@b 2.0."
+    text += " 2023:04:09 2001::1::2 31/13/1999 30 février 2020 1.000.000.000"
     assert FORWARD.replace(text) == (text, {})
 
 
