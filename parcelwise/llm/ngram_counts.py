@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import expand, offsets_of, run_offsets
 from parcelwise.llm.hash_arrays import HashArrays, row_hashes
-from parcelwise.llm.tasks import bound_batches, chunks, utf8
+from parcelwise.llm.tasks import bound_batches, chunks, tasks_for, utf8
 from parcelwise.llm.texts import Texts
 from parcelwise.llm.varints import decode_varints, encode_varints
 from parcelwise.sources.storage import Folder
@@ -104,7 +104,7 @@ def _build(table: HashArrays, blocks: DataFrame, finish: Callable[..., list[pa.R
             yield pa.record_batch(absent | dict(zip(part.schema.names, part.columns)))
 
     every_file = spark.range(table.files, numPartitions=1).select("id", F.lit(1), F.lit(b""))
-    tasks = max(min(spark.sparkContext.defaultParallelism, table.files), table.files // FILES_PER_TASK)
+    tasks = tasks_for(spark, table.files, FILES_PER_TASK)
     dealt = blocks.where(F.col("file").isNotNull()).union(every_file).repartition(tasks, "file")
     schema = ", ".join([_BLOCKS, *(f"{name} long" for name in SUMMARY)])
     return materialise(dealt.groupBy("file").applyInArrow(receive, schema))

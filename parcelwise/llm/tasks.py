@@ -18,6 +18,8 @@ from parcelwise.llm.arrays import bounded_slices
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+MANY_TASKS = 10_000
+MOST_GROUPS_PER_TASK = 256
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -26,6 +28,15 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def tasks_for(spark: SparkSession, groups: int, groups_per_task: int) -> int:
+    """Tasks for a shuffle of groups of a few megabytes, which a task takes one at a time.
+
+    The blocks of a shuffle grow with the square of its tasks. So once there are many, they get longer instead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, groups), min(groups // groups_per_task, MANY_TASKS), groups // MOST_GROUPS_PER_TASK)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column."""
     return (F.col(text) if isinstance(text, str) else text).cast("string").cast("binary")
