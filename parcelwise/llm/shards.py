@@ -3,6 +3,9 @@
 The texts are shuffled once, and every pass reads that same shuffle. Between passes only fingerprints and positions
 move, packed into one row per sender and receiver. A document's shard follows from its id and text alone, so a task
 that is run again after an executor is lost sees exactly the same shard.
+
+Rows that agree in both would all land in one shard. Where they would crowd it, two stand in for them: one for the first
+of the rows, and one whose result is repeated for all the others.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import find, range_of, run_offsets
-from parcelwise.llm.tasks import bound_batches, utf8
+from parcelwise.llm.tasks import bound_batches, tasks_for, utf8
 from parcelwise.llm.texts import Texts
+from parcelwise.operators.joins import broadcast_if_small
 
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 6
 # What a row weighs besides its text, so that shards of empty texts are bounded too.
 ROW_BYTES = 32
+COPIES_PER_LOT = 1_000
 
 PACKED = "target long, records binary"
 _TALLY = np.dtype([("key", "<u8"), ("count", "<u2")])
@@ -30,11 +35,12 @@ MAX_COUNT = np.iinfo(_TALLY["count"]).max
 
 
 class Shard(NamedTuple):
-    """The documents of one shard, in the order of their ids."""
+    """The documents of one shard, in the order of their ids, and for how many equal rows each of them stands."""
 
     number: int
     doc_ids: pa.ChunkedArray
     texts: Texts
+    copies: pa.ChunkedArray
 
     def ids_at(self, positions: np.ndarray) -> pa.ChunkedArray:
         """The id of the document that holds each byte position."""
@@ -54,13 +60,20 @@ class ShardedCorpus:
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         bound_batches(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(utf8("text"), F.lit(b""))).toDF("doc_id", "text")
-        self.size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-        self.count = self.size // shard_bytes + 1
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(min(cores, self.count), self.count // SHARDS_PER_TASK)
-        hashed = rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
-        shard = F.shiftright(F.shiftright("hash", 32) * self.count, 31)
-        self._rows = self.deal(hashed.withColumn("target", shard))
+        rows = rows.withColumns(
+            {"hash": F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1), "copies": F.lit(1).cast("long")}
+        )
+        weight, copies = F.max(F.octet_length("text")).cast("long") + ROW_BYTES, F.count("*")
+        crowds = (copies > 2) & (copies * weight > shard_bytes // 4)
+        groups = rows.groupBy("hash").agg(
+            crowds.alias("crowds"), (F.when(crowds, 2).otherwise(copies) * weight).alias("size")
+        )
+        size, self._crowded = groups.agg(F.sum("size"), F.bool_or("crowds")).first()
+        if self._crowded:
+            rows = _with_stand_ins(rows, broadcast_if_small(groups.where("crowds").select("hash")))
+        self.count = (size or 0) // shard_bytes + 1
+        self._tasks = tasks_for(docs.sparkSession, self.count, SHARDS_PER_TASK)
+        self._rows = self.deal(rows.withColumn("target", F.shiftright(F.shiftright("hash", 32) * self.count, 31)))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partition rows by `target` as the shards are. Passes that share the result share its shuffle."""
@@ -74,6 +87,19 @@ class ShardedCorpus:
         noted = shards.cogroup(self.deal(notes).groupBy("target"))
         return noted.applyInArrow(lambda rows, own: compute(_shard_of(rows), own), schema)
 
+    def results(self, notes: DataFrame | None, compute: Visitor, schema: str) -> DataFrame:
+        """A row per input row, from a visit that computes one for each document of a shard, with its `doc_id`."""
+        if not self._crowded:
+            return self.visit(notes, compute, schema)
+        found = self.visit(
+            notes, lambda shard, own: compute(shard, own).append_column("copies", shard.copies), f"{schema}, copies long"
+        )
+        lots = found.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_LOT))))
+        # A stated number of partitions, as adaptive execution would merge these few rows before they multiply.
+        spread = lots.repartition(max(self._tasks, found.sparkSession.sparkContext.defaultParallelism), *lots.columns)
+        each = F.sequence(F.lit(1), F.least(F.col("copies") - F.col("lot"), F.lit(COPIES_PER_LOT)))
+        return spread.withColumn("lot", F.explode(each)).drop("copies", "lot")
+
     def consult(self, notes: DataFrame | None, ask: Visitor, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Each shard packs questions for `count` groups. A group sees their `sender`s, and packs notes back to them."""
 
@@ -135,9 +161,15 @@ def records_of(record: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def _with_stand_ins(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    counted = rows.join(crowds, "hash", "left_semi").groupBy(*rows.columns).count()
+    stand_ins = counted.withColumn("copies", F.explode(F.array("copies", F.col("count") - 1))).where("copies > 0")
+    return rows.join(crowds, "hash", "left_anti").unionByName(stand_ins.drop("count"))
+
+
 def _shard_of(rows: pa.Table) -> Shard:
-    rows = rows.sort_by([("doc_id", "ascending"), ("hash", "ascending")])
-    return Shard(rows["target"][0].as_py(), rows["doc_id"], Texts.of(rows["text"]))
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "hash", "copies")])
+    return Shard(rows["target"][0].as_py(), rows["doc_id"], Texts.of(rows["text"]), rows["copies"])
 
 
 def _tallies(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ def remove_repeated_passages(
     anchors = corpus.repeats(None, partial(_anchor_keys, window, cover))
     windows = corpus.repeats(anchors, partial(_extension_keys, window, cover))
     schema = f"doc_id long, n_words long, n_removed long, removed {SPANS}, text binary"
-    return corpus.visit(windows, partial(_cut, window), schema).withColumn("text", F.col("text").cast("string"))
+    return corpus.results(windows, partial(_cut, window), schema).withColumn("text", F.col("text").cast("string"))
 
 
 def difference_cover(period: int) -> tuple[int, ...]:

@@ -78,7 +78,7 @@ def remove_later_copies(
     firsts = pieces.groupBy("target").applyInArrow(lambda block: _first_occurrences(length, block), PACKED)
 
     notes = runs.withColumn("sign", F.lit(1)).unionByName(firsts.withColumn("sign", F.lit(-1)))
-    return corpus.visit(notes, partial(_cut, length), f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
+    return corpus.results(notes, partial(_cut, length), f"doc_id long, n_bytes long, removed {SPANS}, kept binary")
 
 
 def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

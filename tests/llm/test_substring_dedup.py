@@ -57,5 +57,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert Counter((row.doc_id, row.n_removed) for row in cut.collect()) == {(7, 40): 2, (None, 0): 1}
 
 
+def test_each_of_thousands_of_equal_rows_gets_its_result(spark):
+    rows = [(7, prose(3, 40))] * 2_002 + [(None, "too short")] * 1_001 + [(8, prose(4, 40))]
+    cut = remove_repeated_passages(documents(spark, rows), shard_bytes=20_000)
+    found = Counter((row.doc_id, row.n_removed) for row in cut.collect())
+    assert found == {(7, 40): 2_002, (None, 0): 1_001, (8, 0): 1}
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

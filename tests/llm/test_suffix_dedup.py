@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted(found, key=str) == [(7, ""), (7, text), (None, "")]
 
 
+def test_one_of_thousands_of_equal_rows_is_the_first(spark):
+    text, other = prose(4, 50), prose(5, 50)
+    rows = [(7, text)] * 2_500 + [(9, text), (1, other)] + [(8, other)] * 100 + [(None, "short")] * 300
+    cut = remove_later_copies(documents(spark, rows), shard_bytes=20_000)
+    found = Counter((row.doc_id, bytes(row.kept).decode()) for row in cut.collect())
+    assert found == {(7, text): 1, (7, ""): 2_499, (9, ""): 1, (1, other): 1, (8, ""): 100, (None, "short"): 300}
+
+
 def test_no_rows(spark):
     assert remove_later_copies(documents(spark, [])).collect() == []
 
