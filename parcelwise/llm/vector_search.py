@@ -17,7 +17,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm.arrays import run_offsets
 from parcelwise.llm.tasks import bound_batches, share
 from parcelwise.llm.texts import Texts
 from parcelwise.operators.ranking import top_per_group
@@ -74,7 +73,7 @@ class VectorIndex:
                 yield pa.record_batch([*batch.columns, packed, *scalars.T], [*batch.schema.names, "code", *_SCALARS])
 
         schema = ", ".join([usable.schema.toDDL(), "code binary", *(f"{name} double" for name in _SCALARS)])
-        return cls(usable.mapInArrow(encode, schema), count, dimensions, quantiser)
+        return cls(_once_per_id(usable).mapInArrow(encode, schema), count, dimensions, quantiser)
 
     def save(self, index_dir: str) -> None:
         """Publish the rows and their rotation together, so that later searches need not encode the vectors again."""
@@ -103,14 +102,14 @@ class VectorIndex:
         sides are dealt by id into blocks of up to about `block_numbers` numbers, and a task holds one block of each.
         An empty side gives no rows.
         """
-        queries = _usable(queries).where(F.size("vector") == self.dimensions)
+        queries = _once_per_id(_usable(queries).where(F.size("vector") == self.dimensions))
         width = max(self.dimensions, LEAST_VECTOR_NUMBERS)
         size = min(max(self.count * width // ENOUGH_BLOCKS, SMALLEST_BLOCK), block_numbers)
         blocks, batches = (rows * width // size + 1 for rows in (self.count, queries.count()))
         tasks = max(queries.sparkSession.sparkContext.defaultParallelism, blocks * batches // 4)
 
         def deal(rows: DataFrame, own: str, owns: int, other: str, others: int):
-            placed = rows.withColumns({own: F.pmod(F.hash("vec_id"), F.lit(owns)), "hash": F.xxhash64("vector")})
+            placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(owns)))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
             return copied.repartition(tasks, "block", "batch").groupBy("block", "batch")
 
@@ -187,15 +186,15 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _once_per_id(rows: pa.Table) -> pa.RecordBatch:
-    rows = rows.sort_by([("vec_id", "ascending"), ("hash", "ascending")])
-    return rows.take(run_offsets(rows["vec_id"].to_numpy())[:-1]).combine_chunks().to_batches()[0]
+def _once_per_id(rows: DataFrame) -> DataFrame:
+    """Blocks are dealt by id, so one that is very common must shrink to a single row first."""
+    return top_per_group(rows, ["vec_id"], [F.xxhash64("vector")], 1).drop("rank")
 
 
 def _search_block(quantiser: Quantiser, k: int, confidence: float, block: pa.Table, batch: pa.Table) -> pa.Table:
     if not len(block) or not len(batch):
         return _MATCHES.empty_table()
-    block, batch = _once_per_id(block), _once_per_id(batch)
+    (block,), (batch,) = (rows.sort_by("vec_id").combine_chunks().to_batches() for rows in (block, batch))
     ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
     codes = Texts.of(block["code"]).data.reshape(len(block), -1)
     scalars = np.column_stack([block[name].to_numpy() for name in _SCALARS])

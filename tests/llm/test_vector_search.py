@@ -59,6 +59,13 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     assert [row[2] for row in rows_of(found)] == [0, 3, 9, 12]
 
 
+def test_a_very_common_id_is_indexed_once_whatever_the_order_of_rows(spark):
+    rows = [(min(number, 3), [1.0, float(number)]) for number in range(900)]
+    forward, backward = (VectorIndex.build(embeddings(spark, each)).rows for each in (rows, rows[::-1]))
+    assert forward.count() == 4
+    assert rows_of(forward.select("vec_id", "vector")) == rows_of(backward.select("vec_id", "vector"))
+
+
 def test_unusable_and_repeated_rows_and_fewer_candidates_than_asked(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 2.0**100]), (3, [0.5, 0.0]), (None, [1.0, 1.0])]
