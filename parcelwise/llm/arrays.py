@@ -31,6 +31,32 @@ def run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int | np.ndarray,
     return mix((sums[starts + length] - sums[starts]) * inverse_powers[starts])
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in rising order, and where each came from, as a stable argsort tells.
+
+    Sorting plain numbers is several times faster than that, so each index takes the place of its hash's lowest bits.
+    """
+    index_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~index_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= index_bits
+    order = tagged.view(np.int64)
+    ranked = hashes.take(order)
+    if (ranked[1:] < ranked[:-1]).any():
+        by_all_bits = np.argsort(ranked, kind="stable")
+        return ranked[by_all_bits], order[by_all_bits]
+    return ranked, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in rising order, where each first occurs, and which of them each given hash is."""
+    ranked, order = sort_hashes(hashes)
+    runs, inverse = run_offsets(ranked), np.empty(len(hashes), np.int64)
+    inverse[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return ranked[runs[:-1]], order[runs[:-1]], inverse
+
+
 def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     """In which of so many equal ranges each hash lies. Sorted hashes give sorted ranges."""
     return ((hashes >> 32) * np.uint64(ranges) >> 32).astype(np.int64)

@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from parcelwise.llm.arrays import GOLDEN, mix, range_of, run_offsets
+from parcelwise.llm.arrays import GOLDEN, distinct_hashes, mix, range_of, run_offsets
 
 MAX_RANK_BITS = 14
 MAX_OPEN_FILES = 8_192
@@ -42,7 +42,7 @@ class HashArrays:
 
     def write(self, number: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store one file's sorted, distinct hashes. It appears whole or not at all, so a task may be run again."""
-        _, first, ranks = np.unique(row_hashes(rows), return_index=True, return_inverse=True)
+        _, first, ranks = distinct_hashes(row_hashes(rows))
         entries, rank_bits = hashes << self.file_bits, len(first).bit_length()
         if rank_bits <= MAX_RANK_BITS:
             entries, rows = entries >> rank_bits << rank_bits | ranks.astype(np.uint64), rows[first]
@@ -62,7 +62,7 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of counts, and which of them belongs to each hash. Row 0 is all zeros, for the absent hashes."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
+        distinct, _, inverse = distinct_hashes(hashes)
         numbers, wanted = self.file_of(distinct), distinct << self.file_bits
         runs = run_offsets(numbers).tolist()
         present, found = np.zeros(len(distinct), bool), [np.zeros((1, self.width), np.uint64)]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.arrays import expand, offsets_of, run_offsets
+from parcelwise.llm.arrays import expand, offsets_of, run_offsets, sort_hashes
 from parcelwise.llm.hash_arrays import HashArrays, row_hashes
 from parcelwise.llm.tasks import bound_batches, chunks, tasks_for, utf8
 from parcelwise.llm.texts import Texts
@@ -176,9 +176,8 @@ def _received(batches: Iterator[pa.RecordBatch], n: int, width: int) -> tuple[np
 
 def _summed(rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the distinct n-grams, and their rows with all further columns summed."""
-    hashes = row_hashes(rows[:, :n])
-    order = np.argsort(hashes)
-    hashes, rows = hashes[order], rows.take(order, axis=0)
+    hashes, order = sort_hashes(row_hashes(rows[:, :n]))
+    rows = rows.take(order, axis=0)
     last = run_offsets(hashes)[1:] - 1
     for column in rows.T[n:]:
         np.cumsum(column, out=column)

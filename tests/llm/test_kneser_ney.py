@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from parcelwise.llm.arrays import distinct_hashes
 from parcelwise.llm.hash_arrays import HashArrays
 from parcelwise.llm.kneser_ney import FALLBACK_DISCOUNTS, NgramModel, discounts, score_documents
 from parcelwise.llm.varints import decode_varints, encode_varints
@@ -27,6 +28,13 @@ def test_varints_make_the_round_trip(values):
     assert decode_varints(encode_varints(np.array(values, np.uint64)).data).tolist() == values
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_hashes_are_told_apart_also_by_their_lowest_bits(values):
+    hashes = np.array(values, np.uint64)
+    np.testing.assert_equal(distinct_hashes(hashes), np.unique(hashes, return_index=True, return_inverse=True))
+
+
 @pytest.mark.parametrize("distinct_rows", [3, 100_000])
 def test_stored_arrays_return_their_rows_and_zeros_for_other_hashes(tmp_path, distinct_rows):
     hashes = np.sort(np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64))
