@@ -7,7 +7,7 @@ the arrays into memory and looks up a chunk's n-grams together, so the texts are
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from parcelwise.llm.hash_arrays import HashArrays, extend_hashes
+from parcelwise.llm.hash_arrays import HashArrays, extend_hashes, row_hashes
 from parcelwise.llm.ngram_counts import (
     ADJUSTED_SHORTFALL,
     CHUNK_BYTES,
@@ -26,9 +26,9 @@ from parcelwise.llm.ngram_counts import (
     TEXT_BYTES_PER_FILE,
     TWICE,
     count_ngrams,
-    token_ids,
+    tokenise,
 )
-from parcelwise.llm.tasks import map_texts, with_fields
+from parcelwise.llm.tasks import map_texts, share, with_fields
 from parcelwise.llm.texts import struct_of
 from parcelwise.sources.storage import Folder
 from parcelwise.workspace import new_folder
@@ -101,20 +101,19 @@ class NgramModel:
         with a half added to each. All unseen words are one more token type. Each row is scored on its own, so other
         columns, repeated rows and empty tables need no care.
         """
-        return map_texts(text, self._score_chunk, _RESULT, CHUNK_BYTES)
+        # Only the files' names are shared. A worker then keeps its mappings from one task to the next.
+        model = share(SparkSession.active(), self)
+        return map_texts(text, lambda chunk: model.value._score_chunk(chunk), _RESULT, CHUNK_BYTES)
 
     def _score_chunk(self, texts: pa.Array) -> pa.StructArray:
-        ids, offsets = token_ids(self.vocabulary, texts)
+        distinct, id_of, offsets = tokenise(self.vocabulary, texts)
         words = self.summaries[0]
         types = words["n1"] + words["n2"] + words["n3"] + words["n4"] + words["more"]
-        probabilities = np.full(len(ids), 1 / (types + 1))
+        probabilities = 1 / (types + 1)
         # For each context: the sum of its followers' adjusted counts, and how many of those are 1, 2 and more.
         contexts = np.array([[words["adjusted"], words["n1"], words["n2"], types - words["n1"] - words["n2"]]], float)
-        context_of, hashes = np.zeros(len(ids), np.int64), np.zeros_like(ids)
-        for table, summary in zip(self.tables, self.summaries):
-            # An n-gram that reaches back into the text before holds an end and then a beginning, so it is never found.
-            hashes = extend_hashes(np.roll(hashes, 1), ids)
-            rows, row_of = table.lookup(hashes)
+        context_of = 0
+        for table, summary, (rows, row_of) in zip(self.tables, self.summaries, self._look_up(distinct, id_of)):
             rows = rows.view(np.int64).T
             if table is self.tables[0]:
                 counts = rows[COUNT][row_of]
@@ -141,6 +140,21 @@ class NgramModel:
             perplexity=10 ** (-score / n_tokens),
         )
 
+    def _look_up(self, distinct: np.ndarray, id_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, rows of counts, and which of them belongs to the n-gram that ends at each token."""
+        hashes = row_hashes(distinct[:, None])
+        rows, row_of = self.tables[0].lookup(hashes)
+        ids, hashes, row_of = distinct.take(id_of), hashes.take(id_of), row_of.take(id_of)
+        yield rows, row_of
+        for table in self.tables[1:]:
+            # An n-gram that reaches back into the text before holds an end and then a beginning, so it is never found.
+            hashes = extend_hashes(np.roll(hashes, 1), ids)
+            # Only an n-gram whose prefix and suffix were both found can be in the table.
+            possible = np.flatnonzero((row_of > 0) & np.roll(row_of > 0, 1))
+            row_of = np.zeros(len(ids), np.int64)
+            rows, row_of[possible] = table.lookup(hashes.take(possible))
+            yield rows, row_of
+
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Add the fields of `model.scores(text)` to every row. They replace any columns of the same names."""

@@ -1,7 +1,8 @@
 """Counting all n-grams of a corpus, with the statistics that Kneser-Ney smoothing needs, into sorted hash arrays.
 
-Each order takes one pass over the texts and one shuffle. Counts are summed within a chunk of texts before they are
-sent, and go by the hash of the whole n-gram, so neither a common word nor a common context makes a large group.
+Each order takes one pass over the texts and one shuffle; the pass that counts single words also numbers them. Counts
+are summed within a chunk of texts before they are sent, and go by the hash of the whole n-gram, so neither a common
+word nor a common context makes a large group.
 
 Smoothing also asks how many distinct words precede and follow an n-gram. If no longer n-gram ever repeated, both
 would equal its plain count. So the orders are counted from the highest down, and only the n-grams that do repeat, a
@@ -56,8 +57,8 @@ def count_ngrams(
     """Write the vocabulary and a table per order into `folder`. Returns them, and each order's `SUMMARY`."""
     bound_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(utf8("text"), F.lit(b"")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 4)).first()[0] or 0
-    file_bits = (size // text_bytes_per_file).bit_length()
+    size, documents = texts.agg(F.sum(F.octet_length("text") + 4), F.count("*")).first()
+    file_bits = ((size or 0) // text_bytes_per_file).bit_length()
 
     def new_table(name: str, width: int) -> HashArrays:
         place = folder / f"{name}-{uuid.uuid4().hex}"
@@ -72,25 +73,27 @@ def count_ngrams(
 
     vocabulary, tables, summaries = new_table("words", 1), [], []
     with short_lived_shuffles(docs.sparkSession):
-        corrections = _build(vocabulary, blocks_of(partial(_word_blocks, vocabulary)), _number_words)
+        words = _build(vocabulary, blocks_of(partial(_word_blocks, vocabulary)), partial(_number_words, documents))
+        words = words.drop(*SUMMARY)
+        corrections = words.limit(0)
         for n in range(order, 0, -1):
             table = new_table(f"{n}-grams", 1 if n == order else len(STATISTICS))
-            counted = blocks_of(partial(_ngram_blocks, vocabulary, n))
+            counted = blocks_of(partial(_ngram_blocks, vocabulary, n)) if n > 1 else words
             corrections = _build(table, counted.union(corrections.select(counted.columns)), partial(_store_ngrams, n))
             tables.insert(0, table)
             summaries.insert(0, corrections.agg(*(F.sum(name).alias(name) for name in SUMMARY)).first().asDict())
     return vocabulary, tables, summaries
 
 
-def token_ids(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's word ids between `BEGIN` and `END`, laid end to end, and the offsets of the texts."""
+def tokenise(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words between `BEGIN` and `END`: the distinct ids, which each token has, and the texts' offsets."""
     words = Texts.of(texts).ascii_lower().words()
     offsets = offsets_of(words.counts + 2)
-    ids = np.full(offsets[-1], END, np.uint64)
-    ids[offsets[:-1]] = BEGIN
     known, places = vocabulary.lookup(row_hashes(words.hashes()[:, None]))
-    ids[expand(offsets[:-1] + 1, words.counts)] = known[places, 0]
-    return ids, offsets
+    id_of = np.full(offsets[-1], len(known) + 1)
+    id_of[offsets[:-1]] = len(known)
+    id_of[expand(offsets[:-1] + 1, words.counts)] = places
+    return np.append(known, np.array([BEGIN, END], np.uint64)), id_of, offsets
 
 
 def _build(table: HashArrays, blocks: DataFrame, finish: Callable[..., list[pa.RecordBatch]]) -> DataFrame:
@@ -115,18 +118,23 @@ def _word_blocks(vocabulary: HashArrays, texts: pa.Array) -> pa.RecordBatch:
     return _blocks(vocabulary, np.column_stack([hashes, counts.astype(np.uint64)]), 1)
 
 
-def _number_words(vocabulary: HashArrays, number: int, batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """Common words get small ids, which take few bytes to send."""
+def _number_words(
+    documents: int, vocabulary: HashArrays, number: int, batches: Iterator[pa.RecordBatch]
+) -> list[pa.RecordBatch]:
+    """Write one file, and return the counts of its words by id. Common words get small ids, which are cheap to send."""
     hashes, rows = _received(batches, 1, 2)
     ranks = np.argsort(np.argsort(~rows[:, 1], kind="stable"))
-    vocabulary.write(number, hashes, (FIRST_WORD + ranks * vocabulary.files + number).astype(np.uint64)[:, None])
-    return []
+    rows[:, 0] = FIRST_WORD + ranks * vocabulary.files + number
+    vocabulary.write(number, hashes, rows[:, :1])
+    if number == 0 and documents:
+        rows = np.vstack([rows, np.array([[BEGIN, documents], [END, documents]], np.uint64)])
+    return [_blocks(vocabulary, rows, 1)]
 
 
 def _ngram_blocks(vocabulary: HashArrays, n: int, texts: pa.Array) -> pa.RecordBatch:
-    ids, offsets = token_ids(vocabulary, texts)
-    starts = expand(offsets[:-1], np.maximum(np.diff(offsets) - n + 1, 0))
-    columns = [ids[starts + step] for step in range(n)]
+    distinct, id_of, offsets = tokenise(vocabulary, texts)
+    ids, starts = distinct.take(id_of), expand(offsets[:-1], np.maximum(np.diff(offsets) - n + 1, 0))
+    columns = [ids[step:].take(starts) for step in range(n)]
     return _blocks(vocabulary, np.column_stack([*columns, np.ones(len(starts), np.uint64)]), n)
 
 
