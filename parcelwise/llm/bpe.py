@@ -3,8 +3,6 @@
 A text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash resolves, for a whole batch
 at once, those that are in the vocabulary as they stand. Each of the others is merged from a linked list of its bytes,
 with a heap that yields the adjacent pair of lowest rank, so even a very long pre-token takes n log n steps.
-
-Letters and digits are those of Unicode 16, as in the tiktoken library. Later ones are split off like punctuation.
 """
 
 from __future__ import annotations
@@ -19,31 +17,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from parcelwise.llm.arrays import offsets_of
 from parcelwise.llm.perfect_hash import PerfectHash
+from parcelwise.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from parcelwise.llm.tasks import array_function, map_texts, share
 from parcelwise.llm.texts import Texts, struct_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k"
-# The pattern that splits text into pre-tokens for that vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The code points of the letters and digits that the `regex` package knows but Unicode 16 does not.
-LATER_CHARACTERS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
-    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
-    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
-    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-""".split()
 MAX_VOCABULARY = 2_000_000
 CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 40
 
-_LATER = "[" + "".join("-".join(chr(int(code, 16)) for code in span.split("-")) for span in LATER_CHARACTERS) + "]"
-
 
 class Tokenizer:
     """A vocabulary of byte strings and their ranks, shared with the executors. It must hold all 256 single bytes."""
@@ -100,11 +86,11 @@ class Vocabulary:
         self._ranks = dict(ranks)
         self._whole = PerfectHash(ranks)
         self._tokens, self._ids = pa.array(list(ranks), pa.binary()), pa.array(list(ranks.values()), pa.int32())
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._merged: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = pa.array(list(self._split(texts.fill_null(b""))), pa.list_(pa.binary()))
+        pieces = self._splitter.split(texts)
         distinct = pieces.values.dictionary_encode()
         ids = Texts.of(self._packed_ids(distinct.dictionary).take(distinct.indices)).joined(pieces.offsets.to_numpy())
         return pa.ListArray.from_arrays((ids.offsets // 4).astype(np.int32), ids.data.view(np.int32))
@@ -114,15 +100,6 @@ class Vocabulary:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
-        has_later = pc.match_substring_regex(texts.cast(pa.binary()).view(pa.string()), _LATER)
-        for data, later in zip(texts.to_pylist(), has_later.to_pylist()):
-            text = data.decode(errors="replace")
-            if later:
-                yield [text[slice(*match.span())] for match in self._pattern.finditer(regex.sub(_LATER, "?", text))]
-            else:
-                yield self._pattern.findall(text)
-
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token, as the bytes of 32-bit integers."""
         whole = self._whole.lookup(pieces)

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import unicodedata
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelwise.llm import bpe
-from parcelwise.llm.bpe import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer, Vocabulary
+from parcelwise.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, Vocabulary
 from parcelwise.llm.perfect_hash import PerfectHash
+from parcelwise.llm.pre_tokens import CONTRACTIONS, SPLIT_PATTERN, Splitter
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -54,6 +56,12 @@ def test_every_character_is_split_off_as_the_library_does(vocabulary, library):
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != library(text)] == []
 
 
+def test_array_operations_split_every_short_text_as_the_pattern_does():
+    parts = [*(part.encode() for part in [*CONTRACTIONS, *"'lrS7!é \n\u0558"]), b"\xc3", b""]
+    texts = pa.array([None, *(b"".join(chosen) for chosen in product(parts, repeat=4))])
+    assert Splitter(SPLIT_PATTERN).split(texts).equals(Splitter(f"(?:{SPLIT_PATTERN})").split(texts))
+
+
 def test_forgetting_merged_pieces_changes_nothing(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PIECES", 5)
     assert vocabulary.encode(pa.array([prose(1, 300, 50)], pa.binary())).to_pylist() == [library(prose(1, 300, 50))]
