@@ -91,9 +91,8 @@ class ShardedCorpus:
         """A row per input row, from a visit that computes one for each document of a shard, with its `doc_id`."""
         if not self._crowded:
             return self.visit(notes, compute, schema)
-        found = self.visit(
-            notes, lambda shard, own: compute(shard, own).append_column("copies", shard.copies), f"{schema}, copies long"
-        )
+        schema = f"{schema}, copies long"
+        found = self.visit(notes, lambda shard, own: compute(shard, own).append_column("copies", shard.copies), schema)
         lots = found.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_LOT))))
         # A stated number of partitions, as adaptive execution would merge these few rows before they multiply.
         spread = lots.repartition(max(self._tasks, found.sparkSession.sparkContext.defaultParallelism), *lots.columns)
