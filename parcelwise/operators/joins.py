@@ -36,19 +36,19 @@ def skewed_join(frame: DataFrame, summary: DataFrame, keys: str | list[str], how
     return frame.join(summary.repartition(F.xxhash64(*names)), names, how)
 
 
-def salted_join(frame: DataFrame, lookup: DataFrame, key: str, member: str) -> DataFrame:
-    """Inner join of rows in which one `key` may be very common to a `lookup` that is cheap to count.
+def salted_join(frame: DataFrame, lookup: DataFrame, key: str, member: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of rows in which one `key` may be very common to a `lookup` that is cheap to count.
 
     A short lookup is broadcast. Otherwise the rows of each common key are salted by their `member` column, as many
     ways as their number calls for. Unlike adaptive splitting, this holds whatever the settings and the next step.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return frame.join(F.broadcast(lookup), key)
+        return frame.join(F.broadcast(lookup), key, how)
     counted = frame.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     common, salts = broadcast_if_small(counted.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
     salted = frame.join(common, key, "left").withColumn("_salt", F.pmod(F.xxhash64(member), salts))
     copied = lookup.join(common, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def each_with_all(frame: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,10 +26,10 @@ class Outputs:
         self.spark = spark
         self.folder = Folder(spark, output_dir) if output_dir else new_folder(spark, "output")
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, options: Mapping | None = None) -> DataFrame:
         """Publish a Parquet table and return it as stored. `frame` may read the version it replaces."""
         staged = self.staging_folder()
-        frame.write.parquet(str(staged))
+        frame.write.options(**options or {}).parquet(str(staged))
         return self.spark.read.schema(frame.schema).parquet(str(self.publish(name, staged)))
 
     def write_csv(self, name: str, frame: DataFrame) -> None:

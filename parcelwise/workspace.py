@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch: ContextVar[list[Folder]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave that to its warehouse folder."""
@@ -38,14 +41,36 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return own / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, partition_by: str | None = None, options: Mapping | None = None) -> DataFrame:
     """Compute a frame once into the shared folder, which cuts its lineage, and read it back.
 
     It is stored as Parquet rather than checkpointed: later steps then read only the columns they need, and Spark
     knows its true size, so it joins by broadcast exactly when it proves small. The folder written here is removed
     when the application ends.
     """
-    return _store(frame, frame.sparkSession)[0]
+    return _store(frame, frame.sparkSession, partition_by, options)[0]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, remove the tables that this thread has stored in it.
+
+    The block is given a `materialise` of its own for the results that are to outlive it.
+    """
+    outer, own = _scratch.get([]), []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        stored = materialise(frame)
+        outer.append(own.pop())
+        return stored
+
+    token = _scratch.set(own)
+    try:
+        yield keep
+    finally:
+        _scratch.reset(token)
+        for folder in own:
+            folder.remove()
 
 
 @contextmanager
@@ -85,8 +110,11 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _store(frame: DataFrame, spark: SparkSession) -> tuple[DataFrame, Folder]:
+def _store(
+    frame: DataFrame, spark: SparkSession, partition_by: str | None = None, options: Mapping | None = None
+) -> tuple[DataFrame, Folder]:
     folder = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").parquet(str(folder))
+    frame.write.mode("errorifexists").options(**options or {}).parquet(str(folder), partitionBy=partition_by)
     folder.remove_at_exit()
+    _scratch.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(str(folder)), folder

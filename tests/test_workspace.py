@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from parcelwise.stages import side_by_side, stage
-from parcelwise.workspace import CHECKPOINT_SETTING, LoopTable, materialise, materialised, shared_folder
+from parcelwise.workspace import CHECKPOINT_SETTING, LoopTable, materialise, materialised, scratch_tables, shared_folder
 
 
 def test_a_stored_frame_is_read_from_the_folder_that_the_session_names(spark):
@@ -33,6 +33,18 @@ def test_a_loop_keeps_only_the_last_versions_of_its_table(spark, versions):
     assert [file for file in files if file.exists()] == files[-versions:]
 
 
+def test_scratch_tables_go_and_what_is_kept_belongs_to_the_enclosing_block(spark):
+    def stored_by(store) -> Path:
+        return Path(store(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    with scratch_tables() as keep:
+        with scratch_tables() as keep_a_while:
+            files = [stored_by(materialise), stored_by(keep_a_while)]
+        files.append(stored_by(keep))
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
