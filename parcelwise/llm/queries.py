@@ -1,4 +1,4 @@
-"""Each operator as a report on the corpus tables of one folder: `documents`, `benchmark` and `embeddings`.
+"""Each operator as a report on the corpus tables of one folder: `documents`, `benchmark`, `embeddings` and `pages`.
 
 Where an operator returns texts or token ids, its report holds their SHA-256, so that two runs are cheap to compare.
 """
@@ -16,6 +16,8 @@ from parcelwise.llm.bpe import DEFAULT_VOCABULARY, Tokenizer
 from parcelwise.llm.decontamination import find_contamination
 from parcelwise.llm.kneser_ney import NgramModel, score_documents
 from parcelwise.llm.language_id import identify_languages, train_language_tagger
+from parcelwise.llm.lexical_search import LexicalIndex
+from parcelwise.llm.main_text import extract_main_text
 from parcelwise.llm.pseudonyms import pseudonymise, session_secret
 from parcelwise.llm.simhash import near_duplicate_groups
 from parcelwise.llm.substring_dedup import remove_repeated_passages
@@ -114,6 +116,18 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), session_secret(spark))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that BM25 ranks highest."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def _held_out(one_in: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1).alias("held_out")
 

@@ -128,7 +128,11 @@ def test_spellings_of_one_ipv6_address_stay_linked():
 
 @pytest.mark.parametrize(
     ("before", "value", "after"),
-    [("2021 ", "4111 1111 1111 1111", ""), ("AB12 ", "4111 1111 1111 1111", ""), ("", "BE68 5390 0754 7034", " 2021 A")],
+    [
+        ("2021 ", "4111 1111 1111 1111", ""),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 2021 A"),
+    ],
 )
 def test_a_neighbour_that_spoils_the_check_does_not_hide_a_value(before, value, after):
     pseudonym, counts = FORWARD.replace(value)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import os
+import re
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
@@ -44,7 +46,7 @@ def held_out(docs, one_in: int) -> list[bool]:
     return [crc32(str(doc_id).encode()) % one_in == 1 for doc_id in docs["doc_id"]]
 
 
-@pytest.mark.parametrize("report", [queries.repeated_passages, queries.benchmark_overlap])
+@pytest.mark.parametrize("report", [queries.repeated_passages, queries.benchmark_overlap, queries.benchmark_matches])
 def test_report_matches_its_definition(spark, data_dir, report):
     connection = duckdb.connect(config={"temp_directory": ""})
     for name in ("documents", "benchmark"):
@@ -108,6 +110,15 @@ def test_nearest_embeddings(spark, data_dir):
     assert len(found) == len(wanted) and len(wanted.intersection(found)) >= 0.98 * len(wanted)
 
 
+def test_page_texts_are_what_the_article_elements_hold(spark, data_root):
+    wanted = []
+    for page in pq.read_table(data_root / "sf0.01/pages.parquet").sort_by("page_id").to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        wanted.append((page["page_id"], page["url"], text, len(text)))
+    assert rows_of(queries.page_texts(spark, str(data_root / "sf0.01"))) == wanted
+
+
 def test_only_documents_with_personal_data_change(spark, secret, data_dir, docs):
     rows, found = sorted(queries.pseudonymised_documents(spark, data_dir).collect()), Counter()
     for row, text in zip(rows, docs["text"], strict=True):
