@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 MIN_ROWS_PER_TASK = 1_000
@@ -15,3 +20,13 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     return max(min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)
+
+
+def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column by which a task's batches are sorted, and a stream of the rows that have it."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+        return (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]) if end)
+
+    return groupby((run for batch in batches for run in runs(batch)), key=lambda run: run[key][0].as_py())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
-from parcelwise.operators.inheritance import Rule, pass_down
+from parcelwise.operators.inheritance.rules import Rule
+from parcelwise.operators.inheritance.settle import pass_down
 from parcelwise.operators.joins import flag_members, with_group_totals
 from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
-from parcelwise.operators.inheritance import Rule, pass_down
+from parcelwise.operators.inheritance.rules import Rule
+from parcelwise.operators.inheritance.settle import pass_down
 from parcelwise.operators.joins import salted_join, skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.recommend.book import PAIR, Book

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from parcelwise.operators.components import connected_components
-from parcelwise.operators.inheritance import NotSettledError, Rule, pass_down
+from parcelwise.operators.inheritance import doubling, windows
+from parcelwise.operators.inheritance.rules import Rule
+from parcelwise.operators.inheritance.settle import NotSettledError, pass_down
 from parcelwise.plans.recommend.recommender import MEAN_OF_OFFERS
+from parcelwise.workspace import shared_folder
 from tests.support import rows_of
 
 OFFER_SCHEMA, EDGE_SCHEMA = "node long, item long, total long, holders long", "heir long, source long"
@@ -25,6 +30,13 @@ def settle_one_by_one(offers, edges) -> list[tuple]:
     return sorted((node, item, sum(w), len(w)) for node, items in weights.items() for item, w in items.items())
 
 
+def lowest_one_by_one(offers, edges, count: int) -> list[tuple]:
+    items = defaultdict(list)
+    for node, item, _, _ in settle_one_by_one(offers, edges):
+        items[node].append(item)
+    return [(node, item) for node in items for item in items[node][:count]]
+
+
 def tangle(nodes: int) -> tuple[list, list]:
     chance = random.Random(4)
     edges = {(heir, chance.randrange(-3, heir)) for heir in range(nodes) for _ in range(2)}
@@ -37,6 +49,16 @@ def settle(spark, offers, edges, rule=MEAN_OF_OFFERS, **bounds) -> list[tuple]:
     return rows_of(pass_down(*frames, rule, **bounds))
 
 
+@pytest.fixture
+def passes():
+    with patch("parcelwise.operators.inheritance.settle.through_windows", wraps=windows.through_windows) as counted:
+        yield counted
+
+
+def stored_tables(spark) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/stage-*"))
+
+
 def test_a_score_is_rounded_half_to_even_before_it_is_handed_on(spark):
     offers = [(1, 7, 11, 1), (1, 7, 21, 1), (2, 7, 21, 1)]
     assert settle(spark, offers, [(2, 1), (3, 2)]) == [(1, 7, 32, 2), (2, 7, 37, 2), (3, 7, 18, 1)]
@@ -51,10 +73,8 @@ def test_scores_match_taking_the_nodes_one_by_one(spark, window_edges):
 @pytest.mark.parametrize("window_edges", [10_000, 60])
 def test_keeping_only_the_lowest_items_loses_none_of_them(spark, window_edges):
     offers, edges = tangle(50)
-    items = defaultdict(list)
-    for node, item, _, _ in settle_one_by_one(offers, edges):
-        items[node].append(item)
-    wanted = [(node, item) for node in items for item in items[node][:2]]
+    offers, edges = [*offers, (70, 1, 11, 1)], [*edges, (71, 70)]
+    wanted = lowest_one_by_one(offers, edges, 2)
     assert settle(spark, offers, edges, Rule({}, lowest=2), window_edges=window_edges) == wanted
 
 
@@ -68,6 +88,35 @@ def test_a_chain_settles_however_many_windows_it_needs(spark):
     assert settle(spark, [(0, 5, 11, 1)], edges, window_edges=1) == [(node, 5, 11, 1) for node in range(8)]
 
 
+def test_components_settle_side_by_side_in_one_pass_that_leaves_one_table(spark, passes):
+    edges = [(node, node - 300) for node in range(300, 3_000)] + [(node, node - 1) for node in range(5_000, 5_150)]
+    offers = [(node, node % 4, 11 + 5 * (node % 3), 1) for node in range(0, 6_000, 7)]
+    before = stored_tables(spark)
+    with patch("parcelwise.operators.inheritance.settle.MAX_ROWS_PER_TASK", 12):
+        assert settle(spark, offers, edges, window_edges=600) == settle_one_by_one(offers, edges)
+    assert passes.call_count == len(stored_tables(spark) - before) == 1
+
+
+def test_a_giant_with_ids_in_no_order_takes_far_fewer_passes_than_it_fills_windows(spark, passes):
+    ids = random.Random(1).sample(range(20_000), 20_000)
+    edges = [(max(pair), min(pair)) for step in (1, 2) for pair in zip(ids, ids[step:])]
+    offers = [(node, node % 3, 11 + 5 * (node % 4), 1) for node in range(0, 20_000, 2)]
+    before = stored_tables(spark)
+    assert settle(spark, offers, edges, window_edges=len(edges) // 10) == settle_one_by_one(offers, edges)
+    assert passes.call_count == len(stored_tables(spark) - before) == 2
+
+
+@pytest.mark.parametrize("with_side_branches", [False, True])
+def test_the_lowest_items_of_a_deep_giant_take_logarithmically_many_passes(spark, with_side_branches):
+    depth = 500
+    edges = [(2 * hop, 2 * hop - back) for hop in range(1, depth) for back in (2, 1)[: 1 + with_side_branches]]
+    offers, before = [(node, node * 7 % 11, 11, 1) for node in (0, 1, 2, 301, 640)], stored_tables(spark)
+    with patch.object(doubling, "_one_pass", wraps=doubling._one_pass) as doublings:
+        assert settle(spark, offers, edges, Rule({}, lowest=3), window_edges=10) == lowest_one_by_one(offers, edges, 3)
+    assert doublings.call_count <= depth.bit_length() + 4
+    assert len(stored_tables(spark) - before) == 2
+
+
 def test_items_and_edges_may_span_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
