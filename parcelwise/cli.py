@@ -1,4 +1,4 @@
-"""The command line: `recommend` runs the main job, `features` prepares exports, and `run` starts one of the `jobs`."""
+"""The command line: `recommend` runs the main job, `features` and `convert` take exports, `run` starts other `jobs`."""
 
 from __future__ import annotations
 
@@ -17,9 +17,11 @@ from parcelwise.plans.exports import prepare_features
 from parcelwise.plans.recommend.jobs import recommend
 from parcelwise.plans.recommend.renumbering import ID_ORDERS
 from parcelwise.plans.recommend.settings import LIKENESSES, ORDERS, VETOES, Settings
+from parcelwise.plans.upkeep.source_files import standardise_export
 from parcelwise.session import build_session
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.outputs import Outputs
+from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.sources.tables import Tables
 
 
@@ -48,8 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "recommend":
             settings = _settings(parser, options)
             tables = Tables(build_session(options.master), _location(options), undeclared=options.undeclared_features)
-            recommend(tables, options.output, settings, id_order=options.id_order)
-            print(f"Wrote {options.output}/suggestions")
+            recommend(tables, options.output, settings, id_order=options.id_order, single_file=options.single_file)
+            print(f"Published the suggestions in {options.output}")
+        elif options.command == "convert":
+            standardise_export(build_session(options.master), options.export, options.table, options.destination)
+            print(f"Published {options.destination}")
         elif options.command == "features":
             prepare_features(build_session(options.master), _location(options), options.output)
             print(f"Wrote the four feature tables in {options.output}")
@@ -97,6 +102,12 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help=folder_help)
     commands.add_parser("features", parents=[exports], help="write the four feature tables of exports as they come")
 
+    convert = commands.add_parser("convert", help="rewrite another tool's export as one standard CSV file")
+    convert.add_argument("table", choices=list(SCHEMAS), metavar="TABLE", help="which table the export holds")
+    convert.add_argument("export", help="the file, or folder of files, to read")
+    convert.add_argument("destination", help="the file to write")
+    convert.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     recommend = commands.add_parser("recommend", parents=[exports], help="write suggestions for the targets as CSV")
     for flag, kind, meaning in (
         ("--neighbours", int, "similar accounts consulted for each target"),
@@ -113,6 +124,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     recommend.add_argument("--inherit", action=argparse.BooleanOptionalAction, help="pass candidates between targets")
     recommend.add_argument("--similar-by", choices=LIKENESSES, help="what makes them similar (default: %(default)s)")
     recommend.add_argument("--undeclared-features", action="store_true", help="make further flags and numbers features")
+    recommend.add_argument("--single-file", action="store_true", help="write suggestions.csv rather than a folder")
     recommend.add_argument(
         "--id-order",
         choices=ID_ORDERS,

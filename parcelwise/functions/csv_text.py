@@ -1,4 +1,4 @@
-"""Strict reading of CSV text: splitting a record into fields, and giving a field its type."""
+"""CSV text: telling where quotes are open, splitting and joining the fields of a record, and typing a field."""
 
 from __future__ import annotations
 
@@ -12,17 +12,38 @@ from parcelwise.functions.numbers import finite
 NULL_SPELLINGS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # An RFC 4180 field. Possessive quantifiers keep the regex engine from backtracking or recursing on long text.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPENED}"|[^",\r\n]*+'
+# Many tools quote a field only if it starts with a quote or holds a separator, and leave other quotes bare.
+_LAX_FIELD = rf'{_OPENED}"|(?!")[^,\r\n]*+'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INFINITE = r"\A[+-]?(?i:inf|infinity)\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 
-def split_record(record: Column, field_count: int) -> Column:
+def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
+    """Whether a line ends within a quoted field. Only a quote at the start of a field opens one."""
+    opened = F.concat(F.lit('"'), line) if starts_inside else line
+    ends_inside = opened.rlike(rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
+    return F.when(line.contains('"'), ends_inside).otherwise(starts_inside)
+
+
+def split_record(record: Column, field_count: int, bare_quotes: bool = False) -> Column:
     """The fields of a record, still quoted; null unless it is well formed and has `field_count` of them."""
-    well_formed = record.rlike(rf"\A(?:(?>{_FIELD}),){{{field_count - 1}}}(?>{_FIELD})\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")))
+    field = _LAX_FIELD if bare_quotes else _FIELD
+    well_formed = record.rlike(rf"\A(?:(?>{field}),){{{field_count - 1}}}(?>{field})\z")
+    return F.when(well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field}),")))
+
+
+def join_record(*texts: Column) -> Column:
+    """An RFC 4180 record. A null is an empty field, and is quoted if it would otherwise make a blank line."""
+
+    def field(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]' + r"|\A\s*\z" * (len(texts) == 1)), in_quotes).otherwise(text)
+
+    return F.concat_ws(",", *(field(F.coalesce(text, F.lit(""))) for text in texts))
 
 
 def unquoted(field: Column) -> Column:

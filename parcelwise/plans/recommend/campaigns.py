@@ -51,9 +51,8 @@ def recommend_by_campaign(
     while pending := campaigns.join(completed, "campaign", "left_anti").orderBy("campaign").take(at_once):
         served = _serve(book, requests, [row.campaign for row in pending], outputs)
         completed = outputs.write_table(COMPLETED, completed.unionByName(served))
-    if completed.isEmpty():
-        return spark.createDataFrame([], f"campaign string, {_CSV_SCHEMA}")
-    published = spark.read.csv(str(outputs.folder / "campaigns"), f"{_CSV_SCHEMA}, folder string", header=True)
+    folders = outputs.members("campaigns")
+    published = outputs.read_group("campaigns", folders, "folder", _CSV_SCHEMA, format="csv", header=True)
     return published.join(completed, "folder").select("campaign", *SUGGESTION, "source")
 
 

@@ -26,8 +26,9 @@ def recommend(
     settings: Settings = Settings(),
     requests: str = "targets",
     id_order: str = "number",
+    single_file: bool = False,
 ) -> DataFrame:
-    """Serve the accounts listed in the table `requests`, and publish the CSV folder `suggestions`."""
+    """Serve the accounts listed in the table `requests`, into the CSV folder `suggestions` or `suggestions.csv`."""
 
     def serve(inputs: Tables) -> DataFrame:
         return Recommender(Book(inputs), inputs.read(requests, ["id_accs"]), settings).suggestions
@@ -38,7 +39,11 @@ def recommend(
         renumbering = Renumbering(tables, id_order, requests)
         suggestions = renumbering.restore(serve(renumbering.tables))
     suggestions = materialise(as_published(suggestions))
-    Outputs(tables.spark, output_dir).write_csv("suggestions", suggestions.select(*SUGGESTION))
+    outputs = Outputs(tables.spark, output_dir)
+    if single_file:
+        outputs.write_csv_file("suggestions.csv", suggestions, SUGGESTION, order=SUGGESTION)
+    else:
+        outputs.write_csv("suggestions", suggestions.select(*SUGGESTION))
     return suggestions
 
 

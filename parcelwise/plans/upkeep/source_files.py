@@ -1,4 +1,4 @@
-"""Loading the six CSV inputs into typed tables."""
+"""Loading the six CSV inputs into typed tables, and rewriting a foreign export as standard CSV."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.profiling import column_profile
+from parcelwise.sources.csv_files import CsvFiles
 from parcelwise.sources.outputs import Outputs
-from parcelwise.sources.schemas import JOB_INPUTS
+from parcelwise.sources.schemas import JOB_INPUTS, SCHEMAS
 from parcelwise.sources.tables import Tables
+from parcelwise.workspace import materialise
 
 
 def load_typed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,3 +27,16 @@ def load_typed_tables(spark: SparkSession, data_dir: str, output_dir: str | None
         for name, table in loaded.items()
     )
     return reduce(DataFrame.unionByName, profiles)
+
+
+def standardise_export(spark: SparkSession, export: str, table: str, destination: str) -> DataFrame:
+    """Deliver an export of `table` that another tool wrote as one RFC 4180 file, with its records in the same order.
+
+    The export may have a byte order mark, CRLF line ends, blank lines, bare quotes and a repeated column name. Returns
+    the typed rows, which `record_no` counts from 1. A rerun replaces the file `destination` as a whole.
+    """
+    schema = SCHEMAS[table]
+    records = materialise(CsvFiles(spark, export).read(schema, position="record_no"))
+    folder, _, name = destination.rpartition("/")
+    Outputs(spark, folder or ".").write_csv_file(name, records, schema.names, ["record_no"])
+    return records

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -10,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelwise.functions.csv_text import is_number, null_if_spelled_so, typed
+from parcelwise.functions import csv_text
 from parcelwise.functions.names import quoted
 from parcelwise.operators.cleaning import null_non_finite
+from parcelwise.sources.csv_records import CsvRecords, read_lines
 from parcelwise.sources.errors import InputError, require_columns
+from parcelwise.sources.storage import Folder
+from parcelwise.stages import stage
 
 # RFC 4180: quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,6 +34,29 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.csv(path, header=True, nullValue="NULL", timestampFormat=TIMESTAMP_FORMAT)
 
 
+def write_csv_file(frame: DataFrame, columns: Sequence[str], order: Sequence[str], file: Folder) -> None:
+    """Write the `columns` as one new RFC 4180 file with a header, in the given `order`. Null is an empty field."""
+
+    def as_text(name: str) -> Column:
+        value, is_instant = F.col(quoted(name)), frame.schema[name].dataType == T.TimestampType()
+        return F.date_format(value, TIMESTAMP_FORMAT) if is_instant else value.cast("string")
+
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(columns)
+    write_text_file(header.getvalue(), frame.orderBy(*order).select(csv_text.join_record(*map(as_text, columns))), file)
+
+
+def write_text_file(first_line: str, lines: DataFrame, file: Folder) -> None:
+    """Write sorted lines as one new file with CRLF line ends. Many tasks write the parts, which are then joined."""
+    parts = file.sibling("parts")
+    lines.write.text(str(parts), compression="none", lineSep="\r\n")
+    names = (name for name in parts.children() if name.startswith("part-"))
+    in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
+    (parts / "whole").write_text(f"{first_line}\r\n")
+    (parts / "whole").joined_with([parts / name for name in in_order]).move_to(file)
+    parts.remove()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the columns of `schema`, by name, from a CSV file or a folder of them. See `CsvFiles`."""
     return CsvFiles(spark, path).read(schema)
@@ -40,43 +68,68 @@ class CsvFiles:
     Opening them takes one pass, which raises `InputError` for a file with another header or an unclosed quote. A
     record with too few or too many fields, or a value that does not fit its type, stops the job that reads it. Every
     such message names the file. A name that the header repeats is numbered, so a second `id_deals` is `id_deals_1`.
+
+    A quote inside an unquoted field is plain text, blank lines are skipped, and line breaks in quotes return as they
+    are. Large files are always split among tasks: by Spark's reader if every record is one line, else by `CsvRecords`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self._spark, self._path = spark, path
         header = _header(spark, path)
         self.columns = _numbered(header)
-        as_text = T.StructType([T.StructField(name, T.StringType()) for name in self.columns])
-        # Unless some field holds a line break, Spark can split large files among tasks.
-        reader = spark.read.options(**DIALECT, **_STRICT, multiLine=_check_files(spark, path, header))
-        self._records = reader.csv(path, as_text, header=True)
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The columns of `schema`. Every spelling of null, NaN and the infinities load as null."""
+        if _check_files(spark, path, header):
+            self._texts = self._split(self._records.read())
+        else:
+            as_text = T.StructType([T.StructField(name, T.StringType()) for name in self.columns])
+            lines = spark.read.options(**DIALECT, **_STRICT).csv(path, as_text, header=True)
+            texts = (F.col(quoted(name)).alias(f"_{place}") for place, name in enumerate(self.columns))
+            self._texts = lines.select(lines.metadataColumn("_metadata")["file_path"].alias("file"), *texts)
+
+    def read(self, schema: T.StructType, position: str | None = None) -> DataFrame:
+        """The columns of `schema`. Every spelling of null, NaN and the infinities load as null.
+
+        `position` names a further, first column that counts the records from 1, in the order of the files.
+        """
         require_columns(self._path, self.columns, schema.names)
-        return null_non_finite(self._records.select(*map(self._checked_cast, schema)))
+        columns = list(map(self._checked_cast, schema))
+        if position is None:
+            return null_non_finite(self._texts.select(*columns))
+        texts = self._split(self._records.read_numbered())
+        return null_non_finite(texts.select(F.col("number").alias(position), *columns))
 
     def types_of(self, columns: Sequence[str]) -> list[T.DataType]:
         """Double, boolean or string: the first that fits all of a column's values, in every file."""
         fits = (
-            F.when(F.count_if(~is_number(text)) == 0, "double")
-            .when(F.count(text) == F.count(typed(text, T.BooleanType())), "boolean")
+            F.when(F.count_if(~csv_text.is_number(text)) == 0, "double")
+            .when(F.count(text) == F.count(csv_text.typed(text, T.BooleanType())), "boolean")
             .otherwise("string")
-            for text in map(_text, columns)
+            for text in map(self._text, columns)
         )
-        return [T.DataType.fromDDL(name) for name in self._records.agg(*fits).first()]
+        return [T.DataType.fromDDL(name) for name in self._texts.agg(*fits).first()]
+
+    @stage
+    def _records(self) -> CsvRecords:
+        return CsvRecords(self._spark, self._path)
+
+    def _split(self, records: DataFrame) -> DataFrame:
+        count = len(self.columns)
+        problem = F.format_string(f"%s: record %d does not have {count} well-formed fields", "file", "number")
+        fields = F.coalesce(csv_text.split_record(F.col("text"), count, bare_quotes=True), F.raise_error(problem))
+        # As the output of a generator, a record is split once however many columns and filters read it.
+        split = records.select("file", "number", F.explode(F.array(fields)).alias("fields"))
+        texts = (csv_text.unquoted(F.col("fields")[place]).alias(f"_{place}") for place in range(count))
+        return split.select("file", "number", *texts)
+
+    def _text(self, column: str) -> Column:
+        return csv_text.null_if_spelled_so(F.col(f"_{self.columns.index(column)}"))
 
     def _checked_cast(self, field: T.StructField) -> Column:
-        text, file = _text(field.name), self._records.metadataColumn("_metadata")["file_path"]
+        text = self._text(field.name)
         problem = F.lit(f": column {field.name} must be {field.dataType.simpleString()} but holds ")
-        refusal = F.when(text.isNotNull(), F.raise_error(F.concat(file, problem, text)))
+        refusal = F.when(text.isNotNull(), F.raise_error(F.concat("file", problem, text)))
         return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
 
 
-def _text(column: str) -> Column:
-    return null_if_spelled_so(F.col(quoted(column)))
-
-
 def _header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.options(**DIALECT).csv(path).first()
     return [name or "" for name in first or ()]
@@ -94,24 +147,17 @@ def _numbered(header: Sequence[str]) -> list[str]:
 
 
 def _check_files(spark: SparkSession, path: str, header: Sequence[str]) -> bool:
-    """Refuse a file that starts with another header or leaves a quote open. Says whether any field spans lines."""
-    line = F.col("value")
-    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    is_header = F.replace(line, F.lit('"')) == ",".join(header).replace('"', "")
-    early = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = spark.read.text(path).where(F.trim(line) != "").select("_metadata.file_path", line, early.alias("place"))
-    files = lines.groupBy("file_path").agg(
-        F.count_if(odd).alias("odd_lines"), F.min("place").eqNullSafe(F.min(F.when(is_header, lines.place))).alias("ok")
+    """Refuse a file that starts with another header. Says whether any line leaves a quote open."""
+    lines = read_lines(spark, path).where(F.trim("line") != "")
+    is_header = F.replace("line", F.lit('"')) == ",".join(header).replace('"', "")
+    early = F.when(lines.split == 0, lines.place)
+    files = lines.groupBy("file").agg(
+        F.bool_or(csv_text.ends_inside_quotes(lines.line)).alias("open"),
+        F.min(early).eqNullSafe(F.min(F.when(is_header, early))).alias("ok"),
     )
-    other_header, unclosed, odd_lines = files.agg(
-        F.min(F.when(~files.ok, files.file_path)),
-        F.min(F.when(files.odd_lines % 2 == 1, files.file_path)),
-        F.sum("odd_lines"),
-    ).first()
+    other_header, left_open = files.agg(F.min(F.when(~files.ok, files.file)), F.bool_or("open")).first()
     if other_header:
         found = _header(spark, unquote(other_header))
         require_columns(other_header, found, header)
         raise InputError(f"{other_header} has the header {','.join(found)}, but others have {','.join(header)}")
-    if unclosed:
-        raise InputError(f"{unclosed} has a quote that is never closed")
-    return bool(odd_lines)
+    return bool(left_open)

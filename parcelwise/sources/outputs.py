@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelwise.sources.csv_files import write_csv
+from parcelwise.sources.commits import Renames, commits_for
+from parcelwise.sources.csv_files import write_csv, write_csv_file
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.storage import Folder
 from parcelwise.workspace import new_folder
@@ -18,8 +19,8 @@ from parcelwise.workspace import new_folder
 class Outputs:
     """The named results in one output folder, which has one writer at a time. By default it is a new shared folder.
 
-    A result is written under `_staging` and moved to `<folder>/<name>` once it is whole. The version it replaces
-    moves to `_superseded/<name>/<time>`, where it stays: how long to keep it is the folder owner's decision.
+    A result is written to a place of its own, and made current once it is whole; `commits` has the two ways of that.
+    The version that it replaces stays: how long to keep it is the folder owner's decision.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -28,18 +29,32 @@ class Outputs:
 
     def write_table(self, name: str, frame: DataFrame, options: Mapping | None = None) -> DataFrame:
         """Publish a Parquet table and return it as stored. `frame` may read the version it replaces."""
-        staged = self.staging_folder()
+        staged = self.staging_folder(name)
         frame.write.options(**options or {}).parquet(str(staged))
         return self.spark.read.schema(frame.schema).parquet(str(self.publish(name, staged)))
 
+    def write_together(self, name: str, **frames: DataFrame) -> dict[str, DataFrame]:
+        """Publish Parquet tables that are only right together as the folders of one result. Returns them as stored."""
+        staged = self.staging_folder(name)
+        for part, frame in frames.items():
+            frame.write.parquet(str(staged / part))
+        published = self.publish(name, staged)
+        return {part: self.spark.read.schema(frames[part].schema).parquet(str(published / part)) for part in frames}
+
     def write_csv(self, name: str, frame: DataFrame) -> None:
-        staged = self.staging_folder()
+        staged = self.staging_folder(name)
         write_csv(frame, str(staged))
         self.publish(name, staged)
 
+    def write_csv_file(self, name: str, frame: DataFrame, columns: Sequence[str], order: Sequence[str]) -> None:
+        """Publish the `columns` as a single CSV file, with its records in the given `order`."""
+        staged = self.staging_folder(name)
+        write_csv_file(frame, columns, order, staged)
+        self.publish(name, staged)
+
     def write_model(self, name: str, model) -> None:
         """Publish a fitted Spark ML model."""
-        staged = self.staging_folder()
+        staged = self.staging_folder(name)
         model.save(str(staged))
         self.publish(name, staged)
 
@@ -50,21 +65,28 @@ class Outputs:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(str(current))
 
+    def read_group(self, group: str, members: list[str], key: str, schema: T.StructType | str, **options) -> DataFrame:
+        """Some `members`, each named `<key>=<value>`, as one table with that value as text in the column `key`."""
+        if not (locations := [str(found) for member in members if (found := self.current(f"{group}/{member}"))]):
+            return self.spark.createDataFrame([], schema).withColumn(key, F.lit(None).cast("string"))
+        rows = self.spark.read.load(locations, schema=schema, **options)
+        return rows.withColumn(key, F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1))
+
+    def members(self, group: str) -> list[str]:
+        """In order, the last part of each published name `<group>/<member>`."""
+        return self._commits.members(group)
+
     def current(self, name: str) -> Folder | None:
-        """Where the latest whole version is, even if a run stopped between the two moves of `publish`."""
-        published = self.folder / name
-        if published.exists():
-            return published
-        history = self.folder / f"_superseded/{name}"
-        versions = history.children()
-        return history / versions[-1] if versions else None
+        """Where the latest whole version is."""
+        return self._commits.current(name)
 
-    def staging_folder(self) -> Folder:
-        return self.folder / f"_staging/{uuid.uuid4().hex}"
+    def staging_folder(self, name: str = "") -> Folder:
+        """A new place to write the result `name` or, without a name, several results as its folders."""
+        return self._commits.new_version(name)
 
     def publish(self, name: str, staged: Folder) -> Folder:
-        published = self.folder / name
-        if published.exists():
-            published.move_to(self.folder / f"_superseded/{name}/{time.time_ns()}")
-        staged.move_to(published)
-        return published
+        return self._commits.commit(name, staged)
+
+    @cached_property
+    def _commits(self) -> Renames:
+        return commits_for(self.spark, self.folder)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -9,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system."""
+    """The path of a folder, or of a file, on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -38,6 +41,48 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def sibling(self, purpose: str) -> Folder:
+        """A new hidden name beside this one."""
+        return Folder(self._spark, self._path.getParent().toString() or ".") / f"_{purpose}-{uuid.uuid4().hex}"
+
+    def size(self) -> int:
+        """The bytes of all files in or below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def data_files(self) -> list[str]:
+        """The addresses of the files in or below it, without markers such as `_SUCCESS`."""
+        found, paths = self._files.listFiles(self._path, True), []
+        while found.hasNext():
+            paths.append(found.next().getPath().toString())
+        return sorted(path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._path, False)) as out:
+            out.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(self._java("commons.io.IOUtils").toByteArray(stream)).decode()
+
+    def joined_with(self, others: Sequence[Folder]) -> Folder:
+        """A file with the bytes of this one and of the others beside it, all of which this run made and gives up.
+
+        HDFS joins files without copying. Elsewhere their bytes are streamed through a small buffer.
+        """
+        if self.uri.startswith("hdfs:"):
+            one = self._spark.sparkContext._gateway.new_array(self._java("hadoop.fs.Path"), 1)
+            for other in filter(Folder.size, others):
+                one[0] = other._path
+                self._files.concat(self._path, one)
+            return self
+        joined = self.sibling("joined")
+        with closing(self._files.create(joined._path, False)) as out:
+            for part in (self, *others):
+                with closing(self._files.open(part._path)) as stream:
+                    self._java("commons.io.IOUtils").copyLarge(stream, out)
+        return joined
+
     def move_to(self, destination: Folder) -> None:
         self._files.mkdirs(destination._path.getParent())
         if destination.exists() or not self._files.rename(self._path, destination._path):
@@ -52,9 +97,12 @@ class Folder:
         """Have the folder removed when the application ends. Only for one that this run has just created."""
         self._files.deleteOnExit(self._path)
 
+    def _java(self, apache_class: str) -> JavaObject:
+        return getattr(self._spark._jvm, f"org.apache.{apache_class}")
+
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._java("hadoop.fs.Path")(self._text)
 
     @cached_property
     def _files(self) -> JavaObject:

@@ -54,6 +54,10 @@ class Tables:
         nested = F.struct(*(quoted(field.name) for field in further)).alias(UNDECLARED)
         return table.select(*(field.name for field in fields), nested)
 
+    def keys_in_file_order(self, name: str, key: str, position: str) -> DataFrame:
+        """A table's `key` column as text, after a `position` column that sorts as the rows lie in their files."""
+        return self._open(name).read(T.StructType([T.StructField(key, TEXT)]), position)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of the files that arrive in it."""
         path, is_parquet = self._find(name)
@@ -96,10 +100,11 @@ class _TypedTable:
     def __init__(self, frame: DataFrame, origin: str):
         self._frame, self._origin, self.columns = frame, origin, frame.columns
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def read(self, schema: T.StructType, position: str | None = None) -> DataFrame:
         require_columns(self._origin, self.columns, schema.names)
         casts = (f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema)
-        return self._frame.selectExpr(*casts)
+        place = f"struct(input_file_name(), input_file_block_start(), monotonically_increasing_id()) AS {position}"
+        return self._frame.selectExpr(place, *casts) if position else self._frame.selectExpr(*casts)
 
     def types_of(self, columns: Sequence[str]) -> list[T.DataType]:
         return [self._frame.schema[column].dataType for column in columns]

@@ -50,15 +50,14 @@ class AppendTable:
 
     def last_batch(self) -> int:
         """The highest batch written, or -1."""
-        partitions = (self._outputs.folder / self._name).children()
+        partitions = self._outputs.members(self._name)
         return max((int(partition.removeprefix("batch=")) for partition in partitions), default=-1)
 
-    def read_batches(self) -> DataFrame:
-        """All rows, with their `batch`."""
-        schema = T.StructType([*self._schema, T.StructField("batch", T.LongType())])
-        if self._outputs.current(self._name) is None:
-            return self._outputs.spark.createDataFrame([], schema)
-        return self._outputs.read_table(self._name, schema)
+    def read_batches(self, first: int = 0) -> DataFrame:
+        """The rows of all batches from the `first` on, with their `batch`."""
+        wanted = [name for name in self._outputs.members(self._name) if int(name.removeprefix("batch=")) >= first]
+        rows = self._outputs.read_group(self._name, wanted, "batch", self._schema, format="parquet")
+        return rows.withColumn("batch", F.col("batch").cast("long"))
 
     def read(self) -> DataFrame:
         return self.read_batches().drop("batch")
@@ -94,8 +93,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         folded = self._snapshots.last_batch()
-        versions = self._changes.read_batches().where(F.col("batch") > folded)
+        versions = self._changes.read_batches(folded + 1)
         if folded >= 0:
-            versions = versions.unionByName(self._snapshots.read_batches().where(F.col("batch") == folded))
+            versions = versions.unionByName(self._snapshots.read_batches(folded))
         current = latest_per_key(versions, self._keys, ["batch"]).drop("batch")
         return current.where(~F.col("deleted")) if "deleted" in current.columns else current
