@@ -1,6 +1,6 @@
 """Exact similarity search between tables of vectors, without pairing every row with every other.
 
-Callers build a table with `vectors`, pick one of the `metrics`, and use `search`, `tally` or `grouping`.
+Callers build a table with `vectors`, pick one of the `metrics`, and use `search` or `grouping`.
 The other modules share these terms:
 
 - A **block** is a bounded number of vectors as NumPy arrays, inside one task.
@@ -10,5 +10,5 @@ The other modules share these terms:
   ceiling is below the floor is skipped.
 - A **page** is a few thousand candidates that sort together, in parts with a zone each. It is what a query is
   shuffled to.
-- An **errand** is what the queries want from the pages: see `goals` and `tally`.
+- An **errand** is what the queries want from the pages: see `goals`.
 """

@@ -28,7 +28,7 @@ class BestMatches:
 
     def floors(self, queries: Block) -> np.ndarray:
         floors = np.full(queries.size, -np.inf)
-        if self.favourites is not None:
+        if self.favourites is not None and queries.size:
             self.search(queries, floors, self.favourites)
         # The favourites must be found again in their own pages, where a score may round the other way.
         return floors - 2e-9

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelwise.operators.similarity.blocks import NO_CODE, to_numpy
+from parcelwise.operators.similarity.blocks import NO_CODE, Block, to_numpy
 
 Layout = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -46,6 +46,10 @@ def by_chance(seeds: Iterable[int], dense: np.ndarray, codes: np.ndarray) -> np.
     return np.hstack(keys)
 
 
+def laid_out(layout: Layout, block: Block) -> Block:
+    return block.take(np.lexsort(layout(block.dense, block.codes).T[::-1])) if block.size else block
+
+
 def sort_key(layout: Layout) -> Column:
     """The layout of a vector table's rows as a binary column."""
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from parcelwise.operators.similarity.blocks import NO_CODE, Block, tile_rows
 
@@ -25,11 +27,10 @@ Profile = dict[str, np.ndarray]
 
 
 class Zones(NamedTuple):
-    """Least and greatest profile values, any sums a metric keeps, and the category codes seen; a row per zone."""
+    """Least and greatest profile values and the category codes seen; a row per zone."""
 
     low: Profile
     high: Profile
-    sums: Profile
     seen: np.ndarray
 
     @classmethod
@@ -47,7 +48,6 @@ class Zones(NamedTuple):
         return Zones(
             {name: np.fmin.reduce(values, keepdims=True) for name, values in self.low.items()},
             {name: np.fmax.reduce(values, keepdims=True) for name, values in self.high.items()},
-            {name: np.add.reduce(values, keepdims=True) for name, values in self.sums.items()},
             self.seen.any(axis=0, keepdims=True),
         )
 
@@ -71,7 +71,7 @@ class Metric(ABC):
             profile = {"scope": block.scope, **self._profile(block)}
         seen = np.zeros((1, CODE_BITS), dtype=bool)
         seen[0, block.codes[block.codes != NO_CODE] % CODE_BITS] = True
-        return Zones(profile, profile, self._sums(block, profile), seen).merged()
+        return Zones(profile, profile, seen).merged()
 
     def ceiling(self, queries: Block, zones: Zones) -> np.ndarray:
         """For each query and zone, a score that no vector of the zone exceeds; NaN if none can be defined."""
@@ -84,9 +84,6 @@ class Metric(ABC):
         ceiling[(scope < zones.low["scope"]) | (scope > zones.high["scope"])] = np.nan
         return ceiling + 1e-8
 
-    def _sums(self, block: Block, profile: Profile) -> Profile:
-        return {}
-
     @abstractmethod
     def _scores(self, left: Block, right: Block) -> np.ndarray: ...
 
@@ -107,6 +104,21 @@ class Correlation(Metric):
 
     indicators: int = 0
 
+    def best_without(self, lost: Column) -> Column:
+        """For a row of a vector table, a score that no vector exceeds that lacks `lost` of its codes.
+
+        Such a vector is 0 on those and on nearly all other indicators, so that part of the variance stays unexplained.
+        """
+        numbers, codes_set = F.filter("dense", lambda x: ~F.isnan(x)), F.size(F.array_remove("codes", NO_CODE))
+        squares = F.aggregate(numbers, codes_set.cast("double"), lambda total, x: total + x * x)
+        unused = F.greatest(self.indicators - 2 * F.size("codes"), F.lit(0))
+        return F.sqrt(1 - F.zeroifnull(F.try_divide(lost * unused, (lost + unused) * squares)))
+
+    def inverse_lengths(self, block: Block) -> np.ndarray:
+        """What scales each centred vector to unit length; NaN for a constant one."""
+        with np.errstate(all="ignore"):
+            return self._profile(block)["scale"]
+
     def _scores(self, left: Block, right: Block) -> np.ndarray:
         x, x_has = _filled(left)
         y, y_has = _filled(right)
@@ -165,6 +177,9 @@ class Contrast(Correlation):
 
     favours_outliers = True
 
+    def best_without(self, lost: Column) -> Column:
+        return F.lit(1.0)
+
     def _scores(self, left: Block, right: Block) -> np.ndarray:
         return -super()._scores(left, right)
 
@@ -184,6 +199,10 @@ class Contrast(Correlation):
 class Closeness(Metric):
     """Minus the Euclidean distance over the features that both vectors have."""
 
+    def best_without(self, lost: Column) -> Column:
+        """For a row of a vector table, a score that no vector exceeds that lacks `lost` of its codes."""
+        return -F.sqrt(lost)
+
     def _scores(self, left: Block, right: Block) -> np.ndarray:
         x, x_has = _filled(left)
         y, y_has = _filled(right)

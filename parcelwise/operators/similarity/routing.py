@@ -46,6 +46,7 @@ class Sizes:
     """Bounds on what a search broadcasts or holds in one task. They change its speed, never its result."""
 
     broadcast_rows: int = 4096
+    held_rows: int = 32_768
     run_rows: int = 10_000
     party_rows: int = 10_000
     zone_rows: int = 128
@@ -70,13 +71,15 @@ class _Branch(NamedTuple):
         return _Branch(self.nodes[rows], self.zones.take(rows), self.examples.take(rows))
 
 
-def broadcast_queries(errand: Errand, queries: Block, candidates: DataFrame, sizes: Sizes) -> DataFrame:
+def broadcast_queries(
+    errand: Errand, queries: Block, candidates: DataFrame, sizes: Sizes, sort: Callable[[Block], Block] = Block.grouped
+) -> DataFrame:
     """The answers for a few queries, which every task carries through its share of the candidates."""
 
     def search(batches: Batches) -> Batches:
         floors = errand.floors(queries)
         for batch in batches:
-            page = Page.of(Block.from_arrow(batch).grouped(), errand.metric, sizes.zone_rows)
+            page = Page.of(sort(Block.from_arrow(batch)), errand.metric, sizes.zone_rows)
             yield errand.search(queries, floors, page)
 
     streamed = candidates if queries.size else candidates.limit(0)
@@ -100,7 +103,7 @@ def broadcast_candidates(errand: Errand, queries: DataFrame, candidates: Block,
 def route(
     errand: Errand, queries: DataFrame, candidates: DataFrame, rows: int, layout: Layout, sizes: Sizes
 ) -> DataFrame:
-    """The errand's answers for two tables of any length, which have up to `rows` rows between them."""
+    """The errand's answers for two tables with up to `rows` rows between them. The queries may bring a `floor`."""
     tasks = task_count(queries.sparkSession, rows)
     in_order = _sorted_together(queries, candidates, layout, tasks)
     runs = in_order.mapInArrow(partial(_pack_runs, errand, sizes), from_arrow_schema(_run_schema(errand)))
@@ -125,6 +128,23 @@ def route(
         visits = _meet(visits, nodes, partial(_descend, errand), _VISIT, tasks, sizes)
 
 
+def with_home_floors(
+    errand: Errand, queries: DataFrame, candidates: DataFrame, rows: int, layout: Layout, sizes: Sizes
+) -> DataFrame:
+    """The queries with the `floor` that they get from the candidates in their own run."""
+
+    def search(batches: Batches) -> Batches:
+        for run in _runs(batches, sizes):
+            asking, offered, floors = _sides(errand, run)
+            if asking.size and offered.size:
+                errand.search(asking, floors, Page.of(offered, errand.metric, sizes.zone_rows))
+            # What set a floor must be found again, and its score may then round the other way.
+            yield run.filter(run["is_query"]).select(COLUMNS).append_column("floor", pa.array(floors - 2e-9))
+
+    in_order = _sorted_together(queries, candidates, layout, task_count(queries.sparkSession, rows))
+    return in_order.mapInArrow(search, in_order.select(*COLUMNS, "floor").schema)
+
+
 def _travellers(runs: DataFrame, tasks: int) -> DataFrame:
     """The query blocks of the runs. A run's id holds its partition and its place there; their sum spreads the load."""
     blocks = runs.where(F.col("queries").isNotNull()).select(F.col("node").alias("home"), "queries", "floors")
@@ -149,9 +169,9 @@ def _meet(
 
 
 def _sorted_together(queries: DataFrame, candidates: DataFrame, layout: Layout, tasks: int) -> DataFrame:
-    both = queries.select(*COLUMNS, F.lit(True).alias("is_query")).unionByName(
-        candidates.select(*COLUMNS, F.lit(False).alias("is_query"))
-    )
+    floor = F.col("floor") if "floor" in queries.columns else F.lit(-np.inf)
+    both = queries.select(*COLUMNS, floor.alias("floor"), F.lit(True).alias("is_query"))
+    both = both.union(candidates.select(*COLUMNS, F.lit(-np.inf), F.lit(False)))
     order = ("scope", "layout", "id", "is_query")
     keyed = both.withColumn("layout", sort_key(layout))
     return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("layout")
@@ -162,21 +182,27 @@ def _run_schema(errand: Errand) -> pa.Schema:
     return pa.schema([*_NODE, _VISIT.field("queries"), _VISIT.field("floors"), answers])
 
 
+def _runs(batches: Batches, sizes: Sizes) -> Batches:
+    return (batch[rows] for batch in batches for rows in even_slices(len(batch), sizes.run_rows))
+
+
+def _sides(errand: Errand, run: pa.RecordBatch) -> tuple[Block, Block, np.ndarray]:
+    """A run's queries and candidates, and the floors with which the queries start."""
+    block, is_query = Block.from_arrow(run), run["is_query"].to_numpy(zero_copy_only=False)
+    queries = block.take(is_query)
+    return queries, block.take(~is_query), np.maximum(errand.floors(queries), run["floor"].to_numpy()[is_query])
+
+
 def _pack_runs(errand: Errand, sizes: Sizes, batches: Batches) -> Batches:
-    for batch in batches:
-        block, is_query = Block.from_arrow(batch), batch["is_query"].to_numpy(zero_copy_only=False)
-        for rows in even_slices(block.size, sizes.run_rows):
-            run = block.take(rows)
-            yield _pack_run(errand, sizes, run.take(is_query[rows]), run.take(~is_query[rows]))
+    return (_pack_run(errand, sizes, *_sides(errand, run)) for run in _runs(batches, sizes))
 
 
-def _pack_run(errand: Errand, sizes: Sizes, queries: Block, candidates: Block) -> pa.RecordBatch:
+def _pack_run(errand: Errand, sizes: Sizes, queries: Block, candidates: Block, floors: np.ndarray) -> pa.RecordBatch:
     node, travellers, answers = [None] * 2, [None] * 2, no_answers(errand)
     if candidates.size:
         page = Page.of(candidates, errand.metric, sizes.zone_rows)
         node = [page.to_bytes(), _summary(page.zones, candidates)]
     if queries.size:
-        floors = errand.floors(queries)
         if candidates.size and errand.starts_at_home:
             answers = errand.search(queries, floors, page)
         travellers = [queries.to_bytes(), floors.tobytes()]

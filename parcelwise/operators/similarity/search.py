@@ -6,6 +6,7 @@ are collapsed first, and a large group of copies costs no more than a small one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -23,7 +24,14 @@ from parcelwise.operators.similarity.layouts import Layout, by_categories, by_ch
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, broadcast_candidates, broadcast_queries, route
-from parcelwise.operators.similarity.vectors import COLUMNS, collect_block, delegates_of, distinct_vectors, first_copies
+from parcelwise.operators.similarity.vectors import (
+    COLUMNS,
+    collect_block,
+    delegates_of,
+    distinct_vectors,
+    first_copies,
+    sample_block,
+)
 from parcelwise.workspace import materialise
 
 # How many queries have their best matches found first, where the same few candidates tend to win for everybody.
@@ -47,15 +55,15 @@ def best_matches(
     goal = BestMatches(metric, k + exclude_self)
     if (query_rows := queries.count()) <= sizes.broadcast_rows:
         found = broadcast_queries(goal, collect_block(queries), candidates, sizes)
-        return _ranked(_best_lists(found, goal.k), k, exclude_self)
+        return ranked_matches(found, k, exclude_self)
     if (candidate_rows := candidates.count()) <= sizes.broadcast_rows:
         found = broadcast_candidates(goal, queries, collect_block(candidates), sizes)
-        return _ranked(_best_lists(found, goal.k), k, exclude_self)
+        return ranked_matches(found, k, exclude_self)
     if metric.favours_outliers:
-        goal = replace(goal, favourites=_favourites(goal, queries, candidates, sizes))
+        goal = replace(goal, favourites=favourites_of(goal, sample_block(queries, SCOUTS), candidates, sizes))
     distinct = distinct_vectors(queries)
     found = route(goal, distinct, first_copies(candidates, goal.k), query_rows + candidate_rows, layout, sizes)
-    return _for_all_copies(found, queries, k, exclude_self)
+    return for_all_copies(found, queries, k, exclude_self)
 
 
 def likely_matches(vectors: DataFrame, metric: Metric, k: int, orders: int, run_rows: int) -> DataFrame:
@@ -79,7 +87,7 @@ def likely_matches(vectors: DataFrame, metric: Metric, k: int, orders: int, run_
 
     dealt = grouped.repartition(task_count(vectors.sparkSession, keyed.count() * orders), "order", "group")
     found = dealt.groupBy("order", "group").applyInArrow(search, from_arrow_schema(goal.schema))
-    return _for_all_copies(found.groupBy("id", "match_id").agg(F.max("score").alias("score")), vectors, k, True)
+    return for_all_copies(found.groupBy("id", "match_id").agg(F.max("score").alias("score")), vectors, k, True)
 
 
 def any_match(
@@ -97,14 +105,26 @@ def any_match(
     return delegates_of(queries).join(matched, matched.columns, "left_semi").select("scope", "id")
 
 
-def _favourites(goal: BestMatches, queries: DataFrame, candidates: DataFrame, sizes: Sizes) -> Page | None:
-    scouts = collect_block(queries.orderBy(F.xxhash64("id")).limit(SCOUTS))
-    winners = _best_rows(broadcast_queries(goal, scouts, candidates, sizes), goal.k)
-    chosen = candidates.join(winners.select(F.col("match_id").alias("id")), "id", "left_semi")
+def favourites_of(
+    goal: BestMatches,
+    scouts: Block,
+    candidates: DataFrame,
+    sizes: Sizes,
+    sort: Callable[[Block], Block] = Block.grouped,
+) -> Page | None:
+    """The best matches of a few scouts among the queries, as a page that gives every query a first floor."""
+    winners = _best_rows(broadcast_queries(goal, scouts, candidates, sizes, sort), goal.k)
+    chosen = candidates.join(F.broadcast(winners.select(F.col("match_id").alias("id"))), "id", "left_semi")
     block = collect_block(chosen.limit(sizes.run_rows))
     return Page.of(block, goal.metric, sizes.zone_rows) if block.size else None
 
 
+def ranked_matches(found: DataFrame, k: int, exclude_self: bool = True) -> DataFrame:
+    """The `k` best of the distinct pairs that were found for each query."""
+    others = found.where("match_id <> id") if exclude_self else found
+    return _best_rows(others, k).select("id", "match_id", "rank", "score")
+
+
 def _best_rows(found: DataFrame, k: int) -> DataFrame:
     return top_per_group(found, ["id"], [F.desc("score"), "match_id"], k)
 
@@ -114,7 +134,7 @@ def _best_lists(found: DataFrame, k: int) -> DataFrame:
     return _best_rows(found, k).groupBy("id").agg(in_order.alias("matches"))
 
 
-def _for_all_copies(found: DataFrame, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+def for_all_copies(found: DataFrame, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """Give every query the best of what was found for the lowest id with the same vector."""
     lists = _best_lists(found, k + exclude_self).withColumnRenamed("id", "delegate")
     return _ranked(skewed_join(delegates_of(queries), lists, "delegate"), k, exclude_self)

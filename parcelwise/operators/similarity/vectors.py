@@ -86,5 +86,9 @@ def collect_block(bounded: DataFrame) -> Block:
     return Block.from_arrow(pa.record_batch({name: table[name].combine_chunks() for name in COLUMNS})).grouped()
 
 
+def sample_block(vectors: DataFrame, rows: int) -> Block:
+    return collect_block(vectors.orderBy(F.xxhash64("id", F.lit(rows))).limit(rows))
+
+
 def _array(elements: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")

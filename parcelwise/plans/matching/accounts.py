@@ -12,8 +12,8 @@ from parcelwise.operators.joins import flag_members, with_group_totals
 from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
-from parcelwise.operators.similarity.tally import tally_correlations
 from parcelwise.operators.similarity.vectors import stored
+from parcelwise.operators.similarity_joins.tally import tally_correlations
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
 from parcelwise.sources.schemas import UNDECLARED
 from parcelwise.sources.tables import Tables
@@ -91,7 +91,7 @@ def account_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = space.vectors_of(tables.read("targets"))
     tallies, lowest, highest = side_by_side(
         spark,
-        lambda: tally_correlations(targets, space.vectors, space.indicators, THRESHOLD),
+        lambda: tally_correlations(targets, space.vectors, Correlation(space.indicators), THRESHOLD),
         lambda: space.lowest_similarity(targets, space.vectors),
         lambda: space.neighbours(targets, 1).select("id_accs", F.col("similarity").alias("max_similarity")),
     )

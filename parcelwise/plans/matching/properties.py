@@ -9,10 +9,12 @@ from parcelwise.operators.components import connected_components
 from parcelwise.operators.encoding import fit_vocabulary
 from parcelwise.operators.joins import broadcast_if_small, with_group_totals
 from parcelwise.operators.ranking import number_rows
-from parcelwise.operators.similarity.layouts import by_leading_features, by_numbers
+from parcelwise.operators.similarity.layouts import by_leading_features
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.search import best_matches
 from parcelwise.operators.similarity.vectors import stored, vector_table
+from parcelwise.operators.similarity_joins.pivots import matches_by_pivots
+from parcelwise.operators.similarity_joins.prefixes import nearest_by_prefixes
 from parcelwise.plans.catalogue import stored_catalogue
 from parcelwise.plans.features import deals
 from parcelwise.plans.features.properties import CATEGORIES, NUMBERS, scaled_properties, usable_properties
@@ -49,15 +51,15 @@ class PropertySpace:
         return stored(vector_table(chosen, "id_props", NUMBERS, SEARCH_ORDER, further), listed.count())
 
     def most_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
-        matches = best_matches(vectors, among, Correlation(self.indicators), count)
+        matches = nearest_by_prefixes(vectors, among, Correlation(self.indicators), count)
         return matches.toDF("id_props", "similar_id", "rank", "similarity")
 
     def least_similar(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
-        matches = best_matches(vectors, among, Contrast(self.indicators), count, by_numbers)
+        matches = matches_by_pivots(vectors, among, Contrast(self.indicators), count)
         return matches.withColumn("score", 0.0 - F.col("score")).toDF("id_props", "other_id", "rank", "similarity")
 
     def closest(self, vectors: DataFrame, among: DataFrame, count: int = MATCHES) -> DataFrame:
-        matches = best_matches(vectors, among, Closeness(), count)
+        matches = nearest_by_prefixes(vectors, among, Closeness(), count)
         return matches.withColumn("score", 0.0 - F.col("score")).toDF("id_props", "similar_id", "rank", "distance")
 
 
