@@ -39,8 +39,11 @@ _ZEROS = "٠۰०０"
 # Accents, Arabic vowel and hamza marks and the Devanagari nukta, which people often leave out.
 _OPTIONAL_MARKS = r"[\x{300}-\x{36F}\x{64B}-\x{65F}\x{93C}]"
 _WORD = r"[\p{L}\p{M}]+"
+# A zone is an abbreviation such as EST, CEST or MEZ, or a name such as Europe/Paris, and may be followed by an offset.
+_ZONE = r"(?:(?!sept|o[ck]t|out|ott|set|m[ar]+t|aout)[a-z]{1,3}t|utc|z|mes?z|msk|[a-z]+/[a-z_/]+)\b"
 _TIME_OF_DAY = (
-    r"((?<=\d)t)?(?<!\d)\d{1,2}:\d\d(:\d\d([.,]\d+)?)?\s*([ap]\.?m\b\.?)?\s*(z\b|utc|gmt)?\s*([+-]\d\d(:?\d\d)?)?"
+    r"((?<=\d)t)?(?<!\d)\d{1,2}(:\d\d(:\d\d([.,]\d+)?)?|(?=\s*[ap]\.?m\b))\s*([ap]\.?m\b\.?)?"
+    rf"\s*({_ZONE})?\s*([+-]\d\d?(:?\d\d)?)?(\s*[(\[]{_ZONE}[)\]])?"
 )
 # Numbered periods of a year. The number is the first or the second group.
 _PERIODS = {
@@ -78,7 +81,7 @@ def normalised(text: Column) -> Column:
 
 
 def clues(text: Column) -> Column:
-    """What a `normalised` text holds: any numbered period, its other `numbers` and `words`, and its layout."""
+    """What a `normalised` text holds: any numbered period, and its other `numbers` and `words`."""
     rest = F.regexp_replace(text, "|".join(_PERIODS.values()), " ")
     periods = (
         F.concat(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)).try_cast("int").alias(name)
@@ -88,7 +91,6 @@ def clues(text: Column) -> Column:
         *periods,
         F.regexp_extract_all(rest, F.lit(r"\d+"), 0).alias("numbers"),
         _words(rest).alias("words"),
-        text.rlike(r"\d\. ?\d+\.|\d\d-\d\d-\d{4}").alias("day_first"),
     )
 
 
@@ -110,46 +112,38 @@ def meanings(words: Column, months: Mapping[str, int], weekdays: Iterable[str])
 
 
 def reading(found: Column, meant: Column) -> Column:
-    """The `date` that `clues` and `meanings` point to, or the first day of their period, `precision` and `ambiguous`.
+    """The `first` day that `clues` and `meanings` point to, and how many `months` and `days` they span.
 
-    In an all-number date that ends with its year, the day comes first if dots separate the parts or it is written like
-    09-04-2023, and the month otherwise. The other order is used where only that gives a real date; if both do and
-    differ, it is ambiguous. Years run from 1900 to 2099, and weeks are numbered as in ISO 8601.
+    An all-number date that ends with its year has the month first, unless only the other order gives a real date.
+    Weeks are numbered as in ISO 8601. A number on its own is taken for a year only from 1900 to 2099.
     """
     first, second, third = (F.get(found["numbers"], position) for position in range(3))
     count, month, one = F.size(found["numbers"]), meant["month"], F.lit(1)
     year_first = F.length(first) == 4
     year_of_two, other_of_two = F.when(year_first, first).otherwise(second), F.when(year_first, second).otherwise(first)
-    day_first, month_first = _date(third, second, first), _date(third, first, second)
-    year_last = F.coalesce(F.when(found["day_first"], day_first), month_first, day_first)
+    year_last = F.coalesce(_date(third, first, second), _date(third, second, first))
     compact = _date(first.substr(1, 4), first.substr(5, 2), first.substr(7, 2))
     day = (
-        F.when(month.isNotNull(), F.when(count == 2, _reading(_date(year_of_two, month, other_of_two), "day")))
-        .when((count == 3) & year_first, _reading(_date(first, second, third), "day"))
-        .when(count == 3, _reading(year_last, "day", day_first != month_first))
-        .when((count == 1) & (F.length(first) == 8), _reading(compact, "day"))
+        F.when(month.isNotNull(), F.when(count == 2, _date(year_of_two, month, other_of_two)))
+        .when(count == 3, F.when(year_first, _date(first, second, third)).otherwise(year_last))
+        .when((count == 1) & (F.length(first) == 8), compact)
     )
-    first_months = {
-        "month": month,
-        "quarter": found["quarter"] * 3 - 2,
-        "half": found["half"] * 6 - 5,
-        "part_of_year": meant["part"],
-    }
+    # By a period's length in months, its first month.
+    first_months = {1: month, 3: found["quarter"] * 3 - 2, 4: meant["part"], 6: found["half"] * 6 - 5}
     named = F.size(F.array_compact(F.array(found["week"], *first_months.values())))
     numbered_month = (named == 0) & (count == 2) & (F.length(year_of_two) == 4)
-    period = F.when(numbered_month, _reading(_date(year_of_two, other_of_two, one), "month"))
+    period = F.when(numbered_month, _span(_date(year_of_two, other_of_two, one), months=1))
     period = period.when((named > 1) | (count != 1) | (~year_first & found["quarter"].isNull()), None)
-    for precision, first_month in first_months.items():
-        period = period.when(first_month.isNotNull(), _reading(_date(first, first_month, one), precision))
-    period = period.when(found["week"].isNotNull(), _reading(_monday(first, found["week"]), "week"))
-    period = period.otherwise(_reading(_date(first, one, one), "year"))
-    no_period = F.coalesce(*(found[name] for name in _PERIODS)).isNull()
-    return F.coalesce(F.when(meant["suit_day"] & no_period, day), F.when(meant["suit_period"], period))
+    for months, first_month in first_months.items():
+        period = period.when(first_month.isNotNull(), _span(_date(first, first_month, one), months=months))
+    period = period.when(found["week"].isNotNull(), _span(_monday(first, found["week"]), days=7))
+    period = period.when(first.rlike("^(19|20)"), _span(_date(first, one, one), months=12))
+    names_day = meant["suit_day"] & F.coalesce(*(found[name] for name in _PERIODS)).isNull() & day.isNotNull()
+    return F.when(names_day, _span(day, days=1)).when(meant["suit_period"], period)
 
 
 def _words(text: Column) -> Column:
-    """The words, with doubled letters made single so that a slip like `appril` is still understood."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"(\p{L})\1+", "$1"), F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _among(word: Column, known: Iterable[str]) -> Column:
@@ -167,7 +161,7 @@ def _last_known(words: Column, numbers: Mapping[str, int]) -> Column:
 def _date(year: Column, month: Column, day: Column) -> Column:
     century = F.when(F.length(year) != 2, "").when(year < str(CENTURY_PIVOT), "20").otherwise("19")
     iso = F.concat(century, year, F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string"))
-    return F.when(year.rlike(r"^(19|20)?\d\d$"), iso.try_cast("date"))
+    return F.when(year.rlike(r"^(?!0000)(\d\d)?\d\d$"), iso.try_cast("date"))
 
 
 def _monday(year: Column, week: Column) -> Column:
@@ -176,7 +170,5 @@ def _monday(year: Column, week: Column) -> Column:
     return F.when(F.weekofyear(monday) == week, monday)
 
 
-def _reading(date: Column, precision: str, ambiguous: Column | bool = False) -> Column:
-    return F.struct(
-        date.alias("date"), F.lit(precision).alias("precision"), F.lit(ambiguous).eqNullSafe(True).alias("ambiguous")
-    )
+def _span(first: Column, months: int = 0, days: int = 0) -> Column:
+    return F.struct(first.alias("first"), F.lit(months).alias("months"), F.lit(days).alias("days"))

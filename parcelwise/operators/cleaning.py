@@ -81,11 +81,10 @@ def parse_dates(frame: DataFrame, columns: Iterable[str], layouts: Sequence[str]
 
 
 def read_free_form_dates(frame: DataFrame, column: str) -> DataFrame:
-    """Add `status`, `parsed_date`, `precision` and `ambiguous` for a column of dates in any style or language.
+    """Add `status`, `parsed_date` and `period_end` for a column of dates in any style or language.
 
-    `status` is `missing`, `fixed_format`, `free_form` or `unreadable`. A vague text such as "early 2021" gives the
-    first day of its period, and `precision` names the period. `ambiguous` marks a free-form date whose day and month
-    could be swapped.
+    `status` is `missing`, `ok` for a single day, `period` for a vague text such as "early 2021", or `unreadable`. The
+    two dates are the first and the last day meant. Times and zones are accepted, and never move the written day.
     """
     text, fixed, found = F.col(quoted(column)), F.col("_fixed"), F.col("_clues")
     meanings = free_form_dates.meanings(found["words"], *free_form_dates.calendar_words(frame.sparkSession))
@@ -96,15 +95,11 @@ def read_free_form_dates(frame: DataFrame, column: str) -> DataFrame:
         .withColumn("_meanings", F.when(found.isNotNull(), meanings))
         .withColumn("_free", free_form_dates.reading(found, F.col("_meanings")))
     )
-    is_free_form = F.col("_free.date").isNotNull()
-    status = F.when(text.isNull(), "missing").when(fixed.isNotNull(), "fixed_format").when(is_free_form, "free_form")
-    return read.select(
-        *map(quoted, frame.columns),
-        status.otherwise("unreadable").alias("status"),
-        F.coalesce(fixed, "_free.date").alias("parsed_date"),
-        F.when(fixed.isNotNull(), "day").when(is_free_form, F.col("_free.precision")).alias("precision"),
-        F.col("_free.ambiguous").eqNullSafe(True).alias("ambiguous"),
-    )
+    first, last = F.col("parsed_date"), F.col("period_end")
+    end = F.date_add(F.add_months("_free.first", "_free.months"), F.col("_free.days") - 1)
+    dated = read.withColumns({"parsed_date": F.coalesce(fixed, "_free.first"), "period_end": F.coalesce(fixed, end)})
+    status = F.when(text.isNull(), "missing").when(first == last, "ok").when(first < last, "period")
+    return dated.select(*map(quoted, frame.columns), status.otherwise("unreadable").alias("status"), first, last)
 
 
 def split_dates(frame: DataFrame, columns: Sequence[str], scaled: bool = False) -> DataFrame:

@@ -77,9 +77,13 @@ def deal_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_free_form_dates(spark: SparkSession, data_dir: str, table: str = "opportunities") -> DataFrame:
-    """Read the three dates of each deal in whatever style or language they are written.
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the three dates of each deal, also of the branch offices, in whatever style or language they are written.
 
-    `table` may also be `branch_opportunities`. The columns are explained at `cleaning.read_free_form_dates`.
+    The columns are explained at `cleaning.read_free_form_dates`.
     """
-    return cleaning.read_free_form_dates(date_texts(Tables(spark, data_dir).read(table)), "text")
+    head_office, branches = (
+        date_texts(Tables(spark, data_dir).read(table)).select(F.lit(table).alias("source_table"), "*")
+        for table in ("opportunities", "branch_opportunities")
+    )
+    return cleaning.read_free_form_dates(head_office.union(branches), "text").drop("text")

@@ -30,46 +30,55 @@ SAME_DAY = [
     "9 de abr. de 2023",
     "9 NİSAN 2023",
     "2023. a\u0301prilis 9.",
-    "9 Appril 2023",
+    " 4/9/2023",
+    "4-9-23",
+    "2023-04-09T23:30:00 EST",
+    "Sun Apr 9 10:00:00 CEST 2023",
+    "9 April 2023 at 3pm GMT+2",
+    "2023-04-09T00:30:00+02:00[Europe/Paris]",
 ]
 NO_DATES = ["", "tbd", "2023-02-30", "31 June 2020", "April 9", "12", "1/2/3/4", "9" * 40]
-NO_DATES += ["9 Aprl 2023", "not set 2021", "ref 4711", "4711", "lot 4 2023", "may slip 2023", "3 days ago"]
-NO_DATES += ["week 53 2021", "Q1 May 2021", "April May 2021", "next Sunday", "Monday 2021", "未定"]
+NO_DATES += ["9 Aprl 2023", "9 Appril 2023", "not set 2021", "ref 4711", "4711", "lot 4 2023", "may slip 2023"]
+NO_DATES += ["week 53 2021", "Q1 May 2021", "April May 2021", "next Sunday", "Monday 2021", "未定", "3 days ago"]
+DAYS = {
+    **dict.fromkeys(SAME_DAY, APRIL_NINTH),
+    **dict.fromkeys(["9.4.2023", "09-04-2023", "10:00 Sept 4 2023"], date(2023, 9, 4)),
+    "13.4.2023": date(2023, 4, 13),
+    "4.4.69": date(1969, 4, 4),
+    "25/12/68": date(2068, 12, 25),
+    "3. desember 2023": date(2023, 12, 3),
+    "le 1er février 1850": date(1850, 2, 1),
+    "Mar 5 2023": date(2023, 3, 5),
+}
+PERIODS = {
+    **dict.fromkeys(["Februar 2024", "2024-02", "2024年2月"], ("2024-02-01", "2024-02-29")),
+    "2023 Q3": ("2023-07-01", "2023-09-30"),
+    "2nd quarter 2021": ("2021-04-01", "2021-06-30"),
+    "H2 2021": ("2021-07-01", "2021-12-31"),
+    "week 1 2020": ("2019-12-30", "2020-01-05"),
+    "mid 2020": ("2020-05-01", "2020-08-31"),
+    "2020": ("2020-01-01", "2020-12-31"),
+}
 READINGS = {
-    **{text: ("free_form", APRIL_NINTH, "day", False) for text in SAME_DAY},
-    " 4/9/2023": ("fixed_format", APRIL_NINTH, "day", False),
-    "9.4.2023": ("free_form", APRIL_NINTH, "day", True),
-    "4-9-23": ("free_form", APRIL_NINTH, "day", True),
-    "4.4.99": ("free_form", date(1999, 4, 4), "day", False),
-    "25/12/2023": ("free_form", date(2023, 12, 25), "day", False),
-    "März 2021": ("free_form", date(2021, 3, 1), "month", False),
-    "2021-03": ("free_form", date(2021, 3, 1), "month", False),
-    "2023 Q3": ("free_form", date(2023, 7, 1), "quarter", False),
-    "3. desember 2023": ("free_form", date(2023, 12, 3), "day", False),
-    "le 1er février 2023": ("free_form", date(2023, 2, 1), "day", False),
-    "Mar 5 2023": ("free_form", date(2023, 3, 5), "day", False),
-    "09-04-2023": ("free_form", APRIL_NINTH, "day", True),
-    "2023年4月": ("free_form", date(2023, 4, 1), "month", False),
-    "2nd quarter 2021": ("free_form", date(2021, 4, 1), "quarter", False),
-    "H2 2021": ("free_form", date(2021, 7, 1), "half", False),
-    "week 12 2021": ("free_form", date(2021, 3, 22), "week", False),
-    "late 2020": ("free_form", date(2020, 9, 1), "part_of_year", False),
-    "2020": ("free_form", date(2020, 1, 1), "year", False),
-    None: ("missing", None, None, False),
-    **dict.fromkeys(NO_DATES, ("unreadable", None, None, False)),
+    **{text: ("ok", day, day) for text, day in DAYS.items()},
+    **{text: ("period", *map(date.fromisoformat, days)) for text, days in PERIODS.items()},
+    None: ("missing", None, None),
+    **dict.fromkeys(NO_DATES, ("unreadable", None, None)),
 }
 
 
 def test_styles_and_languages(spark, tmp_path):
-    deals = [{"id_deals": number, "closedate": text} for number, text in enumerate(READINGS)]
-    rows = parse_free_form_dates(spark, write_tables(tmp_path, opportunities=deals)).collect()
-    assert len(rows) == 3 * len(deals)
-    assert {row.text: (row.status, row.parsed_date, row.precision, row.ambiguous) for row in rows} == READINGS
+    texts = list(READINGS)
+    deals = [{"id_deals": number, "closedate": text} for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, opportunities=deals[:5], branch_opportunities=deals[5:])
+    rows = parse_free_form_dates(spark, data_dir).collect()
+    assert len(rows) == 3 * len(deals) and sum(row.source_table == "opportunities" for row in rows) == 15
+    assert {texts[row.id_deals]: row[-3:] for row in rows if row.date_column == "closedate"} == READINGS
 
 
 def test_whatever_the_fixed_formats_read_stays_as_it_is(spark, awkward_dir):
-    rows = parse_free_form_dates(spark, awkward_dir).where("status = 'fixed_format'").collect()
+    rows = parse_free_form_dates(spark, awkward_dir).where("source_table = 'opportunities'").collect()
     wanted = [row for row in expected(awkward_dir, "deal_date_parts").to_pylist() if row["status"] == "ok"]
-    assert {(row.id_deals, row.date_column, row.parsed_date) for row in rows} == {
+    assert {(row.id_deals, row.date_column, row.parsed_date) for row in rows if row.status == "ok"} >= {
         (row["id_deals"], row["date_column"], row["parsed_date"]) for row in wanted
     }
