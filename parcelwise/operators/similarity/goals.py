@@ -80,10 +80,13 @@ class AnyMatch:
         return self.metric.ceiling(queries, zones) >= floors[:, None], self._answers(queries, matched)
 
     def search(self, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
+        return self._answers(queries, self.matches_in(queries, floors, page))
+
+    def matches_in(self, queries: Block, floors: np.ndarray, page: Page) -> np.ndarray:
         matched = np.zeros(queries.size, dtype=bool)
         for part, ceiling in zip(page.parts, self.metric.ceiling(queries, page.zones).T):
             matched |= self._try(queries, floors, ceiling >= floors, part)
-        return self._answers(queries, matched)
+        return matched
 
     def _try(self, queries: Block, floors: np.ndarray, visitors: np.ndarray, part: Block) -> np.ndarray:
         matched = np.zeros(queries.size, dtype=bool)

@@ -1,0 +1,56 @@
+"""Telling for each vector which of many groups of candidates hold a match for it, in one pass."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelwise.functions.bitmaps import bitmap_of, word_count
+from parcelwise.operators.similarity.blocks import Batches, Block
+from parcelwise.operators.similarity.goals import AnyMatch
+from parcelwise.operators.similarity.metrics import Metric
+from parcelwise.operators.similarity.pages import Page
+from parcelwise.operators.similarity.routing import Sizes
+from parcelwise.operators.similarity.search import any_match
+from parcelwise.operators.similarity.vectors import collect_block
+
+MAX_BROADCAST_VECTORS = 200_000
+FIRST_TRIES = 8
+
+
+def matching_groups(queries: DataFrame, candidates: DataFrame, groups: int, metric: Metric, above: float) -> DataFrame:
+    """Each query `id` that scores strictly above `above` with some candidate, and a bitmap of the `groups` of those.
+
+    A candidate's group is its `scope`, from 0. Only if the candidates are too many to broadcast is each query copied
+    for each group.
+    """
+    if candidates.count() > MAX_BROADCAST_VECTORS:
+        copies = queries.withColumn("scope", F.explode(F.expr(f"sequence(0L, {groups - 1}L)")))
+        found = any_match(copies, candidates, metric, above)
+        return found.groupBy("id").agg(bitmap_of("scope", groups).alias("groups"))
+    goal, members = AnyMatch(metric, above), collect_block(candidates)
+
+    def search(batches: Batches) -> Batches:
+        unscoped = members._replace(scope=np.zeros_like(members.scope))
+        present = np.unique(members.scope)
+        pages = {group: Page.of(unscoped.take(members.scope == group), metric, Sizes.zone_rows) for group in present}
+        for batch in batches:
+            block = Block.from_arrow(batch).grouped()
+            bits = np.zeros((block.size, 64 * word_count(groups)), bool)
+            for group, page in pages.items():
+                bits[:, group] = _matched(goal, block, page)
+            words = np.packbits(bits, axis=1, bitorder="little").view("<i8")
+            bitmaps = pa.ListArray.from_arrays(np.arange(block.size + 1) * words.shape[1], words.ravel())
+            yield pa.record_batch({"id": block.id, "groups": bitmaps}).filter(words.any(axis=1))
+
+    return queries.select(*Block._fields).mapInArrow(search, "id long, groups array<long>")
+
+
+def _matched(goal: AnyMatch, queries: Block, page: Page) -> np.ndarray:
+    """Most queries that match a group at all match nearly all of it, so a few members are tried before any bound."""
+    matched = (goal.metric.scores(queries, page.parts[0].take(slice(FIRST_TRIES))) > goal.above).any(axis=1)
+    if (others := queries.take(~matched)).size:
+        matched[~matched] = goal.matches_in(others, goal.floors(others), page)
+    return matched

@@ -13,6 +13,7 @@ from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import stored
+from parcelwise.operators.similarity_joins.groups import matching_groups
 from parcelwise.operators.similarity_joins.tally import tally_correlations
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
 from parcelwise.sources.schemas import UNDECLARED
@@ -53,15 +54,20 @@ class AccountSpace:
         """The vectors of the accounts that occur in `listed.id_accs`."""
         return materialise(self.vectors.join(listed.select(F.col("id_accs").alias("id")), "id", "left_semi"))
 
-    def neighbours(self, vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    def neighbours(self, vectors: DataFrame, count: int = NEIGHBOURS, among: DataFrame | None = None) -> DataFrame:
         """`id_accs`, `neighbour_id`, `rank` and `similarity` of the accounts most like each of `vectors`."""
-        matches = best_matches(vectors, self.vectors, Correlation(self.indicators), count)
+        matches = best_matches(vectors, self.vectors if among is None else among, Correlation(self.indicators), count)
         return matches.toDF("id_accs", "neighbour_id", "rank", "similarity")
 
     def unlike_any(self, vectors: DataFrame, others: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """`scope` and `id_accs` of those `vectors` that are unlike at least one of `others` in the same scope."""
         return any_match(vectors, others, Contrast(self.indicators), -threshold).toDF("scope", "id_accs")
 
+    def unlike_groups(self, vectors: DataFrame, others: DataFrame, groups: int, threshold: float) -> DataFrame:
+        """Each `id_accs` among `vectors` that is unlike any of `others`, with a bitmap of their scopes as `batches`."""
+        found = matching_groups(vectors, others, groups, Contrast(self.indicators), -threshold)
+        return found.toDF("id_accs", "batches")
+
     def lowest_similarity(self, vectors: DataFrame, others: DataFrame) -> DataFrame:
         """`id_accs` and its lowest `similarity` to any of `others`, where one is defined."""
         matches = best_matches(vectors, others, Contrast(self.indicators), 1)

@@ -27,7 +27,7 @@ def approx_account_neighbours(spark: SparkSession, data_dir: str, orders: int =
 def approx_similar_properties(spark: SparkSession, data_dir: str, orders: int = ORDERS) -> DataFrame:
     """Find nearly the three most similar properties within the whole catalogue. The similarities shown are exact."""
     tables = Tables(spark, data_dir)
-    space, catalogue = side_by_side(spark, lambda: PropertySpace(tables), lambda: stored_catalogue(tables))
+    space, catalogue = side_by_side(spark, lambda: PropertySpace.of(tables), lambda: stored_catalogue(tables))
     vectors = space.vectors_of(catalogue)
     matches = likely_matches(vectors, Correlation(space.indicators), MATCHES, orders, RUN_ROWS)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")

@@ -36,13 +36,18 @@ class PropertySpace:
     indicator that is 0 on both sides changes a correlation.
     """
 
-    def __init__(self, tables: Tables):
+    def __init__(self, scaled: DataFrame, indicators: int):
+        self._scaled, self.indicators = scaled, indicators
+
+    @classmethod
+    def of(cls, tables: Tables) -> PropertySpace:
         properties = tables.read("properties")
-        self._scaled, self.indicators = side_by_side(
+        fitted = side_by_side(
             tables.spark,
             lambda: scaled_properties(properties),
             lambda: fit_vocabulary(usable_properties(properties), CATEGORIES).count(),
         )
+        return cls(*fitted)
 
     def vectors_of(self, listed: DataFrame) -> DataFrame:
         """The vectors of the properties that occur in `listed.id_props`."""

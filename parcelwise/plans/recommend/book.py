@@ -47,7 +47,7 @@ class Book:
 
     @stage
     def properties(self) -> PropertySpace:
-        return PropertySpace(self.tables)
+        return PropertySpace.of(self.tables)
 
     @stage
     def catalogue(self) -> DataFrame:

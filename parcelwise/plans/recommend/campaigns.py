@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
-from parcelwise.plans.recommend.recommender import MAX_BATCHES, Recommender
+from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.sources.csv_files import write_csv
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
 from parcelwise.workspace import materialise
 
-# Campaigns that are computed together. It bounds both the work lost to a stop and the copies made for their vetoes.
-CAMPAIGNS_AT_ONCE = 16
+# Campaigns that share one pass over the accounts and the purchases. Fewer would lose less work to a stop.
+CAMPAIGNS_AT_ONCE = 1_024
 
 COMPLETED = "completed_campaigns"
 _COMPLETED_SCHEMA = pa.schema({"campaign": pa.string(), "folder": pa.string()})
@@ -47,8 +47,7 @@ def recommend_by_campaign(
     completed = spark.createDataFrame(_COMPLETED_SCHEMA.empty_table())
     if outputs.current(COMPLETED):
         completed = outputs.read_table(COMPLETED)
-    at_once = min(campaigns_at_once, MAX_BATCHES)
-    while pending := campaigns.join(completed, "campaign", "left_anti").orderBy("campaign").take(at_once):
+    while pending := campaigns.join(completed, "campaign", "left_anti").orderBy("campaign").take(campaigns_at_once):
         served = _serve(book, requests, [row.campaign for row in pending], outputs)
         completed = outputs.write_table(COMPLETED, completed.unionByName(served))
     folders = outputs.members("campaigns")
@@ -59,14 +58,15 @@ def recommend_by_campaign(
 def _serve(book: Book, requests: DataFrame, campaigns: Sequence[str], outputs: Outputs) -> DataFrame:
     """Publish the folders of some campaigns, and return their rows for the table of completed ones."""
     folders = [folder_name(campaign) for campaign in campaigns]
-    numbered = requests.withColumn("batch", F.array_position(F.lit(campaigns), F.col("campaign")) - 1)
-    run = Recommender(book, numbered.where(F.col("batch") >= 0), batches=len(campaigns))
-    rows = as_published(run.suggestions).withColumn("folder", F.lit(folders)[F.col("batch")])
+    batches = pa.table({"batch": range(len(campaigns)), "campaign": campaigns, "folder": folders})
+    batches = F.broadcast(outputs.spark.createDataFrame(batches))
+    run = Recommender(book, requests.join(batches, "campaign"), batches=len(campaigns))
+    rows = as_published(run.suggestions).join(batches, "batch")
     staging = outputs.staging_folder()
     write_csv(rows.select(*SUGGESTION, "source", "folder"), str(staging), partition_by=["folder"])
     for folder in folders:
         staged = staging / f"folder={folder}"
         if not staged.exists():
-            write_csv(rows.select(*SUGGESTION, "source").limit(0), str(staged))
+            (staged / "empty.csv").write_text(",".join([*SUGGESTION, "source"]) + "\n")
         outputs.publish(f"campaigns/folder={folder}", staged)
     return outputs.spark.createDataFrame(pa.table([campaigns, folders], schema=_COMPLETED_SCHEMA)).coalesce(1)

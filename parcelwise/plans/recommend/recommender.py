@@ -10,31 +10,27 @@ from __future__ import annotations
 from functools import partial
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.functions import bitmaps
 from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.inheritance.rules import Rule
 from parcelwise.operators.inheritance.settle import pass_down
-from parcelwise.operators.joins import salted_join, skewed_join
+from parcelwise.operators.joins import broadcast_if_small, salted_join, skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.recommend.book import PAIR, Book
+from parcelwise.plans.recommend.scores import MEAN_OF_OFFERS, NEIGHBOUR, by_score, contenders
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side, stage
 from parcelwise.workspace import materialise
 
 TARGET = ["batch", "id_accs"]
-NEIGHBOUR = ["batch", "neighbour_id"]
-MAX_BATCHES = 64
 FIRST_TRIES_PER_SUGGESTION = 32
 
-# A target hands on its rounded score as the weight of a single holder.
-MEAN_OF_OFFERS = Rule({"total": "sum", "holders": "sum"}, lambda lib, total, holders: (lib.rint(total / holders), 1))
-
-
-def by_score() -> list[Column]:
-    return [F.desc("score"), F.desc("holders"), F.asc("id_props")]
+# A neighbour with more properties than this is not paired with its targets where only their best scores are wanted.
+HUB_PROPERTIES = 2_000
 
 
 class Recommender:
@@ -47,8 +43,6 @@ class Recommender:
     def __init__(self, book: Book, requests: DataFrame, settings: Settings = Settings(), batches: int = 1):
         if batches > 1 and (settings.veto == "per_target" or settings.similar_per_suggestion):
             raise ValueError("The per-target veto and similar properties serve one batch at a time")
-        if batches > MAX_BATCHES:
-            raise ValueError(f"At most {MAX_BATCHES} batches can run together, not {batches}")
         self.book = book
         self.settings = settings
         self._batches = batches
@@ -84,13 +78,16 @@ class Recommender:
     def target_vectors(self) -> DataFrame:
         return self.book.accounts.vectors_of(self._requests)
 
+    @stage
+    def nearest(self) -> DataFrame:
+        return self.book.accounts.neighbours(self.target_vectors, self.settings.neighbours)
+
     @stage
     def neighbours(self) -> DataFrame:
         """Each target's neighbours. `neighbour_seat` is null unless the neighbour is a target of the same batch."""
-        self.prepare("targets", "target_vectors")
-        nearest = self.book.accounts.neighbours(self.target_vectors, self.settings.neighbours)
+        self.prepare("targets", "nearest")
         seats = self.targets.withColumnsRenamed({"id_accs": "neighbour_id", "seat": "neighbour_seat"})
-        return materialise(self.targets.join(nearest, "id_accs").join(seats, NEIGHBOUR, "left"))
+        return materialise(self.targets.join(self.nearest, "id_accs").join(seats, NEIGHBOUR, "left"))
 
     @stage
     def weights(self) -> DataFrame:
@@ -105,26 +102,26 @@ class Recommender:
         return materialise(own.join(self.book.catalogue, "id_props", "left_semi").select(*PAIR))
 
     @stage
-    def vetoing(self) -> DataFrame:
-        """Each `id_accs` that is unlike some target of a batch without being one, with a bit in `batches` for it."""
-        self.prepare("targets", "target_vectors")
-        space = self.book.accounts
-        everyone, targets = space.vectors, self.target_vectors
+    def unlike(self) -> DataFrame:
+        """Each `id_accs` that is unlike some target, with a bitmap of the `batches` that have such a target."""
+        space, targets = self.book.accounts, self.target_vectors
         if self._batches > 1:
-            everyone = everyone.withColumn("scope", F.explode(F.expr(f"sequence(0L, {self._batches - 1}L)")))
             targets = materialise(_in_scope(targets, self.targets, "batch"))
-        unlike = space.unlike_any(everyone, targets, self.settings.threshold).toDF(*TARGET)
-        return materialise(
-            unlike.join(self.targets, TARGET, "left_anti")
-            .groupBy("id_accs")
-            .agg(F.expr("bit_or(shiftleft(1L, int(batch))) AS batches"))
-        )
+        return space.unlike_groups(space.vectors, targets, self._batches, self.settings.threshold)
+
+    @stage
+    def vetoing(self) -> DataFrame:
+        """The `unlike` accounts, less the `batches` in which they are targets themselves."""
+        self.prepare("targets", "unlike")
+        own = self.targets.groupBy("id_accs").agg(bitmaps.bitmap_of("batch", self._batches).alias("own"))
+        others = self.unlike.join(own, "id_accs", "left").withColumn("batches", bitmaps.without("batches", "own"))
+        return materialise(others.where(F.exists("batches", lambda word: word != 0)).drop("own"))
 
     @stage
     def vetoed(self) -> DataFrame:
         """What the global veto removes: each `id_props` that a `vetoing` account holds, and from which `batches`."""
         held = salted_join(self.book.purchases, self.vetoing, "id_accs", "id_props")
-        return materialise(held.groupBy("id_props").agg(F.bit_or("batches").alias("batches")))
+        return materialise(held.groupBy("id_props").agg(bitmaps.union_of("batches", self._batches).alias("batches")))
 
     @stage
     def surviving_catalogue(self) -> DataFrame:
@@ -149,7 +146,7 @@ class Recommender:
         )
         if self.settings.veto != "global":
             return held
-        return held.join(self.vetoed, "id_props", "left").where("NOT getbit(batches, int(batch)) <=> 1").drop("batches")
+        return held.join(self.vetoed, "id_props", "left").where(~bitmaps.has_bit("batches", "batch")).drop("batches")
 
     @stage
     def offers(self) -> DataFrame:
@@ -210,7 +207,7 @@ class Recommender:
 
     def _first_candidates(self, order: str, count: int) -> DataFrame:
         if order == "score":
-            return top_per_group(self.candidates, TARGET, by_score(), count)
+            return top_per_group(self._well_scored(count), TARGET, by_score(), count)
         # The lowest ids of a union are among the lowest ids of its parts, so even a huge holder offers only a few.
         lowest = top_per_group(self.neighbour_holdings, NEIGHBOUR, ["id_props"], count)
         offers = skewed_join(self.neighbours, lowest.drop("rank"), NEIGHBOUR)
@@ -220,10 +217,25 @@ class Recommender:
             pairs = offers.select(*TARGET, "id_props").distinct()
         return top_per_group(pairs, TARGET, ["id_props"], count)
 
-    def _inherit(self, offers: DataFrame, rule: Rule) -> DataFrame:
+    def _well_scored(self, count: int) -> DataFrame:
+        """Rows of `candidates` among which are each target's `count` best."""
+        holdings = materialise(self.neighbour_holdings)
+        hubs = broadcast_if_small(holdings.groupBy(*NEIGHBOUR).count().where(F.col("count") > HUB_PROPERTIES))
+        if hubs.isEmpty():
+            self.neighbour_holdings = holdings
+            return self.candidates
+        return _scored(self._by_target(contenders(self.neighbours, holdings, hubs, self._edges(), count)))
+
+    def _edges(self) -> DataFrame:
         edges = self.neighbours.select(F.col("seat").alias("heir"), F.col("neighbour_seat").alias("source"))
+        return edges.where(F.expr("source < heir") & self.settings.inherit)
+
+    def _inherit(self, offers: DataFrame, rule: Rule) -> DataFrame:
         seated = offers.select(F.col("seat").alias("node"), F.col("id_props").alias("item"), *rule.merge)
-        settled = pass_down(seated, edges.where("source < heir"), rule).toDF("seat", "id_props", *rule.merge)
+        return self._by_target(pass_down(seated, self._edges(), rule))
+
+    def _by_target(self, settled: DataFrame) -> DataFrame:
+        settled = settled.withColumnsRenamed({"node": "seat", "item": "id_props"})
         if self._batches == 1:
             return settled.withColumnRenamed("seat", "id_accs").withColumn("batch", F.lit(0).cast("long"))
         return settled.join(self.targets, "seat").drop("seat")

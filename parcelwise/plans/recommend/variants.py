@@ -1,4 +1,4 @@
-"""Suggestions for special occasions: new accounts, changed accounts, and more of what a target already holds."""
+"""Suggestions for special occasions: new accounts, and more of what a target already holds."""
 
 from __future__ import annotations
 
@@ -12,9 +12,7 @@ from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import Settings
 from parcelwise.plans.upkeep.accounts import merged_accounts
-from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
-from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
 
@@ -34,30 +32,6 @@ def recommend_new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_published(run.suggestions).select(*SUGGESTION, "source")
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rerun the whole job after the account changes, and say which suggestions are kept, added or withdrawn.
-
-    The table `suggestion_list` is stored for the old accounts and then replaced by the list for the new ones.
-    `suggestion_changes` logs the difference.
-    """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    old_book, new_book = Book(tables), Book(tables.replacing(accounts=materialise(merged_accounts(tables))))
-    new_book.catalogue = old_book.catalogue
-
-    def suggestions(book: Book) -> DataFrame:
-        return materialise(as_published(Recommender(book, tables.read("targets")).suggestions).select(*SUGGESTION))
-
-    old, new = side_by_side(spark, lambda: suggestions(old_book), lambda: suggestions(new_book))
-    both = old.withColumn("was", F.lit(True)).join(new.withColumn("is", F.lit(True)), SUGGESTION, "full")
-    action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "withdrawn").otherwise("kept")
-    actions = both.select(*SUGGESTION, action.alias("action"))
-    if outputs.current("suggestion_list") is None:
-        outputs.write_table("suggestion_list", old)
-    outputs.write_table("suggestion_changes", actions.where(F.col("action") != "kept"))
-    outputs.write_table("suggestion_list", new)
-    return actions
-
-
 def recommend_from_own_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each target the catalogue properties most like those it already holds."""
     run = Recommender.for_targets(Tables(spark, data_dir)).prepare("withheld", "book.properties")

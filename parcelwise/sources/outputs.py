@@ -33,13 +33,13 @@ class Outputs:
         frame.write.options(**options or {}).parquet(str(staged))
         return self.spark.read.schema(frame.schema).parquet(str(self.publish(name, staged)))
 
-    def write_together(self, name: str, **frames: DataFrame) -> dict[str, DataFrame]:
+    def write_together(self, name: str, **frames: DataFrame) -> list[DataFrame]:
         """Publish Parquet tables that are only right together as the folders of one result. Returns them as stored."""
         staged = self.staging_folder(name)
         for part, frame in frames.items():
             frame.write.parquet(str(staged / part))
-        published = self.publish(name, staged)
-        return {part: self.spark.read.schema(frames[part].schema).parquet(str(published / part)) for part in frames}
+        self.publish(name, staged)
+        return self.read_together(name, list(frames))
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         staged = self.staging_folder(name)
@@ -59,11 +59,13 @@ class Outputs:
         self.publish(name, staged)
 
     def read_table(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
-        current = self.current(name)
-        if current is None:
-            raise InputError(f"No table {name} has been published in {self.folder}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(str(current))
+        return reader.parquet(str(self._required(name)))
+
+    def read_together(self, name: str, parts: Sequence[str]) -> list[DataFrame]:
+        """Tables that were written together, all from the same version."""
+        version = self._required(name)
+        return [self.spark.read.parquet(str(version / part)) for part in parts]
 
     def read_group(self, group: str, members: list[str], key: str, schema: T.StructType | str, **options) -> DataFrame:
         """Some `members`, each named `<key>=<value>`, as one table with that value as text in the column `key`."""
@@ -87,6 +89,11 @@ class Outputs:
     def publish(self, name: str, staged: Folder) -> Folder:
         return self._commits.commit(name, staged)
 
+    def _required(self, name: str) -> Folder:
+        if (current := self.current(name)) is None:
+            raise InputError(f"No table {name} has been published in {self.folder}")
+        return current
+
     @cached_property
     def _commits(self) -> Renames:
         return commits_for(self.spark, self.folder)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parcelwise.sources.storage import Folder
 
@@ -51,6 +52,11 @@ def materialise(frame: DataFrame, partition_by: str | None = None, options: Mapp
     return _store(frame, frame.sparkSession, partition_by, options)[0]
 
 
+def materialise_as(frame: DataFrame, schema: StructType) -> DataFrame:
+    """As `materialise`, but read back under another schema that Parquet stores in the same way."""
+    return frame.sparkSession.read.schema(schema).parquet(str(_store(frame, frame.sparkSession)[1]))
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block ends, remove the tables that this thread has stored in it.

@@ -68,8 +68,12 @@ def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    instant = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema((f.name, instant if pa.types.is_timestamp(f.type) else f.type) for f in table.schema))
+    def plain(kind: pa.DataType) -> pa.DataType:
+        if pa.types.is_list(kind):
+            return pa.list_(kind.value_type)
+        return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind
+
+    return table.cast(pa.schema((field.name, plain(field.type)) for field in table.schema))
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -79,4 +83,6 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=2e-9)
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(map(_close, left, right))
     return left == right

@@ -13,7 +13,7 @@ from parcelwise.operators.components import connected_components
 from parcelwise.operators.inheritance import doubling, windows
 from parcelwise.operators.inheritance.rules import Rule
 from parcelwise.operators.inheritance.settle import NotSettledError, pass_down
-from parcelwise.plans.recommend.recommender import MEAN_OF_OFFERS
+from parcelwise.plans.recommend.scores import MEAN_OF_OFFERS
 from parcelwise.workspace import shared_folder
 from tests.support import rows_of
 

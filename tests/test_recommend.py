@@ -8,19 +8,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from parcelwise import cli
 from parcelwise.definitions import definition
 from parcelwise.operators import joins
+from parcelwise.operators.similarity_joins import groups
+from parcelwise.plans.exports import serve_exports
 from parcelwise.plans.learning.candidates import learned_candidate_ranking
 from parcelwise.plans.matching.accounts import split_targets_into_batches
 from parcelwise.plans.recommend import campaigns, recommender
 from parcelwise.plans.recommend.book import Book
 from parcelwise.plans.recommend.everyone import suggestions_for_everyone
-from parcelwise.plans.recommend.jobs import recommend_per_target_veto, recommend_properties
+from parcelwise.plans.recommend.jobs import recommend_by_score, recommend_per_target_veto, recommend_properties
 from parcelwise.plans.recommend.recommender import Recommender
+from parcelwise.plans.recommend.refresh import Refresher, Searches, refresh_recommendations
 from parcelwise.plans.recommend.settings import Settings
-from parcelwise.plans.recommend.variants import refresh_recommendations
 from parcelwise.plans.reports.backtest import backtest_recommendations
 from parcelwise.plans.reports.evaluation import neighbour_count_sweep, suggestion_count_sweep, veto_threshold_sweep
 from parcelwise.sources.csv_files import write_csv
@@ -179,6 +182,19 @@ def test_text_ids_are_served_in_text_order_or_in_file_order(spark, worked_dir, t
     assert rows_of(found) == sorted((name(account), name(offered)) for account, offered in wanted)
 
 
+def test_the_command_line_writes_a_single_file_on_request(spark, worked_dir, tmp_path):
+    options = ["--neighbours", "2", "--threshold", "0.6", "--single-file"]
+    assert cli.main(["recommend", "--input", worked_dir, "--output", str(tmp_path), *options]) == 0
+    assert (tmp_path / "suggestions.csv").read_text().split() == ["id_accs,id_prop", "1,101", "2,101", "3,102", "3,103"]
+
+
+def test_exports_are_served_with_the_closest_properties_added(spark, worked_dir):
+    settings = Settings(neighbours=2, veto="none", list_length=1, similar_per_suggestion=1, similar_by="distance")
+    paths = {name: f"{worked_dir}/{name}.parquet" for name in JOB_INPUTS}
+    served = serve_exports(spark, paths, settings=settings).where("id_accs = '1'")
+    assert rows_of(served) == [("1", "101", "neighbour"), ("1", "102", "similar")]
+
+
 def test_the_command_line_lists_and_runs_jobs_and_reports_missing_input(spark, worked_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
     assert "known_targets" in capsys.readouterr().out
@@ -201,6 +217,21 @@ def test_the_per_target_veto_looks_beyond_its_first_tries(spark, data_root, monk
     assert_same_table(recommend_per_target_veto(spark, data_dir), expected(data_dir, "recommend_per_target_veto"))
 
 
+def test_treating_neighbours_as_hubs_changes_no_score(spark, data_root, monkeypatch):
+    data_dir = str(data_root / "sf0.01")
+    monkeypatch.setattr(recommender, "HUB_PROPERTIES", 4)
+    assert_same_table(recommend_by_score(spark, data_dir), expected(data_dir, "recommend_by_score"))
+
+
+@pytest.mark.parametrize("max_broadcast_vectors", [10_000, 0])
+def test_a_thousand_batches_share_one_run_and_keep_their_own_vetoes(spark, book, monkeypatch, max_broadcast_vectors):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_VECTORS", max_broadcast_vectors)
+    requests = spark.range(1_000).selectExpr("id AS batch", "explode(array(1, if(id % 7 = 0, 2, 4))) AS id_accs")
+    served = Recommender(book, requests, Settings(neighbours=1, threshold=0.6), batches=1_000).suggestions
+    wanted = [(batch, key) for batch in range(1_000) for key in ([101, 103] if batch % 7 else [101])]
+    assert rows_of(served.where("id_accs = 1").select("batch", "id_props")) == wanted
+
+
 def test_campaigns_resume_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     publish, published = Outputs.publish, []
 
@@ -229,12 +260,27 @@ def test_a_refresh_logs_the_difference_between_two_whole_runs(spark, awkward_dir
     changes = sorted([(*pair, "added") for pair in new - old] + [(*pair, "withdrawn") for pair in old - new])
 
     actions = rows_of(refresh_recommendations(spark, awkward_dir, str(tmp_path)))
+    assert rows_of(refresh_recommendations(spark, awkward_dir, str(tmp_path))) == actions
     outputs = Outputs(spark, str(tmp_path))
     assert changes and actions == sorted(changes + [(*pair, "kept") for pair in old & new])
     assert rows_of(outputs.read_table("suggestion_list")) == sorted(new)
     assert rows_of(outputs.read_table("suggestion_changes")) == changes
 
 
+def test_a_refresh_searches_only_the_affected_targets_and_finds_what_a_whole_run_does(spark, data_root, tmp_path):
+    tables, outputs = Tables(spark, str(data_root / "sf0.01")), Outputs(spark, str(tmp_path))
+    accounts, targets, lot = tables.read("accounts"), tables.read("targets"), F.pmod(F.hash("id_accs"), 250)
+    first = Recommender(Book(tables.replacing(accounts=accounts.where(lot != 0))), targets.where(lot != 1))
+    flipped = F.when(lot.isin(2, 3), ~F.col("is_listed")).otherwise(F.col("is_listed"))
+    book = Book(tables.replacing(accounts=accounts.where(lot != 4).withColumn("is_listed", flipped)))
+    book.accounts.fit = first.book.accounts.fit
+    outputs.write_together("account_searches", **Searches.of(first)._asdict())
+    refreshed, whole = Refresher(book, targets, Searches.stored(outputs)), Recommender(book, targets)
+    assert 0 < refreshed.affected.count() < whole.targets.count() / 2
+    assert rows_of(refreshed.nearest) == rows_of(whole.nearest) and rows_of(refreshed.unlike) == rows_of(whole.unlike)
+    assert Refresher(book, targets, Searches.stored(outputs), Settings(neighbours=3)).changed is None
+
+
 def test_batches_hold_no_clash_and_every_two_of_them_do(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     connection = database(data_dir)
