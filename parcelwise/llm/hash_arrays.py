@@ -1,94 +1,121 @@
 """A read-only table from 64-bit hashes to rows of counts, kept as sorted arrays that workers memory-map.
 
-The leading bits of a hash pick one of the table's files. Few distinct rows of counts occur, so a file lists each once
-and an entry is a single word: the rest of the hash, ending in the rank of its row (Pauls and Klein, "Faster and Smaller
-N-Gram Language Models", 2011). All workers of a machine share the mapped pages, and none holds them on its heap.
+The leading bits of a hash pick a segment, which is small enough to be counted in memory. Few distinct rows of counts
+occur, so a segment lists each once and an entry is a single word: the hash, ending in the rank of its row (Pauls and
+Klein, "Faster and Smaller N-Gram Language Models", 2011). A file holds many segments as one sorted array, then their
+rows and an index to those, so a lookup loops over few files however large the table is. All workers of a machine share
+the mapped pages, and none holds them on its heap.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from parcelwise.llm.arrays import GOLDEN, distinct_hashes, mix, range_of, run_offsets
+from parcelwise.sources.storage import Folder
 
 MAX_RANK_BITS = 14
-MAX_OPEN_FILES = 8_192
+SHIPPING_SETTING = "spark.parcelwise.ngrams.maxShippedBytes"
+MAX_SHIPPED_BYTES = 128 << 30
 
 
 @dataclass
 class HashArrays:
-    """The table in the folder `uri`: `2**file_bits` files of rows with `width` counts."""
+    """The table in the folder `uri`: rows of `width` counts, in `2**segment_bits` segments and `2**file_bits` files."""
 
     uri: str
+    segment_bits: int
     file_bits: int
     width: int
-    shipped: bool = False
     _mapped: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
-    def files(self) -> int:
-        return 1 << self.file_bits
+    def segments(self) -> int:
+        return 1 << self.segment_bits
 
-    def file_of(self, hashes: np.ndarray) -> np.ndarray:
-        return range_of(hashes, self.files)
+    @property
+    def segments_per_file(self) -> int:
+        return self.segments >> self.file_bits
 
-    def write(self, number: int, hashes: np.ndarray, rows: np.ndarray) -> None:
-        """Store one file's sorted, distinct hashes. It appears whole or not at all, so a task may be run again."""
-        _, first, ranks = distinct_hashes(row_hashes(rows))
-        entries, rank_bits = hashes << self.file_bits, len(first).bit_length()
-        if rank_bits <= MAX_RANK_BITS:
-            entries, rows = entries >> rank_bits << rank_bits | ranks.astype(np.uint64), rows[first]
-        else:
-            rank_bits = 0
-        files, folder = FileSystem.from_uri(self.uri)
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as out:
-            for part in ([len(entries), rank_bits], entries, rows):
-                out.write(np.asarray(part, "<u8").tobytes())
-        files.move(draft, f"{folder}/{number}")
-
-    def ship(self, spark: SparkSession) -> None:
-        """Have Spark copy the files to the executors, as it must if they lie in a store that cannot be mapped."""
-        spark.sparkContext.addFile(self.uri, recursive=True)
-        self.shipped = True
+    @property
+    def is_mounted(self) -> bool:
+        return self.uri.startswith("file:")
+
+    def segment_of(self, hashes: np.ndarray) -> np.ndarray:
+        return range_of(hashes, self.segments)
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of counts, and which of them belongs to each hash. Row 0 is all zeros, for the absent hashes."""
         distinct, _, inverse = distinct_hashes(hashes)
-        numbers, wanted = self.file_of(distinct), distinct << self.file_bits
+        numbers, wanted = range_of(distinct, 1 << self.file_bits), distinct << self.file_bits
         runs = run_offsets(numbers).tolist()
         present, found = np.zeros(len(distinct), bool), [np.zeros((1, self.width), np.uint64)]
         for start, end in zip(runs, runs[1:]):
-            entries, rank_bits, rows = self._open(int(numbers[start]))
+            entries, rows, index = self._open(int(numbers[start]))
             if len(entries):
+                rank_bits, first_rows = index.take(range_of(wanted[start:end], self.segments_per_file), axis=1)
                 keys = wanted[start:end] >> rank_bits << rank_bits
                 places = np.searchsorted(entries, keys)
                 ranks = entries.take(places, mode="clip") ^ keys
                 present[start:end] = hit = ranks >> rank_bits == 0
-                found.append(rows.take(ranks[hit].view(np.int64) if rank_bits else places[hit], axis=0))
+                first_rows += np.where(rank_bits, ranks, places.view(np.uint64))
+                found.append(rows.take(first_rows[hit].view(np.int64), axis=0))
         return np.concatenate(found), (present.cumsum() * present)[inverse]
 
-    def _open(self, number: int) -> tuple[np.ndarray, int, np.ndarray]:
+    def _open(self, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if number not in self._mapped:
-            if len(self._mapped) >= MAX_OPEN_FILES:
-                self._mapped.popitem()
-            name = unquote(self.uri.rpartition("/")[2])
-            folder = SparkFiles.get(name) if self.shipped else FileSystem.from_uri(self.uri)[1]
-            with pa.memory_map(f"{folder}/{number}") as mapping:
-                words = np.frombuffer(mapping.read_buffer(), "<u8")
-            size, rank_bits = words[:2].tolist()
-            self._mapped[number] = words[2 : 2 + size], rank_bits, words[2 + size :].reshape(-1, self.width)
+            folder = Path(unquote(urlparse(self.uri).path))
+            (file,) = Path(folder if self.is_mounted else SparkFiles.get(folder.name), f"file={number}").glob("part-*")
+            with pa.memory_map(str(file)) as mapping:
+                words = np.frombuffer(mapping.read_buffer(), "<u8", mapping.size() // 8)
+            entries, rows, index, _ = np.split(words, [int(words[-1]), -1 - 2 * self.segments_per_file, -1])
+            self._mapped[number] = entries, rows.reshape(-1, self.width), index.reshape(2, -1)
         return self._mapped[number]
 
 
+class FileBuilder:
+    """The bytes of one file, from its segments in order."""
+
+    def __init__(self, table: HashArrays):
+        self._file_bits = table.file_bits
+        self._entries, self._rows, self._index = 0, [], []
+
+    def add(self, hashes: np.ndarray, rows: np.ndarray) -> bytes:
+        """Take a segment's sorted, distinct hashes. If its rows differ too much to be ranked, they go by position."""
+        _, first, ranks = distinct_hashes(row_hashes(rows))
+        entries, rank_bits, first_row = hashes << self._file_bits, len(first).bit_length(), sum(map(len, self._rows))
+        if rank_bits <= MAX_RANK_BITS:
+            entries, rows = entries >> rank_bits << rank_bits | ranks.astype(np.uint64), rows[first]
+        else:
+            rank_bits, first_row = 0, (first_row - self._entries) % 2**64
+        self._entries += len(entries)
+        self._rows.append(rows.astype("<u8"))
+        self._index.append((rank_bits, first_row))
+        return np.asarray(entries, "<u8").tobytes()
+
+    def close(self) -> Iterator[bytes]:
+        for part in (*self._rows, *zip(*self._index), [self._entries]):
+            yield np.asarray(part, "<u8").tobytes()
+
+
+def make_mappable(spark: SparkSession, *tables: HashArrays) -> None:
+    """Have Spark copy to each executor's disk the tables that lie in a store which workers cannot map."""
+    remote = [table.uri for table in tables if not table.is_mounted]
+    size = sum(Folder(spark, unquote(uri)).size() for uri in remote)
+    if size > int(spark.conf.get(SHIPPING_SETTING, str(MAX_SHIPPED_BYTES))):
+        raise ValueError(f"Each executor would get {size} bytes: mount the model's folder or raise {SHIPPING_SETTING}")
+    for uri in remote:
+        spark.sparkContext.addFile(uri, recursive=True)
+
+
 def row_hashes(rows: np.ndarray) -> np.ndarray:
     """A hash of each row of unsigned integers."""
     hashes = np.zeros(len(rows), np.uint64)

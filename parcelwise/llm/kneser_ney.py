@@ -7,15 +7,15 @@ the arrays into memory and looks up a chunk's n-grams together, so the texts are
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from parcelwise.llm.hash_arrays import HashArrays, extend_hashes, row_hashes
+from parcelwise.llm.hash_arrays import HashArrays, extend_hashes, make_mappable, row_hashes
 from parcelwise.llm.ngram_counts import (
     ADJUSTED_SHORTFALL,
     CHUNK_BYTES,
@@ -23,20 +23,21 @@ from parcelwise.llm.ngram_counts import (
     FOLLOWERS_SHORTFALL,
     OFTEN,
     ONCE_SHORTFALL,
-    TEXT_BYTES_PER_FILE,
+    TEXT_BYTES_PER_SEGMENT,
     TWICE,
     count_ngrams,
     tokenise,
 )
 from parcelwise.llm.tasks import map_texts, share, with_fields
 from parcelwise.llm.texts import struct_of
+from parcelwise.sources.errors import InputError
 from parcelwise.sources.storage import Folder
 from parcelwise.workspace import new_folder
 
 # For an order with too few n-grams to estimate its own discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_DESCRIPTION = "model.json"
+_DESCRIPTIONS = "descriptions"
 _RESULT = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -54,7 +55,7 @@ class NgramModel:
         docs: DataFrame,
         order: int = 3,
         model_dir: str | None = None,
-        text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
+        text_bytes_per_segment: int = TEXT_BYTES_PER_SEGMENT,
     ) -> NgramModel:
         """Count every n-gram of every whole `text`. Without a `model_dir`, the model lasts as long as the application.
 
@@ -69,24 +70,28 @@ class NgramModel:
         folder.create()
         if not model_dir:
             folder.remove_at_exit()
-        vocabulary, tables, summaries = count_ngrams(docs, order, folder, text_bytes_per_file)
-        layouts = [(table.uri.rpartition("/")[2], table.file_bits, table.width) for table in (vocabulary, *tables)]
-        files, path = FileSystem.from_uri(folder.uri)
-        with files.open_output_stream(f"{path}/{_DESCRIPTION}") as out:
-            out.write(json.dumps({"tables": layouts, "summaries": summaries}).encode())
+        vocabulary, tables, summaries = count_ngrams(docs, order, folder, text_bytes_per_segment)
+        layouts = [
+            (table.uri.removeprefix(folder.uri), table.segment_bits, table.file_bits, table.width)
+            for table in (vocabulary, *tables)
+        ]
+        description = json.dumps({"tables": layouts, "summaries": summaries})
+        (folder / f"{_DESCRIPTIONS}/{time.time_ns()}.json").write_text(description)
         return cls.load(spark, str(folder))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> NgramModel:
-        """A stored model. Workers map it in place from a mounted folder, and get copies from any other store."""
-        uri = Folder(spark, model_dir).uri
-        files, path = FileSystem.from_uri(uri)
-        with files.open_input_stream(f"{path}/{_DESCRIPTION}") as stored:
-            description = json.load(stored)
-        tables = [HashArrays(f"{uri}/{name}", *layout) for name, *layout in description["tables"]]
-        if not uri.startswith("file:"):
-            for table in tables:
-                table.ship(spark)
+        """The model that was last stored there.
+
+        Workers map it in place from a mounted folder, whatever its size. From any other store each executor gets a
+        copy, unless that would exceed `hash_arrays.SHIPPING_SETTING`.
+        """
+        folder = Folder(spark, model_dir)
+        if not (versions := (folder / _DESCRIPTIONS).children()):
+            raise InputError(f"No n-gram model has been stored in {model_dir}")
+        description = json.loads((folder / _DESCRIPTIONS / versions[-1]).read_text())
+        tables = [HashArrays(folder.uri + place, *layout) for place, *layout in description["tables"]]
+        make_mappable(spark, *tables)
         return cls(tables[0], tables[1:], description["summaries"])
 
     @property

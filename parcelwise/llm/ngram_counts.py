@@ -13,24 +13,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.arrays import expand, offsets_of, run_offsets, sort_hashes
-from parcelwise.llm.hash_arrays import HashArrays, row_hashes
-from parcelwise.llm.tasks import bound_batches, chunks, tasks_for, utf8
+from parcelwise.llm.arrays import expand, offsets_of, range_of, run_offsets, sort_hashes
+from parcelwise.llm.hash_arrays import FileBuilder, HashArrays, make_mappable, row_hashes
+from parcelwise.llm.tasks import bound_batches, chunks, utf8
 from parcelwise.llm.texts import Texts
 from parcelwise.llm.varints import decode_varints, encode_varints
+from parcelwise.operators.partitioning import by_key
 from parcelwise.sources.storage import Folder
-from parcelwise.workspace import materialise, short_lived_shuffles
+from parcelwise.workspace import short_lived_shuffles
 
 CHUNK_BYTES = 3 << 20
-TEXT_BYTES_PER_FILE = 3 << 20
-FILES_PER_TASK = 8
+TEXT_BYTES_PER_SEGMENT = 3 << 20
+# A task builds one file. Files grow once there are enough of them, as a lookup costs a step for each.
+ENOUGH_FILES = 256
+FEWEST_SEGMENTS_PER_FILE, MOST_SEGMENTS_PER_FILE = 8, 256
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 
@@ -48,22 +53,22 @@ UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 # What is summed over all n-grams of an order: how many have an adjusted count of 1, 2, 3, 4 or more, and both counts.
 SUMMARY = ("n1", "n2", "n3", "n4", "more", "adjusted", "count")
 
-_BLOCKS = "file long, width long, rows binary"
+_BLOCKS = "segment long, width long, rows binary"
+_NOTES = ", ".join([_BLOCKS, *(f"{name} long" for name in SUMMARY)])
+
+# Turns the blocks of a segment into its hashes, its rows, and notes for later steps: further blocks, or a summary.
+_Finish = Callable[[HashArrays, int, Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]]
 
 
 def count_ngrams(
-    docs: DataFrame, order: int, folder: Folder, text_bytes_per_file: int = TEXT_BYTES_PER_FILE
+    docs: DataFrame, order: int, folder: Folder, text_bytes_per_segment: int = TEXT_BYTES_PER_SEGMENT
 ) -> tuple[HashArrays, list[HashArrays], list[dict[str, int]]]:
     """Write the vocabulary and a table per order into `folder`. Returns them, and each order's `SUMMARY`."""
-    bound_batches(docs.sparkSession)
+    bound_batches(spark := docs.sparkSession)
     texts = docs.select(F.coalesce(utf8("text"), F.lit(b"")).alias("text"))
     size, documents = texts.agg(F.sum(F.octet_length("text") + 4), F.count("*")).first()
-    file_bits = ((size or 0) // text_bytes_per_file).bit_length()
-
-    def new_table(name: str, width: int) -> HashArrays:
-        place = folder / f"{name}-{uuid.uuid4().hex}"
-        place.create()
-        return HashArrays(place.uri, file_bits, width)
+    segment_bits = ((size or 0) // text_bytes_per_segment).bit_length()
+    build = partial(_build, folder, segment_bits, file_bits_for(segment_bits, spark.sparkContext.defaultParallelism))
 
     def blocks_of(compute: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,20 +76,27 @@ def count_ngrams(
 
         return texts.mapInArrow(send, _BLOCKS)
 
-    vocabulary, tables, summaries = new_table("words", 1), [], []
-    with short_lived_shuffles(docs.sparkSession):
-        words = _build(vocabulary, blocks_of(partial(_word_blocks, vocabulary)), partial(_number_words, documents))
-        words = words.drop(*SUMMARY)
+    tables, summaries = [], []
+    with short_lived_shuffles(spark), ExitStack() as notes:
+        counted = blocks_of(partial(_word_blocks, 1 << segment_bits))
+        vocabulary, words = notes.enter_context(build("words", 1, counted, partial(_number_words, documents)))
+        make_mappable(spark, vocabulary)
         corrections = words.limit(0)
         for n in range(order, 0, -1):
-            table = new_table(f"{n}-grams", 1 if n == order else len(STATISTICS))
-            counted = blocks_of(partial(_ngram_blocks, vocabulary, n)) if n > 1 else words
-            corrections = _build(table, counted.union(corrections.select(counted.columns)), partial(_store_ngrams, n))
+            counted = blocks_of(partial(_ngram_blocks, vocabulary, n)) if n > 1 else words.drop(*SUMMARY)
+            blocks, width = counted.union(corrections.drop(*SUMMARY)), 1 if n == order else len(STATISTICS)
+            table, corrections = notes.enter_context(build(f"{n}-grams", width, blocks, partial(_store_ngrams, n)))
             tables.insert(0, table)
             summaries.insert(0, corrections.agg(*(F.sum(name).alias(name) for name in SUMMARY)).first().asDict())
     return vocabulary, tables, summaries
 
 
+def file_bits_for(segment_bits: int, cores: int) -> int:
+    segments = 1 << segment_bits
+    wanted = min(max(cores, segments // FEWEST_SEGMENTS_PER_FILE), ENOUGH_FILES, segments)
+    return (max(wanted, segments // MOST_SEGMENTS_PER_FILE) - 1).bit_length()
+
+
 def tokenise(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's words between `BEGIN` and `END`: the distinct ids, which each token has, and the texts' offsets."""
     words = Texts.of(texts).ascii_lower().words()
@@ -96,52 +108,81 @@ def tokenise(vocabulary: HashArrays, texts: pa.Array) -> tuple[np.ndarray, np.nd
     return np.append(known, np.array([BEGIN, END], np.uint64)), id_of, offsets
 
 
-def _build(table: HashArrays, blocks: DataFrame, finish: Callable[..., list[pa.RecordBatch]]) -> DataFrame:
-    """Hand the blocks of each file, even if it has none, to `finish`, and store the blocks and summaries it gives."""
-    spark = blocks.sparkSession
-    fields = {"file": pa.int64(), "width": pa.int64(), "rows": pa.binary(), **dict.fromkeys(SUMMARY, pa.int64())}
-
-    def receive(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in finish(table, key[0].as_py(), batches):
-            absent = {name: pa.nulls(len(part), kind) for name, kind in fields.items()}
-            yield pa.record_batch(absent | dict(zip(part.schema.names, part.columns)))
-
-    every_file = spark.range(table.files, numPartitions=1).select("id", F.lit(1), F.lit(b""))
-    tasks = tasks_for(spark, table.files, FILES_PER_TASK)
-    dealt = blocks.where(F.col("file").isNotNull()).union(every_file).repartition(tasks, "file")
-    schema = ", ".join([_BLOCKS, *(f"{name} long" for name in SUMMARY)])
-    return materialise(dealt.groupBy("file").applyInArrow(receive, schema))
-
-
-def _word_blocks(vocabulary: HashArrays, texts: pa.Array) -> pa.RecordBatch:
+@contextmanager
+def _build(
+    folder: Folder, segment_bits: int, file_bits: int, name: str, width: int, blocks: DataFrame, finish: _Finish
+) -> Iterator[tuple[HashArrays, DataFrame]]:
+    """Write a table, and give it with the notes of its segments, which last until the block ends.
+
+    Both leave the tasks through Spark's text writer, so they reach any store that Spark does, and survive retries.
+    """
+    spark, name = blocks.sparkSession, f"{name}-{uuid.uuid4().hex}"
+    table = HashArrays((folder / f"{name}/kind={name}").uri, segment_bits, file_bits, width)
+    every_segment = spark.range(table.segments, numPartitions=1).select("id", F.lit(1), F.lit(b""))
+    file = (F.col("segment") / table.segments_per_file).cast("int")
+    dealt = blocks.where(F.col("segment").isNotNull()).union(every_segment).repartitionById(1 << file_bits, file)
+    lines = dealt.sortWithinPartitions("segment").mapInArrow(
+        partial(_build_file, table, finish), f"{_NOTES}, file long, line_number long, line binary"
+    )
+    note = F.to_json(F.struct(*lines.columns[:-3]))
+    kind = F.when(F.isnull("line"), "notes").otherwise(name).alias("kind")
+    lines = lines.select(kind, "file", "line_number", F.coalesce(F.col("line").cast("string"), note).alias("value"))
+    in_order = lines.sortWithinPartitions("kind", "file", "line_number").drop("line_number")
+    in_order.write.partitionBy("kind", "file").text(str(folder / name), compression="none")
+    notes = folder / f"{name}/kind=notes"
+    try:
+        yield table, spark.read.json(str(notes), _NOTES, recursiveFileLookup=True)
+    finally:
+        notes.remove()
+
+
+def _build_file(table: HashArrays, finish: _Finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The file's bytes as lines, cut where they happen to hold a line feed, which the writer then puts back."""
+    numbers = dict.fromkeys([*SUMMARY, "file", "line_number"], pa.int64())
+    fields = {"segment": pa.int64(), "width": pa.int64(), "rows": pa.binary(), **numbers, "line": pa.binary()}
+    builder, line_numbers, rest = FileBuilder(table), count(), b""
+
+    def padded(part: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {name: pa.nulls(len(part), kind) for name, kind in fields.items()} | {"file": [file] * len(part)}
+        return pa.record_batch(columns | dict(zip(part.schema.names, part.columns)))
+
+    for segment, blocks in by_key(batches, "segment"):
+        file, place = divmod(segment, table.segments_per_file)
+        hashes, rows, notes = finish(table, segment, blocks)
+        yield from map(padded, filter(len, notes))
+        ending = chain(builder.close(), [b"\n"]) if place == table.segments_per_file - 1 else ()
+        for piece in chain([builder.add(hashes, rows)], ending):
+            line, feed, rest = (rest + piece).rpartition(b"\n")
+            if feed:
+                yield padded(pa.record_batch({"line_number": [next(line_numbers)], "line": [line]}))
+
+
+def _word_blocks(segments: int, texts: pa.Array) -> pa.RecordBatch:
     hashes, counts = np.unique(Texts.of(texts).ascii_lower().words().hashes(), return_counts=True)
-    return _blocks(vocabulary, np.column_stack([hashes, counts.astype(np.uint64)]), 1)
+    return _blocks(segments, np.column_stack([hashes, counts.astype(np.uint64)]), 1)
 
 
-def _number_words(
-    documents: int, vocabulary: HashArrays, number: int, batches: Iterator[pa.RecordBatch]
-) -> list[pa.RecordBatch]:
-    """Write one file, and return the counts of its words by id. Common words get small ids, which are cheap to send."""
+def _number_words(documents: int, vocabulary: HashArrays, segment: int, batches: Iterator[pa.RecordBatch]) -> tuple:
+    """Its notes are the counts of its words by id. Common words get small ids, which are cheap to send."""
     hashes, rows = _received(batches, 1, 2)
     ranks = np.argsort(np.argsort(~rows[:, 1], kind="stable"))
-    rows[:, 0] = FIRST_WORD + ranks * vocabulary.files + number
-    vocabulary.write(number, hashes, rows[:, :1])
-    if number == 0 and documents:
+    rows[:, 0] = FIRST_WORD + ranks * vocabulary.segments + segment
+    if segment == 0 and documents:
         rows = np.vstack([rows, np.array([[BEGIN, documents], [END, documents]], np.uint64)])
-    return [_blocks(vocabulary, rows, 1)]
+    total = pa.record_batch({"count": [int(rows[:, 1].sum())]})
+    return hashes, rows[: len(hashes), :1], [total, _blocks(vocabulary.segments, rows, 1)]
 
 
 def _ngram_blocks(vocabulary: HashArrays, n: int, texts: pa.Array) -> pa.RecordBatch:
     distinct, id_of, offsets = tokenise(vocabulary, texts)
     ids, starts = distinct.take(id_of), expand(offsets[:-1], np.maximum(np.diff(offsets) - n + 1, 0))
     columns = [ids[step:].take(starts) for step in range(n)]
-    return _blocks(vocabulary, np.column_stack([*columns, np.ones(len(starts), np.uint64)]), n)
+    return _blocks(vocabulary.segments, np.column_stack([*columns, np.ones(len(starts), np.uint64)]), n)
 
 
-def _store_ngrams(n: int, table: HashArrays, number: int, batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """Write one file, and return its summary and its corrections to the order below."""
+def _store_ngrams(n: int, table: HashArrays, segment: int, batches: Iterator[pa.RecordBatch]) -> tuple:
+    """Its notes are its summary, and its corrections to the order below."""
     hashes, rows = _received(batches, n, n + table.width)
-    table.write(number, hashes, rows[:, n:])
     counts = rows[:, n + COUNT]
     adjusted = counts - rows[:, n + ADJUSTED_SHORTFALL] if table.width > 1 else counts
     predicted = rows[:, n - 1] != BEGIN
@@ -149,22 +190,23 @@ def _store_ngrams(n: int, table: HashArrays, number: int, batches: Iterator[pa.R
     totals = [*spectrum, adjusted[predicted].sum(), counts[predicted].sum()]
     summary = pa.record_batch({name: [int(total)] for name, total in zip(SUMMARY, totals)})
     if n == 1:
-        return [summary]
+        return hashes, rows[:, n:], [summary]
     repeated = np.flatnonzero(counts > 1)
     ngrams, counts, adjusted = rows[repeated, :n], counts[repeated], adjusted[repeated]
     none = np.zeros_like(counts)
     to_suffix = [ngrams[:, 1:], none, counts - 1]
     to_prefix = [ngrams[:, :-1], none, none, counts - adjusted, counts - (adjusted == 1), adjusted == 2, adjusted > 2]
-    return [summary, *(_blocks(table, np.column_stack(columns), n - 1) for columns in (to_suffix, to_prefix))]
+    corrections = (_blocks(table.segments, np.column_stack(columns), n - 1) for columns in (to_suffix, to_prefix))
+    return hashes, rows[:, n:], [summary, *corrections]
 
 
-def _blocks(table: HashArrays, rows: np.ndarray, n: int) -> pa.RecordBatch:
-    """Rows of `n` ids and some leading statistics, summed by n-gram and packed into one block per file."""
+def _blocks(segments: int, rows: np.ndarray, n: int) -> pa.RecordBatch:
+    """Rows of `n` ids and some leading statistics, summed by n-gram and packed into one block per segment."""
     hashes, rows = _summed(rows, n)
-    files, width = table.file_of(hashes), rows.shape[1]
-    runs = run_offsets(files)
+    numbers, width = range_of(hashes, segments), rows.shape[1]
+    runs = run_offsets(numbers)
     packed = encode_varints(rows.ravel()).joined(runs * width).to_arrow()
-    return pa.record_batch({"file": files[runs[:-1]], "width": np.full(len(packed), width), "rows": packed})
+    return pa.record_batch({"segment": numbers[runs[:-1]], "width": np.full(len(packed), width), "rows": packed})
 
 
 def _received(batches: Iterator[pa.RecordBatch], n: int, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelwise.llm.arrays import distinct_hashes
-from parcelwise.llm.hash_arrays import HashArrays
+from parcelwise.llm.hash_arrays import SHIPPING_SETTING, FileBuilder, HashArrays
 from parcelwise.llm.kneser_ney import FALLBACK_DISCOUNTS, NgramModel, discounts, score_documents
+from parcelwise.llm.ngram_counts import file_bits_for
 from parcelwise.llm.varints import decode_varints, encode_varints
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -40,14 +41,19 @@ def test_stored_arrays_return_their_rows_and_zeros_for_other_hashes(tmp_path, di
     hashes = np.sort(np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64))
     rows = np.column_stack([hashes % distinct_rows, np.ones_like(hashes)])
     rows[1::2] = 0
-    table = HashArrays(tmp_path.as_uri(), file_bits=1, width=2)
-    for number in range(2):
-        own = (table.file_of(hashes) == number) & (rows[:, 1] > 0)
-        table.write(number, hashes[own], rows[own])
+    table = HashArrays(tmp_path.as_uri(), segment_bits=1, file_bits=0, width=2)
+    builder, stored = FileBuilder(table), [(table.segment_of(hashes) == half) & (rows[:, 1] > 0) for half in range(2)]
+    (tmp_path / "file=0").mkdir()
+    pieces = [*(builder.add(hashes[own], rows[own]) for own in stored), *builder.close()]
+    (tmp_path / "file=0/part-0").write_bytes(b"".join(pieces))
     found, places = table.lookup(hashes[::-1])
     assert np.array_equal(found[places], rows[::-1])
 
 
+def test_a_lookup_meets_no_more_files_in_a_model_thirty_times_as_large():
+    assert [file_bits_for(segment_bits, cores=6) for segment_bits in (0, 4, 8, 11, 16)] == [0, 3, 5, 8, 8]
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts({"n1": 100, "n2": 50, "n3": 20, "n4": 10}) == pytest.approx([0.5, 1.4, 2.0])
     assert discounts({"n1": 100, "n2": 0, "n3": 0, "n4": 0}) == FALLBACK_DISCOUNTS
@@ -59,24 +65,26 @@ def test_the_definition_gives_distributions():
         assert sum(textbook.probability(context, token) for token in [*textbook.followers[()], "?"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "text_bytes_per_file"), [(1, 1 << 20), (3, 10_000), (4, 1 << 20)])
-def test_scores_equal_the_definition(spark, order, text_bytes_per_file):
+@pytest.mark.parametrize(("order", "segment_bytes"), [(1, 1 << 20), (3, 10_000), (4, 1 << 20)])
+def test_scores_equal_the_definition(spark, order, segment_bytes):
     docs = with_clashes(documents(spark, [(None, text) for text in TRAINING]), "file", "rows")
-    model, textbook = NgramModel.train(docs, order, text_bytes_per_file=text_bytes_per_file), KneserNey(TRAINING, order)
+    model, textbook = NgramModel.train(docs, order, text_bytes_per_segment=segment_bytes), KneserNey(TRAINING, order)
     texts = [*TRAINING[-12:], chatter(100, 500), "never seen w1 after1 unheard"]
     rows = sorted(documents(spark, enumerate(texts)).select("doc_id", model.scores("text")).collect())
     np.testing.assert_allclose([figures for _, figures in rows], list(map(textbook.figures, texts)), rtol=1e-9)
 
 
-def test_a_stored_model_scores_alike_when_shipped_and_beats_plain_counts(spark, tmp_path):
-    trained = NgramModel.train(documents(spark, enumerate(TRAINING)), model_dir=str(tmp_path / "the model"))
-    loaded = NgramModel.load(spark, str(tmp_path / "the model"))
-    for table in (loaded.vocabulary, *loaded.tables):
-        table.ship(spark)
-    unseen = with_clashes(documents(spark, [(1, chatter(101, 2_000))]), "score")
-    row = score_documents(unseen, loaded).first()
-    assert row == score_documents(unseen, trained).first()
-    assert row.score > 0.8 * row.base_score
+def test_a_model_in_a_store_that_only_spark_can_open_scores_alike_and_beats_plain_counts(spark, tmp_path):
+    session, model_dir = spark.newSession(), "viewfs://store/models/the model"
+    session.conf.set("fs.viewfs.mounttable.store.link./models", tmp_path.as_uri())
+    trained = NgramModel.train(documents(session, enumerate(TRAINING)), model_dir=model_dir)
+    unseen = with_clashes(documents(session, [(1, chatter(101, 2_000))]), "score")
+    row = score_documents(unseen, trained).first()
+    assert row == score_documents(unseen, NgramModel.load(spark, str(tmp_path / "the model"))).first()
+    assert row.score == pytest.approx(KneserNey(TRAINING, 3).figures(row.text)[3]) and row.score > 0.8 * row.base_score
+    session.conf.set(SHIPPING_SETTING, 1_000)
+    with pytest.raises(ValueError, match=SHIPPING_SETTING):
+        NgramModel.load(session, model_dir)
 
 
 def test_a_model_of_no_rows(spark):
