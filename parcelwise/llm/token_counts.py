@@ -57,7 +57,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 class TokenTotals:
     """The totals in one folder, which has one writer at a time. By default it is a new shared folder.
 
-    A commit publishes the new totals under its number and batch id by one rename. So a batch is either wholly applied
+    A commit publishes the new totals under its number and batch id in one step. So a batch is either wholly applied
     and known to be, or not at all, wherever a run stops.
     """
 
@@ -91,7 +91,7 @@ class TokenTotals:
         return self._outputs.spark.createDataFrame([], _SCHEMA).limit(0)
 
     def _commits(self) -> list[str]:
-        return (self._outputs.folder / "commits").children()
+        return self._outputs.members("commits")
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:

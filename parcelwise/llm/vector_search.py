@@ -4,6 +4,8 @@ A vector is rotated at random and reduced to the signs of its coordinates. With
 give an unbiased estimate of its inner product with any query, and a bound on the error (Gao and Long, "RaBitQ", 2024).
 Only vectors whose upper bound reaches the best exact scores so far are scored exactly. The part of each vector along
 the mean direction is kept as an exact scalar, so that no bits are spent on what all vectors have in common.
+
+An inner product needs two vectors of the same length, so each length that occurs is searched on its own.
 """
 
 from __future__ import annotations
@@ -19,78 +21,78 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.tasks import bound_batches, share
 from parcelwise.llm.texts import Texts
+from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.outputs import Outputs
+from parcelwise.workspace import materialise
 
 LEAST_CODE_BITS = 128
-MAX_DIMENSIONS = 4_096
+ROTATION_STEPS = 3
 # In numbers. Blocks grow once there are enough to keep tasks busy, as each side is copied once per block of the other.
 SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 19, 1 << 22
 ENOUGH_BLOCKS = 64
 # A task's bounds take room per vector however short it is, so none counts as fewer numbers than this.
 LEAST_VECTOR_NUMBERS = 64
-QUERIES_AT_ONCE = 32
+QUERIES_AT_ONCE, QUERY_NUMBERS_AT_ONCE = 32, 1 << 17
 ROUNDING_MARGIN = 1e-5
 
 _SIGNS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
 # What turns signed sums into estimates, the exact part along the mean, the error per unit of query, and the length.
 _SCALARS = ("scale", "along", "deviation", "norm")
+_CELL = ("size", "block", "batch")
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`rows` holds each indexed `vec_id` and `vector`, with its packed `code` and its correction scalars."""
+    """`rows` holds each `vec_id` and `vector` with its packed `code` and scalars; `lengths` counts them by `size`."""
 
     rows: DataFrame
-    count: int
-    dimensions: int
+    lengths: DataFrame
     quantiser: Broadcast
 
     @classmethod
     def build(cls, vectors: DataFrame, seed: int = 0) -> VectorIndex:
-        """Index every usable row of `vectors` (`vec_id`, `embedding`). Other columns are ignored.
+        """Index every usable row of `vectors` (`vec_id`, `embedding`), of any length. Other columns are ignored.
 
-        A row takes no part if its id is null, or its vector is null, zero, holds a null or a non-finite number, or is
-        not of the most common length. Rows that share an id count once, with the vector of least hash.
+        A row takes no part if its id is null, or its vector is null, zero, or holds a null or a non-finite number. Rows
+        that share an id count once, with the vector of least hash.
         """
         bound_batches(vectors.sparkSession)
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("vector").alias("size")).count()
-        dimensions, count = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
-        if dimensions > MAX_DIMENSIONS:
-            raise ValueError(f"Vectors may have up to {MAX_DIMENSIONS} dimensions, not {dimensions}")
-        usable = usable.where(F.size("vector") == dimensions)
-        means = dict(usable.select(F.posexplode("vector")).groupBy("pos").avg("col").collect())
-        mean = np.array([means.get(place, 0.0) for place in range(dimensions)])
-        quantiser = share(vectors.sparkSession, Quantiser.fit(mean, seed))
+        lengths = materialise(usable.groupBy("size").count())
+        usual, _ = lengths.orderBy(F.desc("count"), "size").first() or (0, 0)
+        means = usable.where(F.col("size") == usual).select(F.posexplode("vector")).groupBy("pos").avg("col").toArrow()
+        quantiser = share(vectors.sparkSession, Quantiser.fit(means.sort_by("pos")[1].to_numpy(), seed))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes, scalars = quantiser.value.encode(_matrix(batch["vector"]))
-                packed = Texts(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).to_arrow()
-                yield pa.record_batch([*batch.columns, packed, *scalars.T], [*batch.schema.names, "code", *_SCALARS])
+            for mixed in batches:
+                sizes = mixed["size"].to_numpy()
+                for batch in (mixed.filter(sizes == size) for size in np.unique(sizes)):
+                    codes, scalars = quantiser.value.encode(_matrix(batch["vector"]))
+                    packed = Texts(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).to_arrow()
+                    names = [*batch.schema.names, "code", *_SCALARS]
+                    yield pa.record_batch([*batch.columns, packed, *scalars.T], names)
 
         schema = ", ".join([usable.schema.toDDL(), "code binary", *(f"{name} double" for name in _SCALARS)])
-        return cls(_once_per_id(usable).mapInArrow(encode, schema), count, dimensions, quantiser)
+        return cls(_once_per_id(usable).mapInArrow(encode, schema), lengths, quantiser)
 
     def save(self, index_dir: str) -> None:
         """Publish the rows and their rotation together, so that later searches need not encode the vectors again."""
         outputs = Outputs(self.rows.sparkSession, index_dir)
-        staged = outputs.staging_folder()
-        self.rows.write.parquet(str(staged / "rows"))
-        outputs.spark.createDataFrame(self.quantiser.value.to_arrow()).write.parquet(str(staged / "quantiser"))
-        outputs.publish("index", staged)
+        quantiser = outputs.spark.createDataFrame(self.quantiser.value.to_arrow())
+        outputs.write_together("index", rows=self.rows, lengths=self.lengths, quantiser=quantiser)
 
     @classmethod
     def load(cls, spark: SparkSession, index_dir: str) -> VectorIndex:
         """The index that was last saved in `index_dir`."""
-        if not (folder := Outputs(spark, index_dir).current("index")):
+        if not (outputs := Outputs(spark, index_dir)).current("index"):
             raise InputError(f"No vector index has been saved in {index_dir}")
         bound_batches(spark)
-        rows, axes = spark.read.parquet(str(folder / "rows")), spark.read.parquet(str(folder / "quantiser")).toArrow()
-        return cls(rows, rows.count(), len(axes), share(spark, Quantiser.from_arrow(axes)))
+        rows, lengths, quantiser = outputs.read_together("index", ["rows", "lengths", "quantiser"])
+        direction, seed = quantiser.first()
+        return cls(rows, lengths, share(spark, Quantiser(np.array(direction), seed)))
 
     def search(
         self, queries: DataFrame, k: int, confidence: float = 2.5, block_numbers: int = LARGEST_BLOCK
@@ -102,21 +104,21 @@ class VectorIndex:
         sides are dealt by id into blocks of up to about `block_numbers` numbers, and a task holds one block of each.
         An empty side gives no rows.
         """
-        queries = _once_per_id(_usable(queries).where(F.size("vector") == self.dimensions))
-        width = max(self.dimensions, LEAST_VECTOR_NUMBERS)
-        size = min(max(self.count * width // ENOUGH_BLOCKS, SMALLEST_BLOCK), block_numbers)
-        blocks, batches = (rows * width // size + 1 for rows in (self.count, queries.count()))
-        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, blocks * batches // 4)
-
-        def deal(rows: DataFrame, own: str, owns: int, other: str, others: int):
-            placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(owns)))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            return copied.repartition(tasks, "block", "batch").groupBy("block", "batch")
-
-        quantiser = self.quantiser
-        cells = deal(self.rows, "block", blocks, "batch", batches).cogroup(
-            deal(queries, "batch", batches, "block", blocks)
-        )
+        queries, quantiser = _once_per_id(_usable(queries)), self.quantiser
+        width = F.greatest("size", F.lit(LEAST_VECTOR_NUMBERS))
+        room = F.least(F.greatest(F.col("count") * width / ENOUGH_BLOCKS, F.lit(SMALLEST_BLOCK)), F.lit(block_numbers))
+        counted = self.lengths.join(queries.groupBy("size").agg(F.count("*").alias("asked")), "size")
+        pieces = (F.least(F.floor(F.col(rows) * width / room) + 1, rows) for rows in ("count", "asked"))
+        grid = broadcast_if_small(counted.select("size", *pieces).toDF("size", "n_block", "n_batch"))
+        cell_count = grid.agg(F.sum(F.col("n_block") * F.col("n_batch"))).first()[0] or 0
+        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, cell_count // 4)
+
+        def deal(rows: DataFrame, own: str, other: str):
+            placed = rows.join(grid, "size").withColumn(own, F.pmod(F.hash("vec_id"), f"n_{own}"))
+            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+            return copied.drop("n_block", "n_batch").repartition(tasks, *_CELL).groupBy(*_CELL)
+
+        cells = deal(self.rows, "block", "batch").cogroup(deal(queries, "batch", "block"))
         found = cells.applyInArrow(
             lambda block, batch: _search_block(quantiser.value, k, confidence, block, batch),
             "query_id long, vec_id long, score double",
@@ -126,33 +128,24 @@ class VectorIndex:
 
 
 class Quantiser:
-    """A random rotation into whole 64-bit words, and the direction that is split off exactly beforehand."""
+    """A random rotation for vectors of any length, and a direction that is first split off those of its own length."""
 
-    def __init__(self, direction: np.ndarray, rotation: np.ndarray):
-        self._direction, self._rotation, self._bits = direction, rotation, rotation.shape[1]
+    def __init__(self, direction: np.ndarray, seed: int):
+        self._direction, self._seed = direction, seed
 
     @classmethod
     def fit(cls, mean: np.ndarray, seed: int) -> Quantiser:
-        bits = max(LEAST_CODE_BITS, -(-len(mean) // 64) * 64)
-        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(mean))))[0].T
-        return cls(mean / (np.linalg.norm(mean) or 1), rotation)
-
-    @classmethod
-    def from_arrow(cls, axes: pa.Table) -> Quantiser:
-        (batch,) = axes.sort_by("axis").combine_chunks().to_batches()
-        return cls(batch["direction"].to_numpy(), _matrix(batch["rotation"]))
+        return cls(mean / (np.linalg.norm(mean) or 1), seed)
 
     def to_arrow(self) -> pa.Table:
-        """A row for each axis of the vectors."""
-        axes = np.arange(len(self._direction))
-        return pa.table({"axis": axes, "direction": self._direction, "rotation": list(self._rotation)})
+        return pa.table({"direction": [self._direction], "seed": [self._seed]})
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The packed signs of each vector, and its scalars in the order of `_SCALARS`."""
         along, rotated = self._split(vectors)
         squares, absolutes = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
         scale = squares / np.where(absolutes > 0, absolutes, 1)
-        deviation = np.sqrt(np.maximum(self._bits * scale**2 - squares, 0) / (self._bits - 1))
+        deviation = np.sqrt(np.maximum(rotated.shape[1] * scale**2 - squares, 0) / (rotated.shape[1] - 1))
         norm = np.sqrt(squares + along**2)
         return np.packbits(rotated > 0, axis=1), np.column_stack([scale, along, deviation, norm])
 
@@ -172,14 +165,26 @@ class Quantiser:
         return np.outer(norms, scalars[:, 0]) * sums.T + factors @ scalars[:, 1:].T
 
     def _split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        along = vectors @ self._direction
-        return along, (vectors - np.outer(along, self._direction)) @ self._rotation
+        direction = self._direction if len(self._direction) == vectors.shape[1] else np.zeros(vectors.shape[1])
+        along = vectors @ direction
+        return along, self._rotated(vectors - np.outer(along, direction))
+
+    def _rotated(self, vectors: np.ndarray) -> np.ndarray:
+        """Padded to a power of two, then mixed by random sign flips and Hadamard transforms, which need no matrix."""
+        bits = max(LEAST_CODE_BITS, 1 << (vectors.shape[1] - 1).bit_length())
+        axes = np.pad(vectors.T, [(0, bits - vectors.shape[1]), (0, 0)]).copy()
+        for signs in np.random.default_rng(self._seed).choice([-1, 1], (ROTATION_STEPS, bits, 1)):
+            axes *= signs / np.sqrt(bits)
+            for _ in range(bits.bit_length() - 1):
+                axes = np.vstack([axes[::2] + axes[1::2], axes[::2] - axes[1::2]])
+        return axes.T
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda number: F.abs(number) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
+    return usable.withColumn("size", F.size("vector"))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -198,9 +203,9 @@ def _search_block(quantiser: Quantiser, k: int, confidence: float, block: pa.Tab
     ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
     codes = Texts.of(block["code"]).data.reshape(len(block), -1)
     scalars = np.column_stack([block[name].to_numpy() for name in _SCALARS])
-    found = []
-    for start in range(0, len(batch), QUERIES_AT_ONCE):
-        part = batch.slice(start, QUERIES_AT_ONCE)
+    found, at_once = [], min(QUERIES_AT_ONCE, QUERY_NUMBERS_AT_ONCE // vectors.shape[1] + 1)
+    for start in range(0, len(batch), at_once):
+        part = batch.slice(start, at_once)
         query_ids, queries = part["vec_id"].to_numpy(), _matrix(part["vector"])
         bounds = quantiser.upper_bounds(codes, scalars, queries, confidence)
         bounds[query_ids[:, None] == ids] = -np.inf

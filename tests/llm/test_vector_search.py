@@ -40,6 +40,18 @@ def test_recall_against_brute_force(spark, block_numbers):
     assert (scores >= np.sort(exact[::20], axis=1)[:, [-20]] - 1e-9).mean() >= 0.99
 
 
+def test_every_length_is_searched_on_its_own_however_rare_or_great(spark):
+    generator, rows, wanted = np.random.default_rng(4), [], []
+    for count, length in [(60, 8), (40, 16), (12, 5_120), (1, 3)]:
+        vectors = generator.normal(size=(count, length)).astype("f4").astype("f8")
+        ranked = np.argsort(np.diag(np.full(count, np.inf)) - vectors @ vectors.T)[:, : min(3, count - 1)] + len(rows)
+        wanted += [(len(rows) + query, rank + 1, match) for (query, rank), match in np.ndenumerate(ranked)]
+        rows += vectors.tolist()
+    table = embeddings(spark, enumerate(rows))
+    found = rows_of(VectorIndex.build(table).search(table, 3).drop("score"))
+    assert len(found) == len(wanted) and len(set(found) & set(wanted)) >= 0.99 * len(wanted)
+
+
 def test_a_saved_index_finds_what_it_found_before(spark, tmp_path):
     with pytest.raises(InputError, match="No vector index"):
         VectorIndex.load(spark, str(tmp_path))
@@ -47,7 +59,7 @@ def test_a_saved_index_finds_what_it_found_before(spark, tmp_path):
     index, queries = VectorIndex.build(table, seed=5), table.where("vec_id < 30")
     index.save(str(tmp_path))
     loaded = VectorIndex.load(spark, str(tmp_path))
-    assert (loaded.count, loaded.dimensions) == (2_000, 70)
+    assert rows_of(loaded.lengths) == [(70, 2_000)]
     assert rows_of(loaded.search(queries, 3)) == rows_of(index.search(queries, 3))
 
 
@@ -67,7 +79,7 @@ def test_a_very_common_id_is_indexed_once_whatever_the_order_of_rows(spark):
 
 
 def test_unusable_and_repeated_rows_and_fewer_candidates_than_asked(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 2.0**100]), (3, [0.5, 0.0]), (None, [1.0, 1.0])]
     table = with_clashes(embeddings(spark, [*rows, *enumerate(unusable, 4)]), "score", "rank", "vector", "block")
     assert rows_of(VectorIndex.build(table).search(table, 20)) == [
