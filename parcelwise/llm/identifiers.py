@@ -26,15 +26,49 @@ MONTHS = {
 }
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# The first two digits of the card networks' numbers, and the lengths that they issue.
+CARD_LENGTHS = {
+    "2[2-7]|5[1-5]": (16,),
+    "3[47]": (15,),
+    "3[0689]": (14, 16),
+    "4.": (13, 16, 19),
+    "35|5[06-8]|6.": (16, 17, 18, 19),
+}
+# The lengths of European IBANs. Those of other countries are taken at any length, but only in upper case.
+IBAN_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in """ad24 at20 be16 bg22 ch21 cy28 cz24 de22 dk18 ee20 es24 fi18 fr27 gb22 gi23 gr27 hr21 hu28 ie22 is26
+    it27 li21 lt20 lu20 lv21 mc27 mt31 nl18 no15 pl28 pt25 ro24 se24 si19 sk24 sm27 tr26""".split()
+}
+# The calling codes of one or two digits, by the least and most digits that follow them. All other codes have three.
+CALLING_CODES = {
+    (6, 11): "39 49",
+    (7, 12): "43 46 62 95",
+    (8, 8): "45 47 53 65",
+    (8, 10): "20 32 36 51 57 60 63 64 66 82 84",
+    (9, 9): "27 31 33 34 40 41 48 56 61 93 94",
+    (9, 10): "44 92",
+    (10, 10): "1 7 30 58 90 91 98",
+    (9, 11): "52 54 55 81 86",
+}
+OTHER_PHONE_DIGITS = 6, 10
+
+_PHONE_DIGITS = {code: lengths for lengths, codes in CALLING_CODES.items() for code in codes.split()}
+_ORDINAL_ENDING = "(?i:st|nd|rd|th)"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
 def _email(text: str, move: Move) -> str:
-    """The top-level domain stays. Addresses at one host stay at one host."""
+    """The top-level domain stays. Addresses at one host stay at one host.
+
+    What follows an apostrophe moves on its own, since what precedes it may be an article rather than a name.
+    """
     user, _, domain = text.rpartition("@")
     host, _, top = domain.rpartition(".")
-    user, host = (_respell(part, _moved(_symbols(part), role, move)) for role, part in (("user", user), ("host", host)))
-    return f"{user}@{host}.{top}"
+    before, user = re.fullmatch("(.*['’]|)(.*)", user).groups()
+    parts = ("before", before), ("user", user), ("host", host)
+    before, user, host = (_respell(part, _moved(_symbols(part), role, move)) for role, part in parts)
+    return f"{before}{user}@{host}.{top}"
 
 
 def _iban(text: str, move: Move) -> str | None:
@@ -45,23 +79,25 @@ def _iban(text: str, move: Move) -> str | None:
 
     symbols = _symbols(text)
     country, account = symbols[:2], symbols[4:]
-    if len(symbols) < 15 or symbols[2:4] != check_digits(country, account):
+    fits = len(symbols) == IBAN_LENGTHS[country] if country in IBAN_LENGTHS else len(symbols) >= 15 and text.isupper()
+    if not fits or symbols[2:4] != check_digits(country, account):
         return None
     account = _moved(account, f"iban {country}", move)
     return _respell(text, country + check_digits(country, account) + account)
 
 
 def _card(text: str, move: Move) -> str | None:
-    """The first digit, which tells the network, stays, and the Luhn check digit is computed anew."""
+    """The first two digits, which tell the network, stay, and the Luhn check digit is computed anew."""
 
     def check_digit(body: str) -> str:
         weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
         return str(-sum(sum(divmod(product, 10)) for product in weighted) % 10)
 
     number = _symbols(text)
-    if number[-1] != check_digit(number[:-1]):
+    issued = any(re.match(start, number) and len(number) in lengths for start, lengths in CARD_LENGTHS.items())
+    if not issued or number[-1] != check_digit(number[:-1]):
         return None
-    body = number[0] + _moved(number[1:-1], f"card {number[0]}", move)
+    body = number[:2] + _moved(number[2:-1], f"card {number[:2]}", move)
     return _respell(text, body + check_digit(body))
 
 
@@ -76,11 +112,34 @@ def _social_security(text: str, move: Move) -> str | None:
     return _respell(text, number)
 
 
-def _phone(text: str, move: Move) -> str:
-    """What may be the country code stays: the 1 of North America, or else the first three digits."""
-    number = _symbols(text)
-    kept = 3 if text[0] == "+" and text[1] != "1" else len(number) - 10
-    return _respell(text, number[:kept] + _moved(number[kept:], f"phone {number[:kept] or 1}", move))
+def _phone(text: str, move: Move) -> str | None:
+    """The calling code and a `(0)` after it stay. A North American number that could be issued stays such a one.
+
+    Where a country's numbers vary in length, each digit beyond the least is keyed on those before it. So a number keeps
+    its pseudonym even if digits that follow it are taken for a part of it.
+    """
+    international, trunk, national = text.partition("(0)")
+    number = _symbols(international + national)
+    code = next((number[:size] for size in (1, 2) if number[:size] in _PHONE_DIGITS), number[:3]) * (text[0] == "+")
+    (least, most), own = _PHONE_DIGITS.get(code or "1", OTHER_PHONE_DIGITS), number[len(code) :]
+    if not least <= len(own) <= most or trunk and _symbols(international) != code:
+        return None
+
+    def issuable(start: str) -> bool:
+        return start[0] > "1" and start[3] > "1" if code in ("", "1") else start[0] != "0"
+
+    tweak, head = f"phone {code or 1}", own[:least]
+    while issuable(head := _moved(head, tweak, move)) != issuable(own):
+        pass
+    tail = _moved_one_by_one(own[least:], tweak, own[:least], head, move)
+    return _respell(text, code + _symbols(trunk) + head + tail)
+
+
+def _moved_one_by_one(symbols: str, tweak: str, given: str, moved: str, move: Move) -> str:
+    """Keyed on both forms of what precedes each symbol, in sorted order, which restoring sees alike."""
+    for symbol in symbols:
+        given, moved = given + symbol, moved + _moved(symbol, " ".join([tweak, *sorted([given, moved])]), move)
+    return moved[len(moved) - len(symbols) :]
 
 
 def _ip_address(text: str, move: Move) -> str | None:
@@ -109,11 +168,12 @@ def _ipv6_address(text: str, move: Move) -> str | None:
 def _date(text: str, move: Move) -> str | None:
     """Another day from 1900 to 2099, in the same layout and language.
 
-    Dots put the day first. Slashes put the month first, unless the first number is above 12.
+    Dots put the day first. Slashes put the month first and dashes the day, unless only the other order can be meant.
     """
-    pieces = re.split(r"( de | DE |[-/., ]+)", text)
-    slashed = pieces[1] == "/"
-    month_first = pieces[0].isalpha() or slashed and int(pieces[0]) <= 12
+    plain, is_ordinal = re.subn(f"(?<=[0-9]){_ORDINAL_ENDING}", "", text)
+    pieces = re.split(r"( de | DE | of | OF |[-/., ]+)", plain)
+    slashed, dashed = pieces[1] == "/", pieces[1] == "-" and pieces[2].isdigit()
+    month_first = pieces[0].isalpha() or slashed and int(pieces[0]) <= 12 or dashed and int(pieces[2]) > 12
     order = "ymd" if re.match("[0-9]{4}", text) else "mdy" if month_first else "dmy"
     written = dict(zip(order, pieces[::2]))
     # Of the languages that share a month's name, only German puts a dot after the day.
@@ -127,9 +187,13 @@ def _date(text: str, move: Move) -> str | None:
     day = date.fromordinal(FIRST_DAY + move("date", LAST_DAY - FIRST_DAY + 1, day.toordinal() - FIRST_DAY))
     if slashed and order == "dmy" and day.day <= 12:
         order = "mdy"
+    if dashed and order == "mdy" and day.day <= 12:
+        order = "dmy"
     width = 1 if names else min(len(written["m"]), len(written["d"]))
     month = _in_case_of(written["m"], names[day.month - 1]) if names else f"{day.month:0{width}}"
-    pieces[::2] = ({"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}[part] for part in order)
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10 * (day.day // 10 != 1), "th") if is_ordinal else ""
+    number = f"{day.day:0{width}}{ending.upper() if text.isupper() else ending}"
+    pieces[::2] = ({"y": str(day.year), "m": month, "d": number}[part] for part in order)
     return "".join(pieces)
 
 
@@ -187,30 +251,32 @@ def _any_month(*languages: str) -> str:
 
 
 _YEAR, _HEX = "(?:19|20)[0-9]{2}", "[0-9A-Fa-f]"
+_DATES = (
+    rf"{_YEAR}(?:-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}",
+    rf"[0-9]{{1,2}}(?:/[0-9]{{1,2}}/|\.[0-9]{{1,2}}\.|-[0-9]{{1,2}}-){_YEAR}",
+    rf"(?=[A-Z]){_any_month('English', 'short')}\.? [0-9]{{1,2}}{_ORDINAL_ENDING}?,? {_YEAR}",
+    rf"[0-9]{{1,2}}(?: de | DE |\.? |-){_any_month(*MONTHS)}(?: de | DE |[ -]){_YEAR}",
+    rf"[0-9]{{1,2}}{_ORDINAL_ENDING}(?: of| OF)? {_any_month('English', 'short')},? {_YEAR}",
+)
 # Each kind of number with its rule and its spellings. Where two could match, the first is tried.
 _NUMBERS = {
-    "iban": (_iban, "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"),
+    "iban": (_iban, "[A-Za-z]{2}[0-9]{2}(?:[A-Za-z0-9]{11,30}|(?: [A-Za-z0-9]{4}){2,7}(?: [A-Za-z0-9]{1,3})?)"),
     "card": (_card, "[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
     "social_security": (_social_security, "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "phone": (
         _phone,
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}",
         r"\+1(?:[ .()-]{0,2}[0-9]){10}",
-        r"\+[2-9](?:[ ()-]{0,2}[0-9]){8,14}",
+        "[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}",
+        rf"\+[2-9](?:(?! (?:{'|'.join(_DATES)}))[ ().-]{{0,2}}[0-9]){{7,15}}",
     ),
     "ip_address": (_ip_address, r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
     "ipv6_address": (_ipv6_address, rf"[23Ff]{_HEX}{{3}}(?:::?{_HEX}{{1,4}}){{2,7}}"),
-    "date": (
-        _date,
-        rf"{_YEAR}(?:-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}",
-        rf"[0-9]{{1,2}}(?:/[0-9]{{1,2}}/|\.[0-9]{{1,2}}\.){_YEAR}",
-        rf"(?=[A-Z]){_any_month('English', 'short')}\.? [0-9]{{1,2}},? {_YEAR}",
-        rf"[0-9]{{1,2}}(?: de | DE |\.? |-){_any_month(*MONTHS)}(?: de | DE |[ -]){_YEAR}",
-    ),
+    "date": (_date, *_DATES),
 }
 # Scripts written with spaces, and those without. A user name is in one of the two, so it does not run on into prose.
 _USER_SYMBOLS = r"[0-9A-Za-z_.+\-\u00B5\u00C0-\u0DFF\u1000-\u1FFF]", r"[\u0E00-\u0EFF\u3005-\u3007\u3021-\uD7FF]"
-_USER = "|".join(f"(?<!{symbol}){symbol}{{1,64}}" for symbol in _USER_SYMBOLS)
+_USER = "|".join(f"(?<!{symbol}){symbol}{{1,64}}(?:['’]{symbol}{{1,64}}){{0,2}}" for symbol in _USER_SYMBOLS)
 _EMAIL = rf"(?P<email>(?:{_USER})@(?:[\w-]{{1,63}}\.){{1,6}}(?:[A-Za-z]{{2,24}}|[^\W\d_]{{2,24}}))"
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{'|'.join(spellings)})" for kind, (_, *spellings) in _NUMBERS.items())
 

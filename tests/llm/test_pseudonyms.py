@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import unicodedata
 from datetime import date, datetime
@@ -23,8 +24,10 @@ VALUES = [
     ("email", "Jo.Doé+7@mail3.example.com"),
     ("email", "Иван.Петров@пример.рф"),
     ("email", "山田太郎@example.jp"),
+    ("email", "mary.o'brien@example.org"),
     ("iban", "SC18 SSCB 1101 0000 0000 0000 1497 USD"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "de89 3704 0044 0532 0130 00"),
     ("iban", "DE89370400440532013000"),
     ("card", "4111 1111 1111 1111"),
     ("card", "378282246310005"),
@@ -33,6 +36,9 @@ VALUES = [
     ("phone", "202.555.0143"),
     ("phone", "(202) 555 0143"),
     ("phone", "+44 20 7946 0958"),
+    ("phone", "+44 (0)20 7946 0958"),
+    ("phone", "+49 30 901820"),
+    ("phone", "415 555 2671"),
     ("ip_address", "192.0.2.17"),
     ("date", "2020-02-29"),
     ("date", "31.01.1999"),
@@ -139,6 +145,46 @@ def test_a_neighbour_that_spoils_the_check_does_not_hide_a_value(before, value,
     assert pseudonym != value and FORWARD.replace(before + value + after) == (before + pseudonym + after, counts)
 
 
+@pytest.mark.parametrize("words", [("+44 20 7946 0958", "24", "hours"), ("+49 30 901820", "2021-05-06")])
+def test_a_phone_number_ends_before_the_number_that_follows_it(words):
+    assert FORWARD.replace(" ".join(words))[0] == " ".join(FORWARD.replace(word)[0] for word in words)
+
+
+def test_a_value_keeps_its_pseudonym_where_its_end_cannot_be_told():
+    assert FORWARD.replace("+49 30 901820 24 hours")[0].startswith(FORWARD.replace("+49 30 901820")[0])
+    hidden = FORWARD.replace("mary.o'brien@example.org")[0]
+    assert hidden.endswith(FORWARD.replace("brien@example.org")[0]) and "mary" not in hidden
+
+
+def test_north_american_numbers_stay_issuable_and_timestamps_are_no_cards():
+    for number in range(300):
+        assert re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", FORWARD.replace(f"415-555-{number:04}")[0])
+        assert not FORWARD.replace(f"1700000000{number:03} 1700000000000{number:03}")[1]
+
+
+def test_ordinal_and_dashed_dates():
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+    def spelled(day: date) -> str:
+        ordinal = f"{day.day}{endings.get(day.day, 'th')}"
+        return f"{day:%B} {ordinal}, {day.year}; {ordinal} of {day:%B %Y}; {day:%d-%m-%Y}"
+
+    for day in (date(1990, 12, number) for number in range(1, 32)):
+        assert FORWARD.replace(spelled(day))[0] == spelled(date.fromisoformat(FORWARD.replace(str(day))[0]))
+
+
+def test_planted_values_get_one_pseudonym_each_and_their_surroundings_stay(spark):
+    pick, fillers = random.Random(0), ["call", "24 hours", "2021", "(a)", "7", "日本", "No. 12", "it's", "3.5", "A1", "-"]
+    values = [value for _, value in VALUES if not value.startswith("+49")]
+    planted = [(f"{pick.choice(fillers)} ", pick.choice(values), f" {pick.choice(fillers)} x") for _ in range(1_500)]
+    rows = pseudonymise(documents(spark, enumerate(map("".join, planted))), SECRET).orderBy("doc_id").collect()
+    found = set()
+    for (before, value, after), row in zip(planted, rows):
+        assert row.text.startswith(before) and row.text.endswith(after) and value not in row.text
+        found.add((value, row.text[len(before) : -len(after)]))
+    assert len(found) == len({pseudonym for _, pseudonym in found}) == len(values)
+
+
 def test_what_fails_its_check_is_left_alone():
     text = "4111111111111112 2021-02-29 666-12-3456 1.2.3.256 1.2.3.4.5 0.4111111111111111"
     text += " DE00370400440532013000 a@b 2.0."
