@@ -31,6 +31,10 @@ CACHED_PIECES = 600_000
 LONGEST_CACHED_PIECE = 40
 
 
+def vocabulary_file(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+
+
 class Tokenizer:
     """A vocabulary of byte strings and their ranks, shared with the executors. It must hold all 256 single bytes."""
 
@@ -42,7 +46,7 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> Tokenizer:
         """Read `<name>.tiktoken`, lines of a base64 token and its rank, from `folder` or else from $TOKENIZER_DIR."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken").read_bytes().splitlines()
+        lines = vocabulary_file(name, folder).read_bytes().splitlines()
         entries = (line.split() for line in lines if line.strip())
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in entries})
 

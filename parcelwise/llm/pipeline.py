@@ -1,68 +1,72 @@
-"""The stages that turn raw documents into token ids, and a way to run them one after another.
+"""The stages that turn raw documents into token ids.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but the
-last return the columns that they were given. Each handles odd rows as its operator's docstring says.
+last return the columns that they were given, whatever their names. Each reads whole texts, and no rows give no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from hashlib import pbkdf2_hmac, sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm.bpe import Tokenizer
+from parcelwise.llm.bpe import Tokenizer, vocabulary_file
 from parcelwise.llm.decontamination import drop_contaminated
-from parcelwise.llm.language_id import language_of, train_language_tagger
+from parcelwise.llm.identifiers import PATTERN
+from parcelwise.llm.language_id import UNDETERMINED, language_of, train_language_tagger
+from parcelwise.llm.pipeline_runs import depends_on, table_version
 from parcelwise.llm.pseudonyms import pseudonyms, session_secret
 from parcelwise.llm.queries import read_table
 from parcelwise.llm.simhash import drop_near_duplicates
 from parcelwise.llm.tasks import utf8
-from parcelwise.sources.outputs import Outputs
-
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Below a half, so that a text written evenly in two languages stays.
 LEAST_LANGUAGE_SHARE = 0.4
+NEAR_COPIES = {"shingle": 4, "radius": 4}
+LEAKS = {"window": 13, "one_in": 20}
+SECRET_HASH_ITERATIONS = 200_000
 
 
-def run_stages(
-    spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Apply named stages to `documents`, publishing each result as a Parquet table that the next stage reads.
-
-    A run that is given the `output_dir` of an earlier one resumes at the first stage that is not published there.
-    All stages after that one are run again, since what they published came from other input.
-    """
-    outputs, docs = Outputs(spark, output_dir), read_table(spark, data_dir, "documents")
-    done = True
-    for name, stage in stages:
-        done = done and outputs.current(name) is not None
-        docs = outputs.read_table(name) if done else outputs.write_table(name, stage(spark, docs, data_dir))
-    return docs
+def _pseudonym_terms(spark: SparkSession, data_dir: str) -> tuple:
+    """The secret is hashed slowly, so that what is stored with a result does not help to guess it."""
+    return PATTERN.pattern, pbkdf2_hmac("sha256", session_secret(spark).encode(), b"origin", SECRET_HASH_ITERATIONS)
 
 
+@depends_on(lambda spark, data_dir: LEAST_LANGUAGE_SHARE)
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no language has two fifths of the words.
 
-    The languages are learned from the documents' own labels. If none has a label, only the first rule applies.
+    The languages are learned from the documents' own labels, and a null `lang` becomes the predicted one. With fewer
+    than three languages, only the first rule can apply. Null and empty texts go, and repeated rows fare alike.
     """
     model = train_language_tagger(docs)
     judged = docs.select(F.struct("*").alias("row"), language_of("text", model).alias("found"))
     least_score = LEAST_LANGUAGE_SHARE if model.languages else 0
-    return judged.where((F.col("found.n_words") > 0) & (F.col("found.score") >= least_score)).select("row.*")
+    kept = judged.where((F.col("found.n_words") > 0) & (F.col("found.score") >= least_score))
+    lang = F.coalesce("row.lang", F.nullif(F.col("found.lang_pred"), F.lit(UNDETERMINED)))
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
+@depends_on(lambda spark, data_dir: NEAR_COPIES)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose SimHashes of 4-word shingles are linked within 4 bits."""
-    return drop_near_duplicates(docs, shingle=4, radius=4)
+    """Keep the smallest id of each group whose SimHashes of 4-word shingles are linked within 4 bits.
+
+    Null and empty texts share the fingerprint zero, so one of them stays, as does one of each set of repeated rows.
+    """
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
+@depends_on(lambda spark, data_dir: (LEAKS, table_version(spark, data_dir, "benchmark")))
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more repeat 13-word windows of `benchmark`."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), window=13, one_in=20)
+    """Drop the documents in which a twentieth of the words or more repeat 13-word windows of `benchmark`.
+
+    Null and empty texts have no words and stay, as do all if the benchmark is empty. Repeated rows fare alike.
+    """
+    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), **LEAKS)
 
 
+@depends_on(_pseudonym_terms)
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. `n_chars` follows any change in length, and a null stays null."""
     replaced = docs.select(F.struct("*").alias("row"), pseudonyms("text", session_secret(spark))["text"].alias("new"))
@@ -72,8 +76,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return replaced.select(row.alias("row")).select("row.*")
 
 
+@depends_on(lambda spark, data_dir: sha256(vocabulary_file().read_bytes()).digest())
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and whether decoding `round_trips`, replacing any columns of those names."""
+    """Add `token_ids`, `n_tokens` and whether decoding `round_trips`, replacing any columns of those names.
+
+    Every row is returned. A null or empty text has no tokens.
+    """
     trip = F.col("token_ids")
     return docs.withColumn("token_ids", Tokenizer.load(spark).round_trip("text")).withColumns(
         {

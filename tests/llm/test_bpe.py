@@ -17,7 +17,7 @@ from parcelwise.llm import bpe
 from parcelwise.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, Vocabulary
 from parcelwise.llm.perfect_hash import PerfectHash
 from parcelwise.llm.pre_tokens import CONTRACTIONS, SPLIT_PATTERN, Splitter
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,12 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, library):
     assert [tuple(row[1:]) for row in rows] == wanted
 
 
+def test_repeated_rows_clashing_columns_and_no_rows(spark, library):
+    docs, trip = with_clashes(documents(spark, [(None, "one")] * 2), "ids", "decoded"), Tokenizer.load(spark).round_trip
+    assert docs.select("ids", trip("text")).collect() == [("clash", (library("one"), b"one"))] * 2
+    assert documents(spark, []).select(trip("text")).collect() == []
+
+
 def test_ids_that_name_no_token_decode_to_null(spark):
     rows = list(enumerate([[64, 65], None, [64, None], [64, 50_256], [-1], []]))
     ids = spark.createDataFrame(rows, "n int, ids array<int>")

@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import itertools
 import random
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from parcelwise.llm.arrays import GOLDEN
 from parcelwise.llm.crf import STRETCH, Posterior
-from parcelwise.llm.language_id import identify_languages, train_language_tagger
+from parcelwise.llm.language_id import FEATURE_BITS, identify_languages, train_language_tagger
 from parcelwise.llm.pipeline import keep_identified_languages
+from parcelwise.llm.texts import Texts
 from tests.llm.corpora import documents, with_clashes
 
 # Three made-up languages. All of them use the word "xx".
@@ -78,6 +82,26 @@ def test_switches_are_found_and_a_shared_word_follows_its_neighbours(spark, mode
     assert (row.lang_pred, row.n_words, row.score) == ("ka", 50, pytest.approx(0.6, abs=0.03))
 
 
+def test_features_and_score_equal_a_plain_version(model):
+    def feature(gram: str, kind: int) -> int:
+        code = reduce(lambda total, letter: (total + ord(letter)) * int(GOLDEN) % 2**64, gram, 0)
+        return (code + kind) * int(GOLDEN) % 2**64 >> 64 - FEATURE_BITS
+
+    def scores(word: str) -> np.ndarray:
+        sizes = range(1, min(len(word), 4) + 1)
+        features = [feature(affix, kind) for size in sizes for kind, affix in enumerate([word[:size], word[-size:]])]
+        features += [feature(word[at : at + size], 2) for size in (1, 2, 3) for at in range(len(word) - size + 1)]
+        listed = [Texts.of(pa.array([word])).hashes()[0] in lexicon for lexicon in model.lexicons]
+        return model.weights[:, features].sum(axis=1) + model.weights[:, 2**FEATURE_BITS :] @ listed
+
+    words = [*speak("ka", 2).split(), "é", *speak("sh", 2).split(), "unheard"]
+    paths, by_word = np.array(list(itertools.product(range(3), repeat=6))), np.array(list(map(scores, words)))
+    weights = np.exp(by_word[range(6), paths].sum(axis=1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+    shares = [np.average((paths == label).mean(axis=1), weights=weights) for label in range(3)]
+    (found,) = model.describe(pa.array([", 7 ".join(words).upper().encode()])).to_pylist()
+    assert (found["lang_pred"], found["score"]) == (model.languages[np.argmax(shares)], pytest.approx(max(shares)))
+
+
 def test_the_whole_of_a_very_long_text_counts(spark, model):
     text = f"{speak('ka', 60_000)} {speak('sh', 140_000)}"
     row = identify_languages(documents(spark, [(1, text)]), model).first()
@@ -92,13 +116,15 @@ def test_odd_rows_and_clashing_columns(spark, model):
         assert [row.lang_pred for row in rows] == ["und"] * 4 + ["ka", "ka", "el"]
         assert [round(row.score) for row in rows] == [0] * 4 + [1] * 3
         assert {(row.lang, row.row) for row in rows} == {("clash", "clash")}
+    assert identify_languages(docs.limit(0), model).collect() == []
 
 
 def test_the_pipeline_keeps_a_text_in_two_languages_but_not_a_jumble(spark, labelled):
     two, three = (" ".join(speak(lang, 40) for lang in list(SYLLABLES)[:count]) for count in (2, 3))
     docs = labelled.union(spark.createDataFrame([(two, None), (three, None)], labelled.schema))
-    dropped = docs.exceptAll(keep_identified_languages(spark, docs, ""))
-    assert {row.text for row in dropped.collect()} == {None, "12 + 3", three}
+    kept = keep_identified_languages(spark, docs, "").collect()
+    assert {row.text for row in docs.collect()} - {row.text for row in kept} == {None, "12 + 3", three}
+    assert [row.lang in list(SYLLABLES)[:2] for row in kept if row.text == two] == [True]
 
 
 def test_the_fit_ignores_row_order_and_repeats(labelled, model):

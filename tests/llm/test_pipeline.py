@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from parcelwise.llm.pipeline import run_stages
-from parcelwise.llm.pseudonyms import Pseudonymiser
+from parcelwise.llm.bpe import vocabulary_file
+from parcelwise.llm.pipeline_runs import depends_on, run_stages
+from parcelwise.llm.pseudonyms import SECRET_SETTING, Pseudonymiser
 from tests.llm.corpora import prose, with_clashes
 
 ITEM = prose(0, 30)
@@ -43,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, secret, tmp_path):
     rows = {row.doc_id: row for row in result.collect()}
     assert rows[1].text == ROWS[0][1] and PRIVATE != rows[5].text == Pseudonymiser(secret).replace(PRIVATE)[0]
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in rows.values())
-    assert all(row.n_chars == len(row.text) for row in rows.values())
+    assert all(row.n_chars == len(row.text) and row.lang == "en" for row in rows.values())
 
 
 def test_no_documents(spark, secret, tmp_path):
@@ -63,6 +64,30 @@ def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path):
     assert run_stages(spark, [("first", fail), ("second", keep)], folder, f"{tmp_path}/out").count() == 2
 
 
+def test_another_corpus_benchmark_secret_or_tokenizer_reruns_just_the_stages_it_affects(spark, tmp_path, monkeypatch):
+    session, folder, ran = spark.newSession(), write_inputs(spark, tmp_path / "first", ROWS[:2]), []
+
+    def stand_in(name, stage):
+        return name, depends_on(stage.dependencies)(lambda spark, docs, data_dir: ran.append(name) or docs)
+
+    def stages_run(data_dir: str = folder) -> int:
+        ran.clear()
+        run_stages(session, [stand_in(*stage) for stage in corpus_pipeline.STAGES], data_dir, f"{tmp_path}/out")
+        return len(ran)
+
+    # Both secrets are made up for the test.
+    session.conf.set(SECRET_SETTING, "one")
+    assert (stages_run(), stages_run()) == (5, 0)
+    (tmp_path / vocabulary_file().name).write_text("another vocabulary")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert stages_run() == 1
+    session.conf.set(SECRET_SETTING, "another")
+    assert stages_run() == 2
+    spark.sql("SELECT 2L AS item_id, 'more' AS text").write.parquet(f"{folder}/benchmark.parquet", "append")
+    assert stages_run() == 3
+    assert stages_run(write_inputs(spark, tmp_path / "second", ROWS[:3])) == 5
+
+
 def test_a_new_stage_is_not_followed_by_stale_results(spark, data_root, tmp_path):
     even = ("even", lambda spark, docs, data_dir: docs.where("doc_id % 2 = 0"))
     parities = ("parities", lambda spark, docs, data_dir: docs.selectExpr("doc_id % 2 AS parity").distinct())
