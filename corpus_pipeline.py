@@ -15,8 +15,9 @@ from parcelwise.llm.pipeline import (
     keep_identified_languages,
     keep_one_of_near_copies,
     replace_personal_data,
-    run_stages,
 )
+from parcelwise.llm.pipeline_runs import run_stages
+from parcelwise.llm.pseudonyms import SECRET_SETTING
 from parcelwise.session import build_session
 
 STAGES = [
@@ -37,5 +38,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymise and tokenise a corpus.")
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for each stage's result; a run that stopped there is resumed")
-    options = parser.parse_args()
-    run(build_session(), options.input, options.output)
+    parser.add_argument("--trial", action="store_true", help="allow the public secret, which protects nothing")
+    options, session = parser.parse_args(), build_session()
+    if not options.trial and not session.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING}, or ask for a --trial")
+    run(session, options.input, options.output)
