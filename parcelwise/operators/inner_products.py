@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import number_rows, top_per_group
 from parcelwise.operators.similarity.blocks import tile_rows, to_numpy
@@ -41,9 +42,10 @@ def best_products(
 
     def search(visits: DataFrame, opened: DataFrame) -> DataFrame:
         own_masks = masks.groupBy("id", "page").agg(F.collect_set("match_id").alias("masked"))
-        visitors = visits.join(own_masks, ["id", "page"], "left").withColumn("group", F.pmod(F.hash("id"), groups))
-        every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")
-        copies = opened.select("page", "id", "vector", every_group)
+        visits = visits.withColumn("group", F.pmod(F.hash("id"), groups))
+        visitors = visits.join(own_masks, ["id", "page"], "left")
+        visited = broadcast_if_small(visits.select("page", "group").distinct())
+        copies = opened.select("page", "id", "vector").join(visited, "page")
         tasks = task_count(queries.sparkSession, rows * len(shortness))
         left, right = (side.repartition(tasks, "page", "group").groupBy("page", "group") for side in (visitors, copies))
         return left.cogroup(right).applyInArrow(

@@ -1,6 +1,6 @@
 """Exact similarity search between tables of vectors, without pairing every row with every other.
 
-Callers build a table with `vectors`, pick one of the `metrics`, and use `search` or `grouping`.
+Callers build a table with `vectors`, pick one of the `metrics`, and use `search`.
 The other modules share these terms:
 
 - A **block** is a bounded number of vectors as NumPy arrays, inside one task.

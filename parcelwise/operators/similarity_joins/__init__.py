@@ -4,6 +4,7 @@ They take the vector tables and metrics of `operators.similarity`, and use its t
 
 - `prefixes`: nearest matches of vectors that are mostly categories, through an inverted index on the rarest ones.
 - `pivots`: best matches that lie among a few outlying candidates, as the farthest do, without shuffling either table.
-- `groups`: which of many groups of candidates hold a match, as one bitmap per query.
+- `group_matches`: which of many groups of candidates hold a match, as one bitmap per query.
+- `grouping`: groups within which no two vectors clash, and no two of which could be merged.
 - `tally`: how many correlations fall below a threshold, by bounding whole groups against each other.
 """

@@ -12,25 +12,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.operators.joins import broadcast_if_small, each_with_all
+from parcelwise.functions.bitmaps import has_bit, union_of
+from parcelwise.operators.joins import broadcast_if_small
+from parcelwise.operators.ranking import number_rows
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.routing import Sizes
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import COLUMNS, delegates_of, distinct_vectors
+from parcelwise.operators.similarity_joins.group_matches import matching_groups
 from parcelwise.workspace import LoopTable, materialise
 
 
 def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()) -> DataFrame:
     """`id` and `group` of every vector. Two vectors clash if they score strictly above `above`; copies must not."""
-    # A vector's `scope` is its part: the group that it has after the halving.
-    parts = materialise(_halve_until_clash_free(distinct_vectors(vectors).select(*COLUMNS), metric, above, sizes))
-    members = parts.select("id", F.col("scope").alias("part"))
-    names = materialise(parts.select("scope").distinct())
-    visitors = each_with_all(parts.withColumnRenamed("scope", "part"), names).where("part < scope")
-    clashing = any_match(materialise(visitors), parts, metric, above, sizes).join(members, "id")
-    pairs = each_with_all(names.toDF("part"), names).where("part < scope")
-    peaceful = pairs.join(clashing.select("part", "scope").distinct(), ["part", "scope"], "left_anti")
-    groups = _merge_in_pairs(names.select("scope", "scope").toDF("part", "group"), peaceful.toDF("one", "other"))
+    halved = _halve_until_clash_free(distinct_vectors(vectors).select(*COLUMNS), metric, above, sizes)
+    numbers = broadcast_if_small(number_rows(halved.select("scope").distinct(), [], ["scope"], "number"))
+    # A vector's `scope` is its part: the group that it has after the halving, numbered from 0.
+    parts = materialise(halved.join(numbers, "scope").withColumn("scope", F.col("number") - 1).select(*COLUMNS))
+    members, count = parts.select("id", F.col("scope").alias("part")), numbers.count() or 1
+    clashes = matching_groups(parts.withColumn("scope", F.lit(0).cast("long")), parts, count, metric, above)
+    clashes = members.join(clashes, "id", "left").groupBy("part").agg(union_of("groups", count).alias("groups"))
+    pairs = clashes.withColumn("one", F.explode(F.sequence(F.lit(0), "part")))
+    peaceful = pairs.where(F.expr("one < part") & ~has_bit("groups", "one")).select("one", F.col("part").alias("other"))
+    groups = _merge_in_pairs(members.select("part", F.col("part").alias("group")).distinct(), peaceful)
     labels = members.join(broadcast_if_small(groups), "part").withColumnRenamed("id", "delegate")
     return delegates_of(vectors).join(labels, "delegate").select("id", "group")
 

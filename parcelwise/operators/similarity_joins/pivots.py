@@ -42,13 +42,11 @@ def matches_by_pivots(
     queries: DataFrame, candidates: DataFrame, metric: Correlation | Closeness, k: int, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """The same rows as `best_matches` of two stored tables."""
-    return without_crowds(partial(_sieve, metric, k + 1, sizes), queries, candidates, k)
+    return without_crowds(partial(_sieve, BestMatches(metric, k + 1), sizes), queries, candidates, k)
 
 
-def _sieve(
-    metric: Correlation | Closeness, k: int, sizes: Sizes, queries: DataFrame, candidates: DataFrame
-) -> DataFrame:
-    spark, goal, sort = queries.sparkSession, BestMatches(metric, k), partial(laid_out, by_numbers)
+def _sieve(goal: BestMatches, sizes: Sizes, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    spark, sort = queries.sparkSession, partial(laid_out, by_numbers)
     if (candidate_rows := candidates.count()) <= sizes.held_rows:
         return broadcast_candidates(goal, queries, sort(collect_block(candidates)), sizes)
     goal = replace(goal, favourites=favourites_of(goal, sample_block(queries, FLOOR_SCOUTS), candidates, sizes, sort))
@@ -65,7 +63,7 @@ def _sieve(
     @F.arrow_udf("boolean")
     def is_cleared(rows: pa.Array) -> pa.Array:
         block = _block(rows)
-        wanted = ball_ceiling(metric, block, cores) >= goal.floors(block)[:, None]
+        wanted = ball_ceiling(goal.metric, block, cores) >= goal.floors(block)[:, None]
         return pa.array(~wanted[:, cores.radii >= 0].any(axis=1))
 
     outliers, judged = side_by_side(
@@ -76,7 +74,7 @@ def _sieve(
     cleared, others = (judged.where(F.col("cleared") == value).drop("cleared") for value in (True, False))
     if 2 * outliers.count() > candidate_rows or 2 * others.count() > query_rows:
         return route(goal, queries, candidates, query_rows + candidate_rows, by_numbers, sizes)
-    again = partial(_sieve, metric, k, sizes)
+    again = partial(_sieve, goal, sizes)
     return DataFrame.union(*side_by_side(spark, partial(again, cleared, outliers), partial(again, others, candidates)))
 
 

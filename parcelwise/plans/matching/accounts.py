@@ -9,11 +9,11 @@ from parcelwise.operators.components import connected_components
 from parcelwise.operators.inheritance.rules import Rule
 from parcelwise.operators.inheritance.settle import pass_down
 from parcelwise.operators.joins import flag_members, with_group_totals
-from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import stored
-from parcelwise.operators.similarity_joins.groups import matching_groups
+from parcelwise.operators.similarity_joins.group_matches import matching_groups
+from parcelwise.operators.similarity_joins.grouping import clash_free_groups
 from parcelwise.operators.similarity_joins.tally import tally_correlations
 from parcelwise.plans.features.accounts import RAW_COLUMNS, AccountFit, account_vectors
 from parcelwise.sources.schemas import UNDECLARED

@@ -150,8 +150,8 @@ class Recommender:
 
     @stage
     def offers(self) -> DataFrame:
-        """Each row of `neighbours` with each of that neighbour's `neighbour_holdings`."""
-        return self.neighbours.join(self.neighbour_holdings, NEIGHBOUR)
+        """Each row of `neighbours` with each of that neighbour's `neighbour_holdings`. A huge book is split up."""
+        return salted_join(self.neighbour_holdings, self.neighbours, NEIGHBOUR, "id_props")
 
     @stage
     def neighbour_scores(self) -> DataFrame:

@@ -47,10 +47,10 @@ class Outputs:
         self.publish(name, staged)
 
     def write_csv_file(self, name: str, frame: DataFrame, columns: Sequence[str], order: Sequence[str]) -> None:
-        """Publish the `columns` as a single CSV file, with its records in the given `order`."""
-        staged = self.staging_folder(name)
-        write_csv_file(frame, columns, order, staged)
-        self.publish(name, staged)
+        """Publish the `columns` as a single CSV file, in the given `order`. Any store can move one file whole."""
+        renames = Renames(self.folder)
+        write_csv_file(frame, columns, order, staged := renames.new_version())
+        renames.commit(name, staged)
 
     def write_model(self, name: str, model) -> None:
         """Publish a fitted Spark ML model."""

@@ -67,7 +67,7 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     def keep(frame: DataFrame) -> DataFrame:
         stored = materialise(frame)
-        outer.append(own.pop())
+        outer.append(_scratch.get().pop())
         return stored
 
     token = _scratch.set(own)

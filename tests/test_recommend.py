@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelwise import cli
 from parcelwise.definitions import definition
 from parcelwise.operators import joins
-from parcelwise.operators.similarity_joins import groups
+from parcelwise.operators.similarity_joins import group_matches
 from parcelwise.plans.exports import serve_exports
 from parcelwise.plans.learning.candidates import learned_candidate_ranking
 from parcelwise.plans.matching.accounts import split_targets_into_batches
@@ -225,7 +225,7 @@ def test_treating_neighbours_as_hubs_changes_no_score(spark, data_root, monkeypa
 
 @pytest.mark.parametrize("max_broadcast_vectors", [10_000, 0])
 def test_a_thousand_batches_share_one_run_and_keep_their_own_vetoes(spark, book, monkeypatch, max_broadcast_vectors):
-    monkeypatch.setattr(groups, "MAX_BROADCAST_VECTORS", max_broadcast_vectors)
+    monkeypatch.setattr(group_matches, "MAX_BROADCAST_VECTORS", max_broadcast_vectors)
     requests = spark.range(1_000).selectExpr("id AS batch", "explode(array(1, if(id % 7 = 0, 2, 4))) AS id_accs")
     served = Recommender(book, requests, Settings(neighbours=1, threshold=0.6), batches=1_000).suggestions
     wanted = [(batch, key) for batch in range(1_000) for key in ([101, 103] if batch % 7 else [101])]

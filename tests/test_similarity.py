@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from parcelwise.operators.similarity import layouts
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.goals import BestMatches
-from parcelwise.operators.similarity.grouping import clash_free_groups
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, route
 from parcelwise.operators.similarity.search import any_match, best_matches, likely_matches
+from parcelwise.operators.similarity_joins.grouping import clash_free_groups
 from tests import brute_force
 from tests.support import rows_of
 
