@@ -61,7 +61,7 @@ def test_measure_quantiles(spark, data_dir):
 
 
 def exact_property_matches(spark, data_dir):
-    space = PropertySpace(Tables(spark, data_dir))
+    space = PropertySpace.of(Tables(spark, data_dir))
     vectors = space.vectors_of(stored_catalogue(Tables(spark, data_dir)))
     return space.most_similar(vectors, vectors)
 
