@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -26,6 +29,20 @@ def test_inserts_deletes_and_revisions_add_up(spark, tmp_path):
     assert rows_of(totals.read()) == [("web", "de", "v1", 1, 3, 2), ("web", "en", "v2", 1, 5, 5)]
 
 
+def test_a_random_history_ends_at_a_direct_count(spark):
+    pick, totals, live, groups = random.Random(0), TokenTotals(spark), {}, defaultdict(list)
+    for batch in range(4):
+        before = [live.pop(key) for key in pick.sample(sorted(live), len(live) // 2)]
+        keys = [key for key in range(60) if key not in live and pick.random() < 0.6]
+        after = [(key, pick.choice("ab"), pick.choice(["en", None]), prose(pick.random(), key)) for key in keys]
+        live |= {row[0]: row for row in after}
+        totals.commit(revised(counts(spark, *before), counts(spark, *after)), batch)
+    for _, source, lang, text in live.values():
+        groups[source, lang, "v1"].append(text)
+    wanted = {(*key, len(own), sum(map(len, own)), len(" ".join(own).split())) for key, own in groups.items()}
+    assert set(rows_of(totals.read())) == wanted
+
+
 def test_a_batch_counts_once_even_after_a_failure_and_a_restart(spark, tmp_path):
     batch = inserted(counts(spark, (1, "web", "en", "a b")))
     with pytest.raises(PySparkException, match="lost"):
