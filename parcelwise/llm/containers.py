@@ -39,9 +39,14 @@ _DIGITS = re.compile("[0-9]+")
 _PASSING_CLASS = re.compile("(?:author|category|has|is|no|tag|with|without)[-_]|(?:active|even|first|last|odd)$")
 
 
+def spellings(path: str) -> tuple[str, str]:
+    """As it is, and without its numbers. Only a host's votes can tell a `div.post-7` from a `div.column-7`."""
+    return path, _DIGITS.sub("#", path)
+
+
 @dataclass(slots=True, eq=False)
 class Box:
-    """An element as the scoring sees it. Its `step` is its tag and classes without numbers, as in `div.post-#`."""
+    """An element as the scoring sees it. Its `step` is its tag and its classes, or else its id, as in `div.post-7`."""
 
     tag: str
     step: str
@@ -49,7 +54,7 @@ class Box:
     suspect: bool
     declared: bool
     parent: Box | None = None
-    path_id: int = 0
+    path_ids: tuple[int, ...] = (0, 0)
     in_link: bool = False
     in_article: bool = False
     dropped: bool = False
@@ -67,7 +72,7 @@ class Box:
         if element.markup and _TELLING.search(element.markup):
             said = element.attributes()
             names, ids = ([*filterfalse(_PASSING_CLASS.match, said.get(key, "").split())] for key in ("class", "id"))
-            box.step = ".".join([tag, *sorted({_DIGITS.sub("#", name.lower()) for name in names or ids})])
+            box.step = ".".join([tag, *sorted({name.lower() for name in names or ids})])
             box.furniture |= said.get("role") in FURNITURE_ROLES or "hidden" in said
             box.furniture |= said.get("aria-hidden") == "true" or bool(_INVISIBLE.search(said.get("style", "")))
             box.suspect |= not FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(" ".join(names + ids))))
@@ -75,9 +80,9 @@ class Box:
         return box
 
     @property
-    def path(self) -> str:
-        """The steps from the root. Its CRC-32 is the `path_id`."""
-        return "".join(f"/{box.step}" for box in reversed(self.lineage()))
+    def paths(self) -> tuple[str, str]:
+        """The steps from the root, in both `spellings`. Their CRC-32s are the `path_ids`."""
+        return spellings("".join(f"/{box.step}" for box in reversed(self.lineage())))
 
     @property
     def merit(self) -> float:
@@ -112,12 +117,13 @@ class ScoredPage:
         """The page's containers under the first of these paths that it has, or else its own best."""
         own = [self.best] if self.best else []
         for path_id in path_ids:
-            if matches := [box for box in self.containers if box.path_id == path_id]:
+            if matches := [box for box in self.containers if path_id in box.path_ids]:
                 match = max(matches, key=lambda box: box.merit)
                 # A page of another template may hold the path as an empty slot, or as a frame around its article.
                 if self.best and self.best.declared and (not match.score or match in self.best.lineage()):
                     return own
-                return [box for box in matches if box.parent is match.parent] if "." in match.step else [match]
+                parts = [box for box in matches if box.parent is match.parent and box.step == match.step]
+                return parts if "." in match.step else [match]
         return own
 
     def text_of(self, chosen: Sequence[Box]) -> str:
@@ -144,9 +150,9 @@ class ScoredPage:
     def _drop_furniture(self) -> None:
         """A suspect is spared if it frames the article, as a `div.sidebar-layout` or a page-wide form does."""
         root = self._boxes[0]
-        root.path_id = crc32(root.path.encode())
+        root.path_ids = tuple(crc32(path.encode()) for path in root.paths)
         for box in self._boxes[1:]:
-            box.path_id = crc32(f"/{box.step}".encode(), box.parent.path_id)
+            box.path_ids = tuple(map(crc32, map(str.encode, spellings(f"/{box.step}")), box.parent.path_ids))
             box.furniture |= box.parent.furniture
             holds_most = 2 * box.prose > root.prose
             frames = box.tag != "header" and holds_most and (box.tag == "form" or box.prose > box.headline > 0)

@@ -23,9 +23,10 @@ from parcelwise.workspace import materialise
 
 PATHS_PER_HOST = 8
 LEAST_VOTES = 2
+NUMBERLESS_WEIGHT = 0.5
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]/]*\]|[^/?#:]*)"
-_BALLOT = pa.struct({"path": pa.string(), "content": pa.int64()})
+_BALLOT = pa.struct({"paths": pa.list_(pa.string()), "content": pa.int64()})
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -52,13 +53,15 @@ def winning_paths(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST, least_
     """`host`, `path`, `votes` and `rank` of the paths under which most of a host's pages have their best container.
 
     Every page with a host and some prose votes, but copies of one text vote once, so an error page that is served a
-    million times outvotes nothing. Equal votes go to the longer path, and then by its text.
+    million times outvotes nothing. A page votes for its path both with and without numbers, and the latter counts less,
+    so it wins only where the numbers vary from page to page. Ties go to the longer path, and then by its text.
     """
-    ballot = map_texts("html", _ballots, "path string, content long")
-    ballots = pages.select(host_of("url").alias("host"), ballot.alias("ballot")).select("host", "ballot.*")
-    counted = ballots.where("host <> '' AND path IS NOT NULL").groupBy("host", "path")
-    votes = counted.agg(F.count_distinct("content").alias("votes")).where(F.col("votes") >= least_votes)
-    return top_per_group(votes, ["host"], [F.desc("votes"), F.length("path").desc(), "path"], paths_per_host)
+    ballot = map_texts("html", _ballots, "paths array<string>, content long")
+    ballots = pages.select(host_of("url").alias("host"), ballot.alias("ballot")).where("host <> ''")
+    counted = ballots.withColumn("path", F.explode(F.array_distinct("ballot.paths"))).groupBy("host", "path")
+    votes = counted.agg(F.count_distinct("ballot.content").alias("votes")).where(F.col("votes") >= least_votes)
+    support = F.col("votes") * F.when(F.col("path").contains("#"), NUMBERLESS_WEIGHT).otherwise(1)
+    return top_per_group(votes, ["host"], [support.desc(), F.length("path").desc(), "path"], paths_per_host)
 
 
 def host_of(url: Column | str) -> Column:
@@ -72,7 +75,7 @@ def _scored(htmls: pa.Array) -> Iterator[ScoredPage]:
 
 def _ballots(htmls: pa.Array) -> pa.Array:
     def ballot(page: ScoredPage) -> tuple:
-        return (page.best.path, crc32(page.text_of([page.best]).encode())) if page.best else (None, None)
+        return (page.best.paths, crc32(page.text_of([page.best]).encode())) if page.best else (None, None)
 
     return pa.array(list(map(ballot, _scored(htmls))), _BALLOT)
 

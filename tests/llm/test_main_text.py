@@ -24,8 +24,8 @@ TEMPLATES = {
     "named": '<div id="cookie-notice">{junk}</div><div class="page has-sidebar"><div class="post post-{number} '
     'tag-{title}"><h1>{title}</h1><div class="entry">{body}</div></div><div class="sidebar">{junk}</div></div>{menu}',
     "tables": "<form><table><tr><td>{menu}<td class=c{number}><h1>{title}</h1>{body}<tr><td id=footer>x</table></form>",
-    "unnamed": '<div class="k"><div class="q">{menu}</div><div class="m"><h2>{title}</h2>{body}</div>'
-    '<div class="z">{junk}</div></div>',
+    "unnamed": '<div class="k"><div class="q">{menu}</div><div class="col-8"><h2>{title}</h2>{body}</div>'
+    '<div class="col-4">{junk}</div></div>',
 }
 
 
@@ -98,7 +98,7 @@ def test_the_host_corrects_pages_that_mislead_on_their_own(spark):
         ("named.example.org", "/body/div.page/div.post.post-#", 12),
         ("semantic.example.org", "/body/main/article", 12),
         ("tables.example.org", "/body/form/table/tr/td.c#", 12),
-        ("unnamed.example.org", "/body/div.k/div.m", 9),
+        ("unnamed.example.org", "/body/div.k/div.col-8", 9),
     ]
 
 
