@@ -27,7 +27,7 @@ from parcelwise.operators.ranking import top_per_group
 from parcelwise.sources.outputs import Outputs
 from parcelwise.workspace import materialise
 
-SHARD_BYTES = 9 << 20
+SHARD_BYTES = 9 << 19
 BATCH_BYTES = 1 << 20
 MAX_BROADCAST_BATCHES = 16
 SHARDS_PER_TASK = 8
