@@ -33,7 +33,10 @@ def split_record(record: Column, field_count: int, bare_quotes: bool = False) ->
     """The fields of a record, still quoted; null unless it is well formed and has `field_count` of them."""
     field = _LAX_FIELD if bare_quotes else _FIELD
     well_formed = record.rlike(rf"\A(?:(?>{field}),){{{field_count - 1}}}(?>{field})\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field}),")))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field}),"))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    return F.when(is_plain & (commas == field_count - 1), F.split(record, ",")).when(well_formed, fields)
 
 
 def join_record(*texts: Column) -> Column:

@@ -71,9 +71,12 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
 
     That is the state `before` and `after` it, whether it `ends` a record, and how many `earlier` lines of the split do.
     """
-    earlier = _earlier_rows(_SPLIT, "place")
+    # Each reading task hands its lines to a task of their own. Hashing would give some tasks several splits.
+    tasks = lines.rdd.getNumPartitions() or 1
+    by_task = lines.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
+    earlier = _earlier_rows(["task", *_SPLIT], "place")
     exits = F.array(*(ends_inside_quotes(F.col("line"), state == INSIDE).cast("int") for state in STATES))
-    traced = _with_parity(lines.withColumn("exits", exits), earlier)
+    traced = _with_parity(by_task.withColumn("exits", exits), earlier)
 
     def way(entry: int) -> Column:
         before = _state_before(entry)
