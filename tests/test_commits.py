@@ -7,12 +7,13 @@ from unittest.mock import Mock, patch
 
 import pytest
 
+from parcelwise.plans.recommend.campaigns import recommend_by_campaign
 from parcelwise.sources.commits import COMMIT_SETTING, Manifests, Renames, commits_for
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.storage import Folder
 from parcelwise.sources.tables import Tables
 from parcelwise.streaming.sinks import KeyedTable
-from tests.support import rows_of
+from tests.support import assert_same_table, expected, rows_of
 
 
 @pytest.fixture
@@ -48,6 +49,12 @@ def test_a_table_of_many_batches_and_a_repeated_batch(spark, outputs):
     assert rows_of(table.read()) == [(0, 1), (1, 2), (2, 3)]
 
 
+def test_folders_that_one_write_made_are_committed_one_by_one(outputs, awkward_dir):
+    for _ in range(2):
+        served = recommend_by_campaign(outputs.spark, awkward_dir, str(outputs.folder))
+        assert_same_table(served, expected(awkward_dir, "recommend_by_campaign"))
+
+
 def test_what_lay_in_the_folder_stays_current_until_it_is_replaced(spark, outputs, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/numbers")
     outputs.write_table("numbers", outputs.read_table("numbers").selectExpr("id + 5 AS id"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from parcelwise.plans.features.accounts import apply_account_features
+from parcelwise.plans.features.property_fit import PropertyFit
 from parcelwise.plans.upkeep.accounts import upsert_accounts
 from parcelwise.plans.upkeep.deliveries import merge_deal_profile, merge_property_deliveries
-from tests.support import NOON, assert_same_table, expected, write_tables
+from parcelwise.sources.outputs import Outputs
+from parcelwise.sources.tables import Tables
+from tests.support import DESCRIBED_PROPERTY, NOON, assert_same_table, expected, rows_of, write_tables
 
 
 @pytest.mark.parametrize("job", [upsert_accounts, merge_property_deliveries, merge_deal_profile])
@@ -28,3 +33,14 @@ def test_changes_are_encoded_with_the_first_fit_even_after_the_accounts_change(s
         data_dir = write_tables(tmp_path / str(run), accounts=accounts, account_changes=[change])
         (row,) = apply_account_features(spark, data_dir, f"{tmp_path}/out").collect()
         assert (row.unseen_type, row.activity_count) == (True, pytest.approx(2))
+
+
+def test_later_properties_are_encoded_with_the_stored_fit(spark, tmp_path):
+    first = [{"id_props": key, "num_floors": floors, "class": "A"} for key, floors in ((1, 0.0), (2, 3.0))]
+    later = [{"id_props": 3, "num_floors": 15.0, "class": "new"}, {"id_props": 4, "num_floors": None, "class": "A"}]
+    for run, rows in enumerate([first, later]):
+        rows = [DESCRIBED_PROPERTY | {"portfolio": True} | row for row in rows]
+        tables = Tables(spark, write_tables(tmp_path / str(run), properties=rows))
+        fit = PropertyFit.stored(tables, Outputs(spark, f"{tmp_path}/out"))
+    encoded = rows_of(fit.encode(tables.read("properties")).select("id_props", "num_floors", "class"))
+    assert encoded == [(3, pytest.approx(2), None), (4, pytest.approx(math.log(2.5, 4)), "A")]
