@@ -2,23 +2,34 @@
 
 Whether a line starts a record depends on all quotes before it. But on its own, a line can only keep that state, flip
 it, or force it, and so can a whole split. Each split is therefore read both ways, as if it began outside quotes and as
-if inside. A running parity over the splits' summaries then tells which way is true, and numbers the records. Only the
-lines of records that span several are shuffled to be joined.
+if inside. A running parity over the splits' summaries then tells which way is true, and numbers the records.
+
+The two readings usually agree from a split's first quoted field on, so the reading task itself joins the lines that
+belong together either way. Only the pieces of the few records that it cannot finish are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.csv_text import ends_inside_quotes
 from parcelwise.operators.joins import broadcast_if_small
+from parcelwise.operators.partitioning import by_key
 from parcelwise.operators.ranking import running_totals
 from parcelwise.sources.errors import InputError
 from parcelwise.workspace import materialise
 
 OUTSIDE, INSIDE = STATES = (0, 1)
 _SPLIT = ["file", "split"]
+_READINGS = ("if_outside", "if_inside")
+_WAY = {"before": "int", "after": "int", "ends": "boolean", "earlier": "long"}
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -36,19 +47,16 @@ class CsvRecords:
 
     def __init__(self, spark: SparkSession, path: str):
         self._line_end = _line_end(spark, path)
-        self._lines = materialise(_read_both_ways(read_lines(spark, path, self._line_end)))
-        self._splits = broadcast_if_small(_true_ways(self._lines))
+        self._pieces = _read_both_ways(read_lines(spark, path, self._line_end), self._line_end)
+        self._splits = broadcast_if_small(_true_ways(self._pieces))
         if unclosed := self._splits.where("unclosed").agg(F.min("file")).first()[0]:
             raise InputError(f"{unclosed} has a quote that is never closed")
 
     def read(self) -> DataFrame:
         """The `file` and `text` of each record after its file's header, and its `number` in that file."""
-        way = F.col("ways")[F.col("entry")]
-        lines = self._lines.join(self._splits, _SPLIT).withColumn("number", F.col("earlier") + way["earlier"])
-        whole = lines.where((way["before"] == OUTSIDE) & way["ends"]).select("file", "number", "line")
+        whole, cut = self._whole_and_cut()
         in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
-        parts = lines.where((way["before"] == INSIDE) | (way["after"] == INSIDE))
-        records = whole.union(parts.groupBy("file", "number").agg(F.array_join(in_order, self._line_end)))
+        records = whole.union(cut.groupBy("file", "number").agg(F.array_join(in_order, self._line_end)))
         text = F.left("line", F.length("line") - F.col("line").endswith("\r").cast("int"))
         return records.where("number > 0").select("file", "number", text.alias("text"))
 
@@ -59,6 +67,13 @@ class CsvRecords:
         offsets = broadcast_if_small(totals.selectExpr("file", "total - own AS offset"))
         return self.read().join(offsets, "file").selectExpr("file", "number + offset AS number", "text")
 
+    def _whole_and_cut(self) -> tuple[DataFrame, DataFrame]:
+        """The pieces that are records, and those that are parts of one, each with that record's `number`."""
+        way = F.col("ways")[F.col("entry")]
+        pieces = self._pieces.join(self._splits, _SPLIT).withColumn("number", F.col("earlier") + way["earlier"])
+        whole = pieces.where((way["before"] == OUTSIDE) & way["ends"]).select("file", "number", "line")
+        return whole, pieces.where((way["before"] == INSIDE) | (way["after"] == INSIDE))
+
 
 def _line_end(spark: SparkSession, path: str) -> str:
     """LF, which leaves the CR of a CRLF in its line, unless the header ends in a CR alone."""
@@ -66,59 +81,72 @@ def _line_end(spark: SparkSession, path: str) -> str:
     return "\r" if first and first[0] else "\n"
 
 
-def _read_both_ways(lines: DataFrame) -> DataFrame:
-    """Add `ways`: for each state in which the split may begin, what holds of the line.
+def _read_both_ways(lines: DataFrame, line_end: str) -> DataFrame:
+    """Stored pieces of one or more lines, with `ways`: for each state in which the split may begin, what holds of one.
 
-    That is the state `before` and `after` it, whether it `ends` a record, and how many `earlier` lines of the split do.
+    That is the state `before` and `after` it, whether it `ends` a record, and how many `earlier` ones of the split do.
     """
-    # Each reading task hands its lines to a task of their own. Hashing would give some tasks several splits.
-    tasks = lines.rdd.getNumPartitions() or 1
-    by_task = lines.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-    earlier = _earlier_rows(["task", *_SPLIT], "place")
-    exits = F.array(*(ends_inside_quotes(F.col("line"), state == INSIDE).cast("int") for state in STATES))
-    traced = _with_parity(by_task.withColumn("exits", exits), earlier)
-
-    def way(entry: int) -> Column:
-        before = _state_before(entry)
-        after = F.col("exits")[before]
-        ends = (after == OUTSIDE) & ~_is_blank()
-        fields = {"before": before, "after": after, "ends": ends, "earlier": F.count_if(ends).over(earlier)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    return traced.select(*lines.columns, F.array(*map(way, STATES)).alias("ways"))
-
-
-def _true_ways(lines: DataFrame) -> DataFrame:
+    exits = {name: ends_inside_quotes(F.col("line"), state == INSIDE) for name, state in zip(_READINGS, STATES)}
+    marked = lines.withColumns({"key": F.xxhash64(*_SPLIT), "blank": _is_blank(), **exits})
+    way = ", ".join(map(" ".join, _WAY.items()))
+    schema = ", ".join([lines.schema.toDDL(), *(f"{name} struct<{way}>" for name in _READINGS)])
+    pieces = materialise(marked.mapInArrow(partial(_trace_splits, line_end), schema))
+    return pieces.select(*lines.columns, F.array(*_READINGS).alias("ways"))
+
+
+def _trace_splits(line_end: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines arrive in the order of their file, which no window could use without a shuffle. A row is one reading."""
+    for _, split in by_key(batches, "key"):
+        states, records = np.array(STATES, np.int32)[:, None], 0
+        for batch in split:
+            blank, *exits = (batch[name].to_numpy(zero_copy_only=False) for name in ("blank", *_READINGS))
+            after = _states_after(states, *exits)
+            before, ends = np.hstack([states, after[:, :-1]]), (after == OUTSIDE) & ~blank
+            earlier = records + ends.cumsum(axis=1) - ends
+            states, records = after[:, -1:], (earlier + ends)[:, -1:]
+
+            bounds = np.flatnonzero(np.r_[True, (before[:, 1:] == OUTSIDE).any(axis=0), True])
+            first, last, lines = bounds[:-1], bounds[1:] - 1, batch["line"]
+            text = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(line_end, lines.type))
+            ways = zip(before[:, first], after[:, last], ends[:, last], earlier[:, last])
+            readings = {name: pa.StructArray.from_arrays(way, list(_WAY)) for name, way in zip(_READINGS, ways)}
+            origin = {name: batch[name].take(first) for name in (*_SPLIT, "place")}
+            yield pa.record_batch({**origin, "line": text, **readings})
+
+
+def _states_after(entries: np.ndarray, from_outside: np.ndarray, from_inside: np.ndarray) -> np.ndarray:
+    """The state that was last forced, or else the entry, turned by every flip since."""
+    flips = np.cumsum(from_outside > from_inside)
+    forcer = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(flips)), -1))
+    return ((np.where(forcer < 0, entries, (from_outside - flips)[forcer]) + flips) % 2).astype(np.int32)
+
+
+def _true_ways(pieces: DataFrame) -> DataFrame:
     """Per split: its `entry` state, the `records` that end in it and `earlier`, and whether its file is `unclosed`."""
-    earlier = _earlier_rows(["file"], "split")
-    last_lines = lines.groupBy(*_SPLIT).agg(F.max_by("ways", "place").alias("ways"))
-    splits = _with_parity(last_lines.withColumn("exits", F.col("ways.after")), earlier)
-    way = F.col("ways")[_state_before(OUTSIDE)]
-    records = way["earlier"] + way["ends"].cast("int")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col("ways.after")[state] for state in STATES)
+    forced = F.last(F.when(from_outside == from_inside, from_outside - F.col("flips")), ignorenulls=True).over(earlier)
+    way = F.col("ways")[F.col("entry")]
     is_last = F.col("split") == F.max("split").over(Window.partitionBy("file"))
-    return splits.select(
-        *_SPLIT,
-        _state_before(OUTSIDE).alias("entry"),
-        records.alias("records"),
-        F.zeroifnull(F.sum(records).over(earlier)).alias("earlier"),
-        (is_last & (way["after"] == INSIDE)).alias("unclosed"),
+    return (
+        pieces.groupBy(*_SPLIT)
+        .agg(F.array(*map(_summary, STATES)).alias("ways"))
+        .withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("entry", ((F.coalesce(forced, F.lit(OUTSIDE)) + F.col("flips")) % 2).cast("int"))
+        .select(
+            *_SPLIT,
+            "entry",
+            way["records"].alias("records"),
+            F.zeroifnull(F.sum(way["records"]).over(earlier)).alias("earlier"),
+            (is_last & (way["after"] == INSIDE)).alias("unclosed"),
+        )
     )
 
 
-def _with_parity(steps: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """For steps with an exit for each entry: the earlier `flips`, and an `anchor` from the last to force one."""
-    from_outside, from_inside = (F.col("exits")[state] for state in STATES)
-    flipped = steps.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
-    forced = F.when(from_outside == from_inside, from_outside - F.col("flips"))
-    return flipped.withColumn("anchor", F.last(forced, ignorenulls=True).over(earlier))
-
-
-def _state_before(entry: int) -> Column:
-    return ((F.coalesce("anchor", F.lit(entry)) + F.col("flips")) % 2).cast("int")
-
-
-def _earlier_rows(keys: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _summary(entry: int) -> Column:
+    """Aggregate one reading of a split's pieces. Plain numbers keep that from needing a sort."""
+    way = F.col("ways")[entry]
+    return F.struct(F.max_by(way["after"], "place").alias("after"), F.count_if(way["ends"]).alias("records"))
 
 
 def _is_blank() -> Column:

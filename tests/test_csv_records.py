@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from parcelwise import cli
 from parcelwise.sources.csv_files import CsvFiles
-from parcelwise.sources.csv_records import read_lines
+from parcelwise.sources.csv_records import CsvRecords, read_lines
 from parcelwise.sources.errors import InputError
 from parcelwise.sources.outputs import Outputs
 from tests.support import rows_of
@@ -56,6 +56,29 @@ def test_records_are_found_wherever_the_splits_fall(small_splits, tmp_path, line
     assert len({row.task for row in loaded}) >= 8
 
 
+def test_only_the_records_at_the_start_of_a_split_are_shuffled(small_splits, tmp_path):
+    rows = [(key, "a\nb\n\nc", "d\ne") for key in range(1_000)]
+    path = export(tmp_path / "a.csv", rows)
+    whole, cut = CsvRecords(small_splits, path)._whole_and_cut()
+    unfinished = cut.select("number").distinct().count()
+    assert whole.count() + unfinished == 1 + len(rows)
+    assert 0 < unfinished <= read_lines(small_splits, path).select("split").distinct().count() < len(rows) / 20
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_records_may_span_arrow_batches_and_the_two_readings_need_never_agree(spark, tmp_path, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 997)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # Each line of these records flips the state, whichever it is.
+    rows = [(key, "\n", None) for key in range(-300, 0)] + awkward_rows(120, ["x", "\n", '"', ","])
+    for name, own in {"a": rows[:400], "b": rows[400:410], "c": rows[410:]}.items():
+        export(tmp_path / f"{name}.csv", own)
+    numbered = CsvFiles(session, str(tmp_path)).read(SCHEMA, position="number")
+    assert rows_of(numbered) == [(number, *row) for number, row in enumerate(rows, 1)]
+
+
 @pytest.mark.parametrize("count", [1, 300])
 def test_bare_quotes_are_plain_text_and_need_no_shuffle(spark, tmp_path, count, capsys):
     rows = [(-1, None, '12" pipe'), *awkward_rows(count - 1, ['"', '""', ",", "x", " ", "\\"])]
