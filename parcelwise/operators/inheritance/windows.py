@@ -17,6 +17,7 @@ from parcelwise.operators.partitioning import by_key
 
 # A task takes so few items at a time that it holds at most this many rows, even if they reach every node.
 MAX_ROWS_IN_FLIGHT = 50_000_000
+BATCH_ROWS = 10_000
 
 
 def through_windows(offers: DataFrame, edges: DataFrame, rule: Rule, tasks: int) -> DataFrame:
@@ -49,9 +50,21 @@ def _settle_items(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             whole, waiting = np.split(rows, [np.searchsorted(rows[:, 1], rows[-1, 1]) if len(rows) else 0])
         if len(whole):
             window = window or _Window(np.concatenate(edges), rule)
-            step = max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
+            step = len(whole) if rule.lowest else max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
             for offers in np.split(whole, np.unique(whole[:, 1], return_index=True)[1][step::step]):
-                yield from (pa.record_batch(list(settled.T), names=names) for settled in window.settle(offers))
+                yield from (pa.record_batch(list(part.T), names=names) for part in _gathered(window.settle(offers)))
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """A deep window settles a few rows at a time, far too few to be worth a batch each."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        if (rows := rows + len(part)) >= BATCH_ROWS:
+            yield np.concatenate(held)
+            held, rows = [], 0
+    if rows:
+        yield np.concatenate(held)
 
 
 def _matrix(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
@@ -59,7 +72,11 @@ def _matrix(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
 
 
 class _Window:
-    """A window of edges inside a task. Rows are matrices with the columns node, item and the rule's values."""
+    """A window of edges inside a task. Rows are matrices with the columns node, item and the rule's values.
+
+    Items must come in rising order. A node that has its lowest then takes no more, and neither do its heirs, so no edge
+    carries more than that many items, however many are offered.
+    """
 
     def __init__(self, pairs: np.ndarray, rule: Rule):
         self._rule = rule
@@ -70,6 +87,7 @@ class _Window:
         for source, heir in zip(sources.tolist(), self._heirs.tolist()):
             depth[heir] = max(depth[heir], depth[source] + 1)
         self._depth = np.array(depth)
+        self._taken = np.zeros(len(self.nodes), np.int64)
 
     def settle(self, offers: np.ndarray) -> Iterator[np.ndarray]:
         """Settled rows, one depth at a time: a node's offers all come from shallower nodes."""
@@ -101,7 +119,10 @@ class _Window:
             merged[:, column] = MERGES[how][1].reduceat(rows[:, column], starts)
         if self._rule.lowest is None:
             return merged
-        return merged[np.arange(len(merged)) - np.searchsorted(merged[:, 0], merged[:, 0]) < self._rule.lowest]
+        nodes = merged[:, 0]
+        kept = merged[self._taken[nodes] + np.arange(len(nodes)) - np.searchsorted(nodes, nodes) < self._rule.lowest]
+        np.add.at(self._taken, kept[:, 0], 1)
+        return kept
 
     def _offered(self, settled: np.ndarray) -> np.ndarray:
         handed = settled.copy()

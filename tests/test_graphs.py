@@ -78,6 +78,16 @@ def test_keeping_only_the_lowest_items_loses_none_of_them(spark, window_edges):
     assert settle(spark, offers, edges, Rule({}, lowest=2), window_edges=window_edges) == wanted
 
 
+def test_a_task_settles_no_more_than_each_nodes_lowest_items_however_many_batches_bring_them(spark):
+    session, chance = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    _, edges = tangle(200)
+    offers = [(chance.randrange(200), chance.randrange(500), 11, 1) for _ in range(600)]
+    frames = session.createDataFrame(offers, OFFER_SCHEMA), session.createDataFrame(edges, EDGE_SCHEMA)
+    in_one_share = (frame.selectExpr("*", "0 AS window", "1 AS shares") for frame in frames)
+    assert rows_of(windows.through_windows(*in_one_share, Rule({}, lowest=3), 1)) == lowest_one_by_one(offers, edges, 3)
+
+
 def test_a_long_chain_settles_in_one_pass(spark):
     edges = [(heir, heir - 1) for heir in range(1, 3000)]
     assert settle(spark, [(0, 5, 11, 1)], edges) == [(node, 5, 11, 1) for node in range(3000)]
