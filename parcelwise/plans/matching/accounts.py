@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.components import connected_components
-from parcelwise.operators.inheritance.rules import Rule
-from parcelwise.operators.inheritance.settle import pass_down
+from parcelwise.operators.inheritance.ancestry import count_ancestors
 from parcelwise.operators.joins import flag_members, with_group_totals
 from parcelwise.operators.similarity.metrics import Contrast, Correlation
 from parcelwise.operators.similarity.search import any_match, best_matches
@@ -158,25 +157,13 @@ def twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inheritance_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how far candidates can travel: whom each target inherits from, and through how many hops.
-
-    Every target passes its own identity down as one bit of a 64-bit word, so that counting its ancestors takes far
-    fewer rows than listing them.
-    """
+    """Trace how far candidates can travel: whom each target inherits from, and through how many hops."""
     tables = Tables(spark, data_dir)
     space = AccountSpace(tables)
     targets = space.vectors_of(tables.read("targets"))
     pairs = space.neighbours(targets).select(F.col("id_accs").alias("heir"), F.col("neighbour_id").alias("source"))
     edges = materialise(pairs.where("source < heir").join(targets.select(F.col("id").alias("source")), "source"))
     seats = materialise(targets.orderBy("codes", "dense").select("id", F.monotonically_increasing_id().alias("seat")))
-    own_bits = seats.selectExpr(
-        "id AS node", "seat div 64 AS item", "shiftleft(1L, int(seat % 64)) AS bits", "0L AS depth"
-    )
-    rule = Rule({"bits": "bit_or", "depth": "max"}, lambda lib, bits, depth: (bits, depth + 1))
-    reach = (
-        pass_down(own_bits, edges, rule)
-        .groupBy(F.col("node").alias("id_accs"))
-        .agg((F.sum(F.bit_count("bits")) - 1).alias("ancestors"), F.max("depth").alias("depth"))
-    )
+    reach = count_ancestors(seats.toDF("node", "seat"), edges).withColumnRenamed("node", "id_accs")
     direct = edges.groupBy(F.col("heir").alias("id_accs")).agg(F.count("*").alias("direct"))
     return reach.join(direct, "id_accs", "left").fillna(0).select("id_accs", "direct", "ancestors", "depth")
