@@ -1,26 +1,37 @@
 """Splitting vectors into groups within which no two clash, and no two of which could be merged.
 
-First all vectors are one group, and every group that holds a clash is halved around two clashing members, until none
-does. Then groups without a clash between them are merged in pairs, until no such two are left. Both loops work on all
-groups at once by searches and joins, and every choice goes by scores and ids, so only the vectors decide the result.
+First all vectors are one group. A search finds the groups that hold a clash, and a few scouts among the clashing
+members of each. The scouts are halved around their worst pair until no half holds a clash, and all members follow them
+through all those halvings at once. The next search checks the new groups, so scouts only decide how soon that ends.
+
+Then groups without a clash between them are merged, until no such two are left. Every choice goes by scores and ids, so
+only the vectors decide the result.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bitmaps import has_bit, union_of
 from parcelwise.operators.joins import broadcast_if_small
-from parcelwise.operators.ranking import number_rows
+from parcelwise.operators.partitioning import task_count
+from parcelwise.operators.ranking import number_rows, top_per_group
+from parcelwise.operators.similarity.blocks import Batches, Block
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.routing import Sizes
 from parcelwise.operators.similarity.search import any_match, best_matches
 from parcelwise.operators.similarity.vectors import COLUMNS, delegates_of, distinct_vectors
 from parcelwise.operators.similarity_joins.group_matches import matching_groups
-from parcelwise.workspace import LoopTable, materialise
+from parcelwise.workspace import LoopTable, materialise, scratch_tables
+
+SCOUTS_PER_GROUP = 256
+MEMBERS_PER_LOT = 20_000
+MAX_PAIRS_IN_TASK = 2_000_000
 
 
 def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()) -> DataFrame:
@@ -34,36 +45,68 @@ def clash_free_groups(vectors: DataFrame, metric: Metric, above: float, sizes: S
     clashes = members.join(clashes, "id", "left").groupBy("part").agg(union_of("groups", count).alias("groups"))
     pairs = clashes.withColumn("one", F.explode(F.sequence(F.lit(0), "part")))
     peaceful = pairs.where(F.expr("one < part") & ~has_bit("groups", "one")).select("one", F.col("part").alias("other"))
-    groups = _merge_in_pairs(members.select("part", F.col("part").alias("group")).distinct(), peaceful)
+    groups = _merge(members.select("part", F.col("part").alias("group")).distinct(), peaceful)
     labels = members.join(broadcast_if_small(groups), "part").withColumnRenamed("id", "delegate")
     return delegates_of(vectors).join(labels, "delegate").select("id", "group")
 
 
 def _halve_until_clash_free(vectors: DataFrame, metric: Metric, above: float, sizes: Sizes) -> DataFrame:
-    """A group's first pole is its lowest id with a clash, and its second the member that clashes worst with that."""
+    """Each scout brings the member that it clashes with worst, so every pass parts some clashing pair of each group."""
     finished = []
-    while True:
-        vectors = materialise(vectors)
-        first = any_match(vectors, vectors, metric, above, sizes).groupBy("scope").agg(F.min("id").alias("id"))
-        first = materialise(vectors.join(first, ["scope", "id"], "left_semi"))
-        finished.append(vectors.join(first, "scope", "left_anti"))
-        if first.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        worst = best_matches(first, vectors, metric, 1, exclude_self=False, sizes=sizes)
-        both = worst.select(F.expr("stack(2, id, match_id, match_id, id) AS (id, opposite)"))
-        poles = materialise(vectors.join(both, "id"))
-        # A member joins the opposite of the pole that it clashes with more, and a half is named after its pole.
-        shunned = best_matches(vectors, poles, metric, 1, exclude_self=False, sizes=sizes).select("id", "match_id")
-        halves = poles.where("id < opposite").select("scope", F.col("id").alias("pole"), "opposite")
-        placed = vectors.join(shunned, "id", "left").join(halves, "scope")
-        half = F.when(F.col("match_id") == F.col("pole"), F.col("opposite")).otherwise(F.col("pole"))
-        vectors = placed.withColumn("scope", half).select(*COLUMNS)
-
-
-def _merge_in_pairs(groups: DataFrame, peaceful: DataFrame) -> DataFrame:
-    """Each `part` with its final `group`, given the pairs of groups, `one` below the `other`, that do not clash."""
+    with scratch_tables() as keep:
+        while True:
+            vectors = materialise(vectors)
+            clashing = any_match(vectors, vectors, metric, above, sizes)
+            drawn = top_per_group(clashing, ["scope"], [F.xxhash64("id"), "id"], SCOUTS_PER_GROUP)
+            drawn = materialise(vectors.join(drawn, "id", "left_semi"))
+            finished.append(vectors.join(drawn, "scope", "left_anti"))
+            if drawn.isEmpty():
+                return keep(reduce(DataFrame.unionByName, finished))
+            worst = best_matches(drawn, vectors, metric, 1, exclude_self=False, sizes=sizes)
+            scouts = vectors.join(worst.select(F.explode(F.array("id", "match_id")).alias("id")), "id", "left_semi")
+            vectors = _follow_scouts(vectors, materialise(scouts), metric, above)
+
+
+def _follow_scouts(vectors: DataFrame, scouts: DataFrame, metric: Metric, above: float) -> DataFrame:
+    """The groups that have scouts, under their new scopes. A large one is dealt into lots, each with all its scouts."""
+    counted = vectors.groupBy("scope").agg(F.ceil(F.count("*") / MEMBERS_PER_LOT).alias("lots"))
+    lots = broadcast_if_small(counted.join(scouts, "scope", "left_semi"))
+    members = vectors.join(lots, "scope").withColumn("lot", F.pmod(F.xxhash64("id"), "lots"))
+    copies = scouts.join(lots, "scope").withColumn("lot", F.explode(F.expr("sequence(0L, lots - 1)")))
+    tasks, key = task_count(vectors.sparkSession, vectors.count()), ("scope", "lot")
+    left, right = (side.select(*COLUMNS, "lot").repartition(tasks, *key).groupBy(*key) for side in (members, copies))
+    schema = vectors.select(*COLUMNS).schema
+    return left.cogroup(right).applyInArrow(lambda own, known: _halved(metric, above, own, known), schema)
+
+
+def _halved(metric: Metric, above: float, own: pa.Table, known: pa.Table) -> pa.Table:
+    """A vector goes with the pole that it clashes with less. A final half is named after its lowest scout."""
+    members, scouts = (Block.from_arrow(*side.sort_by("id").combine_chunks().to_batches()) for side in (own, known))
+    defined = partial(np.nan_to_num, nan=-np.inf)
+    among, scopes = defined(metric.scores(scouts, scouts)), np.empty_like(members.id)
+    pending = [(np.arange(scouts.size), np.flatnonzero(~np.isin(members.id, scouts.id)))]
+    while pending:
+        leaders, followers = pending.pop()
+        scores = among[np.ix_(leaders, leaders)]
+        if scores.max() <= above:
+            scopes[followers] = scopes[np.isin(members.id, scouts.id[leaders])] = scouts.id[leaders[0]]
+            continue
+        poles = scouts.take(leaders[list(divmod(scores.argmax(), len(leaders)))])
+        led, followed = (
+            defined(metric.scores(block.take(rows), poles)).argmin(axis=1) if len(rows) else rows
+            for block, rows in ((scouts, leaders), (members, followers))
+        )
+        pending += [(leaders[led == side], followers[followed == side]) for side in (0, 1)]
+    return own.sort_by("id").select(COLUMNS).set_column(COLUMNS.index("scope"), "scope", pa.array(scopes))
+
+
+def _merge(groups: DataFrame, peaceful: DataFrame) -> DataFrame:
+    """Each `part` with its final `group`, given the pairs of groups, `one` below the `other`, that do not clash.
+
+    Groups merge in pairs, until so few such pairs are left that one task can settle them all.
+    """
     remaining = LoopTable()
-    while not (peaceful := remaining.store(peaceful)).isEmpty():
+    while (peaceful := remaining.store(peaceful)).count() > MAX_PAIRS_IN_TASK:
         # A pair merges if it has the least hash among the pairs of both its groups.
         pair = F.struct(F.xxhash64("one", "other"), "one", "other").alias("pair")
         ends = peaceful.select(F.explode(F.array("one", "other")).alias("group"), pair)
@@ -78,7 +121,23 @@ def _merge_in_pairs(groups: DataFrame, peaceful: DataFrame) -> DataFrame:
             .where("whole")
             .drop("whole")
         )
-    return groups
+    merged = materialise(peaceful.coalesce(1).mapInArrow(_first_fit, "group long, into long"))
+    return _renamed(groups, "group", merged).select("part", "group")
+
+
+def _first_fit(batches: Batches) -> Batches:
+    """Each group joins the first union that it is wholly at peace with, so it founds one only by clashing with all."""
+    pairs = [np.column_stack([batch["one"].to_numpy(), batch["other"].to_numpy()]) for batch in batches if len(batch)]
+    if not pairs:
+        return
+    groups, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+    ends, into, sizes = ends[np.argsort(ends[:, 1])], np.arange(len(groups)), np.ones(len(groups), np.int64)
+    for own in np.split(ends, np.flatnonzero(np.diff(ends[:, 1])) + 1):
+        unions, at_peace = np.unique(into[own[:, 0]], return_counts=True)
+        for first in unions[at_peace == sizes[unions]][:1]:
+            into[own[0, 1]] = first
+            sizes[first] += 1
+    yield pa.record_batch({"group": groups, "into": groups[into]})
 
 
 def _renamed(frame: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correla
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes, route
 from parcelwise.operators.similarity.search import any_match, best_matches, likely_matches
+from parcelwise.operators.similarity_joins import grouping
 from parcelwise.operators.similarity_joins.grouping import clash_free_groups
 from tests import brute_force
 from tests.support import rows_of
@@ -166,8 +168,11 @@ def test_a_score_equal_to_the_bound_is_no_match(spark, threshold, matched):
     assert rows_of(any_match(pair, pair, Contrast(), -threshold)) == matched
 
 
-def test_groups_are_free_of_clashes_and_cannot_be_merged(vectors):
-    placed = clash_free_groups(vectors, Contrast(INDICATORS), -0.6).toPandas()
+@pytest.mark.parametrize("bounds", [{}, {"SCOUTS_PER_GROUP": 12, "MEMBERS_PER_LOT": 25, "MAX_PAIRS_IN_TASK": 3}])
+def test_groups_are_free_of_clashes_and_cannot_be_merged(vectors, bounds):
+    with patch.dict(vars(grouping), bounds), patch.object(grouping, "any_match", wraps=any_match) as searches:
+        placed = clash_free_groups(vectors, Contrast(INDICATORS), -0.6).toPandas()
+    assert searches.call_count <= (5 if bounds else 2)
     groups = [members.tolist() for _, members in placed.groupby("group")["id"]]
     clashes = CORRELATIONS < 0.6
     assert sorted(placed["id"]) == sorted(FEATURES.index)
