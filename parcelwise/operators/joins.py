@@ -37,15 +37,16 @@ def skewed_join(frame: DataFrame, summary: DataFrame, keys: str | list[str], how
 
 
 def salted_join(
-    frame: DataFrame, lookup: DataFrame, key: str | list[str], member: str, how: str = "inner"
+    frame: DataFrame, lookup: DataFrame, key: str | list[str], member: str, how: str = "inner", narrow: bool = True
 ) -> DataFrame:
     """Inner or left join of rows in which one `key` may be very common to a `lookup` that is cheap to count.
 
-    A short lookup is broadcast. Otherwise the rows of each common key are salted by their `member` column, as many
-    ways as their number calls for. Unlike adaptive splitting, this holds whatever the settings and the next step.
+    A short lookup of `narrow` rows is broadcast. Otherwise the rows of each common key are salted by their `member`
+    column, as many ways as their number calls for. Unlike adaptive splitting, this holds whatever the settings and the
+    next step.
     """
     key = [key] if isinstance(key, str) else key
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if narrow and lookup.count() <= MAX_BROADCAST_ROWS:
         return frame.join(F.broadcast(lookup), key, how)
     counted = frame.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     common, salts = broadcast_if_small(counted.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
