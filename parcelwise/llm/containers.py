@@ -2,13 +2,16 @@
 
 Furniture is told by its tag, its role, the words in its class or id, or by being nothing but links. What is left scores
 its characters outside links. A container hands only a part of its score to the one around it, so the tightest fit wins.
+
+A notice within the article may bear none of those marks. Each named block there has a signature of its path and text,
+and one that most pages of a host share is a *fixture* of the template.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import filterfalse
 from zlib import crc32
@@ -17,6 +20,10 @@ from parcelwise.llm.markup import Element, outline
 
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 LIST_TAGS = frozenset("dl ol table ul".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Within these, a class such as `comment` or `header` describes the content.
+LITERAL_TAGS = frozenset("code pre th thead".split())
+FIXTURE_TAGS = frozenset("div p section".split())
 
 # What marks an element as furniture: its tag, its ARIA role, or a word in its class or id.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
@@ -27,7 +34,11 @@ FURNITURE_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# The furniture words that an article's own headings may well hold, as in "Side effects" or "Related work".
+EVERYDAY_WORDS = frozenset("alert consent copyright discussion foot header notice related share side social".split())
 
+# Anything shorter is a label, such as "Ingredients", which belongs to each article however many have it.
+LEAST_FIXTURE_CHARS = 24
 OUTWARD_SHARE = 0.5
 ARTICLE_BONUS, HEADLINE_BONUS = 3, 2
 
@@ -36,7 +47,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile("[0-9]+")
 # Classes that tell a page's topic or state, not an element's place in the template.
-_PASSING_CLASS = re.compile("(?:author|category|has|is|no|tag|with|without)[-_]|(?:active|even|first|last|odd)$")
+_PASSING_CLASS = re.compile(
+    "(?:author|category|has|is|no|tag|with|without)[-_]|(?:active|even|first|last|odd|.*[-_](?:disabled|enabled|free))$"
+)
 
 
 def spellings(path: str) -> tuple[str, str]:
@@ -44,6 +57,10 @@ def spellings(path: str) -> tuple[str, str]:
     return path, _DIGITS.sub("#", path)
 
 
+def _words(text: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _WORD.findall(text)))
+
+
 @dataclass(slots=True, eq=False)
 class Box:
     """An element as the scoring sees it. Its `step` is its tag and its classes, or else its id, as in `div.post-7`."""
@@ -54,9 +71,11 @@ class Box:
     suspect: bool
     declared: bool
     parent: Box | None = None
+    anchor: tuple[str, ...] = ()
     path_ids: tuple[int, ...] = (0, 0)
     in_link: bool = False
     in_article: bool = False
+    in_literal: bool = False
     dropped: bool = False
     headed: bool = False
     own_prose: int = 0
@@ -75,7 +94,9 @@ class Box:
             box.step = ".".join([tag, *sorted({name.lower() for name in names or ids})])
             box.furniture |= said.get("role") in FURNITURE_ROLES or "hidden" in said
             box.furniture |= said.get("aria-hidden") == "true" or bool(_INVISIBLE.search(said.get("style", "")))
-            box.suspect |= not FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(" ".join(names + ids))))
+            box.suspect |= not FURNITURE_WORDS.isdisjoint(_words(" ".join(names)))
+            if not box.suspect and (marks := FURNITURE_WORDS.intersection(words := _words(" ".join(ids)))):
+                box.suspect, box.anchor = True, words if marks <= EVERYDAY_WORDS and len(marks) < len(words) else ()
             box.declared |= said.get("itemprop") == "articleBody" or said.get("role") == "article"
         return box
 
@@ -104,6 +125,10 @@ class ScoredPage:
         for box, element in zip(boxes[1:], elements[1:]):
             box.parent = parent = boxes[element.parent]
             box.in_link, box.in_article = parent.in_link or box.tag == "a", parent.in_article or parent.declared
+            if parent.in_literal or box.tag in LITERAL_TAGS:
+                box.in_literal, box.suspect = True, False
+        if any(box.anchor for box in boxes):
+            self._spare_anchors(elements)
         for place, text in self._runs:
             if not boxes[place].in_link:
                 boxes[place].own_prose += len(text.strip())
@@ -126,13 +151,46 @@ class ScoredPage:
                 return parts if "." in match.step else [match]
         return own
 
-    def text_of(self, chosen: Sequence[Box]) -> str:
-        """What these containers hold besides furniture, in page order and with single spaces."""
-        inside = set(chosen)
-        inside.update(box for box in self._boxes if box.parent in inside)
-        kept = [box in inside and not box.dropped for box in self._boxes]
+    def text_of(self, chosen: Sequence[Box], fixtures: Collection[int] = ()) -> str:
+        """What these containers hold besides furniture and `fixtures`, in page order and with single spaces."""
+        kept = self._holders(chosen)
+        if fixtures:
+            cut = {box for box, (signature, _) in self._signed(kept, chosen).items() if signature in fixtures}
+            kept = [holder and holder not in cut for holder in kept]
         return " ".join("".join([text for place, text in self._runs if kept[place] or text == " "]).split())
 
+    def signatures(self, container: Box) -> list[int]:
+        """Those of the named blocks in a container that could be fixtures. One that is most of it is the article."""
+        signed = self._signed(self._holders([container]), [container])
+        return sorted({signature for signature, length in signed.values() if 2 * length < container.prose})
+
+    def _holders(self, chosen: Sequence[Box]) -> list[Box | None]:
+        """For each element that is kept in these containers, the nearest named block around it, or the container."""
+        holders = {box: box for box in chosen}
+        for box in self._boxes:
+            if box.parent in holders:
+                holders[box] = box if box.tag in FIXTURE_TAGS and "." in box.step else holders[box.parent]
+        return [None if box.dropped else holders.get(box) for box in self._boxes]
+
+    def _signed(self, holders: Sequence[Box | None], chosen: Sequence[Box]) -> dict[Box, tuple[int, int]]:
+        """The signature and the length of each named block's own text."""
+        runs, unnamed = defaultdict(list), {None, *chosen}
+        for place, text in self._runs:
+            if holders[place] not in unnamed:
+                runs[holders[place]] += text.split()
+        texts = {box: text for box, words in runs.items() if len(text := " ".join(words)) >= LEAST_FIXTURE_CHARS}
+        return {box: (box.path_ids[1] << 31 ^ crc32(text.encode()), len(text)) for box, text in texts.items()}
+
+    def _spare_anchors(self, elements: Sequence[Element]) -> None:
+        """An id that only spells out one of the page's headings names a topic, not a place in the template."""
+        headings = defaultdict(list)
+        for place, text in self._runs:
+            if elements[block := elements[place].block].tag in HEADING_TAGS:
+                headings[block].append(text)
+        spelled = {_words("".join(texts)) for texts in headings.values()}
+        for box in self._boxes:
+            box.suspect &= not (box.anchor and box.anchor in spelled)
+
     def _measure(self) -> None:
         for box in reversed(self._boxes):
             box.prose += box.own_prose

@@ -4,6 +4,9 @@ One page alone can mislead: its article may be shorter than a sidebar that nothi
 pages from a few templates. So every page votes for the tag-and-class path of its best container, Spark counts the
 votes per host, and every page is then read again under its host's winning paths. Only the votes are shuffled, unless
 the hosts are too many to broadcast their paths.
+
+The same ballots expose a template's fixtures: blocks within the article that nothing marks as furniture, but that say
+the same in the same place on most of the host's pages.
 """
 
 from __future__ import annotations
@@ -17,16 +20,19 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.containers import ScoredPage
 from parcelwise.llm.tasks import array_function, map_texts, utf8
-from parcelwise.operators.joins import salted_join
+from parcelwise.operators.joins import salted_join, skewed_join
 from parcelwise.operators.ranking import top_per_group
 from parcelwise.workspace import materialise
 
 PATHS_PER_HOST = 8
 LEAST_VOTES = 2
 NUMBERLESS_WEIGHT = 0.5
+LEAST_FIXTURE_VOTES = 5
+FIXTURE_SHARE = 0.6
+MAX_BROADCAST_FIXTURES = 2_000_000
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]/]*\]|[^/?#:]*)"
-_BALLOT = pa.struct({"paths": pa.list_(pa.string()), "content": pa.int64()})
+_BALLOT = pa.struct({"paths": pa.list_(pa.string()), "content": pa.int64(), "signatures": pa.list_(pa.int64())})
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -34,6 +40,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     `pages` also needs `page_id` and `url`. `paths` are `winning_paths`, by default their own. Menus, headers,
     footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out; the headline stays.
+    A block with a class or id, and the same text and path in most of its host's articles, counts as a notice.
     Character references are decoded, and blocks are joined in page order with all white space as single spaces.
 
     A null or empty `html`, or a page of nothing but furniture, gives an empty text. Broken markup is read as far as it
@@ -42,10 +49,12 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     """
     paths = winning_paths(pages) if paths is None else paths
     in_order = F.sort_array(F.collect_list(F.struct("rank", F.crc32("path").alias("id"))))["id"]
-    lookup = materialise(paths.groupBy(F.xxhash64("host").alias("site")).agg(in_order.alias("path_ids")))
+    known = in_order.alias("path_ids"), F.array_distinct(F.flatten(F.collect_list("fixtures"))).alias("fixtures")
+    lookup = materialise(paths.groupBy(F.xxhash64("host").alias("site")).agg(*known))
+    is_narrow = lookup.agg(F.zeroifnull(F.sum(F.size("fixtures")))).first()[0] <= MAX_BROADCAST_FIXTURES
     keyed = pages.select(F.struct("*").alias("row"), F.xxhash64(host_of("url")).alias("site"), "page_id")
-    text = array_function(_texts, "string")(F.struct(utf8("row.html").alias("html"), "path_ids"))
-    extracted = salted_join(keyed, lookup, "site", "page_id", "left").select("row", text.alias("text"))
+    text = array_function(_texts, "string")(F.struct(utf8("row.html").alias("html"), "path_ids", "fixtures"))
+    extracted = salted_join(keyed, lookup, "site", "page_id", "left", is_narrow).select("row", text.alias("text"))
     return extracted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -55,13 +64,16 @@ def winning_paths(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST, least_
     Every page with a host and some prose votes, but copies of one text vote once, so an error page that is served a
     million times outvotes nothing. A page votes for its path both with and without numbers, and the latter counts less,
     so it wins only where the numbers vary from page to page. Ties go to the longer path, and then by its text.
+
+    `fixtures` lists the signatures that most of a path's voters share, so it is at most twice as long as one page's.
     """
-    ballot = map_texts("html", _ballots, "paths array<string>, content long")
-    ballots = pages.select(host_of("url").alias("host"), ballot.alias("ballot")).where("host <> ''")
+    ballot = map_texts("html", _ballots, "paths array<string>, content long, signatures array<long>")
+    ballots = materialise(pages.select(host_of("url").alias("host"), ballot.alias("ballot")).where("host <> ''"))
     counted = ballots.withColumn("path", F.explode(F.array_distinct("ballot.paths"))).groupBy("host", "path")
     votes = counted.agg(F.count_distinct("ballot.content").alias("votes")).where(F.col("votes") >= least_votes)
     support = F.col("votes") * F.when(F.col("path").contains("#"), NUMBERLESS_WEIGHT).otherwise(1)
-    return top_per_group(votes, ["host"], [support.desc(), F.length("path").desc(), "path"], paths_per_host)
+    winners = top_per_group(votes, ["host"], [support.desc(), F.length("path").desc(), "path"], paths_per_host)
+    return _with_fixtures(winners, ballots)
 
 
 def host_of(url: Column | str) -> Column:
@@ -69,18 +81,36 @@ def host_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
+def _with_fixtures(winners: DataFrame, ballots: DataFrame) -> DataFrame:
+    """A page may have many signatures, so these are counted under a hash of the host and path."""
+    voted = ballots.withColumn("path", F.explode(F.array_distinct("ballot.paths")))
+    template = F.xxhash64("host", "path").alias("template")
+    signed = voted.select(template, "ballot.content", F.explode("ballot.signatures").alias("signature"))
+    shared = signed.groupBy("template", "signature").agg(F.count_distinct("content").alias("pages"))
+    fixtures = (
+        skewed_join(shared.where(F.col("pages") >= LEAST_FIXTURE_VOTES), winners.select(template, "votes"), "template")
+        .where(F.col("pages") >= FIXTURE_SHARE * F.col("votes"))
+        .groupBy("template")
+        .agg(F.sort_array(F.collect_list("signature")).alias("fixtures"))
+    )
+    joined = winners.select("*", template).join(fixtures, "template", "left")
+    return joined.select(*winners.columns, F.coalesce("fixtures", F.array()).alias("fixtures"))
+
+
 def _scored(htmls: pa.Array) -> Iterator[ScoredPage]:
     return (ScoredPage((html or b"").decode(errors="replace")) for html in htmls.to_pylist())
 
 
 def _ballots(htmls: pa.Array) -> pa.Array:
     def ballot(page: ScoredPage) -> tuple:
-        return (page.best.paths, crc32(page.text_of([page.best]).encode())) if page.best else (None, None)
+        if not page.best:
+            return None, None, None
+        return page.best.paths, crc32(page.text_of([page.best]).encode()), page.signatures(page.best)
 
     return pa.array(list(map(ballot, _scored(htmls))), _BALLOT)
 
 
 def _texts(pages: pa.StructArray) -> Iterator[pa.Array]:
-    htmls, path_ids = pages.flatten()
-    chosen = zip(_scored(htmls), path_ids.to_pylist())
-    yield pa.array([page.text_of(page.choose(ids or ())) for page, ids in chosen], pa.string())
+    htmls, path_ids, fixtures = pages.flatten()
+    known = zip(_scored(htmls), path_ids.to_pylist(), fixtures.to_pylist())
+    yield pa.array([page.text_of(page.choose(ids or ()), set(own or ())) for page, ids, own in known], pa.string())

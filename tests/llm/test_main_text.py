@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from parcelwise.llm import main_text
 from parcelwise.llm.containers import ScoredPage
 from parcelwise.llm.main_text import extract_main_text, host_of, winning_paths
 from parcelwise.operators import joins
@@ -70,8 +71,14 @@ def texts_of(extracted) -> list[str]:
         ("</div></p><article><p>cut <b>off <a href='x", "cut off"),
         (f"<nav>no</nav>{MENU}<div class=ad>no</div><article></article><footer>no</footer>", ""),
         ("&#" + "9" * 5_000 + ";", "�"),
+        ('<article><pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre></article>', "x = 1 # one"),
+        ('<article><table><thead><tr class="header"><th>Year</thead><tr><td>2020</table></article>', "Year 2020"),
+        ('<p>no</p><div class="story ad-free comments-enabled"><p>the whole story</div>', "the whole story"),
+        ('<article>a<section id="related-work"><h2>2. Related work</h2>b</section>', "a 2. Related work b"),
+        ('<article><h2><span id="Side_effects">Side effects</span></h2><p id="side-box">no</article>', "Side effects"),
+        ('<article>a story<section id="reader-comments"><h2>Reader comments</h2>no</section></article>', "a story"),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_one_page(html, text):
     assert alone(html) == text
@@ -94,7 +101,7 @@ def test_the_host_corrects_pages_that_mislead_on_their_own(spark):
     rows = [row for template in TEMPLATES for row in site(template)]
     assert sum(alone(html) != text for _, html, text in rows) == 3
     assert texts_of(extract_main_text(pages_of(spark, rows))) == [text for *_, text in rows]
-    assert rows_of(winning_paths(pages_of(spark, rows)).where("rank = 1").drop("rank")) == [
+    assert rows_of(winning_paths(pages_of(spark, rows)).where("rank = 1").select("host", "path", "votes")) == [
         ("named.example.org", "/body/div.page/div.post.post-#", 12),
         ("semantic.example.org", "/body/main/article", 12),
         ("tables.example.org", "/body/form/table/tr/td.c#", 12),
@@ -110,6 +117,24 @@ def test_copies_vote_once_and_a_large_host_is_split_when_paths_are_shuffled(spar
     assert texts_of(extract_main_text(pages_of(spark, [*rows, (None, "x")]))) == [*(text for *_, text in rows), "x"]
 
 
+@pytest.mark.parametrize("max_broadcast", [1_000, 0])
+def test_a_named_block_that_most_articles_of_a_host_share_is_a_notice(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(main_text, "MAX_BROADCAST_FIXTURES", max_broadcast)
+    plea, licence, motto = "Support our work with a gift today.", "This text may be copied freely.", prose(99, 9)
+
+    def page(host: str, number: int, is_notice: bool) -> tuple[str, str, str]:
+        story, quote = prose(number, 80 if number else 2), motto if number % 2 else prose(-number - 0.5, 9)
+        html = f'<article><div class="k">Steps</div><p class="t">{story}<div class="x{number}"><b>{plea}</b></div>'
+        html += f'<p class="q">{quote}<p>{licence}</article>'
+        return f"//{host}/{number}", html, " ".join(["Steps", story, *[plea] * (not is_notice), quote, licence])
+
+    rows = [page("large", number, True) for number in range(12)]
+    rows += [page("copied", number % 3, False) for number in range(12)]
+    body = prose(7, 80)
+    rows += [("//same", f'<article>{key}<div class="b">{body}</div></article>', f"{key} {body}") for key in range(9)]
+    assert texts_of(extract_main_text(pages_of(spark, rows))) == [text for *_, text in rows]
+
+
 def test_paths_from_an_earlier_crawl_serve_a_single_new_page(spark):
     first, *earlier = site("unnamed")
     assert texts_of(extract_main_text(pages_of(spark, [first]), winning_paths(pages_of(spark, earlier)))) == [first[2]]
