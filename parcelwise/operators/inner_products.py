@@ -20,6 +20,7 @@ from parcelwise.workspace import materialise
 
 PAGE_ROWS = 2_048
 QUERIES_PER_GROUP = 4_096
+BANDS_PER_DOUBLING = 64
 
 _FOUND = pa.schema({"id": pa.int64(), "match_id": pa.int64(), "score": pa.float64()})
 
@@ -34,8 +35,7 @@ def best_products(
     length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
     numbered = number_rows(candidates.withColumn("shortness", -length), [], ["shortness", "id"], "number")
     pages = materialise(numbered.withColumn("page", F.floor((F.col("number") - 1) / page_rows)))
-    # One number per page, in rising order.
-    shortness = np.sort(pages.groupBy("page").agg(F.min("shortness")).toArrow().column(1).to_numpy())
+    shortness, page_counts = _bands(pages)
     masks = materialise(excluded.join(pages.select(F.col("id").alias("match_id"), "page"), "match_id"))
     rows = queries.count()
     groups = -(-rows // QUERIES_PER_GROUP) or 1
@@ -46,7 +46,7 @@ def best_products(
         visitors = visits.join(own_masks, ["id", "page"], "left")
         visited = broadcast_if_small(visits.select("page", "group").distinct())
         copies = opened.select("page", "id", "vector").join(visited, "page")
-        tasks = task_count(queries.sparkSession, rows * len(shortness))
+        tasks = task_count(queries.sparkSession, rows * int(page_counts[-1]))
         left, right = (side.repartition(tasks, "page", "group").groupBy("page", "group") for side in (visitors, copies))
         return left.cogroup(right).applyInArrow(
             lambda party, page: _search_page(k, party, page), "id long, match_id long, score double"
@@ -54,7 +54,7 @@ def best_products(
 
     @F.arrow_udf("long")
     def pages_as_long_as(needed: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shortness, -needed.fill_null(0).to_numpy(), side="right"))
+        return pa.array(page_counts[np.searchsorted(shortness, -needed.fill_null(0).to_numpy(), side="right")])
 
     first = materialise(search(queries.withColumn("page", F.lit(0).cast("long")), pages.where("page = 0")))
     floors = first.groupBy("id").agg(F.when(F.count("*") == k, F.min("score") - 1e-8).alias("floor"))
@@ -65,6 +65,17 @@ def best_products(
     return top_per_group(first.union(others), ["id"], [F.desc("score"), "match_id"], k)
 
 
+def _bands(pages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The least shortness in each band of nearly equally long pages, and how many pages the first 0, 1, ... bands hold.
+
+    The range of a floating-point number bounds the bands, however many pages there are.
+    """
+    firsts = pages.groupBy("page").agg(F.min("shortness").alias("shortness"))
+    bands = firsts.groupBy(F.floor(F.log2(-F.col("shortness")) * BANDS_PER_DOUBLING))
+    _, shortness, last_pages = bands.agg(F.min("shortness"), F.max("page")).toArrow().columns
+    return np.sort(shortness.to_numpy()), np.r_[0, np.sort(last_pages.to_numpy()) + 1]
+
+
 def _search_page(k: int, party: pa.Table, page: pa.Table) -> pa.Table:
     if not party.num_rows or not page.num_rows:
         return _FOUND.empty_table()
