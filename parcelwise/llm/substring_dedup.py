@@ -48,7 +48,8 @@ def remove_repeated_passages(
     anchors = corpus.repeats(None, partial(_anchor_keys, window, cover))
     windows = corpus.repeats(anchors, partial(_extension_keys, window, cover))
     schema = f"doc_id long, n_words long, n_removed long, removed {SPANS}, text binary"
-    return corpus.results(windows, partial(_cut, window), schema).withColumn("text", F.col("text").cast("string"))
+    both = anchors.withColumn("of_anchors", F.lit(True)).union(windows.withColumn("of_anchors", F.lit(False)))
+    return corpus.results(both, partial(_cut, window, cover), schema).withColumn("text", F.col("text").cast("string"))
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -71,24 +72,30 @@ def _anchor_keys(window: int, cover: np.ndarray, shard: Shard, _: None) -> tuple
     return keys, keys
 
 
-def _extension_keys(window: int, cover: np.ndarray, shard: Shard, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of each window that extends a shared anchor."""
-    words = shard.texts.words()
-    hashes = words.hashes()
+def _extensions(window: int, cover: np.ndarray, words: Spans, hashes: np.ndarray, repeats: pa.Table) -> np.ndarray:
+    """The first word of each window that extends a shared anchor. No other window is ever hashed."""
     anchors, keys = _anchors(window, cover, words, hashes)
     shared = anchors[occurrences(repeats, keys) > 1]
     owners = np.searchsorted(words.bounds, shared, side="right") - 1
     first = np.maximum(shared - len(cover) + 1, words.bounds[owners])
     last = np.minimum(shared, words.bounds[owners + 1] - window)
     first, end = merge_ranges(first[first <= last], last[first <= last] + 1, words.bounds)
-    starts = expand(first, end - first)
-    return run_hashes(hashes, starts, window), run_hashes(hashes, starts, window, seed=1)
+    return expand(first, end - first)
 
 
-def _cut(window: int, shard: Shard, repeats: pa.Table) -> pa.Table:
+def _extension_keys(window: int, cover: np.ndarray, shard: Shard, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each extension."""
     words = shard.texts.words()
-    starts = words.window_starts(window)
-    starts = starts[occurrences(repeats, run_hashes(words.hashes(), starts, window)) > 1]
+    hashes = words.hashes()
+    starts = _extensions(window, cover, words, hashes, repeats)
+    return run_hashes(hashes, starts, window), run_hashes(hashes, starts, window, seed=1)
+
+
+def _cut(window: int, cover: np.ndarray, shard: Shard, repeats: pa.Table) -> pa.Table:
+    words, of_anchors = shard.texts.words(), repeats["of_anchors"].to_numpy()
+    hashes = words.hashes()
+    starts = _extensions(window, cover, words, hashes, repeats.filter(of_anchors))
+    starts = starts[occurrences(repeats.filter(~of_anchors), run_hashes(hashes, starts, window)) > 1]
     first, end = merge_ranges(starts, starts + window, words.bounds)
     removed = shard.texts.spans(words.starts[first], words.ends[end - 1])
     return pa.table(
