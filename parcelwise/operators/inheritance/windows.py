@@ -50,7 +50,8 @@ def _settle_items(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             whole, waiting = np.split(rows, [np.searchsorted(rows[:, 1], rows[-1, 1]) if len(rows) else 0])
         if len(whole):
             window = window or _Window(np.concatenate(edges), rule)
-            step = len(whole) if rule.lowest else max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
+            room = max(MAX_ROWS_IN_FLIGHT // len(window.nodes), 1)
+            step = len(whole) if rule.lowest and rule.lowest <= room else room
             for offers in np.split(whole, np.unique(whole[:, 1], return_index=True)[1][step::step]):
                 yield from (pa.record_batch(list(part.T), names=names) for part in _gathered(window.settle(offers)))
 
