@@ -26,12 +26,13 @@ def counted(spark, nodes, edges, **bounds) -> list[tuple]:
     return rows_of(ancestry.count_ancestors(materialise(seated), materialise(linked), **bounds))
 
 
-def test_paths_that_cross_and_nodes_on_no_path_are_each_counted_once(spark, monkeypatch):
+@pytest.mark.parametrize("window_edges", [10_000, 500])
+def test_paths_that_cross_and_nodes_on_no_path_are_each_counted_once(spark, monkeypatch, window_edges):
     monkeypatch.setattr(ancestry, "LONG_PATH", 4)
     chance, nodes = random.Random(2), [-(2**63), *range(-200, 200), 2**63 - 1]
     heirs = chance.choices(range(1, len(nodes)), k=900)
     edges = {(nodes[heir], nodes[max(heir - chance.randint(1, 15), 0)]) for heir in heirs}
-    assert counted(spark, nodes, edges) == listed_one_by_one(nodes, edges)
+    assert counted(spark, nodes, edges, window_edges=window_edges) == listed_one_by_one(nodes, edges)
 
 
 def test_a_deep_graph_with_dead_ends_takes_a_few_rows_per_node(spark, monkeypatch):
