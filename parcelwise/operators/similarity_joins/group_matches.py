@@ -1,4 +1,9 @@
-"""Telling for each vector which of many groups of candidates hold a match for it, in one pass."""
+"""Telling for each vector which of many groups of candidates hold a match for it, in one pass.
+
+A bounded number of candidates is broadcast: small groups whole, and of each larger one a few envoys. Most queries that
+match a group at all match one of its envoys, so only the pairs of a query and a large group that are still open after
+that pass are shuffled, and searched among all members.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.functions.bitmaps import bitmap_of, word_count
+from parcelwise.functions.bitmaps import bitmap_of, union_of, word_count
 from parcelwise.operators.similarity.blocks import Batches, Block
 from parcelwise.operators.similarity.goals import AnyMatch
 from parcelwise.operators.similarity.metrics import Metric
 from parcelwise.operators.similarity.pages import Page
 from parcelwise.operators.similarity.routing import Sizes
 from parcelwise.operators.similarity.search import any_match
-from parcelwise.operators.similarity.vectors import collect_block
+from parcelwise.operators.similarity.vectors import COLUMNS, collect_block
+from parcelwise.workspace import materialise
 
 MAX_BROADCAST_VECTORS = 200_000
 FIRST_TRIES = 8
@@ -23,29 +29,55 @@ FIRST_TRIES = 8
 def matching_groups(queries: DataFrame, candidates: DataFrame, groups: int, metric: Metric, above: float) -> DataFrame:
     """Each query `id` that scores strictly above `above` with some candidate, and a bitmap of the `groups` of those.
 
-    A candidate's group is its `scope`, from 0. Only if the candidates are too many to broadcast is each query copied
-    for each group.
+    A candidate's group is its `scope`, from 0. The result is exact, and does not depend on who the envoys are.
     """
-    if candidates.count() > MAX_BROADCAST_VECTORS:
-        copies = queries.withColumn("scope", F.explode(F.expr(f"sequence(0L, {groups - 1}L)")))
-        found = any_match(copies, candidates, metric, above)
-        return found.groupBy("id").agg(bitmap_of("scope", groups).alias("groups"))
-    goal, members = AnyMatch(metric, above), collect_block(candidates)
+    goal, sizes = AnyMatch(metric, above), np.zeros(groups, np.int64)
+    for group, size in candidates.groupBy("scope").count().collect():
+        sizes[group] = size
+    share = fair_share(sizes, MAX_BROADCAST_VECTORS)
+    large, has_match = sizes > share, F.exists("groups", lambda word: word != 0)
+    if not large.any():
+        return _tried(goal, queries, collect_block(candidates), large).where(has_match).drop("open")
+
+    size = F.lit(sizes)[F.col("scope").cast("int")]
+    whole, represented = candidates.where(size <= share), candidates.where(size > share)
+    envoys = represented.where(F.pmod(F.xxhash64("scope", "id"), size) < share).limit(share * int(large.sum()))
+    tried = materialise(_tried(goal, queries, collect_block(whole.union(envoys)), large))
+    undecided = queries.join(tried.where(F.size("open") > 0), "id").withColumn("scope", F.explode("open"))
+    found = any_match(materialise(undecided.select(*COLUMNS)), represented, metric, above)
+    late = found.groupBy("id").agg(bitmap_of("scope", groups).alias("groups"))
+    both = tried.where(has_match).drop("open").union(late)
+    return both.groupBy("id").agg(union_of("groups", groups).alias("groups"))
+
+
+def fair_share(sizes: np.ndarray, room: int) -> int:
+    """The most members that a group may send if all are to fit the `room`. What small ones leave goes to the rest."""
+    rising = np.sort(sizes)
+    shares = (room - (rising.cumsum() - rising)) // np.arange(len(rising), 0, -1)
+    return int(shares.max(initial=0))
+
+
+def _tried(goal: AnyMatch, queries: DataFrame, members: Block, partial: np.ndarray) -> DataFrame:
+    """Per query, the `groups` of the members that match it, and as `open` the others of the `partial` groups."""
 
     def search(batches: Batches) -> Batches:
         unscoped = members._replace(scope=np.zeros_like(members.scope))
-        present = np.unique(members.scope)
-        pages = {group: Page.of(unscoped.take(members.scope == group), metric, Sizes.zone_rows) for group in present}
+        pages = {
+            group: Page.of(unscoped.take(members.scope == group), goal.metric, Sizes.zone_rows)
+            for group in np.unique(members.scope)
+        }
         for batch in batches:
             block = Block.from_arrow(batch).grouped()
-            bits = np.zeros((block.size, 64 * word_count(groups)), bool)
+            bits = np.zeros((block.size, 64 * word_count(len(partial))), bool)
             for group, page in pages.items():
                 bits[:, group] = _matched(goal, block, page)
             words = np.packbits(bits, axis=1, bitorder="little").view("<i8")
             bitmaps = pa.ListArray.from_arrays(np.arange(block.size + 1) * words.shape[1], words.ravel())
-            yield pa.record_batch({"id": block.id, "groups": bitmaps}).filter(words.any(axis=1))
+            rows, unmatched = np.nonzero(partial & ~bits[:, : len(partial)])
+            still_open = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(block.size + 1)), unmatched.copy())
+            yield pa.record_batch({"id": block.id, "groups": bitmaps, "open": still_open})
 
-    return queries.select(*Block._fields).mapInArrow(search, "id long, groups array<long>")
+    return queries.select(*COLUMNS).mapInArrow(search, "id long, groups array<long>, open array<long>")
 
 
 def _matched(goal: AnyMatch, queries: Block, page: Page) -> np.ndarray:

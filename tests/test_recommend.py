@@ -223,7 +223,7 @@ def test_treating_neighbours_as_hubs_changes_no_score(spark, data_root, monkeypa
     assert_same_table(recommend_by_score(spark, data_dir), expected(data_dir, "recommend_by_score"))
 
 
-@pytest.mark.parametrize("max_broadcast_vectors", [10_000, 0])
+@pytest.mark.parametrize("max_broadcast_vectors", [10_000, 1_000, 0])
 def test_a_thousand_batches_share_one_run_and_keep_their_own_vetoes(spark, book, monkeypatch, max_broadcast_vectors):
     monkeypatch.setattr(group_matches, "MAX_BROADCAST_VECTORS", max_broadcast_vectors)
     requests = spark.range(1_000).selectExpr("id AS batch", "explode(array(1, if(id % 7 = 0, 2, 4))) AS id_accs")

@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from parcelwise.operators.similarity.blocks import Block
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
 from parcelwise.operators.similarity.routing import Sizes
-from parcelwise.operators.similarity_joins import crowds, dual_tree, pivots, prefixes
+from parcelwise.operators.similarity_joins import crowds, dual_tree, group_matches, pivots, prefixes
 from parcelwise.operators.similarity_joins.balls import Balls, ball_ceiling, choose_pivots, nearest_pivots
 from parcelwise.operators.similarity_joins.dual_tree import Tree, count_below
 from parcelwise.operators.similarity_joins.tally import tally_correlations
@@ -114,3 +115,27 @@ def test_tally(spark, block_rows):
     assert found["defined"].to_dict() == defined.count(axis=1).to_dict()
     assert found["below"].to_dict() == (defined < 0.53).sum(axis=1).to_dict()
     np.testing.assert_allclose(found["total"], defined.sum(axis=1), atol=1e-6)
+
+
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=8), st.integers(0, 200))
+@settings(database=None, derandomize=True)
+def test_a_fair_share_is_the_largest_that_fits(sizes, room):
+    share = group_matches.fair_share(np.array(sizes), room)
+    assert np.minimum(sizes, share).sum() <= room
+    assert share >= max(sizes) or np.minimum(sizes, share + 1).sum() > room
+
+
+def test_envoys_settle_most_pairs_of_a_query_and_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(group_matches, "MAX_BROADCAST_VECTORS", 600)
+    vectors, (metric, scores) = brute_force.as_vectors(spark, ODD), scored(ODD, "contrast")
+    chance = np.random.default_rng(4)
+    groups = [chance.choice(ODD.index, size, replace=False).tolist() for size in range(70)]
+    members = [(key, group) for group, keys in enumerate(groups) for key in keys]
+    candidates = vectors.drop("scope").join(F.broadcast(spark.createDataFrame(members, "id long, scope long")), "id")
+    with patch.object(group_matches, "any_match", wraps=group_matches.any_match) as search:
+        found = group_matches.matching_groups(vectors, candidates, len(groups), metric, -0.2).collect()
+    pairs = {(key, group) for key, words in found for group in range(70) if words[group // 64] >> group % 64 & 1}
+    matched = ((group, (scores[keys] > -0.2).any(axis=1)) for group, keys in enumerate(groups))
+    assert pairs == {(key, group) for group, flags in matched for key in flags.index[flags]}
+    undecided = set(rows_of(search.call_args.args[0].select("id", "scope")))
+    assert undecided & pairs and len(undecided) < len(ODD) * len(groups) / 3
