@@ -19,6 +19,7 @@ from parcelwise.operators.inheritance.rules import Rule
 from parcelwise.operators.inheritance.settle import pass_down
 from parcelwise.operators.joins import broadcast_if_small, salted_join, skewed_join
 from parcelwise.operators.ranking import top_per_group
+from parcelwise.operators.set_unions import SetUnions
 from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.scores import MEAN_OF_OFFERS, NEIGHBOUR, by_score, contenders
 from parcelwise.plans.recommend.settings import Settings
@@ -169,6 +170,33 @@ class Recommender:
         offers = self.offers.withColumns({"total": F.col("weight"), "holders": F.lit(1)})
         return _scored(self._inherit(offers, MEAN_OF_OFFERS))
 
+    def reach(self, merge: dict[str, str] | None = None, marked: DataFrame | None = None) -> SetUnions:
+        """The pairs of a single run's `neighbour_scores`, for reports that count or rank them but list few.
+
+        An `owner` is a target and an `item` a property. The values to `merge` are the neighbour's `rank`, its `weight`,
+        and 1 as `holders`.
+        """
+        picks = self.neighbours.selectExpr("id_accs AS owner", "neighbour_id AS set", "rank")
+        books = self.neighbour_holdings.selectExpr("neighbour_id AS set", "id_props AS item", "weight", "1L AS holders")
+        unused = {"rank", "weight", "holders"}.difference(merge or ())
+        marked = None if marked is None else marked.select(*PAIR).toDF("owner", "item")
+        return SetUnions.of(picks.drop(*unused), books.drop(*unused), merge, marked)
+
+    @stage
+    def candidate_counts(self) -> DataFrame:
+        """Each target with the number of its `candidates`. A huge book is inherited and counted by kind."""
+
+        def inherited(pairs: DataFrame) -> DataFrame:
+            settled = pass_down(pairs.withColumnRenamed("owner", "node"), self._edges(), Rule({}))
+            return settled.withColumnRenamed("node", "owner")
+
+        book = F.struct(*NEIGHBOUR).alias("set")
+        picks = self.neighbours.select(F.col("seat").alias("owner"), book)
+        books = self.neighbour_holdings.select(book, F.col("id_props").alias("item"))
+        lots = SetUnions.of(picks, books, spread=inherited).lots()
+        counts = lots.groupBy(F.col("owner").alias("seat")).agg(F.sum("items").alias("candidates"))
+        return self.targets.join(counts, "seat", "left").select(*TARGET, F.zeroifnull("candidates").alias("candidates"))
+
     def shortlist(self, order: str, length: int) -> DataFrame:
         """Each target's first `length` candidates in the given order that its own veto leaves, with their `rank`."""
         if self.settings.veto != "per_target":

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.functions.numbers import rounded_mean
 from parcelwise.operators.joins import skewed_join
-from parcelwise.operators.ranking import top_per_group
 from parcelwise.plans.matching.properties import PropertySpace
 from parcelwise.plans.recommend.book import PAIR, other_accounts
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.sources.tables import Tables
-from parcelwise.workspace import materialise
 
 PROSPECTS = 10
 
@@ -60,11 +59,12 @@ def propagated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospects_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scores around: for each property, the ten targets to market it to first, its holders aside."""
-    run = default_run(spark, data_dir).prepare("neighbour_scores", "withheld")
-    open_pairs = materialise(run.neighbour_scores.join(run.withheld, PAIR, "left_anti"))
-    counts = open_pairs.groupBy("id_props").agg(F.count("*").alias("prospects"))
-    best = top_per_group(open_pairs, ["id_props"], [F.desc("score"), F.desc("holders"), "id_accs"], PROSPECTS)
-    return best.join(counts, "id_props").select("id_props", "id_accs", "rank", "score", "holders", "prospects")
+    run = default_run(spark, data_dir).prepare("neighbour_holdings", "withheld")
+    open_pairs = run.reach({"weight": "sum", "holders": "sum"}, run.withheld).unmarked()
+    score = rounded_mean(F.col("weight"), F.col("holders"))
+    best = open_pairs.best_owners([score.desc(), F.desc("holders")], PROSPECTS).withColumn("score", score)
+    counted = best.join(open_pairs.owner_counts(), "item")
+    return counted.selectExpr("item AS id_props", "owner AS id_accs", "rank", "score", "holders", "owners AS prospects")
 
 
 def similar_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import total
 from parcelwise.operators.joins import flag_members, skewed_join
-from parcelwise.plans.recommend.book import PAIR
 from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.plans.recommend.settings import ORDERS, Settings
 from parcelwise.plans.recommend.stages import default_run
@@ -76,12 +75,12 @@ def suggestion_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the number of neighbours changes the supply and quality of candidates."""
     run = Recommender.for_targets(Tables(spark, data_dir), Settings(neighbours=max(NEIGHBOUR_COUNTS)))
-    run.prepare("offers", "withheld")
-    pairs = run.offers.groupBy(*PAIR).agg(F.min("rank").alias("first_rank"))
+    run.prepare("neighbour_holdings", "withheld")
+    lots = run.reach({"rank": "min"}, run.withheld).lots().withColumnsRenamed({"items": "count", "marked": "hit"})
 
     def counts(n: int) -> list[Column]:
-        reached = F.col("first_rank") <= n
-        return [F.count_if(reached).alias(f"pairs_{n}"), F.count_if(reached & F.col("hit")).alias(f"hits_{n}")]
+        reached = F.col("rank") <= n
+        return [_rows_where(reached).alias(f"pairs_{n}"), _rows_where(reached & F.col("hit")).alias(f"hits_{n}")]
 
     def totals(n: int) -> list[Column]:
         return [
@@ -91,11 +90,7 @@ def neighbour_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col(f"pairs_{n}") >= run.settings.list_length).alias("full_lists"),
         ]
 
-    per_target = (
-        flag_members(pairs, run.withheld, "hit")
-        .groupBy("id_accs")
-        .agg(*(count for n in NEIGHBOUR_COUNTS for count in counts(n)))
-    )
+    per_target = lots.groupBy("owner").agg(*(count for n in NEIGHBOUR_COUNTS for count in counts(n)))
     return _sweep(per_target, "n", NEIGHBOUR_COUNTS, totals)
 
 
@@ -107,23 +102,26 @@ def veto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Recommender.for_targets(Tables(spark, data_dir), Settings(veto="none"))
     space = run.book.accounts
-    accounts, offers = side_by_side(
+    accounts, run.neighbour_holdings = side_by_side(
         spark,
         lambda: materialise(space.lowest_similarity(space.vectors, run.target_vectors).toDF("id_accs", "limit")),
-        lambda: run.offers,
+        lambda: materialise(run.neighbour_holdings),
     )
     vetoing = accounts.join(run.targets, "id_accs", "left_anti")
     held = skewed_join(run.book.purchases, vetoing, "id_accs").groupBy("id_props").agg(F.min("limit").alias("limit"))
     properties = materialise(run.book.catalogue.join(held, "id_props", "left").fillna(1.0, "limit"))
-    candidates = materialise(offers.select(*PAIR).distinct().join(properties, "id_props"))
-    targets = candidates.groupBy("id_accs").agg(F.max("limit").alias("limit"))
-    kinds = {"account": accounts, "property": properties, "candidate": candidates, "target": targets}
-    limits = (frame.select(F.lit(kind).alias("kind"), "limit") for kind, frame in kinds.items())
+    offered = run.reach().owner_counts().toDF("id_props", "count").join(properties, "id_props")
+    longest = F.max("limit").alias("limit")
+    books = run.neighbour_holdings.join(properties, "id_props").groupBy("neighbour_id").agg(longest)
+    targets = skewed_join(run.neighbours, books, "neighbour_id").groupBy("id_accs").agg(longest)
+    kinds = {"account": accounts, "property": properties, "target": targets}
+    limits = [offered.select(F.lit("candidate").alias("kind"), "limit", "count")]
+    limits += [frame.select(F.lit(kind), "limit", F.lit(1)) for kind, frame in kinds.items()]
 
     def counts(percent: int) -> list[Column]:
         lasts = F.col("limit") >= percent / 100
         return [
-            F.count_if((F.col("kind") == kind) & condition).alias(name)
+            _rows_where((F.col("kind") == kind) & condition).alias(name)
             for name, kind, condition in (
                 ("dissimilar", "account", ~lasts),
                 ("vetoed", "property", ~lasts),

@@ -20,13 +20,9 @@ FROM_NEIGHBOURS = "source = 'neighbour'"
 def recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the suggestions that each target receives, and the candidates that they were cut from."""
     run = default_run(spark, data_dir)
-    candidates = run.candidates.groupBy("id_accs").agg(F.count("*").alias("candidates"))
     suggestions = F.when(F.col("candidates") > 0, F.least("candidates", F.lit(run.settings.list_length)))
-    return (
-        run.targets.join(candidates, "id_accs", "left")
-        .fillna(0)
-        .select("id_accs", suggestions.otherwise(run.fallback_length()).alias("suggestions"), "candidates")
-    )
+    counts = run.candidate_counts
+    return counts.select("id_accs", suggestions.otherwise(run.fallback_length()).alias("suggestions"), "candidates")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
