@@ -2,7 +2,8 @@
 
 The corpus is indexed where it lies, a few megabytes to a shard, so no posting is ever shuffled and a term that is in
 every document makes no large group. Spark sums the shards' document frequencies into weights, takes the queries to the
-shards in batches, and merges the few best documents that each task finds.
+shards in batches, and merges the few best documents that each task finds. Queries too many to broadcast meet the shards
+in tiles: a task holds a few shards, decoded once, while many batches stream past them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,7 +31,7 @@ from parcelwise.workspace import materialise
 SHARD_BYTES = 9 << 19
 BATCH_BYTES = 1 << 20
 MAX_BROADCAST_BATCHES = 16
-SHARDS_PER_TASK = 8
+SHARDS_PER_TILE, BATCHES_PER_TILE = 6, 64
 BYTES_PER_QUERY_TERM = 48
 
 # A shard is one row of megabytes, so Parquet must measure its row groups after every row.
@@ -83,16 +84,12 @@ class LexicalIndex:
         )
         # Stored, so that a batch lists its queries in the same order for every shard.
         batches = materialise(batches)
-        copies = self.shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
+        schema = T.StructType([asked.schema["item_id"]]).add("doc_id", "long").add("score", "long")
         if n_batches <= MAX_BROADCAST_BATCHES:
-            visits = copies.join(F.broadcast(batches), "batch")
+            visits = self.shards.withColumn("batch", _each_of(n_batches)).join(F.broadcast(batches), "batch")
+            found = visits.mapInArrow(partial(_search, k), schema)
         else:
-            lanes = n_shards // SHARDS_PER_TASK + 1
-            in_each_lane = batches.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-            in_own_lane = copies.withColumn("lane", F.pmod(F.hash("doc_ids"), F.lit(lanes)))
-            visits = in_own_lane.join(in_each_lane.hint("merge"), ["batch", "lane"])
-        schema = T.StructType([asked.schema["item_id"]]).add("doc_id", "long").add("score", "long")
-        found = visits.mapInArrow(partial(_search, k), schema)
+            found = tiled(self.shards, n_shards, batches, n_batches).mapInArrow(partial(_search_tile, k), schema)
         best = top_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], k)
         return best.select("item_id", "rank", "doc_id", "score")
 
@@ -103,6 +100,24 @@ class LexicalIndex:
         return lists.join(asked, "term", "left_semi").groupBy("term").agg(weight.alias("weight"))
 
 
+def tiled(shards: DataFrame, n_shards: int, batches: DataFrame, n_batches: int) -> DataFrame:
+    """Partitions of some stored shards and then some batches, such that each shard is in one with each batch.
+
+    Shards are dealt in turn by their place in the stored files, since many of them may have the same content.
+    """
+    rows, columns = n_shards // SHARDS_PER_TILE + 1, (n_batches - 1) // BATCHES_PER_TILE + 1
+    place = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    held = shards.withColumn("row", F.pmod(place, F.lit(rows))).withColumn("column", _each_of(columns))
+    passing = batches.withColumn("column", F.col("batch") % columns).withColumn("row", _each_of(rows))
+    tile = (F.col("row") * columns + F.col("column")).cast("int")
+    both = held.unionByName(passing, allowMissingColumns=True).repartitionById(rows * columns, tile)
+    return both.sortWithinPartitions(F.asc_nulls_first("batch"))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _lengths(texts: pa.Array) -> pa.Array:
     return pa.array(Texts.of(texts).words(TERM_CHARACTER).counts)
 
@@ -125,15 +140,31 @@ def _search(k: int, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     best = {}
     for rows in visits:
         for row, batch in enumerate(rows["batch"].to_pylist()):
-            shard, (item_ids, lists) = PostingBlocks.from_arrow(rows, row), rows["queries"][row].values.flatten()
-            terms, weights = lists.flatten().flatten()
-            numbers = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy().astype(np.int64)
-            ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
-            queries = zip(np.split(numbers, ends), np.split(weights.to_numpy(), ends))
-            found = []
-            for (own, own_weights), scores in zip(queries, best.setdefault(batch, np.zeros((len(lists), k), np.int64))):
-                known = np.argsort(own)[np.count_nonzero(own < 0) :]
-                found.append(shard.search(own[known], own_weights[known], scores))
-            askers = np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])
-            columns = [item_ids.take(askers), *map(np.concatenate, zip(*found))]
-            yield pa.record_batch(columns, names=["item_id", "doc_id", "score"])
+            queries = rows["queries"][row].values
+            floors = best.setdefault(batch, np.zeros((len(queries), k), np.int64))
+            yield _visit(PostingBlocks.from_arrow(rows, row), queries, floors)
+
+
+def _search_tile(k: int, tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shards = []
+    for rows in tile:
+        for row, queries in enumerate(rows["queries"]):
+            if queries.is_valid:
+                floors = np.zeros((len(queries), k), np.int64)
+                yield from (_visit(shard, queries.values, floors) for shard in shards)
+            else:
+                shards.append(PostingBlocks.from_arrow(rows, row))
+
+
+def _visit(shard: PostingBlocks, queries: pa.StructArray, floors: np.ndarray) -> pa.RecordBatch:
+    """What a batch finds in one shard. `floors` has each query's best scores so far, and is raised in place."""
+    item_ids, lists = queries.flatten()
+    terms, weights = lists.flatten().flatten()
+    numbers = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy().astype(np.int64)
+    ends, found = np.cumsum(lists.value_lengths().to_numpy())[:-1], []
+    for own, own_weights, scores in zip(np.split(numbers, ends), np.split(weights.to_numpy(), ends), floors):
+        known = np.argsort(own)[np.count_nonzero(own < 0) :]
+        found.append(shard.search(own[known], own_weights[known], scores))
+    askers = np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])
+    columns = [item_ids.take(askers), *map(np.concatenate, zip(*found))]
+    return pa.record_batch(columns, names=["item_id", "doc_id", "score"])

@@ -8,9 +8,10 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwise.llm import posting_blocks
-from parcelwise.llm.lexical_search import LexicalIndex
+from parcelwise.llm.lexical_search import SHARDS_PER_TILE, LexicalIndex, tiled
 from parcelwise.llm.posting_blocks import IMPACT_STEP, Bm25, PostingBlocks
 from parcelwise.sources.errors import InputError
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -91,6 +92,18 @@ def test_ranking_equals_scoring_every_document(spark, shard_bytes, batch_bytes):
     assert rows_of(found) == ranked_plainly(docs, queries, 10)
 
 
+def test_each_shard_meets_each_batch_once_and_is_copied_per_tile_rather_than_per_batch(spark):
+    shards, batches = spark.range(40, numPartitions=2).toDF("shard"), spark.range(100).toDF("batch")
+    tiles, held, meetings = tiled(shards, 40, batches, 100), defaultdict(list), Counter()
+    for tile, shard, batch in tiles.select(F.spark_partition_id(), "shard", "batch").collect():
+        if batch is None:
+            held[tile].append(shard)
+        else:
+            meetings.update((met, batch) for met in held[tile])
+    assert len(meetings) == meetings.total() == 40 * 100
+    assert sum(map(len, held.values())) == 2 * 40 and max(map(len, held.values())) <= SHARDS_PER_TILE + 2
+
+
 def test_a_term_in_every_document_of_a_large_corpus_scores_nothing(spark):
     docs = spark.range(25_000, numPartitions=1).selectExpr("id AS doc_id", "if(id = 9, 'all rare', 'all') AS text")
     found = LexicalIndex.build(docs).search(queries_of(spark, [("a", "all"), ("b", "all rare")]), 3)
