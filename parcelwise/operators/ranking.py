@@ -27,7 +27,7 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]
     return top_per_group(frame, keys, [F.desc(name) for name in version], 1, "_position").drop("_position")
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str) -> DataFrame:
     """Number all rows of each group from 1, however large it is. No `keys` numbers the whole table.
 
     The rows are sorted into ranges. Only one small row per group and range is then needed to tell where each

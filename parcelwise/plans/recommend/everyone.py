@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
-from parcelwise.operators.joins import skewed_join
-from parcelwise.operators.ranking import top_per_group
+from parcelwise.operators.joins import salted_join, skewed_join
+from parcelwise.operators.ranking import number_rows, top_per_group
 from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
 from parcelwise.plans.recommend.recommender import by_score
@@ -17,16 +17,16 @@ from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
 from parcelwise.workspace import materialise
 
-# A hub holds more than HEAD_SIZE properties, and is the neighbour of so many accounts that offering each holding to
+# A hub holds more than HUB_BOOK properties, and is the neighbour of so many accounts that offering each holding to
 # each of them would take more than HUB_ROWS rows. Hubs are pooled instead (see `_with_hubs`).
 HUB_ROWS = 500_000
-HEAD_SIZE = 128
+HUB_BOOK = 128
 
 SUGGESTION_TABLE = "all_suggestions"
 
 
 def suggestions_for_everyone(
-    book: Book, settings: Settings = Settings(), hub_rows: int = HUB_ROWS, head_size: int = HEAD_SIZE
+    book: Book, settings: Settings = Settings(), hub_rows: int = HUB_ROWS, hub_book: int = HUB_BOOK
 ) -> DataFrame:
     """`id_accs`, `id_prop`, `rank`, `score` and `holders`. All holdings count; there is no veto or inheritance."""
     space = book.accounts
@@ -36,12 +36,12 @@ def suggestions_for_everyone(
         lambda: book.holdings,
     )
     weights = holdings.select(F.col("id_accs").alias("neighbour_id"), "id_props", settings.weight())
-    to_hubs = materialise(skewed_join(links, _hubs(links, weights, hub_rows, head_size), "neighbour_id"))
+    to_hubs = materialise(skewed_join(links, _hubs(links, weights, hub_rows, hub_book), "neighbour_id"))
 
     plain_links = links.join(to_hubs, "id_accs", "left_anti")
     totals = _totals(plain_links, plain_links, weights).where(~F.col("owned")).drop("owned")
     if not to_hubs.isEmpty():
-        totals = totals.unionByName(_with_hubs(links, to_hubs, weights, settings.list_length, head_size))
+        totals = totals.unionByName(_with_hubs(links, to_hubs, weights, settings.list_length))
     shortlist = materialise(top_per_group(_scored(totals), ["id_accs"], by_score(), settings.list_length))
 
     unserved = space.ids.join(shortlist, "id_accs", "left_anti")
@@ -57,8 +57,8 @@ def recommend_all_accounts(spark: SparkSession, data_dir: str, output_dir: str |
     return Outputs(spark, output_dir).write_table(SUGGESTION_TABLE, suggestions)
 
 
-def _hubs(links: DataFrame, weights: DataFrame, hub_rows: int, head_size: int) -> DataFrame:
-    sizes = weights.groupBy("neighbour_id").agg(F.count("*").alias("size")).where(F.col("size") > head_size)
+def _hubs(links: DataFrame, weights: DataFrame, hub_rows: int, hub_book: int) -> DataFrame:
+    sizes = weights.groupBy("neighbour_id").agg(F.count("*").alias("size")).where(F.col("size") > hub_book)
     reach = links.groupBy("neighbour_id").count().join(sizes, "neighbour_id")
     return reach.where(F.col("size") * F.col("count") > hub_rows).select("neighbour_id")
 
@@ -81,12 +81,12 @@ def _totals(accounts: DataFrame, links: DataFrame, weights: DataFrame) -> DataFr
     )
 
 
-def _with_hubs(links: DataFrame, to_hubs: DataFrame, weights: DataFrame, length: int, head_size: int) -> DataFrame:
+def _with_hubs(links: DataFrame, to_hubs: DataFrame, weights: DataFrame, length: int) -> DataFrame:
     """Totals that include the best `length` candidates of each account with a hub among its neighbours.
 
     Accounts with the same hubs share a pool of those hubs' holdings, summed once. A property that the account or
     one of its other neighbours holds is looked up in the pool. All other properties rank for the account exactly as
-    they do in the pool, so it needs only the pool's head, or the whole pool if too little of the head is left.
+    they do in the pool, so it reads `length` places of that ranking, and one more for each that it looked up.
     """
     pools = materialise(to_hubs.groupBy("id_accs").agg(F.sort_array(F.collect_list("neighbour_id")).alias("pool")))
     members = pools.select("pool").distinct().withColumn("neighbour_id", F.explode("pool"))
@@ -97,20 +97,15 @@ def _with_hubs(links: DataFrame, to_hubs: DataFrame, weights: DataFrame, length:
     )
     other_links = links.join(pools, "id_accs").where(~F.array_contains("pool", F.col("neighbour_id"))).drop("pool")
     touched = materialise(_totals(pools, other_links, weights))
-    looked_up = touched.select(*PAIR).join(pools, "id_accs").join(pooled, ["pool", "id_props"])
+    looked_up = materialise(touched.select(*PAIR).join(pools, "id_accs").join(pooled, ["pool", "id_props"]))
     combined = (
         touched.unionByName(looked_up, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(F.sum("total").alias("total"), F.sum("holders").alias("holders"), F.bool_or("owned").alias("owned"))
         .where(~F.col("owned"))
     )
-    heads = top_per_group(_scored(pooled), ["pool"], by_score(), head_size)
-    from_heads = materialise(skewed_join(pools, heads, "pool").join(touched, PAIR, "left_anti"))
-    satisfied = from_heads.groupBy("id_accs").count().where(F.col("count") >= length)
-    from_pools = pools.join(satisfied, "id_accs", "left_anti").join(pooled, "pool").join(touched, PAIR, "left_anti")
-    columns = [*PAIR, "total", "holders"]
-    return (
-        combined.select(columns)
-        .union(from_heads.join(satisfied, "id_accs", "left_semi").select(columns))
-        .union(from_pools.select(columns))
-    )
+    queues = number_rows(_scored(pooled), ["pool"], by_score(), "place")
+    skips = pools.join(looked_up.groupBy("id_accs").count(), "id_accs", "left")
+    wanted = skips.withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + length)))
+    untouched = salted_join(wanted, queues, ["pool", "place"], "id_accs").join(touched, PAIR, "left_anti")
+    return combined.drop("owned").union(untouched.select(*PAIR, "total", "holders"))

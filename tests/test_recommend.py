@@ -204,10 +204,10 @@ def test_the_command_line_lists_and_runs_jobs_and_reports_missing_input(spark, w
     assert "is missing" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("hub_rows, head_size", [(0, 2), (200, 12)])
-def test_pooling_hubs_changes_no_suggestion(spark, data_root, hub_rows, head_size):
+@pytest.mark.parametrize("hub_rows, hub_book", [(0, 2), (200, 12)])
+def test_pooling_hubs_changes_no_suggestion(spark, data_root, hub_rows, hub_book):
     data_dir = str(data_root / "sf0.001")
-    pooled = suggestions_for_everyone(Book(Tables(spark, data_dir)), hub_rows=hub_rows, head_size=head_size)
+    pooled = suggestions_for_everyone(Book(Tables(spark, data_dir)), hub_rows=hub_rows, hub_book=hub_book)
     assert_same_table(pooled, expected(data_dir, "recommend_all_accounts"))
 
 
