@@ -23,6 +23,8 @@ from parcelwise.operators.similarity.vectors import COLUMNS, collect_block
 from parcelwise.workspace import materialise
 
 MAX_BROADCAST_VECTORS = 200_000
+# Each further envoy settles fewer queries, yet every open one has to pass it.
+MOST_ENVOYS = 2_048
 FIRST_TRIES = 8
 
 
@@ -39,9 +41,9 @@ def matching_groups(queries: DataFrame, candidates: DataFrame, groups: int, metr
     if not large.any():
         return _tried(goal, queries, collect_block(candidates), large).where(has_match).drop("open")
 
-    size = F.lit(sizes)[F.col("scope").cast("int")]
+    size, seats = F.lit(sizes)[F.col("scope").cast("int")], min(share, MOST_ENVOYS)
     whole, represented = candidates.where(size <= share), candidates.where(size > share)
-    envoys = represented.where(F.pmod(F.xxhash64("scope", "id"), size) < share).limit(share * int(large.sum()))
+    envoys = represented.where(F.pmod(F.xxhash64("scope", "id"), size) < seats).limit(seats * int(large.sum()))
     tried = materialise(_tried(goal, queries, collect_block(whole.union(envoys)), large))
     undecided = queries.join(tried.where(F.size("open") > 0), "id").withColumn("scope", F.explode("open"))
     found = any_match(materialise(undecided.select(*COLUMNS)), represented, metric, above)
