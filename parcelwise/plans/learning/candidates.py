@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.operators.joins import flag_members, skewed_join, with_group_totals
+from parcelwise.operators.joins import flag_members, salted_join, skewed_join, with_group_totals
 from parcelwise.operators.ranking import number_rows, running_totals
 from parcelwise.plans.recommend.book import PAIR
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
@@ -105,7 +105,7 @@ def _describe(run: Recommender, links: DataFrame, weights: DataFrame) -> DataFra
     stated = run.book.accounts.table.select("id_accs", F.col("number_of_properties").alias("stated_properties"))
     twins = links.groupBy("id_accs").agg(F.count_if(F.col("similarity") >= 1).alias("twins"))
     pairs = (
-        links.join(surviving.withColumnRenamed("id_accs", "neighbour_id"), "neighbour_id")
+        salted_join(surviving.withColumnRenamed("id_accs", "neighbour_id"), links, "neighbour_id", "id_props")
         .groupBy(*PAIR, "is_target")
         .agg(
             F.count("*").alias("holders"),
