@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from parcelwise.plans.recommend.recommender import Recommender
 from parcelwise.sources.outputs import Outputs
 from parcelwise.sources.tables import Tables
 from parcelwise.stages import side_by_side
-from parcelwise.workspace import materialise
+from parcelwise.workspace import materialise, measured_broadcasts
 
 LINK_TABLES = {"account_properties": PAIR, "deal_properties": ["id_deals", "id_props"]}
 COUNTS = ("catalogue", "surviving", "served", "suggestions", "already_held", "relevant", "hits", "popular_hits")
@@ -34,25 +34,26 @@ def backtest_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     links = {name: tables.read(name, [*keys, "received_at"]) for name, keys in LINK_TABLES.items()}
     purchases = links["account_properties"].withColumn("year", F.year(utc_date(F.col("received_at"))))
     first_bought = purchases.groupBy(*PAIR).agg(F.min("year").alias("first_year"))
-    years, bought, _ = side_by_side(
-        spark,
-        lambda: sorted(purchases.agg(F.collect_set("year")).first()[0])[1:],
-        lambda: materialise(first_bought.join(today.targets, "id_accs", "left_semi")),
-        lambda: today.prepare("neighbours", "vetoing"),
-    )
 
     def replay(year: int) -> tuple[DataFrame, DataFrame]:
         past = {name: rows.where(F.col("received_at") < _new_year(year)) for name, rows in links.items()}
         return _judge(today.with_links(**past), bought, year)
 
-    replays = side_by_side(spark, *(partial(replay, year) for year in years))
-    nothing = ("year int, id_accs long, id_prop long, source string", "year int, counted string")
-    suggestions, counted = (
+    with measured_broadcasts(spark):
+        years, bought, _ = side_by_side(
+            spark,
+            lambda: sorted(purchases.agg(F.collect_set("year")).first()[0])[1:],
+            lambda: materialise(first_bought.join(today.targets, "id_accs", "left_semi")),
+            lambda: today.prepare("neighbours", "vetoing"),
+        )
+        # One year is finished before the next begins, so the driver needs the broadcasts of only one at a time.
+        replays = [replay(year) for year in years]
+    nothing = "year int, id_accs long, id_prop long, source string", f"year int, {' long, '.join(COUNTS)} long"
+    suggestions, counts = (
         reduce(DataFrame.union, frames)
         for frames in zip(*replays or [[spark.createDataFrame([], schema) for schema in nothing]])
     )
     Outputs(spark, output_dir).write_table("backtest_suggestions", suggestions)
-    counts = counted.groupBy("year").agg(*(F.count_if(F.col("counted") == name).alias(name) for name in COUNTS))
     return counts.withColumns(
         {"precision": F.try_divide("hits", "suggestions"), "recall": F.try_divide("hits", "relevant")}
     )
@@ -63,7 +64,7 @@ def _new_year(year: int) -> Column:
 
 
 def _judge(run: Recommender, bought: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    """The suggestions of one year, and a row for everything that adds one to one of its `COUNTS`."""
+    """The suggestions of one year, and the one row of its `COUNTS`, both stored."""
     catalogue, of_year = run.book.catalogue, F.lit(year).alias("year")
     offered = materialise(run.suggestions.join(bought, PAIR, "left"))
     relevant = bought.where(F.col("first_year") == year).join(catalogue, "id_props", "left_semi")
@@ -86,4 +87,6 @@ def _judge(run: Recommender, bought: DataFrame, year: int) -> tuple[DataFrame, D
             hits=F.col("first_year") == year,
         ),
     )
-    return as_published(offered).select(of_year, *SUGGESTION, "source"), reduce(DataFrame.union, counted)
+    totals = (F.count_if(F.col("counted") == name).alias(name) for name in COUNTS)
+    counts = materialise(reduce(DataFrame.union, counted).groupBy("year").agg(*totals))
+    return as_published(offered).select(of_year, *SUGGESTION, "source"), counts

@@ -15,6 +15,8 @@ from parcelwise.sources.storage import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+ADAPTIVE_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 _scratch: ContextVar[list[Folder]] = ContextVar("scratch")
 
@@ -116,6 +118,23 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have Spark choose broadcasts by the measured size of rows rather than by the size of their files.
+
+    Ids compress so well that a Parquet table under the threshold can take many times as much of the driver's memory.
+    """
+    planned, adaptive = spark.conf.get(BROADCAST_SETTING), spark.conf.get(ADAPTIVE_BROADCAST_SETTING, None)
+    spark.conf.set(ADAPTIVE_BROADCAST_SETTING, adaptive or planned)
+    spark.conf.set(BROADCAST_SETTING, -1)
+    try:
+        yield
+    finally:
+        spark.conf.set(BROADCAST_SETTING, planned)
+        if adaptive is None:
+            spark.conf.unset(ADAPTIVE_BROADCAST_SETTING)
+
+
 def _store(
     frame: DataFrame, spark: SparkSession, partition_by: str | None = None, options: Mapping | None = None
 ) -> tuple[DataFrame, Folder]:
