@@ -1,12 +1,16 @@
 """Each query's largest inner products, leaving out given pairs, however many of those a query has.
 
-The candidates are cut into pages by falling length. Every query searches the first page, which gives it a floor, and
-then only the pages whose longest vector could reach that floor (Teflioudi, Gemulla and Mykytiuk, "LEMP", 2015). An
-excluded pair travels to its candidate's page and is masked there, so no list ever holds more than `k` matches.
+Few candidates win for anybody. Every query first searches one page of favourites, found by a few scouts, which gives
+it a floor. What could still beat that floor lies in a half-space, the query's demand. Like demands form a group with a
+box around them, and a candidate travels only to the groups whose box it could satisfy. There the box is halved until
+few pairs are left to score. An excluded pair is masked in its candidate's page, so no list holds more than `k` matches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,15 +18,25 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.joins import broadcast_if_small
 from parcelwise.operators.partitioning import task_count
-from parcelwise.operators.ranking import number_rows, top_per_group
-from parcelwise.operators.similarity.blocks import tile_rows, to_numpy
+from parcelwise.operators.ranking import top_per_group
+from parcelwise.operators.similarity.blocks import TILE_CELLS, Batches, tile_rows, to_numpy
 from parcelwise.workspace import materialise
 
-PAGE_ROWS = 2_048
-QUERIES_PER_GROUP = 4_096
-BANDS_PER_DOUBLING = 64
+PAGE_ROWS = 65_536
+QUERIES_PER_GROUP = 65_536
+
+# These change the work of a search, never its result.
+SCOUTS = 512
+MATCHES_PER_SCOUT = 32
+FAVOURITES = 2_048
+LOWEST_IDS = 64
+DIRECTIONS = 128
+QUERIES_PER_DIRECTION = 512
+BANDS = 8
+LEAST_BOXED_QUERIES = 32
 
 _FOUND = pa.schema({"id": pa.int64(), "match_id": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "id long, match_id long, score double"
 
 
 def best_products(
@@ -32,61 +46,189 @@ def best_products(
 
     Both sides are stored tables of `id` and `vector`, and `excluded` has pairs of `id` and `match_id`.
     """
-    length = F.sqrt(F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
-    numbered = number_rows(candidates.withColumn("shortness", -length), [], ["shortness", "id"], "number")
-    pages = materialise(numbered.withColumn("page", F.floor((F.col("number") - 1) / page_rows)))
-    shortness, page_counts = _bands(pages)
-    masks = materialise(excluded.join(pages.select(F.col("id").alias("match_id"), "page"), "match_id"))
+    scouts, examples = _sample(queries), _sample(candidates)
+    if not len(scouts) or not len(examples):
+        return _best(queries.sparkSession.createDataFrame([], _FOUND_COLUMNS), k)
+    # Boxes are tightest along the principal axes of the candidates.
+    axes = np.linalg.eigh(examples.T @ examples).eigenvectors
+    last_low_id = candidates.orderBy("id").limit(min(page_rows, LOWEST_IDS)).agg(F.max("id")).first()[0]
+    winners = _winners(scouts, candidates, min(page_rows, FAVOURITES))
+    is_favourite = (F.col("id") <= last_low_id) | F.expr(f"id IN ({', '.join(map(str, winners))})")
+    favourites = candidates.where(is_favourite).select("id", "vector").toArrow()
+
+    masks = excluded.selectExpr("id AS query", "match_id AS id").where(is_favourite)
+    masks = masks.groupBy(F.col("query")).agg(F.collect_set("id")).toDF("id", "masked")
     rows = queries.count()
-    groups = -(-rows // QUERIES_PER_GROUP) or 1
-
-    def search(visits: DataFrame, opened: DataFrame) -> DataFrame:
-        own_masks = masks.groupBy("id", "page").agg(F.collect_set("match_id").alias("masked"))
-        visits = visits.withColumn("group", F.pmod(F.hash("id"), groups))
-        visitors = visits.join(own_masks, ["id", "page"], "left")
-        visited = broadcast_if_small(visits.select("page", "group").distinct())
-        copies = opened.select("page", "id", "vector").join(visited, "page")
-        tasks = task_count(queries.sparkSession, rows * int(page_counts[-1]))
-        left, right = (side.repartition(tasks, "page", "group").groupBy("page", "group") for side in (visitors, copies))
-        return left.cogroup(right).applyInArrow(
-            lambda party, page: _search_page(k, party, page), "id long, match_id long, score double"
-        )
+    asking = queries.join(masks, "id", "left").repartition(task_count(queries.sparkSession, rows), F.xxhash64("id"))
+    first = materialise(asking.mapInArrow(partial(_search_favourites, k, favourites), _FOUND_COLUMNS))
+
+    # Scores are rounded to 9 decimals. No other candidate can win a tie against one of the lowest ids.
+    last = F.max(F.struct((-F.col("score")).alias("loss"), "match_id"))
+    floor = F.when(last["match_id"] <= last_low_id, 0.49e-9).otherwise(-0.51e-9) - last["loss"]
+    floors = first.groupBy("id").agg(F.when(F.count("*") == k, floor).alias("floor"))
+    directions = _unit(scouts[: min(DIRECTIONS, rows // QUERIES_PER_DIRECTION + 1)])
+    grouped = _grouped(queries.join(floors, "id", "left"), directions, _matrix(favourites))
+    sieve = partial(_sieve, axes, *_boxes(grouped, axes))
+    others = candidates.where(~is_favourite).select("id", "vector")
+    others = others.repartition(task_count(queries.sparkSession, candidates.count()), "id")
+    contenders = materialise(others.mapInArrow(sieve, others.withColumn("group", F.lit(0).cast("long")).schema))
+    return _best(first.union(_meet(grouped, contenders, excluded, partial(_search_page, k, axes), page_rows)), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["id"], [F.desc("score"), "match_id"], k)
+
+
+def _sample(vectors: DataFrame) -> np.ndarray:
+    return _matrix(vectors.orderBy(F.xxhash64("id")).limit(SCOUTS).toArrow())
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return to_numpy(pa.table(rows)["vector"].combine_chunks()).astype(float)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _winners(scouts: np.ndarray, candidates: DataFrame, count: int) -> list[int]:
+    """The ids of up to `count` candidates that rank highest with some scout."""
+
+    def search(batches: Batches) -> Batches:
+        ids, scores = np.empty((len(scouts), 0), np.int64), np.empty((len(scouts), 0))
+        for batch in (batch[tile] for batch in batches for tile in tile_rows(len(batch), MATCHES_PER_SCOUT)):
+            products = scouts @ _matrix(batch).T
+            floors = scores.min(axis=1, keepdims=True) if scores.shape[1] == MATCHES_PER_SCOUT else -np.inf
+            better = ~(products <= floors).all(axis=0)
+            ids = np.hstack([ids, np.tile(batch["id"].to_numpy()[better], (len(scouts), 1))])
+            scores = np.hstack([scores, products[:, better]])
+            kept = np.argsort(-scores, axis=1)[:, :MATCHES_PER_SCOUT]
+            ids, scores = (np.take_along_axis(values, kept, axis=1) for values in (ids, scores))
+        yield pa.record_batch([np.arange(len(scouts)).repeat(ids.shape[1]), ids.ravel(), scores.ravel()], schema=_FOUND)
+
+    ranked = _best(candidates.mapInArrow(search, _FOUND_COLUMNS), MATCHES_PER_SCOUT)
+    places = ranked.groupBy("match_id").agg(F.min("rank").alias("rank"))
+    return [row.match_id for row in places.orderBy("rank", "match_id").take(count)]
+
+
+def _grouped(queries: DataFrame, directions: np.ndarray, favourites: np.ndarray) -> DataFrame:
+    """Add a `group`: the nearest of the directions, and how often the floor halves what could be scored there.
+
+    The queries with the very lowest floors need most candidates whatever their direction, so they share one group.
+    """
+    usual = (directions @ favourites.T).max(axis=1)
 
     @F.arrow_udf("long")
-    def pages_as_long_as(needed: pa.Array) -> pa.Array:
-        return pa.array(page_counts[np.searchsorted(shortness, -needed.fill_null(0).to_numpy(), side="right")])
+    def group(vector: pa.Array, floor: pa.Array) -> pa.Array:
+        vectors = to_numpy(vector).astype(float)
+        nearest = (vectors @ directions.T).argmax(axis=1)
+        with np.errstate(all="ignore"):
+            share = floor.to_numpy(zero_copy_only=False) / (np.linalg.norm(vectors, axis=1) * usual[nearest])
+            band = np.floor(np.maximum(-np.log2(share), 0))
+        return pa.array(np.where(band < BANDS, nearest * BANDS + band, -1).astype(np.int64))
 
-    first = materialise(search(queries.withColumn("page", F.lit(0).cast("long")), pages.where("page = 0")))
-    floors = first.groupBy("id").agg(F.when(F.count("*") == k, F.min("score") - 1e-8).alias("floor"))
-    last_page = pages_as_long_as(F.try_divide("floor", length)) - 1
-    onward = queries.join(floors, "id", "left").withColumn("last_page", last_page)
-    further = F.when(F.col("last_page") > 0, F.sequence(F.lit(1), "last_page"))
-    others = search(onward.select("id", "vector", F.explode(further).alias("page")), pages.where("page > 0"))
-    return top_per_group(first.union(others), ["id"], [F.desc("score"), "match_id"], k)
+    return materialise(queries.select("id", "vector", "floor", group("vector", "floor").alias("group")))
 
 
-def _bands(pages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The least shortness in each band of nearly equally long pages, and how many pages the first 0, 1, ... bands hold.
+def _demands(queries: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+    """A row per query, whose product with a candidate's `_offers` is negative only if that misses the query's floor.
 
-    The range of a floating-point number bounds the bands, however many pages there are.
+    As no offer is negative, the column-wise maximum of some demands is the box around them.
     """
-    firsts = pages.groupBy("page").agg(F.min("shortness").alias("shortness"))
-    bands = firsts.groupBy(F.floor(F.log2(-F.col("shortness")) * BANDS_PER_DOUBLING))
-    _, shortness, last_pages = bands.agg(F.min("shortness"), F.max("page")).toArrow().columns
-    return np.sort(shortness.to_numpy()), np.r_[0, np.sort(last_pages.to_numpy()) + 1]
+    vectors, floors = _matrix(queries) @ axes, queries["floor"].to_numpy(zero_copy_only=False)[:, None]
+    planes = np.nan_to_num(np.hstack([vectors, -floors]) / np.abs(floors))
+    return np.hstack([planes, -planes]) + 1e-12 * np.linalg.norm(planes, axis=1, keepdims=True)
+
+
+def _offers(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    points = np.hstack([vectors @ axes, np.ones((len(vectors), 1))])
+    return np.maximum(np.hstack([points, -points]), 0)
+
+
+def _boxes(grouped: DataFrame, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups, whose number does not grow with the table, and their boxes."""
+
+    def summarise(batches: Batches) -> Batches:
+        for batch in batches:
+            batch = batch.sort_by("group")
+            groups, starts = np.unique(batch["group"].to_numpy(), return_index=True)
+            yield pa.record_batch({"group": groups, "box": list(np.maximum.reduceat(_demands(batch, axes), starts))})
+
+    sides = F.array(*(F.max(F.col("box")[side]) for side in range(2 * len(axes) + 2))).alias("vector")
+    boxes = grouped.mapInArrow(summarise, "group long, box array<double>").groupBy("group").agg(sides).toArrow()
+    return boxes["group"].to_numpy(), _matrix(boxes)
+
+
+def _sieve(axes: np.ndarray, groups: np.ndarray, boxes: np.ndarray, batches: Batches) -> Batches:
+    for batch in (batch[tile] for batch in batches for tile in tile_rows(len(batch), len(groups) // BANDS + 1)):
+        rows, columns = np.nonzero(_offers(_matrix(batch), axes) @ boxes.T >= 0)
+        if len(rows):
+            yield batch.take(rows).append_column("group", pa.array(groups[columns]))
+
+
+def _meet(queries: DataFrame, contenders: DataFrame, excluded: DataFrame, search: partial, page_rows: int) -> DataFrame:
+    """Deal each group's queries into parties and its contenders into pages, and `search` each page for each party."""
+    sizes = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("parties"))
+    lengths = contenders.groupBy("group").agg(F.ceil(F.count("*") / page_rows).alias("pages"))
+    sizes = broadcast_if_small(sizes.join(lengths, "group"))
+    parties = queries.join(sizes, "group").withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
+    pages = contenders.join(sizes, "group").withColumn("page", F.pmod(F.xxhash64("id"), "pages"))
+    places = pages.select("group", F.col("id").alias("match_id"), "page")
+    masks = excluded.join(parties.select("id", "group"), "id").join(places, ["group", "match_id"])
+    masks = masks.groupBy("id", "page").agg(F.collect_set("match_id").alias("masked"))
+    visitors = parties.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+    copies = pages.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+    key, tasks = ["group", "party", "page"], task_count(queries.sparkSession, queries.count() + contenders.count())
+    visitors = visitors.join(masks, ["id", "page"], "left").select(*key, "id", "vector", "floor", "masked")
+    left, right = (side.repartition(tasks, *key) for side in (visitors, copies.select(*key, "id", "vector")))
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(lambda a, b: search(a, b), _FOUND_COLUMNS)
+
+
+def _search_favourites(k: int, favourites: pa.Table, batches: Batches) -> Batches:
+    page = favourites.sort_by("id")
+    for party in batches:
+        yield from _scored(k, party, _matrix(party), page["id"].to_numpy(), _matrix(page)).to_batches()
 
 
-def _search_page(k: int, party: pa.Table, page: pa.Table) -> pa.Table:
+def _search_page(k: int, axes: np.ndarray, party: pa.Table, page: pa.Table) -> pa.Table:
     if not party.num_rows or not page.num_rows:
         return _FOUND.empty_table()
-    (party,), (page,) = (table.combine_chunks().to_batches() for table in (party, page.sort_by("id")))
-    queries, candidates = (to_numpy(side["vector"]).astype(float) for side in (party, page))
-    ids, match_ids, found = party["id"].to_numpy(), page["id"].to_numpy(), []
-    for tile in tile_rows(len(queries), len(candidates)):
-        scores, masked = np.round(queries[tile] @ candidates.T, 9), party["masked"][tile]
-        scores[masked.value_parent_indices(), np.searchsorted(match_ids, masked.flatten())] = -np.inf
-        kth = -min(k, len(candidates))
-        rows, columns = np.nonzero((scores >= np.partition(scores, kth)[:, [kth]]) & (scores > -np.inf))
+    (party,), page = party.combine_chunks().to_batches(), page.sort_by("id")
+    queries, candidates, match_ids = _matrix(party), _matrix(page), page["id"].to_numpy()
+    found = (
+        _scored(k, party.take(rows), queries[rows], match_ids[columns], candidates[columns])
+        for rows, columns in _open_pairs(_demands(party, axes), _offers(candidates, axes))
+    )
+    return pa.concat_tables([_FOUND.empty_table(), *found]).combine_chunks()
+
+
+def _open_pairs(demands: np.ndarray, offers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Disjoint sets of queries, each with the candidates that could satisfy the box around it."""
+    waiting = [(np.arange(len(demands)), np.arange(len(offers)))]
+    while waiting:
+        rows, columns = waiting.pop()
+        asked = demands[rows]
+        columns = columns[offers[columns] @ asked.max(axis=0) >= 0]
+        if len(rows) > LEAST_BOXED_QUERIES and len(rows) * len(columns) > TILE_CELLS:
+            slack = np.ptp(asked, axis=0) * offers[columns[:: len(columns) // 64 + 1]].mean(axis=0)
+            waiting += [(half, columns) for half in np.array_split(rows[np.argsort(asked[:, slack.argmax()])], 2)]
+        elif len(columns):
+            yield rows, columns
+
+
+def _scored(k: int, party: pa.RecordBatch, queries: np.ndarray, match_ids: np.ndarray, page: np.ndarray) -> pa.Table:
+    """Each query's `k` best in a page that is sorted by id, less those that are masked or miss its floor."""
+    ids, masks, kth, found = party["id"].to_numpy(), party["masked"], -min(k, len(page)), []
+    floors = party["floor"].fill_null(-np.inf).to_numpy() if "floor" in party.schema.names else [-np.inf] * len(ids)
+    for tile in tile_rows(len(queries), len(page)):
+        scores, masked = np.round(queries[tile] @ page.T, 9), masks[tile]
+        barred = masked.flatten().to_numpy()
+        places = np.searchsorted(match_ids, barred)
+        here = match_ids.take(places, mode="clip") == barred
+        scores[masked.value_parent_indices().to_numpy()[here], places[here]] = -np.inf
+        least = np.maximum(np.partition(scores, kth)[:, kth], floors[tile])
+        rows, columns = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
         order = np.lexsort((-scores[rows, columns], rows))
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((ids[tile][rows[kept]], match_ids[columns[kept]], scores[rows[kept], columns[kept]]))

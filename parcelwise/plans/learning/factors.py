@@ -30,6 +30,9 @@ ITERATIONS = 8
 REGULARISATION = 1.0
 SEED = 1
 
+# The shuffle files of earlier iterations can be freed only once a checkpoint has cut the lineage.
+ITERATIONS_PER_CHECKPOINT = 2
+
 
 def factor_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: datetime = TRAINING_ENDS
@@ -68,6 +71,7 @@ def _learn_factors(held: DataFrame, settings: Settings) -> tuple[DataFrame, Data
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=SEED,
+        checkpointInterval=ITERATIONS_PER_CHECKPOINT,
     )
     model = als.fit(held.join(users, "id_accs").join(items, "id_props"))
     return (

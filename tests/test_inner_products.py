@@ -26,3 +26,25 @@ def test_matches_brute_force_whatever_share_of_the_candidates_is_excluded(spark,
     excluded = spark.createDataFrame(np.argwhere(barred).tolist(), "id long, match_id long")
     found = best_products(queries, candidates, excluded, 6, page_rows).select("id", "match_id", "rank", "score")
     assert rows_of(found) == brute_force.best_of(pd.DataFrame(left @ right.T).mask(barred), 6, exclude_self=False)
+
+
+def test_neither_long_candidates_that_point_elsewhere_nor_faint_queries_are_paired_with_everything(spark, monkeypatch):
+    chance, pairs, search = np.random.default_rng(1), spark.sparkContext.accumulator(0), inner_products._search_page
+
+    def counted(*arguments):
+        *_, party, page = arguments
+        pairs.add(party.num_rows * page.num_rows)
+        return search(*arguments)
+
+    monkeypatch.setattr(inner_products, "_search_page", counted)
+    left, right = chance.random((80, 4)) * [0, 1, 1, 1], chance.random((1_000, 4)) * [50, 0.01, 0.01, 0.01]
+    left[:20] *= 1e-15
+    right[500:540] = chance.random((40, 4))
+    queries, candidates = (
+        materialise(spark.createDataFrame(list(enumerate(side.tolist())), "id long, vector array<double>"))
+        for side in (left, right)
+    )
+    excluded = spark.createDataFrame([], "id long, match_id long")
+    found = best_products(queries, candidates, excluded, 6, 100).select("id", "match_id", "rank", "score")
+    assert rows_of(found) == brute_force.best_of(pd.DataFrame(left @ right.T).round(9), 6, exclude_self=False)
+    assert pairs.value < 0.1 * len(left) * len(right)
