@@ -3,6 +3,7 @@
 They take the vector tables and metrics of `operators.similarity`, and use its terms.
 
 - `prefixes`: nearest matches of vectors that are mostly categories, through an inverted index on the rarest ones.
+- `cells`: best correlated vectors of many numbers, through a k-d tree whose top deals the table out to tasks.
 - `pivots`: best matches that lie among a few outlying candidates, as the farthest do, without shuffling either table.
 - `group_matches`: which of many groups of candidates hold a match, as one bitmap per query.
 - `grouping`: groups within which no two vectors clash, and no two of which could be merged.

@@ -9,10 +9,9 @@ from parcelwise.operators.components import connected_components
 from parcelwise.operators.encoding import fit_vocabulary
 from parcelwise.operators.joins import broadcast_if_small, with_group_totals
 from parcelwise.operators.ranking import number_rows
-from parcelwise.operators.similarity.layouts import by_leading_features
 from parcelwise.operators.similarity.metrics import Closeness, Contrast, Correlation
-from parcelwise.operators.similarity.search import best_matches
 from parcelwise.operators.similarity.vectors import stored, vector_table
+from parcelwise.operators.similarity_joins.cells import best_correlated
 from parcelwise.operators.similarity_joins.pivots import matches_by_pivots
 from parcelwise.operators.similarity_joins.prefixes import nearest_by_prefixes
 from parcelwise.plans.catalogue import stored_catalogue
@@ -78,7 +77,7 @@ def similar_properties_by_deals(spark: SparkSession, data_dir: str) -> DataFrame
     every_place = F.sequence(F.lit(1).cast("long"), F.lit(places.count()))
     numbers = F.transform(every_place, lambda place: F.coalesce(F.try_element_at("at", place), F.lit(0.0)))
     vectors = stored(vector_table(values, "id_props", numbers), catalogue.count())
-    matches = best_matches(vectors, vectors, Correlation(), MATCHES, by_leading_features)
+    matches = best_correlated(vectors, MATCHES)
     return matches.toDF("id_props", "similar_id", "rank", "similarity")
 
 
