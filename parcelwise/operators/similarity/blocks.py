@@ -53,14 +53,14 @@ class Block(NamedTuple):
         return self.take(np.lexsort(keys[::-1]))
 
 
-def pack(arrays: Any) -> bytes:
+def pack(arrays: Any, codec: str = "lz4") -> bytes:
     """Arrays as one binary cell, which Spark moves far faster than the rows they hold."""
     pickled = pickle.dumps(arrays)
-    return len(pickled).to_bytes(8, "big") + pa.compress(pickled, "lz4", asbytes=True)
+    return len(pickled).to_bytes(8, "big") + pa.compress(pickled, codec, asbytes=True)
 
 
-def unpack(packed: bytes) -> Any:
-    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), "lz4"))
+def unpack(packed: bytes, codec: str = "lz4") -> Any:
+    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), codec))
 
 
 def even_slices(length: int, max_rows: int) -> list[slice]:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from parcelwise.operators.joins import skewed_join
 from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import number_rows, top_per_group
-from parcelwise.operators.similarity.blocks import Block
+from parcelwise.operators.similarity.blocks import Batches, Block, pack, unpack
 from parcelwise.operators.similarity.goals import AnyMatch, BestMatches
 from parcelwise.operators.similarity.layouts import Layout, by_categories, by_chance, sort_key
 from parcelwise.operators.similarity.metrics import Metric
@@ -36,7 +38,9 @@ from parcelwise.workspace import materialise
 
 # How many queries have their best matches found first, where the same few candidates tend to win for everybody.
 SCOUTS = 64
-RUNS_PER_GROUP = 64
+RUNS_PER_SECTION = 64
+SECTIONS_PER_GROUP = 16
+BATCHES_PER_PARCEL = 8
 
 
 def best_matches(
@@ -71,23 +75,62 @@ def likely_matches(vectors: DataFrame, metric: Metric, k: int, orders: int, run_
 
     The table is sorted in several random `orders` that each keep like vectors close, and cut into runs. Only vectors
     that share a run are compared. The scores are exact, and the result does not depend on the partitioning.
+
+    Only the sort keys go through the sort, which tells where each long group of runs starts. The vectors then travel
+    once per order, packed by group.
     """
-    goal = BestMatches(metric, k + 1)
-    keys = sort_key(partial(by_chance, range(orders))).alias("keys")
-    keyed = materialise(first_copies(vectors, goal.k).select(*COLUMNS, keys))
-    width = (F.length("keys") / orders).cast("int")
-    copies = keyed.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
-    copies = copies.withColumn("keys", F.substring("keys", F.col("order") * width + 1, width))
-    placed = number_rows(copies, ["order"], ["keys", "id"], "place").drop("keys")
-    grouped = placed.withColumn("group", F.floor((F.col("place") - 1) / (run_rows * RUNS_PER_GROUP)))
-
-    def search(rows: pa.Table) -> pa.Table:
-        (batch,) = rows.sort_by("place").combine_chunks().to_batches()
-        return pa.Table.from_batches(map(goal.within, Block.from_arrow(batch).split(run_rows))).combine_chunks()
-
-    dealt = grouped.repartition(task_count(vectors.sparkSession, keyed.count() * orders), "order", "group")
+    goal, group_rows = BestMatches(metric, k + 1), run_rows * RUNS_PER_SECTION * SECTIONS_PER_GROUP
+    firsts = materialise(first_copies(vectors, goal.k).select(*COLUMNS))
+    rows = firsts.count()
+    starts = _group_starts(firsts, orders, group_rows) if rows > group_rows else [[]] * orders
+
+    def search(parcels: pa.Table) -> pa.Table:
+        opened = (unpack(parcel, "zstd") for parcel in parcels["vectors"].to_pylist())
+        group = Block(*(np.concatenate(column, axis=-1).T for column in zip(*opened)))
+        group = group.take(np.argsort(_places(parcels["order"][0].as_py(), group)))
+        section_rows = run_rows * RUNS_PER_SECTION
+        sections = (group.take(slice(start, start + section_rows)) for start in range(0, group.size, section_rows))
+        runs = (run for section in sections for run in section.split(run_rows))
+        return pa.Table.from_batches(map(goal.within, runs)).combine_chunks()
+
+    packed = firsts.mapInArrow(partial(_parcels, starts), "order long, group long, vectors binary")
+    dealt = packed.repartition(task_count(vectors.sparkSession, rows * orders), "order", "group")
     found = dealt.groupBy("order", "group").applyInArrow(search, from_arrow_schema(goal.schema))
-    return for_all_copies(found.groupBy("id", "match_id").agg(F.max("score").alias("score")), vectors, k, True)
+    distinct = found.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
+    return for_all_copies(distinct, vectors, k, True)
+
+
+def _group_starts(vectors: DataFrame, orders: int, group_rows: int) -> list[list[bytes]]:
+    """For each order, the `_places` at which its second and later groups begin."""
+    keyed = vectors.select("id", sort_key(partial(by_chance, range(orders))).alias("key"))
+    width = (F.length("key") / orders).cast("int")
+    keys = keyed.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
+    keys = keys.withColumn("key", F.substring("key", F.col("order") * width + 1, width))
+    placed, starts = number_rows(keys, ["order"], ["key", "id"], "place"), [[] for _ in range(orders)]
+    for start in placed.where(f"place > 1 AND (place - 1) % {group_rows} = 0").collect():
+        starts[start.order].append(bytes(start.key) + (start.id + 2**63).to_bytes(8, "big"))
+    return list(map(sorted, starts))
+
+
+def _places(order: int, block: Block) -> np.ndarray:
+    """Byte strings that sort as the vectors do in one random order: by their key, and then by id."""
+    ids = (block.id.view(np.uint64) ^ np.uint64(2**63)).astype(">u8")[:, None].view(np.uint8)
+    keys = np.ascontiguousarray(np.hstack([by_chance([order], block.dense, block.codes), ids]))
+    return keys.view(f"S{keys.shape[1]}").ravel()
+
+
+def _parcels(starts: list[list[bytes]], batches: Batches) -> Batches:
+    """The vectors for each group of each order. Sorted and laid out by column, like ones compress well."""
+    while some := [Block.from_arrow(batch) for batch in islice(batches, BATCHES_PER_PARCEL)]:
+        block = Block(*map(np.concatenate, zip(*some)))
+        for order, own_starts in enumerate(starts):
+            places = _places(order, block)
+            in_order = np.argsort(places)
+            cuts = np.searchsorted(places[in_order], np.array(own_starts, places.dtype))
+            for group, rows in enumerate(np.split(in_order, cuts)):
+                if len(rows):
+                    parcel = pack([np.ascontiguousarray(column.T) for column in block.take(rows)], "zstd")
+                    yield pa.record_batch({"order": [order], "group": [group], "vectors": [parcel]})
 
 
 def any_match(
