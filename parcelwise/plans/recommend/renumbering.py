@@ -30,7 +30,9 @@ class Renumbering:
         as_text, columns = source.with_text_ids(), COLUMNS_READ | {requests: ["id_accs"]}
         readers = (partial(as_text.read, name, wanted) for name, wanted in columns.items())
         read = dict(zip(columns, side_by_side(source.spark, *readers)))
-        keys = (partial(_numbered, as_text, table, key, order) for table, key in _KEYS.items())
+        # Numbering reads a table's keys twice and encoding reads it again, so those tables are parsed once beforehand.
+        read |= zip(_KEYS, side_by_side(source.spark, *(partial(materialise, read[table]) for table in _KEYS)))
+        keys = (partial(_numbered, as_text, table, read[table].select(key), order) for table, key in _KEYS.items())
         self._numbers = dict(zip(_KEYS.values(), side_by_side(source.spark, *keys)))
         encoded = side_by_side(source.spark, *(partial(self._encode, frame) for frame in read.values()))
         self.tables = source.replacing(**dict(zip(read, encoded)))
@@ -53,9 +55,10 @@ class Renumbering:
         return [key for key in self._numbers if key in frame.columns]
 
 
-def _numbered(tables: Tables, table: str, key: str, order: str) -> DataFrame:
+def _numbered(tables: Tables, table: str, keys: DataFrame, order: str) -> DataFrame:
+    (key,) = keys.columns
     if order == "file":
         in_order = tables.keys_in_file_order(table, key, "_place").orderBy("_place")
     else:
-        in_order = tables.read(table, [key]).orderBy(key)
+        in_order = keys.orderBy(key)
     return materialise(in_order.select(key, F.monotonically_increasing_id().alias("_number")))
