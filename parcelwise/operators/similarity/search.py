@@ -32,6 +32,7 @@ from parcelwise.operators.similarity.vectors import (
     delegates_of,
     distinct_vectors,
     first_copies,
+    has_crowds,
     sample_block,
 )
 from parcelwise.workspace import materialise
@@ -136,12 +137,17 @@ def _parcels(starts: list[list[bytes]], batches: Batches) -> Batches:
 def any_match(
     queries: DataFrame, candidates: DataFrame, metric: Metric, above: float, sizes: Sizes = Sizes()
 ) -> DataFrame:
-    """`scope` and `id` of the queries that score strictly above `above` with some candidate of their scope."""
+    """`scope` and `id` of the queries that score strictly above `above` with some candidate of their scope.
+
+    Collapsing copies takes several shuffles of whole vectors, so it is done only if some vector has very many.
+    """
     goal = AnyMatch(metric, above)
     if (candidate_rows := candidates.count()) <= sizes.broadcast_rows:
         return broadcast_candidates(goal, queries, collect_block(candidates), sizes)
     if (query_rows := queries.count()) <= sizes.broadcast_rows:
         return broadcast_queries(goal, collect_block(queries), candidates, sizes).distinct()
+    if not has_crowds(queries, candidates):
+        return route(goal, queries, candidates, query_rows + candidate_rows, by_categories, sizes).distinct()
     distinct = distinct_vectors(queries)
     found = route(goal, distinct, distinct_vectors(candidates), query_rows + candidate_rows, by_categories, sizes)
     matched = found.toDF("scope", "delegate")

@@ -19,6 +19,8 @@ from parcelwise.workspace import materialise
 COLUMNS = Block._fields
 VECTOR = ("scope", "dense", "codes")
 
+CROWD = 256
+
 
 def vector_table(
     frame: DataFrame,
@@ -59,6 +61,12 @@ def stored(vectors: DataFrame, rows: int) -> DataFrame:
     return materialise(vectors.repartition(task_count(vectors.sparkSession, rows), "id"))
 
 
+def has_crowds(queries: DataFrame, candidates: DataFrame, crowd: int = CROWD) -> bool:
+    """Whether some vector occurs more than `crowd` times in the two tables. Only hashes are shuffled to tell."""
+    hashes = queries.select(F.xxhash64(*VECTOR)).union(candidates.select(F.xxhash64(*VECTOR))).toDF("hash")
+    return not hashes.groupBy("hash").count().where(F.col("count") > crowd).isEmpty()
+
+
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
     """One row for each set of identical vectors, under the lowest of their ids."""
     return vectors.groupBy(*VECTOR).agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))

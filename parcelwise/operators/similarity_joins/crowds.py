@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.operators.similarity.search import for_all_copies, ranked_matches
-from parcelwise.operators.similarity.vectors import COLUMNS, VECTOR, distinct_vectors, first_copies
+from parcelwise.operators.similarity.vectors import COLUMNS, CROWD, distinct_vectors, first_copies, has_crowds
 from parcelwise.workspace import materialise
 
-CROWD = 256
-
 
 def without_crowds(
     search: Callable[[DataFrame, DataFrame], DataFrame], queries: DataFrame, candidates: DataFrame, k: int
 ) -> DataFrame:
     """Rank what a `search` for `k + 1` matches finds, less each query itself. Copies are collapsed if any are many."""
-    hashes = queries.select(F.xxhash64(*VECTOR)).union(candidates.select(F.xxhash64(*VECTOR))).toDF("hash")
-    if hashes.groupBy("hash").count().where(F.col("count") > CROWD).isEmpty():
+    if not has_crowds(queries, candidates, CROWD):
         return ranked_matches(search(queries, candidates), k)
     sides = distinct_vectors(queries), first_copies(candidates, k + 1)
     return for_all_copies(search(*(materialise(side.select(*COLUMNS)) for side in sides)), queries, k, True)
