@@ -7,10 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from parcelwise.operators.similarity.blocks import Block
+from parcelwise.operators.similarity.blocks import Block, even_slices
 from parcelwise.operators.similarity.metrics import Metric, Zones
 from parcelwise.operators.similarity.pages import Page, no_answers, tiles
 
+ZONES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class BestMatches:
@@ -83,9 +85,14 @@ class AnyMatch:
         return self._answers(queries, self.matches_in(queries, floors, page))
 
     def matches_in(self, queries: Block, floors: np.ndarray, page: Page) -> np.ndarray:
+        """Bounds are taken for a few parts at a time, and only for the queries that are still without a match."""
         matched = np.zeros(queries.size, dtype=bool)
-        for part, ceiling in zip(page.parts, self.metric.ceiling(queries, page.zones).T):
-            matched |= self._try(queries, floors, ceiling >= floors, part)
+        for some in even_slices(len(page.parts), ZONES_AT_ONCE):
+            rows = np.flatnonzero(floors < np.inf)
+            asking, own_floors = queries.take(rows), floors[rows]
+            for part, ceiling in zip(page.parts[some], self.metric.ceiling(asking, page.zones.take(some)).T):
+                matched[rows] |= self._try(asking, own_floors, ceiling >= own_floors, part)
+            floors[rows] = own_floors
         return matched
 
     def _try(self, queries: Block, floors: np.ndarray, visitors: np.ndarray, part: Block) -> np.ndarray:
