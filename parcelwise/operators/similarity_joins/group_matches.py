@@ -61,13 +61,14 @@ def fair_share(sizes: np.ndarray, room: int) -> int:
 
 def _tried(goal: AnyMatch, queries: DataFrame, members: Block, partial: np.ndarray) -> DataFrame:
     """Per query, the `groups` of the members that match it, and as `open` the others of the `partial` groups."""
+    # Tasks get the finished pages, so that each holds the members once.
+    unscoped = members._replace(scope=np.zeros_like(members.scope))
+    pages = {
+        group: Page.of(unscoped.take(members.scope == group), goal.metric, Sizes.zone_rows)
+        for group in np.unique(members.scope)
+    }
 
     def search(batches: Batches) -> Batches:
-        unscoped = members._replace(scope=np.zeros_like(members.scope))
-        pages = {
-            group: Page.of(unscoped.take(members.scope == group), goal.metric, Sizes.zone_rows)
-            for group in np.unique(members.scope)
-        }
         for batch in batches:
             block = Block.from_arrow(batch).grouped()
             bits = np.zeros((block.size, 64 * word_count(len(partial))), bool)
