@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.numbers import rounded_mean
-from parcelwise.operators.joins import salted_join, skewed_join
+from parcelwise.operators.joins import broadcast_if_small, salted_join, skewed_join
+from parcelwise.operators.partitioning import task_count
 from parcelwise.operators.ranking import number_rows, top_per_group
 from parcelwise.plans.recommend.book import PAIR, Book
 from parcelwise.plans.recommend.jobs import SUGGESTION, as_published
@@ -22,6 +23,9 @@ from parcelwise.workspace import materialise
 HUB_ROWS = 500_000
 HUB_BOOK = 128
 
+# Up to this many holdings of an account travel as one row.
+SHORT_BOOK = 1_000
+
 SUGGESTION_TABLE = "all_suggestions"
 
 
@@ -39,7 +43,7 @@ def suggestions_for_everyone(
     to_hubs = materialise(skewed_join(links, _hubs(links, weights, hub_rows, hub_book), "neighbour_id"))
 
     plain_links = links.join(to_hubs, "id_accs", "left_anti")
-    totals = _totals(plain_links, plain_links, weights).where(~F.col("owned")).drop("owned")
+    totals = _plain_totals(plain_links, weights).where(~F.col("owned")).drop("owned")
     if not to_hubs.isEmpty():
         totals = totals.unionByName(_with_hubs(links, to_hubs, weights, settings.list_length))
     shortlist = materialise(top_per_group(_scored(totals), ["id_accs"], by_score(), settings.list_length))
@@ -70,15 +74,36 @@ def _scored(totals: DataFrame) -> DataFrame:
 def _totals(accounts: DataFrame, links: DataFrame, weights: DataFrame) -> DataFrame:
     """Weights summed per account and property. Each account is linked to itself too, which marks what is `owned`."""
     own = accounts.select("id_accs").distinct().withColumn("neighbour_id", F.col("id_accs"))
-    return (
-        weights.join(links.unionByName(own), "neighbour_id")
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("weight").alias("total"),
-            F.count("*").alias("holders"),
-            F.bool_or(F.col("neighbour_id") == F.col("id_accs")).alias("owned"),
-        )
-    )
+    offers = weights.join(links.unionByName(own), "neighbour_id")
+    return _summed(offers.withColumn("owned", F.col("neighbour_id") == F.col("id_accs")))
+
+
+def _summed(offers: DataFrame) -> DataFrame:
+    sums = F.sum("weight").alias("total"), F.count("*").alias("holders"), F.bool_or("owned").alias("owned")
+    return offers.groupBy(*PAIR).agg(*sums)
+
+
+def _plain_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `_totals` of the linked accounts.
+
+    If an account's own book and those of its neighbours are short, they are sent to it whole. Its task then sums and
+    cuts them, and no pair of an account and a property is shuffled. The other accounts are spread by property.
+    """
+    sizes = weights.groupBy("neighbour_id").count()
+    long_books = broadcast_if_small(sizes.where(F.col("count") > SHORT_BOOK).select("neighbour_id"))
+    circles = materialise(links.groupBy("id_accs").agg(F.collect_list("neighbour_id").alias("neighbours")))
+    sources = circles.select("id_accs", F.explode(F.array_append("neighbours", F.col("id_accs"))).alias("neighbour_id"))
+    burdened = broadcast_if_small(sources.join(long_books, "neighbour_id").select("id_accs").distinct())
+    owned = (F.col("neighbour_id") == F.col("id_accs")).alias("owned")
+    spread = weights.join(sources.join(burdened, "id_accs"), "neighbour_id").select(*PAIR, "weight", owned)
+
+    held = F.sort_array(F.collect_list(F.struct("weight", "id_props"))).alias("held")
+    books = weights.join(long_books, "neighbour_id", "left_anti").groupBy("neighbour_id").agg(held)
+    sent = skewed_join(sources.join(burdened, "id_accs", "left_anti"), books, "neighbour_id")
+    tasks = task_count(links.sparkSession, sources.count())
+    arrived = sent.select("id_accs", owned, "held.id_props", "held.weight").repartition(tasks, "id_accs")
+    gathered = arrived.select("id_accs", "owned", F.inline(F.arrays_zip("id_props", "weight")))
+    return _summed(gathered).unionByName(_summed(spread))
 
 
 def _with_hubs(links: DataFrame, to_hubs: DataFrame, weights: DataFrame, length: int) -> DataFrame:
