@@ -38,7 +38,7 @@ class BestMatches:
     def route(
         self, queries: Block, floors: np.ndarray, zones: Zones, examples: Block
     ) -> tuple[np.ndarray, pa.RecordBatch]:
-        return self.metric.ceiling(queries, zones) >= floors[:, None], no_answers(self)
+        return self.metric.within_reach(queries, floors, zones), no_answers(self)
 
     def search(self, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
         """Every query first tries its most promising part, which lifts its floor above most of the others."""
@@ -79,7 +79,7 @@ class AnyMatch:
         self, queries: Block, floors: np.ndarray, zones: Zones, examples: Block
     ) -> tuple[np.ndarray, pa.RecordBatch]:
         matched = self._try(queries, floors, np.isfinite(floors), examples)
-        return self.metric.ceiling(queries, zones) >= floors[:, None], self._answers(queries, matched)
+        return self.metric.within_reach(queries, floors, zones), self._answers(queries, matched)
 
     def search(self, queries: Block, floors: np.ndarray, page: Page) -> pa.RecordBatch:
         return self._answers(queries, self.matches_in(queries, floors, page))

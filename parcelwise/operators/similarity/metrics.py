@@ -84,6 +84,13 @@ class Metric(ABC):
         ceiling[(scope < zones.low["scope"]) | (scope > zones.high["scope"])] = np.nan
         return ceiling + 1e-8
 
+    def within_reach(self, queries: Block, floors: np.ndarray, zones: Zones) -> np.ndarray:
+        """Whether each zone's `ceiling` reaches each query's floor. Only one tile of ceilings is held at a time."""
+        reached = np.empty((queries.size, len(zones.seen)), dtype=bool)
+        for rows in tile_rows(*reached.shape):
+            reached[rows] = self.ceiling(queries.take(rows), zones) >= floors[rows, None]
+        return reached
+
     @abstractmethod
     def _scores(self, left: Block, right: Block) -> np.ndarray: ...
 

@@ -36,3 +36,10 @@ def test_a_long_page_is_searched_without_a_bound_for_every_query_and_zone():
     matched, peak = with_peak_bytes(lambda: GOAL.matches_in(QUERIES, GOAL.floors(QUERIES), PAGE))
     np.testing.assert_array_equal(matched, QUERIES.id % 4 == 0)
     assert peak < 3 * CELLS
+
+
+def test_routing_holds_a_flag_rather_than_a_bound_for_every_query_and_zone():
+    far_example = on_a_line(np.array([-9]))
+    (wanted, _), peak = with_peak_bytes(lambda: GOAL.route(QUERIES, GOAL.floors(QUERIES), PAGE.zones, far_example))
+    np.testing.assert_array_equal(wanted, QUERIES.id[:, None] == np.arange(0, 4_000, 4))
+    assert peak < 3 * CELLS
